@@ -31,9 +31,9 @@ def whole_number(value: Column, factor: float = 1) -> Column:
 
 
 def weighted_sum(weights: Mapping[str, float], constant: float = 0.0) -> Column:
-    """A constant plus each column times its weight; null if any of the columns is null."""
+    """A constant plus each column times its weight; null if any of the columns is missing."""
     terms = [f"{double_literal(weight)} * {quote(name)}" for name, weight in weights.items()]
-    return F.expr(_balanced_sum([double_literal(constant), *terms]))
+    return F.expr(f"nanvl({_balanced_sum([double_literal(constant), *terms])}, NULL)")
 
 
 def total(value: Column | str) -> Column:

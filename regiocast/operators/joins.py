@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regiocast.functions.sql import quote
 from regiocast.operators.columns import require_columns
 from regiocast.panel import Panel
 
@@ -35,12 +36,11 @@ def attach(
     if how not in ("left", "inner"):
         raise ValueError(f"Details are attached by a left or an inner join, not {how!r}")
     _check_sides(rows, details, keys)
-    details = details.hint("rebalance")
-    if not null_safe:
-        return rows.join(details, list(keys), how)
-    theirs = {key: f"_other_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
-    return rows.join(details.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
+    theirs = {key: f"_other_{number}" for number, key in enumerate(keys)}
+    equal = " <=> " if null_safe else " = "
+    same_key = F.expr(" AND ".join(quote(key) + equal + other for key, other in theirs.items()))
+    rebalanced = details.hint("rebalance").withColumnsRenamed(theirs)
+    return rows.join(rebalanced, same_key, how).drop(*theirs.values())
 
 
 def side_by_side(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -21,6 +21,7 @@ SKIPPED_STATUSES = ("missing", "malformed", "collision")
 UNKNOWN_MARKS = (".", "")
 MAX_COLUMNS = 10_000
 
+_SEALED_PAGE = "array<struct<value: array<map<string, string>>, _seal: int>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -49,11 +50,14 @@ def parse_pages(pages: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     The status is ``missing`` (no body), ``malformed``, ``collision`` (two fields of a record get
     one name), ``empty`` or ``ok``. Pages with one of the first three have no records.
     """
-    parsed = pages.withColumn("_parsed", _parse_body(F.col("body")))
-    records = F.col("_parsed.page.value")
-    well_formed = (F.col("_parsed.length") == F.octet_length("body")) & F.forall(
-        records, lambda record: record.isNotNull()
-    )
+    # On its own, from_json ignores whatever follows the first value. So the body is parsed inside
+    # a list that ends in a seal, which comes second only if the body is exactly one value.
+    seal = F.octet_length("body")
+    sealed = F.concat(F.lit("["), "body", F.lit(',{"_seal":'), seal, F.lit("}]"))
+    parsed = pages.withColumn("_parsed", F.from_json(sealed, _SEALED_PAGE, _STRICT_JSON))
+    records = F.get("_parsed", 0)["value"]
+    is_whole = F.get("_parsed", 1)["_seal"] == seal
+    well_formed = is_whole & F.forall(records, lambda record: record.isNotNull())
     checked = parsed.withColumn("records", F.when(well_formed, records)).withColumns(
         {
             "n_records": F.array_size("records"),
@@ -132,17 +136,6 @@ def page_records(parsed: DataFrame, layout: PageLayout) -> DataFrame:
     return _records(parsed).withColumn("record", renamed).select(*RECORD_KEYS, *columns)
 
 
-def _parse_body(body: Column) -> Column:
-    """Parse the body inside an envelope that ends in its length.
-
-    On its own, ``from_json`` ignores whatever follows the first value. The length is reached
-    only if the body is exactly one complete value.
-    """
-    envelope = F.concat(F.lit('{"page":'), body, F.lit(',"length":'), F.octet_length(body), F.lit("}"))
-    schema = "page struct<value: array<map<string, string>>>, length int"
-    return F.from_json(envelope, schema, _STRICT_JSON)
-
-
 def _first_clash(records: Column, renames: Mapping[str, str]) -> Column:
     """The smallest name that two fields of one record get. Equal field lists are checked once."""
 
