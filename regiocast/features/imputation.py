@@ -4,33 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Estimator, Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from regiocast.features.stage import Stage
 from regiocast.functions.sql import double_literal, text_literal
 from regiocast.operators.columns import columns_of_type, known_values, rewrite
 from regiocast.operators.fill import Fill, fill_gaps
-from regiocast.operators.quantiles import approximate_medians, exact_medians
+from regiocast.operators.quantiles import medians
 from regiocast.operators.reshape import per_column
 from regiocast.panel import Panel
 
-# Rounding can put the average of equal values just beside them, which would make a constant
-# column look as if it varied.
-BOUNDED_MEAN = "least(greatest(avg(double({x})), min({x})), max({x}))"
+
+def bounded_mean(value: str) -> Column:
+    """The mean. Rounding could put that of equal values just beside them, as if they varied."""
+    number = F.col(value).cast("double")
+    return F.least(F.greatest(F.avg(number), F.min(number)), F.max(number))
 
 
 def column_means(table: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The mean of each column's known values; None for a column without any."""
-    return dict(per_column(table, columns, {"mean": BOUNDED_MEAN}).collect())
+    means = per_column(table, columns, [bounded_mean("value")])
+    return dict.fromkeys(columns) | dict(means.collect())
 
 
 _STRATEGIES = {
     "mean": column_means,
-    "median": exact_medians,
-    "approximate_median": approximate_medians,
+    "median": medians,
+    "approximate_median": partial(medians, rank_error=0.009),
 }
 
 

@@ -7,9 +7,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from regiocast.features.imputation import BOUNDED_MEAN
+from regiocast.features.imputation import bounded_mean
 from regiocast.features.stage import Stage
 from regiocast.functions.sql import double_literal
 from regiocast.operators.columns import known_values, rewrite
@@ -58,7 +59,8 @@ class Rescale(Stage, Transformer):
         scaled = {}
         for name, value in known_values(table, list(self.offsets)).items():
             offset, divisor = map(double_literal, (self.offsets[name], self.divisors[name]))
-            scaled[name] = f"coalesce(({value} - {offset}) / {divisor}, {double_literal(self.missing)})"
+            otherwise = double_literal(self.missing)
+            scaled[name] = f"coalesce(({value} - {offset}) / {divisor}, {otherwise})"
         return rewrite(table, scaled)
 
 
@@ -69,7 +71,8 @@ class RangeScaler(Stage, Estimator):
     columns: Sequence[str]
 
     def _fit(self, table: DataFrame) -> Rescale:
-        return _learn(table, self.columns, "double(min({x}))", "double(max({x})) - min({x})", None)
+        low, high = F.min("value").cast("double"), F.max("value").cast("double")
+        return _learn(table, self.columns, low, high - low, missing=None)
 
 
 @dataclass(eq=False)
@@ -82,17 +85,16 @@ class Standardizer(Stage, Estimator):
     columns: Sequence[str]
 
     def _fit(self, table: DataFrame) -> Rescale:
-        deviation = "IF(min({x}) < max({x}), sqrt(var_pop({x}) * count({x}) / count(*)), 0)"
-        return _learn(table, self.columns, BOUNDED_MEAN, deviation, 0.0)
+        variance = F.var_pop("value") * F.count("value") / F.count("*")
+        deviation = F.when(F.min("value") < F.max("value"), F.sqrt(variance))
+        return _learn(table, self.columns, bounded_mean("value"), deviation, missing=0.0)
 
 
 def _learn(
-    table: DataFrame, columns: Sequence[str], offset: str, spread: str, missing: float | None
+    table: DataFrame, columns: Sequence[str], offset: Column, spread: Column, missing: float | None
 ) -> Rescale:
-    statistics = {"offset": offset, "spread": spread}
-    learned = per_column(table, columns, statistics).collect() if columns else []
-    return Rescale(
-        {row.column_name: row.offset for row in learned},
-        {row.column_name: row.spread or 1.0 for row in learned},
-        missing,
-    )
+    offsets, divisors = dict.fromkeys(columns), dict.fromkeys(columns, 1.0)
+    if columns:
+        for name, own_offset, own_spread in per_column(table, columns, [offset, spread]).collect():
+            offsets[name], divisors[name] = own_offset, own_spread or 1.0
+    return Rescale(offsets, divisors, missing)

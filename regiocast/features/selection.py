@@ -51,7 +51,6 @@ class SparseColumnFilter(Stage, Estimator):
         profile = missing_counts(table, table.columns, max_missing=self.max_missing).collect()
         sparse = {row.column_name for row in profile if row.is_sparse}
         usable = set(columns_of_type(table, NumericType)) - sparse | set(self.always_keep)
-        return UsableColumns(
-            [name for name in table.columns if name in usable],
-            {row.column_name: row.perc_missing for row in profile},
-        )
+        shares = dict.fromkeys(table.columns)
+        shares |= {row.column_name: row.perc_missing for row in profile}
+        return UsableColumns([name for name in table.columns if name in usable], shares)

@@ -17,6 +17,7 @@ from regiocast.models.examples import Examples
 from regiocast.models.knn import NeighbourModel
 from regiocast.models.linear import PREDICTION, LinearModel, lasso_weights, ridge_weights
 from regiocast.models.mllib import VectorModel, labelled_vectors
+from regiocast.runtime import materialize
 
 SEED = 42
 
@@ -189,6 +190,7 @@ class BoostedTrees(Candidate):
             maxDepth=self.depth,
             stepSize=self.rate / 2,
             minInfoGain=self.min_gain,
+            checkpointInterval=4,
             seed=SEED,
         )
         vectors = labelled_vectors(examples)
@@ -197,7 +199,8 @@ class BoostedTrees(Candidate):
             # would every later one. Watching a copy of the rows stops there, with the same model.
             vectors = vectors.withColumn("is_copy", F.explode(F.lit([False, True])))
             booster.setParams(validationIndicatorCol="is_copy", validationTol=1e-12)
-        return VectorModel.train(booster, vectors, examples.features)
+        # Each of the hundreds of jobs carries the lineage along, so it is cut early and often.
+        return VectorModel.train(booster, materialize(vectors), examples.features)
 
     @classmethod
     def validate(
@@ -249,7 +252,8 @@ class MLlibRegressor(Candidate):
         return {param.name: str(value) for param, value in self.estimator.extractParamMap().items()}
 
     def fit(self, examples: Examples) -> VectorModel:
-        return VectorModel.train(self.estimator.copy(), labelled_vectors(examples), examples.features)
+        own_copy = self.estimator.copy()
+        return VectorModel.train(own_copy, labelled_vectors(examples), examples.features)
 
 
 def _linear_model(examples: Examples, weights: np.ndarray) -> LinearModel:

@@ -31,7 +31,9 @@ class Rotation(Stage, Transformer):
     variances: list[float]
 
     @classmethod
-    def learn(cls, features: Sequence[str], rows: Moments, *, standardize: bool = False) -> Rotation:
+    def learn(
+        cls, features: Sequence[str], rows: Moments, *, standardize: bool = False
+    ) -> Rotation:
         """Find all components, each signed so that its largest entry is positive.
 
         With ``standardize`` the features are first divided by their population deviations.

@@ -40,12 +40,13 @@ class NeighbourModel(Stage, Transformer):
         return cls(points, examples.keys, examples.features, k, recall)
 
     def neighbours(self, table: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-        """Per complete row, its keys and ``carry`` with each neighbour's keys, label and distance."""
+        """Each complete row's keys and ``carry``, with each neighbour's keys, label, distance."""
         require_columns(table, self.keys)
         queries = complete_rows(table, self.features)
         queries = queries.select(*quote_all([*self.keys, *carry]), _vector(self.features))
         point_keys = [f"neighbour_{key}" for key in self.keys]
-        return NeighbourSearch(self.k, point_keys, self.keys, self.recall).join(queries, self.points)
+        search = NeighbourSearch(self.k, point_keys, self.keys, self.recall)
+        return search.join(queries, self.points)
 
     def predict_for_each(
         self, table: DataFrame, sizes: Sequence[int], carry: Sequence[str] = ()

@@ -27,13 +27,15 @@ _LASSO_STEPS_PER_FEATURE = 200
 
 @dataclass(eq=False)
 class LinearModel(Stage, Transformer):
-    """Adds ``prediction``: the intercept plus each feature times its weight; null if one is null."""
+    """Adds ``prediction``: the intercept plus the weighted features, null if one is missing."""
 
     intercept: float
     weights: dict[str, float]
 
     @classmethod
-    def through_mean(cls, features: Sequence[str], weights: np.ndarray, rows: Moments) -> LinearModel:
+    def through_mean(
+        cls, features: Sequence[str], weights: np.ndarray, rows: Moments
+    ) -> LinearModel:
         """The model with these weights whose errors on ``rows`` add up to zero."""
         intercept = rows.mean[-1] - weights @ rows.mean[:-1]
         return cls(float(intercept), dict(zip(features, weights.tolist(), strict=True)))

@@ -31,7 +31,9 @@ class VectorModel(Stage, Transformer):
     fitted: Transformer
 
     @classmethod
-    def train(cls, estimator: Estimator, vectors: DataFrame, features: Sequence[str]) -> VectorModel:
+    def train(
+        cls, estimator: Estimator, vectors: DataFrame, features: Sequence[str]
+    ) -> VectorModel:
         # Iterative learners cut their lineage only if the session has a checkpoint folder.
         shared_folder(vectors.sparkSession)
         return cls(features, estimator.fit(vectors))

@@ -95,7 +95,9 @@ def search(examples: Examples, grid: Sequence[Candidate]) -> SearchResult:
     return SearchResult(examples, scores, best, model, examples.test.rmse(model))
 
 
-def fit_per_fold(examples: Examples, candidate: Candidate, *, rotate: bool = False) -> list[FoldFit]:
+def fit_per_fold(
+    examples: Examples, candidate: Candidate, *, rotate: bool = False
+) -> list[FoldFit]:
     """Fit once for each left-out fold and keep the models.
 
     With ``rotate`` each fit standardises its own rows and uses their principal components.

@@ -48,11 +48,12 @@ def text_to_numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 def audit_narrowing(table: DataFrame) -> DataFrame:
     """Per numeric column, its ``narrow_type``, its range and how many values that type changes."""
     integers = columns_of_type(table, IntegralType)
-    statistics = {
-        "min_value": "double(min({x}))",
-        "max_value": "double(max({x}))",
-        "n_changed": "count_if(double(float({x})) != double({x}))",
-    }
+    value = F.col("value").cast("double")
+    statistics = [
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        F.count_if(value - value.cast("float") != 0).alias("n_changed"),
+    ]
     numeric = columns_of_type(table, IntegralType, FloatType, DoubleType)
     is_integer = F.col("column_name").isin(integers)
     narrow_type = F.when(~is_integer, "float")

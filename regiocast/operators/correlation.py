@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from regiocast.operators.columns import known_values, rewrite
 from regiocast.operators.ordering import first_rows
-from regiocast.operators.reshape import melt
+from regiocast.operators.reshape import per_column
 
 # A measure goes strongly with the label if their absolute correlation is above this.
 STRONG_CORRELATION = 0.4
@@ -18,17 +18,14 @@ STRONG_CORRELATION = 0.4
 def describe_against(table: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """Per column, its gaps and range, and its correlation ``r`` with ``label`` over ``n_pairs``."""
     labelled = rewrite(table, {"_label": known_values(table, [label])[label]})
-    return (
-        melt(labelled, columns, ["_label"])
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(F.isnull("value")).alias("num_missing"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            *_pearson(F.col("value"), F.col("_label")),
-        )
-    )
+    statistics = [
+        F.count("*").alias("n_rows"),
+        F.count_if(F.isnull("value")).alias("num_missing"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        *_pearson(F.col("value"), F.col("_label")),
+    ]
+    return per_column(labelled, columns, statistics, keep=["_label"])
 
 
 def strong_correlations(

@@ -54,5 +54,7 @@ def newest_per_key(table: DataFrame, keys: Sequence[str], newest_by: Sequence[st
     This is an aggregate, so each task reduces its own revisions and copies before the shuffle.
     """
     ordered = [*newest_by, *(name for name in table.columns if name not in (*keys, *newest_by))]
-    newest = table.groupBy(*keys).agg(F.max(F.struct(*quote_all(ordered))).alias("_newest"))
+    # Spark sorts to group these rows. Codes all start alike, so a hash in front compares faster.
+    groups = table.groupBy(F.xxhash64(*keys), *keys)
+    newest = groups.agg(F.max(F.struct(*quote_all(ordered))).alias("_newest"))
     return newest.select(*keys, "_newest.*").select(*quote_all(table.columns))

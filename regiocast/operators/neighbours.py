@@ -58,7 +58,7 @@ class NeighbourSearch:
             raise ValueError("A search needs k of at least 1 and a recall above 0, at most 1")
 
     def join(self, queries: DataFrame, points: DataFrame) -> DataFrame:
-        """One row per query and neighbour: the other columns of both, ``distance`` and ``place``."""
+        """One row per query and neighbour: their other columns, ``distance`` and ``place``."""
         few = points.limit(self.max_broadcast_rows + 1).toArrow()
         if few.num_rows <= self.max_broadcast_rows:
             return self._join_broadcast(queries, few, _pair_schema(queries, points))
@@ -68,7 +68,9 @@ class NeighbourSearch:
         reach = 1.0 if self.recall == 1 else self._calibrate(bounded, cells)
         return self._join_cells(bounded, cells, reach).drop("_radius", "_gap")
 
-    def _join_broadcast(self, queries: DataFrame, points: pa.Table, schema: StructType) -> DataFrame:
+    def _join_broadcast(
+        self, queries: DataFrame, points: pa.Table, schema: StructType
+    ) -> DataFrame:
         shared = queries.sparkSession.sparkContext.broadcast(points)
         pair_up = partial(_nearest_rows, self.k, self.point_keys)
 
@@ -81,7 +83,8 @@ class NeighbourSearch:
     def _index(self, points: DataFrame) -> _Cells:
         # Of many points at one spot only the first k can ever be neighbours. Spark applies this
         # limit inside each task too, so the copies do not pile up in one partition.
-        copy_no = F.row_number().over(Window.partitionBy(VECTOR).orderBy(*self.point_keys))
+        spot = Window.partitionBy(F.xxhash64(VECTOR), VECTOR).orderBy(*self.point_keys)
+        copy_no = F.row_number().over(spot)
         points = points.withColumn("_copy", copy_no).where(F.col("_copy") <= self.k).drop("_copy")
         points = materialize(points)
         count = points.count()
@@ -161,7 +164,7 @@ class _Cells:
 
 
 def _route(rows: DataFrame, tree: CellTree, reach: float | None = None) -> DataFrame:
-    """Add each row's own ``_cell``; with ``reach``, each one near enough, and the ``_gap`` to it."""
+    """Add each row's own ``_cell``; with ``reach``, each one near enough and the ``_gap`` to it."""
 
     def to_own_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,7 +183,9 @@ def _route(rows: DataFrame, tree: CellTree, reach: float | None = None) -> DataF
     return rows.mapInArrow(to_near_cells, schema.add("_gap", "double"))
 
 
-def _nearest_rows(k: int, point_keys: Sequence[str], queries: pa.Table, points: pa.Table) -> pa.Table:
+def _nearest_rows(
+    k: int, point_keys: Sequence[str], queries: pa.Table, points: pa.Table
+) -> pa.Table:
     points = points.sort_by([(key, "ascending") for key in point_keys])
     radii = queries["_radius"].to_numpy() if "_radius" in queries.column_names else None
     query, point, distance, place = closest_pairs(
@@ -194,7 +199,8 @@ def _nearest_rows(k: int, point_keys: Sequence[str], queries: pa.Table, points:
 
 
 def _add_radius(k: int, queries: pa.Table, points: pa.Table) -> pa.Table:
-    query, _, distance, place = closest_pairs(as_matrix(queries[VECTOR]), as_matrix(points[VECTOR]), k)
+    vectors = as_matrix(queries[VECTOR]), as_matrix(points[VECTOR])
+    query, _, distance, place = closest_pairs(*vectors, k)
     radius = np.full(queries.num_rows, np.inf)
     radius[query[place == k]] = distance[place == k]
     return queries.append_column("_radius", pa.array(radius))

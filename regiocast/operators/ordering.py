@@ -35,7 +35,9 @@ def number_rows(table: DataFrame, order: Sequence[Column | str], name: str = "pl
     return ranges.withColumn(name, place).drop("_id")
 
 
-def number_within(table: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def number_within(
+    table: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     """Add ``place``, from 1 in ``order`` within each group, and the group's ``group_size``."""
     numbered = number_rows(table, [*group, *order])
     groups = numbered.groupBy(*group).agg(

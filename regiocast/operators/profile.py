@@ -25,11 +25,12 @@ def missing_counts(
     max_missing: float = MAX_MISSING_SHARE,
 ) -> DataFrame:
     """Per column: ``n_rows``, ``num_missing``, the fraction ``perc_missing`` and ``is_sparse``."""
-    counts = {"n_rows": "count(*)", "num_missing": "count(*) - count({x})"}
-    share = F.try_divide("num_missing", "n_rows")
-    return per_column(table, columns, counts, by).withColumns(
-        {"perc_missing": share, "is_sparse": F.coalesce(share > max_missing, F.lit(False))}
-    )
+    values = known_values(table, columns)
+    gaps = [f"{value} IS NULL AS {quote(name)}" for name, value in values.items()]
+    counts = [F.count("*").alias("n_rows"), F.count_if("value").alias("num_missing")]
+    share = F.col("num_missing") / F.col("n_rows")
+    profile = per_column(table.selectExpr(*quote_all(by), *gaps), columns, counts, by)
+    return profile.withColumns({"perc_missing": share, "is_sparse": share > max_missing})
 
 
 def rank_missing(table: DataFrame) -> DataFrame:

@@ -72,15 +72,21 @@ def apply_shares(table: DataFrame, panel: Panel, shares: DataFrame, base: str) -
 
 
 def extend_with_forecasts(
-    history: DataFrame, forecasts: DataFrame, panel: Panel, proportional: Sequence[str], base: str
+    history: DataFrame,
+    forecasts: DataFrame,
+    panel: Panel,
+    proportional: Sequence[str],
+    base: str,
+    *,
+    whole_horizon_only: bool = False,
 ) -> DataFrame:
     """Complete narrow forecast rows with every column of the history; return those rows only.
 
     Entities that are absent from the latest historical period get none, and history prevails
     over a forecast for the same period. Each column is filled in one of three ways:
 
-    * ``proportional`` columns keep their latest share of ``base``, in the entities whose
-      forecasts reach the last forecast period, and are null in the others;
+    * ``proportional`` columns keep their latest share of ``base``; with ``whole_horizon_only``
+      they are null in entities whose forecasts stop before the last forecast period;
     * other numbers run linearly to their next forecast value, or stay level without one;
     * text that is not forecast is carried forward.
     """
@@ -100,7 +106,7 @@ def extend_with_forecasts(
         [name for name in proportional if name in numbers and name not in forecasts.columns],
         base,
         latest,
-        must_reach=latest_period(future, panel),
+        must_reach=latest_period(future, panel) if whole_horizon_only else None,
     )
     return projected.where(is_future)
 
@@ -108,7 +114,7 @@ def extend_with_forecasts(
 def share_stability(
     table: DataFrame, panel: Panel, measures: Sequence[str], base: str
 ) -> DataFrame:
-    """Per entity and measure, the number, mean and population variance of its shares of ``base``."""
+    """Per entity and measure: the number, mean and population variance of shares of ``base``."""
     values = known_values(table, [base, *measures])
     summaries = []
     for measure in measures:

@@ -1,82 +1,71 @@
-"""Medians of many columns at once, in bounded memory."""
+"""Medians of many columns at once, in bounded memory.
+
+Spark's own ``median`` holds all distinct values of a column in one task. Here each pass only
+counts values in bins, and the next pass looks closer at the one bin that holds the middle.
+Published figures, which have few digits, mostly take one pass; no doubles take more than five.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regiocast.functions.sql import double_literal, quote
-from regiocast.operators.columns import known_values
-from regiocast.operators.reshape import melt, per_column
-
-# A sketched rank is off by at most 1 / SKETCH_ACCURACY of the values.
-SKETCH_ACCURACY = 1000
-# A narrowing pass cuts a bracket into slices of equal weight. It keeps the slice of the median
-# and a margin on both sides that exceeds the sketch's error.
-_SLICES = 500
-_MARGIN = 2
-_KEPT_SHARE = (2 * _MARGIN + 2) / _SLICES
-
-Bracket = tuple[float, float]
+from regiocast.operators.reshape import numbered_cells
 
+# The first bins are logarithmic, as the range is unknown; later ones divide a bin evenly.
+_FIRST_BIN_WIDTH = 0.002
+_LEAST_LOGARITHM = -746
+_EVEN_BINS = 8192
 
-def approximate_medians(table: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """A value of each column whose rank is within 0.1% of the middle, from one pass."""
-    median = f"percentile_approx(double({{x}}), 0.5, {SKETCH_ACCURACY})"
-    return dict(per_column(table, columns, {"median": median}).collect())
 
-
-def exact_medians(
-    table: DataFrame, columns: Sequence[str], max_values: int = 1_000_000
+def medians(
+    table: DataFrame, columns: Sequence[str], rank_error: float = 0.0
 ) -> dict[str, float | None]:
-    """The exact median of each column's known values; None for a column without any.
+    """The median of each column's known values; None for a column without any.
 
-    Spark's own ``median`` holds all distinct values of a column in one task. Here sketches first
-    narrow a bracket around the middle until at most ``max_values`` lie inside, by a factor of
-    eighty per pass. Moving the others onto its edges leaves the median where it is.
+    The result is exact, unless ``rank_error`` allows one that is off by that share of the values,
+    which saves passes.
     """
-    values = {name: f"double({sql})" for name, sql in known_values(table, columns).items()}
-    brackets = dict.fromkeys(columns, (-math.inf, math.inf))
-    too_wide = list(columns)
-    while too_wide:
-        found = table.selectExpr(*[_sketch(values[name], brackets[name]) for name in too_wide])
-        sketches = dict(zip(too_wide, found.first()))
-        brackets |= {name: _narrow(brackets[name], sketches[name]) for name in too_wide}
-        too_wide = [name for name in too_wide if sketches[name].inside * _KEPT_SHARE > max_values]
-
-    clamped = table.selectExpr(
-        *[f"{_clamp(values[name], brackets[name])} AS {quote(name)}" for name in columns]
+    found: dict[str, float | None] = dict.fromkeys(columns)
+    spans = dict.fromkeys(columns, (-math.inf, math.inf))
+    while spans:
+        names, middles, spans = list(spans), _middle_bins(table, spans).collect(), {}
+        for slot, (first, *second) in middles:
+            if second:
+                found[names[slot]] = first.high / 2 + second[0].low / 2
+            elif first.low == first.high or first.share <= rank_error:
+                found[names[slot]] = first.low
+            else:
+                spans[names[slot]] = (first.low, first.high)
+    return found
+
+
+def _middle_bins(table: DataFrame, spans: Mapping[str, tuple[float, float]]) -> DataFrame:
+    """Divide each column's span into bins, and find the one or two with the middle values."""
+    value = F.col("value").cast("double")
+    low, high = (F.lit(list(ends))[F.col("slot")] for ends in zip(*spans.values()))
+    logarithmic = F.signum(value) * (F.log(F.abs(value)) - _LEAST_LOGARITHM) / _FIRST_BIN_WIDTH
+    bin_no = (
+        F.when(high == math.inf, logarithmic)
+        .when(value < low, -1)
+        .when(value > high, _EVEN_BINS + 1)
+        .otherwise((value - low) / (high - low) * _EVEN_BINS)
     )
-    tallies = melt(clamped, columns).groupBy("column_name", "value").count()
-    medians = tallies.groupBy("column_name").agg(F.percentile("value", 0.5, F.col("count")))
-    return dict.fromkeys(columns) | dict(medians.collect())
-
-
-def _sketch(value: str, bracket: Bracket) -> str:
-    low, high = map(double_literal, bracket)
-    inside = f"IF({value} > {low} AND {value} < {high}, {value}, NULL)"
-    shares = f"from_json('{[step / _SLICES for step in range(_SLICES + 1)]}', 'array<double>')"
+    bins = (
+        numbered_cells(table, list(spans))
+        .where(value.isNotNull())
+        .groupBy("slot", F.rint(bin_no))
+        .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("size"))
+    )
+    column, size = Window.partitionBy("slot"), F.col("size")
+    count, up_to_here = F.sum(size).over(column), F.sum(size).over(column.orderBy("low"))
+    is_middle = (2 * (up_to_here - size) <= count) & (2 * up_to_here >= count)
     return (
-        f"struct(count({value}) AS known, count_if({value} <= {low}) AS below, "
-        f"count({inside}) AS inside, "
-        f"percentile_approx({inside}, {shares}, {SKETCH_ACCURACY}) AS cuts)"
+        bins.withColumns({"is_middle": is_middle, "share": size / count})
+        .where("is_middle")
+        .groupBy("slot")
+        .agg(F.sort_array(F.collect_list(F.struct("low", "high", "share"))))
     )
-
-
-def _narrow(bracket: Bracket, sketch: Row) -> Bracket:
-    if sketch.inside == 0:
-        return bracket
-    lower_rank, upper_rank = (sketch.known + 1) // 2, sketch.known // 2 + 1
-    first = math.floor((lower_rank - sketch.below - 1) / sketch.inside * _SLICES) - _MARGIN
-    last = math.ceil((upper_rank - sketch.below) / sketch.inside * _SLICES) + _MARGIN
-    low = bracket[0] if first < 0 else sketch.cuts[min(first, _SLICES)]
-    high = bracket[1] if last > _SLICES else sketch.cuts[max(last, 0)]
-    return low, high
-
-
-def _clamp(value: str, bracket: Bracket) -> str:
-    low, high = map(double_literal, bracket)
-    return f"IF({value} < {low}, {low}, IF({value} > {high}, {high}, {value}))"

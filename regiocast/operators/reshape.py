@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiocast.functions.sql import quote, quote_all, text_literal
@@ -64,6 +64,12 @@ def sum_by(
     return table.dropna(subset=list(keys)).groupBy(*keys).agg(*map(F.expr, aggregates))
 
 
+def numbered_cells(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per input row and column: its ``slot`` in ``columns`` and its known ``value``."""
+    values = ", ".join(known_values(table, columns).values())
+    return table.selectExpr(*quote_all(keep), f"posexplode(array({values})) AS (slot, value)")
+
+
 def melt(
     table: DataFrame,
     columns: Sequence[str],
@@ -71,28 +77,31 @@ def melt(
     name_as: str = "column_name",
     value_as: str = "value",
 ) -> DataFrame:
-    """One row per input row and column, with the column's name and value; NaN becomes null."""
-    values = ", ".join(known_values(table, columns).values())
-    names = ", ".join(map(text_literal, columns))
-    kept = quote_all(keep)
-    long = table.selectExpr(*kept, f"posexplode(array({values})) AS (_slot, _value)")
-    return long.selectExpr(
-        *kept, f"string(array({names})[_slot]) AS {quote(name_as)}", f"_value AS {quote(value_as)}"
+    """Like :func:`numbered_cells`, with each column's name instead of its slot."""
+    return numbered_cells(table, columns, keep).selectExpr(
+        *quote_all(keep),
+        f"{_slot_name(columns)} AS {quote(name_as)}",
+        f"value AS {quote(value_as)}",
     )
 
 
 def per_column(
-    table: DataFrame, columns: Sequence[str], statistics: Mapping[str, str], by: Sequence[str] = ()
+    table: DataFrame,
+    columns: Sequence[str],
+    statistics: Sequence[Column],
+    by: Sequence[str] = (),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Compute the same statistics for many columns in one pass; one row per ``column_name``.
 
-    Each statistic is an SQL aggregate in which ``{x}`` stands for the column, with NaN as null.
+    The statistics are aggregates of ``value``, in which NaN is null, and of the columns ``keep``.
+    A table without rows gives none. Grouping cells keeps the generated code small however wide the
+    table is, and that runs several times faster than one aggregate per column.
     """
-    entries = []
-    for name, value in known_values(table, columns).items():
-        fields = [f"{sql.format(x=value)} AS {quote(field)}" for field, sql in statistics.items()]
-        entries.append(f"struct({text_literal(name)} AS column_name, {', '.join(fields)})")
-    if not entries:
-        raise ValueError("There are no columns to compute statistics of")
-    summary = table.groupBy(*by).agg(F.expr(f"array({', '.join(entries)}) AS _entries"))
-    return summary.select(*by, F.inline_outer("_entries"))
+    summary = numbered_cells(table, columns, [*by, *keep]).groupBy(*by, "slot").agg(*statistics)
+    named = summary.withColumn("slot", F.expr(_slot_name(columns)))
+    return named.withColumnRenamed("slot", "column_name")
+
+
+def _slot_name(columns: Sequence[str]) -> str:
+    return f"string(array({', '.join(map(text_literal, columns))})[slot])"

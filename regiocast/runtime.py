@@ -34,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _checkpoint_lock:
         if context.getCheckpointDir() is None:
-            if not configured and context.master.partition("[")[0] != "local":
+            if not configured and not context.master.startswith("local"):
                 raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors share")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="regiocast-"))
     return (configured or context.getCheckpointDir()).rstrip("/")

@@ -71,14 +71,14 @@ class _PeriodTable(_CommittedTable):
 
     def _merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], number: int | None = None
-    ) -> None:
+    ) -> list[int]:
         last_number, current = self._state()
         periods = rows.select(F.col(self.period).cast("string")).distinct()
         touched = {period for (period,) in periods.collect()}
         if None in touched:
             raise ValueError(f"Rows without {self.period} cannot be stored")
         if not touched:
-            return
+            return []
         stored = self._scan(current[period] for period in sorted(touched & set(current)))
         merged = combine(stored.unionByName(rows)).withColumn(_FOLDER_KEY, F.col(self.period))
         version = self.folder.unique_child("rows-")
@@ -86,6 +86,7 @@ class _PeriodTable(_CommittedTable):
         written = {part.name.partition("=")[2]: part.name for part in version.children()}
         current |= {period: f"{version.name}/{written[period]}" for period in touched}
         self._commit(last_number + 1 if number is None else number).write_text(json.dumps(current))
+        return sorted(map(int, touched))
 
 
 @dataclass(frozen=True)
@@ -95,9 +96,9 @@ class KeyedTable(_PeriodTable):
     keys: Sequence[str]
     newest_by: Sequence[str]
 
-    def upsert(self, delivery: DataFrame) -> None:
-        """Merge rows into the table. Neither their order nor merging them twice matters."""
-        self._merge(delivery, lambda rows: newest_per_key(rows, self.keys, self.newest_by))
+    def upsert(self, delivery: DataFrame) -> list[int]:
+        """Merge rows in and return their periods. Neither order nor repetition matters."""
+        return self._merge(delivery, lambda rows: newest_per_key(rows, self.keys, self.newest_by))
 
 
 @dataclass(frozen=True)

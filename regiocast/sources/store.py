@@ -55,6 +55,12 @@ class Snapshot:
     table: DataFrame
     n_rows: int
 
+    @classmethod
+    def unsaved(cls, stage: str, table: DataFrame) -> Snapshot:
+        """Compute a stage result for this run only, outside any store."""
+        held = materialize(table)
+        return cls(f"{stage}unsaved", held, held.count())
+
 
 @dataclass(frozen=True)
 class RunStore:
@@ -84,7 +90,7 @@ class RunStore:
     ) -> Snapshot:
         """Write a snapshot, never over an earlier one, and log it once it is complete."""
         if not self.saving:
-            return self.hold(stage, table)
+            return Snapshot.unsaved(stage, table)
         moment = self.clock()
         target = self._unused("snapshots", stage, moment)
         table.write.parquet(target.path, compression="gzip")
@@ -93,11 +99,6 @@ class RunStore:
         self._complete(snapshot, moment, settings, inputs)
         return snapshot
 
-    def hold(self, stage: str, table: DataFrame) -> Snapshot:
-        """Compute a stage result for this run only, without adding it to the store."""
-        held = materialize(table)
-        return Snapshot(f"{stage}unsaved", held, held.count())
-
     def save_per_period(
         self,
         stage: str,
@@ -138,7 +139,9 @@ class RunStore:
         table = self.spark.read.parquet(found.path)
         return Snapshot(found.name, table, table.count())
 
-    def save_model(self, stage: str, model: MLWritable, report: Mapping | None = None) -> str | None:
+    def save_model(
+        self, stage: str, model: MLWritable, report: Mapping | None = None
+    ) -> str | None:
         """Save anything fitted and return its name; ``report`` is its row in the model log."""
         if not self.saving:
             return None

@@ -109,6 +109,7 @@ def read_table(
     """Read a source table, or some ``columns`` of it, with the declared types and NaN as null.
 
     The stored columns are checked first, because Parquet reads an absent one as all null.
+    ``keep_nan`` is for exact copies, and for steps that treat NaN as missing themselves.
     """
     types = SCHEMAS[name]
     stored = spark.read.parquet(table_path(data_dir, name))
@@ -122,9 +123,12 @@ def read_table(
     return stored.selectExpr(*projection)
 
 
-def read_panel(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+def read_panel(
+    spark: SparkSession, data_dir: str, columns: Sequence[str], *, keep_nan: bool = False
+) -> DataFrame:
     """Some columns of the key figures of all regions, after the code as published and the year."""
-    return read_table(spark, data_dir, "key_figures", [*vocabulary.PUBLISHED.keys, *columns])
+    wanted = [*vocabulary.PUBLISHED.keys, *columns]
+    return read_table(spark, data_dir, "key_figures", wanted, keep_nan=keep_nan)
 
 
 def read_level(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
