@@ -36,6 +36,13 @@ def joint_slug(first: Column | str, second: Column | str) -> Column:
     return slug(F.concat(first, F.lit("_"), second))
 
 
+def without_marks(text: Column | str, marks: str) -> Column:
+    """Remove each of a few characters; replacing them one by one is faster than translate."""
+    for mark in marks:
+        text = F.replace(text, F.lit(mark))
+    return text
+
+
 def last_word(text: Column | str) -> Column:
     """The text after the last space, or all of it if there is none."""
     return F.substring_index(text, " ", -1)

@@ -11,6 +11,7 @@ from regiocast.plans import (
     history,
     households,
     ingest,
+    outlook,
     preparation,
     regional_features,
     regional_models,
@@ -64,6 +65,7 @@ _ALL = (
     history.municipal_population,
     history.municipal_levies,
     history.build_history,
+    history.build_district_history,
     history.source_match_report,
     history.panel_profile_report,
     households.postcode_household_pivot,
@@ -73,6 +75,9 @@ _ALL = (
     ingest.source_page_audit,
     ingest.source_schema_drift,
     ingest.ingest_semicolon_exports,
+    outlook.province_client_outlook,
+    outlook.backtest_forecast,
+    outlook.compare_splits,
     preparation.prepare_features,
     regional_features.train_test_split,
     regional_features.standardize_features,

@@ -35,8 +35,8 @@ _STORED_FIGURES = (
     "codering_regio string, jaar int, perioden string, typemaatwerkarrangement string, "
     "id bigint, gepubliceerd_op timestamp_ntz, clienten double, clientenper1000inwoners double"
 )
-# The relative standard deviation of estimated counts; an error of 5% is five times as much.
-_COUNT_PRECISION = 0.01
+# A sketch keeps 2 ** 14 hashes. It is exact up to that count, and about 0.8% off beyond it.
+_SKETCH_BITS = 14
 
 
 def coded_figures(care_use: DataFrame) -> DataFrame:
@@ -55,26 +55,31 @@ def merge_delivery(stored: KeyedTable, delivery: DataFrame) -> DataFrame:
     """Upsert a delivery of care figures; return every cell with the ``outcome`` for it."""
     measures = F.struct(*CARE_TARGETS)
     before = stored.read().select(*CELL, measures.alias("earlier"))
-    stored.upsert(coded_figures(delivery))
+    touched = F.col(YEAR).isin(stored.upsert(coded_figures(delivery)))
+    after = stored.read().select(*CELL, "id", *CARE_TARGETS)
     outcome = (
         F.when(F.isnull("earlier"), "inserted")
         .when(F.col("earlier") == measures, "unchanged")
         .otherwise("updated")
     )
-    compared = stored.read().join(before, list(CELL), "left")
-    return compared.select(*CELL, "id", *CARE_TARGETS, outcome.alias("outcome"))
+    compared = after.where(touched).join(before.where(touched), list(CELL), "left")
+    other_years = after.where(~touched).withColumn("outcome", F.lit("unchanged"))
+    return compared.withColumn("outcome", outcome).drop("earlier").unionByName(other_years)
 
 
-def municipal_care_use(
-    spark: SparkSession, data_dir: str, care_type: str = HOUSEHOLD_HELP
-) -> DataFrame:
-    """The yearly use of one type of care per municipality, as last published."""
+def yearly_care_use(spark: SparkSession, data_dir: str, level: str, care_type: str) -> DataFrame:
+    """The yearly use of one type of care per region of one level, as last published."""
     care_use = read_table(spark, data_dir, "care_use")
-    wanted = subtable(care_use, level=MUNICIPALITY, grain=WHOLE_YEAR, equal_to={CARE_TYPE: care_type})
+    wanted = subtable(care_use, level=level, grain=WHOLE_YEAR, equal_to={CARE_TYPE: care_type})
     current = newest_per_key(coded_figures(wanted), ASSEMBLED.keys, PUBLICATION_ORDER)
     return current.drop(*PUBLICATION_ORDER)
 
 
+def municipal_care_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the target out of the care figures: yearly household-help use per municipality."""
+    return yearly_care_use(spark, data_dir, MUNICIPALITY, HOUSEHOLD_HELP)
+
+
 def care_use_subtables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size up the current figures per region level, period grain, care type and year."""
     care_use = read_table(spark, data_dir, "care_use")
@@ -94,10 +99,10 @@ def care_use_subtables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many regions and municipalities report each care type, shuffling only sketches."""
+    """Estimate from sketches how many regions and municipalities report each care type."""
 
     def estimate(text: str) -> Column:
-        return F.approx_count_distinct(strip(text), _COUNT_PRECISION)
+        return F.theta_sketch_estimate(F.theta_sketch_agg(strip(text), _SKETCH_BITS))
 
     return (
         read_table(spark, data_dir, "care_use")

@@ -8,11 +8,17 @@ CURRENT_CARE_FIGURES = f"""
 SELECT {_CELL}, id, gepubliceerd_op, clienten, clientenper1000inwoners
 FROM {CARE_ROWS} {is_newest(_CELL)}"""
 
-MUNICIPAL_CARE_USE = f"""
-SELECT {_CELL}, clienten, clientenper1000inwoners FROM {CARE_ROWS}
-WHERE starts_with(codering, 'GM') AND NOT contains(perioden, 'halfjaar')
-  AND typemaatwerkarrangement = 'Hulp bij het huishouden'
-{is_newest("codering_regio, jaar")}"""
+
+def _yearly_household_help(prefix: str) -> str:
+    return f"""
+        SELECT {_CELL}, clienten, clientenper1000inwoners FROM {CARE_ROWS}
+        WHERE starts_with(codering, '{prefix}') AND NOT contains(perioden, 'halfjaar')
+          AND typemaatwerkarrangement = 'Hulp bij het huishouden'
+        {is_newest("codering_regio, jaar")}"""
+
+
+MUNICIPAL_CARE_USE = _yearly_household_help("GM")
+DISTRICT_CARE_USE = _yearly_household_help("WK")
 
 CARE_USE_SUBTABLES = f"""
 SELECT CASE codering[:2] WHEN 'GM' THEN 'gemeente' WHEN 'WK' THEN 'wijk' ELSE 'buurt' END

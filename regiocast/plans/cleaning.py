@@ -5,6 +5,9 @@ Each job that learns something saves the fitted stage, so that later data can be
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +25,7 @@ from regiocast.operators.casting import (
 )
 from regiocast.operators.columns import columns_of_type, pick
 from regiocast.operators.profile import missing_counts
-from regiocast.runtime import materialize, small_table
+from regiocast.runtime import concurrently, materialize, small_table
 from regiocast.sources.store import RunStore, store_or_new
 from regiocast.sources.tables import read_panel, read_table
 from regiocast.vocabulary import (
@@ -39,14 +42,21 @@ ENCODED_TEXTS = (MUNICIPALITY_NAME, "soortregio", "dekkingspercentage")
 
 
 def coerce_numeric_text(
-    spark: SparkSession, data_dir: str, store: RunStore | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store: RunStore | None = None,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Report which text columns hold only numbers, and save the panel with those converted."""
+    """Report which text columns hold only numbers, and save the panel with those converted.
+
+    With ``columns``, exactly those are converted, and the job fails if one holds other text.
+    """
     panel = read_table(spark, data_dir, "key_figures")
     audit = materialize(audit_numeric_text(panel))
-    convertible = [row.column_name for row in audit.where("convertible").collect()]
-    converted = text_to_numbers(panel, convertible)
-    store_or_new(spark, store).save("df_numeric_", converted, {"converted": convertible})
+    if columns is None:
+        columns = [row.column_name for row in audit.where("convertible").collect()]
+    converted = text_to_numbers(panel, columns)
+    store_or_new(spark, store).save("df_numeric_", converted, {"converted": list(columns)})
     return audit
 
 
@@ -54,7 +64,7 @@ def downcast_columns(
     spark: SparkSession, data_dir: str, store: RunStore | None = None
 ) -> DataFrame:
     """Save the panel with its narrowest numeric types, and report what that costs in precision."""
-    panel = read_table(spark, data_dir, "key_figures")
+    panel = read_table(spark, data_dir, "key_figures", keep_nan=True)
     audit = materialize(audit_narrowing(panel))
     types = dict(audit.select("column_name", "narrow_type").collect())
     store_or_new(spark, store).save("df_narrowed_", cast_columns(panel, types), types)
@@ -96,20 +106,20 @@ def scale_min_max(
     learn_until: int = LAST_TRAINING_YEAR,
 ) -> DataFrame:
     """Learn each measure's range on past years, and scale all years with it."""
-    panel = read_panel(spark, data_dir, KEY_FIGURES)
+    panel = read_panel(spark, data_dir, KEY_FIGURES, keep_nan=True)
     past = panel.where(F.col(YEAR) <= learn_until)
     return _fit_and_save(RangeScaler(KEY_FIGURES), past, store, "ranges_").transform(panel)
 
 
 def impute_mean(spark: SparkSession, data_dir: str, store: RunStore | None = None) -> DataFrame:
     """Fill the gaps of every feature with its mean over the whole panel."""
-    panel = read_panel(spark, data_dir, KEY_FIGURES)
+    panel = read_panel(spark, data_dir, KEY_FIGURES, keep_nan=True)
     return _fit_and_save(CentreImputer(KEY_FIGURES), panel, store, "means_").transform(panel)
 
 
 def impute_median(spark: SparkSession, data_dir: str, store: RunStore | None = None) -> DataFrame:
     """Fill the gaps of the heavily skewed counts with their exact medians."""
-    panel = read_panel(spark, data_dir, COUNTS)
+    panel = read_panel(spark, data_dir, COUNTS, keep_nan=True)
     imputer = CentreImputer(COUNTS, "median")
     return _fit_and_save(imputer, panel, store, "exact_medians_").transform(panel)
 
@@ -117,15 +127,16 @@ def impute_median(spark: SparkSession, data_dir: str, store: RunStore | None = N
 def impute_median_approx(
     spark: SparkSession, data_dir: str, store: RunStore | None = None
 ) -> DataFrame:
-    """Save the panel with all features filled by sketched medians, and report what was filled."""
+    """Save the panel with its features filled by approximate medians, and report on the filling."""
     store = store_or_new(spark, store)
-    panel = read_table(spark, data_dir, "key_figures")
+    panel = read_table(spark, data_dir, "key_figures", keep_nan=True)
     imputer = CentreImputer(KEY_FIGURES, "approximate_median")
     medians = _fit_and_save(imputer, panel, store, "approximate_medians_")
-    store.save("df_median_filled_", medians.transform(panel), imputer)
+    save_filled = partial(store.save, "df_median_filled_", medians.transform(panel), imputer)
+    gaps, _ = concurrently(spark, [missing_counts(panel, KEY_FIGURES).collect, save_filled])
 
     rows = []
-    for name, n_rows, n_missing, *_ in missing_counts(panel, KEY_FIGURES).collect():
+    for name, n_rows, n_missing, *_ in gaps:
         median = medians.values[name]
         rows.append((name, n_rows - n_missing, 0 if median is None else n_missing, median))
     schema = "column_name string, n_known bigint, n_filled bigint, fill_value double"
@@ -141,7 +152,8 @@ def one_hot_categories(
     """Encode text columns, in sparse form, over the categories that past years have."""
     panel = read_panel(spark, data_dir, ENCODED_TEXTS)
     past = panel.where(F.col(YEAR) <= learn_until)
-    return _fit_and_save(CategoryEncoder(ENCODED_TEXTS), past, store, "categories_").transform(panel)
+    encoder = _fit_and_save(CategoryEncoder(ENCODED_TEXTS), past, store, "categories_")
+    return encoder.transform(panel)
 
 
 def _fit_and_save(

@@ -20,7 +20,8 @@ NUMERIC_TEXT_AUDIT = stacked(
            min(cell) FILTER (NOT is_number) AS first_bad,
            sum(TRY_CAST(cell AS DOUBLE)) FILTER (is_number) AS numeric_sum, n_bad = 0 AS convertible
     FROM (SELECT {stripped("{c}")} AS cell,
-                 regexp_full_match(cell, '[+-]?[0-9]+(\.[0-9]+)?') AS is_number FROM key_figures)""",
+                 regexp_full_match(cell, '[+-]?[0-9]+(\.[0-9]+)?') AS is_number
+          FROM key_figures)""",
 )
 
 _NARROW_INTEGER = """
@@ -69,7 +70,8 @@ MEAN_FILLED = _per_row(each(KEY_FIGURES, "coalesce({c}, avg({c}) OVER ()) AS {c}
 MEDIAN_FILLED = _per_row(each(COUNTS, "coalesce({c}, median({c}) OVER ()) AS {c}"))
 
 _CATEGORY_CELL = f"""
-    SELECT codering, jaar, '{{c}}' AS column_name, coalesce({stripped("{c}")}, 'Missing') AS category
+    SELECT codering, jaar, '{{c}}' AS column_name,
+           coalesce({stripped("{c}")}, 'Missing') AS category
     FROM key_figures"""
 
 CATEGORY_NUMBERS = f"""
@@ -80,4 +82,5 @@ categories AS (
           UNION SELECT column_name, 'Missing' FROM cells))
 SELECT cells.*, category_no, n_categories
 FROM cells LEFT JOIN categories USING (column_name, category)
-JOIN (SELECT column_name, count(*) AS n_categories FROM categories GROUP BY 1) USING (column_name)"""
+JOIN (SELECT column_name, count(*) AS n_categories FROM categories GROUP BY column_name)
+USING (column_name)"""

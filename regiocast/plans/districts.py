@@ -73,7 +73,8 @@ def build_district_half_years(
 ) -> DataFrame:
     """Save household-help use per district and half-year, with the district's key figures."""
     districts = assemble_districts(spark, data_dir)
-    return store_or_new(spark, store).save(stages.DISTRICTS, districts, {"data_dir": data_dir}).table
+    store = store_or_new(spark, store)
+    return store.save(stages.DISTRICTS, districts, {"data_dir": data_dir}).table
 
 
 def prepare_district_shares(

@@ -51,12 +51,12 @@ def preview_rows(spark: SparkSession, data_dir: str, count: int = 5, seed: int =
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and rank the missing values of every column that has any."""
-    return rank_missing(read_table(spark, data_dir, "key_figures"))
+    return rank_missing(read_table(spark, data_dir, "key_figures", keep_nan=True))
 
 
 def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the panel in one row: shape, regions, years, sparse columns and the targets."""
-    panel = read_table(spark, data_dir, "key_figures")
+    panel = read_table(spark, data_dir, "key_figures", keep_nan=True)
     return summarize(panel, PUBLISHED, REGIONAL_TARGETS, REGIONAL_LABEL)
 
 
@@ -93,12 +93,13 @@ def label_density(spark: SparkSession, data_dir: str, points: int = 500) -> Data
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the measures that correlate strongly with care use."""
-    return strong_correlations(read_panel(spark, data_dir, MEASURES), MEASURES, REGIONAL_LABEL)
+    panel = read_panel(spark, data_dir, MEASURES, keep_nan=True)
+    return strong_correlations(panel, MEASURES, REGIONAL_LABEL)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the measures that go strongly with care use among themselves, to show overlap."""
-    panel = read_panel(spark, data_dir, MEASURES)
+    panel = read_panel(spark, data_dir, MEASURES, keep_nan=True)
     strong = strong_correlations(panel, MEASURES, REGIONAL_LABEL).collect()
     return pairwise_correlations(panel, [row.column_name for row in strong])
 

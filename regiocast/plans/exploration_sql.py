@@ -62,7 +62,7 @@ LABEL_HISTOGRAM = f"""
 WITH rates AS ({_LABELS}),
 bins AS (
     SELECT unnest(range(10)) AS bin_no, low, high FROM (
-        SELECT if(min(x) = max(x), 0.5, 0) AS margin, min(x) - margin AS low, max(x) + margin AS high
+        SELECT if(min(x) = max(x), 0.5, 0) AS pad, min(x) - pad AS low, max(x) + pad AS high
         FROM rates HAVING count(*) > 0))
 SELECT 'ten' AS binning, bin_no, low + bin_no * (high - low) / 10 AS lower_edge,
        low + (bin_no + 1) * (high - low) / 10 AS upper_edge,

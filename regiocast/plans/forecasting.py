@@ -120,7 +120,7 @@ def forecast_clients(
     history, inputs = concurrently(
         spark,
         [
-            partial(history_for, store, data_dir, DEFAULT_RECIPE),
+            partial(history_for, spark, data_dir, DEFAULT_RECIPE),
             partial(save_forecast_inputs, store, data_dir, years),
         ],
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +67,8 @@ def assemble_forecast_inputs(spark: SparkSession, data_dir: str, years: Sequence
     A municipality without a forecast keeps one row, whose year and measures are null.
     """
     horizon = ceil_to_multiple(max(years), POPULATION_FORECAST_STEP)
-    central = read_table(spark, data_dir, "household_forecast").where("prognoseinterval = 'Prognose'")
+    variants = read_table(spark, data_dir, "household_forecast")
+    central = variants.where(F.col("prognoseinterval") == "Prognose")
     households = pivot_sum(
         _in_units(central, "particulierehuishoudens", horizon),
         NAME_YEAR,
@@ -98,12 +100,14 @@ def save_forecast_inputs(store: RunStore, data_dir: str, years: Sequence[int]) -
 def save_extension(
     store: RunStore, history: Snapshot, inputs: Snapshot, columns: Sequence[str] | None = None
 ) -> Snapshot:
-    """Complete the forecast rows with ``columns`` of the history, by default all but the targets."""
+    """Complete the forecast rows with ``columns`` of the history; by default all but targets."""
     if columns is None:
         known = history.table.drop("perioden", *CARE_TARGETS)
     else:
         known = pick(history.table, list(dict.fromkeys([*ASSEMBLED.keys, INHABITANTS, *columns])))
-    future = extend_with_forecasts(known, inputs.table, ASSEMBLED, PROPORTIONAL_MEASURES, INHABITANTS)
+    future = extend_with_forecasts(
+        known, inputs.table, ASSEMBLED, PROPORTIONAL_MEASURES, INHABITANTS
+    )
     settings = {"proportional": PROPORTIONAL_MEASURES, "base": INHABITANTS}
     return store.save(stages.EXTENDED, future, settings, [history, inputs])
 
@@ -128,7 +132,10 @@ def extend_panel(
     store = store_or_new(spark, store)
     history, inputs = concurrently(
         spark,
-        [lambda: save_history(store, data_dir), lambda: save_forecast_inputs(store, data_dir, years)],
+        [
+            partial(save_history, store, data_dir),
+            partial(save_forecast_inputs, store, data_dir, years),
+        ],
     )
     return save_extension(store, history, inputs).table
 

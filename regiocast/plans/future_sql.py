@@ -49,8 +49,6 @@ inputs AS (
       AND codering_regio IN (SELECT codering_regio FROM history WHERE jaar = (FROM latest))),
 series AS (FROM history UNION ALL BY NAME FROM inputs),
 filled AS MATERIALIZED ({over_series("series", "codering_regio", _FILLED)}),
-base AS (
-    SELECT * FROM filled WHERE jaar = (FROM latest) AND codering_regio IN (
-        SELECT codering_regio FROM inputs WHERE jaar = (SELECT max(jaar) FROM inputs)))
+base AS (FROM filled WHERE jaar = (FROM latest))
 SELECT future.* REPLACE ({each(PROPORTIONAL_MEASURES, _PROJECTED)})
 FROM filled future LEFT JOIN base USING (codering_regio) WHERE future.jaar > (FROM latest)"""

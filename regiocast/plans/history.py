@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from regiocast.functions.periods import year_of
-from regiocast.functions.regions import MUNICIPALITY, is_single_region
+from regiocast.functions.regions import DISTRICT, MUNICIPALITY, is_single_region
 from regiocast.functions.text import slug
 from regiocast.operators.columns import columns_of_type, pick
 from regiocast.operators.correlation import STRONG_CORRELATION, describe_against
@@ -17,7 +17,7 @@ from regiocast.operators.joins import attach, side_by_side
 from regiocast.operators.profile import MAX_MISSING_SHARE, count_entities
 from regiocast.operators.reshape import PivotCell, melt, pivot_sum
 from regiocast.plans import stages
-from regiocast.plans.care import municipal_care_use
+from regiocast.plans.care import municipal_care_use, yearly_care_use
 from regiocast.plans.households import HOUSEHOLD_MEASURES, municipal_households
 from regiocast.sources.store import RunStore, Snapshot, store_or_new
 from regiocast.sources.tables import read_level, read_table
@@ -94,20 +94,21 @@ def assemble_history(
     data_dir: str,
     columns: Collection[str] | None = None,
     care_type: str = HOUSEHOLD_HELP,
+    level: str = MUNICIPALITY,
 ) -> DataFrame:
-    """One row per municipality and year with care figures, and what the other sources add to it.
+    """One row per region of ``level`` and year with care figures, and what the other sources add.
 
-    Key figures join by code and give the name that the other sources join by; a source without
-    a match leaves nulls. With ``columns``, the panel has only those besides keys and targets, and
-    sources that add none of them are not read.
+    Key figures join by code and give the municipality name that the other sources join by; a
+    source without a match leaves nulls. With ``columns``, the panel has only those besides keys
+    and targets, and sources that add none of them are not read.
     """
     by_name = [
         read(spark, data_dir)
         for read, adds in _SOURCES_BY_NAME.values()
         if columns is None or set(adds) & set(columns)
     ]
-    figures = read_level(spark, data_dir, MUNICIPALITY)
-    history = _join_sources(municipal_care_use(spark, data_dir, care_type), figures, by_name)
+    target = yearly_care_use(spark, data_dir, level, care_type)
+    history = _join_sources(target, read_level(spark, data_dir, level), by_name)
     wanted = history.columns if columns is None else [*CARE_TARGETS, *columns]
     others = [name for name in history.columns if name in wanted and name not in ASSEMBLED.keys]
     return pick(history, [*ASSEMBLED.keys, *others])
@@ -124,6 +125,15 @@ def build_history(spark: SparkSession, data_dir: str, store: RunStore | None = N
     return save_history(store_or_new(spark, store), data_dir).table
 
 
+def build_district_history(
+    spark: SparkSession, data_dir: str, store: RunStore | None = None
+) -> DataFrame:
+    """Save the history panel per district: its own key figures, and those of its municipality."""
+    history = assemble_history(spark, data_dir, level=DISTRICT)
+    settings = {"data_dir": data_dir}
+    return store_or_new(spark, store).save(stages.DISTRICT_HISTORY, history, settings).table
+
+
 def source_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year and source, how many panel rows it reaches; joins by name miss silently."""
     figures = read_level(spark, data_dir, MUNICIPALITY).select(
@@ -133,8 +143,9 @@ def source_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
         read(spark, data_dir).select(*NAME_YEAR, F.lit(True).alias(source))
         for source, (read, _) in _SOURCES_BY_NAME.items()
     ]
-    panel = _join_sources(pick(municipal_care_use(spark, data_dir), ASSEMBLED.keys), figures, by_name)
-    matches = melt(panel, ["key_figures", *_SOURCES_BY_NAME], ASSEMBLED.keys, "source_name", "found")
+    target = pick(municipal_care_use(spark, data_dir), ASSEMBLED.keys)
+    panel, sources = _join_sources(target, figures, by_name), ["key_figures", *_SOURCES_BY_NAME]
+    matches = melt(panel, sources, ASSEMBLED.keys, name_as="source_name", value_as="found")
     return matches.groupBy(YEAR, "source_name").agg(
         F.count("*").alias("n_rows"),
         F.count("found").alias("n_matched"),
@@ -146,7 +157,7 @@ def source_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_profile_report(
     spark: SparkSession, data_dir: str, store: RunStore | None = None
 ) -> DataFrame:
-    """Save the history panel and report each measure's gaps, range and correlation with care use."""
+    """Save the history panel; report each measure's gaps, range and correlation with care use."""
     history = build_history(spark, data_dir, store)
     missing_share = F.col("num_missing") / F.col("n_rows")
     return describe_against(history, columns_of_type(history, DoubleType), CARE_LABEL).select(

@@ -1,6 +1,6 @@
 """The history panel and its sources, restated as DuckDB SQL."""
 
-from regiocast.plans.care_sql import MUNICIPAL_CARE_USE
+from regiocast.plans.care_sql import DISTRICT_CARE_USE, MUNICIPAL_CARE_USE
 from regiocast.plans.history import LEVY_CELLS
 from regiocast.plans.households import HOUSEHOLD_MEASURES
 from regiocast.plans.households_sql import MUNICIPAL_HOUSEHOLDS
@@ -37,14 +37,14 @@ SELECT {stripped("codering")} AS codering_regio, jaar, {stripped("gemeentenaam")
        meestvoorkomendepostcode, dekkingspercentage, {", ".join(KEY_FIGURES)}
 FROM {KEY_FIGURE_ROWS}"""
 
-_JOINED_SOURCES = f"""
-({MUNICIPAL_CARE_USE}) care
+_SOURCE_JOINS = f"""
 LEFT JOIN ({STRIPPED_KEY_FIGURES}) in_key_figures USING (codering_regio, jaar)
 LEFT JOIN ({MUNICIPAL_HOUSEHOLDS}) in_households USING (gemeentenaam, jaar)
 LEFT JOIN ({MUNICIPAL_POPULATION}) in_population USING (gemeentenaam, jaar)
 LEFT JOIN ({MUNICIPAL_LEVIES}) in_levies USING (gemeentenaam, jaar)"""
 
-HISTORY_PANEL = f"SELECT * FROM {_JOINED_SOURCES}"
+HISTORY_PANEL = f"SELECT * FROM ({MUNICIPAL_CARE_USE}) {_SOURCE_JOINS}"
+DISTRICT_HISTORY_PANEL = f"SELECT * FROM ({DISTRICT_CARE_USE}) {_SOURCE_JOINS}"
 
 SOURCE_MATCH_REPORT = stacked(
     ("key_figures", "households", "population", "levies"),
@@ -52,7 +52,7 @@ SOURCE_MATCH_REPORT = stacked(
     SELECT care.jaar, '{{c}}' AS source_name, count(*) AS n_rows, count(in_{{c}}.jaar) AS n_matched,
            n_matched / n_rows AS match_share,
            min(care.codering_regio) FILTER (in_{{c}}.jaar IS NULL) AS first_unmatched
-    FROM {_JOINED_SOURCES} GROUP BY care.jaar""",
+    FROM ({MUNICIPAL_CARE_USE}) care {_SOURCE_JOINS} GROUP BY care.jaar""",
 )
 
 _COLUMN_PROFILE = f"""

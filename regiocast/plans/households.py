@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from regiocast.functions.numbers import total
 from regiocast.functions.periods import year_of
 from regiocast.functions.regions import NEIGHBOURHOOD, is_level
-from regiocast.functions.text import joint_slug, strip
+from regiocast.functions.text import joint_slug, strip, without_marks
+from regiocast.operators.columns import rewrite
 from regiocast.operators.filters import without_values
 from regiocast.operators.joins import attach
 from regiocast.operators.reshape import PivotCell, pivot_sum, sum_by
@@ -74,18 +75,23 @@ def postcode_links(key_figures: DataFrame) -> DataFrame:
 def postcode_household_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per postcode and year, with a column for each household position and sex."""
     figures = postcode_figures(read_table(spark, data_dir, "households"))
-    figures = figures.withColumn("label", F.translate("label", ",()", ""))
+    figures = figures.withColumn("label", without_marks("label", ",()"))
     return pivot_sum(figures, POSTCODE_YEAR, "label", HOUSEHOLD_CELLS)
 
 
-def municipal_households(spark: SparkSession, data_dir: str) -> DataFrame:
+def municipal_households(
+    spark: SparkSession, data_dir: str, *, per_neighbourhood: bool = False
+) -> DataFrame:
     """Household figures per municipality name and year.
 
-    A postcode counts once in a municipality however many neighbourhoods share it, and in full in
-    every municipality that has it.
+    A postcode counts in full in every municipality that has it: once, or with
+    ``per_neighbourhood`` once for each of its neighbourhoods there.
     """
     links = postcode_links(read_table(spark, data_dir, "key_figures"))
     linked = attach(links, postcode_household_pivot(spark, data_dir), POSTCODE_YEAR, "inner")
+    if per_neighbourhood:
+        repeated = {name: f"{name} * n_neighbourhoods" for name in HOUSEHOLD_MEASURES}
+        linked = rewrite(linked, repeated)
     return sum_by(linked, NAME_YEAR, HOUSEHOLD_MEASURES)
 
 

@@ -7,7 +7,8 @@ POSTCODE_FIGURES = f"""
 SELECT postcode, {year("perioden")} AS jaar, coalesce({known("bevolking")}, 0) AS persons,
        replace(lower(positieinhethuishouden || '_' || geslacht), ' ', '_') AS label
 FROM households
-WHERE postcode NOT IN ('Nederland', 'Niet in te delen') AND jaar IS NOT NULL AND label IS NOT NULL"""
+WHERE postcode NOT IN ('Nederland', 'Niet in te delen')
+  AND jaar IS NOT NULL AND label IS NOT NULL"""
 
 NEIGHBOURHOOD_POSTCODES = f"""
 SELECT {stripped("meestvoorkomendepostcode")} AS postcode, jaar,
@@ -17,7 +18,8 @@ FROM key_figures WHERE starts_with({stripped("codering")}, 'BU')"""
 _OWN_LABEL = "regexp_replace('{c}', '_totaal$', '_totaal_mannen_en_vrouwen')"
 
 POSTCODE_HOUSEHOLD_PIVOT = f"""
-SELECT postcode, jaar, {each(HOUSEHOLD_MEASURES, f"sum(persons) FILTER (plain = {_OWN_LABEL}) AS {{c}}")}
+SELECT postcode, jaar,
+       {each(HOUSEHOLD_MEASURES, f"sum(persons) FILTER (plain = {_OWN_LABEL}) AS {{c}}")}
 FROM (SELECT *, regexp_replace(label, '[,()]', '', 'g') AS plain FROM ({POSTCODE_FIGURES}))
 WHERE plain IN ({each(HOUSEHOLD_MEASURES, _OWN_LABEL)})
 GROUP BY postcode, jaar"""

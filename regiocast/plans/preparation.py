@@ -6,11 +6,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from regiocast.features.imputation import CentreImputer, SeriesFiller
-from regiocast.features.scaling import SHARE_PREFIX, RangeScaler, Shares
+from regiocast.features.scaling import SHARE_PREFIX, RangeScaler, Shares, Standardizer
 from regiocast.features.selection import SparseColumnFilter
 from regiocast.features.stage import apply_all
 from regiocast.models.trained import Preparation
@@ -31,11 +30,12 @@ class Recipe:
 
     Attributes:
         shares: each base with the counts to divide by it; all of these columns must be usable.
-        scaled: the measures, or shares, to scale from 0 to 1, as far as they are usable. None
-            stands for every usable measure.
+        scaled: the measures, or shares, to scale, as far as they are usable. None stands for
+            every usable measure.
         selected: the features in order. None stands for the scaled columns, then the shares.
         max_missing: a measure that misses more than this share of its values is not usable.
         imputation: what fills the gaps that a municipality's own series cannot.
+        standardize: scale by mean and deviation, instead of from 0 to 1.
     """
 
     shares: Mapping[str, Sequence[str]] = field(default_factory=dict)
@@ -43,6 +43,7 @@ class Recipe:
     selected: Sequence[str] | None = None
     max_missing: float = MAX_MISSING_SHARE
     imputation: str = "mean"
+    standardize: bool = False
 
     @property
     def share_names(self) -> list[str]:
@@ -109,10 +110,10 @@ def prepare(history: DataFrame, recipes: Sequence[Recipe]) -> list[PreparedPanel
     return concurrently(spark, [partial(_derive, filled, *pair) for pair in zip(recipes, inputs)])
 
 
-def history_for(store: RunStore, data_dir: str, recipe: Recipe) -> Snapshot:
+def history_for(spark: SparkSession, data_dir: str, recipe: Recipe) -> Snapshot:
     """Compute, for this run only, the columns of the history that ``recipe`` and forecasts use."""
     columns = None if recipe.wanted is None else [INHABITANTS, *recipe.wanted]
-    return store.hold(stages.HISTORY, assemble_history(store.spark, data_dir, columns))
+    return Snapshot.unsaved(stages.HISTORY, assemble_history(spark, data_dir, columns))
 
 
 def prepare_features(
@@ -123,7 +124,7 @@ def prepare_features(
 ) -> DataFrame:
     """Save the municipal training table, and the columns and means that scoring will need."""
     store = store_or_new(spark, store)
-    history = history_for(store, data_dir, recipe)
+    history = history_for(spark, data_dir, recipe)
     [prepared] = prepare(history.table, [recipe])
     store.save_model(stages.PREPARATION, prepared.preparation)
     return store.save(stages.PREPARED, prepared.table, recipe, [history]).table
@@ -145,12 +146,11 @@ def _usable_inputs(history: DataFrame, recipe: Recipe) -> list[str]:
 
 def _derive(filled: DataFrame, recipe: Recipe, inputs: Sequence[str]) -> PreparedPanel:
     own = pick(filled, [*_CARRIED, *inputs])
-    steps: list[Transformer] = [CentreImputer(inputs, recipe.imputation).fit(own)]
-    steps.append(Shares(recipe.shares))
+    steps = [CentreImputer(inputs, recipe.imputation).fit(own), Shares(recipe.shares)]
     unscaled = apply_all(steps, own)
-    available = [*inputs, *recipe.share_names]
-    scaled = inputs if recipe.scaled is None else [name for name in recipe.scaled if name in available]
-    steps.append(RangeScaler(scaled).fit(unscaled))
+    wanted = inputs if recipe.scaled is None else recipe.scaled
+    scaled = [name for name in wanted if name in (*inputs, *recipe.share_names)]
+    scaling = (Standardizer if recipe.standardize else RangeScaler)(scaled).fit(unscaled)
     features = list(recipe.selected or dict.fromkeys([*scaled, *recipe.share_names]))
-    table = pick(steps[-1].transform(unscaled), [*_CARRIED, *features])
-    return PreparedPanel(recipe, table, Preparation(inputs, features, steps))
+    table = pick(scaling.transform(unscaled), [*_CARRIED, *features])
+    return PreparedPanel(recipe, table, Preparation(inputs, features, [*steps, scaling]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ class RegionalTable:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> RegionalTable:
-        rows = _split(read_panel(spark, data_dir, [REGIONAL_LABEL, *RATES]))
+        rows = _split_rows(spark, data_dir, RATES)
         scaling = Standardizer(RATES).fit(rows.where(~F.col("is_test")))
         standardized = scaling.transform(rows.select(*_SPLIT_ROW, REGIONAL_LABEL, *RATES))
         return cls(standardized, Preparation(RATES, RATES, [scaling]))
@@ -44,7 +45,7 @@ class RegionalTable:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each labelled row its side and validation fold, the same however the data is stored."""
-    return _split(read_panel(spark, data_dir, [REGIONAL_LABEL])).select(*_SPLIT_ROW)
+    return _split_rows(spark, data_dir, []).select(*_SPLIT_ROW)
 
 
 def standardize_features(
@@ -60,7 +61,7 @@ def typed_feature_matrix(
     spark: SparkSession, data_dir: str, store: RunStore | None = None
 ) -> DataFrame:
     """Build one model matrix, in long form, from encoded texts and standardised rates."""
-    rows = _split(read_panel(spark, data_dir, [REGIONAL_LABEL, *MATRIX_TEXTS, *RATES]))
+    rows = _split_rows(spark, data_dir, [*MATRIX_TEXTS, *RATES])
     matrix = MatrixBuilder(MATRIX_TEXTS, sorted(RATES)).fit(rows.where(~F.col("is_test")))
     store_or_new(spark, store).save_model("feature_matrix_", matrix)
     cells = matrix.transform(rows).select(
@@ -90,5 +91,6 @@ def principal_components(
     return small_table(spark, rows, f"{schema}, explained_share double")
 
 
-def _split(panel: DataFrame) -> DataFrame:
+def _split_rows(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    panel = read_panel(spark, data_dir, [REGIONAL_LABEL, *columns], keep_nan=True)
     return Split().assign(complete_rows(panel, [REGIONAL_LABEL]), PUBLISHED.keys)

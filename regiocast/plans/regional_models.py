@@ -68,13 +68,14 @@ def fit_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
     for lasso in LASSO_GRID:
         model = lasso.fit(training)
         rows += [(lasso.alpha, *term, lasso.objective(model, training)) for term in model.terms]
-    return small_table(spark, rows, "alpha double, term string, coefficient double, objective double")
+    schema = "alpha double, term string, coefficient double, objective double"
+    return small_table(spark, rows, schema)
 
 
 def cross_validate_folds(
     spark: SparkSession, data_dir: str, store: RunStore | None = None
 ) -> DataFrame:
-    """Fit least squares without each of ten folds, save the models and mark the most conservative."""
+    """Fit and save least squares without each of ten folds, and mark the most conservative fit."""
     store = store_or_new(spark, store)
     table = RegionalTable.read(spark, data_dir)
     examples, candidate = table.examples(), LeastSquares()
@@ -183,4 +184,5 @@ def knn_regression_approx(
     pairs = Neighbours(k, recall).fit(examples.training).neighbours(examples.test.rows)
     prediction = F.avg(NEIGHBOUR_LABEL).over(Window.partitionBy(*PUBLISHED.keys))
     neighbour = [f"neighbour_{key}" for key in PUBLISHED.keys]
-    return pairs.select(*PUBLISHED.keys, "place", *neighbour, "distance", prediction.alias(PREDICTION))
+    listed = [*PUBLISHED.keys, "place", *neighbour, "distance"]
+    return pairs.select(*listed, prediction.alias(PREDICTION))

@@ -60,7 +60,8 @@ def recursive_elimination(spark: SparkSession, data_dir: str, keep: int = 15) ->
     """Drop the weakest feature and refit, again and again, until ``keep`` remain."""
     training = RegionalTable.read(spark, data_dir).examples().training
     rows = [(name, place == 1, place, weight) for name, weight, place in eliminate(training, keep)]
-    return small_table(spark, rows, "feature string, selected boolean, ranking int, coefficient double")
+    schema = "feature string, selected boolean, ranking int, coefficient double"
+    return small_table(spark, rows, schema)
 
 
 def select_from_model(

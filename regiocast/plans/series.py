@@ -68,7 +68,7 @@ def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interpolate_limited(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the number of inhabitants side by side under five limits on length, direction and area."""
+    """Fill the inhabitants side by side under five limits on length, direction and area."""
     copies = [F.col(INHABITANTS).alias(name) for name in LIMITED_FILLS]
     panel = read_panel(spark, data_dir, [INHABITANTS]).select(*PUBLISHED.keys, *copies)
     return fill_gaps(panel, PUBLISHED, LIMITED_FILLS)

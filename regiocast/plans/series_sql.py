@@ -39,7 +39,7 @@ def _limited_values(column: str) -> str:
         "outside_only": f"{i} + {j} IS NULL",
     }
     return ", ".join(
-        f"coalesce({column}, CASE WHEN {rule} THEN coalesce({line(column)}, {a}, {b}) END) AS {name}"
+        f"coalesce({column}, if({rule}, coalesce({line(column)}, {a}, {b}), NULL)) AS {name}"
         for name, rule in rules.items()
     )
 

@@ -81,4 +81,5 @@ CARE_ROWS = f"""(
 
 def is_newest(keys: str) -> str:
     """A QUALIFY clause that keeps the last published care figure per key."""
-    return f"QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY gepubliceerd_op DESC, id DESC) = 1"
+    newest_first = "ORDER BY gepubliceerd_op DESC, id DESC"
+    return f"QUALIFY row_number() OVER (PARTITION BY {keys} {newest_first}) = 1"

@@ -10,6 +10,7 @@ EXTENDED = "df_preprocess_predict_"
 PREPARED_FUTURE = "df_prepared_future_"
 FORECAST = "df_predict_"
 
+DISTRICT_HISTORY = "df_district_history_"
 DISTRICTS = "df_district_half_years_"
 DISTRICT_SHARES = "df_district_shares_"
 FOLD_MODEL = "fold_model_"

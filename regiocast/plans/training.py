@@ -72,10 +72,10 @@ FEATURE_SETS = {
 CONTENDERS = (LeastSquares(), Ridge(1.0), Lasso(0.001), Neighbours(5), BoostedTrees())
 
 
-def labelled_rows(prepared: PreparedPanel) -> DataFrame:
-    """The rows that have the label and every feature, with their side and fold."""
+def labelled_rows(prepared: PreparedPanel, split_keys: Sequence[str] | None = None) -> DataFrame:
+    """The rows with the label and every feature, split by their key or by ``split_keys``."""
     complete = complete_rows(prepared.table, [CARE_LABEL, *prepared.preparation.features])
-    return Split().assign(complete, ASSEMBLED.keys)
+    return Split().assign(complete, split_keys or ASSEMBLED.keys)
 
 
 def train(
@@ -107,7 +107,7 @@ def train_models(
 ) -> DataFrame:
     """Cross-validate a grid of regressors; refit, test and save the best; return all scores."""
     store = store_or_new(spark, store)
-    history = history_for(store, data_dir, recipe)
+    history = history_for(spark, data_dir, recipe)
     result, _ = train(store, history, *prepare(history.table, [recipe]), grid)
     rows = [
         (
@@ -136,7 +136,7 @@ def compare_feature_sets(
     For a fair comparison all sets use the rows that the default recipe can train on.
     """
     store = store_or_new(spark, store)
-    history = store.hold(stages.HISTORY, assemble_history(spark, data_dir))
+    history = Snapshot.unsaved(stages.HISTORY, assemble_history(spark, data_dir))
     baseline, *panels = prepare(history.table, [DEFAULT_RECIPE, *feature_sets.values()])
     common_keys = labelled_rows(baseline).select(*ASSEMBLED.keys)
 
@@ -174,7 +174,7 @@ def model_leaderboard(
     model is saved, and checked after reloading.
     """
     store = store_or_new(spark, store)
-    prepared = _prepare_from_sources(store, data_dir, DEFAULT_RECIPE)
+    prepared = _prepare_from_sources(spark, data_dir, DEFAULT_RECIPE)
     examples = _examples(prepared, Split.folds)
 
     def compete(candidate: Candidate) -> tuple[str, int, float, float | None]:
@@ -199,11 +199,13 @@ def knn_regression(
     spark: SparkSession, data_dir: str, sizes: Sequence[int] = NEIGHBOUR_COUNTS
 ) -> DataFrame:
     """Predict each held-out municipality and year from exactly its k most similar training rows."""
-    prepared = _prepare_from_sources(store_or_new(spark, None), data_dir, DEFAULT_RECIPE)
+    prepared = _prepare_from_sources(spark, data_dir, DEFAULT_RECIPE)
     examples = _examples(prepared, SEARCH_FOLDS)
-    model = Neighbours(max(sizes)).fit(examples.training)
-    wanted = examples.test.rows.select(*ASSEMBLED.keys, F.explode(F.lit(list(sizes))).alias("k"))
-    return wanted.join(model.predict_for_each(examples.test.rows, sizes), wanted.columns, "left")
+    if examples.training.count == 0:
+        unknown = F.lit(None).cast("double")
+        results = {"k": F.explode(F.lit(list(sizes))), PREDICTION: unknown, "kth_distance": unknown}
+        return examples.test.rows.select(*ASSEMBLED.keys).withColumns(results)
+    return Neighbours(max(sizes)).fit(examples.training).predict_for_each(examples.test.rows, sizes)
 
 
 def rank_panel_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +215,7 @@ def rank_panel_features(spark: SparkSession, data_dir: str) -> DataFrame:
     folds, or the importance in a forest tuned on two. ``test_rmse`` is the error of the method's
     model on held-out rows, which tells how far its ranking can be trusted.
     """
-    prepared = _prepare_from_sources(store_or_new(spark, None), data_dir, FEATURE_SETS["all"])
+    prepared = _prepare_from_sources(spark, data_dir, FEATURE_SETS["all"])
     rows, features = labelled_rows(prepared), prepared.preparation.features
     standardized = Standardizer(features).fit(rows.where(~F.col("is_test"))).transform(rows)
     examples = Examples.of(standardized, ASSEMBLED.keys, features, CARE_LABEL, reread=True)
@@ -240,8 +242,8 @@ def rank_panel_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, shortlists, schema)
 
 
-def _prepare_from_sources(store: RunStore, data_dir: str, recipe: Recipe) -> PreparedPanel:
-    return prepare(history_for(store, data_dir, recipe).table, [recipe])[0]
+def _prepare_from_sources(spark: SparkSession, data_dir: str, recipe: Recipe) -> PreparedPanel:
+    return prepare(history_for(spark, data_dir, recipe).table, [recipe])[0]
 
 
 def _examples(prepared: PreparedPanel, folds: int) -> Examples:

@@ -100,7 +100,7 @@ def follow_households(inbox: Inbox, store: RunStore, key_figures: DataFrame) ->
 
 
 def follow_missing_values(inbox: Inbox, store: RunStore) -> DataFrame:
-    """Count the gaps of every measure per year; the stream's state is one row for each year."""
+    """Count the gaps of every measure per year; the state is one row for each such count."""
     counts = missing_counts(inbox.stream(), MEASURES, by=[YEAR])
     profile = KeyedTable(
         store.folder("missing_profile"), counts.schema, YEAR, [YEAR, "column_name"], ["n_rows"]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regiocast.operators.columns import nan_to_null
 from regiocast.runtime import new_folder
 from regiocast.sources.files import Location
-from regiocast.sources.tables import read_table, table_schema
+from regiocast.sources.tables import read_table, table_path, table_schema
 
 # Spark ignores files that are a week older than the newest one. Here no file is too late.
 _ANY_AGE = "36500d"
@@ -34,11 +34,18 @@ class Inbox:
 
     @classmethod
     def backfill(cls, spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> Inbox:
-        """A new inbox with all rows of a stored table, unchanged, in at least so many batches."""
+        """An inbox with all rows of a stored table, unchanged, in at least so many batches.
+
+        A folder with enough files serves as it is; any other table is copied into smaller files.
+        """
         rows = read_table(spark, data_dir, table, keep_nan=True)
-        folder = Location(spark, new_folder(spark, f"inbox-{table}"))
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder.path)
-        return cls(folder, table, max(len(folder.children()) // batches, 1))
+        folder, files = Location(spark, table_path(data_dir, table)), len(rows.inputFiles())
+        if files < batches:
+            folder = Location(spark, new_folder(spark, f"inbox-{table}"))
+            rows_per_file = math.ceil(rows.count() / batches)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
+            files = len(folder.children())
+        return cls(folder, table, min(max(files // batches, 1), cls.files_per_batch))
 
     def stream(self) -> DataFrame:
         """The arriving rows, with the table's declared schema and with NaN as null."""

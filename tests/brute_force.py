@@ -54,7 +54,8 @@ class Rows:
         """Each fold that occurs, with the training rows outside and inside it."""
         training = self.training
         own = training.frame.fold % folds
-        return [(int(f), training.where(own != f), training.where(own == f)) for f in np.unique(own)]
+        numbers = map(int, np.unique(own))
+        return [(no, training.where(own != no), training.where(own == no)) for no in numbers]
 
     def mse(self, predict):
         return np.mean((predict(self.x) - self.y) ** 2)
@@ -76,13 +77,13 @@ def regional_rows(data_dir):
     return Rows(frame, list(RATES), "clientenrelatief")
 
 
-def municipal_rows(data_dir):
+def municipal_rows(data_dir, split_keys=("codering_regio", "jaar")):
     features, label = list(DEFAULT_RECIPE.selected), "clientenper1000inwoners"
     frame = run_sql(PREPARED_FEATURES, data_dir).to_pandas().dropna(subset=[label, *features])
     frame = frame.sort_values(["codering_regio", "jaar"])
 
     def draws(seed):
-        texts = [f"{seed}|{code}|{year}" for code, year in zip(frame.codering_regio, frame.jaar)]
+        texts = ["|".join(map(str, (seed, *key))) for key in frame[list(split_keys)].to_numpy()]
         return np.array([int(hashlib.md5(text.encode()).hexdigest()[:8], 16) for text in texts])
 
     return Rows(frame.assign(is_test=draws(42) % 10 < 3, fold=draws(43) % 10), features, label)

@@ -39,7 +39,8 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     found = actual.toArrow()
     if not isinstance(expected, pa.Table):
         records = [dict(zip(found.column_names, row, strict=True)) for row in expected]
-        expected = pa.Table.from_pylist(records, pa.schema(zip(found.column_names, found.schema.types)))
+        schema = pa.schema(zip(found.column_names, found.schema.types))
+        expected = pa.Table.from_pylist(records, schema)
     assert found.column_names == expected.column_names
     assert found.schema.types == expected.schema.types
     exact_first = sorted(found.schema, key=lambda field: pa.types.is_floating(field.type))

@@ -16,7 +16,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_a_job_uses_the_given_store_and_output(spark, store, tmp_path):
-    places = ["--data", sample_dir("sf0.001"), "--store", store.root, "--output", str(tmp_path / "out")]
+    places = ["--data", sample_dir("sf0.001"), "--store", store.root]
+    places += ["--output", str(tmp_path / "out")]
     main(["job", "build_forecast_inputs", *places])
     saved = store.load_latest(stages.FORECAST_INPUTS)
     assert spark.read.parquet(str(tmp_path / "out")).count() == saved.n_rows > 0

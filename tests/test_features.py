@@ -91,6 +91,7 @@ def test_stages_mix_with_mllib_in_a_saved_pipeline(spark, tmp_path):
         Binarizer(threshold=0.75, inputCol="x", outputCol="high"),
     ]
     Pipeline(stages=stages).fit(table).save(str(tmp_path / "fitted"))
-    result = PipelineModel.load(str(tmp_path / "fitted")).transform(table.selectExpr("*", "1 AS new"))
+    reloaded = PipelineModel.load(str(tmp_path / "fitted"))
+    result = reloaded.transform(table.selectExpr("*", "1 AS new"))
     expected = [("a", 1, 0.5, 0.0), ("a", 2, 0.0, 0.0), ("a", 3, 0.5, 0.0), ("a", 4, 1.0, 1.0)]
     assert_same_rows(result, expected)

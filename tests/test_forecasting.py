@@ -85,7 +85,8 @@ def test_exact_neighbours(spark, sample):
     expected = []
     for k in (3, 5, 11, 19):
         order, distances = nearest(rows.test.x, rows.training.x, k)
-        results = zip(rows.test.frame[KEYS].to_numpy(), rows.training.y[order].mean(1), distances[:, -1])
+        keys = rows.test.frame[KEYS].to_numpy()
+        results = zip(keys, rows.training.y[order].mean(1), distances[:, -1])
         expected += [(*key, k, mean, farthest) for key, mean, farthest in results]
     assert_same_rows(training.knn_regression(spark, sample_dir(sample)), expected)
 
@@ -115,7 +116,8 @@ def test_feature_sets(spark, data_dir, rows, store):
     kept = [name for name in HISTORY_MEASURES if history[name].isna().mean() <= 0.25]
     filled = history[kept].groupby(level=0, group_keys=False).apply(lambda own: own.interpolate())
     filled = filled.fillna(filled.mean())
-    frame = rows.frame.join(((filled - filled.min()) / (filled.max() - filled.min())).fillna(0), on=KEYS)
+    scaled = ((filled - filled.min()) / (filled.max() - filled.min())).fillna(0)
+    frame = rows.frame.join(scaled, on=KEYS)
     feature_sets = {
         "no_relative": kept,
         "all": kept + rows.features,

@@ -79,7 +79,8 @@ def test_weighted_sum_takes_hundreds_of_awkward_names(spark):
 
 
 def test_regions(check):
-    levels = {"GM1": "gemeente", "WK1": "wijk", "BU1": "buurt", "NL0": None, "gm1": None, None: None}
+    levels = {"GM1": "gemeente", "WK1": "wijk", "BU1": "buurt"}
+    levels |= dict.fromkeys(["NL0", "gm1", None])
     check(regions.region_level, levels)
     singles = {"X (CR)": False, "ACRE": True, "Nederland": False, None: None}
     check(lambda x: regions.is_single_region(x, ["(CR)"]), singles)

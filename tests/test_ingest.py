@@ -32,7 +32,8 @@ def test_pages_read_as_a_plain_json_parser_reads_them(spark, store, sample):
         verdicts.append((page["page_id"], page["jaar"], status, size, clash))
         for number, record in enumerate(records, start=1):
             texts = (record["Codering_3"].strip(), record["Gemeentenaam_1"].strip())
-            measures = [brute_force.measure(record, name) for name in ingest.HOUSING_LAYOUT.measures]
+            names = ingest.HOUSING_LAYOUT.measures
+            measures = [brute_force.measure(record, name) for name in names]
             rows.append((page["page_id"], number, page["jaar"], *texts, *measures))
             for raw, value in record.items():
                 field = (page["jaar"], raw, brute_force.field_name(raw))
@@ -53,9 +54,9 @@ def test_pages_read_as_a_plain_json_parser_reads_them(spark, store, sample):
 def test_odd_pages(spark, tmp_path):
     # These bodies are made up for the test, and most are broken on purpose.
     malformed = ["", "null", "[]", '[{"value":[]}]', '{"value":[]} x', '{"value":[]}{"value":[]}']
-    malformed += ['{"value":[1]}', '{"value":[null]}', '{"value":{}}', '{"Value":[]}', "{'value':[]}"]
+    malformed += ['{"value":[1]}', '{"value":[null]}', '{"value":{}}', '{"Value":[]}']
     malformed += ['{"value":[{"a":NaN}]}', '{"value":[{"a":1}]', '{"value":[]},"length":1}']
-    malformed += ['{"value":[]},"more":1']
+    malformed += ['{"value":[]},"more":1', "{'value':[]}"]
     verdicts = dict.fromkeys(malformed, ("malformed", None, None)) | {
         None: ("missing", None, None),
         ' {"value": [] }\n': ("empty", 0, None),
@@ -103,7 +104,7 @@ def test_exports_read_as_a_plain_csv_parser_reads_them(spark, store, sample):
 def test_odd_export_lines(spark, store, tmp_path):
     # A made-up file whose later lines are broken on purpose.
     long_text = '""; ' * 20_000
-    lines = ["header", '"a;""b""";; c\;"2019";007;1,50', "", f'"{long_text}";"";x;19;-1;1.5']
+    lines = ["header", '"a;""b""";; c\\;"2019";007;1,50', "", f'"{long_text}";"";x;19;-1;1.5']
     lines += ['a;b;"open;2019;1;1', "a;b;c;2019;1", "a;b;c;2019;1;1;", " "]
     files = [{"file_id": 1, "content": "\r\n".join(lines)}, {"file_id": 2, "content": ""}]
     data_dir = write_sources(tmp_path, csv_exports=[*files, {"file_id": 3}])
@@ -136,7 +137,8 @@ def test_logs_read_as_a_plain_csv_parser_reads_them(spark, store, sample):
             shapes = shape(cells.get("df_input_shape", cells.get("df_get_data_shape")))
             shapes += shape(cells["df_output_shape"])
             texts = (cells["settings"], cells["personal_note"])
-            stage_rows.append((log["log_id"], log["folder"], moment, cells["filename"], *shapes, *texts))
+            origin = (log["log_id"], log["folder"], moment, cells["filename"])
+            stage_rows.append((*origin, *shapes, *texts))
 
     def place(run):
         errors = [other[4] for other in model_rows if other[6] == run[6] and other[4] is not None]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regiocast.operators import ordering
-from regiocast.operators.quantiles import approximate_medians, exact_medians
+from regiocast.operators.quantiles import medians
 from regiocast.runtime import small_table
 from tests.support import assert_same_rows, column_values, session_settings
 
@@ -57,21 +57,23 @@ def test_a_sample_depends_on_its_seed_alone(spark, rows):
     assert sorted(sample(table.where("id < 2"), 1)) == [0, 1]
 
 
-@pytest.mark.parametrize(("size", "max_values"), [(1, 5), (2, 5), (7, 10**6), (6000, 3), (6001, 3)])
-def test_medians_are_exact_however_often_the_bracket_narrows(spark, size, max_values):
+@pytest.mark.parametrize("size", [1, 2, 7, 6000, 6001])
+def test_medians_are_exact_however_close_the_values_lie(spark, size):
     random_source = np.random.default_rng(size)
     skewed = random_source.lognormal(0, 4, size)
     columns = {
         "skewed": skewed,
         "mostly_equal": np.where(random_source.random(size) < 0.6, 1.0, skewed),
+        "crowded": 1e9 + skewed * 1e-3,
+        "around_zero": np.round(random_source.normal(size=size)) * 1e-300,
         "two_halves": np.arange(size) % 2 * 1e9,
         "with_gaps": np.where(np.arange(size) % 3 == 1, math.nan, -skewed),
     }
     schema = ", ".join(f"{name} double" for name in [*columns, "empty"])
     table = small_table(spark, zip(*columns.values(), [None] * size), schema)
     expected = {name: np.nanmedian(values) for name, values in columns.items()}
-    assert exact_medians(table, table.columns, max_values) == {**expected, "empty": None}
+    assert medians(table, table.columns) == {**expected, "empty": None}
 
-    sketched = approximate_medians(table, table.columns)
+    sketched = medians(table, table.columns, rank_error=0.002)
     assert sketched["empty"] is None
     assert max(np.mean(skewed < sketched["skewed"]), np.mean(skewed > sketched["skewed"])) <= 0.502

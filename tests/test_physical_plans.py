@@ -10,7 +10,10 @@ from tests.support import final_plan, sample_dir, session_settings
 
 @pytest.fixture
 def plan_of(spark):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "9999"}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "9999",
+    }
     with session_settings(spark, settings):
         yield lambda job, *more: final_plan(job(spark, sample_dir("sf0.001"), *more))
 

@@ -39,7 +39,7 @@ def test_equal_values_get_bins_but_no_density(spark):
 
 def test_density_with_a_far_outlier_has_every_grid_point(spark):
     numbers = np.append(np.random.default_rng(0).normal(size=3000), 5000.0)
-    found = distribution.densities(values(spark, numbers), "x", 50).toPandas().sort_values("point_no")
+    found = distribution.densities(values(spark, numbers), "x", 50).orderBy("point_no").toPandas()
     width = numbers.std(ddof=1) * len(numbers) ** -0.2
     kernels = np.exp(-0.5 * ((found.grid_value.to_numpy()[:, None] - numbers) / width) ** 2)
     expected = kernels.mean(1) / (width * math.sqrt(2 * math.pi))

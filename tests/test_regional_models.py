@@ -119,7 +119,8 @@ def test_lasso_path_and_selection(spark, data_dir, rows):
     strongest = np.abs(x.T @ (y - y.mean())).max() / len(y)
     assert [step.alpha for step in path] == pytest.approx(strongest * np.logspace(0, -3, 100))
     for step in path[::11]:
-        assert step.cv_mse == pytest.approx(rows.validate(partial(lasso, alpha=step.alpha), 10)[0] ** 2)
+        cv_rmse, _ = rows.validate(partial(lasso, alpha=step.alpha), 10)
+        assert step.cv_mse == pytest.approx(cv_rmse**2)
 
     alpha = min(path, key=lambda step: step.cv_mse).alpha
     ranking = sorted(zip(np.abs(lasso(x, y, alpha).weights), RATES), reverse=True)
@@ -130,7 +131,8 @@ def test_lasso_path_and_selection(spark, data_dir, rows):
 def test_recursive_elimination(spark, data_dir, rows):
     left, expected = list(RATES), []
     for ranking in range(6, 0, -1):
-        weights = dict(zip(left, ridge(rows.training.frame[left].to_numpy(), rows.training.y).weights))
+        fit = ridge(rows.training.frame[left].to_numpy(), rows.training.y)
+        weights = dict(zip(left, fit.weights))
         leaving = list(left) if ranking == 1 else [min(left, key=lambda name: abs(weights[name]))]
         expected += [(name, ranking == 1, ranking, weights[name]) for name in leaving]
         left = [name for name in left if name not in leaving]
@@ -149,7 +151,8 @@ def test_selection_by_a_sparse_model(spark, data_dir, rows, store):
 
 def test_boosted_trees_hold_up_against_the_linear_model(spark, data_dir, rows, line):
     scored = regional_models.fit_boosted_trees(spark, data_dir).toArrow().to_pandas()
-    rmse = ((scored.prediction - scored.clientenrelatief) ** 2).groupby(scored.is_test).mean() ** 0.5
+    squares = (scored.prediction - scored.clientenrelatief) ** 2
+    rmse = squares.groupby(scored.is_test).mean() ** 0.5
     assert scored.prediction.count() == len(rows.y)
     assert rmse[False] < rows.training.rmse(line)
     assert rmse[True] < 1.25 * rows.test.rmse(line)

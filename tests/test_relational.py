@@ -50,7 +50,7 @@ def test_complete_rows_have_neither_null_nor_nan(spark):
 
 
 def test_the_newest_row_wins_even_without_a_value(spark):
-    rows = [("a", 5.0, 1, 9), ("a", 6.0, 2, 1), ("a", None, 2, 2), ("a", None, 2, 2), ("b", 1.0, 0, 3)]
+    rows = [("a", 5.0, 1, 9), ("a", 6.0, 2, 1), *[("a", None, 2, 2)] * 2, ("b", 1.0, 0, 3)]
     table = small_table(spark, rows, "key string, value double, day int, id int")
     assert_same_rows(filters.newest_per_key(table, ["key"], ["day", "id"]), rows[3:])
 

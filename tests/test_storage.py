@@ -39,7 +39,8 @@ def test_a_snapshot_is_gzip_logged_and_never_overwritten(spark, store):
 
     [_, entry] = store.run_log().orderBy("snapshot_name").collect()
     assert entry.timestamp_run == datetime(2021, 4, 24, 18, 38, 5)
-    assert (entry.n_rows, entry.column_names, entry.inputs) == (3, ["id", "x"], [(first.name, 3, 1)])
+    assert (entry.n_rows, entry.column_names) == (3, ["id", "x"])
+    assert entry.inputs == [(first.name, 3, 1)]
     assert json.loads(entry.settings) == {"k": 1}
 
 
@@ -114,7 +115,7 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert new_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://master:7077"])
 def test_a_cluster_gets_no_local_scratch_space(master):
     session = Mock(conf={})
     session.sparkContext.master = master

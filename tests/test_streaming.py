@@ -45,7 +45,8 @@ def deliver(spark, store, tmp_path):
 def test_a_late_older_figure_never_replaces_a_newer_one(deliver, store):
     def figure(number, code, day, clients):
         cell = {"codering": code, "jaar": 2019, "perioden": "2019", "typemaatwerkarrangement": "x"}
-        return {**cell, "id": number, "gepubliceerd_op": datetime(2020, 1, day), "clienten": clients}
+        published = datetime(2020, 1, day)
+        return {**cell, "id": number, "gepubliceerd_op": published, "clienten": clients}
 
     first = [figure(1, "GM1 ", 9, 10.0), figure(2, "GM2", 1, 20.0), figure(3, None, 1, 30.0)]
     deliver(feeds.follow_care_use, "care_use", first)
@@ -58,7 +59,8 @@ def test_a_late_older_figure_never_replaces_a_newer_one(deliver, store):
 
 def test_a_page_counts_once_however_late_it_comes_again(deliver, store):
     def page(number, body):
-        return {"page_id": number, "jaar": 2019, "fetched_at": datetime(2020, 1, number), "body": body}
+        fetched = datetime(2020, 1, number)
+        return {"page_id": number, "jaar": 2019, "fetched_at": fetched, "body": body}
 
     # Made-up pages; the second is broken on purpose.
     first = [page(1, '{"value":[{"Woningvoorraad_3":5},{}]}'), page(2, "<html>")]
@@ -75,7 +77,8 @@ def test_a_page_counts_once_however_late_it_comes_again(deliver, store):
 
 def test_household_rows_add_up_once_each(spark, deliver, tmp_path):
     def neighbourhood(code, name):
-        return {"codering": code, "jaar": 2019, "gemeentenaam": name, "meestvoorkomendepostcode": "1 "}
+        shared = {"jaar": 2019, "meestvoorkomendepostcode": "1 "}
+        return {**shared, "codering": code, "gemeentenaam": name}
 
     regions = [neighbourhood("BU1", "A"), neighbourhood("BU2", "A "), neighbourhood("BU3", "B")]
     key_figures = read_table(spark, write_sources(tmp_path, key_figures=regions), "key_figures")
@@ -96,7 +99,8 @@ def test_a_measure_stops_being_sparse_when_its_values_arrive(deliver):
     unchanged = (2018, 1, 1, 1.0, True)
     early = profile([{"jaar": 2018}, {"jaar": 2019, "mannen": math.nan}])
     assert_same_rows(early, [unchanged, (2019, 1, 1, 1.0, True)])
-    assert_same_rows(profile([{"jaar": 2019, "mannen": 1.0}] * 3), [unchanged, (2019, 4, 1, 0.25, False)])
+    late = profile([{"jaar": 2019, "mannen": 1.0}] * 3)
+    assert_same_rows(late, [unchanged, (2019, 4, 1, 0.25, False)])
 
 
 def test_page_totals_of_the_sample(spark):
@@ -125,5 +129,6 @@ def test_streamed_scores_equal_batch_scores(spark, store):
     totals = feeds.stream_score_regions(spark, data_dir, store)
 
     assert_same_rows(totals, expected.reset_index().itertuples(index=False))
-    assert_same_rows(BatchTable(store.folder("region_scores"), scores.schema).read(), scores.toArrow())
+    stored_scores = BatchTable(store.folder("region_scores"), scores.schema).read()
+    assert_same_rows(stored_scores, scores.toArrow())
     assert len(store.folder("region_scores/commits").children()) >= 3
