@@ -59,26 +59,23 @@ class NeighbourSearch:
 
     def join(self, queries: DataFrame, points: DataFrame) -> DataFrame:
         """One row per query and neighbour: their other columns, ``distance`` and ``place``."""
-        few = points.limit(self.max_broadcast_rows + 1).toArrow()
-        if few.num_rows <= self.max_broadcast_rows:
-            return self._join_broadcast(queries, few, _pair_schema(queries, points))
+        if points.count() <= self.max_broadcast_rows:
+            return self._join_broadcast(queries, points)
 
         cells = self._index(points)
         bounded = materialize(self._with_radius(queries, cells))
         reach = 1.0 if self.recall == 1 else self._calibrate(bounded, cells)
         return self._join_cells(bounded, cells, reach).drop("_radius", "_gap")
 
-    def _join_broadcast(
-        self, queries: DataFrame, points: pa.Table, schema: StructType
-    ) -> DataFrame:
-        shared = queries.sparkSession.sparkContext.broadcast(points)
+    def _join_broadcast(self, queries: DataFrame, points: DataFrame) -> DataFrame:
+        shared = queries.sparkSession.sparkContext.broadcast(points.toArrow())
         pair_up = partial(_nearest_rows, self.k, self.point_keys)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield from pair_up(pa.table(batch), shared.value).to_batches()
 
-        return queries.mapInArrow(search, schema)
+        return queries.mapInArrow(search, _pair_schema(queries, points))
 
     def _index(self, points: DataFrame) -> _Cells:
         # Of many points at one spot only the first k can ever be neighbours. Spark applies this

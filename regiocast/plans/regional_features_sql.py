@@ -16,7 +16,8 @@ _LABELLED = f"""(
 
 SPLIT = f"SELECT codering, jaar, is_test, fold FROM {_LABELLED}"
 
-_CENTRED = "coalesce({c} - avg({c}) FILTER (NOT is_test) OVER (), 0) AS {c}"
+_LOW, _HIGH, _MEAN = (f"{f}({{c}}) FILTER (NOT is_test) OVER ()" for f in ("min", "max", "avg"))
+_CENTRED = f"coalesce({{c}} - if({_LOW} = {_HIGH}, {_LOW}, {_MEAN}), 0) AS {{c}}"
 _SCALED = "{c} / coalesce(nullif(stddev_pop({c}) FILTER (NOT is_test) OVER (), 0), 1) AS {c}"
 
 STANDARDIZED = f"""

@@ -47,6 +47,11 @@ class Location:
         names = sorted(entry.getPath().getName() for entry in system.listStatus(path))
         return [self / name for name in names if not name.startswith(("_", "."))]
 
+    def size(self) -> int:
+        """The number of bytes in this file, or in all files below this folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def is_complete(self) -> bool:
         return (self / COMPLETE_MARKER).exists()
 

@@ -7,6 +7,7 @@ Nothing is overwritten or removed, and of two writers with the same number the l
 from __future__ import annotations
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -15,11 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regiocast.operators.filters import newest_per_key
-from regiocast.runtime import cached
 from regiocast.sources.files import Location
 
 # Folders are named after a copy of the period, so the files keep all columns in their order.
 _FOLDER_KEY = "stored_period"
+# Later layers outgrow one when together they are this many times its size.
+_GROWTH = 3
+
+# A subfolder with rows of one period, and its size in bytes.
+_Layer = tuple[str, int]
 
 
 @dataclass(frozen=True)
@@ -55,42 +60,59 @@ class BatchTable(_CommittedTable):
 
 
 @dataclass(frozen=True)
-class _PeriodTable(_CommittedTable):
-    """Divided by ``period``, a year or the like; a change rewrites only the periods it touches."""
+class _MergedTable(_CommittedTable, ABC):
+    """Divided by ``period``, a year or the like, each of which is a few layers of rows.
+
+    A delivery becomes a new layer, so its cost follows its own size and not the table's. Once
+    later layers have outgrown an earlier one they are folded into it, which keeps their number
+    logarithmic.
+    """
 
     period: str
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later changes do not alter the result."""
-        return self._scan(self._state()[1].values())
+        """The table as it is now, one row per key. Later changes do not alter the result."""
+        stacks = self._layers().values()
+        settled = self._scan(stack[0][0] for stack in stacks if len(stack) == 1)
+        layered = [name for stack in stacks if len(stack) > 1 for name, _ in stack]
+        return settled.unionByName(self._combine(self._scan(layered))) if layered else settled
 
-    def _state(self) -> tuple[int, dict[str, str]]:
-        """The number of the last commit, and the subfolder in which it has each period."""
+    @abstractmethod
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        """Reduce rows to one per key; doing so in several steps must give the same."""
+
+    def _layers(self) -> dict[str, list[_Layer]]:
         commits = self._commits()
-        return (int(commits[-1].name), json.loads(commits[-1].read_text())) if commits else (-1, {})
-
-    def _merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], number: int | None = None
-    ) -> list[int]:
-        last_number, current = self._state()
-        periods = rows.select(F.col(self.period).cast("string")).distinct()
-        touched = {period for (period,) in periods.collect()}
-        if None in touched:
-            raise ValueError(f"Rows without {self.period} cannot be stored")
-        if not touched:
-            return []
-        stored = self._scan(current[period] for period in sorted(touched & set(current)))
-        merged = combine(stored.unionByName(rows)).withColumn(_FOLDER_KEY, F.col(self.period))
-        version = self.folder.unique_child("rows-")
-        merged.write.partitionBy(_FOLDER_KEY).parquet(version.path)
-        written = {part.name.partition("=")[2]: part.name for part in version.children()}
-        current |= {period: f"{version.name}/{written[period]}" for period in touched}
-        self._commit(last_number + 1 if number is None else number).write_text(json.dumps(current))
-        return sorted(map(int, touched))
+        return json.loads(commits[-1].read_text()) if commits else {}
+
+    def _merge(self, rows: DataFrame, number: int) -> list[int]:
+        layers, delivered = self._layers(), self._write(rows)
+        outgrown = []
+        for period, layer in delivered.items():
+            stack = [*layers.get(period, []), layer]
+            kept = _first_outgrown([size for _, size in stack])
+            layers[period] = stack[:kept]
+            outgrown += [name for name, _ in stack[kept:]]
+        if outgrown:
+            for period, folded in self._write(self._scan(outgrown)).items():
+                layers[period].append(folded)
+        self._commit(number).write_text(json.dumps(layers))
+        return sorted(map(int, delivered))
+
+    def _write(self, rows: DataFrame) -> dict[str, _Layer]:
+        """Combine rows into a new folder, and return the layer that each period got."""
+        folder = self.folder.unique_child("rows-")
+        period = F.coalesce(self.period, F.raise_error(f"A row to store has no {self.period}"))
+        combined = self._combine(rows).withColumn(_FOLDER_KEY, period)
+        combined.write.partitionBy(_FOLDER_KEY).parquet(folder.path)
+        return {
+            part.name.partition("=")[2]: (f"{folder.name}/{part.name}", part.size())
+            for part in folder.children()
+        }
 
 
 @dataclass(frozen=True)
-class KeyedTable(_PeriodTable):
+class KeyedTable(_MergedTable):
     """One row per value of ``keys``, which include the period: the last by ``newest_by``."""
 
     keys: Sequence[str]
@@ -98,17 +120,28 @@ class KeyedTable(_PeriodTable):
 
     def upsert(self, delivery: DataFrame) -> list[int]:
         """Merge rows in and return their periods. Neither order nor repetition matters."""
-        return self._merge(delivery, lambda rows: newest_per_key(rows, self.keys, self.newest_by))
+        return self._merge(delivery, len(self._commits()))
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return newest_per_key(rows, self.keys, self.newest_by)
 
 
 @dataclass(frozen=True)
-class TotalsTable(_PeriodTable):
-    """Running totals; ``add_up`` reduces stored and new subtotals to one row per key."""
+class TotalsTable(_MergedTable):
+    """Running totals; ``add_up`` reduces subtotals to one row per key."""
 
     add_up: Callable[[DataFrame], DataFrame]
 
     def append(self, subtotals: DataFrame, batch_no: int) -> None:
         """Add a batch to the totals, unless an earlier attempt already did."""
         if not self._commit(batch_no).exists():
-            with cached(subtotals):
-                self._merge(subtotals, self.add_up, batch_no)
+            self._merge(subtotals, batch_no)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return self.add_up(rows)
+
+
+def _first_outgrown(sizes: Sequence[int]) -> int:
+    """The first layer that the later ones together have outgrown, or else the number of layers."""
+    outgrown = (at for at, size in enumerate(sizes) if sum(sizes[at + 1 :]) > _GROWTH * size)
+    return next(outgrown, len(sizes))

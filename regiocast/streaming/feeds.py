@@ -87,10 +87,11 @@ def follow_households(inbox: Inbox, store: RunStore, key_figures: DataFrame) ->
     def subtotals(figures: DataFrame) -> DataFrame:
         # Summing first leaves the join only a few rows for even the busiest postcode.
         per_postcode = sum_by(figures, [*POSTCODE_YEAR, "label"], ["bevolking"], count_as="n_rows")
-        return add_up(per_postcode.join(links, list(POSTCODE_YEAR)))
+        return per_postcode.join(links, list(POSTCODE_YEAR))
 
     arriving = postcode_figures(inbox.stream())
-    totals = TotalsTable(store.folder("household_totals"), subtotals(arriving).schema, YEAR, add_up)
+    schema = add_up(subtotals(arriving)).schema
+    totals = TotalsTable(store.folder("household_totals"), schema, YEAR, add_up)
     inbox.drain(
         arriving,
         store.folder("progress/household_totals"),
@@ -105,12 +106,8 @@ def follow_missing_values(inbox: Inbox, store: RunStore) -> DataFrame:
     profile = KeyedTable(
         store.folder("missing_profile"), counts.schema, YEAR, [YEAR, "column_name"], ["n_rows"]
     )
-
-    def handle(updated: DataFrame, _batch_no: int) -> None:
-        with cached(updated):
-            profile.upsert(updated)
-
-    inbox.drain(counts, store.folder("progress/missing_profile"), handle)
+    progress = store.folder("progress/missing_profile")
+    inbox.drain(counts, progress, lambda updated, _: profile.upsert(updated))
     return profile.read()
 
 

@@ -75,7 +75,7 @@ def test_a_source_table_must_have_its_columns(spark, tmp_path):
         read_table(spark, str(tmp_path), "boundaries")
 
 
-def test_an_upsert_rewrites_only_its_years_and_survives_a_failure(spark, store):
+def test_a_small_upsert_rewrites_nothing_and_survives_a_failure(spark, store):
     stored = KeyedTable(store.folder("figures"), FIGURES, "year", ["code", "year"], ["version"])
     first = [("a", 2018, 1, 1.0), ("a", 2019, 2, 2.0)]
     later = small_table(spark, [("a", 2019, 1, 9.0), ("b", 2019, 1, None)], FIGURES)
@@ -90,11 +90,25 @@ def test_an_upsert_rewrites_only_its_years_and_survives_a_failure(spark, store):
     for _ in range(2):
         stored.upsert(later)
         assert_same_rows(stored.read(), [*first, ("b", 2019, 1, None)])
-    untouched = set(before.inputFiles()) & set(stored.read().inputFiles())
-    assert untouched and all("=2018" in path for path in untouched)
+    assert set(before.inputFiles()) < set(stored.read().inputFiles())
     assert_same_rows(before, first)
 
 
+def test_many_deliveries_fold_into_few_layers(spark, store):
+    stored = KeyedTable(store.folder("figures"), FIGURES, "year", ["code", "year"], ["version"])
+    add_up = partial(sum_by, keys=["year"], measures=["value"])
+    totals = TotalsTable(store.folder("totals"), "year int, value double", "year", add_up)
+    for number in range(12):
+        delivery = small_table(spark, [(f"c{number % 2}", 2019, number, 1.0)], FIGURES)
+        assert stored.upsert(delivery) == [2019]
+        totals.append(delivery, number)
+    assert_same_rows(stored.read(), [("c0", 2019, 10, 1.0), ("c1", 2019, 11, 1.0)])
+    assert_same_rows(totals.read(), [(2019, 12.0)])
+    assert len(stored.read().inputFiles()) <= 5
+    with pytest.raises(Exception, match="has no year"):
+        stored.upsert(small_table(spark, [("c0", None, 99, 1.0)], FIGURES))
+
+
 def test_a_retried_batch_counts_once(spark, store):
     schema = "year int, value double"
     batch = small_table(spark, [(2019, 1.5)], schema)
