@@ -1,17 +1,30 @@
-"""The command line: ``run`` trains and forecasts, and ``job`` runs any single job."""
+"""Train and forecast, run a single job, or follow arriving files."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 from collections.abc import Sequence
-
-from pyspark.sql import SparkSession
+from functools import partial
 
 from regiocast.jobs import JOBS
 from regiocast.plans.forecasting import PROCESSES, SOURCES, run
 from regiocast.plans.future import FORECAST_YEARS
+from regiocast.session import session_builder
+from regiocast.sources.files import Location
 from regiocast.sources.store import RunStore
+from regiocast.sources.tables import read_table
+from regiocast.streaming import feeds
+from regiocast.streaming.inbox import Inbox
+
+# Each feed, with the source table whose files it follows.
+_FEEDS = {
+    "care_use": (feeds.follow_care_use, "care_use"),
+    "pages": (feeds.follow_pages, "source_pages"),
+    "households": (feeds.follow_households, "households"),
+    "missing_values": (feeds.follow_missing_values, "key_figures"),
+    "scores": (feeds.follow_scores, "key_figures"),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -41,18 +54,21 @@ def _parser() -> argparse.ArgumentParser:
     single.add_argument("--store", help="the folder for what the job saves; default: a new one")
     single.add_argument("--output", help="a new folder for the result; default: show some rows")
 
+    follow = commands.add_parser("follow", help="take newly arrived files into a store")
+    follow.set_defaults(command=_follow)
+    follow.add_argument("feed", choices=_FEEDS)
+    follow.add_argument("--inbox", required=True, help="the folder that Parquet files arrive in")
+    follow.add_argument("--store", required=True, help="the folder for the tables and the progress")
+    follow.add_argument("--data", help="the folder with the source tables, for the crosswalk")
+    follow.add_argument("--poll", help="keep looking this often, such as '5 minutes'")
+
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
     return parser
 
 
-def _session() -> SparkSession:
-    builder = SparkSession.builder.appName("regiocast").config("spark.ui.enabled", "false")
-    return builder.getOrCreate()
-
-
 def _run(options: argparse.Namespace) -> None:
     result = run(
-        RunStore(_session(), options.store),
+        RunStore(session_builder().getOrCreate(), options.store),
         options.data,
         process=options.process,
         source=options.source,
@@ -68,7 +84,7 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _run_job(options: argparse.Namespace) -> None:
-    spark, job = _session(), JOBS[options.name]
+    spark, job = session_builder().getOrCreate(), JOBS[options.name]
     if options.store and "store" in inspect.signature(job).parameters:
         result = job(spark, options.data, store=RunStore(spark, options.store))
     else:
@@ -79,6 +95,16 @@ def _run_job(options: argparse.Namespace) -> None:
         result.show()
 
 
+def _follow(options: argparse.Namespace) -> None:
+    spark, (follow, table) = session_builder().getOrCreate(), _FEEDS[options.feed]
+    if follow is feeds.follow_households:
+        if options.data is None:
+            raise SystemExit("The household feed needs --data for its crosswalk")
+        follow = partial(follow, key_figures=read_table(spark, options.data, "key_figures"))
+    inbox = Inbox(Location(spark, options.inbox), table, poll=options.poll)
+    follow(inbox, RunStore(spark, options.store)).show()
+
+
 def _list_jobs(_options: argparse.Namespace) -> None:
-    for name, job in JOBS.items():
-        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in JOBS.items()}
+    print("\n".join(f"{name}: {purpose}" for name, purpose in purposes.items()))

@@ -8,12 +8,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regiocast.features.imputation import CentreImputer, SeriesFiller
+from regiocast.features.imputation import CentreImputer
 from regiocast.features.scaling import SHARE_PREFIX, RangeScaler, Shares, Standardizer
 from regiocast.features.selection import SparseColumnFilter
 from regiocast.features.stage import apply_all
 from regiocast.models.trained import Preparation
 from regiocast.operators.columns import MissingColumnsError, pick, require_columns
+from regiocast.operators.fill import Fill, fill_gaps
 from regiocast.operators.profile import MAX_MISSING_SHARE
 from regiocast.plans import stages
 from regiocast.plans.history import assemble_history
@@ -34,7 +35,8 @@ class Recipe:
             every usable measure.
         selected: the features in order. None stands for the scaled columns, then the shares.
         max_missing: a measure that misses more than this share of its values is not usable.
-        imputation: what fills the gaps that a municipality's own series cannot.
+        fill: how gaps are filled from a municipality's own series.
+        imputation: what fills the gaps that remain after that.
         standardize: scale by mean and deviation, instead of from 0 to 1.
     """
 
@@ -42,6 +44,7 @@ class Recipe:
     scaled: Sequence[str] | None = ()
     selected: Sequence[str] | None = None
     max_missing: float = MAX_MISSING_SHARE
+    fill: Fill = Fill()
     imputation: str = "mean"
     standardize: bool = False
 
@@ -100,14 +103,20 @@ class PreparedPanel:
 def prepare(history: DataFrame, recipes: Sequence[Recipe]) -> list[PreparedPanel]:
     """Make the training table of each recipe. The targets pass through and are never filled.
 
-    The series are interpolated once for all recipes, and only in the columns that they use.
+    Recipes with the same ``fill`` share one interpolation, of only the columns that are used.
     """
     spark = history.sparkSession
     inputs = concurrently(spark, [partial(_usable_inputs, history, recipe) for recipe in recipes])
     used = [name for name in history.columns if any(name in own for own in inputs)]
-    filler = SeriesFiller(ASSEMBLED.entity, ASSEMBLED.period, used)
-    filled = materialize(filler.transform(pick(history, [*_CARRIED, *used])))
-    return concurrently(spark, [partial(_derive, filled, *pair) for pair in zip(recipes, inputs)])
+    narrow = pick(history, [*_CARRIED, *used])
+    filled = {
+        fill: materialize(fill_gaps(narrow, ASSEMBLED, dict.fromkeys(used, fill)))
+        for fill in {recipe.fill for recipe in recipes}
+    }
+    return concurrently(
+        spark,
+        [partial(_derive, filled[own.fill], own, names) for own, names in zip(recipes, inputs)],
+    )
 
 
 def history_for(spark: SparkSession, data_dir: str, recipe: Recipe) -> Snapshot:

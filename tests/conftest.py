@@ -1,8 +1,8 @@
 """One local Spark session and one store per test."""
 
 import pytest
-from pyspark.sql import SparkSession
 
+from regiocast.session import session_builder
 from regiocast.sources.store import RunStore
 
 pytest.register_assert_rewrite("tests.support")
@@ -11,10 +11,10 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()

@@ -5,7 +5,7 @@ import pytest
 from regiocast.cli import main
 from regiocast.jobs import JOBS
 from regiocast.plans import stages
-from tests.support import sample_dir
+from tests.support import sample_dir, write_rows
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -23,6 +23,12 @@ def test_a_job_uses_the_given_store_and_output(spark, store, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == saved.n_rows > 0
 
 
+def test_following_an_inbox_shows_the_current_table(store, tmp_path, capsys):
+    write_rows(tmp_path / "inbox" / "first.parquet", "key_figures", [{"jaar": 2031}])
+    main(["follow", "missing_values", "--inbox", str(tmp_path / "inbox"), "--store", store.root])
+    assert "|2031|" in capsys.readouterr().out
+
+
 def test_a_run_says_what_it_lacks(store):
     with pytest.raises(ValueError, match="source tables"):
         main(["run", "--store", store.root])
