@@ -6,8 +6,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,9 +40,16 @@ class VectorModel(Stage, Transformer):
         shared_folder(vectors.sparkSession)
         return cls(features, estimator.fit(vectors))
 
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of the reduction in squared error, for a model of trees."""
-        return dict(zip(self.features, self.fitted.featureImportances.toArray().tolist()))
+    def importances(self, training: Examples) -> dict[str, float]:
+        """Each feature's share of the squared error that a model of trees removed in training."""
+        shares = self.fitted.featureImportances.toArray()
+        if isinstance(self.fitted, GBTRegressionModel):
+            # MLlib's figure ignores the learning rate, and so overrates the later, noisier trees.
+            errors = self.fitted.evaluateEachIteration(labelled_vectors(training), "squared")
+            removed = -np.diff([training.moments.covariance[-1, -1], *errors])
+            per_tree = [tree.featureImportances.toArray() for tree in self.fitted.trees]
+            shares = removed.clip(0) @ np.array(per_tree)
+        return dict(zip(self.features, (shares / (shares.sum() or 1.0)).tolist()))
 
     def _transform(self, table: DataFrame) -> DataFrame:
         values = known_values(table, self.features).values()

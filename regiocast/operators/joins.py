@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regiocast.functions.sql import quote
+from regiocast.functions.sql import quote_all
 from regiocast.operators.columns import require_columns
 from regiocast.panel import Panel
 
@@ -30,17 +30,18 @@ def attach(
     ``how`` is ``left`` or ``inner``. Null keys match each other only with ``null_safe``.
 
     Adaptive execution splits a hot key of ``rows`` over many tasks, but only when both sides come
-    straight from a shuffle. Details that were just aggregated on the same keys would not, so they
-    are rebalanced first.
+    straight from a shuffle. Details that were just aggregated on the same keys would not, so the
+    join also matches on a hash of the keys, which they are not yet partitioned by.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"Details are attached by a left or an inner join, not {how!r}")
     _check_sides(rows, details, keys)
-    theirs = {key: f"_other_{number}" for number, key in enumerate(keys)}
-    equal = " <=> " if null_safe else " = "
-    same_key = F.expr(" AND ".join(quote(key) + equal + other for key, other in theirs.items()))
-    rebalanced = details.hint("rebalance").withColumnsRenamed(theirs)
-    return rows.join(rebalanced, same_key, how).drop(*theirs.values())
+    own, others = quote_all(keys), [f"_other_{number}" for number in range(len(keys))]
+    equal = "<=>" if null_safe else "="
+    same_key = [F.xxhash64(*own) == F.xxhash64(*others)]
+    same_key += [F.expr(f"{key} {equal} {other}") for key, other in zip(own, others)]
+    renamed = details.withColumnsRenamed(dict(zip(keys, others)))
+    return rows.join(renamed, same_key, how).drop(*others)
 
 
 def side_by_side(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -71,6 +72,9 @@ def entities_in(table: DataFrame, panel: Panel, period: int | None) -> DataFrame
 def _check_sides(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
     require_columns(left, keys, "The left side of the join")
     require_columns(right, keys, "The right side of the join")
+    unlike = [key for key in keys if left.schema[key].dataType != right.schema[key].dataType]
+    if unlike:
+        raise TypeError(f"The sides of the join have different types for: {', '.join(unlike)}")
     shared = sorted((set(left.columns) & set(right.columns)) - set(keys))
     if shared:
         raise ValueError(f"Both sides of the join have columns: {', '.join(shared)}")

@@ -29,7 +29,7 @@ def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [
         (method.family, *ranked, ranked.place <= SHORTLIST_SIZES[method.family])
         for method, model in zip(methods, models)
-        for ranked in rank_features(model.importances())
+        for ranked in rank_features(model.importances(training))
     ]
     schema = "method string, feature string, importance double, place int, in_top boolean"
     return small_table(spark, rows, schema)

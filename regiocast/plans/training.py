@@ -222,7 +222,7 @@ def rank_panel_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def by_boosting() -> tuple[list[RankedFeature], float | None]:
         model = BoostedTrees().fit(examples.training)
-        return rank_features(model.importances()), examples.test.rmse(model)
+        return rank_features(model.importances(examples.training)), examples.test.rmse(model)
 
     def by_lasso() -> tuple[list[RankedFeature], float | None]:
         tuned = search(examples, lasso_path(examples.training))
@@ -230,7 +230,7 @@ def rank_panel_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def by_forest() -> tuple[list[RankedFeature], float | None]:
         tuned = search(examples.in_folds(FOREST_FOLDS), FOREST_GRID)
-        return rank_features(tuned.model.importances()), tuned.test_rmse
+        return rank_features(tuned.model.importances(examples.training)), tuned.test_rmse
 
     methods = {"boosted": by_boosting, "lasso": by_lasso, "forest": by_forest}
     shortlists = [

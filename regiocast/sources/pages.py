@@ -90,8 +90,11 @@ def require_readable(parsed: DataFrame) -> None:
 
 
 def field_usage(parsed: DataFrame, renames: Mapping[str, str]) -> DataFrame:
-    """Per year and ``raw_name``: its ``column_name``, and how often it occurs, is null, is text."""
-    cells = _records(parsed).select("jaar", F.explode("record").alias("raw_name", "value"))
+    """Per year and ``raw_name``: its ``column_name``, and how often it occurs, is null, is text.
+
+    Records without any field count under a null name.
+    """
+    cells = _records(parsed).select("jaar", F.explode_outer("record").alias("raw_name", "value"))
     is_text = _measure(F.col("value")).isNull() & ~strip("value").isin(*UNKNOWN_MARKS)
     usage = cells.groupBy("jaar", "raw_name").agg(
         F.count("*").alias("n_records"),

@@ -67,6 +67,13 @@ def test_odd_pages(spark, tmp_path):
     assert_same_rows(ingest.source_page_audit(spark, land_pages(tmp_path, verdicts)), expected)
 
 
+def test_a_year_of_empty_records_counts_as_a_year(spark, tmp_path):
+    bodies = {2018: '{"value":[{}]}', 2019: '{"value":[{"Size_1":null}]}'}
+    pages = [{"page_id": year, "jaar": year, "body": body} for year, body in bodies.items()]
+    drift = ingest.source_schema_drift(spark, write_sources(tmp_path, source_pages=pages))
+    assert_same_rows(drift, [(2019, "Size_1", "size", 1, 1, False)])
+
+
 def test_measures_new_fields_and_strict_mode(spark, store, tmp_path):
     # Made-up records with every kind of value, and a page that is cut off on purpose.
     cells = ["12000000.5", '"\\t -7.25 "', '" ."', "true", "null", '"1,5"', '"NaN"', '"5d"']

@@ -62,6 +62,8 @@ def test_null_keys_match_only_on_request(spark):
     assert_same_rows(joins.attach(left, right, ["key"], "inner", null_safe=True), [(None, 1, 3)])
     with pytest.raises(ValueError, match="Both sides.*x"):
         joins.attach(left, left, ["key"])
+    with pytest.raises(TypeError, match="key"):
+        joins.attach(left, spark.range(1).toDF("key"), ["key"])
 
 
 def test_a_hot_key_is_split_even_against_freshly_aggregated_details(spark):
