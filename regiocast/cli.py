@@ -10,6 +10,7 @@ from functools import partial
 from regiocast.jobs import JOBS
 from regiocast.plans.forecasting import PROCESSES, SOURCES, run
 from regiocast.plans.future import FORECAST_YEARS
+from regiocast.plans.stages import BEST_MODEL
 from regiocast.session import session_builder
 from regiocast.sources.files import Location
 from regiocast.sources.store import RunStore
@@ -45,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--source", choices=SOURCES, default="new")
     whole.add_argument("--years", type=int, nargs="+", default=FORECAST_YEARS)
     whole.add_argument("--note", help="ends the names of the results; default: process and source")
+    whole.add_argument("--model", default=BEST_MODEL, help="part of a saved model's name")
     whole.add_argument("--no-save", dest="save", action="store_false", help="only read the store")
 
     single = commands.add_parser("job", help="run one job")
@@ -75,6 +77,7 @@ def _run(options: argparse.Namespace) -> None:
         years=options.years,
         note=options.note or f"{options.process}_{options.source}",
         save=options.save,
+        model_name=options.model,
     )
     print(f"Model: {result.model.family} {result.model.parameters}")
     if result.search is not None:

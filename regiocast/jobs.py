@@ -54,6 +54,7 @@ _ALL = (
     exploration.distinct_categories,
     exploration.label_histogram,
     exploration.label_density,
+    exploration.label_scatter_bins,
     exploration.target_correlation,
     exploration.correlation_matrix,
     exploration.mean_age,

@@ -1,14 +1,16 @@
-"""The distribution of one measure, as the tables behind a histogram and a density plot."""
+"""Distributions, as the small tables behind histograms, density plots and scatter plots."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiocast.functions.numbers import zero_below
-from regiocast.operators.columns import known_values
+from regiocast.operators.columns import known_values, rewrite
+from regiocast.operators.reshape import melt, per_column
 from regiocast.runtime import small_table
 
 NEGLIGIBLE_DENSITY = 1e-12
@@ -89,6 +91,34 @@ def densities(table: DataFrame, column: str, points: int) -> DataFrame:
     )
 
 
+def binned_scatter(
+    table: DataFrame, columns: Sequence[str], label: str, bins: int, by: Sequence[str] = ()
+) -> DataFrame:
+    """The mean and spread of ``label`` in equal bins over each column's range, per group ``by``.
+
+    Only rows with both values count, and only bins with such rows are returned.
+    """
+    labelled = rewrite(table, {"_label": known_values(table, [label])[label]})
+    labelled = labelled.where(F.isnotnull("_label"))
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    # One row per column.
+    ranges = per_column(labelled, columns, [F.min(value).alias("low"), F.max(value).alias("high")])
+    position = F.coalesce(F.try_divide(bins * (value - low), high - low), F.lit(0))
+    bin_no = F.least(F.floor(position), F.lit(bins - 1)).alias("bin_no")
+    return (
+        melt(labelled, columns, [*by, "_label"])
+        .where(value.isNotNull())
+        .join(F.broadcast(ranges), "column_name")
+        .groupBy("column_name", *by, bin_no)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg(value).alias("mean_value"),
+            F.avg("_label").alias("mean_label"),
+            F.stddev_pop("_label").alias("label_deviation"),
+        )
+    )
+
+
 def _values(table: DataFrame, column: str) -> DataFrame:
     return table.selectExpr(f"double({known_values(table, [column])[column]}) AS x").dropna()
 

@@ -11,18 +11,20 @@ from pyspark.sql import functions as F
 from regiocast.functions.numbers import weighted_sum
 from regiocast.functions.text import slug
 from regiocast.operators.correlation import pairwise_correlations, strong_correlations
-from regiocast.operators.distribution import densities, equal_bins, fixed_bins
+from regiocast.operators.distribution import binned_scatter, densities, equal_bins, fixed_bins
 from regiocast.operators.ordering import first_rows, number_rows, sample_rows
 from regiocast.operators.profile import category_counts, coverage, rank_missing, summarize
 from regiocast.sources.tables import read_panel, read_table
 from regiocast.vocabulary import (
     AGE_BANDS,
     INHABITANTS,
+    KEY_FIGURES,
     MEASURES,
     MUNICIPALITY_NAME,
     PUBLISHED,
     REGIONAL_LABEL,
     REGIONAL_TARGETS,
+    YEAR,
 )
 
 # The long source tables, with the columns that they are filtered or pivoted by.
@@ -91,6 +93,12 @@ def label_density(spark: SparkSession, data_dir: str, points: int = 500) -> Data
     return densities(read_panel(spark, data_dir, [REGIONAL_LABEL]), REGIONAL_LABEL, points)
 
 
+def label_scatter_bins(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+    """Show per year how care use runs with each measure, where a scatter plot has too many dots."""
+    panel = read_panel(spark, data_dir, MEASURES, keep_nan=True)
+    return binned_scatter(panel, KEY_FIGURES, REGIONAL_LABEL, bins, by=[YEAR])
+
+
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the measures that correlate strongly with care use."""
     panel = read_panel(spark, data_dir, MEASURES, keep_nan=True)

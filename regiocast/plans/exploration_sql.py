@@ -89,6 +89,18 @@ SELECT point_no, grid_value, if(smooth < 1e-12, 0, smooth) AS kernel_density,
        if(fitted < 1e-12, 0, fitted) AS normal_density
 FROM curves"""
 
+LABEL_SCATTER_BINS = f"""
+SELECT name AS column_name, jaar,
+       if(low = high, 0, least(floor(20 * (value - low) / (high - low)), 19))::BIGINT AS bin_no,
+       count(*) AS n_rows, avg(value) AS mean_value, avg(clientenrelatief) AS mean_label,
+       stddev_pop(clientenrelatief) AS label_deviation
+FROM (
+    SELECT *, min(value) OVER (PARTITION BY name) AS low,
+           max(value) OVER (PARTITION BY name) AS high
+    FROM ({_CELLS}) JOIN {KEY_FIGURE_ROWS} USING (id)
+    WHERE clientenrelatief IS NOT NULL AND name NOT IN ('clienten', 'clientenrelatief'))
+GROUP BY 1, 2, 3"""
+
 TARGET_CORRELATION = f"""
 SELECT name AS column_name, {known("corr(value, clientenrelatief)")} AS r,
        count(clientenrelatief) AS n_pairs, row_number() OVER (ORDER BY r, name)::INT AS place

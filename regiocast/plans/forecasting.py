@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -16,6 +17,7 @@ from regiocast.models.linear import PREDICTION
 from regiocast.models.search import SearchResult
 from regiocast.models.trained import TrainedModel
 from regiocast.operators.columns import pick
+from regiocast.operators.joins import latest_period
 from regiocast.plans import stages
 from regiocast.plans.future import FORECAST_YEARS, save_extension, save_forecast_inputs
 from regiocast.plans.history import save_history
@@ -30,6 +32,8 @@ SOURCES = ("new", "saved")
 
 _NAMED_ROW = (*ASSEMBLED.keys, MUNICIPALITY_NAME)
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RunResult:
@@ -52,13 +56,14 @@ def run(
     recipe: Recipe = DEFAULT_RECIPE,
     grid: Sequence[Candidate] = FULL_GRID,
     care_type: str = HOUSEHOLD_HELP,
+    model_name: str = stages.BEST_MODEL,
 ) -> RunResult:
     """Train a model of care use, forecast with one, or do both.
 
     Args:
         store: where results go, and where saved inputs and models are looked for.
         data_dir: the source tables; not needed, and not read, for saved inputs.
-        process: ``train``, ``predict`` (with the latest saved model) or ``train_and_predict``.
+        process: ``train``, ``predict`` (with a saved model) or ``train_and_predict``.
         source: ``new`` assembles the inputs from the source tables; ``saved`` takes the latest
             snapshots.
         years: the years to forecast.
@@ -67,6 +72,7 @@ def run(
         recipe: the features to train on.
         grid: the candidates to search.
         care_type: the type of care whose use is the label, for new inputs.
+        model_name: ``predict`` takes the latest saved model whose name contains this.
     """
     if process not in PROCESSES or source not in SOURCES:
         raise ValueError(f"Choose a process from {PROCESSES} and a source from {SOURCES}")
@@ -81,32 +87,39 @@ def run(
         get_inputs = partial(store.load_latest, stages.FORECAST_INPUTS)
 
     if process == "train":
-        search, model = _prepare_and_train(store, get_history(), recipe, grid)
+        history = get_history()
+        [prepared] = prepare(history.table, [recipe])
+        search, model = train(store, history, prepared, grid)
         return RunResult(model, search, None)
-    history, inputs = concurrently(store.spark, [get_history, get_inputs])
+
     if process == "predict":
-        search, model = None, store.load_model(stages.BEST_MODEL, TrainedModel)
+        search, model = None, store.load_model(model_name, TrainedModel)
+        history, inputs = concurrently(store.spark, [get_history, get_inputs])
+        extended = save_extension(store, history, inputs, model.preparation.inputs)
     else:
-        search, model = _prepare_and_train(store, history, recipe, grid)
-    return RunResult(model, search, forecast(store, model, history, inputs, years).table)
+        history, inputs = concurrently(store.spark, [get_history, get_inputs])
+        search, model, extended = _train_and_extend(store, history, inputs, recipe, grid)
+    return RunResult(model, search, forecast(store, model, extended, years).table)
 
 
 def forecast(
-    store: RunStore, model: TrainedModel, history: Snapshot, inputs: Snapshot, years: Sequence[int]
+    store: RunStore, model: TrainedModel, extended: Snapshot, years: Sequence[int]
 ) -> Snapshot:
     """Predict clients per 1,000 inhabitants, as a whole number, per municipality and year.
 
-    The future rows are completed up to the horizon before ``years`` are cut out of them, since
-    later forecasts shape the years before.
+    The ``years`` are cut out of the ``extended`` rows only here, since the forecasts up to the
+    horizon shape the years before it.
     """
-    extended = save_extension(store, history, inputs, model.preparation.inputs)
+    horizon = latest_period(extended.table, ASSEMBLED)
+    if horizon is None or horizon < max(years):
+        logger.warning("The forecast inputs do not reach %s; later years get no rows", max(years))
     features = model.preparation.features
     future = pick(model.preparation.transform(extended.table), [*_NAMED_ROW, *features])
     prepared = store.save(stages.PREPARED_FUTURE, future, {"features": features}, [extended])
     scored = model.regressor.transform(prepared.table.where(F.col(YEAR).isin(*years)))
     predictions = scored.select(*_NAMED_ROW, whole_number(F.col(PREDICTION)).alias(PREDICTION))
     settings = {"years": list(years), "model": model.family, "parameters": model.parameters}
-    return store.save(stages.FORECAST, predictions, settings, [history, inputs, prepared])
+    return store.save(stages.FORECAST, predictions, settings, [prepared])
 
 
 def forecast_clients(
@@ -124,9 +137,9 @@ def forecast_clients(
             partial(save_forecast_inputs, store, data_dir, years),
         ],
     )
-    _prepare_and_train(store, history, DEFAULT_RECIPE, [LeastSquares()])
+    *_, extended = _train_and_extend(store, history, inputs, DEFAULT_RECIPE, [LeastSquares()])
     model = store.load_model(stages.BEST_MODEL, TrainedModel)
-    return forecast(store, model, history, inputs, years).table
+    return forecast(store, model, extended, years).table
 
 
 def train_and_forecast(
@@ -156,8 +169,14 @@ def resume_from_snapshots(
     return result.forecast.select(*_NAMED_ROW, alpha, PREDICTION)
 
 
-def _prepare_and_train(
-    store: RunStore, history: Snapshot, recipe: Recipe, grid: Sequence[Candidate]
-) -> tuple[SearchResult, TrainedModel]:
+def _train_and_extend(
+    store: RunStore, history: Snapshot, inputs: Snapshot, recipe: Recipe, grid: Sequence[Candidate]
+) -> tuple[SearchResult, TrainedModel, Snapshot]:
+    """Train a model, and meanwhile extend the columns that it will read into the future."""
     [prepared] = prepare(history.table, [recipe])
-    return train(store, history, prepared, grid)
+    steps = [
+        partial(train, store, history, prepared, grid),
+        partial(save_extension, store, history, inputs, prepared.preparation.inputs),
+    ]
+    (search, model), extended = concurrently(store.spark, steps)
+    return search, model, extended

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from regiocast.operators.reshape import PivotCell, melt, pivot_sum
 from regiocast.plans import stages
 from regiocast.plans.care import municipal_care_use, yearly_care_use
 from regiocast.plans.households import HOUSEHOLD_MEASURES, municipal_households
+from regiocast.runtime import concurrently
 from regiocast.sources.store import RunStore, Snapshot, store_or_new
 from regiocast.sources.tables import read_level, read_table
 from regiocast.vocabulary import (
@@ -102,13 +104,18 @@ def assemble_history(
     source without a match leaves nulls. With ``columns``, the panel has only those besides keys
     and targets, and sources that add none of them are not read.
     """
-    by_name = [
-        read(spark, data_dir)
+    sources = [
+        partial(yearly_care_use, spark, data_dir, level, care_type),
+        partial(read_level, spark, data_dir, level),
+    ]
+    sources += [
+        partial(read, spark, data_dir)
         for read, adds in _SOURCES_BY_NAME.values()
         if columns is None or set(adds) & set(columns)
     ]
-    target = yearly_care_use(spark, data_dir, level, care_type)
-    history = _join_sources(target, read_level(spark, data_dir, level), by_name)
+    # Opening a source lists its files, which for a large table is a Spark job of its own.
+    target, by_code, *by_name = concurrently(spark, sources)
+    history = _join_sources(target, by_code, by_name)
     wanted = history.columns if columns is None else [*CARE_TARGETS, *columns]
     others = [name for name in history.columns if name in wanted and name not in ASSEMBLED.keys]
     return pick(history, [*ASSEMBLED.keys, *others])

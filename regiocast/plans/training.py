@@ -108,7 +108,8 @@ def train_models(
     """Cross-validate a grid of regressors; refit, test and save the best; return all scores."""
     store = store_or_new(spark, store)
     history = history_for(spark, data_dir, recipe)
-    result, _ = train(store, history, *prepare(history.table, [recipe]), grid)
+    [prepared] = prepare(history.table, [recipe])
+    result, _ = train(store, history, prepared, grid)
     rows = [
         (
             score.candidate.family,

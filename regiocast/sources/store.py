@@ -175,7 +175,9 @@ class RunStore:
         return [entry for entry in self.folder(section).children() if containing in entry.name]
 
     def _latest(self, section: str, containing: str) -> Location:
-        for entry in reversed(self._named(section, containing)):
+        matches = self._named(section, containing)
+        # A whole name means that result, even if a later name starts with it.
+        for entry in [own for own in matches if own.name == containing] or reversed(matches):
             if entry.is_complete():
                 return entry
         raise FileNotFoundError(

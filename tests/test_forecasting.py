@@ -188,19 +188,23 @@ def test_separate_runs_equal_one_run_that_saves_nothing(spark, data_dir, rows, s
     assert_same_rows(resumed, expected_forecast(data_dir, model, alpha))
 
 
-def test_a_whole_run_logs_each_stage_and_can_be_repeated_from_its_files(spark, store):
+def test_a_whole_run_logs_each_stage_and_can_be_repeated_from_its_files(spark, store, caplog):
     first = forecasting.train_and_forecast(spark, sample_dir("sf0.001"), store)
     log = {entry.snapshot_name: entry for entry in store.run_log().collect()}
     assert sorted(log) == store.snapshot_names() and len(log) == 7
     [forecast_name] = store.snapshot_names(stages.FORECAST)
     assert json.loads(log[forecast_name].settings)["model"] == first.first().family
 
-    later = forecasting.run(store, process="predict", source="saved", note="again", years=[2021])
+    years = [2021, 2040]
+    later = forecasting.run(store, process="predict", source="saved", note="again", years=years)
+    assert "do not reach 2040" in caplog.text
     assert_same_rows(later.forecast, first.where("jaar = 2021").drop("family").toArrow())
 
 
 @pytest.mark.parametrize("winner", [Neighbours(3), BoostedTrees(3)], ids=["knn", "boosted"])
 def test_any_winner_forecasts_alike_after_reloading(store, winner):
     first = forecasting.run(store, sample_dir("sf0.001"), grid=[winner])
-    later = forecasting.run(store, process="predict", source="saved", save=False)
+    forecasting.run(store, process="train", source="saved", note="runner_up", grid=RIDGE_GRID)
+    [name] = store.model_log().where(f"model = '{winner.family}'").select("output_name").first()
+    later = forecasting.run(store, process="predict", source="saved", save=False, model_name=name)
     assert_same_rows(later.forecast, first.forecast.toArrow())
