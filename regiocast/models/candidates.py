@@ -16,7 +16,7 @@ from regiocast.functions.sql import quote
 from regiocast.models.examples import Examples
 from regiocast.models.knn import NeighbourModel
 from regiocast.models.linear import PREDICTION, LinearModel, lasso_weights, ridge_weights
-from regiocast.models.mllib import VectorModel, labelled_vectors
+from regiocast.models.mllib import BoostedModel, ForestModel, VectorModel, labelled_vectors
 from regiocast.runtime import materialize
 
 SEED = 42
@@ -148,16 +148,9 @@ class Neighbours(Candidate):
     def validate(
         cls, batch: Sequence[Neighbours], fitted: Examples, held_out: Examples
     ) -> list[Errors]:
-        """Search once, for the largest k and for the fitted and held-out rows together."""
+        """Search only for the largest k; the smaller ones use its first neighbours."""
         model = max(batch, key=lambda candidate: candidate.k).fit(fitted)
-        rows = fitted.rows.withColumn("held_out", F.lit(False))
-        rows = rows.unionByName(held_out.rows.withColumn("held_out", F.lit(True)))
-        sizes = [candidate.k for candidate in batch]
-        predicted = model.predict_for_each(rows, sizes, ["held_out", fitted.label])
-        error = F.avg((F.col(PREDICTION) - F.col(quote(fitted.label))) ** 2)
-        found = predicted.groupBy("k", "held_out").agg(error).collect()
-        mse = {(k, is_held_out): value for k, is_held_out, value in found}
-        return [Errors(mse[k, False], mse[k, True]) for k in sizes]
+        return _errors_per_size(model, [candidate.k for candidate in batch], fitted, held_out)
 
 
 @dataclass(frozen=True)
@@ -183,7 +176,7 @@ class BoostedTrees(Candidate):
     def batch(self) -> Hashable:
         return replace(self, trees=0)
 
-    def fit(self, examples: Examples) -> VectorModel:
+    def fit(self, examples: Examples) -> BoostedModel:
         # MLlib fits its trees to twice the residuals, so half the step gives the stated rate.
         booster = GBTRegressor(
             maxIter=self.trees,
@@ -200,18 +193,15 @@ class BoostedTrees(Candidate):
             vectors = vectors.withColumn("is_copy", F.explode(F.lit([False, True])))
             booster.setParams(validationIndicatorCol="is_copy", validationTol=1e-12)
         # Each of the hundreds of jobs carries the lineage along, so it is cut early and often.
-        return VectorModel.train(booster, materialize(vectors), examples.features)
+        return BoostedModel.train(booster, materialize(vectors), examples.features)
 
     @classmethod
     def validate(
         cls, batch: Sequence[BoostedTrees], fitted: Examples, held_out: Examples
     ) -> list[Errors]:
         """Fit only the longest ensemble; the shorter ones are its first trees."""
-        longest = max(batch, key=lambda candidate: candidate.trees).fit(fitted).fitted
-        curves = [
-            longest.evaluateEachIteration(labelled_vectors(rows), "squared")
-            for rows in (fitted, held_out)
-        ]
+        longest = max(batch, key=lambda candidate: candidate.trees).fit(fitted)
+        curves = [longest.error_curve(rows) for rows in (fitted, held_out)]
         return [Errors(*(curve[: candidate.trees][-1] for curve in curves)) for candidate in batch]
 
 
@@ -229,7 +219,11 @@ class Forest(Candidate):
     def strength(self) -> float:
         return float(self.max_features)
 
-    def fit(self, examples: Examples) -> VectorModel:
+    @property
+    def batch(self) -> Hashable:
+        return replace(self, trees=0)
+
+    def fit(self, examples: Examples) -> ForestModel:
         forest = RandomForestRegressor(
             numTrees=self.trees,
             featureSubsetStrategy=str(min(self.max_features, len(examples.features))),
@@ -237,7 +231,15 @@ class Forest(Candidate):
             maxDepth=self.depth,
             seed=SEED,
         )
-        return VectorModel.train(forest, labelled_vectors(examples), examples.features)
+        return ForestModel.train(forest, labelled_vectors(examples), examples.features)
+
+    @classmethod
+    def validate(
+        cls, batch: Sequence[Forest], fitted: Examples, held_out: Examples
+    ) -> list[Errors]:
+        """Fit only the largest forest; the smaller ones are its first trees."""
+        model = max(batch, key=lambda candidate: candidate.trees).fit(fitted)
+        return _errors_per_size(model, [candidate.trees for candidate in batch], fitted, held_out)
 
 
 @dataclass(frozen=True)
@@ -256,5 +258,18 @@ class MLlibRegressor(Candidate):
         return VectorModel.train(own_copy, labelled_vectors(examples), examples.features)
 
 
+def _errors_per_size(
+    model: NeighbourModel | ForestModel, sizes: Sequence[int], fitted: Examples, held_out: Examples
+) -> list[Errors]:
+    """Measure a model at each of its sizes, on both sides, in one job."""
+    rows = fitted.rows.withColumn("held_out", F.lit(False))
+    rows = rows.unionByName(held_out.rows.withColumn("held_out", F.lit(True)))
+    predicted = model.predict_for_each(rows, sizes, ["held_out", fitted.label])
+    error = F.avg((F.col(PREDICTION) - F.col(quote(fitted.label))) ** 2)
+    found = predicted.groupBy("k", "held_out").agg(error).collect()
+    mse = {(k, is_held_out): value for k, is_held_out, value in found}
+    return [Errors(mse[k, False], mse[k, True]) for k in sizes]
+
+
 def _linear_model(examples: Examples, weights: np.ndarray) -> LinearModel:
     return LinearModel.through_mean(examples.features, weights, examples.moments)

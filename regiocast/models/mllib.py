@@ -5,16 +5,17 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiocast.features.stage import Stage
-from regiocast.functions.sql import quote
+from regiocast.functions.numbers import weighted_sum
+from regiocast.functions.sql import quote, quote_all
 from regiocast.models.examples import Examples
 from regiocast.models.linear import PREDICTION
 from regiocast.operators.columns import known_values
@@ -33,24 +34,11 @@ class VectorModel(Stage, Transformer):
     fitted: Transformer
 
     @classmethod
-    def train(
-        cls, estimator: Estimator, vectors: DataFrame, features: Sequence[str]
-    ) -> VectorModel:
+    def train(cls, estimator: Estimator, vectors: DataFrame, features: Sequence[str]) -> Self:
         # Iterative learners cut their lineage only if the session has a checkpoint folder.
         shared_folder(vectors.sparkSession)
         return cls(features, estimator.fit(vectors))
 
-    def importances(self, training: Examples) -> dict[str, float]:
-        """Each feature's share of the squared error that a model of trees removed in training."""
-        shares = self.fitted.featureImportances.toArray()
-        if isinstance(self.fitted, GBTRegressionModel):
-            # MLlib's figure ignores the learning rate, and so overrates the later, noisier trees.
-            errors = self.fitted.evaluateEachIteration(labelled_vectors(training), "squared")
-            removed = -np.diff([training.moments.covariance[-1, -1], *errors])
-            per_tree = [tree.featureImportances.toArray() for tree in self.fitted.trees]
-            shares = removed.clip(0) @ np.array(per_tree)
-        return dict(zip(self.features, (shares / (shares.sum() or 1.0)).tolist()))
-
     def _transform(self, table: DataFrame) -> DataFrame:
         values = known_values(table, self.features).values()
         complete = F.expr(f"NOT exists(array({', '.join(values)}), value -> value IS NULL)")
@@ -58,6 +46,49 @@ class VectorModel(Stage, Transformer):
         return scored.withColumn(PREDICTION, F.when(complete, F.col(PREDICTION))).drop("features")
 
 
+class BoostedModel(VectorModel):
+    """Gradient-boosted trees."""
+
+    def error_curve(self, examples: Examples) -> list[float]:
+        """The mean squared error on some rows after each tree."""
+        return self.fitted.evaluateEachIteration(labelled_vectors(examples), "squared")
+
+    def importances(self, training: Examples) -> dict[str, float]:
+        """Each feature's share of the squared error that the trees removed in training.
+
+        MLlib's own figure ignores the learning rate, and so overrates the later, noisier trees.
+        """
+        removed = -np.diff([training.moments.covariance[-1, -1], *self.error_curve(training)])
+        per_tree = np.array([tree.featureImportances.toArray() for tree in self.fitted.trees])
+        shares = removed.clip(0) @ per_tree
+        return dict(zip(self.features, (shares / (shares.sum() or 1.0)).tolist()))
+
+
+class ForestModel(VectorModel):
+    """A random forest."""
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the squared error that a tree removes, on average."""
+        return dict(zip(self.features, self.fitted.featureImportances.toArray().tolist()))
+
+    def predict_for_each(
+        self, table: DataFrame, sizes: Sequence[int], carry: Sequence[str]
+    ) -> DataFrame:
+        """Per complete row and ``k`` in ``sizes``: ``carry``, and the mean of the first k trees."""
+        trees = self.fitted.trees
+        scored = table.withColumn("features", _vector(table, self.features))
+        largest_part = max((k for k in sizes if k < len(trees)), default=0)
+        votes = [f"_tree_{number}" for number in range(largest_part)]
+        for vote, tree in zip(votes, trees):
+            scored = tree.setPredictionCol(vote).transform(scored)
+        results = []
+        for k in sizes:
+            weights = dict.fromkeys(votes[:k], 1 / k) if k < len(trees) else {PREDICTION: 1.0}
+            results.append(F.struct(F.lit(k).alias("k"), weighted_sum(weights).alias(PREDICTION)))
+        each = F.inline_outer(F.array(*results))
+        return self.fitted.transform(scored).select(*quote_all(carry), each)
+
+
 def labelled_vectors(examples: Examples) -> DataFrame:
     """The rows as ``features`` and ``label``, spread evenly and in a repeatable order.
 

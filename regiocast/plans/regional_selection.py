@@ -24,12 +24,13 @@ from regiocast.sources.store import RunStore, store_or_new
 def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by their importance in boosted trees and in a random forest."""
     training = RegionalTable.read(spark, data_dir).examples(reread=True).training
-    methods = (BoostedTrees(), Forest())
-    models = concurrently(spark, [partial(method.fit, training) for method in methods])
+    fits = [partial(candidate.fit, training) for candidate in (BoostedTrees(), Forest())]
+    boosted, forest = concurrently(spark, fits)
+    importances = {"boosted": boosted.importances(training), "forest": forest.importances()}
     rows = [
-        (method.family, *ranked, ranked.place <= SHORTLIST_SIZES[method.family])
-        for method, model in zip(methods, models)
-        for ranked in rank_features(model.importances(training))
+        (method, *ranked, ranked.place <= SHORTLIST_SIZES[method])
+        for method, shares in importances.items()
+        for ranked in rank_features(shares)
     ]
     schema = "method string, feature string, importance double, place int, in_top boolean"
     return small_table(spark, rows, schema)

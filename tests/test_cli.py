@@ -32,5 +32,6 @@ def test_following_an_inbox_shows_the_current_table(store, tmp_path, capsys):
 def test_a_run_says_what_it_lacks(store):
     with pytest.raises(ValueError, match="source tables"):
         main(["run", "--store", store.root])
-    with pytest.raises(FileNotFoundError, match=stages.HISTORY):
-        main(["run", "--store", store.root, "--process", "predict", "--source", "saved"])
+    for process, lacking in (("train", stages.HISTORY), ("predict", stages.BEST_MODEL)):
+        with pytest.raises(FileNotFoundError, match=lacking):
+            main(["run", "--store", store.root, "--process", process, "--source", "saved"])
