@@ -14,6 +14,7 @@ from regiocast.models.examples import Examples
 from regiocast.models.grids import NEIGHBOUR_COUNTS, SEARCH_FOLDS
 from regiocast.models.linear import PREDICTION
 from regiocast.models.search import Score, cross_validate
+from regiocast.operators.joins import latest_period
 from regiocast.operators.projection import extend_with_forecasts
 from regiocast.plans import stages
 from regiocast.plans.forecasting import forecast_clients
@@ -56,13 +57,14 @@ def province_client_outlook(
     )
 
 
-def backtest_forecast(spark: SparkSession, data_dir: str, last_known: int = 2016) -> DataFrame:
-    """Forecast the years after ``last_known`` from what was known then, and measure the errors.
+def backtest_forecast(spark: SparkSession, data_dir: str, years: int = 3) -> DataFrame:
+    """Forecast the last ``years`` of the history from what came before, and measure the errors.
 
     The inhabitants observed later stand in for their forecast. Each year compares the
-    least-squares forecast with simply keeping a municipality's rate of ``last_known``.
+    least-squares forecast with simply keeping a municipality's rate of the last known year.
     """
     history = history_for(spark, data_dir, DEFAULT_RECIPE).table
+    last_known = (latest_period(history, ASSEMBLED) or 0) - years
     past, later = history.where(F.col(YEAR) <= last_known), history.where(F.col(YEAR) > last_known)
     [prepared] = prepare(past, [DEFAULT_RECIPE])
     features = prepared.preparation.features

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from regiocast.cli import main
@@ -15,6 +17,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for purpose in lines.values())
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_a_job_uses_the_given_store_and_output(spark, store, tmp_path):
     places = ["--data", sample_dir("sf0.001"), "--store", store.root]
     places += ["--output", str(tmp_path / "out")]

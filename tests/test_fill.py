@@ -111,6 +111,17 @@ def test_projection_keeps_the_base_share(spark):
         assert column_values(result, "x", *order) == pytest.approx([15, 17.25, 19.5, *[None] * 3])
 
 
+def test_a_forecast_that_stops_early_is_projected_unless_the_whole_horizon_is_required(spark):
+    schema = "region string, year int, size double"
+    history = small_table(spark, [(name, 1, 10.0, 5.0) for name in "ab"], f"{schema}, part double")
+    forecasts = small_table(spark, [("a", 2, 20.0), ("b", 3, 30.0)], schema)
+    for required, expected in ((False, [10, 15]), (True, [None, 15])):
+        future = projection.extend_with_forecasts(
+            history, forecasts, PANEL, ["part"], "size", whole_horizon_only=required
+        )
+        assert column_values(future, "part", "region") == expected
+
+
 def test_forecast_rows_are_completed_from_the_history(spark):
     history = small_table(
         spark,

@@ -11,13 +11,23 @@ from regiocast.models.candidates import BoostedTrees, Neighbours
 from regiocast.models.grids import RIDGE_GRID
 from regiocast.models.trained import Preparation
 from regiocast.operators.columns import MissingColumnsError
+from regiocast.operators.fill import Fill
 from regiocast.plans import forecasting, stages, training
 from regiocast.plans.history_sql import HISTORY_MEASURES, HISTORY_PANEL
 from regiocast.plans.preparation import DEFAULT_RECIPE, Recipe, prepare, prepare_features
 from regiocast.plans.preparation_sql import FUTURE_FEATURES
 from regiocast.runtime import small_table
-from tests.brute_force import PENALTIES, Rows, knn, lasso, municipal_rows, nearest, ridge
-from tests.support import assert_same_rows, run_sql, sample_dir
+from tests.brute_force import (
+    PENALTIES,
+    Rows,
+    knn,
+    lasso,
+    municipal_rows,
+    nearest,
+    ridge,
+    source_rows,
+)
+from tests.support import assert_same_rows, column_values, run_sql, sample_dir, write_sources
 
 KEYS = ["codering_regio", "jaar"]
 
@@ -57,7 +67,14 @@ def test_preparation_fills_features_but_never_targets(spark):
         "codering_regio string, jaar int, clienten double, clientenper1000inwoners double, "
         "size double, part double, sparse double",
     )
-    [prepared] = prepare(history, [Recipe({"size": ["part"]}, scaled=["part", "sparse"])])
+    recipes = [
+        Recipe({"size": ["part"]}, scaled=["part", "sparse"]),
+        Recipe(scaled=["part"], fill=Fill(direction="both"), standardize=True),
+    ]
+    prepared, other = prepare(history, recipes)
+    filled = np.array([2.0, 2.0, 6.0, 4.0])
+    standardized = (filled - filled.mean()) / filled.std()
+    assert column_values(other.table, "part", *KEYS) == pytest.approx(standardized)
     assert prepared.preparation.features == ["part", "relative_part"]
     assert_same_rows(
         prepared.table,
@@ -91,6 +108,18 @@ def test_exact_neighbours(spark, sample):
     assert_same_rows(training.knn_regression(spark, sample_dir(sample)), expected)
 
 
+def test_without_training_rows_there_are_no_neighbours(spark, tmp_path):
+    data_dir = sample_dir("sf0.001")
+    held_out = set(municipal_rows(data_dir).test.frame[KEYS].itertuples(index=False))
+    names = ("care_use", "key_figures", "households", "population")
+    sources = {name: source_rows(data_dir, name) for name in names}
+    for row in sources["care_use"]:
+        if ((row["codering"] or "").strip(), row["jaar"]) not in held_out:
+            row["clientenper1000inwoners"] = None
+    found = training.knn_regression(spark, write_sources(tmp_path, **sources), sizes=[1, 2])
+    assert_same_rows(found, [(*key, k, None, None) for key in held_out for k in (1, 2)])
+
+
 def test_the_full_search(spark, data_dir, rows, store):
     fits = {("linear", 0): ridge, ("linear", 1): ridge}
     fits |= {("knn", k): partial(knn, k=k) for k in (3, 5, 11, 19)}

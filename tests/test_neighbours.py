@@ -66,6 +66,12 @@ def test_fewer_points_than_wanted(spark, max_broadcast_rows):
     assert join(spark, queries[:0], points, 9, **options).isEmpty()
 
 
+def test_a_query_in_a_cell_without_points_looks_further(spark):
+    points, queries = np.ones((40, 2)), np.array([[9.0, 9.0], [-9.0, -9.0], [9.0, -9.0]])
+    found = join(spark, queries, points, 8, block_rows=2, max_broadcast_rows=0)
+    assert_same_rows(found, all_pairs(queries, points, 8))
+
+
 @pytest.mark.parametrize("dimensions", [3, 20])
 def test_an_approximate_search_reaches_its_recall(spark, dimensions):
     random = np.random.default_rng(dimensions)

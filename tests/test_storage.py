@@ -129,6 +129,13 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert new_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_setting_made_after_the_start_is_used_for_checkpoints():
+    session = Mock(conf={"spark.checkpoint.dir": "hdfs://cluster/shared/"})
+    session.sparkContext.getCheckpointDir.return_value = None
+    assert shared_folder(session) == "hdfs://cluster/shared"
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs://cluster/shared/")
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://master:7077"])
 def test_a_cluster_gets_no_local_scratch_space(master):
     session = Mock(conf={})

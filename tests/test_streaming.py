@@ -1,7 +1,9 @@
 """The feeds give the same tables whatever the arrival order, and across stops and replays."""
 
 import math
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pandas as pd
@@ -103,6 +105,40 @@ def test_a_measure_stops_being_sparse_when_its_values_arrive(deliver):
     assert_same_rows(late, [unchanged, (2019, 4, 1, 0.25, False)])
 
 
+def test_a_polling_feed_takes_files_until_it_is_stopped(spark, store, tmp_path):
+    folder = tmp_path / "inbox"
+    write_rows(folder / "first.parquet", "key_figures", [{"jaar": 2018}])
+    write_rows(tmp_path / "second.parquet", "key_figures", [{"jaar": 2019}])
+    inbox = Inbox(Location(spark, str(folder)), "key_figures", poll="100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        feed = pool.submit(feeds.follow_missing_values, inbox, store)
+        while not (spark.streams.active or feed.done()):
+            time.sleep(0.05)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            (folder / "second.parquet").hardlink_to(tmp_path / "second.parquet")
+            query.processAllAvailable()
+            query.stop()
+    assert_same_rows(feed.result().select("jaar").distinct(), [(2018,), (2019,)])
+
+
+def test_a_table_of_many_files_is_followed_where_it_lies(spark, tmp_path):
+    table = tmp_path / "key_figures.parquet"
+    for number in range(6):
+        write_rows(table / f"{number}.parquet", "key_figures", [{"jaar": 2019}])
+    inbox = Inbox.backfill(spark, str(tmp_path), "key_figures")
+    assert (inbox.folder.path, inbox.files_per_batch) == (str(table), 2)
+    assert feeds.stream_missing_profile(spark, str(tmp_path)).first().n_rows == 6
+
+
+def test_a_table_in_folders_per_year_keeps_its_years(spark, tmp_path):
+    rows = read_table(spark, sample_dir("sf0.001"), "key_figures")
+    rows.write.partitionBy("jaar").parquet(str(tmp_path / "key_figures.parquet"))
+    profile = feeds.stream_missing_profile(spark, str(tmp_path))
+    sizes = rows.groupBy("jaar").count().collect()
+    assert_same_rows(profile.select("jaar", "n_rows").distinct(), sizes)
+
+
 def test_page_totals_of_the_sample(spark):
     data_dir, loads = sample_dir("odd"), defaultdict(list)
     for page, status, _, _, records in brute_force.read_pages(data_dir):
