@@ -33,6 +33,8 @@ class Candidate(ABC):
     """A way to fit a model. Subclass it to add a family to a search."""
 
     family: ClassVar[str]
+    # False for a family that needs only the moments of its examples.
+    reads_rows: ClassVar[bool] = True
 
     @abstractmethod
     def fit(self, examples: Examples) -> Transformer:
@@ -68,6 +70,7 @@ class LeastSquares(Candidate):
 
     normalize: bool = False
     family: ClassVar[str] = "linear"
+    reads_rows: ClassVar[bool] = False
 
     @property
     def strength(self) -> float:
@@ -83,6 +86,7 @@ class Ridge(Candidate):
 
     alpha: float
     family: ClassVar[str] = "ridge"
+    reads_rows: ClassVar[bool] = False
 
     @property
     def strength(self) -> float:
@@ -98,6 +102,7 @@ class Lasso(Candidate):
 
     alpha: float
     family: ClassVar[str] = "lasso"
+    reads_rows: ClassVar[bool] = False
 
     @property
     def strength(self) -> float:

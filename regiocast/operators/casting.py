@@ -20,17 +20,24 @@ _INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32}
 
 def audit_numeric_text(table: DataFrame) -> DataFrame:
     """Per text column, count its nulls, numbers and other values, and say if it is convertible."""
-    cells = melt(table, columns_of_type(table, StringType)).withColumn("value", strip("value"))
-    cells = cells.withColumn("number", parse_as("value", PLAIN_DECIMAL, "double"))
-    bad = F.when(F.isnull("number"), F.col("value"))
-    return cells.groupBy("column_name").agg(
-        F.count_if(F.isnull("value")).alias("n_null"),
-        F.count("number").alias("n_numeric"),
-        F.count(bad).alias("n_bad"),
-        F.min(bad).alias("first_bad"),
-        F.sum("number").alias("numeric_sum"),
-        (F.count(bad) == 0).alias("convertible"),
-    )
+    names = columns_of_type(table, StringType)
+    audits = []
+    for name in names:
+        text = F.col(quote(name))
+        number = parse_as(text, PLAIN_DECIMAL, "double")
+        bad = F.when(number.isNull(), text)
+        audit = F.struct(
+            F.count_if(text.isNull()).alias("n_null"),
+            F.count(number).alias("n_numeric"),
+            F.count(bad).alias("n_bad"),
+            F.min(bad).alias("first_bad"),
+            F.sum(number).alias("numeric_sum"),
+            (F.count(bad) == 0).alias("convertible"),
+        )
+        audits.append(audit.alias(name))
+    # Grouping the cells by column instead would make Spark sort them all for the least text.
+    stripped = table.select(*[strip(quote(name)).alias(name) for name in names])
+    return melt(stripped.agg(*audits), names).select("column_name", "value.*")
 
 
 def text_to_numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:

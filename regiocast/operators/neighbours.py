@@ -1,4 +1,4 @@
-"""A nearest-neighbour join that never compares every query with every point.
+"""A nearest-neighbour join for tables too large to compare every query with every point.
 
 A k-d tree, grown from a bounded sample, cuts the space into cells. Each query first learns from
 its own cell how far its k-th neighbour can be at most, and then visits only the cells within that

@@ -34,7 +34,8 @@ def train_regional_model(
 ) -> SearchResult:
     """Search ``grid`` on the regional table; save and log the winner with its preparation."""
     table = RegionalTable.read(store.spark, data_dir)
-    result = search(table.examples().in_folds(SEARCH_FOLDS), grid)
+    examples = table.examples(reread=any(candidate.reads_rows for candidate in grid))
+    result = search(examples.in_folds(SEARCH_FOLDS), grid)
     model = TrainedModel.of(result.best.candidate, table.preparation, result.model)
     entry = log_entry(result, table_path(data_dir, "key_figures"))
     store.save_model(stages.REGIONAL_MODEL, model, entry)

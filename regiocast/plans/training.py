@@ -91,7 +91,7 @@ def train(
     """
     snapshot = store.save(stages.PREPARED, prepared.table, prepared.recipe, [history])
     table = snapshot.table if only_keys is None else having_keys(snapshot.table, only_keys)
-    result = search(_examples(replace(prepared, table=table), SEARCH_FOLDS), grid)
+    result = search(_examples(replace(prepared, table=table), grid).in_folds(SEARCH_FOLDS), grid)
     store.save(stages.FOLD_SCORES, _fold_scores(result), {"folds": SEARCH_FOLDS}, [snapshot])
     model = TrainedModel.of(result.best.candidate, prepared.preparation, result.model)
     store.save_model(stages.BEST_MODEL, model, log_entry(result, snapshot.name))
@@ -176,7 +176,7 @@ def model_leaderboard(
     """
     store = store_or_new(spark, store)
     prepared = _prepare_from_sources(spark, data_dir, DEFAULT_RECIPE)
-    examples = _examples(prepared, Split.folds)
+    examples = _examples(prepared, CONTENDERS)
 
     def compete(candidate: Candidate) -> tuple[str, int, float, float | None]:
         chosen = most_conservative(fit_per_fold(examples, candidate, rotate=True))
@@ -201,12 +201,13 @@ def knn_regression(
 ) -> DataFrame:
     """Predict each held-out municipality and year from exactly its k most similar training rows."""
     prepared = _prepare_from_sources(spark, data_dir, DEFAULT_RECIPE)
-    examples = _examples(prepared, SEARCH_FOLDS)
+    candidate = Neighbours(max(sizes))
+    examples = _examples(prepared, [candidate])
     if examples.training.count == 0:
         unknown = F.lit(None).cast("double")
         results = {"k": F.explode(F.lit(list(sizes))), PREDICTION: unknown, "kth_distance": unknown}
         return examples.test.rows.select(*ASSEMBLED.keys).withColumns(results)
-    return Neighbours(max(sizes)).fit(examples.training).predict_for_each(examples.test.rows, sizes)
+    return candidate.fit(examples.training).predict_for_each(examples.test.rows, sizes)
 
 
 def rank_panel_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,9 +248,10 @@ def _prepare_from_sources(spark: SparkSession, data_dir: str, recipe: Recipe) ->
     return prepare(history_for(spark, data_dir, recipe).table, [recipe])[0]
 
 
-def _examples(prepared: PreparedPanel, folds: int) -> Examples:
+def _examples(prepared: PreparedPanel, grid: Sequence[Candidate]) -> Examples:
     rows, features = labelled_rows(prepared), prepared.preparation.features
-    return Examples.of(rows, ASSEMBLED.keys, features, CARE_LABEL, reread=True).in_folds(folds)
+    reread = any(candidate.reads_rows for candidate in grid)
+    return Examples.of(rows, ASSEMBLED.keys, features, CARE_LABEL, reread=reread)
 
 
 def _fold_scores(result: SearchResult) -> DataFrame:

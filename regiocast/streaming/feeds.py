@@ -18,6 +18,7 @@ from regiocast.functions.numbers import total
 from regiocast.functions.regions import NEIGHBOURHOOD, is_level
 from regiocast.functions.text import strip
 from regiocast.models.linear import PREDICTION
+from regiocast.operators.joins import attach
 from regiocast.operators.profile import missing_counts
 from regiocast.operators.reshape import sum_by
 from regiocast.plans.care import coded_figures, current_figures
@@ -87,7 +88,7 @@ def follow_households(inbox: Inbox, store: RunStore, key_figures: DataFrame) ->
     def subtotals(figures: DataFrame) -> DataFrame:
         # Summing first leaves the join only a few rows for even the busiest postcode.
         per_postcode = sum_by(figures, [*POSTCODE_YEAR, "label"], ["bevolking"], count_as="n_rows")
-        return per_postcode.join(links, list(POSTCODE_YEAR))
+        return attach(links, per_postcode, POSTCODE_YEAR, "inner")
 
     arriving = postcode_figures(inbox.stream())
     schema = add_up(subtotals(arriving)).schema

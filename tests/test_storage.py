@@ -1,6 +1,7 @@
 """Snapshots, logs, incremental tables and the shared folder."""
 
 import json
+import math
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 
 from regiocast.operators.columns import MissingColumnsError
 from regiocast.operators.reshape import sum_by
+from regiocast.plans.archive import archive_years
 from regiocast.runtime import new_folder, shared_folder, small_table
 from regiocast.sources.incremental import BatchTable, KeyedTable, TotalsTable
 from regiocast.sources.tables import read_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_sources
 
 FIGURES = "code string, year int, version int, value double"
 
@@ -58,6 +60,17 @@ def test_the_latest_snapshot_is_the_last_complete_one_by_name(spark, store):
         store.load_latest("other_")
 
 
+def test_a_later_year_can_be_archived_but_no_year_twice(store, tmp_path):
+    rows = [{"jaar": 2018}, *[{"jaar": 2019, "clienten": math.nan}] * 2]
+    data_dir = write_sources(tmp_path, care_use=rows)
+    archive_years(store, data_dir, "care_use", [2018])
+    with pytest.raises(FileExistsError, match="201903010905_yearly"):
+        archive_years(store, data_dir, "care_use")
+    latest = store.load_latest(archive_years(store, data_dir, "care_use", [2019]))
+    assert latest.name == "df_care_use_202003010905_yearly"
+    assert latest.table.where(F.isnan("clienten")).count() == 2
+
+
 def test_an_empty_table_keeps_its_columns(spark, store):
     store.save("none_", small_table(spark, [], FIGURES))
     assert store.load_latest("none_").table.columns == ["code", "year", "version", "value"]
