@@ -21,7 +21,14 @@ from regiocast.operators.joins import latest_period
 from regiocast.plans import stages
 from regiocast.plans.future import FORECAST_YEARS, save_extension, save_forecast_inputs
 from regiocast.plans.history import save_history
-from regiocast.plans.preparation import DEFAULT_RECIPE, Recipe, history_for, prepare
+from regiocast.plans.preparation import (
+    DEFAULT_RECIPE,
+    Recipe,
+    history_for,
+    learn_preparation,
+    prepare,
+    with_filled_targets,
+)
 from regiocast.plans.training import train
 from regiocast.runtime import concurrently
 from regiocast.sources.store import RunStore, Snapshot, store_or_new
@@ -57,6 +64,8 @@ def run(
     grid: Sequence[Candidate] = FULL_GRID,
     care_type: str = HOUSEHOLD_HELP,
     model_name: str = stages.BEST_MODEL,
+    fill_targets: bool = False,
+    refit: bool = False,
 ) -> RunResult:
     """Train a model of care use, forecast with one, or do both.
 
@@ -73,32 +82,37 @@ def run(
         grid: the candidates to search.
         care_type: the type of care whose use is the label, for new inputs.
         model_name: ``predict`` takes the latest saved model whose name contains this.
+        fill_targets: also train on rows whose label is withheld, by filling it in.
+        refit: learn the recipe's means and ranges anew from the future rows, instead of using
+            those that the model was trained with.
     """
     if process not in PROCESSES or source not in SOURCES:
         raise ValueError(f"Choose a process from {PROCESSES} and a source from {SOURCES}")
     if source == "new" and data_dir is None:
         raise ValueError("New inputs need the folder with the source tables")
     store = replace(store, note=note or store.note, saving=save and store.saving)
-    if source == "new":
-        get_history = partial(save_history, store, data_dir, care_type)
-        get_inputs = partial(save_forecast_inputs, store, data_dir, years)
-    else:
-        get_history = partial(store.load_latest, stages.HISTORY)
-        get_inputs = partial(store.load_latest, stages.FORECAST_INPUTS)
+    search = None
+    model = store.load_model(model_name, TrainedModel) if process == "predict" else None
+    history, inputs = _stage_inputs(
+        store,
+        data_dir if source == "new" else None,
+        care_type,
+        None if process == "train" else years,
+    )
+    if fill_targets:
+        history = replace(history, table=with_filled_targets(history.table))
 
     if process == "train":
-        history = get_history()
         [prepared] = prepare(history.table, [recipe])
         search, model = train(store, history, prepared, grid)
         return RunResult(model, search, None)
-
     if process == "predict":
-        search, model = None, store.load_model(model_name, TrainedModel)
-        history, inputs = concurrently(store.spark, [get_history, get_inputs])
         extended = save_extension(store, history, inputs, model.preparation.inputs)
     else:
-        history, inputs = concurrently(store.spark, [get_history, get_inputs])
         search, model, extended = _train_and_extend(store, history, inputs, recipe, grid)
+    if refit:
+        relearned = learn_preparation(extended.table, recipe, model.preparation.inputs)
+        model = replace(model, preparation=relearned)
     return RunResult(model, search, forecast(store, model, extended, years).table)
 
 
@@ -156,19 +170,28 @@ def resume_from_snapshots(
 ) -> DataFrame:
     """Assemble, train a ridge model and forecast in three runs that share only saved files."""
     store = store_or_new(spark, store)
-    concurrently(
-        spark,
-        [
-            partial(save_history, store, data_dir),
-            partial(save_forecast_inputs, store, data_dir, FORECAST_YEARS),
-        ],
-    )
+    _stage_inputs(store, data_dir, HOUSEHOLD_HELP, FORECAST_YEARS)
     run(store, process="train", source="saved", grid=RIDGE_GRID)
     result = run(store, process="predict", source="saved")
     alpha = F.lit(result.model.parameters["alpha"]).alias("alpha")
     return result.forecast.select(*_NAMED_ROW, alpha, PREDICTION)
 
 
+def _stage_inputs(
+    store: RunStore, data_dir: str | None, care_type: str, years: Sequence[int] | None
+) -> tuple[Snapshot, Snapshot | None]:
+    """The history, and for ``years`` the forecast inputs: built from sources, or as last saved."""
+    if data_dir is None:
+        get_history = partial(store.load_latest, stages.HISTORY)
+        get_inputs = partial(store.load_latest, stages.FORECAST_INPUTS)
+    else:
+        get_history = partial(save_history, store, data_dir, care_type)
+        get_inputs = partial(save_forecast_inputs, store, data_dir, years)
+    if years is None:
+        return get_history(), None
+    return tuple(concurrently(store.spark, [get_history, get_inputs]))
+
+
 def _train_and_extend(
     store: RunStore, history: Snapshot, inputs: Snapshot, recipe: Recipe, grid: Sequence[Candidate]
 ) -> tuple[SearchResult, TrainedModel, Snapshot]:

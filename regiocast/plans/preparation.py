@@ -101,7 +101,7 @@ class PreparedPanel:
 
 
 def prepare(history: DataFrame, recipes: Sequence[Recipe]) -> list[PreparedPanel]:
-    """Make the training table of each recipe. The targets pass through and are never filled.
+    """Make the training table of each recipe. The targets pass through and are not filled.
 
     Recipes with the same ``fill`` share one interpolation, of only the columns that are used.
     """
@@ -113,10 +113,33 @@ def prepare(history: DataFrame, recipes: Sequence[Recipe]) -> list[PreparedPanel
         fill: materialize(fill_gaps(narrow, ASSEMBLED, dict.fromkeys(used, fill)))
         for fill in {recipe.fill for recipe in recipes}
     }
-    return concurrently(
-        spark,
-        [partial(_derive, filled[own.fill], own, names) for own, names in zip(recipes, inputs)],
-    )
+
+    def finish(recipe: Recipe, own_inputs: Sequence[str]) -> PreparedPanel:
+        rows = pick(filled[recipe.fill], [*_CARRIED, *own_inputs])
+        preparation = learn_preparation(rows, recipe, own_inputs)
+        table = pick(preparation.transform(rows), [*_CARRIED, *preparation.features])
+        return PreparedPanel(recipe, table, preparation)
+
+    return concurrently(spark, [partial(finish, *pair) for pair in zip(recipes, inputs)])
+
+
+def learn_preparation(rows: DataFrame, recipe: Recipe, inputs: Sequence[str]) -> Preparation:
+    """Learn from interpolated rows how to impute and scale ``inputs`` into a recipe's features."""
+    steps = [CentreImputer(inputs, recipe.imputation).fit(rows), Shares(recipe.shares)]
+    wanted = inputs if recipe.scaled is None else recipe.scaled
+    scaled = [name for name in wanted if name in (*inputs, *recipe.share_names)]
+    scaler = Standardizer(scaled) if recipe.standardize else RangeScaler(scaled)
+    features = list(recipe.selected or dict.fromkeys([*scaled, *recipe.share_names]))
+    return Preparation(inputs, features, [*steps, scaler.fit(apply_all(steps, rows))])
+
+
+def with_filled_targets(history: DataFrame) -> DataFrame:
+    """Interpolate and mean-fill the targets, so that rows with withheld figures train as well.
+
+    The made-up labels come from rows on both sides of the split, which flatters every error.
+    """
+    interpolated = fill_gaps(history, ASSEMBLED, dict.fromkeys(CARE_TARGETS, Fill()))
+    return CentreImputer(CARE_TARGETS).fit(interpolated).transform(interpolated)
 
 
 def history_for(spark: SparkSession, data_dir: str, recipe: Recipe) -> Snapshot:
@@ -151,15 +174,3 @@ def _usable_inputs(history: DataFrame, recipe: Recipe) -> list[str]:
             f"The recipe needs columns that are too sparse or not measures: {', '.join(unusable)}"
         )
     return usable
-
-
-def _derive(filled: DataFrame, recipe: Recipe, inputs: Sequence[str]) -> PreparedPanel:
-    own = pick(filled, [*_CARRIED, *inputs])
-    steps = [CentreImputer(inputs, recipe.imputation).fit(own), Shares(recipe.shares)]
-    unscaled = apply_all(steps, own)
-    wanted = inputs if recipe.scaled is None else recipe.scaled
-    scaled = [name for name in wanted if name in (*inputs, *recipe.share_names)]
-    scaling = (Standardizer if recipe.standardize else RangeScaler)(scaled).fit(unscaled)
-    features = list(recipe.selected or dict.fromkeys([*scaled, *recipe.share_names]))
-    table = pick(scaling.transform(unscaled), [*_CARRIED, *features])
-    return PreparedPanel(recipe, table, Preparation(inputs, features, [*steps, scaling]))

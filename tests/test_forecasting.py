@@ -217,6 +217,19 @@ def test_separate_runs_equal_one_run_that_saves_nothing(spark, data_dir, rows, s
     assert_same_rows(resumed, expected_forecast(data_dir, model, alpha))
 
 
+def test_targets_are_filled_and_ranges_relearned_only_on_request(store, data_dir):
+    settings = {"recipe": Recipe(scaled=["aantalinwoners"]), "grid": RIDGE_GRID}
+    history = run_sql(HISTORY_PANEL, data_dir).to_pandas()
+    for note, wanted in (("plain", False), ("refitted", True)):
+        result = forecasting.run(
+            store, data_dir, note=note, fill_targets=wanted, refit=wanted, **settings
+        )
+        labelled = len(history) if wanted else history.clientenper1000inwoners.count()
+        sizes = store.load_latest(stages.PREPARED_FUTURE).table.toPandas().aantalinwoners
+        assert result.search.examples.count == labelled
+        assert (sizes.max() == 1) == wanted
+
+
 def test_a_whole_run_logs_each_stage_and_can_be_repeated_from_its_files(spark, store, caplog):
     first = forecasting.train_and_forecast(spark, sample_dir("sf0.001"), store)
     log = {entry.snapshot_name: entry for entry in store.run_log().collect()}
