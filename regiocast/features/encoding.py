@@ -25,6 +25,7 @@ from regiocast.runtime import materialize, small_table
 
 MISSING = "Missing"
 MAX_DENSE_INDICATORS = 10_000
+MAX_BROADCAST_CATEGORIES = 100_000
 
 
 @dataclass(eq=False)
@@ -42,7 +43,9 @@ class CategoryNumbers(Stage, Transformer):
         others = [name for name in table.columns if name not in self.sizes]
         cells = _category_cells(table, list(self.sizes), others)
         sizes = F.create_map(*[F.lit(part) for entry in self.sizes.items() for part in entry])
-        return attach(cells, self.categories, ["column_name", "category"]).select(
+        are_few = sum(self.sizes.values()) <= MAX_BROADCAST_CATEGORIES
+        categories = F.broadcast(self.categories) if are_few else self.categories
+        return attach(cells, categories, ["column_name", "category"]).select(
             *quote_all(cells.columns),
             "category_no",
             sizes[F.col("column_name")].cast("bigint").alias("n_categories"),

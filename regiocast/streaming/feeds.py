@@ -30,7 +30,7 @@ from regiocast.sources.incremental import BatchTable, KeyedTable, TotalsTable
 from regiocast.sources.pages import SKIPPED_STATUSES, page_records, parse_pages, skipped_pages
 from regiocast.sources.store import RunStore, store_or_new
 from regiocast.sources.tables import read_table
-from regiocast.streaming.inbox import Inbox
+from regiocast.streaming.inbox import Inbox, first_arrivals
 from regiocast.vocabulary import (
     INHABITANTS,
     MEASURES,
@@ -60,7 +60,7 @@ def follow_care_use(inbox: Inbox, store: RunStore) -> DataFrame:
 
 def follow_pages(inbox: Inbox, store: RunStore) -> DataFrame:
     """Append the records of each page once, note skipped pages, and total the loads per year."""
-    parsed = parse_pages(inbox.stream().dropDuplicates(["page_id"]), HOUSING_LAYOUT.renames)
+    parsed = parse_pages(first_arrivals(inbox.stream(), "page_id"), HOUSING_LAYOUT.renames)
     records = BatchTable(store.folder("page_records"), page_records(parsed, HOUSING_LAYOUT).schema)
     skipped = BatchTable(store.folder("skipped_pages"), skipped_pages(parsed).schema)
     loads = TotalsTable(store.folder("page_loads"), _page_loads(parsed).schema, YEAR, _add_up_loads)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from regiocast.operators.columns import nan_to_null
@@ -68,3 +70,17 @@ class Inbox:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Let through one row per value of the integer column ``key``, however late copies come.
+
+    A stream's ``dropDuplicates`` shuffles every copy to the one task that remembers its key, so
+    each task first drops the copies that it can see itself.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])

@@ -63,7 +63,9 @@ def test_standardising_counts_filled_cells_and_keeps_constants_at_zero(spark):
     assert set(scaled.select("constant", "empty").collect()) == {(0.0, 0.0)}
 
 
-def test_unknown_categories_set_no_indicator(spark, tmp_path):
+@pytest.mark.parametrize("max_broadcast", [100, 0])
+def test_unknown_categories_set_no_indicator(spark, tmp_path, monkeypatch, max_broadcast):
+    monkeypatch.setattr("regiocast.features.encoding.MAX_BROADCAST_CATEGORIES", max_broadcast)
     schema = "id int, kind string, x double"
     past = small_table(spark, [(1, "b ", 1.0), (2, "Z", 3.0)], schema)
     later = small_table(spark, [(3, " b", None), (4, "B", 3.0), (5, None, 5.0)], schema)

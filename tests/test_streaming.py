@@ -66,7 +66,7 @@ def test_a_page_counts_once_however_late_it_comes_again(deliver, store):
 
     # Made-up pages; the second is broken on purpose.
     first = [page(1, '{"value":[{"Woningvoorraad_3":5},{}]}'), page(2, "<html>")]
-    deliver(feeds.follow_pages, "source_pages", first)
+    deliver(feeds.follow_pages, "source_pages", first * 50)
     deliver(feeds.follow_pages, "source_pages", first)
     loads = deliver(feeds.follow_pages, "source_pages", [page(3, '{"value":[]}'), *first])
 
