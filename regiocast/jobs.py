@@ -51,6 +51,7 @@ _ALL = (
     training.rank_panel_features,
     districts.build_district_half_years,
     districts.prepare_district_shares,
+    districts.train_district_models,
     districts.district_map_table,
     districts.slice_by_keys,
     districts.neighbourhood_rollup,

@@ -263,6 +263,11 @@ class MLlibRegressor(Candidate):
         return VectorModel.train(own_copy, labelled_vectors(examples), examples.features)
 
 
+def reads_rows(grid: Sequence[Candidate]) -> bool:
+    """Whether any of the candidates goes through the rows themselves."""
+    return any(candidate.reads_rows for candidate in grid)
+
+
 def _errors_per_size(
     model: NeighbourModel | ForestModel, sizes: Sequence[int], fitted: Examples, held_out: Examples
 ) -> list[Errors]:

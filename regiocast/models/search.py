@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Sequence
@@ -11,11 +12,17 @@ from itertools import product
 from statistics import fmean
 
 from pyspark.ml import Transformer
+from pyspark.sql import DataFrame
 
 from regiocast.models.candidates import Candidate, Errors
 from regiocast.models.components import Rotation
 from regiocast.models.examples import Examples
-from regiocast.runtime import concurrently
+from regiocast.runtime import concurrently, small_table
+
+_SCORES = (
+    "family string, param double, trees int, cv_rmse double, is_best boolean, test_rmse double"
+)
+_FOLD_SCORES = "family string, parameters string, fold int, fitted_mse double, held_out_mse double"
 
 
 @dataclass(frozen=True)
@@ -49,6 +56,30 @@ class SearchResult:
     model: Transformer
     test_rmse: float | None
 
+    def as_table(self) -> DataFrame:
+        """One row per candidate with its validation error; only the best has a test error."""
+        rows = [
+            (
+                score.candidate.family,
+                score.candidate.strength,
+                score.candidate.parameters.get("trees", 0),
+                score.cv_rmse,
+                score is self.best,
+                self.test_rmse if score is self.best else None,
+            )
+            for score in self.scores
+        ]
+        return small_table(self.examples.spark, rows, _SCORES)
+
+    def fold_table(self) -> DataFrame:
+        """One row per candidate and left-out fold, with both mean squared errors."""
+        rows = [
+            (score.candidate.family, json.dumps(score.candidate.parameters), fold, *errors)
+            for score in self.scores
+            for fold, errors in score.folds.items()
+        ]
+        return small_table(self.examples.spark, rows, _FOLD_SCORES)
+
 
 @dataclass(frozen=True)
 class FoldFit:

@@ -14,6 +14,7 @@ from regiocast.models.candidates import Candidate
 from regiocast.models.components import Rotation
 from regiocast.models.search import SearchResult
 from regiocast.operators.columns import require_columns
+from regiocast.sources.store import RunStore
 
 
 @dataclass(eq=False)
@@ -50,6 +51,15 @@ class TrainedModel(Stage, Transformer):
         return self.regressor.transform(self.preparation.transform(table))
 
 
+def save_winner(
+    store: RunStore, stage: str, result: SearchResult, preparation: Preparation, input_name: str
+) -> TrainedModel:
+    """Save the refitted winner of a search with its preparation, and log it."""
+    model = TrainedModel.of(result.best.candidate, preparation, result.model)
+    store.save_model(stage, model, log_entry(result, input_name))
+    return model
+
+
 def log_entry(result: SearchResult, input_name: str) -> dict[str, object]:
     """The row of the model log for the winner of a search."""
     examples, winner = result.examples, result.best.candidate

@@ -7,12 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiocast.features.scaling import RangeScaler, Shares
+from regiocast.features.scaling import RangeScaler, Shares, Standardizer
 from regiocast.functions.periods import half_year_number
 from regiocast.functions.regions import DISTRICT, NEIGHBOURHOOD
 from regiocast.functions.text import strip
+from regiocast.models.candidates import Candidate, reads_rows
+from regiocast.models.examples import Examples
+from regiocast.models.grids import LINEAR_GRID, SEARCH_FOLDS
+from regiocast.models.search import search
+from regiocast.models.split import Split
+from regiocast.models.trained import Preparation, save_winner
 from regiocast.operators.columns import pick, require_columns
-from regiocast.operators.filters import newest_per_key, subtable
+from regiocast.operators.filters import complete_rows, newest_per_key, subtable
 from regiocast.operators.joins import attach, having_keys
 from regiocast.operators.reshape import sum_by
 from regiocast.plans import stages
@@ -39,6 +45,7 @@ from regiocast.vocabulary import (
 )
 
 HALF_YEAR_KEYS = (*ASSEMBLED.keys, "periodennum")
+CLIENT_SHARE = "percentageclienten"
 
 
 def assemble_districts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +93,30 @@ def prepare_district_shares(
     return save_district_shares(store).table
 
 
+def train_district_models(
+    spark: SparkSession,
+    data_dir: str,
+    store: RunStore | None = None,
+    grid: Sequence[Candidate] = LINEAR_GRID,
+) -> DataFrame:
+    """Search models of the districts' share of clients on the prepared table; save the best.
+
+    Both halves of a year have the same features, so they stay together in the split.
+    """
+    store = store_or_new(spark, store)
+    build_district_half_years(spark, data_dir, store)
+    prepared, features = save_district_shares(store), [*COUNTS, *RATES]
+    rows = Split().assign(complete_rows(prepared.table, [CLIENT_SHARE]), ASSEMBLED.keys)
+    scaling = Standardizer(features).fit(rows.where(~F.col("is_test")))
+    examples = Examples.of(
+        scaling.transform(rows), HALF_YEAR_KEYS, features, CLIENT_SHARE, reread=reads_rows(grid)
+    )
+    result = search(examples.in_folds(SEARCH_FOLDS), grid)
+    preparation = Preparation(features, features, [scaling])
+    save_winner(store, stages.DISTRICT_MODEL, result, preparation, prepared.name)
+    return result.as_table()
+
+
 def district_map_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district outline with the share of inhabitants who get household help, per half-year."""
     outlines = read_table(spark, data_dir, "boundaries").withColumnRenamed("wk_code", REGION_CODE)
@@ -112,4 +143,4 @@ def neighbourhood_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _client_share() -> Column:
-    return F.try_divide("clienten", INHABITANTS).alias("percentageclienten")
+    return F.try_divide("clienten", INHABITANTS).alias(CLIENT_SHARE)

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regiocast.functions.numbers import whole_number
-from regiocast.models.candidates import BoostedTrees, Candidate, LeastSquares, Neighbours
+from regiocast.models.candidates import (
+    BoostedTrees,
+    Candidate,
+    LeastSquares,
+    Neighbours,
+    reads_rows,
+)
 from regiocast.models.grids import (
     FOREST_FOLDS,
     FOREST_GRID,
@@ -20,7 +26,7 @@ from regiocast.models.grids import (
 from regiocast.models.knn import NEIGHBOUR_LABEL
 from regiocast.models.linear import PREDICTION
 from regiocast.models.search import SearchResult, fit_per_fold, most_conservative, search
-from regiocast.models.trained import TrainedModel, log_entry
+from regiocast.models.trained import TrainedModel, log_entry, save_winner
 from regiocast.plans import stages
 from regiocast.plans.regional_features import RegionalTable
 from regiocast.runtime import small_table
@@ -34,11 +40,9 @@ def train_regional_model(
 ) -> SearchResult:
     """Search ``grid`` on the regional table; save and log the winner with its preparation."""
     table = RegionalTable.read(store.spark, data_dir)
-    examples = table.examples(reread=any(candidate.reads_rows for candidate in grid))
-    result = search(examples.in_folds(SEARCH_FOLDS), grid)
-    model = TrainedModel.of(result.best.candidate, table.preparation, result.model)
-    entry = log_entry(result, table_path(data_dir, "key_figures"))
-    store.save_model(stages.REGIONAL_MODEL, model, entry)
+    result = search(table.examples(reread=reads_rows(grid)).in_folds(SEARCH_FOLDS), grid)
+    source = table_path(data_dir, "key_figures")
+    save_winner(store, stages.REGIONAL_MODEL, result, table.preparation, source)
     return result
 
 

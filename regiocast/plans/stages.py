@@ -13,5 +13,6 @@ FORECAST = "df_predict_"
 DISTRICT_HISTORY = "df_district_history_"
 DISTRICTS = "df_district_half_years_"
 DISTRICT_SHARES = "df_district_shares_"
+DISTRICT_MODEL = "district_model_"
 FOLD_MODEL = "fold_model_"
 REGIONAL_MODEL = "regional_model_"

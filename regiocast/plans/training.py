@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
@@ -19,6 +18,7 @@ from regiocast.models.candidates import (
     LeastSquares,
     Neighbours,
     Ridge,
+    reads_rows,
 )
 from regiocast.models.examples import Examples
 from regiocast.models.grids import (
@@ -39,7 +39,7 @@ from regiocast.models.selection import (
     rank_features,
 )
 from regiocast.models.split import Split
-from regiocast.models.trained import TrainedModel, log_entry
+from regiocast.models.trained import TrainedModel, save_winner
 from regiocast.operators.filters import complete_rows
 from regiocast.operators.joins import having_keys
 from regiocast.plans import stages
@@ -92,9 +92,9 @@ def train(
     snapshot = store.save(stages.PREPARED, prepared.table, prepared.recipe, [history])
     table = snapshot.table if only_keys is None else having_keys(snapshot.table, only_keys)
     result = search(_examples(replace(prepared, table=table), grid).in_folds(SEARCH_FOLDS), grid)
-    store.save(stages.FOLD_SCORES, _fold_scores(result), {"folds": SEARCH_FOLDS}, [snapshot])
-    model = TrainedModel.of(result.best.candidate, prepared.preparation, result.model)
-    store.save_model(stages.BEST_MODEL, model, log_entry(result, snapshot.name))
+    fold_scores = result.fold_table().coalesce(1)
+    store.save(stages.FOLD_SCORES, fold_scores, {"folds": SEARCH_FOLDS}, [snapshot])
+    model = save_winner(store, stages.BEST_MODEL, result, prepared.preparation, snapshot.name)
     return result, model
 
 
@@ -110,19 +110,7 @@ def train_models(
     history = history_for(spark, data_dir, recipe)
     [prepared] = prepare(history.table, [recipe])
     result, _ = train(store, history, prepared, grid)
-    rows = [
-        (
-            score.candidate.family,
-            score.candidate.strength,
-            score.candidate.parameters.get("trees", 0),
-            score.cv_rmse,
-            score is result.best,
-            result.test_rmse if score is result.best else None,
-        )
-        for score in result.scores
-    ]
-    schema = "family string, param double, trees int, cv_rmse double, is_best boolean"
-    return small_table(spark, rows, f"{schema}, test_rmse double")
+    return result.as_table()
 
 
 def compare_feature_sets(
@@ -250,18 +238,7 @@ def _prepare_from_sources(spark: SparkSession, data_dir: str, recipe: Recipe) ->
 
 def _examples(prepared: PreparedPanel, grid: Sequence[Candidate]) -> Examples:
     rows, features = labelled_rows(prepared), prepared.preparation.features
-    reread = any(candidate.reads_rows for candidate in grid)
-    return Examples.of(rows, ASSEMBLED.keys, features, CARE_LABEL, reread=reread)
-
-
-def _fold_scores(result: SearchResult) -> DataFrame:
-    rows = [
-        (score.candidate.family, json.dumps(score.candidate.parameters), fold, *errors)
-        for score in result.scores
-        for fold, errors in score.folds.items()
-    ]
-    schema = "family string, parameters string, fold int, fitted_mse double, held_out_mse double"
-    return small_table(result.examples.spark, rows, schema).coalesce(1)
+    return Examples.of(rows, ASSEMBLED.keys, features, CARE_LABEL, reread=reads_rows(grid))
 
 
 def _check_saved(store: RunStore, name: str | None, original: FoldFit, test: Examples) -> None:

@@ -80,6 +80,10 @@ def regional_rows(data_dir):
 def municipal_rows(data_dir, split_keys=("codering_regio", "jaar")):
     features, label = list(DEFAULT_RECIPE.selected), "clientenper1000inwoners"
     frame = run_sql(PREPARED_FEATURES, data_dir).to_pandas().dropna(subset=[label, *features])
+    return split_rows(frame, features, label, split_keys)
+
+
+def split_rows(frame, features, label, split_keys):
     frame = frame.sort_values(["codering_regio", "jaar"])
 
     def draws(seed):

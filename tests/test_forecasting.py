@@ -12,11 +12,13 @@ from regiocast.models.grids import RIDGE_GRID
 from regiocast.models.trained import Preparation
 from regiocast.operators.columns import MissingColumnsError
 from regiocast.operators.fill import Fill
-from regiocast.plans import forecasting, stages, training
+from regiocast.plans import districts, forecasting, stages, training
+from regiocast.plans.districts_sql import DISTRICT_SHARES
 from regiocast.plans.history_sql import HISTORY_MEASURES, HISTORY_PANEL
 from regiocast.plans.preparation import DEFAULT_RECIPE, Recipe, prepare, prepare_features
 from regiocast.plans.preparation_sql import FUTURE_FEATURES
 from regiocast.runtime import small_table
+from regiocast.vocabulary import COUNTS, RATES
 from tests.brute_force import (
     PENALTIES,
     Rows,
@@ -26,6 +28,7 @@ from tests.brute_force import (
     nearest,
     ridge,
     source_rows,
+    split_rows,
 )
 from tests.support import assert_same_rows, column_values, run_sql, sample_dir, write_sources
 
@@ -165,6 +168,22 @@ def test_feature_sets(spark, data_dir, rows, store):
     assert len(store.snapshot_names(stages.PREPARED)) == store.model_log().count() == 4
 
 
+def test_district_models(spark, data_dir, store):
+    features, label = [*COUNTS, *RATES], "percentageclienten"
+    frame = run_sql(DISTRICT_SHARES, data_dir).to_pandas().dropna(subset=label)
+    own = split_rows(frame, features, label, KEYS)
+    centred = (own.frame[features] - own.training.frame[features].mean()).fillna(0)
+    own.frame[features] = centred / centred[~own.frame.is_test].std(ddof=0)
+    model, best = best_ridge(own)
+    expected = []
+    for alpha in PENALTIES:
+        cv_rmse, _ = own.validate(partial(ridge, alpha=alpha), 5)
+        test_rmse = own.test.rmse(model) if alpha == best else None
+        expected.append(("ridge", alpha, 0, cv_rmse, alpha == best, test_rmse))
+    assert_same_rows(districts.train_district_models(spark, data_dir, store, RIDGE_GRID), expected)
+    assert store.model_log().first().y_value == label
+
+
 def test_the_leaderboard(spark, data_dir, rows, store):
     def on_components(fit, fitted):
         centre, scale = fitted.x.mean(0), fitted.x.std(0)
