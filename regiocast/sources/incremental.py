@@ -133,7 +133,7 @@ class TotalsTable(_MergedTable):
     add_up: Callable[[DataFrame], DataFrame]
 
     def append(self, subtotals: DataFrame, batch_no: int) -> None:
-        """Add a batch to the totals, unless an earlier attempt already did."""
+        """Add the next batch to the totals, unless an earlier attempt already did."""
         if not self._commit(batch_no).exists():
             self._merge(subtotals, batch_no)
 

@@ -153,6 +153,10 @@ class RunStore:
             self._append("model_log", target.name, moment, {"output_name": target.name, **report})
         return target.name
 
+    def model_names(self, containing: str = "") -> list[str]:
+        """The names of the complete models that contain a text, in order."""
+        return [found.name for found in self._named("models", containing) if found.is_complete()]
+
     def load_model(self, containing: str, kind: type[Loadable]) -> Loadable:
         """Load the last complete model, by name, of those whose name contains a text."""
         return kind.read().session(self.spark).load(self._latest("models", containing).path)

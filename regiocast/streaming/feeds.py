@@ -4,7 +4,8 @@ Each ``follow_`` function takes what is new in an inbox into a store, and return
 then is. Neither arrival order, batch sizes nor restarts change the outcome. No row is too late to
 count, so there are no watermarks.
 
-Each ``stream_`` function fills a store from a whole source table in the same way.
+Each ``stream_`` function fills a store from a whole source table in the same way, and
+goes on where it stopped when it is called with that store again.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from regiocast.models.linear import PREDICTION
 from regiocast.operators.joins import attach
 from regiocast.operators.profile import missing_counts
 from regiocast.operators.reshape import sum_by
+from regiocast.plans import stages
 from regiocast.plans.care import coded_figures, current_figures
 from regiocast.plans.households import POSTCODE_YEAR, postcode_figures, postcode_links
 from regiocast.plans.ingest import HOUSING_LAYOUT
@@ -142,31 +144,33 @@ def stream_care_use_upsert(
     spark: SparkSession, data_dir: str, store: RunStore | None = None
 ) -> DataFrame:
     """Keep the current care figures up to date as new, revised, late and repeated ones arrive."""
-    return follow_care_use(Inbox.backfill(spark, data_dir, "care_use"), store_or_new(spark, store))
+    store = store_or_new(spark, store)
+    return follow_care_use(Inbox.backfill(store, data_dir, "care_use"), store)
 
 
 def stream_page_ingest(
     spark: SparkSession, data_dir: str, store: RunStore | None = None
 ) -> DataFrame:
     """Ingest source pages as they land, each exactly once, and keep load totals per year."""
-    return follow_pages(Inbox.backfill(spark, data_dir, "source_pages"), store_or_new(spark, store))
+    store = store_or_new(spark, store)
+    return follow_pages(Inbox.backfill(store, data_dir, "source_pages"), store)
 
 
 def stream_household_totals(
     spark: SparkSession, data_dir: str, store: RunStore | None = None
 ) -> DataFrame:
     """Keep municipal household totals current as postcode figures arrive."""
-    inbox = Inbox.backfill(spark, data_dir, "households")
+    store = store_or_new(spark, store)
     key_figures = read_table(spark, data_dir, "key_figures")
-    return follow_households(inbox, store_or_new(spark, store), key_figures)
+    return follow_households(Inbox.backfill(store, data_dir, "households"), store, key_figures)
 
 
 def stream_missing_profile(
     spark: SparkSession, data_dir: str, store: RunStore | None = None
 ) -> DataFrame:
     """Watch the gaps of every measure while key figures arrive, and flag the sparse ones."""
-    inbox = Inbox.backfill(spark, data_dir, "key_figures")
-    return follow_missing_values(inbox, store_or_new(spark, store))
+    store = store_or_new(spark, store)
+    return follow_missing_values(Inbox.backfill(store, data_dir, "key_figures"), store)
 
 
 def stream_score_regions(
@@ -174,8 +178,9 @@ def stream_score_regions(
 ) -> DataFrame:
     """Save a model, then keep expected clients per municipality current as key figures arrive."""
     store = store_or_new(spark, store)
-    train_regional_model(store, data_dir)
-    return follow_scores(Inbox.backfill(spark, data_dir, "key_figures"), store)
+    if not store.model_names(stages.REGIONAL_MODEL):
+        train_regional_model(store, data_dir)
+    return follow_scores(Inbox.backfill(store, data_dir, "key_figures"), store)
 
 
 def _page_loads(parsed: DataFrame) -> DataFrame:

@@ -8,11 +8,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from regiocast.operators.columns import nan_to_null
-from regiocast.runtime import new_folder
 from regiocast.sources.files import Location
+from regiocast.sources.store import RunStore
 from regiocast.sources.tables import read_table, table_path, table_schema
 
 # Spark ignores files that are a week older than the newest one. Here no file is too late.
@@ -35,17 +35,21 @@ class Inbox:
     poll: str | None = None
 
     @classmethod
-    def backfill(cls, spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> Inbox:
-        """An inbox with all rows of a stored table, unchanged, in at least so many batches.
+    def backfill(cls, store: RunStore, data_dir: str, table: str, batches: int = 3) -> Inbox:
+        """An inbox with all rows of a source table, unchanged, in at least so many batches.
 
-        A folder with enough files serves as it is; any other table is copied into smaller files.
+        A folder with enough files serves as it is. Any other table is copied into smaller files
+        in the store, only once, so that a restart finds the files that it has already taken.
         """
-        rows = read_table(spark, data_dir, table, keep_nan=True)
-        folder, files = Location(spark, table_path(data_dir, table)), len(rows.inputFiles())
+        rows = read_table(store.spark, data_dir, table, keep_nan=True)
+        folder, files = Location(store.spark, table_path(data_dir, table)), len(rows.inputFiles())
         if files < batches:
-            folder = Location(spark, new_folder(spark, f"inbox-{table}"))
-            rows_per_file = math.ceil(rows.count() / batches)
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
+            folder = store.folder("inboxes") / table
+            if not folder.exists():
+                draft = store.folder("drafts").unique_child()
+                rows_per_file = math.ceil(rows.count() / batches)
+                rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft.path)
+                draft.publish_as(folder)
             files = len(folder.children())
         return cls(folder, table, min(max(files // batches, 1), cls.files_per_batch))
 

@@ -122,11 +122,11 @@ def test_a_polling_feed_takes_files_until_it_is_stopped(spark, store, tmp_path):
     assert_same_rows(feed.result().select("jaar").distinct(), [(2018,), (2019,)])
 
 
-def test_a_table_of_many_files_is_followed_where_it_lies(spark, tmp_path):
+def test_a_table_of_many_files_is_followed_where_it_lies(spark, store, tmp_path):
     table = tmp_path / "key_figures.parquet"
     for number in range(6):
         write_rows(table / f"{number}.parquet", "key_figures", [{"jaar": 2019}])
-    inbox = Inbox.backfill(spark, str(tmp_path), "key_figures")
+    inbox = Inbox.backfill(store, str(tmp_path), "key_figures")
     assert (inbox.folder.path, inbox.files_per_batch) == (str(table), 2)
     assert feeds.stream_missing_profile(spark, str(tmp_path)).first().n_rows == 6
 
@@ -139,6 +139,14 @@ def test_a_table_in_folders_per_year_keeps_its_years(spark, tmp_path):
     assert_same_rows(profile.select("jaar", "n_rows").distinct(), sizes)
 
 
+@pytest.mark.parametrize(
+    "job", [feeds.stream_household_totals, feeds.stream_missing_profile, feeds.stream_score_regions]
+)
+def test_filling_a_store_again_doubles_nothing(spark, store, job):
+    first = job(spark, sample_dir("sf0.001"), store).toArrow()
+    assert_same_rows(job(spark, sample_dir("sf0.001"), store), first)
+
+
 def test_page_totals_of_the_sample(spark):
     data_dir, loads = sample_dir("odd"), defaultdict(list)
     for page, status, _, _, records in brute_force.read_pages(data_dir):
