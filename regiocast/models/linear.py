@@ -21,7 +21,7 @@ PREDICTION = "prediction"
 
 # Standardised features have no real spread in a direction with less variance than this.
 FLAT_DIRECTION = 1e-11
-_LASSO_TOLERANCE = 1e-10
+_LASSO_TOLERANCE = 1e-11
 _LASSO_STEPS_PER_FEATURE = 200
 
 
@@ -84,11 +84,11 @@ def lasso_weights(rows: Moments, alpha: float, start: np.ndarray | None = None)
     """
     varying, scale, correlation, pull = _standardized(rows)
     cost = alpha / scale
-    tolerance = _LASSO_TOLERANCE * max(rows.deviation[-1], np.finfo(float).tiny)
     beta = np.zeros(len(scale)) if start is None else start[varying] * scale
 
     for _ in range(_LASSO_STEPS_PER_FEATURE * (len(beta) + 1)):
         slope = pull - correlation @ beta
+        tolerance = _LASSO_TOLERANCE * (rows.deviation[-1] + np.abs(beta).sum())
         signs = np.sign(beta)
         if np.all(np.abs(slope - cost * signs)[beta != 0] <= tolerance):
             gain = np.where(beta == 0, np.abs(slope) - cost, 0.0)

@@ -1,4 +1,4 @@
-"""The prefix under which each stage saves its result. No prefix contains another."""
+"""The prefixes of the results that later runs look for. No prefix contains another."""
 
 HISTORY = "df_get_data_history_"
 FORECAST_INPUTS = "df_get_data_predict_"
