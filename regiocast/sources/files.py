@@ -11,7 +11,7 @@ COMPLETE_MARKER = "_SUCCESS"
 
 
 class Location:
-    """A path on a Hadoop file system. Nothing here overwrites or removes a file."""
+    """A path on a Hadoop file system. Nothing here overwrites or removes what was there."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -52,6 +52,14 @@ class Location:
         system, path = self._resolve()
         return system.getContentSummary(path).getLength()
 
+    def make_temporary(self) -> None:
+        """Create this folder, which must be new, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(f"{self.path} already exists")
+        system, path = self._resolve()
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+
     def is_complete(self) -> bool:
         return (self / COMPLETE_MARKER).exists()
 
