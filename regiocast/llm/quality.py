@@ -5,12 +5,12 @@ Only built-in Spark functions run here.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regiocast.llm.expressions import let
 from regiocast.llm.tables import document_texts, stored
 
 _SPACE = r"[\x20\x09-\x0D]+"
@@ -83,7 +83,7 @@ def _boilerplate(texts: DataFrame, limits: QualityLimits) -> DataFrame:
         "doc_id", "host", F.xxhash64("text").alias("copy"), F.split("text", "\n").alias("lines")
     ).select("doc_id", "host", "copy", F.posexplode("lines").alias("number", "line"))
     normal = _words(F.regexp_replace(F.lower("line"), "[0-9]+", "0"))
-    summary = _let(normal, lambda words: F.array(_fields(line=F.xxhash64(words), n=F.size(words))))
+    summary = let(normal, lambda words: F.array(_fields(line=F.xxhash64(words), n=F.size(words))))
     lines = numbered.select("doc_id", "host", "copy", "number", F.inline(summary)).where("n > 0")
     lines = stored(lines, "quality-lines")
 
@@ -104,13 +104,13 @@ def _boilerplate(texts: DataFrame, limits: QualityLimits) -> DataFrame:
 
 def _measures(text: Column) -> Column:
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return _let(
+    return let(
         _words(text),
         lambda words: _fields(
             n_words=F.size(words),
             word_chars=F.length(F.array_join(words, "")),
             n_symbols=F.regexp_count(text, F.lit(_SYMBOL)),
-            n_dup_lines=_let(worded_lines, _surplus),
+            n_dup_lines=let(worded_lines, _surplus),
             n_repeat_words=_repeated_words(words),
         ),
     )
@@ -138,10 +138,10 @@ def _repeated_words(words: Column) -> Column:
         )
         return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
 
-    exact = _let(_let(F.sort_array(F.transform(starts, window)), repeated_starts), covered)
+    exact = let(let(F.sort_array(F.transform(starts, window)), repeated_starts), covered)
     return (
         F.when(F.size(words) <= _REPEAT_WINDOW, 0)
-        .when(_let(hashes, _surplus) == 0, 0)
+        .when(let(hashes, _surplus) == 0, 0)
         .otherwise(exact)
     )
 
@@ -151,7 +151,7 @@ def _without_lines(text: Column, numbers: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.concat_ws("\n", F.transform(staying, lambda number: F.get(lines, number)))
 
-    return _let(F.split(text, "\n"), others)
+    return let(F.split(text, "\n"), others)
 
 
 def _words(text: Column) -> Column:
@@ -164,8 +164,3 @@ def _surplus(values: Column) -> Column:
 
 def _fields(**counts: Column) -> Column:
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once for ``body``; written into a lambda it would run for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
