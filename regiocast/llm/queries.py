@@ -6,11 +6,21 @@ and ``benchmark`` as Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiocast.llm.archives import archive_pages, base32_sha1, restore_pages
+from regiocast.llm.decontamination import find_contamination
+from regiocast.llm.extraction import extract_main_text
+from regiocast.llm.jaccard import Similarity, jaccard_components
+from regiocast.llm.language import fit_language_model
+from regiocast.llm.licenses import scan_licenses
+from regiocast.llm.packing import pack_best_fit
 from regiocast.llm.quality import apply_quality_rules
 from regiocast.llm.repeats import remove_repeats
+from regiocast.llm.tokens import token_pieces, tokenizer_path
+from regiocast.llm.toxicity import fit_toxicity_model
+from regiocast.runtime import scratch_folder
 from regiocast.sources.tables import table_path
 
 
@@ -33,3 +43,81 @@ def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality measures, its boilerplate and whether it stays."""
     return apply_quality_rules(read_corpus(spark, sf_dir, "documents")).drop("text")
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies among sequences of 2048 tokens."""
+    pieces = token_pieces(read_corpus(spark, sf_dir, "documents"), tokenizer_path(), 2048)
+    return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), 2048)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, from a model that never saw the labels of a fifth of them."""
+    documents, held_out = read_corpus(spark, sf_dir, "documents"), _in_fold(0, of=5)
+    model = fit_toxicity_model(documents, read_corpus(spark, sf_dir, "labels").where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "threshold",
+        "flagged",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The groups of documents whose sets of three-word shingles agree to 90%."""
+    documents = read_corpus(spark, sf_dir, "documents")
+    return jaccard_components(documents, Similarity(words=3, percent=90))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page as it reads back from WARC archives that store equal payloads once."""
+    folder, payload = scratch_folder(spark, "archives"), F.col("payload")
+    archive_pages(read_corpus(spark, sf_dir, "pages"), folder, min_shared_bytes=0)
+    size = F.length(payload).cast("long").alias("payload_bytes")
+    pages = restore_pages(spark, folder, size, base32_sha1(payload).alias("payload_digest"))
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds a verbatim or edited copy of a benchmark item."""
+    documents, items = (read_corpus(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(documents, items)
+
+
+def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every page, without what its site puts around it."""
+    texts = extract_main_text(read_corpus(spark, sf_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses that each document states, and where the three base phrases stand."""
+    found = F.col("detections")
+    base = F.filter(found, lambda detection: detection["base"])
+
+    def labels(detections: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(detections["label"])), ",")
+
+    return scan_licenses(read_corpus(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(found).alias("labels"),
+        F.coalesce(F.array_max(found["confidence"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's language, from a model that never saw a quarter of them."""
+    documents, held_out = read_corpus(spark, sf_dir, "documents"), _in_fold(2, of=4)
+    predicted = fit_language_model(documents.where(~held_out)).predict(documents)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold

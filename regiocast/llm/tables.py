@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regiocast.functions.sql import quote_all
 from regiocast.runtime import scratch_folder, session_settings
 
 # Once a table is written, nothing needs the shuffle files that led to it.
@@ -42,3 +43,28 @@ def stored(table: DataFrame, purpose: str) -> DataFrame:
     with session_settings(spark, _RELEASE_SHUFFLES):
         table.write.parquet(folder, mode="append")
     return spark.read.schema(table.schema).parquet(folder)
+
+
+def with_texts(documents: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``documents`` that have a row in ``texts``, with that ``text`` and its ``n_chars``."""
+    rest = _whole_rows(documents).drop("text")
+    changed = rest.join(texts.select("doc_id", "text"), "doc_id")
+    changed = changed.withColumn("n_chars", F.length("text").cast("long"))
+    return changed.select(quote_all(documents.columns))
+
+
+def without_documents(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The ``documents`` whose id is not in ``dropped``.
+
+    The ids are written out first. Spark then knows their size, and if that allows a broadcast, no
+    text is shuffled.
+    """
+    ids = stored(dropped.select("doc_id").hint("rebalance"), "dropped-ids")
+    others = _whole_rows(documents).join(ids, "doc_id", "left_anti")
+    return others.select(quote_all(documents.columns))
+
+
+def _whole_rows(documents: DataFrame) -> DataFrame:
+    """All columns of the rows that ``document_texts`` reads."""
+    others = quote_all(documents.drop("doc_id", "text").columns)
+    return identified(documents.select("doc_id", "text", *others))
