@@ -63,7 +63,7 @@ def restore_pages(spark: SparkSession, folder: str, *measures: Column) -> DataFr
 
     def records(kind: str, columns: str) -> DataFrame:
         schema = f"page_id long, target_uri string, record_type string, {columns}"
-        found = read_warc(spark, folder, schema).where(F.col("record_type") == kind)
+        found = read_warc(spark, folder, schema, where=F.col("record_type") == kind)
         return found.withColumnRenamed("target_uri", "url")
 
     own = ["page_id", "url", "record_type"]

@@ -18,7 +18,8 @@ from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
 
@@ -54,13 +55,22 @@ _COMPARISONS = {
 }
 
 
-def read_warc(spark: SparkSession, path: str, schema: str = DEFAULT_SCHEMA, **options) -> DataFrame:
-    """The records of one archive, or of all below a folder; an empty folder has none.
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    schema: str = DEFAULT_SCHEMA,
+    where: Column | str = "true",
+    **options,
+) -> DataFrame:
+    """The records ``where`` holds, of one archive or all below a folder; an empty one has none.
 
     Files are packed into partitions of about ``partition_bytes``. An absent header is null.
     """
     register(spark)
-    return spark.read.format(WarcSource.name()).schema(schema).load(path, **options)
+    records = spark.read.format(WarcSource.name()).schema(schema).load(path, **options)
+    # Spark 4.1 keeps one reader per load, with whichever predicates it was given last. No later
+    # filter passes this non-deterministic one, so all uses of the result see the same records.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, **options) -> None:
