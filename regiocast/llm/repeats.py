@@ -23,6 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -185,20 +186,19 @@ def _anchor_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
 
 def _cut_passages(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Join neighbouring segments with one destination, and give each passage its bytes."""
-    for rows in batched(arrays.rows_of(batches, 64), 64):
-        passages = []
-        for doc_id, text, routes in rows:
-            runs: list[list] = []
-            for start, windows, *destination in map(dict.values, routes):
-                if runs and runs[-1][1:] == [start, destination] and start - runs[-1][0] < _STRETCH:
-                    runs[-1][1] += windows
-                else:
-                    runs.append([start, start + windows, destination])
-            passages += [
-                (block, doc_id, start, salted, text[start : stop + length - 1])
-                for start, stop, (block, salted) in runs
-            ]
-        yield arrays.batch_of(passages, _PASSAGE)
+    for batch in arrays.text_slices(batches, 1 << 21):
+        rows = pc.list_parent_indices(batch["routes"]).to_numpy()
+        starts, windows, blocks, salted = map(np.asarray, batch["routes"].flatten().flatten())
+        stops = starts + windows
+        keys = (rows, blocks, salted, starts // _STRETCH)
+        begins = np.any([starts != np.roll(stops, 1), *map(arrays.changes, keys)], axis=0)
+        rows, starts, stops = rows[begins], starts[begins], stops[np.roll(begins, -1)] + length - 1
+
+        texts = batch["text"].to_pylist()
+        places = zip(rows.tolist(), starts.tolist(), stops.tolist())
+        contents = [texts[row][start:stop] for row, start, stop in places]
+        columns = [blocks[begins], batch["doc_id"].take(rows), starts, salted[begins], contents]
+        yield pa.record_batch(columns, schema=_PASSAGE)
 
 
 def _search_blocks(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
