@@ -45,6 +45,7 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     later[by_symbol] = np.where(np.roll(first_of_symbol, -1), size, np.roll(by_symbol, -1))
 
     shared = np.full(size + 1, limit, np.int32)
+    shared[0] = 0
     starts, stops = np.array([0], np.int32), np.array([size], np.int32)
     for length in range(limit):
         widths = stops - starts

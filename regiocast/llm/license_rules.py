@@ -299,7 +299,7 @@ etalab        ouverte       license ouverte
 dl-de         datenlizenz   datenlizenz deutschland
 fal           art           (?:free art license|license art libre)
 opl           publication   open publication license
-open-game     game          open gam(?:e|ing) license
+open-game     game,gaming   open gam(?:e|ing) license
 """
 
 _RESERVATIONS = r"""

@@ -79,6 +79,7 @@ class PageTree:
         self._open = [("body", 0)]
         self._open_counts: Counter[str] = Counter()
         self._text: list[str] = []
+        self._last_titled = 0
 
         first, *parts = _TOKEN.split(html)
         self._text.append(unescape(first))
@@ -134,8 +135,10 @@ class PageTree:
         self._open_counts[tag] += 1
         if tag == "main" or (tag == "h1" and self.nodes[index].in_article):
             # Whatever surrounds the article's title is no menu or form, whatever it is called.
-            for ancestor in self.lineage(index):
-                self.nodes[ancestor].chrome &= self.nodes[ancestor].tag in ("aside", "footer")
+            while index > self._last_titled:
+                node = self.nodes[index]
+                node.chrome, index = node.tag in ("aside", "footer"), node.parent
+            self._last_titled = self._open[-1][1]
 
     def _add_node(self, parent_index: int, tag: str, names: str, hidden: bool) -> int:
         parent, words = self.nodes[parent_index], _LETTERS.findall(_MODIFIER.sub("", names))
