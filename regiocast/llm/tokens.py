@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from itertools import batched, chain, pairwise
+from collections.abc import Callable, Iterator
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
@@ -19,6 +20,9 @@ from regiocast.llm.tables import document_texts
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 600_000
+_CLOSING_MARKS = ".,;:!?"
+# Some letters beyond Latin-1 are normalised into a letter and a sign, which would join the mark.
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_CLOSING_MARKS}]?$"
 _PIECE = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -49,14 +53,17 @@ def token_pieces(
     table gives an empty result.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
+    per_worker = documents.sparkSession.sparkContext.broadcast({"definition": definition})
     end, width = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in arrays.text_slices(batches):
-            encoder = encoder or Encoder(Tokenizer.from_str(definition))
+        kept = per_worker.value
+        if "encoder" not in kept:
+            kept["encoder"] = Encoder(Tokenizer.from_str(kept["definition"]))
+        for batch in arrays.text_slices(batches, 1 << 22):
             pieces = []
-            encoded = encoder.encode(batch["text"].to_pylist())
+            encoded = kept["encoder"].encode(batch["text"]).to_pylist()
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
                 ids += end
                 for number, start in enumerate(range(0, len(ids) // width, max_length)):
@@ -68,36 +75,59 @@ def token_pieces(
 
 
 class Encoder:
-    """Texts to packed ids. Under a tokenizer that drops white space, a word is encoded once."""
+    """Texts to packed ids. Under a tokenizer that drops white space, a word is encoded once.
+
+    If it also ignores case and sets punctuation apart, "Word," is "word" followed by ",".
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._known: dict[bytes, bytes] = {}
-        probe = "One word,  then\ntwo\tmore. \r\x0b\x0c 42 "
-        self._by_word = self._whole(probe) == b"".join(map(self._whole, probe.split()))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if not self._by_word:
-            return [self._whole(text) for text in texts]
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        split = [text.encode().split() for text in texts]
-        for words in batched(set(chain.from_iterable(split)).difference(self._known), 512):
-            self._learn(words)
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _whole(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
-
-    def _learn(self, words: tuple[bytes, ...]) -> None:
+        self._known: dict[str, bytes] = {}
+        probe = pa.array(["One word,  then\nTWO\tmore. So: e.g. a; b! c? \r\x0b\x0c 42 "])
+        ways = self._by_stem, self._by_word, self._whole
+        self.encode = next(way for way in ways if way(probe).equals(self._whole(probe)))
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        encoded = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        return pa.array([np.array(one.ids, ID_TYPE).tobytes() for one in encoded], pa.binary())
+
+    def _by_word(self, texts: pa.Array) -> pa.Array:
+        return _join_words(texts, self._look_up)
+
+    def _by_stem(self, texts: pa.Array) -> pa.Array:
+        return _join_words(texts, lambda words: self._by_word(_stems_and_marks(words)))
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        words = distinct.to_numpy(zero_copy_only=False)
+        found = pa.array(list(map(self._known.get, words)), pa.binary())
+        new = words[np.asarray(found.is_null())]
+        learned = [ids for some in batched(new, 256) for ids in self._encode_words(some)]
+        # The words that come first are mostly the frequent ones, so a full memory stays as it is.
+        self._known.update(zip(new[: _REMEMBERED_WORDS - len(self._known)], learned))
+        return pc.replace_with_mask(found, found.is_null(), pa.array(learned, pa.binary()))
+
+    def _encode_words(self, words: tuple[str, ...]) -> list[bytes]:
         """Encode many words in one call, which costs half as much as a call for each."""
-        decoded = [word.decode() for word in words]
-        encoding = self._tokenizer.encode(" ".join(decoded), add_special_tokens=False)
-        word_starts = arrays.offsets_of([len(word) + 1 for word in decoded])
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        word_starts = arrays.offsets_of([len(word) + 1 for word in words])
         cuts = np.searchsorted([stop for _, stop in encoding.offsets], word_starts, "right")
         ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        parts = (ids[first:stop] for first, stop in pairwise((cuts * ID_TYPE.itemsize).tolist()))
-        self._known.update(zip(words, parts))
+        return [ids[first:stop] for first, stop in pairwise((cuts * ID_TYPE.itemsize).tolist())]
+
+
+def _join_words(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Each text's words, encoded and end to end; ``encode`` sees every distinct word once."""
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    ids = encode(coded.dictionary).take(coded.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b""))
+
+
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Plain words with A-Z lowered and a closing mark set apart; other words as they are."""
+    stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
+    marks = pc.if_else(pc.equal(stems, words), "", pc.utf8_slice_codeunits(words, -1))
+    apart = pc.binary_join_element_wise(pc.ascii_lower(stems), marks, " ")
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), apart, words)

@@ -6,8 +6,9 @@ from collections import defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -16,7 +17,7 @@ from regiocast.llm.tokens import ID_TYPE, Encoder, token_pieces, tokenizer_path
 from regiocast.runtime import small_table
 from tests.llm.made_up import documents, prose
 
-PARTS = [*" \t\n\x0b\x1c\x85  ́ΣİaZ9.😀", "'s", "<|endoftext|>", "naïve"]
+PARTS = [*" \t\n\x0b\x1c\x85  ́ΣİaZ9.,😀", "<|ENDOFTEXT|>", "'s", "<|endoftext|>", "naïve"]
 
 
 @cache
@@ -24,6 +25,11 @@ def tokenizer(name="word_bpe_49k.json"):
     return Tokenizer.from_file(tokenizer_path(name))
 
 
+@cache
+def encoder(name):
+    return Encoder(tokenizer(name))
+
+
 def best_fit_decreasing(lengths, capacity):
     gaps = []
     for length in sorted(lengths, reverse=True):
@@ -40,9 +46,11 @@ def pieces_of(spark, lengths):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 @settings(deadline=None)
+@example(["İ. \u0958, Ça. It's, a.. <|endoftext|>."])
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map("".join) | st.text(), max_size=4))
 def test_encoding_by_word_gives_the_tokenizers_own_ids(name, texts):
-    found = [np.frombuffer(ids, ID_TYPE).tolist() for ids in Encoder(tokenizer(name)).encode(texts)]
+    packed = encoder(name).encode(pa.array(texts, pa.string())).to_pylist()
+    found = [np.frombuffer(ids, ID_TYPE).tolist() for ids in packed]
     assert found == [tokenizer(name).encode(text, add_special_tokens=False).ids for text in texts]
 
 
