@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +81,7 @@ def base32_sha1(payload: Column) -> Column:
     """The SHA-1 digest in upper-case base 32, as archives state it: 40 bits are 8 characters."""
     quarters = F.regexp_extract_all(F.sha1(payload), F.lit(".{10}"), 0)
     digits = F.array_join(F.transform(quarters, lambda q: F.lpad(F.conv(q, 16, 32), 8, "0")), "")
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(digits, f"0123456789{ascii_uppercase[:22]}", f"{ascii_uppercase}234567")
 
 
 def _record_id(page_id: Column) -> Column:

@@ -99,7 +99,7 @@ class ConvNet:
                 weights[rows] -= rate * mean[rows] / (np.sqrt(square[rows]) + 1e-4)
 
     def gradients(self, windows: Windows, classes: np.ndarray) -> dict[str, tuple]:
-        """For each array of weights, the rows that the mean loss depends on, and its slope there."""
+        """For each array of weights, the rows that the mean loss depends on and its slopes."""
         responses = self._responses(windows.tokens)
         peaks, firsts = responses.max(axis=0), windows.offsets[:-1]
         pooled = np.maximum.reduceat(peaks, firsts)

@@ -64,7 +64,7 @@ def extract_main_text(
 def _site_style_tree(outlines: DataFrame) -> DataFrame:
     """The ``presentation`` and ``content`` entropy, from 0 to 1, of each node on several pages.
 
-    Pages of a host with the same article count once, or a copied article would look like a template.
+    Pages of a host with the same article count once, or a copied one would look like a template.
     """
     firsts = outlines.groupBy("copy").agg(F.min("page_id").alias("page_id"))
     features = outlines.join(firsts, "page_id", "left_semi").select(F.inline("features"))

@@ -67,7 +67,7 @@ class Similarity:
         return ngrams(spaced_words(texts), self.words)
 
     def prefix_rule(self, size: int) -> tuple[int, int]:
-        """How many of a set's rarest members form its prefix, and how many a partner's must share."""
+        """How many of a set's rarest members form its prefix, and how many must be shared."""
         least_overlap = -(-self.percent * size // 100)
         return size - least_overlap + 1 + size // 20, 1 + least_overlap // 20
 
@@ -125,7 +125,8 @@ def _outlines(texts: DataFrame, similarity: Similarity) -> DataFrame:
             for doc_id, own in zip(batch["doc_id"].to_pylist(), _sets(Hashed(hashes, offsets))):
                 length, must_share = similarity.prefix_rule(len(own))
                 fingerprint = hashlib.sha256(own).digest()[:16]
-                rows.append((doc_id, len(own), fingerprint, own[:length].view(np.int64), must_share))
+                prefix = own[:length].view(np.int64)
+                rows.append((doc_id, len(own), fingerprint, prefix, must_share))
             yield arrays.batch_of(rows, _OUTLINE)
 
     return texts.mapInArrow(outline, from_arrow_schema(_OUTLINE))

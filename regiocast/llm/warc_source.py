@@ -167,7 +167,7 @@ class WarcReader(datasource.DataSourceReader):
 
 
 class WarcWriter(datasource.DataSourceArrowWriter):
-    """Tasks write under hidden names; only the files of attempts that Spark accepted get real ones."""
+    """Tasks write under hidden names; only the attempts that Spark accepted get real ones."""
 
     def __init__(self, path: str, columns: list[str], file_bytes: int) -> None:
         self.path, self.columns, self.file_bytes = path, columns, file_bytes
@@ -195,7 +195,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         derived = {*_BLOCK_COLUMNS, "content_length", "file"}
         names = {column: header_name(column) for column in self.columns if column not in derived}
         for row in rows_of(batches):
-            values = {column: value for column, value in zip(self.columns, row) if value is not None}
+            values = {column: cell for column, cell in zip(self.columns, row) if cell is not None}
             headers = {name: values[column] for column, name in names.items() if column in values}
             block = values.get("payload", b"")
             if "http_headers" in values:
@@ -214,7 +214,7 @@ def _header_predicate(condition: datasource.Filter) -> Callable[[dict], bool | N
     if isinstance(condition, datasource.IsNull | datasource.IsNotNull):
         return lambda values: (values[name] is None) == isinstance(condition, datasource.IsNull)
     if compare := _COMPARISONS.get(type(condition)):
-        return lambda values: None if values[name] is None else compare(values[name], condition.value)
+        return lambda row: None if row[name] is None else compare(row[name], condition.value)
     return None
 
 

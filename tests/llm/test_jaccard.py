@@ -20,7 +20,8 @@ def brute_force(texts, size, percent):
         sets[doc_id] = {tuple(own[at : at + size]) for at in starts}
     groups = {doc_id: {doc_id} for doc_id in texts}
     for one, other in combinations(texts, 2):
-        if sets[one] and 100 * len(sets[one] & sets[other]) >= percent * len(sets[one] | sets[other]):
+        shared = len(sets[one] & sets[other])
+        if shared and 100 * shared >= percent * len(sets[one] | sets[other]):
             groups |= dict.fromkeys(merged := groups[one] | groups[other], merged)
     return {doc_id: (len(sets[doc_id]), min(groups[doc_id])) for doc_id in texts}
 

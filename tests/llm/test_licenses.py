@@ -13,7 +13,7 @@ STATEMENTS = {
     "Released under the MIT License.": ["mit"],
     "SPDX-License-Identifier: GPL-2.0-or-later": ["gpl-2"],
     "the GNU Lesser General Public Licence, version 2.1": ["lgpl-2"],
-    "the GNU General Public License, version 3. All rights reserved": ["gpl-3", "all-rights-reserved"],
+    "GNU General Public License, version 3. All rights reserved": ["gpl-3", "all-rights-reserved"],
     "Licensed under CC BY-NC-SA 4.0": ["cc-by-nc-sa"],
     "https://creativecommons.org/licenses/by-nd/4.0/": ["cc-by-nd"],
     "This is not licensed under the MIT license.": [],
