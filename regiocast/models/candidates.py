@@ -5,21 +5,32 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Hashable, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import ClassVar, NamedTuple
 
 import numpy as np
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regiocast.functions.sql import quote
 from regiocast.models.examples import Examples
 from regiocast.models.knn import NeighbourModel
 from regiocast.models.linear import PREDICTION, LinearModel, lasso_weights, ridge_weights
-from regiocast.models.mllib import BoostedModel, ForestModel, VectorModel, labelled_vectors
-from regiocast.runtime import materialize
+from regiocast.models.mllib import (
+    CHECKPOINT_INTERVAL,
+    BoostedModel,
+    ForestModel,
+    VectorModel,
+    labelled_vectors,
+    training_vectors,
+    tree_setting,
+)
+from regiocast.runtime import concurrently, materialize
 
 SEED = 42
+DEEPEST_MLLIB_TREE = 30
 
 
 class Errors(NamedTuple):
@@ -163,7 +174,8 @@ class BoostedTrees(Candidate):
     """Gradient-boosted trees for squared error.
 
     Attributes:
-        min_gain: a node is split only if that lowers the variance in it by this much.
+        min_gain: how much a split must lower the summed squared error. MLlib takes a gain per
+            row, so this is divided by the number of fitted rows.
         rate: the share of the remaining error that each tree after the first corrects.
     """
 
@@ -179,35 +191,44 @@ class BoostedTrees(Candidate):
 
     @property
     def batch(self) -> Hashable:
-        return replace(self, trees=0)
+        return replace(self, trees=0, min_gain=0.0)
 
     def fit(self, examples: Examples) -> BoostedModel:
+        # Each of the hundreds of jobs carries the lineage along, so it is cut before the first.
+        return self._boost(materialize(training_vectors(examples)), examples)
+
+    @classmethod
+    def validate(
+        cls, batch: Sequence[BoostedTrees], fitted: Examples, held_out: Examples
+    ) -> list[Errors]:
+        """All gains share the vectors, and each fits only its longest ensemble.
+
+        The shorter ensembles are its first trees.
+        """
+        vectors = materialize(training_vectors(fitted))
+        by_size = sorted(batch, key=lambda candidate: candidate.trees)
+        longest = {candidate.min_gain: candidate for candidate in by_size}
+
+        def errors_by_tree(candidate: BoostedTrees) -> list[Errors]:
+            model = candidate._boost(vectors, fitted)
+            curves = map(model.error_curve, (vectors, labelled_vectors(held_out)))
+            return list(map(Errors, *curves))
+
+        fits = [partial(errors_by_tree, candidate) for candidate in longest.values()]
+        errors = dict(zip(longest, concurrently(fitted.spark, fits)))
+        return [errors[candidate.min_gain][candidate.trees - 1] for candidate in batch]
+
+    def _boost(self, vectors: DataFrame, examples: Examples) -> BoostedModel:
         # MLlib fits its trees to twice the residuals, so half the step gives the stated rate.
         booster = GBTRegressor(
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.rate / 2,
-            minInfoGain=self.min_gain,
-            checkpointInterval=4,
+            minInfoGain=self.min_gain / max(examples.count, 1),
+            checkpointInterval=tree_setting(examples.spark, CHECKPOINT_INTERVAL),
             seed=SEED,
         )
-        vectors = labelled_vectors(examples)
-        if self.min_gain > 0:
-            # A tree that finds no split worth its gain leaves the residuals as they are, and so
-            # would every later one. Watching a copy of the rows stops there, with the same model.
-            vectors = vectors.withColumn("is_copy", F.explode(F.lit([False, True])))
-            booster.setParams(validationIndicatorCol="is_copy", validationTol=1e-12)
-        # Each of the hundreds of jobs carries the lineage along, so it is cut early and often.
-        return BoostedModel.train(booster, materialize(vectors), examples.features)
-
-    @classmethod
-    def validate(
-        cls, batch: Sequence[BoostedTrees], fitted: Examples, held_out: Examples
-    ) -> list[Errors]:
-        """Fit only the longest ensemble; the shorter ones are its first trees."""
-        longest = max(batch, key=lambda candidate: candidate.trees).fit(fitted)
-        curves = [longest.error_curve(rows) for rows in (fitted, held_out)]
-        return [Errors(*(curve[: candidate.trees][-1] for curve in curves)) for candidate in batch]
+        return BoostedModel.train(booster, vectors, examples.features)
 
 
 @dataclass(frozen=True)
@@ -217,7 +238,7 @@ class Forest(Candidate):
     trees: int = 30
     max_features: int = 8
     bootstrap: bool = True
-    depth: int = 8
+    depth: int = DEEPEST_MLLIB_TREE
     family: ClassVar[str] = "forest"
 
     @property
@@ -234,9 +255,11 @@ class Forest(Candidate):
             featureSubsetStrategy=str(min(self.max_features, len(examples.features))),
             bootstrap=self.bootstrap,
             maxDepth=self.depth,
+            # Deep levels have many nodes, and a search runs many forests at once.
+            maxMemoryInMB=32,
             seed=SEED,
         )
-        return ForestModel.train(forest, labelled_vectors(examples), examples.features)
+        return ForestModel.train(forest, training_vectors(examples), examples.features)
 
     @classmethod
     def validate(
@@ -260,7 +283,7 @@ class MLlibRegressor(Candidate):
 
     def fit(self, examples: Examples) -> VectorModel:
         own_copy = self.estimator.copy()
-        return VectorModel.train(own_copy, labelled_vectors(examples), examples.features)
+        return VectorModel.train(own_copy, training_vectors(examples), examples.features)
 
 
 def reads_rows(grid: Sequence[Candidate]) -> bool:

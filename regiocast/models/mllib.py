@@ -10,7 +10,7 @@ from typing import Self
 import numpy as np
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiocast.features.stage import Stage
@@ -21,9 +21,11 @@ from regiocast.models.linear import PREDICTION
 from regiocast.operators.columns import known_values
 from regiocast.runtime import shared_folder
 
-# A tree takes one short job per level, so a task must be worth starting and must fit in memory.
-_MIN_ROWS_PER_TASK = 10_000
-_MAX_ROWS_PER_TASK = 1_000_000
+# Session settings of tree fits, with their defaults. A tree takes one short job per level, so a
+# partition must be worth a task and fit in memory. A model never depends on the number of cores.
+MIN_PARTITIONS = "spark.regiocast.trees.minPartitions", 2
+ROWS_PER_PARTITION = "spark.regiocast.trees.rowsPerPartition", 100_000
+CHECKPOINT_INTERVAL = "spark.regiocast.trees.checkpointInterval", 10
 
 
 @dataclass(eq=False)
@@ -49,16 +51,17 @@ class VectorModel(Stage, Transformer):
 class BoostedModel(VectorModel):
     """Gradient-boosted trees."""
 
-    def error_curve(self, examples: Examples) -> list[float]:
-        """The mean squared error on some rows after each tree."""
-        return self.fitted.evaluateEachIteration(labelled_vectors(examples), "squared")
+    def error_curve(self, vectors: DataFrame) -> list[float]:
+        """The mean squared error on some labelled vectors after each tree."""
+        return self.fitted.evaluateEachIteration(vectors, "squared")
 
     def importances(self, training: Examples) -> dict[str, float]:
         """Each feature's share of the squared error that the trees removed in training.
 
         MLlib's own figure ignores the learning rate, and so overrates the later, noisier trees.
         """
-        removed = -np.diff([training.moments.covariance[-1, -1], *self.error_curve(training)])
+        errors = self.error_curve(labelled_vectors(training))
+        removed = -np.diff([training.moments.covariance[-1, -1], *errors])
         per_tree = np.array([tree.featureImportances.toArray() for tree in self.fitted.trees])
         shares = removed.clip(0) @ per_tree
         return dict(zip(self.features, (shares / (shares.sum() or 1.0)).tolist()))
@@ -89,15 +92,29 @@ class ForestModel(VectorModel):
         return self.fitted.transform(scored).select(*quote_all(carry), each)
 
 
+def tree_setting(spark: SparkSession, setting: tuple[str, int]) -> int:
+    """The session's value of one of the settings above."""
+    name, default = setting
+    return int(spark.conf.get(name, str(default)))
+
+
 def labelled_vectors(examples: Examples) -> DataFrame:
+    """The rows as ``features`` and ``label``, where they lie."""
+    return _as_vectors(examples.rows, examples)
+
+
+def training_vectors(examples: Examples) -> DataFrame:
     """The rows as ``features`` and ``label``, spread evenly and in a repeatable order.
 
     The order decides which rows a bootstrap draws, so it must survive the retry of a task.
     """
-    cores = examples.spark.sparkContext.defaultParallelism
-    tasks = min(examples.count // _MIN_ROWS_PER_TASK, cores)
-    tasks = max(tasks, math.ceil(examples.count / _MAX_ROWS_PER_TASK), 1)
+    needed = math.ceil(examples.count / tree_setting(examples.spark, ROWS_PER_PARTITION))
+    tasks = max(needed, tree_setting(examples.spark, MIN_PARTITIONS))
     rows = examples.rows.repartition(tasks, *examples.keys).sortWithinPartitions(*examples.keys)
+    return _as_vectors(rows, examples)
+
+
+def _as_vectors(rows: DataFrame, examples: Examples) -> DataFrame:
     label = F.col(quote(examples.label)).cast("double")
     return rows.select(_vector(rows, examples.features).alias("features"), label.alias("label"))
 
