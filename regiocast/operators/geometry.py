@@ -60,7 +60,7 @@ def closest_pairs(
 
 @dataclass(frozen=True)
 class CellTree:
-    """Median cuts along principal axes, which divide space into ``2 ** depth`` cells.
+    """Cuts along principal axes, which divide space into ``2 ** depth`` cells.
 
     Node 1 is the root, and node n has the children 2n (below its cut) and 2n + 1. ``lows`` and
     ``highs`` hold how far each node extends along the axis that it cuts.
@@ -75,18 +75,35 @@ class CellTree:
     highs: np.ndarray
 
     @classmethod
-    def grow(cls, sample: np.ndarray, depth: int) -> CellTree:
-        """Cut a sample in halves ``depth`` times, each time along its widest axis."""
-        centre = sample.mean(axis=0)
-        rotation = np.linalg.eigh((sample - centre).T @ (sample - centre)).eigenvectors
-        nodes = 1 << depth
-        tree = cls(depth, centre, rotation, np.zeros(nodes, int), *np.zeros((3, nodes)))
-        tree._cut(1, (sample - centre) @ rotation, {})
-        return tree
+    def single_cell(cls, centre: np.ndarray, covariance: np.ndarray) -> CellTree:
+        """A tree without cuts, on the principal axes of points with these moments."""
+        rotation = np.linalg.eigh(covariance).eigenvectors
+        return cls(0, centre, rotation, np.zeros(1, int), *np.zeros((3, 1)))
+
+    def deepened(self, cells: np.ndarray, axes: np.ndarray, cuts: np.ndarray) -> CellTree:
+        """Cut each of ``cells`` along its axis; the cells not named, being empty, anywhere."""
+        first = 1 << self.depth
+        new_axes, new_cuts = np.zeros(first, int), np.zeros(first)
+        new_axes[cells - first], new_cuts[cells - first] = axes, cuts
+        lows, highs = np.full(first, -np.inf), np.full(first, np.inf)
+        node = np.arange(first, 2 * first)
+        for _ in range(self.depth):
+            node, above = np.divmod(node, 2)
+            bounds = self.axes[node] == new_axes
+            np.maximum(lows, self.cuts[node], out=lows, where=bounds & (above == 1))
+            np.minimum(highs, self.cuts[node], out=highs, where=bounds & (above == 0))
+        old = self.axes, self.cuts, self.lows, self.highs
+        new = new_axes, new_cuts.clip(lows, highs), lows, highs
+        joined = map(np.concatenate, zip(old, new))
+        return CellTree(self.depth + 1, self.centre, self.rotation, *joined)
+
+    def turned(self, vectors: np.ndarray) -> np.ndarray:
+        """The vectors' positions along the axes."""
+        return (vectors - self.centre) @ self.rotation
 
     def cell_of(self, vectors: np.ndarray) -> np.ndarray:
         """The cell that each vector lies in."""
-        turned = (vectors - self.centre) @ self.rotation
+        turned = self.turned(vectors)
         row, node = np.arange(len(vectors)), np.ones(len(vectors), np.int32)
         for _ in range(self.depth):
             node = 2 * node + (turned[row, self.axes[node]] > self.cuts[node])
@@ -96,7 +113,7 @@ class CellTree:
         self, vectors: np.ndarray, radii: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Portions of (vector row, cell, distance to the cell) for all cells within the radii."""
-        turned = (vectors - self.centre) @ self.rotation
+        turned = self.turned(vectors)
         limits = np.square(radii + _SLACK * (radii + np.abs(turned).sum(axis=1)))
         step = max(8 * _PAIRS_AT_ONCE >> self.depth, 1)
         for start in range(0, len(vectors), step):
@@ -111,14 +128,3 @@ class CellTree:
                 node = np.concatenate([near, near[crosses] ^ 1])
                 gap = np.concatenate([gap, far_gap[crosses]])
             yield row, node, np.sqrt(gap)
-
-    def _cut(self, node: int, rows: np.ndarray, extent: dict[int, tuple[float, float]]) -> None:
-        if node >= len(self.cuts):
-            return
-        axis = int(rows.var(axis=0).argmax()) if len(rows) else 0
-        low, high = extent.get(axis, (-np.inf, np.inf))
-        cut = np.median(rows[:, axis]) if len(rows) else np.clip(0.0, low, high)
-        self.axes[node], self.cuts[node], self.lows[node], self.highs[node] = axis, cut, low, high
-        above = rows[:, axis] > cut
-        self._cut(2 * node, rows[~above], extent | {axis: (low, cut)})
-        self._cut(2 * node + 1, rows[above], extent | {axis: (cut, high)})

@@ -1,6 +1,6 @@
 """A nearest-neighbour join for tables too large to compare every query with every point.
 
-A k-d tree, grown from a bounded sample, cuts the space into cells. Each query first learns from
+A k-d tree, grown by aggregating the points, cuts the space into cells. Each query first learns from
 its own cell how far its k-th neighbour can be at most, and then visits only the cells within that
 radius. This is exact. Visiting only the cells within a fraction of the radius makes it
 approximate (Arya and Mount, 1993). A crowded cell is split into blocks of points and lanes of
@@ -21,14 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regiocast.operators.geometry import CellTree, as_matrix, closest_pairs
-from regiocast.runtime import materialize, small_table
+from regiocast.runtime import materialize
 
 VECTOR = "vector"
 
-_MAX_TREE_DEPTH = 15
-_SAMPLE_PER_CELL = 16
-_MIN_SAMPLE = 4096
-_CALIBRATION_QUERIES = 400
+_LEAST_DEPTH = 2
 
 
 @dataclass(frozen=True)
@@ -41,9 +38,8 @@ class NeighbourSearch:
         point_keys: identify a point; among equally distant points the smaller key is nearer.
         query_keys: identify a query.
         recall: the share of true neighbours to find. Below 1, the search is cut short as far as
-            an exact trial on some of the queries shows that it can be.
+            an exact trial on ``trial_queries`` of the queries shows that it can be.
         block_rows: the number of points, and of queries, that a task compares at once.
-        max_broadcast_rows: up to this many points are sent to the queries instead of shuffled.
     """
 
     k: int
@@ -51,7 +47,7 @@ class NeighbourSearch:
     query_keys: Sequence[str]
     recall: float = 1.0
     block_rows: int = 4096
-    max_broadcast_rows: int = 16_384
+    trial_queries: int = 400
 
     def __post_init__(self) -> None:
         if self.k < 1 or not 0 < self.recall <= 1:
@@ -59,40 +55,23 @@ class NeighbourSearch:
 
     def join(self, queries: DataFrame, points: DataFrame) -> DataFrame:
         """One row per query and neighbour: their other columns, ``distance`` and ``place``."""
-        if points.count() <= self.max_broadcast_rows:
-            return self._join_broadcast(queries, points)
-
-        cells = self._index(points)
+        points = materialize(self._without_surplus(points))
+        count = points.count()
+        if count == 0:
+            return points.sparkSession.createDataFrame([], _pair_schema(queries, points))
+        depth = max(math.ceil(math.log2(2 * count / self.block_rows)), _LEAST_DEPTH)
+        tree = _grow_tree(points, depth)
+        cells = _Cells(tree, materialize(_route(points, tree)))
         bounded = materialize(self._with_radius(queries, cells))
         reach = 1.0 if self.recall == 1 else self._calibrate(bounded, cells)
         return self._join_cells(bounded, cells, reach).drop("_radius", "_gap")
 
-    def _join_broadcast(self, queries: DataFrame, points: DataFrame) -> DataFrame:
-        shared = queries.sparkSession.sparkContext.broadcast(points.toArrow())
-        pair_up = partial(_nearest_rows, self.k, self.point_keys)
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from pair_up(pa.table(batch), shared.value).to_batches()
-
-        return queries.mapInArrow(search, _pair_schema(queries, points))
-
-    def _index(self, points: DataFrame) -> _Cells:
+    def _without_surplus(self, points: DataFrame) -> DataFrame:
         # Of many points at one spot only the first k can ever be neighbours. Spark applies this
         # limit inside each task too, so the copies do not pile up in one partition.
         spot = Window.partitionBy(F.xxhash64(VECTOR), VECTOR).orderBy(*self.point_keys)
         copy_no = F.row_number().over(spot)
-        points = points.withColumn("_copy", copy_no).where(F.col("_copy") <= self.k).drop("_copy")
-        points = materialize(points)
-        count = points.count()
-        depth = min(max(math.ceil(math.log2(2 * count / self.block_rows)), 0), _MAX_TREE_DEPTH)
-        sample_share = min(max(_SAMPLE_PER_CELL << depth, _MIN_SAMPLE) / count, 1.0)
-        sample = points.select(VECTOR).sample(sample_share, seed=0).toArrow()
-        tree = CellTree.grow(as_matrix(sample[VECTOR]), depth)
-
-        placed = _route(points, tree)
-        blocks = self._parts_per_cell(placed)
-        return _Cells(tree, placed, blocks)
+        return points.withColumn("_copy", copy_no).where(F.col("_copy") <= self.k).drop("_copy")
 
     def _with_radius(self, queries: DataFrame, cells: _Cells) -> DataFrame:
         """Add ``_radius``: the distance to the k-th nearest point in one block of the own cell."""
@@ -102,7 +81,7 @@ class NeighbourSearch:
 
     def _calibrate(self, bounded: DataFrame, cells: _Cells) -> float:
         """The fraction of the radius within which the cells of enough true neighbours lie."""
-        trial = bounded.orderBy(F.xxhash64(*self.query_keys)).limit(_CALIBRATION_QUERIES)
+        trial = bounded.orderBy(F.xxhash64(*self.query_keys)).limit(self.trial_queries)
         exact = self._join_cells(materialize(trial), cells, 1.0)
         needed = F.coalesce(F.try_divide("_gap", "_radius"), F.lit(0.0))
         return min(exact.agg(F.percentile(needed, self.recall)).first()[0] or 0.0, 1.0)
@@ -126,15 +105,11 @@ class NeighbourSearch:
         every_block: bool,
     ) -> DataFrame:
         """Run ``compare`` on each lane of a cell's visitors with all of its blocks, or with one."""
-        layout = []
-        for cell, lanes in self._parts_per_cell(visits).items():
-            blocks = cells.blocks.get(cell, 1)
-            layout.append((cell, blocks, lanes if every_block else math.ceil(lanes / blocks)))
-        # One row per cell, so at most 2 ** _MAX_TREE_DEPTH.
-        sizes = small_table(visits.sparkSession, layout, "_cell int, _blocks int, _lanes int")
+        visits = materialize(visits)
+        sizes = self._layout(visits, cells.points, every_block)
 
         def spread(rows: DataFrame, block: Column, lane: Column):
-            parts = rows.join(F.broadcast(sizes), "_cell").withColumn("_block", block)
+            parts = rows.join(sizes, "_cell").withColumn("_block", block)
             return parts.withColumn("_lane", lane).drop("_blocks", "_lanes").groupBy(*task)
 
         task = ["_cell", "_block", "_lane"]
@@ -146,18 +121,70 @@ class NeighbourSearch:
             schema.toNullable(),
         )
 
-    def _parts_per_cell(self, routed: DataFrame) -> dict[int, int]:
-        counts = routed.groupBy("_cell").count().collect()
-        return {cell: math.ceil(count / self.block_rows) for cell, count in counts}
+    def _layout(self, visits: DataFrame, points: DataFrame, every_block: bool) -> DataFrame:
+        """For each visited ``_cell``, how many ``_blocks`` and ``_lanes`` it is split into."""
+
+        def parts(of: Column) -> Column:
+            return F.ceil(F.count_if(of) / self.block_rows)
+
+        rows = visits.select("_cell", F.lit(True).alias("is_visit"))
+        rows = rows.union(points.select("_cell", F.lit(False)))
+        blocks, lanes = F.greatest(parts(~F.col("is_visit")), F.lit(1)), parts(F.col("is_visit"))
+        sizes = rows.groupBy("_cell").agg(
+            blocks.cast("int").alias("_blocks"),
+            (lanes if every_block else F.ceil(lanes / blocks)).cast("int").alias("_lanes"),
+        )
+        return sizes.where("_lanes > 0")
 
 
 @dataclass(frozen=True)
 class _Cells:
-    """The points with their ``_cell``, and the number of blocks that each cell is split into."""
+    """The tree, and the points with their ``_cell``."""
 
     tree: CellTree
     points: DataFrame
-    blocks: dict[int, int]
+
+
+def _grow_tree(points: DataFrame, depth: int) -> CellTree:
+    """Cut every cell at its mean along its widest axis, in one aggregation per level."""
+
+    def summed(keys: list[str], measure: Callable[[np.ndarray], pa.Table]) -> DataFrame:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sums = measure(as_matrix(batch[VECTOR])).group_by(keys, use_threads=False)
+                yield from sums.aggregate([(name, "sum") for name in "nxy"]).to_batches()
+
+        schema = [*(f"{key} long" for key in keys), *(f"{name}_sum double" for name in "nxy")]
+        partial_sums = points.select(VECTOR).mapInArrow(add_up, ", ".join(schema))
+        means = [(F.sum(f"{name}_sum") / F.sum("n_sum")).alias(name) for name in "xy"]
+        return partial_sums.groupBy(*keys).agg(*means)
+
+    moments = summed(["row", "column"], _products).toArrow().sort_by("column").sort_by("row")
+    width = math.isqrt(len(moments))
+    centre, products = moments["x"].to_numpy()[:width], moments["y"].to_numpy().reshape(width, -1)
+    tree = CellTree.single_cell(centre, products - np.outer(centre, centre))
+    for _ in range(depth):
+        widest = F.max(F.struct(F.col("y") - F.col("x") ** 2, "axis", "x")).alias("widest")
+        cuts = summed(["cell", "axis"], partial(_positions, tree)).groupBy("cell").agg(widest)
+        chosen = cuts.select("cell", "widest.axis", "widest.x").toArrow()
+        tree = tree.deepened(*map(np.asarray, chosen))
+    return tree
+
+
+def _products(vectors: np.ndarray) -> pa.Table:
+    """Per pair of coordinates: the count ``n``, the second's sum ``x`` and the products' ``y``."""
+    row, column = np.indices([vectors.shape[1]] * 2).reshape(2, -1)
+    counts, products = np.full(len(row), float(len(vectors))), (vectors.T @ vectors).ravel()
+    columns = [row, column, counts, vectors.sum(axis=0)[column], products]
+    return pa.table(columns, names=["row", "column", *"nxy"])
+
+
+def _positions(tree: CellTree, vectors: np.ndarray) -> pa.Table:
+    """Per vector and axis: its cell, a count ``n`` of 1, its position ``x`` and square ``y``."""
+    row, axis = np.indices(vectors.shape).reshape(2, -1)
+    cell, position = tree.cell_of(vectors).astype(np.int64)[row], tree.turned(vectors).ravel()
+    columns = [cell, axis, np.ones(len(row)), position, np.square(position)]
+    return pa.table(columns, names=["cell", "axis", *"nxy"])
 
 
 def _route(rows: DataFrame, tree: CellTree, reach: float | None = None) -> DataFrame:

@@ -38,7 +38,11 @@ def test_a_block_gives_the_nearest_points_and_breaks_ties_by_order(queries, poin
 @settings(deadline=None, database=None)
 @given(clouds, clouds, st.integers(0, 5))
 def test_the_cells_within_the_radius_hold_every_neighbour(queries, points, depth):
-    tree = CellTree.grow(points[::2], depth)
+    tree = CellTree.single_cell(points.mean(axis=0), points.T @ points)
+    for level in range(depth):
+        cells, firsts = np.unique(tree.cell_of(points), return_index=True)
+        axes = (cells + level) % 3
+        tree = tree.deepened(cells, axes, tree.turned(points)[firsts, axes])
     order, distances = nearest(queries, points, 3)
     portions = tree.cells_within(queries, distances[:, -1])
     visited = {pair for rows, cells, _ in portions for pair in zip(rows, cells)}
@@ -46,21 +50,20 @@ def test_the_cells_within_the_radius_hold_every_neighbour(queries, points, depth
     assert {(q, homes[order[q, n]]) for q, n in np.ndindex(order.shape)} <= visited
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [10_000, 0])
-def test_exact_with_a_hot_spot_ties_and_outliers(spark, max_broadcast_rows):
+@pytest.mark.parametrize("block_rows", [4096, 24])
+def test_exact_with_a_hot_spot_ties_and_outliers(spark, block_rows):
     random = np.random.default_rng(0)
     points, queries = random.integers(0, 12, (900, 3)) / 4, random.normal(1, 1, (240, 3))
     points[::3], queries[::3] = 1.0, 1.0
     points[1], queries[1] = 1e6, -1e6
-    found = join(spark, queries, points, 7, block_rows=24, max_broadcast_rows=max_broadcast_rows)
+    found = join(spark, queries, points, 7, block_rows=block_rows)
     assert_same_rows(found, all_pairs(queries, points, 7))
     assert "NestedLoop" not in final_plan(found) and "Cartesian" not in final_plan(found)
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [10_000, 0])
-def test_fewer_points_than_wanted(spark, max_broadcast_rows):
+def test_fewer_points_than_wanted(spark):
     points, queries = np.arange(10.0).reshape(5, 2), np.array([[0.0, 0.5], [9.0, 9.0]])
-    options = {"block_rows": 2, "max_broadcast_rows": max_broadcast_rows, "recall": 0.5}
+    options = {"block_rows": 2, "recall": 0.5}
     assert_same_rows(join(spark, queries, points, 9, **options), all_pairs(queries, points, 9))
     assert join(spark, queries, points[:0], 9, **options).isEmpty()
     assert join(spark, queries[:0], points, 9, **options).isEmpty()
@@ -68,7 +71,7 @@ def test_fewer_points_than_wanted(spark, max_broadcast_rows):
 
 def test_a_query_in_a_cell_without_points_looks_further(spark):
     points, queries = np.ones((40, 2)), np.array([[9.0, 9.0], [-9.0, -9.0], [9.0, -9.0]])
-    found = join(spark, queries, points, 8, block_rows=2, max_broadcast_rows=0)
+    found = join(spark, queries, points, 8, block_rows=2)
     assert_same_rows(found, all_pairs(queries, points, 8))
 
 
@@ -76,7 +79,7 @@ def test_a_query_in_a_cell_without_points_looks_further(spark):
 def test_an_approximate_search_reaches_its_recall(spark, dimensions):
     random = np.random.default_rng(dimensions)
     points, queries = random.normal(size=(4000, dimensions)), random.normal(size=(900, dimensions))
-    found = join(spark, queries, points, 5, recall=0.9, block_rows=128, max_broadcast_rows=0)
+    found = join(spark, queries, points, 5, recall=0.9, block_rows=128)
     found = found.toArrow().to_pandas()
     true_distance = np.linalg.norm(queries[found["query"]] - points[found.point], axis=1)
     fifth = nearest(queries, points, 5)[1][found["query"], -1]
