@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml import Estimator, Transformer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiocast.features.scaling import Rescale, Standardizer
 from regiocast.features.stage import Stage
-from regiocast.functions.sql import quote, quote_all, text_literal
+from regiocast.functions.sql import quote, quote_all
 from regiocast.functions.text import strip
 from regiocast.operators.columns import require_columns
 from regiocast.operators.joins import attach
@@ -24,7 +25,6 @@ from regiocast.operators.reshape import melt
 from regiocast.runtime import materialize, small_table
 
 MISSING = "Missing"
-MAX_DENSE_INDICATORS = 10_000
 MAX_BROADCAST_CATEGORIES = 100_000
 
 
@@ -43,8 +43,7 @@ class CategoryNumbers(Stage, Transformer):
         others = [name for name in table.columns if name not in self.sizes]
         cells = _category_cells(table, list(self.sizes), others)
         sizes = F.create_map(*[F.lit(part) for entry in self.sizes.items() for part in entry])
-        are_few = sum(self.sizes.values()) <= MAX_BROADCAST_CATEGORIES
-        categories = F.broadcast(self.categories) if are_few else self.categories
+        categories = _broadcast_if_few(self.categories, sum(self.sizes.values()))
         return attach(cells, categories, ["column_name", "category"]).select(
             *quote_all(cells.columns),
             "category_no",
@@ -73,48 +72,56 @@ class FeatureMatrix(Stage, Transformer):
     An unknown category gives all zeros.
     """
 
-    categories: dict[str, list[str]]
+    encoding: CategoryNumbers | None
     scaling: Rescale
 
-    @property
-    def feature_names(self) -> list[str]:
-        """The name of each position in ``features``."""
-        indicators = [
-            f"{name}={category}" for name, known in self.categories.items() for category in known
-        ]
-        return [*indicators, *self.scaling.offsets]
+    def feature_names(self, spark: SparkSession) -> DataFrame:
+        """The ``feature`` at each position ``feature_no`` of ``features``."""
+        *firsts, n_indicators = self._starts()
+        numbers = enumerate(self.scaling.offsets, n_indicators)
+        names = small_table(spark, numbers, "feature_no int, feature string")
+        for name, first in zip(self._sizes(), firsts):
+            number = (F.col("category_no") + first).cast("int")
+            feature = F.concat(F.lit(f"{name}="), "category")
+            names = names.union(self._known(name).select(number, feature))
+        return _broadcast_if_few(names, n_indicators)
 
     def _transform(self, table: DataFrame) -> DataFrame:
-        require_columns(table, [*self.categories, *self.scaling.offsets])
-        blocks = [
-            f"transform(array({', '.join(map(text_literal, known))}), "
-            f"_known -> double(_known = {quote(name)}))"
-            for name, known in self.categories.items()
-        ]
-        blocks.append(f"array({', '.join(quote_all(self.scaling.offsets))})")
-        cleaned = table.withColumns({name: _category(quote(name)) for name in self.categories})
-        features = F.expr(f"concat({', '.join(blocks)})")
-        return self.scaling.transform(cleaned).withColumn("features", features)
+        require_columns(table, [*self._sizes(), *self.scaling.offsets])
+        rows = table.withColumn("features", F.array().cast("array<double>"))
+        for name, size in self._sizes().items():
+            known = _broadcast_if_few(self._known(name).toDF(name, "_set"), size)
+            rows = attach(rows.withColumn(name, _category(quote(name))), known, [name])
+            indicators = F.expr(f"transform(sequence(0, {size - 1}), _no -> double(_no <=> _set))")
+            rows = rows.withColumn("features", F.concat("features", indicators)).drop("_set")
+        features = F.concat("features", F.array(*quote_all(self.scaling.offsets)))
+        return self.scaling.transform(rows).withColumn("features", features)
+
+    def _sizes(self) -> dict[str, int]:
+        return self.encoding.sizes if self.encoding else {}
+
+    def _starts(self) -> list[int]:
+        return list(accumulate(self._sizes().values(), initial=0))
+
+    def _known(self, name: str) -> DataFrame:
+        own = self.encoding.categories.where(F.col("column_name") == name)
+        return own.select("category", "category_no")
 
 
 @dataclass(eq=False)
 class MatrixBuilder(Stage, Estimator):
-    """Learns a dense model matrix from text columns with few categories and numeric columns."""
+    """Learns a dense model matrix from text and numeric columns; the categories stay a table."""
 
     texts: Sequence[str]
     numbers: Sequence[str]
 
     def _fit(self, table: DataFrame) -> FeatureMatrix:
-        known = []
-        if self.texts:
-            known = _known_categories(table, self.texts).take(MAX_DENSE_INDICATORS + 1)
-        if len(known) > MAX_DENSE_INDICATORS:
-            raise ValueError("Too many categories for a dense matrix; use CategoryEncoder")
-        categories = {
-            name: sorted(row.category for row in known if row.column_name == name)
-            for name in self.texts
-        }
-        return FeatureMatrix(categories, Standardizer(self.numbers).fit(table))
+        encoding = CategoryEncoder(self.texts).fit(table) if self.texts else None
+        return FeatureMatrix(encoding, Standardizer(self.numbers).fit(table))
+
+
+def _broadcast_if_few(table: DataFrame, n_rows: int) -> DataFrame:
+    return F.broadcast(table) if n_rows <= MAX_BROADCAST_CATEGORIES else table
 
 
 def _category(text: str) -> Column:

@@ -67,8 +67,8 @@ def typed_feature_matrix(
     cells = matrix.transform(rows).select(
         *PUBLISHED.keys, F.posexplode_outer("features").alias("feature_no", "feature_value")
     )
-    name = F.lit(matrix.feature_names)[F.col("feature_no")].alias("feature")
-    return cells.select(*PUBLISHED.keys, "feature_no", name, "feature_value")
+    named = cells.join(matrix.feature_names(spark), "feature_no")
+    return named.select(*PUBLISHED.keys, "feature_no", "feature", "feature_value")
 
 
 def principal_components(

@@ -75,7 +75,8 @@ def test_unknown_categories_set_no_indicator(spark, tmp_path, monkeypatch, max_b
     assert column_values(encoded, "category_no", "id") == [2, None, 0]
 
     matrix = MatrixBuilder(["kind"], ["x"]).fit(past)
-    assert matrix.feature_names == ["kind=Missing", "kind=Z", "kind=b", "x"]
+    names = column_values(matrix.feature_names(spark), "feature", "feature_no")
+    assert names == ["kind=Missing", "kind=Z", "kind=b", "x"]
     vectors = column_values(matrix.transform(later), "features", "id")
     assert vectors == [[0, 0, 1, 0], [0, 0, 0, 1], [1, 0, 0, 3]]
     with pytest.raises(TypeError, match="CategoryNumbers"):
@@ -97,3 +98,9 @@ def test_stages_mix_with_mllib_in_a_saved_pipeline(spark, tmp_path):
     result = reloaded.transform(table.selectExpr("*", "1 AS new"))
     expected = [("a", 1, 0.5, 0.0), ("a", 2, 0.0, 0.0), ("a", 3, 0.5, 0.0), ("a", 4, 1.0, 1.0)]
     assert_same_rows(result, expected)
+
+
+def test_a_matrix_takes_any_number_of_categories(spark):
+    table = spark.range(12_000).selectExpr("id", "lpad(id, 5, '0') AS kind", "double(id) AS x")
+    [row] = MatrixBuilder(["kind"], ["x"]).fit(table).transform(table.where("id = 11000")).collect()
+    assert len(row.features) == 12_002 and row.features.index(1.0) == 11_000
