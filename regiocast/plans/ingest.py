@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiocast.functions.numbers import DIGITS, parse_as, parse_comma_decimal
 from regiocast.functions.periods import year_of
 from regiocast.operators.columns import pick
-from regiocast.runtime import concurrently, materialize
+from regiocast.plans import stages
+from regiocast.runtime import cached, materialize
 from regiocast.sources.delimited import body_lines, cell_text
 from regiocast.sources.pages import (
     RECORD_KEYS,
     PageLayout,
-    discover_layout,
     field_usage,
     page_records,
     parse_pages,
@@ -63,21 +61,15 @@ def ingest_source_pages(
 ) -> DataFrame:
     """Unite the landed JSON pages of all years into one typed table with the layout's fields.
 
-    The saved snapshot also has every other field that was found. Unreadable pages are saved
+    The saved snapshot has every other field that was found in a map. Unreadable pages are saved
     with the reason, or with ``strict`` fail the job before anything is saved.
     """
     store = store_or_new(spark, store)
-    parsed = materialize(_parse_each_page(spark, data_dir, layout))
-    if strict:
-        require_readable(parsed)
-    found, _ = concurrently(
-        spark,
-        [
-            partial(discover_layout, parsed, layout),
-            partial(store.save, "df_skipped_pages_", skipped_pages(parsed), layout),
-        ],
-    )
-    united = store.save("df_source_records_", page_records(parsed, found), found)
+    with cached(parse_each_page(spark, data_dir, layout)) as parsed:
+        if strict:
+            require_readable(parsed)
+        store.save(stages.SKIPPED_PAGES, skipped_pages(parsed), layout)
+        united = store.save("df_source_records_", page_records(parsed, layout), layout)
     return pick(united.table, [*RECORD_KEYS, *layout.texts, *layout.measures])
 
 
@@ -94,7 +86,7 @@ def source_schema_drift(
     spark: SparkSession, data_dir: str, layout: PageLayout = HOUSING_LAYOUT
 ) -> DataFrame:
     """List each year's raw fields with the column each becomes, and whether all years have that."""
-    usage = materialize(field_usage(_parse_each_page(spark, data_dir, layout), layout.renames))
+    usage = materialize(field_usage(parse_each_page(spark, data_dir, layout), layout.renames))
     all_years = usage.agg(F.count_distinct(YEAR)).scalar()
     spans = usage.groupBy("column_name").agg(F.count_distinct(YEAR).alias("n_years"))
     in_all_years = (F.col("n_years") == all_years).alias("in_all_years")
@@ -130,6 +122,7 @@ def ingest_semicolon_exports(
     return typed.where(F.isnull("rejected")).drop("rejected")
 
 
-def _parse_each_page(spark: SparkSession, data_dir: str, layout: PageLayout) -> DataFrame:
+def parse_each_page(spark: SparkSession, data_dir: str, layout: PageLayout) -> DataFrame:
+    """The landed pages, parsed, and each once however often it came."""
     pages = read_table(spark, data_dir, "source_pages").dropDuplicates(["page_id"])
     return parse_pages(pages, layout.renames)

@@ -9,6 +9,7 @@ BEST_MODEL = "best_model_"
 EXTENDED = "df_preprocess_predict_"
 PREPARED_FUTURE = "df_prepared_future_"
 FORECAST = "df_predict_"
+SKIPPED_PAGES = "df_skipped_pages_"
 
 DISTRICT_HISTORY = "df_district_history_"
 DISTRICTS = "df_district_half_years_"

@@ -1,6 +1,6 @@
 """Parquet tables that take deliveries one by one and stay readable when a write stops halfway.
 
-Every write goes to a new subfolder, and counts only once a small numbered commit file names it.
+Every write goes to a new subfolder, and counts only once it is published under its number.
 Nothing is overwritten or removed, and of two writers with the same number the later one fails.
 """
 
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -28,39 +29,36 @@ _Layer = tuple[str, int]
 
 
 @dataclass(frozen=True)
-class _CommittedTable:
+class _StoredTable:
     folder: Location
     schema: StructType | str
 
     def _commit(self, number: int) -> Location:
         return self.folder / f"commits/{number:010d}"
 
-    def _commits(self) -> list[Location]:
-        return (self.folder / "commits").children()
-
     def _scan(self, subfolders: Iterable[str]) -> DataFrame:
         paths = [(self.folder / name).path for name in subfolders]
-        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+        return self.folder.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
-class BatchTable(_CommittedTable):
+class BatchTable(_StoredTable):
     """Rows appended in numbered batches, each of which counts once however often it is retried."""
 
     def read(self) -> DataFrame:
-        """All rows of the committed batches."""
-        return self._scan(commit.read_text() for commit in self._commits())
+        """All rows of the committed batches, which lie in one folder."""
+        return self._scan(["commits"] if (self.folder / "commits").exists() else [])
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
         """Store a batch, unless an earlier attempt already did."""
         if not self._commit(batch_no).exists():
             attempt = self.folder.unique_child("rows-")
             rows.write.parquet(attempt.path)
-            self._commit(batch_no).write_text(attempt.name)
+            attempt.publish_as(self._commit(batch_no))
 
 
 @dataclass(frozen=True)
-class _MergedTable(_CommittedTable, ABC):
+class _MergedTable(_StoredTable, ABC):
     """Divided by ``period``, a year or the like, each of which is a few layers of rows.
 
     A delivery becomes a new layer, so its cost follows its own size and not the table's. Once
@@ -81,9 +79,16 @@ class _MergedTable(_CommittedTable, ABC):
     def _combine(self, rows: DataFrame) -> DataFrame:
         """Reduce rows to one per key; doing so in several steps must give the same."""
 
+    def _n_commits(self) -> int:
+        """Commits count up from 0, so a bisection finds the last without listing them all."""
+        beyond = 1
+        while self._commit(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=lambda no: not self._commit(no).exists())
+
     def _layers(self) -> dict[str, list[_Layer]]:
-        commits = self._commits()
-        return json.loads(commits[-1].read_text()) if commits else {}
+        count = self._n_commits()
+        return json.loads(self._commit(count - 1).read_text()) if count else {}
 
     def _merge(self, rows: DataFrame, number: int) -> list[int]:
         layers, delivered = self._layers(), self._write(rows)
@@ -120,7 +125,7 @@ class KeyedTable(_MergedTable):
 
     def upsert(self, delivery: DataFrame) -> list[int]:
         """Merge rows in and return their periods. Neither order nor repetition matters."""
-        return self._merge(delivery, len(self._commits()))
+        return self._merge(delivery, self._n_commits())
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return newest_per_key(rows, self.keys, self.newest_by)
@@ -134,7 +139,10 @@ class TotalsTable(_MergedTable):
 
     def append(self, subtotals: DataFrame, batch_no: int) -> None:
         """Add the next batch to the totals, unless an earlier attempt already did."""
-        if not self._commit(batch_no).exists():
+        expected = self._n_commits()
+        if batch_no > expected:
+            raise ValueError(f"Batch {batch_no} came before batch {expected}")
+        if batch_no == expected:
             self._merge(subtotals, batch_no)
 
     def _combine(self, rows: DataFrame) -> DataFrame:

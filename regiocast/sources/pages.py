@@ -7,7 +7,7 @@ their columns by normalised name. All parsing runs in the JVM.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ RECORD_KEYS = ("page_id", "record_no", "jaar")
 SKIPPED_STATUSES = ("missing", "malformed", "collision")
 # What the service writes in place of a figure that is unknown or withheld.
 UNKNOWN_MARKS = (".", "")
-MAX_COLUMNS = 10_000
+OTHER_FIELDS = "other_fields"
 
 _SEALED_PAGE = "array<struct<value: array<map<string, string>>, _seal: int>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -95,7 +95,7 @@ def field_usage(parsed: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     Records without any field count under a null name.
     """
     cells = _records(parsed).select("jaar", F.explode_outer("record").alias("raw_name", "value"))
-    is_text = _measure(F.col("value")).isNull() & ~strip("value").isin(*UNKNOWN_MARKS)
+    is_text = as_measure(F.col("value")).isNull() & ~strip("value").isin(*UNKNOWN_MARKS)
     usage = cells.groupBy("jaar", "raw_name").agg(
         F.count("*").alias("n_records"),
         F.count_if(F.isnull("value")).alias("n_null"),
@@ -104,39 +104,27 @@ def field_usage(parsed: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     return usage.withColumn("column_name", normalized_name(F.col("raw_name"), renames))
 
 
-def discover_layout(parsed: DataFrame, layout: PageLayout) -> PageLayout:
-    """Add every other field found in the pages to ``layout``, as text if it ever holds text."""
-    fields = (
-        field_usage(parsed, layout.renames)
-        .where(~F.col("column_name").isin([*layout.texts, *layout.measures]))
-        .groupBy("column_name")
-        .agg(F.sum("n_text") > 0)
-    )
-    holds_text = dict(fields.orderBy("column_name").take(MAX_COLUMNS + 1))
-    if len(holds_text) > MAX_COLUMNS:
-        raise ValueError(f"The pages hold over {MAX_COLUMNS} fields, too many for one table")
-    return replace(
-        layout,
-        texts=[*layout.texts, *(name for name, text in holds_text.items() if text)],
-        measures=[*layout.measures, *(name for name, text in holds_text.items() if not text)],
-    )
-
-
-def page_records(parsed: DataFrame, layout: PageLayout) -> DataFrame:
+def page_records(parsed: DataFrame, layout: PageLayout, carry: Sequence[str] = ()) -> DataFrame:
     """One typed row per accepted record: its page, ``record_no``, year and the layout's fields.
 
-    A field without a name of its own, or named like one of the first three, gets ``field_``
-    in front.
+    The map ``other_fields`` has the stripped text of every field that the layout does not list,
+    so no field is lost, however many there are or however late one first appears. ``carry`` names
+    further columns of the page.
     """
     renamed = F.transform_keys("record", lambda raw, _: normalized_name(raw, layout.renames))
     record = F.col("record")
     values = {name: strip(record[name]) for name in layout.texts}
-    values |= {name: _measure(record[name]) for name in layout.measures}
-    columns = [
-        value.alias(f"field_{name}" if name in ("", *RECORD_KEYS) else name)
-        for name, value in values.items()
-    ]
-    return _records(parsed).withColumn("record", renamed).select(*RECORD_KEYS, *columns)
+    values |= {name: as_measure(record[name]) for name in layout.measures}
+    others = F.map_filter(record, lambda name, _: ~name.isin(list(values)))
+    columns = [value.alias(name) for name, value in values.items()]
+    columns.append(F.transform_values(others, lambda _, text: strip(text)).alias(OTHER_FIELDS))
+    records = _records(parsed, carry).withColumn("record", renamed)
+    return records.select(*RECORD_KEYS, *carry, *columns)
+
+
+def as_measure(text: Column) -> Column:
+    """The number in a field, which may be padded; null for anything else."""
+    return parse_as(strip(text), DECIMAL, "double")
 
 
 def _first_clash(records: Column, renames: Mapping[str, str]) -> Column:
@@ -152,11 +140,8 @@ def _first_clash(records: Column, renames: Mapping[str, str]) -> Column:
     return F.array_min(F.flatten(F.transform(F.transform(field_lists, normalized), repeated)))
 
 
-def _records(parsed: DataFrame) -> DataFrame:
+def _records(parsed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     # An outer explode keeps Spark from adding a filter that would parse each page once more.
-    exploded = parsed.select("page_id", "jaar", F.posexplode_outer("records").alias("at", "record"))
+    each = F.posexplode_outer("records").alias("at", "record")
+    exploded = parsed.select("page_id", "jaar", *carry, each)
     return exploded.where(F.isnotnull("at")).withColumn("record_no", F.col("at") + 1)
-
-
-def _measure(text: Column) -> Column:
-    return parse_as(strip(text), DECIMAL, "double")

@@ -29,7 +29,13 @@ from regiocast.plans.ingest import HOUSING_LAYOUT
 from regiocast.plans.regional_models import score_regions, train_regional_model
 from regiocast.runtime import cached, concurrently, materialize
 from regiocast.sources.incremental import BatchTable, KeyedTable, TotalsTable
-from regiocast.sources.pages import SKIPPED_STATUSES, page_records, parse_pages, skipped_pages
+from regiocast.sources.pages import (
+    SKIPPED_STATUSES,
+    PageLayout,
+    page_records,
+    parse_pages,
+    skipped_pages,
+)
 from regiocast.sources.store import RunStore, store_or_new
 from regiocast.sources.tables import read_table
 from regiocast.streaming.inbox import Inbox, first_arrivals
@@ -60,19 +66,20 @@ def follow_care_use(inbox: Inbox, store: RunStore) -> DataFrame:
     return figures.read()
 
 
-def follow_pages(inbox: Inbox, store: RunStore) -> DataFrame:
-    """Append the records of each page once, note skipped pages, and total the loads per year."""
-    parsed = parse_pages(first_arrivals(inbox.stream(), "page_id"), HOUSING_LAYOUT.renames)
-    records = BatchTable(store.folder("page_records"), page_records(parsed, HOUSING_LAYOUT).schema)
+def follow_pages(inbox: Inbox, store: RunStore, layout: PageLayout = HOUSING_LAYOUT) -> DataFrame:
+    """Append each page's records once, with all fields; note skipped pages and total the loads."""
+    parsed = parse_pages(first_arrivals(inbox.stream(), "page_id"), layout.renames)
+    records = BatchTable(store.folder("page_records"), page_records(parsed, layout).schema)
     skipped = BatchTable(store.folder("skipped_pages"), skipped_pages(parsed).schema)
-    loads = TotalsTable(store.folder("page_loads"), _page_loads(parsed).schema, YEAR, _add_up_loads)
+    totals = _page_loads(parsed, layout).schema
+    loads = TotalsTable(store.folder("page_loads"), totals, YEAR, _add_up_loads)
 
     def handle(pages: DataFrame, batch_no: int) -> None:
         with cached(pages):
             writes = [
-                partial(records.append, page_records(pages, HOUSING_LAYOUT), batch_no),
+                partial(records.append, page_records(pages, layout), batch_no),
                 partial(skipped.append, skipped_pages(pages), batch_no),
-                partial(loads.append, _page_loads(pages), batch_no),
+                partial(loads.append, _page_loads(pages, layout), batch_no),
             ]
             # The ids are remembered only by reading the batch, even if all writes are done.
             pages.count()
@@ -149,11 +156,14 @@ def stream_care_use_upsert(
 
 
 def stream_page_ingest(
-    spark: SparkSession, data_dir: str, store: RunStore | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store: RunStore | None = None,
+    layout: PageLayout = HOUSING_LAYOUT,
 ) -> DataFrame:
     """Ingest source pages as they land, each exactly once, and keep load totals per year."""
     store = store_or_new(spark, store)
-    return follow_pages(Inbox.backfill(store, data_dir, "source_pages"), store)
+    return follow_pages(Inbox.backfill(store, data_dir, "source_pages"), store, layout)
 
 
 def stream_household_totals(
@@ -183,14 +193,14 @@ def stream_score_regions(
     return follow_scores(Inbox.backfill(store, data_dir, "key_figures"), store)
 
 
-def _page_loads(parsed: DataFrame) -> DataFrame:
+def _page_loads(parsed: DataFrame, layout: PageLayout) -> DataFrame:
     pages = parsed.select(
         YEAR,
         F.lit(1).alias("n_pages"),
         F.col("status").isin(*SKIPPED_STATUSES).cast("int").alias("n_skipped"),
         F.col("fetched_at").alias("last_fetched_at"),
     )
-    records = page_records(parsed, HOUSING_LAYOUT)
+    records = page_records(parsed, PageLayout(measures=["woningvoorraad"], renames=layout.renames))
     records = records.select(YEAR, F.lit(1).alias("n_records"), "woningvoorraad")
     return _add_up_loads(pages.unionByName(records, allowMissingColumns=True))
 

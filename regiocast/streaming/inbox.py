@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from regiocast.operators.columns import nan_to_null
 from regiocast.sources.files import Location
@@ -77,14 +76,10 @@ class Inbox:
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Let through one row per value of the integer column ``key``, however late copies come.
+    """Let through one row per value of ``key``, however late copies come.
 
-    A stream's ``dropDuplicates`` shuffles every copy to the one task that remembers its key, so
-    each task first drops the copies that it can see itself.
+    A stream's ``dropDuplicates`` shuffles every copy to the one task that remembers its key. So
+    the copies of each input partition meet first, and a hot key sends on one row per partition.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key], return_index=True)[1])
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    salted = stream.withColumn("_partition", F.spark_partition_id())
+    return salted.dropDuplicates([key, "_partition"]).drop("_partition").dropDuplicates([key])

@@ -46,7 +46,8 @@ def test_pages_read_as_a_plain_json_parser_reads_them(spark, store, sample):
     assert_same_rows(ingest.source_page_audit(spark, data_dir), verdicts)
     assert_same_rows(ingest.ingest_source_pages(spark, data_dir, store), rows)
     assert_same_rows(ingest.source_schema_drift(spark, data_dir), drift)
-    assert set(years) < set(store.load_latest("df_source_records_").table.columns)
+    saved = store.load_latest("df_source_records_").table
+    assert set(years) < set(saved.columns).union(*(row.other_fields for row in saved.collect()))
     skipped = [verdict for verdict in verdicts if verdict[2] not in ("ok", "empty")]
     assert store.load_latest("df_skipped_pages_").n_rows == len(skipped)
 
@@ -89,7 +90,13 @@ def test_measures_new_fields_and_strict_mode(spark, store, tmp_path):
     expected = [(0, number, 2019, size) for number, size in enumerate(sizes, start=1)]
     assert_same_rows(ingest.ingest_source_pages(spark, data_dir, store, layout), expected)
     saved = store.load_latest("df_source_records_").table
-    assert set(saved.select("remark", "field_jaar").collect()) == {("ok", 3.0)}
+    assert all(row.other_fields == {"remark": "ok", "jaar": "3"} for row in saved.collect())
+
+
+def test_a_page_may_have_any_number_of_fields(spark, store, tmp_path):
+    fields = ",".join(f'"F{number}x":{number}' for number in range(10_001))
+    ingest.ingest_source_pages(spark, land_pages(tmp_path, [f'{{"value":[{{{fields}}}]}}']), store)
+    assert len(store.load_latest("df_source_records_").table.first().other_fields) == 10_001
 
 
 @pytest.mark.parametrize("sample", SAMPLES)

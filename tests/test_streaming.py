@@ -9,6 +9,7 @@ from datetime import datetime
 import pandas as pd
 import pytest
 
+from regiocast.plans.ingest import ingest_source_pages
 from regiocast.plans.regional_models import score_saved_model
 from regiocast.sources.files import Location
 from regiocast.sources.incremental import BatchTable
@@ -77,6 +78,19 @@ def test_a_page_counts_once_however_late_it_comes_again(deliver, store):
     assert_same_rows(skipped, [(2, "malformed")])
 
 
+def test_streamed_records_equal_batch_records_with_a_late_field(spark, deliver, store, tmp_path):
+    bodies = ['{"value":[{"ID":1,"Woningvoorraad_3":5}]}', '{"value":[{"ID":2,"Late_9":" 7 "}]}']
+    pages = [{"page_id": number, "jaar": 2019, "body": body} for number, body in enumerate(bodies)]
+    for page in pages:
+        deliver(feeds.follow_pages, "source_pages", [page])
+    ingest_source_pages(spark, write_sources(tmp_path, source_pages=pages), store)
+
+    at_once = store.load_latest("df_source_records_").table
+    streamed = sorted(BatchTable(store.folder("page_records"), at_once.schema).read().collect())
+    assert streamed == sorted(at_once.collect())
+    assert streamed[1].other_fields == {"id": "2", "late": "7"}
+
+
 def test_household_rows_add_up_once_each(spark, deliver, tmp_path):
     def neighbourhood(code, name):
         shared = {"jaar": 2019, "meestvoorkomendepostcode": "1 "}
