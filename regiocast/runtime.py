@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from regiocast.sources.files import Location
+from regiocast.sources.files import Location, ScratchFolder
 
 T = TypeVar("T")
 
@@ -47,11 +47,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
     """Make an empty folder inside the shared one that goes away when the application ends."""
-    folder = Location(spark, new_folder(spark, purpose))
-    folder.make_temporary()
-    return folder.path
+    return ScratchFolder(Location(spark, shared_folder(spark)), purpose)
 
 
 @contextmanager
@@ -68,9 +66,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def materialize(table: DataFrame) -> DataFrame:
-    """Compute ``table`` once into the shared folder, where it outlives any executor."""
+    """Compute ``table`` once into the shared folder, where it outlives any executor.
+
+    It does not outlive the application, even if Spark's cleaner never gets to it.
+    """
     shared_folder(table.sparkSession)
-    return table.checkpoint()
+    held = table.checkpoint()
+    written = held._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    Location(table.sparkSession, written.get()).expire()
+    return held
 
 
 @contextmanager

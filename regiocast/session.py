@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    # A checkpoint goes as soon as no table refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM does not compile longer methods, which the code for a wide panel would be.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One run generates more than the default 100 classes, and its stages share many of them.

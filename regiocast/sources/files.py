@@ -52,12 +52,9 @@ class Location:
         system, path = self._resolve()
         return system.getContentSummary(path).getLength()
 
-    def make_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(f"{self.path} already exists")
+    def expire(self) -> None:
+        """Have this folder, which the application has just made, removed when it ends."""
         system, path = self._resolve()
-        system.mkdirs(path)
         system.deleteOnExit(path)
 
     def is_complete(self) -> bool:
@@ -100,3 +97,19 @@ class Location:
         context = self.spark.sparkContext
         path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
+class ScratchFolder(Location):
+    """A folder that is made here under a new name, and lasts as long as the application at most."""
+
+    def __init__(self, parent: Location, purpose: str) -> None:
+        super().__init__(parent.spark, parent.unique_child(f"{purpose}-").path)
+        system, path = self._resolve()
+        system.mkdirs(path)
+        self.expire()
+
+    def discard(self) -> None:
+        """Remove this folder now."""
+        system, path = self._resolve()
+        system.cancelDeleteOnExit(path)
+        system.delete(path, True)

@@ -1,7 +1,6 @@
 """Access to the sample tables, and comparisons of results."""
 
 import os
-from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -75,16 +74,3 @@ def final_plan(table):
     """The physical plan that ``table`` ended up running with."""
     table.collect()
     return table._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
-
-
-@contextmanager
-def session_settings(spark, settings):
-    """Change settings of the session for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

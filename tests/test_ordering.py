@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from regiocast.operators import ordering
 from regiocast.operators.quantiles import medians
-from regiocast.runtime import small_table
-from tests.support import assert_same_rows, column_values, session_settings
+from regiocast.runtime import session_settings, small_table
+from tests.support import assert_same_rows, column_values
 
 SCHEMA = "id int, label string, score double"
 

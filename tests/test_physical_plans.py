@@ -5,7 +5,8 @@ import re
 import pytest
 
 from regiocast.plans import care, districts, exploration, history, households, ingest, series
-from tests.support import final_plan, sample_dir, session_settings
+from regiocast.runtime import session_settings
+from tests.support import final_plan, sample_dir
 
 
 @pytest.fixture

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from regiocast.operators import columns, filters, joins, reshape
-from regiocast.runtime import small_table
-from tests.support import assert_same_rows, final_plan, session_settings
+from regiocast.runtime import session_settings, small_table
+from tests.support import assert_same_rows, final_plan
 
 
 def test_rename_and_subset(spark):
