@@ -7,17 +7,25 @@ import inspect
 from collections.abc import Sequence
 from functools import partial
 
+from regiocast.functions.periods import HALF_YEAR, WHOLE_YEAR
+from regiocast.functions.regions import DISTRICT, MUNICIPALITY, NEIGHBOURHOOD
 from regiocast.jobs import JOBS
+from regiocast.models.grids import FULL_GRID, LINEAR_GRID, SEARCH_FOLDS
+from regiocast.models.split import Split
 from regiocast.plans.forecasting import PROCESSES, SOURCES, run
-from regiocast.plans.future import FORECAST_YEARS
+from regiocast.plans.future import FORECAST_YEARS, Extension
 from regiocast.plans.stages import BEST_MODEL
+from regiocast.plans.training import FEATURE_SETS, Goal
 from regiocast.session import session_builder
 from regiocast.sources.files import Location
 from regiocast.sources.store import RunStore
 from regiocast.sources.tables import read_table
 from regiocast.streaming import feeds
 from regiocast.streaming.inbox import Inbox
+from regiocast.vocabulary import CARE_LABEL, CARE_TARGETS
 
+_LEVELS = (MUNICIPALITY, DISTRICT, NEIGHBOURHOOD)
+_GRIDS = {"full": FULL_GRID, "linear": LINEAR_GRID}
 # Each feed, with the source table whose files it follows.
 _FEEDS = {
     "care_use": (feeds.follow_care_use, "care_use"),
@@ -47,6 +55,17 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--years", type=int, nargs="+", default=FORECAST_YEARS)
     whole.add_argument("--note", help="ends the names of the results; default: process and source")
     whole.add_argument("--model", default=BEST_MODEL, help="part of a saved model's name")
+    whole.add_argument("--level", choices=_LEVELS, default=MUNICIPALITY)
+    whole.add_argument("--grain", choices=(WHOLE_YEAR, HALF_YEAR), default=WHOLE_YEAR)
+    whole.add_argument("--label", choices=CARE_TARGETS, default=CARE_LABEL)
+    whole.add_argument("--test-share", type=float, default=0.3, help="the share of rows held out")
+    whole.add_argument("--seed", type=int, default=42, help="decides the test rows and the folds")
+    whole.add_argument("--folds", type=int, default=SEARCH_FOLDS)
+    whole.add_argument("--recipe", choices=FEATURE_SETS, default="default", help="the features")
+    whole.add_argument("--grid", choices=_GRIDS, default="full", help="the models to search")
+    whole.add_argument("--base-year", type=int, help="whose shares are kept; default: the latest")
+    whole.add_argument("--whole-horizon-only", action="store_true", help="project no other region")
+    whole.add_argument("--keep-overlap", action="store_true", help="keep forecasts of past years")
     whole.add_argument("--no-save", dest="save", action="store_false", help="only read the store")
 
     single = commands.add_parser("job", help="run one job")
@@ -78,6 +97,12 @@ def _run(options: argparse.Namespace) -> None:
         note=options.note or f"{options.process}_{options.source}",
         save=options.save,
         model_name=options.model,
+        level=options.level,
+        grain=options.grain,
+        goal=Goal(options.label, Split.of(options.test_share, options.seed, options.folds)),
+        recipe=FEATURE_SETS[options.recipe],
+        grid=_GRIDS[options.grid],
+        extension=Extension(options.base_year, options.whole_horizon_only, options.keep_overlap),
     )
     print(f"Model: {result.model.family} {result.model.parameters}")
     if result.search is not None:

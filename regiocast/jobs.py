@@ -11,6 +11,7 @@ from regiocast.plans import (
     history,
     households,
     ingest,
+    landed,
     outlook,
     preparation,
     regional_features,
@@ -25,6 +26,9 @@ _ALL = (
     forecasting.forecast_clients,
     forecasting.train_and_forecast,
     forecasting.resume_from_snapshots,
+    forecasting.forecast_from_recipe,
+    forecasting.train_from_settings,
+    outlook.audit_forecast,
     outlook.province_client_outlook,
     outlook.backtest_forecast,
     outlook.compare_splits,
@@ -38,11 +42,13 @@ _ALL = (
     history.municipal_population,
     history.municipal_levies,
     history.build_history,
+    landed.build_panel_from_pages,
     history.build_district_history,
     history.source_match_report,
     history.panel_profile_report,
     future.build_forecast_inputs,
     future.extend_panel,
+    future.extend_panel_to_horizon,
     preparation.prepare_features,
     training.train_models,
     training.compare_feature_sets,

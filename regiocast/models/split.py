@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,15 @@ class Split:
     side_seed: int = 42
     fold_seed: int = 43
 
+    @classmethod
+    def of(cls, test_share: float, seed: int, folds: int) -> Split:
+        """Hold out ``test_share`` by the draw for ``seed``, and form folds by that for the next."""
+        if not 0 <= test_share < 1 or folds < 2:
+            raise ValueError("A split needs a test share from 0 to under 1, and two folds at least")
+        share = Decimal(str(round(test_share, 6)))
+        parts = 10 ** max(-share.as_tuple().exponent, 1)
+        return cls(parts, int(share * parts), folds, seed, seed + 1)
+
     def assign(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``is_test`` and, for training rows, ``fold``.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
@@ -19,15 +20,19 @@ from regiocast.sources.store import RunStore
 
 @dataclass(eq=False)
 class Preparation(Stage, Transformer):
-    """Makes ``features`` from the columns ``inputs`` by fitted ``steps``; nothing is refitted."""
+    """Makes ``features`` from the columns ``inputs`` by fitted ``steps``; nothing is refitted.
+
+    ``recipe`` holds the settings that the steps were learned from, if they came from any.
+    """
 
     inputs: Sequence[str]
     features: Sequence[str]
     steps: Sequence[Transformer]
+    recipe: dict[str, object] | None = None
 
     def rotated(self, rotation: Rotation) -> Preparation:
         """This preparation followed by a rotation onto principal components."""
-        return Preparation(self.inputs, rotation.components, [*self.steps, rotation])
+        return Preparation(self.inputs, rotation.components, [*self.steps, rotation], self.recipe)
 
     def _transform(self, table: DataFrame) -> DataFrame:
         require_columns(table, self.inputs, "The table to score")
@@ -51,13 +56,20 @@ class TrainedModel(Stage, Transformer):
         return self.regressor.transform(self.preparation.transform(table))
 
 
+class Winner(NamedTuple):
+    """A search, its best model, and the name that the store gave it; None if it does not save."""
+
+    search: SearchResult
+    model: TrainedModel
+    name: str | None
+
+
 def save_winner(
     store: RunStore, stage: str, result: SearchResult, preparation: Preparation, input_name: str
-) -> TrainedModel:
+) -> Winner:
     """Save the refitted winner of a search with its preparation, and log it."""
     model = TrainedModel.of(result.best.candidate, preparation, result.model)
-    store.save_model(stage, model, log_entry(result, input_name))
-    return model
+    return Winner(result, model, store.save_model(stage, model, log_entry(result, input_name)))
 
 
 def log_entry(result: SearchResult, input_name: str) -> dict[str, object]:

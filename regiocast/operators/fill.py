@@ -97,10 +97,9 @@ def fill_gaps(
 def _running_frame(panel: Panel, order: str) -> str:
     # Looking ahead is a running frame in reverse order, because Spark evaluates a frame that ends
     # at UNBOUNDED FOLLOWING in quadratic time.
-    return (
-        f"PARTITION BY {', '.join(quote_all(panel.entity))} "
-        f"ORDER BY {quote(panel.period)} {order} ROWS UNBOUNDED PRECEDING"
-    )
+    entity = ", ".join(quote_all(panel.entity))
+    time = ", ".join(f"{quote(name)} {order}" for name in (panel.period, *panel.within))
+    return f"PARTITION BY {entity} ORDER BY {time} ROWS UNBOUNDED PRECEDING"
 
 
 def _axis(table: DataFrame, panel: Panel) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,37 +79,42 @@ def extend_with_forecasts(
     proportional: Sequence[str],
     base: str,
     *,
+    base_period: int | None = None,
     whole_horizon_only: bool = False,
+    keep_overlap: bool = False,
 ) -> DataFrame:
     """Complete narrow forecast rows with every column of the history; return those rows only.
 
-    Entities that are absent from the latest historical period get none, and history prevails
-    over a forecast for the same period. Each column is filled in one of three ways:
+    Entities that are absent from the latest historical period get none. A forecast for that
+    period or an earlier one is dropped, or with ``keep_overlap`` follows the historical row as a
+    step of its own. Each column is filled in one of three ways:
 
-    * ``proportional`` columns keep their latest share of ``base``; with ``whole_horizon_only``
-      they are null in entities whose forecasts stop before the last forecast period;
+    * ``proportional`` columns keep the share of ``base`` that they had in ``base_period``, by
+      default the latest; with ``whole_horizon_only`` they are null in entities whose forecasts
+      stop before the last forecast period;
     * other numbers run linearly to their next forecast value, or stay level without one;
     * text that is not forecast is carried forward.
     """
     latest = latest_period(history, panel)
     if latest is None:
         raise ValueError("There is no history to extend")
-    is_future = F.col(panel.period) > latest
-    future = having_keys(forecasts.where(is_future), entities_in(history, panel, latest))
-    series = history.unionByName(future, allowMissingColumns=True)
+    period = F.col(panel.period)
+    dated = forecasts.where(period.isNotNull() if keep_overlap else period > latest)
+    future = having_keys(dated, entities_in(history, panel, latest))
+    series = history.unionByName(future.withColumn("_forecast", F.lit(True)), True)
 
     numbers = [name for name in columns_of_type(series, NumericType) if name not in panel.keys]
     texts = [name for name in history.columns if name not in (*numbers, *forecasts.columns)]
     fills = dict.fromkeys(numbers, Fill("linear")) | dict.fromkeys(texts, Fill("carry"))
     projected = project_shares(
-        fill_gaps(series, panel, fills),
+        fill_gaps(series, replace(panel, within=[*panel.within, "_forecast"]), fills),
         panel,
         [name for name in proportional if name in numbers and name not in forecasts.columns],
         base,
-        latest,
+        latest if base_period is None else base_period,
         must_reach=latest_period(future, panel) if whole_horizon_only else None,
     )
-    return projected.where(is_future)
+    return projected.where("_forecast").drop("_forecast")
 
 
 def share_stability(

@@ -10,13 +10,15 @@ from dataclasses import dataclass
 class Panel:
     """Names the key columns of a panel.
 
-    An entity has at most one row per period. Its series is therefore as short as the calendar,
-    however large the table is, and a window over one entity cannot become a hot partition.
+    An entity has at most one row per period, or per part of it where ``within`` names such parts.
+    Its series is therefore as short as the calendar, however large the table is, and a window over
+    one entity cannot become a hot partition.
     """
 
     entity: Sequence[str]
     period: str
+    within: Sequence[str] = ()
 
     @property
     def keys(self) -> list[str]:
-        return [*self.entity, self.period]
+        return [*self.entity, self.period, *self.within]

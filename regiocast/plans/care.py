@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from regiocast.functions.periods import WHOLE_YEAR, period_grain
 from regiocast.functions.regions import MUNICIPALITY, region_level
 from regiocast.functions.text import strip
 from regiocast.operators.filters import newest_per_key, subtable
+from regiocast.panel import Panel
 from regiocast.sources.incremental import KeyedTable
 from regiocast.sources.store import RunStore, store_or_new
 from regiocast.sources.tables import read_table
@@ -67,17 +69,24 @@ def merge_delivery(stored: KeyedTable, delivery: DataFrame) -> DataFrame:
     return compared.withColumn("outcome", outcome).drop("earlier").unionByName(other_years)
 
 
-def yearly_care_use(spark: SparkSession, data_dir: str, level: str, care_type: str) -> DataFrame:
-    """The yearly use of one type of care per region of one level, as last published."""
+def panel_of(grain: str) -> Panel:
+    """The keys of a history of whole years, or of one of half-years."""
+    return ASSEMBLED if grain == WHOLE_YEAR else replace(ASSEMBLED, within=("perioden",))
+
+
+def published_care_use(
+    spark: SparkSession, data_dir: str, level: str, care_type: str, grain: str = WHOLE_YEAR
+) -> DataFrame:
+    """The use of one type of care per region of one level and period, as last published."""
     care_use = read_table(spark, data_dir, "care_use")
-    wanted = subtable(care_use, level=level, grain=WHOLE_YEAR, equal_to={CARE_TYPE: care_type})
-    current = newest_per_key(coded_figures(wanted), ASSEMBLED.keys, PUBLICATION_ORDER)
+    wanted = subtable(care_use, level=level, grain=grain, equal_to={CARE_TYPE: care_type})
+    current = newest_per_key(coded_figures(wanted), panel_of(grain).keys, PUBLICATION_ORDER)
     return current.drop(*PUBLICATION_ORDER)
 
 
 def municipal_care_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the target out of the care figures: yearly household-help use per municipality."""
-    return yearly_care_use(spark, data_dir, MUNICIPALITY, HOUSEHOLD_HELP)
+    return published_care_use(spark, data_dir, MUNICIPALITY, HOUSEHOLD_HELP)
 
 
 def care_use_subtables(spark: SparkSession, data_dir: str) -> DataFrame:

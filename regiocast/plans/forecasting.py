@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiocast.functions.numbers import whole_number
-from regiocast.models.candidates import Candidate, LeastSquares
+from regiocast.functions.periods import HALF_YEAR, WHOLE_YEAR
+from regiocast.functions.regions import DISTRICT, MUNICIPALITY
+from regiocast.models.candidates import BoostedTrees, Candidate, LeastSquares
 from regiocast.models.grids import FULL_GRID, RIDGE_GRID
 from regiocast.models.linear import PREDICTION
 from regiocast.models.search import SearchResult
+from regiocast.models.split import Split
 from regiocast.models.trained import TrainedModel
 from regiocast.operators.columns import pick
-from regiocast.operators.joins import latest_period
 from regiocast.plans import stages
-from regiocast.plans.future import FORECAST_YEARS, save_extension, save_forecast_inputs
+from regiocast.plans.care import panel_of
+from regiocast.plans.future import FORECAST_YEARS, Extension, save_extension, save_forecast_inputs
 from regiocast.plans.history import save_history
 from regiocast.plans.preparation import (
     DEFAULT_RECIPE,
@@ -29,14 +32,32 @@ from regiocast.plans.preparation import (
     prepare,
     with_filled_targets,
 )
-from regiocast.plans.training import train
+from regiocast.plans.training import FEATURE_SETS, Goal, train
 from regiocast.runtime import concurrently
 from regiocast.sources.store import RunStore, Snapshot, store_or_new
-from regiocast.vocabulary import ASSEMBLED, HOUSEHOLD_HELP, MUNICIPALITY_NAME, YEAR
+from regiocast.vocabulary import ASSEMBLED, HOUSEHOLD_HELP, INHABITANTS, MUNICIPALITY_NAME, YEAR
 
 PROCESSES = ("train", "predict", "train_and_predict")
 SOURCES = ("new", "saved")
 
+# The small feature set, with the shares of old people, of benefit recipients and of people alone.
+AGEING_RECIPE = replace(
+    FEATURE_SETS["minimum"],
+    shares={
+        INHABITANTS: ("k65jaarofouder", "personenpersoortuitkeringbijstand"),
+        "huishoudenstotaal": ("eenpersoonshuishoudens",),
+    },
+    constant=(
+        "popbevolkingsdichtheid",
+        "popk65tot80jaarrelatieveleeftijdsgroep",
+        "popk80jaarofouderrelatieveleeftijdsgroep",
+    ),
+)
+DISTRICT_GRID = (
+    *(candidate for candidate in FULL_GRID if not isinstance(candidate, BoostedTrees)),
+    *(BoostedTrees(trees, min_gain=1.0) for trees in (50, 100)),
+)
+
 _NAMED_ROW = (*ASSEMBLED.keys, MUNICIPALITY_NAME)
 
 logger = logging.getLogger(__name__)
@@ -44,11 +65,23 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunResult:
-    """What a run made: ``search`` if it trained, and ``forecast`` if it predicted."""
+    """What a run made: ``search`` if it trained, and the last four tables if it predicted.
+
+    Attributes:
+        model_name: the model's name in the store; None if the run saved nothing.
+        inputs: the official forecasts.
+        extended: those, completed with the measures that the model reads.
+        scored: the requested years' features, with the prediction before rounding.
+    """
 
-    model: TrainedModel
     search: SearchResult | None
-    forecast: DataFrame | None
+    model: TrainedModel
+    model_name: str | None
+    history: DataFrame
+    inputs: DataFrame | None = None
+    extended: DataFrame | None = None
+    scored: DataFrame | None = None
+    forecast: DataFrame | None = None
 
 
 def run(
@@ -60,9 +93,13 @@ def run(
     years: Sequence[int] = FORECAST_YEARS,
     note: str | None = None,
     save: bool = True,
+    care_type: str = HOUSEHOLD_HELP,
+    level: str = MUNICIPALITY,
+    grain: str = WHOLE_YEAR,
+    goal: Goal = Goal(),
     recipe: Recipe = DEFAULT_RECIPE,
     grid: Sequence[Candidate] = FULL_GRID,
-    care_type: str = HOUSEHOLD_HELP,
+    extension: Extension = Extension(),
     model_name: str = stages.BEST_MODEL,
     fill_targets: bool = False,
     refit: bool = False,
@@ -78,62 +115,71 @@ def run(
         years: the years to forecast.
         note: ends the names of all results; by default the store's own note.
         save: whether to add results and log rows to the store.
-        recipe: the features to train on.
-        grid: the candidates to search.
         care_type: the type of care whose use is the label, for new inputs.
+        level: the regions of a new history. Only municipalities have official forecasts.
+        grain: whether the history has whole years or half-years. Only years can be forecast.
+        goal: the label, and the test share, seed and number of folds.
+        recipe: the features to train on. A saved model brings its own.
+        grid: the candidates to search.
+        extension: the base year, and the rules for short and for overlapping forecasts.
         model_name: ``predict`` takes the latest saved model whose name contains this.
         fill_targets: also train on rows whose label is withheld, by filling it in.
-        refit: learn the recipe's means and ranges anew from the future rows, instead of using
-            those that the model was trained with.
+        refit: learn the means and ranges of the model's recipe anew from the future rows, instead
+            of using those that the model was trained with.
     """
     if process not in PROCESSES or source not in SOURCES:
         raise ValueError(f"Choose a process from {PROCESSES} and a source from {SOURCES}")
     if source == "new" and data_dir is None:
         raise ValueError("New inputs need the folder with the source tables")
+    if process != "train" and (level, grain) != (MUNICIPALITY, WHOLE_YEAR):
+        raise ValueError("Official forecasts exist only per municipality and year; use 'train'")
     store = replace(store, note=note or store.note, saving=save and store.saving)
-    search = None
-    model = store.load_model(model_name, TrainedModel) if process == "predict" else None
+    saved_name = store.latest_model_name(model_name) if process == "predict" else None
     history, inputs = _stage_inputs(
         store,
         data_dir if source == "new" else None,
-        care_type,
         None if process == "train" else years,
+        {"care_type": care_type, "level": level, "grain": grain},
     )
     if fill_targets:
-        history = replace(history, table=with_filled_targets(history.table))
+        history = replace(history, table=with_filled_targets(history.table, panel_of(grain)))
 
-    if process == "train":
-        [prepared] = prepare(history.table, [recipe])
-        search, model = train(store, history, prepared, grid)
-        return RunResult(model, search, None)
-    if process == "predict":
-        extended = save_extension(store, history, inputs, model.preparation.inputs)
+    if saved_name:
+        model = store.load_model(saved_name, TrainedModel)
+        result = RunResult(None, model, saved_name, history.table)
     else:
-        search, model, extended = _train_and_extend(store, history, inputs, recipe, grid)
+        [prepared] = prepare(history.table, [recipe], panel_of(grain))
+        result = RunResult(*train(store, history, prepared, grid, goal), history.table)
+    if process == "train":
+        return result
+
+    preparation = result.model.preparation
+    extended = save_extension(store, history, inputs, preparation, extension)
     if refit:
-        relearned = learn_preparation(extended.table, recipe, model.preparation.inputs)
-        model = replace(model, preparation=relearned)
-    return RunResult(model, search, forecast(store, model, extended, years).table)
+        relearned = learn_preparation(extended.table, Recipe.of(preparation), preparation.inputs)
+        result = replace(result, model=replace(result.model, preparation=relearned))
+    return _with_forecast(store, result, inputs, extended, years)
 
 
-def forecast(
-    store: RunStore, model: TrainedModel, extended: Snapshot, years: Sequence[int]
-) -> Snapshot:
-    """Predict clients per 1,000 inhabitants, as a whole number, per municipality and year.
+def linear_run(store: RunStore, data_dir: str, years: Sequence[int] = FORECAST_YEARS) -> RunResult:
+    """Fit and save least squares on the default recipe, and forecast with that model, reloaded.
 
-    The ``years`` are cut out of the ``extended`` rows only here, since the forecasts up to the
-    horizon shape the years before it.
+    Only the columns that the recipe reads are assembled, and they are extended during the fit.
     """
-    horizon = latest_period(extended.table, ASSEMBLED)
-    if horizon is None or horizon < max(years):
-        logger.warning("The forecast inputs do not reach %s; later years get no rows", max(years))
-    features = model.preparation.features
-    future = pick(model.preparation.transform(extended.table), [*_NAMED_ROW, *features])
-    prepared = store.save(stages.PREPARED_FUTURE, future, {"features": features}, [extended])
-    scored = model.regressor.transform(prepared.table.where(F.col(YEAR).isin(*years)))
-    predictions = scored.select(*_NAMED_ROW, whole_number(F.col(PREDICTION)).alias(PREDICTION))
-    settings = {"years": list(years), "model": model.family, "parameters": model.parameters}
-    return store.save(stages.FORECAST, predictions, settings, [prepared])
+    sources = [
+        partial(history_for, store.spark, data_dir, DEFAULT_RECIPE),
+        partial(save_forecast_inputs, store, data_dir, years),
+    ]
+    history, inputs = concurrently(store.spark, sources)
+    [prepared] = prepare(history.table, [DEFAULT_RECIPE])
+    steps = [
+        partial(train, store, history, prepared, [LeastSquares()]),
+        partial(save_extension, store, history, inputs, prepared.preparation),
+    ]
+    (search, model, name), extended = concurrently(store.spark, steps)
+    reloaded = store.load_model(name, TrainedModel) if name else model
+    result = RunResult(search, reloaded, name, history.table)
+    return _with_forecast(store, result, inputs, extended, years)
 
 
 def forecast_clients(
@@ -143,24 +189,17 @@ def forecast_clients(
     years: Sequence[int] = FORECAST_YEARS,
 ) -> DataFrame:
     """Fit and save a least-squares model, then forecast household help with the reloaded one."""
-    store = store_or_new(spark, store)
-    history, inputs = concurrently(
-        spark,
-        [
-            partial(history_for, spark, data_dir, DEFAULT_RECIPE),
-            partial(save_forecast_inputs, store, data_dir, years),
-        ],
-    )
-    *_, extended = _train_and_extend(store, history, inputs, DEFAULT_RECIPE, [LeastSquares()])
-    model = store.load_model(stages.BEST_MODEL, TrainedModel)
-    return forecast(store, model, extended, years).table
+    return linear_run(store_or_new(spark, store), data_dir, years).forecast
 
 
 def train_and_forecast(
-    spark: SparkSession, data_dir: str, store: RunStore | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store: RunStore | None = None,
+    grid: Sequence[Candidate] = FULL_GRID,
 ) -> DataFrame:
     """Go from the raw sources through the full model search to saved forecasts."""
-    result = run(store_or_new(spark, store), data_dir)
+    result = run(store_or_new(spark, store), data_dir, grid=grid)
     family = F.lit(result.model.family).alias("family")
     return result.forecast.select(*_NAMED_ROW, family, PREDICTION)
 
@@ -169,37 +208,104 @@ def resume_from_snapshots(
     spark: SparkSession, data_dir: str, store: RunStore | None = None
 ) -> DataFrame:
     """Assemble, train a ridge model and forecast in three runs that share only saved files."""
-    store = store_or_new(spark, store)
-    _stage_inputs(store, data_dir, HOUSEHOLD_HELP, FORECAST_YEARS)
-    run(store, process="train", source="saved", grid=RIDGE_GRID)
-    result = run(store, process="predict", source="saved")
+    result = _in_separate_runs(store_or_new(spark, store), data_dir, DEFAULT_RECIPE)
     alpha = F.lit(result.model.parameters["alpha"]).alias("alpha")
     return result.forecast.select(*_NAMED_ROW, alpha, PREDICTION)
 
 
+def forecast_from_recipe(
+    spark: SparkSession,
+    data_dir: str,
+    store: RunStore | None = None,
+    recipe: Recipe = AGEING_RECIPE,
+    base_year: int = 2018,
+    refit: bool = False,
+) -> DataFrame:
+    """Train a ridge model on a recipe, then forecast in a run that knows only the model's name.
+
+    The recipe saved with the model decides which measures keep their share of ``base_year``. Next
+    to each prediction stand its unrounded value and the recipe's first share.
+    """
+    store, extension = store_or_new(spark, store), Extension(base_year)
+    result = _in_separate_runs(store, data_dir, recipe, extension=extension, refit=refit)
+    return result.scored.select(
+        *_NAMED_ROW,
+        F.lit(result.model.parameters["alpha"]).alias("alpha"),
+        *[name for name in recipe.share_names if name in result.scored.columns][:1],
+        F.col(PREDICTION).alias("raw_prediction"),
+        whole_number(F.col(PREDICTION)).alias(PREDICTION),
+    )
+
+
+def train_from_settings(
+    spark: SparkSession,
+    data_dir: str,
+    store: RunStore | None = None,
+    grid: Sequence[Candidate] = DISTRICT_GRID,
+) -> DataFrame:
+    """Search models of the number of clients per district and half-year, by settings alone."""
+    search = run(
+        store_or_new(spark, store),
+        data_dir,
+        process="train",
+        level=DISTRICT,
+        grain=HALF_YEAR,
+        goal=Goal("clienten", Split.of(test_share=0.2, seed=7, folds=3)),
+        recipe=FEATURE_SETS["minimum"],
+        grid=grid,
+    ).search
+    sides = {"n_train": search.examples.training, "n_test": search.examples.test}
+    sizes = [F.lit(side.count).cast("long").alias(name) for name, side in sides.items()]
+    scores = search.as_table()
+    return scores.select("family", "param", "trees", *sizes, "cv_rmse", "is_best", "test_rmse")
+
+
+def _with_forecast(
+    store: RunStore, result: RunResult, inputs: Snapshot, extended: Snapshot, years: Sequence[int]
+) -> RunResult:
+    """Predict the label, as a whole number, per municipality and year.
+
+    The ``years`` are cut out of the ``extended`` rows only here, since the forecasts up to the
+    horizon shape the years before it. The log lists those without any row as ``absent_years``.
+    """
+    reached = {year for [year] in extended.table.select(YEAR).distinct().collect()}
+    if absent := sorted(set(years) - reached):
+        logger.warning("The forecast inputs do not reach %s", ", ".join(map(str, absent)))
+    model, features = result.model, result.model.preparation.features
+    future = pick(model.preparation.transform(extended.table), [*_NAMED_ROW, *features])
+    prepared = store.save(stages.PREPARED_FUTURE, future, {"features": features}, [extended])
+    scored = model.regressor.transform(prepared.table.where(F.col(YEAR).isin(*years)))
+    predictions = scored.select(*_NAMED_ROW, whole_number(F.col(PREDICTION)).alias(PREDICTION))
+    settings = {
+        "years": sorted(reached.intersection(years)),
+        "absent_years": absent,
+        "model": model.family,
+        "model_name": result.model_name,
+        "parameters": model.parameters,
+    }
+    forecast = store.save(stages.FORECAST, predictions, settings, [prepared]).table
+    return replace(
+        result, inputs=inputs.table, extended=extended.table, scored=scored, forecast=forecast
+    )
+
+
 def _stage_inputs(
-    store: RunStore, data_dir: str | None, care_type: str, years: Sequence[int] | None
+    store: RunStore, data_dir: str | None, years: Sequence[int] | None, scope: Mapping[str, str]
 ) -> tuple[Snapshot, Snapshot | None]:
     """The history, and for ``years`` the forecast inputs: built from sources, or as last saved."""
     if data_dir is None:
         get_history = partial(store.load_latest, stages.HISTORY)
         get_inputs = partial(store.load_latest, stages.FORECAST_INPUTS)
     else:
-        get_history = partial(save_history, store, data_dir, care_type)
+        get_history = partial(save_history, store, data_dir, **scope)
         get_inputs = partial(save_forecast_inputs, store, data_dir, years)
     if years is None:
         return get_history(), None
     return tuple(concurrently(store.spark, [get_history, get_inputs]))
 
 
-def _train_and_extend(
-    store: RunStore, history: Snapshot, inputs: Snapshot, recipe: Recipe, grid: Sequence[Candidate]
-) -> tuple[SearchResult, TrainedModel, Snapshot]:
-    """Train a model, and meanwhile extend the columns that it will read into the future."""
-    [prepared] = prepare(history.table, [recipe])
-    steps = [
-        partial(train, store, history, prepared, grid),
-        partial(save_extension, store, history, inputs, prepared.preparation.inputs),
-    ]
-    (search, model), extended = concurrently(store.spark, steps)
-    return search, model, extended
+def _in_separate_runs(store: RunStore, data_dir: str, recipe: Recipe, **predicting) -> RunResult:
+    """Assemble, search ridge models and predict; each run reads what the one before it saved."""
+    _stage_inputs(store, data_dir, FORECAST_YEARS, {})
+    name = run(store, process="train", source="saved", recipe=recipe, grid=RIDGE_GRID).model_name
+    return run(store, process="predict", source="saved", model_name=name, **predicting)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,13 @@ from regiocast.functions.numbers import whole_number
 from regiocast.functions.periods import ceil_to_multiple, closing_year
 from regiocast.functions.regions import is_single_region
 from regiocast.functions.text import strip
+from regiocast.models.trained import Preparation
 from regiocast.operators.columns import pick
 from regiocast.operators.projection import extend_with_forecasts
 from regiocast.operators.reshape import PivotCell, pivot_sum
 from regiocast.plans import stages
 from regiocast.plans.history import save_history
+from regiocast.plans.preparation import Recipe
 from regiocast.runtime import concurrently
 from regiocast.sources.store import RunStore, Snapshot, store_or_new
 from regiocast.sources.tables import read_table
@@ -42,7 +45,7 @@ _HOUSEHOLD_CELLS = (
     PivotCell("poptotaalaantalparticulierehuishoudens", "Particulier huishouden", "units"),
 )
 
-# The measures that are taken to move in proportion to the number of inhabitants.
+# The measures that move in proportion to the number of inhabitants, where no recipe says which.
 PROPORTIONAL_MEASURES = (
     "mannen",
     "vrouwen",
@@ -61,6 +64,21 @@ PROPORTIONAL_MEASURES = (
 )
 
 
+@dataclass(frozen=True)
+class Extension:
+    """How the history is carried into the forecast years.
+
+    Attributes:
+        base_period: the year whose shares of the inhabitants are kept; by default the latest.
+        whole_horizon_only: project only regions whose forecasts reach the last forecast year.
+        keep_overlap: keep forecasts for years that the history has too.
+    """
+
+    base_period: int | None = None
+    whole_horizon_only: bool = False
+    keep_overlap: bool = False
+
+
 def assemble_forecast_inputs(spark: SparkSession, data_dir: str, years: Sequence[int]) -> DataFrame:
     """One row per municipality and year of its household forecast, in units, up to the horizon.
 
@@ -98,17 +116,26 @@ def save_forecast_inputs(store: RunStore, data_dir: str, years: Sequence[int]) -
 
 
 def save_extension(
-    store: RunStore, history: Snapshot, inputs: Snapshot, columns: Sequence[str] | None = None
+    store: RunStore,
+    history: Snapshot,
+    inputs: Snapshot,
+    preparation: Preparation | None = None,
+    extension: Extension = Extension(),
 ) -> Snapshot:
-    """Complete the forecast rows with ``columns`` of the history; by default all but targets."""
-    if columns is None:
-        known = history.table.drop("perioden", *CARE_TARGETS)
+    """Complete the forecast rows with what a ``preparation`` reads, projected as its recipe says.
+
+    Without one, they get every column of the history but the targets.
+    """
+    if preparation is None:
+        known, moving = history.table.drop("perioden", *CARE_TARGETS), PROPORTIONAL_MEASURES
     else:
-        known = pick(history.table, list(dict.fromkeys([*ASSEMBLED.keys, INHABITANTS, *columns])))
-    future = extend_with_forecasts(
-        known, inputs.table, ASSEMBLED, PROPORTIONAL_MEASURES, INHABITANTS
-    )
-    settings = {"proportional": PROPORTIONAL_MEASURES, "base": INHABITANTS}
+        columns = dict.fromkeys([*ASSEMBLED.keys, INHABITANTS, *preparation.inputs])
+        known = pick(history.table, list(columns))
+        moving = Recipe.of(preparation).moving(preparation.inputs)
+    projected = [name for name in moving if name not in inputs.table.columns]
+    rules = asdict(extension)
+    future = extend_with_forecasts(known, inputs.table, ASSEMBLED, projected, INHABITANTS, **rules)
+    settings = {"projected": projected, "base": INHABITANTS, **rules}
     return store.save(stages.EXTENDED, future, settings, [history, inputs])
 
 
@@ -127,6 +154,7 @@ def extend_panel(
     data_dir: str,
     store: RunStore | None = None,
     years: Sequence[int] = FORECAST_YEARS,
+    extension: Extension = Extension(),
 ) -> DataFrame:
     """Give every measure of the history a value in each forecast year, and save those rows."""
     store = store_or_new(spark, store)
@@ -137,7 +165,15 @@ def extend_panel(
             partial(save_forecast_inputs, store, data_dir, years),
         ],
     )
-    return save_extension(store, history, inputs).table
+    return save_extension(store, history, inputs, extension=extension).table
+
+
+def extend_panel_to_horizon(
+    spark: SparkSession, data_dir: str, store: RunStore | None = None
+) -> DataFrame:
+    """Extend the panel by every forecast row, projecting only regions that reach the horizon."""
+    extension = Extension(whole_horizon_only=True, keep_overlap=True)
+    return extend_panel(spark, data_dir, store, extension=extension)
 
 
 def _in_units(forecast: DataFrame, thousands: str, horizon: int) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from regiocast.functions.periods import year_of
+from regiocast.functions.periods import WHOLE_YEAR, year_of
 from regiocast.functions.regions import DISTRICT, MUNICIPALITY, is_single_region
+from regiocast.functions.sql import quote_all
 from regiocast.functions.text import slug
 from regiocast.operators.columns import columns_of_type, pick
 from regiocast.operators.correlation import STRONG_CORRELATION, describe_against
@@ -18,11 +19,11 @@ from regiocast.operators.joins import attach, side_by_side
 from regiocast.operators.profile import MAX_MISSING_SHARE, count_entities
 from regiocast.operators.reshape import PivotCell, melt, pivot_sum
 from regiocast.plans import stages
-from regiocast.plans.care import municipal_care_use, yearly_care_use
+from regiocast.plans.care import municipal_care_use, panel_of, published_care_use
 from regiocast.plans.households import HOUSEHOLD_MEASURES, municipal_households
 from regiocast.runtime import concurrently
 from regiocast.sources.store import RunStore, Snapshot, store_or_new
-from regiocast.sources.tables import read_level, read_table
+from regiocast.sources.tables import read_level, read_table, unlisted_measures
 from regiocast.vocabulary import (
     ASSEMBLED,
     CARE_LABEL,
@@ -60,13 +61,14 @@ LEVY_CELLS = tuple(
 
 def municipal_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population figures per municipality name and year, without national and regional totals."""
-    population = read_table(spark, data_dir, "population")
+    population = read_table(spark, data_dir, "population", unlisted=True)
     single = population.where(is_single_region(F.col("popregios"), total_marks=["("]))
     named = single.select(
         F.col("popregios").alias(MUNICIPALITY_NAME),
         year_of("popperioden").alias(YEAR),
         *POPULATION_MEASURES,
         *POPULATION_TEXTS,
+        *quote_all(unlisted_measures(population, "population")),
     )
     return named.where(F.isnotnull(YEAR)).dropDuplicates(list(NAME_YEAR))
 
@@ -83,10 +85,11 @@ def municipal_levies(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot_sum(levies, NAME_YEAR, "levy", LEVY_CELLS)
 
 
-# The sources that have no region codes and so join by name, with the columns that each adds.
+# The sources that have no region codes and so join by name, with the columns that each adds;
+# None where only the stored table can tell.
 _SOURCES_BY_NAME = {
     "households": (municipal_households, HOUSEHOLD_MEASURES),
-    "population": (municipal_population, (*POPULATION_MEASURES, *POPULATION_TEXTS)),
+    "population": (municipal_population, None),
     "levies": (municipal_levies, tuple(cell.name for cell in LEVY_CELLS)),
 }
 
@@ -97,34 +100,38 @@ def assemble_history(
     columns: Collection[str] | None = None,
     care_type: str = HOUSEHOLD_HELP,
     level: str = MUNICIPALITY,
+    grain: str = WHOLE_YEAR,
 ) -> DataFrame:
-    """One row per region of ``level`` and year with care figures, and what the other sources add.
+    """One row per region of ``level`` and period with care figures, and what other sources add.
 
     Key figures join by code and give the municipality name that the other sources join by; a
-    source without a match leaves nulls. With ``columns``, the panel has only those besides keys
-    and targets, and sources that add none of them are not read.
+    source without a match leaves nulls. Every numeric column of the key figures and of the
+    population is kept, listed or not. With ``columns``, the panel has only those besides keys and
+    targets, and households or levies that add none of them are not read.
     """
     sources = [
-        partial(yearly_care_use, spark, data_dir, level, care_type),
+        partial(published_care_use, spark, data_dir, level, care_type, grain),
         partial(read_level, spark, data_dir, level),
     ]
     sources += [
         partial(read, spark, data_dir)
         for read, adds in _SOURCES_BY_NAME.values()
-        if columns is None or set(adds) & set(columns)
+        if columns is None or adds is None or set(adds) & set(columns)
     ]
     # Opening a source lists its files, which for a large table is a Spark job of its own.
     target, by_code, *by_name = concurrently(spark, sources)
     history = _join_sources(target, by_code, by_name)
     wanted = history.columns if columns is None else [*CARE_TARGETS, *columns]
-    others = [name for name in history.columns if name in wanted and name not in ASSEMBLED.keys]
-    return pick(history, [*ASSEMBLED.keys, *others])
+    keys = panel_of(grain).keys
+    others = [name for name in history.columns if name in wanted and name not in keys]
+    return pick(history, [*keys, *others])
 
 
-def save_history(store: RunStore, data_dir: str, care_type: str = HOUSEHOLD_HELP) -> Snapshot:
-    """Assemble the whole history panel and keep it as a snapshot."""
-    history = assemble_history(store.spark, data_dir, care_type=care_type)
-    return store.save(stages.HISTORY, history, {"data_dir": data_dir, "care_type": care_type})
+def save_history(store: RunStore, data_dir: str, **scope: str) -> Snapshot:
+    """Assemble the whole history of a ``care_type``, ``level`` and ``grain``, and save it."""
+    scope = {"care_type": HOUSEHOLD_HELP, "level": MUNICIPALITY, "grain": WHOLE_YEAR} | scope
+    history = assemble_history(store.spark, data_dir, **scope)
+    return store.save(stages.HISTORY, history, {"data_dir": data_dir, **scope})
 
 
 def build_history(spark: SparkSession, data_dir: str, store: RunStore | None = None) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiocast.functions.text import strip
@@ -14,11 +14,10 @@ from regiocast.models.examples import Examples
 from regiocast.models.grids import NEIGHBOUR_COUNTS, SEARCH_FOLDS
 from regiocast.models.linear import PREDICTION
 from regiocast.models.search import Score, cross_validate
-from regiocast.operators.joins import latest_period
+from regiocast.operators.joins import latest_period, side_by_side
 from regiocast.operators.projection import extend_with_forecasts
-from regiocast.plans import stages
-from regiocast.plans.forecasting import forecast_clients
-from regiocast.plans.future import PROPORTIONAL_MEASURES
+from regiocast.plans.forecasting import linear_run
+from regiocast.plans.future import FORECAST_YEARS
 from regiocast.plans.preparation import DEFAULT_RECIPE, history_for, prepare
 from regiocast.plans.training import labelled_rows
 from regiocast.runtime import concurrently, small_table
@@ -27,6 +26,8 @@ from regiocast.sources.tables import read_table
 from regiocast.vocabulary import ASSEMBLED, CARE_LABEL, INHABITANTS, REGION_CODE, YEAR
 
 SPLIT_CONTENDERS = (LeastSquares(), *map(Neighbours, NEIGHBOUR_COUNTS))
+# A feature is unfamiliar once it passes a limit of the fitted rows by this share of that limit.
+RANGE_TOLERANCE = 1e-6
 
 
 def province_client_outlook(
@@ -37,9 +38,8 @@ def province_client_outlook(
     ``n_counted`` of the ``n_municipalities`` have both a rate and inhabitants; the totals cover
     those.
     """
-    store = store_or_new(spark, store)
-    rates = forecast_clients(spark, data_dir, store)
-    inhabitants = store.load_latest(stages.EXTENDED).table.select(*ASSEMBLED.keys, INHABITANTS)
+    result = linear_run(store_or_new(spark, store), data_dir)
+    rates, inhabitants = result.forecast, result.extended.select(*ASSEMBLED.keys, INHABITANTS)
     provinces = read_table(spark, data_dir, "municipalities").select(
         strip("code1gemeente").alias(REGION_CODE), strip("naam33provincies").alias("province")
     )
@@ -57,6 +57,61 @@ def province_client_outlook(
     )
 
 
+def audit_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    store: RunStore | None = None,
+    years: Sequence[int] = FORECAST_YEARS,
+) -> DataFrame:
+    """Say for each municipality and year why it has no forecast, or what its forecast rests on.
+
+    ``n_mean_filled`` counts the inputs that took a mean of the whole history, and
+    ``n_out_of_range`` the features beyond all that the model was fitted on. ``status`` names the
+    first thing that is wrong, from a missing source to an unfamiliar feature, or is ``ok``.
+    """
+    result = linear_run(store_or_new(spark, store), data_dir, years)
+    preparation, keys = result.model.preparation, ASSEMBLED.keys
+    extremes = [F.array(F.min(name), F.max(name)) for name in preparation.features]
+    limits = zip(preparation.features, result.search.examples.training.rows.agg(*extremes).first())
+    unfamiliar = _count(
+        ~F.col(name).between(low - RANGE_TOLERANCE * abs(low), high + RANGE_TOLERANCE * abs(high))
+        for name, (low, high) in limits
+    )
+    filled = _count(map(F.isnull, preparation.inputs))
+    evidence = side_by_side(
+        [
+            result.inputs.select(*keys, F.lit(True).alias("has_input")),
+            result.forecast.select(*keys, PREDICTION),
+            result.extended.select(*keys, filled.alias("n_mean_filled")),
+            result.scored.select(*keys, unfamiliar.alias("n_out_of_range")),
+        ],
+        keys,
+    )
+
+    is_recent = F.col(YEAR) == latest_period(result.history, ASSEMBLED)
+    sightings = result.history.select(REGION_CODE, is_recent.alias("recent"), F.lit(False))
+    sightings = sightings.union(result.inputs.select(REGION_CODE, F.lit(False), F.lit(True)))
+    regions = (
+        sightings.toDF(REGION_CODE, "recent", "listed")
+        .dropna(subset=REGION_CODE)
+        .groupBy(REGION_CODE)
+        .agg(F.bool_or("recent").alias("recent"), F.bool_or("listed").alias("listed"))
+    )
+    status = (
+        F.when(~F.col("recent"), "no_recent_history")
+        .when(~F.col("listed"), "not_listed")
+        .when(F.isnull("has_input"), "no_forecast_input")
+        .when(F.isnull(PREDICTION), "no_prediction")
+        .when(F.col("n_mean_filled") > 0, "mean_filled")
+        .when(F.col("n_out_of_range") > 0, "out_of_range")
+        .otherwise("ok")
+    )
+    wanted = regions.withColumn(YEAR, F.explode(F.lit(sorted(set(years)))))
+    return wanted.join(evidence, keys, "left").select(
+        *keys, status.alias("status"), PREDICTION, "n_mean_filled", "n_out_of_range"
+    )
+
+
 def backtest_forecast(spark: SparkSession, data_dir: str, years: int = 3) -> DataFrame:
     """Forecast the last ``years`` of the history from what came before, and measure the errors.
 
@@ -72,7 +127,8 @@ def backtest_forecast(spark: SparkSession, data_dir: str, years: int = 3) -> Dat
 
     known = past.select(*ASSEMBLED.keys, *prepared.preparation.inputs)
     inputs = later.select(*ASSEMBLED.keys, INHABITANTS)
-    future = extend_with_forecasts(known, inputs, ASSEMBLED, PROPORTIONAL_MEASURES, INHABITANTS)
+    moving = DEFAULT_RECIPE.moving(prepared.preparation.inputs)
+    future = extend_with_forecasts(known, inputs, ASSEMBLED, moving, INHABITANTS)
     forecast = LeastSquares().fit(examples).transform(prepared.preparation.transform(future))
 
     rate = F.col(CARE_LABEL)
@@ -114,3 +170,8 @@ def compare_splits(
     ]
     schema = "family string, param double, cv_rmse_by_row double, cv_rmse_by_municipality double"
     return small_table(spark, rows, schema)
+
+
+def _count(conditions: Iterable[Column]) -> Column:
+    """How many of the conditions hold; null does not."""
+    return F.size(F.filter(F.array(*conditions), lambda holds: holds))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +16,13 @@ from regiocast.models.trained import Preparation
 from regiocast.operators.columns import MissingColumnsError, pick, require_columns
 from regiocast.operators.fill import Fill, fill_gaps
 from regiocast.operators.profile import MAX_MISSING_SHARE
+from regiocast.panel import Panel
 from regiocast.plans import stages
 from regiocast.plans.history import assemble_history
 from regiocast.runtime import concurrently, materialize
 from regiocast.sources.store import RunStore, Snapshot, store_or_new
 from regiocast.vocabulary import ASSEMBLED, CARE_TARGETS, INHABITANTS
 
-_CARRIED = (*ASSEMBLED.keys, *CARE_TARGETS)
-
 
 @dataclass(frozen=True)
 class Recipe:
@@ -38,6 +37,8 @@ class Recipe:
         fill: how gaps are filled from a municipality's own series.
         imputation: what fills the gaps that remain after that.
         standardize: scale by mean and deviation, instead of from 0 to 1.
+        constant: scaled measures and counts that stay level in the future. The others move in
+            proportion to the inhabitants, unless they have a forecast of their own.
     """
 
     shares: Mapping[str, Sequence[str]] = field(default_factory=dict)
@@ -47,6 +48,20 @@ class Recipe:
     fill: Fill = Fill()
     imputation: str = "mean"
     standardize: bool = False
+    constant: Sequence[str] = ()
+
+    @classmethod
+    def of(cls, preparation: Preparation) -> Recipe:
+        """The recipe that a preparation, perhaps a reloaded one, was learned from."""
+        if preparation.recipe is None:
+            raise ValueError("This model was saved without its recipe; train it again")
+        return cls(**preparation.recipe | {"fill": Fill(**preparation.recipe["fill"])})
+
+    def moving(self, inputs: Sequence[str]) -> list[str]:
+        """Those of ``inputs`` that are scaled or are the count of a share, and are not constant."""
+        counts = [count for counts in self.shares.values() for count in counts]
+        chosen = {*counts, *(inputs if self.scaled is None else self.scaled)} - {*self.constant}
+        return [name for name in inputs if name in chosen]
 
     @property
     def share_names(self) -> list[str]:
@@ -88,6 +103,7 @@ DEFAULT_RECIPE = Recipe(
         "relative_popafstandtothuisartsenpraktijk",
         "relative_popbevolkingsdichtheid",
     ),
+    constant=("poptotaleoppervlakte", "popafstandtothuisartsenpraktijk", "popbevolkingsdichtheid"),
 )
 
 
@@ -98,27 +114,31 @@ class PreparedPanel:
     recipe: Recipe
     table: DataFrame
     preparation: Preparation
+    panel: Panel
 
 
-def prepare(history: DataFrame, recipes: Sequence[Recipe]) -> list[PreparedPanel]:
+def prepare(
+    history: DataFrame, recipes: Sequence[Recipe], panel: Panel = ASSEMBLED
+) -> list[PreparedPanel]:
     """Make the training table of each recipe. The targets pass through and are not filled.
 
     Recipes with the same ``fill`` share one interpolation, of only the columns that are used.
     """
-    spark = history.sparkSession
-    inputs = concurrently(spark, [partial(_usable_inputs, history, recipe) for recipe in recipes])
+    spark, carried = history.sparkSession, [*panel.keys, *CARE_TARGETS]
+    checks = [partial(_usable_inputs, history, recipe, carried) for recipe in recipes]
+    inputs = concurrently(spark, checks)
     used = [name for name in history.columns if any(name in own for own in inputs)]
-    narrow = pick(history, [*_CARRIED, *used])
+    narrow = pick(history, [*carried, *used])
     filled = {
-        fill: materialize(fill_gaps(narrow, ASSEMBLED, dict.fromkeys(used, fill)))
+        fill: materialize(fill_gaps(narrow, panel, dict.fromkeys(used, fill)))
         for fill in {recipe.fill for recipe in recipes}
     }
 
     def finish(recipe: Recipe, own_inputs: Sequence[str]) -> PreparedPanel:
-        rows = pick(filled[recipe.fill], [*_CARRIED, *own_inputs])
+        rows = pick(filled[recipe.fill], [*carried, *own_inputs])
         preparation = learn_preparation(rows, recipe, own_inputs)
-        table = pick(preparation.transform(rows), [*_CARRIED, *preparation.features])
-        return PreparedPanel(recipe, table, preparation)
+        table = pick(preparation.transform(rows), [*carried, *preparation.features])
+        return PreparedPanel(recipe, table, preparation, panel)
 
     return concurrently(spark, [partial(finish, *pair) for pair in zip(recipes, inputs)])
 
@@ -130,15 +150,16 @@ def learn_preparation(rows: DataFrame, recipe: Recipe, inputs: Sequence[str]) ->
     scaled = [name for name in wanted if name in (*inputs, *recipe.share_names)]
     scaler = Standardizer(scaled) if recipe.standardize else RangeScaler(scaled)
     features = list(recipe.selected or dict.fromkeys([*scaled, *recipe.share_names]))
-    return Preparation(inputs, features, [*steps, scaler.fit(apply_all(steps, rows))])
+    steps.append(scaler.fit(apply_all(steps, rows)))
+    return Preparation(inputs, features, steps, asdict(recipe))
 
 
-def with_filled_targets(history: DataFrame) -> DataFrame:
+def with_filled_targets(history: DataFrame, panel: Panel = ASSEMBLED) -> DataFrame:
     """Interpolate and mean-fill the targets, so that rows with withheld figures train as well.
 
     The made-up labels come from rows on both sides of the split, which flatters every error.
     """
-    interpolated = fill_gaps(history, ASSEMBLED, dict.fromkeys(CARE_TARGETS, Fill()))
+    interpolated = fill_gaps(history, panel, dict.fromkeys(CARE_TARGETS, Fill()))
     return CentreImputer(CARE_TARGETS).fit(interpolated).transform(interpolated)
 
 
@@ -162,12 +183,12 @@ def prepare_features(
     return store.save(stages.PREPARED, prepared.table, recipe, [history]).table
 
 
-def _usable_inputs(history: DataFrame, recipe: Recipe) -> list[str]:
-    require_columns(history, [*_CARRIED, *recipe.required], "The history panel")
+def _usable_inputs(history: DataFrame, recipe: Recipe, carried: Sequence[str]) -> list[str]:
+    require_columns(history, [*carried, *recipe.required], "The history panel")
     wanted = history.columns if recipe.wanted is None else recipe.wanted
-    narrow = pick(history, [name for name in history.columns if name in (*_CARRIED, *wanted)])
-    kept = SparseColumnFilter(_CARRIED, recipe.max_missing).fit(narrow).columns
-    usable = [name for name in kept if name not in _CARRIED]
+    narrow = pick(history, [name for name in history.columns if name in (*carried, *wanted)])
+    kept = SparseColumnFilter(carried, recipe.max_missing).fit(narrow).columns
+    usable = [name for name in kept if name not in carried]
     unusable = [name for name in recipe.required if name not in usable]
     if unusable:
         raise MissingColumnsError(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,7 @@ from regiocast.models.grids import (
     SEARCH_FOLDS,
 )
 from regiocast.models.linear import PREDICTION
-from regiocast.models.search import FoldFit, SearchResult, fit_per_fold, most_conservative, search
+from regiocast.models.search import FoldFit, fit_per_fold, most_conservative, search
 from regiocast.models.selection import (
     SHORTLIST_SIZES,
     RankedFeature,
@@ -39,7 +39,7 @@ from regiocast.models.selection import (
     rank_features,
 )
 from regiocast.models.split import Split
-from regiocast.models.trained import TrainedModel, save_winner
+from regiocast.models.trained import TrainedModel, Winner, save_winner
 from regiocast.operators.filters import complete_rows
 from regiocast.operators.joins import having_keys
 from regiocast.plans import stages
@@ -47,7 +47,7 @@ from regiocast.plans.history import assemble_history
 from regiocast.plans.preparation import DEFAULT_RECIPE, PreparedPanel, Recipe, history_for, prepare
 from regiocast.runtime import concurrently, small_table
 from regiocast.sources.store import RunStore, Snapshot, store_or_new
-from regiocast.vocabulary import ASSEMBLED, CARE_LABEL
+from regiocast.vocabulary import ASSEMBLED, CARE_LABEL, CARE_TARGETS
 
 FEATURE_SETS = {
     "no_relative": Recipe(scaled=None),
@@ -72,10 +72,27 @@ FEATURE_SETS = {
 CONTENDERS = (LeastSquares(), Ridge(1.0), Lasso(0.001), Neighbours(5), BoostedTrees())
 
 
-def labelled_rows(prepared: PreparedPanel, split_keys: Sequence[str] | None = None) -> DataFrame:
-    """The rows with the label and every feature, split by their key or by ``split_keys``."""
-    complete = complete_rows(prepared.table, [CARE_LABEL, *prepared.preparation.features])
-    return Split().assign(complete, split_keys or ASSEMBLED.keys)
+@dataclass(frozen=True)
+class Goal:
+    """Which of the two targets a model predicts, and how its rows are divided."""
+
+    label: str = CARE_LABEL
+    split: Split = Split(folds=SEARCH_FOLDS)
+
+    def __post_init__(self) -> None:
+        if self.label not in CARE_TARGETS:
+            raise ValueError(f"The label must be one of {CARE_TARGETS}")
+
+
+TEN_FOLDS = Goal(split=Split(folds=10))
+
+
+def labelled_rows(
+    prepared: PreparedPanel, split_keys: Sequence[str] | None = None, goal: Goal = TEN_FOLDS
+) -> DataFrame:
+    """The rows with the label and every feature, split by region and year or by ``split_keys``."""
+    complete = complete_rows(prepared.table, [goal.label, *prepared.preparation.features])
+    return goal.split.assign(complete, split_keys or ASSEMBLED.keys)
 
 
 def train(
@@ -83,19 +100,18 @@ def train(
     history: Snapshot,
     prepared: PreparedPanel,
     grid: Sequence[Candidate],
+    goal: Goal = Goal(),
     only_keys: DataFrame | None = None,
-) -> tuple[SearchResult, TrainedModel]:
+) -> Winner:
     """Search ``grid`` on a training table, or on the rows of it that have ``only_keys``.
 
     The table, every score per fold, the refitted winner and its log row all go to the store.
     """
     snapshot = store.save(stages.PREPARED, prepared.table, prepared.recipe, [history])
     table = snapshot.table if only_keys is None else having_keys(snapshot.table, only_keys)
-    result = search(_examples(replace(prepared, table=table), grid).in_folds(SEARCH_FOLDS), grid)
-    fold_scores = result.fold_table().coalesce(1)
-    store.save(stages.FOLD_SCORES, fold_scores, {"folds": SEARCH_FOLDS}, [snapshot])
-    model = save_winner(store, stages.BEST_MODEL, result, prepared.preparation, snapshot.name)
-    return result, model
+    result = search(_examples(replace(prepared, table=table), grid, goal), grid)
+    store.save(stages.FOLD_SCORES, result.fold_table().coalesce(1), goal, [snapshot])
+    return save_winner(store, stages.BEST_MODEL, result, prepared.preparation, snapshot.name)
 
 
 def train_models(
@@ -109,8 +125,7 @@ def train_models(
     store = store_or_new(spark, store)
     history = history_for(spark, data_dir, recipe)
     [prepared] = prepare(history.table, [recipe])
-    result, _ = train(store, history, prepared, grid)
-    return result.as_table()
+    return train(store, history, prepared, grid).search.as_table()
 
 
 def compare_feature_sets(
@@ -131,7 +146,7 @@ def compare_feature_sets(
 
     def evaluate(name: str, prepared: PreparedPanel) -> list[tuple]:
         own_store = store.with_note(f"{store.note}_{name}")
-        result, _ = train(own_store, history, prepared, grid, common_keys)
+        result = train(own_store, history, prepared, grid, only_keys=common_keys).search
         training, test = result.examples.training, result.examples.test
         return [
             (
@@ -236,9 +251,11 @@ def _prepare_from_sources(spark: SparkSession, data_dir: str, recipe: Recipe) ->
     return prepare(history_for(spark, data_dir, recipe).table, [recipe])[0]
 
 
-def _examples(prepared: PreparedPanel, grid: Sequence[Candidate]) -> Examples:
-    rows, features = labelled_rows(prepared), prepared.preparation.features
-    return Examples.of(rows, ASSEMBLED.keys, features, CARE_LABEL, reread=reads_rows(grid))
+def _examples(
+    prepared: PreparedPanel, grid: Sequence[Candidate], goal: Goal = TEN_FOLDS
+) -> Examples:
+    rows, features = labelled_rows(prepared, goal=goal), prepared.preparation.features
+    return Examples.of(rows, prepared.panel.keys, features, goal.label, reread=reads_rows(grid))
 
 
 def _check_saved(store: RunStore, name: str | None, original: FoldFit, test: Examples) -> None:

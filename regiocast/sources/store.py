@@ -157,6 +157,10 @@ class RunStore:
         """The names of the complete models that contain a text, in order."""
         return [found.name for found in self._named("models", containing) if found.is_complete()]
 
+    def latest_model_name(self, containing: str) -> str:
+        """The name of the model that :meth:`load_model` would load."""
+        return self._latest("models", containing).name
+
     def load_model(self, containing: str, kind: type[Loadable]) -> Loadable:
         """Load the last complete model, by name, of those whose name contains a text."""
         return kind.read().session(self.spark).load(self._latest("models", containing).path)

@@ -1,15 +1,25 @@
-"""The source tables and their schemas. Each is ``<name>.parquet`` in the data folder."""
+"""The source tables and their schemas.
+
+A table is ``<name>.parquet`` in the data folder, or else a folder ``<name>`` with one extract per
+year, ``<year>.parquet``, under the published column names. There, ``renames.json`` can map raw
+names that normalising alone would get wrong.
+"""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
 from regiocast import vocabulary
 from regiocast.functions.regions import is_level
+from regiocast.functions.sql import quote, quote_all
 from regiocast.functions.text import strip
-from regiocast.operators.columns import require_columns
+from regiocast.operators.columns import columns_of_type, require_columns
+from regiocast.sources.extracts import read_extracts
+from regiocast.sources.files import Location
 
 SCHEMAS: dict[str, dict[str, str]] = {
     "care_use": {
@@ -105,24 +115,33 @@ def read_table(
     columns: Sequence[str] | None = None,
     *,
     keep_nan: bool = False,
+    unlisted: bool = False,
 ) -> DataFrame:
     """Read a source table, or some ``columns`` of it, with the declared types and NaN as null.
 
     The stored columns are checked first, because Parquet reads an absent one as all null.
     ``keep_nan`` is for exact copies, and for steps that treat NaN as missing themselves.
+    ``unlisted`` adds every numeric column that the schema does not declare, as a measure.
     """
-    types = SCHEMAS[name]
-    stored = spark.read.parquet(table_path(data_dir, name))
+    types, stored = SCHEMAS[name], _stored_table(spark, data_dir, name)
+    if unlisted:
+        types = types | dict.fromkeys(unlisted_measures(stored, name), "double")
     require_columns(stored, columns or types, f"Source table {name}")
     projection = []
     for column in columns or types:
-        value = f"CAST({column} AS {types[column]})"
+        value = f"CAST({quote(column)} AS {types[column]})"
         if types[column] == "double" and not keep_nan:
             value = f"nanvl({value}, NULL)"
-        projection.append(f"{value} AS {column}")
+        projection.append(f"{value} AS {quote(column)}")
     return stored.selectExpr(*projection)
 
 
+def unlisted_measures(table: DataFrame, name: str) -> list[str]:
+    """The numeric columns of ``table`` that the schema of the source ``name`` does not declare."""
+    numbers = columns_of_type(table, NumericType)
+    return [column for column in numbers if column not in (*SCHEMAS[name], vocabulary.YEAR)]
+
+
 def read_panel(
     spark: SparkSession, data_dir: str, columns: Sequence[str], *, keep_nan: bool = False
 ) -> DataFrame:
@@ -134,11 +153,24 @@ def read_panel(
 def read_level(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
     """The key figures of one region level, with stripped code and name and without the targets."""
     code = strip(vocabulary.PUBLISHED_CODE)
-    regions = read_table(spark, data_dir, "key_figures").where(is_level(code, level))
+    regions = read_table(spark, data_dir, "key_figures", unlisted=True).where(is_level(code, level))
     return regions.select(
         code.alias(vocabulary.REGION_CODE),
         vocabulary.YEAR,
         strip(vocabulary.MUNICIPALITY_NAME).alias(vocabulary.MUNICIPALITY_NAME),
         *vocabulary.POSTCODE_TEXTS,
         *vocabulary.KEY_FIGURES,
+        *quote_all(unlisted_measures(regions, "key_figures")),
     )
+
+
+def _stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    united, folder = Location(spark, table_path(data_dir, name)), Location(spark, data_dir) / name
+    if united.exists() or not folder.exists():
+        return spark.read.parquet(united.path)
+    stems = {extract.name.removesuffix(".parquet"): extract.path for extract in folder.children()}
+    paths = {int(stem): path for stem, path in stems.items() if stem.isdigit()}
+    renames = json.loads((folder / "renames.json").read_text()) if "renames.json" in stems else {}
+    extracts = read_extracts(spark.read.format("parquet"), paths, vocabulary.YEAR, renames)
+    # Normalising drops underscores, which some declared names have.
+    return extracts.withColumnsRenamed({own.replace("_", ""): own for own in SCHEMAS[name]})

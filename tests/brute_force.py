@@ -83,14 +83,15 @@ def municipal_rows(data_dir, split_keys=("codering_regio", "jaar")):
     return split_rows(frame, features, label, split_keys)
 
 
-def split_rows(frame, features, label, split_keys):
+def split_rows(frame, features, label, split_keys, seed=42, test_parts=3, folds=10):
     frame = frame.sort_values(["codering_regio", "jaar"])
 
     def draws(seed):
         texts = ["|".join(map(str, (seed, *key))) for key in frame[list(split_keys)].to_numpy()]
         return np.array([int(hashlib.md5(text.encode()).hexdigest()[:8], 16) for text in texts])
 
-    return Rows(frame.assign(is_test=draws(42) % 10 < 3, fold=draws(43) % 10), features, label)
+    sided = frame.assign(is_test=draws(seed) % 10 < test_parts, fold=draws(seed + 1) % folds)
+    return Rows(sided, features, label)
 
 
 @dataclass

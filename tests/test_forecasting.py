@@ -134,6 +134,8 @@ def test_the_full_search(spark, data_dir, rows, store):
     exact = {(s.family, s.param): s.cv_rmse for s in scores if s.family != "boosted"}
     assert exact == pytest.approx({name: rows.validate(fit, 5)[0] for name, fit in fits.items()})
     assert len({score[:3] for score in scores}) == 35
+    boosted = store.load_latest(stages.FOLD_SCORES).table.where("family = 'boosted'").toPandas()
+    assert boosted.fitted_mse.max() < 0.02 * exact["linear", 0] ** 2
     assert min(s.cv_rmse for s in scores if s.family == "boosted") < 1.25 * exact["linear", 0]
     [best] = [score for score in scores if score.is_best or score.test_rmse is not None]
     assert best.cv_rmse == min(score.cv_rmse for score in scores)
@@ -250,7 +252,8 @@ def test_targets_are_filled_and_ranges_relearned_only_on_request(store, data_dir
 
 
 def test_a_whole_run_logs_each_stage_and_can_be_repeated_from_its_files(spark, store, caplog):
-    first = forecasting.train_and_forecast(spark, sample_dir("sf0.001"), store)
+    grid = [*RIDGE_GRID, Neighbours(3), BoostedTrees(3)]
+    first = forecasting.train_and_forecast(spark, sample_dir("sf0.001"), store, grid)
     log = {entry.snapshot_name: entry for entry in store.run_log().collect()}
     assert sorted(log) == store.snapshot_names() and len(log) == 7
     [forecast_name] = store.snapshot_names(stages.FORECAST)
@@ -259,6 +262,8 @@ def test_a_whole_run_logs_each_stage_and_can_be_repeated_from_its_files(spark, s
     years = [2021, 2040]
     later = forecasting.run(store, process="predict", source="saved", note="again", years=years)
     assert "do not reach 2040" in caplog.text
+    [logged] = store.run_log().where(f"snapshot_name LIKE '{stages.FORECAST}%again'").collect()
+    assert {"years": [2021], "absent_years": [2040]}.items() <= json.loads(logged.settings).items()
     assert_same_rows(later.forecast, first.where("jaar = 2021").drop("family").toArrow())
 
 
