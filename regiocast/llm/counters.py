@@ -24,7 +24,7 @@ def count_hashes(texts: DataFrame, items: Callable[[pa.Array], np.ndarray]) -> n
     """How many of the ``items`` of every ``text`` fall into each counter.
 
     A counter is an upper bound on the count of each item in it. Every task counts its own rows,
-    the tasks' counters are added stripe by stripe, and 32 MB come back whatever the table's size.
+    the tasks' counters are added stripe by stripe, and 16 MB come back whatever the table's size.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,11 +38,12 @@ def count_hashes(texts: DataFrame, items: Callable[[pa.Array], np.ndarray]) -> n
         totals: dict[int, np.ndarray] = {}
         for stripe, counts in rows_of(batches):
             totals[stripe] = totals.get(stripe, np.int64(0)) + np.frombuffer(counts, np.uint32)
-        yield batch_of([(stripe, total.tobytes()) for stripe, total in totals.items()], _STRIPE)
+        rounded = [(stripe, total.astype(np.float32).tobytes()) for stripe, total in totals.items()]
+        yield batch_of(rounded, _STRIPE)
 
     schema = "stripe int, counts binary"
     partial = texts.select("text").mapInArrow(count, schema)
-    totals = np.zeros((_STRIPES, (1 << COUNTER_BITS) // _STRIPES), np.int64)
+    totals = np.zeros((_STRIPES, (1 << COUNTER_BITS) // _STRIPES), np.float32)
     for stripe, counts in partial.repartition("stripe").mapInArrow(add, schema).collect():
-        totals[stripe] = np.frombuffer(counts, np.int64)
+        totals[stripe] = np.frombuffer(counts, np.float32)
     return totals.ravel()

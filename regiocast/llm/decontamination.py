@@ -116,7 +116,7 @@ def _align(texts: DataFrame, items: DataFrame, seeding: Seeding) -> DataFrame:
 def _seeded_items(texts: DataFrame, items: DataFrame, seeding: Seeding) -> DataFrame:
     """Each item's words and rare seeds."""
     counts = count_hashes(texts, lambda batch: plain_words(batch).hashes)
-    surprise = np.log2((counts.sum() + 1) / (counts + 1), dtype=np.float32).astype(np.float16)
+    surprise = np.log2((counts.sum() + 1) / (counts + 1)).astype(np.float16)
     shared_surprise = texts.sparkSession.sparkContext.broadcast(surprise)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,7 +31,7 @@ from regiocast.llm import arrays
 from regiocast.llm.components import connected_components
 from regiocast.llm.counters import COUNTER_BITS, count_hashes, counter_of
 from regiocast.llm.overlaps import first_reachable, similar_rows
-from regiocast.llm.tables import document_texts, stored
+from regiocast.llm.tables import document_texts, stored, stored_outcome
 from regiocast.llm.words import Hashed, ngrams, spaced_words
 
 # A row weighs one unit for each so many n-grams, so that bands of long documents have fewer rows.
@@ -87,6 +87,10 @@ def jaccard_components(
     gives an empty result.
     """
     texts = document_texts(documents)
+    return stored_outcome(lambda: _components(texts, similarity, band_rows), "jaccard-components")
+
+
+def _components(texts: DataFrame, similarity: Similarity, band_rows: int) -> DataFrame:
     outlines = stored(_outlines(texts, similarity), "jaccard-outlines")
     worded = outlines.where("n_shingles > 0")
     originals = (

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regiocast.llm.tables import stored
+from regiocast.llm.tables import stored, stored_outcome
 from regiocast.operators.ordering import number_rows
 from regiocast.runtime import small_table
 
@@ -47,25 +47,29 @@ def pack_best_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     null key or length are left out, a length outside 1 to ``capacity`` is an error, and an empty
     table gives an empty result.
     """
-    spark = pieces.sparkSession
     complete = pieces.drop("sequence_id", "offset").dropna(subset=[*_KEY, "length"])
     pieces = stored(complete, "packing-pieces")
-    nowhere = [F.lit(None).cast("long").alias(name) for name in ("sequence_id", "offset", "gap")]
-    state = pieces.select(*_KEY, F.col("length").cast("long"), *nowhere)
-    placed, gaps = state.limit(0), state.select("sequence_id", "gap").limit(0)
+    places = stored_outcome(lambda: _places(pieces, capacity), "packing-places")
+    return pieces.join(places, _KEY)
+
 
-    opened = 0
-    while (census := _census(waiting := state.where("sequence_id IS NULL"), gaps, capacity)):
+def _places(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Run rounds until no piece waits. Each first opens the sequences that are surely needed."""
+    spark, opened = pieces.sparkSession, 0
+    nowhere = [F.lit(None).cast("long").alias(name) for name in ("sequence_id", "offset", "gap")]
+    waiting = pieces.select(*_KEY, F.col("length").cast("long"), *nowhere)
+    placed, gaps = waiting.limit(0), waiting.select("sequence_id", "gap").limit(0)
+    while census := _census(waiting, gaps, capacity):
         more = census.sequences_needed()
-        empty = spark.range(opened, opened + more).select("id", F.lit(capacity))
-        gaps, opened = gaps.union(empty), opened + more
+        gaps = gaps.union(spark.range(opened, opened + more).select("id", F.lit(capacity)))
         census.gaps[capacity] += more
+        opened += more
 
         outcome = stored(_shrink_gaps(_sweep(waiting, gaps, census), capacity), "packing-round")
-        state = outcome.where("doc_id IS NOT NULL")
-        placed = placed.unionByName(state.where("sequence_id IS NOT NULL"))
+        placed = placed.union(outcome.where("offset IS NOT NULL"))
+        waiting = outcome.where("sequence_id IS NULL")
         gaps = outcome.where("gap > 0").select("sequence_id", "gap")
-    return pieces.join(placed.select(*_KEY, "sequence_id", "offset"), _KEY)
+    return placed.select(*_KEY, "sequence_id", "offset")
 
 
 def _census(waiting: DataFrame, gaps: DataFrame, capacity: int) -> _Census | None:

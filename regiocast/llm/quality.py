@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiocast.llm.expressions import let
-from regiocast.llm.tables import document_texts, stored
+from regiocast.llm.tables import document_texts, stored, stored_outcome
 
 _SPACE = r"[\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
@@ -58,7 +58,8 @@ def apply_quality_rules(
     host = F.col(host) if isinstance(host, str) else host
     texts = document_texts(documents, F.xxhash64(host).alias("host"))
     measured = texts.select("doc_id", "text", F.inline(F.array(_measures(F.col("text")))))
-    joined = measured.join(_boilerplate(texts, limits), "doc_id", "left")
+    boilerplate = stored_outcome(lambda: _boilerplate(texts, limits), "quality-removals")
+    joined = measured.join(boilerplate, "doc_id", "left")
 
     n_words, removed = F.col("n_words"), F.coalesce("removed_words", F.lit(0))
     failed = (n_words < limits.min_words) | (

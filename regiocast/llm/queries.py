@@ -73,7 +73,7 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page as it reads back from WARC archives that store equal payloads once."""
-    folder, payload = scratch_folder(spark, "archives"), F.col("payload")
+    folder, payload = scratch_folder(spark, "archives").path, F.col("payload")
     archive_pages(read_corpus(spark, sf_dir, "pages"), folder, min_shared_bytes=0)
     size = F.length(payload).cast("long").alias("payload_bytes")
     pages = restore_pages(spark, folder, size, base32_sha1(payload).alias("payload_digest"))

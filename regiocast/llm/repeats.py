@@ -16,7 +16,7 @@ task can index a corpus, so Spark first deals the text into blocks:
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import batched
 from typing import NamedTuple
@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from regiocast.llm import arrays
 from regiocast.llm.burrows_wheeler import starts_earlier
-from regiocast.llm.tables import document_texts, stored
+from regiocast.llm.tables import document_texts, stored, stored_outcome
 
 _HOME_BYTES = 1 << 10
 _BLOCK_BYTES = 1 << 17
@@ -87,18 +87,20 @@ def remove_repeats(documents: DataFrame, min_length: int = 100, crowd: int = 256
     if min_length < 8:
         raise ValueError("min_length must be at least 8 bytes")
     texts = document_texts(documents).select("doc_id", F.col("text").cast("binary"))
+    spans = stored_outcome(lambda: _search(texts, min_length, crowd), "repeat-spans")
+    cut = texts.join(spans, "doc_id", "left").mapInArrow(_cut_out, from_arrow_schema(_RESULT))
+    text = F.coalesce("mended", F.col("kept").cast("string"))
+    return cut.select("doc_id", "n_bytes", "spans", "kept", text.alias("text"))
+
 
-    def step(table: DataFrame, function, schema: pa.Schema) -> DataFrame:
-        return table.mapInArrow(partial(function, length=min_length), from_arrow_schema(schema))
+def _search(texts: DataFrame, length: int, crowd: int) -> DataFrame:
+    def step(table: DataFrame, function: Callable, schema: pa.Schema) -> DataFrame:
+        return table.mapInArrow(partial(function, length=length), from_arrow_schema(schema))
 
     routes = stored(_routes(step(texts, _segments, _SEGMENT), crowd), "repeat-routes")
     passages = step(texts.join(routes, "doc_id"), _cut_passages, _PASSAGE)
     blocks = passages.repartition("block").sortWithinPartitions("block")
-    findings = stored(step(blocks, _search_blocks, _FINDING), "repeat-findings")
-    spans = _removed_spans(findings)
-    cut = texts.join(spans, "doc_id", "left").mapInArrow(_cut_out, from_arrow_schema(_RESULT))
-    text = F.coalesce("mended", F.col("kept").cast("string"))
-    return cut.select("doc_id", "n_bytes", "spans", "kept", text.alias("text"))
+    return _removed_spans(stored(step(blocks, _search_blocks, _FINDING), "repeat-findings"))
 
 
 def _routes(segments: DataFrame, crowd: int) -> DataFrame:

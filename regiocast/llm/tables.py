@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiocast.functions.sql import quote_all
 from regiocast.runtime import scratch_folder, session_settings
+from regiocast.sources.files import ScratchFolder
 
 # Once a table is written, nothing needs the shuffle files that led to it.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_intermediates: ContextVar[list[ScratchFolder]] = ContextVar("intermediates")
+
 
 def or_empty(column: str) -> Column:
     """A text column in which null counts as the empty text."""
@@ -40,9 +46,24 @@ def stored(table: DataFrame, purpose: str) -> DataFrame:
     """Write ``table`` to the shared folder, where it outlives any executor, and read it back."""
     spark = table.sparkSession
     folder = scratch_folder(spark, purpose)
+    _intermediates.get([]).append(folder)
     with session_settings(spark, _RELEASE_SHUFFLES):
-        table.write.parquet(folder, mode="append")
-    return spark.read.schema(table.schema).parquet(folder)
+        table.write.parquet(folder.path, mode="append", compression="zstd")
+    return spark.read.schema(table.schema).parquet(folder.path)
+
+
+def stored_outcome(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store what ``compute`` returns, and remove the tables that it ``stored`` on the way there."""
+    made: list[ScratchFolder] = []
+    outer = _intermediates.set(made)
+    try:
+        outcome = compute()
+    finally:
+        _intermediates.reset(outer)
+    outcome = stored(outcome, purpose)
+    for folder in made:
+        folder.discard()
+    return outcome
 
 
 def with_texts(documents: DataFrame, texts: DataFrame) -> DataFrame:

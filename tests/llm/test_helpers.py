@@ -1,6 +1,7 @@
 """Word hashes, counters, keys and connected components."""
 
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,9 @@ from hypothesis import strategies as st
 from regiocast.llm.arrays import text_slices
 from regiocast.llm.components import connected_components
 from regiocast.llm.counters import count_hashes, counter_of
-from regiocast.llm.tables import document_texts
+from regiocast.llm.tables import document_texts, stored, stored_outcome
 from regiocast.llm.words import ngrams, plain_words, spaced_words
+from regiocast.runtime import shared_folder
 
 TEXTS = st.lists(st.none() | st.text("aAb\0éÉ \t\n,’", max_size=40), min_size=1, max_size=5)
 
@@ -55,6 +57,12 @@ def test_an_id_counts_once_with_its_greatest_text(spark):
     assert sorted(map(tuple, texts.collect())) == [(1, "b"), (2, ""), (3, "d")]
 
 
+def test_only_the_outcome_of_a_computation_stays_on_disk(spark):
+    outcome = stored_outcome(lambda: stored(spark.range(5), "trial-step").where("id > 2"), "trial")
+    assert outcome.count() == 2
+    assert len(list(Path(shared_folder(spark)).glob("trial-*"))) == 1
+
+
 def test_components_of_a_shuffled_chain_and_a_star(spark):
     chain = np.random.default_rng(1).permutation(24).tolist()
     links = [*zip(chain, chain[1:]), *((140, leaf) for leaf in range(100, 140)), (7, 7), (300, 300)]
