@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
+from itertools import batched
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from regiocast.llm import arrays
 from regiocast.llm.page_tree import PageTree, fingerprint
-from regiocast.llm.tables import identified, or_empty, stored
+from regiocast.llm.tables import identified, or_empty, stored, stored_outcome
 
 # How much of what a node's content lacks in importance a varied presentation can make up.
 _PRESENTATION_WEIGHT = 0.25
@@ -27,10 +29,43 @@ _DIGITS = b"0123456789"
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 
 _FEATURE = pa.struct({"node": pa.int64(), "feature": pa.int64(), "chars": pa.int32()})
-_OUTLINE = pa.schema({"page_id": pa.int64(), "copy": pa.int64(), "features": pa.list_(_FEATURE)})
+_OUTLINE = pa.schema(
+    {
+        "page_id": pa.int64(),
+        "layout": pa.int64(),
+        "copy": pa.int64(),
+        "features": pa.list_(_FEATURE),
+    }
+)
+_PARSED = pa.schema(
+    {
+        "layout": pa.int64(),
+        "page_id": pa.int64(),
+        "url": pa.string(),
+        "keys": pa.list_(pa.int64()),
+        "parents": pa.list_(pa.int32()),
+        "marked": pa.list_(pa.bool_()),
+        "is_article": pa.list_(pa.bool_()),
+        "link_chars": pa.list_(pa.int32()),
+        "owners": pa.list_(pa.int32()),
+        "blocks": pa.string(),
+    }
+)
 _RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 
 
+class _Parsed(NamedTuple):
+    """A page without its markup: five lists by node, each block's node, and a line per block."""
+
+    keys: list[int]
+    parents: list[int]
+    marked: list[bool]
+    is_article: list[bool]
+    link_chars: list[int]
+    owners: list[int]
+    blocks: str
+
+
 def extract_main_text(
     pages: DataFrame, min_importance: float = 0.5, markup_weight: float = 0.1
 ) -> DataFrame:
@@ -52,13 +87,23 @@ def extract_main_text(
     host = F.nullif(F.regexp_extract(F.lower(F.trim("url")), _HOST, 1), F.lit(""))
     pages = pages.withColumn("host", F.coalesce(host, F.concat(F.lit("/"), page_id)))
 
+    ratings = stored_outcome(lambda: _ratings_by_layout(pages), "layout-ratings")
+    parsed = pages.mapInArrow(_parse, from_arrow_schema(_PARSED))
+    prune = partial(_prune, min_importance=min_importance, markup_weight=markup_weight)
+    return parsed.join(ratings, "layout", "left").mapInArrow(prune, from_arrow_schema(_RESULT))
+
+
+def _ratings_by_layout(pages: DataFrame) -> DataFrame:
+    """The part of the style tree that each ``layout``, a page's list of nodes, needs.
+
+    A site has far fewer layouts than pages, and a layout's row is no larger than one page.
+    """
     outlines = stored(pages.mapInArrow(_outlines, from_arrow_schema(_OUTLINE)), "page-outlines")
-    nodes = outlines.select("page_id", F.inline("features")).where("chars = 0")
+    nodes = outlines.select("layout", F.explode("features.node").alias("node")).distinct()
     rated = nodes.join(stored(_site_style_tree(outlines), "site-style-tree"), "node")
-    ratings = F.collect_list(F.struct("node", "presentation", "content")).alias("ratings")
-    rated = stored(rated.groupBy("page_id").agg(ratings), "page-ratings")
-    prune = partial(_prune, min_importance=min_importance, markup_weight=markup_weight)
-    return pages.join(rated, "page_id", "left").mapInArrow(prune, from_arrow_schema(_RESULT))
+    lacking = _PRESENTATION_WEIGHT * F.col("presentation") * (1 - F.col("content"))
+    rating = F.struct("node", (F.col("content") + lacking).alias("importance"))
+    return rated.groupBy("layout").agg(F.map_from_entries(F.collect_list(rating)).alias("ratings"))
 
 
 def _site_style_tree(outlines: DataFrame) -> DataFrame:
@@ -98,26 +143,46 @@ def _outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             marked = _marked(page)
             article = "\n".join(text for index, text in page.blocks if not marked[index])
             copy = fingerprint(article, page.nodes[0].key)
-            rows.append((page_id, copy, [(*key, chars) for key, chars in features.items()]))
+            listed = [(*key, chars) for key, chars in features.items()]
+            rows.append((page_id, _layout(page), copy, listed))
         yield arrays.batch_of(rows, _OUTLINE)
 
 
+def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.text_slices(batches, 1 << 21):
+        rows = []
+        for page_id, html, url, host in arrays.rows_of([batch]):
+            page = PageTree(html, host)
+            parsed = _Parsed(
+                keys=[node.key for node in page.nodes],
+                parents=[node.parent for node in page.nodes],
+                marked=_marked(page),
+                is_article=[node.tag in ("article", "main") for node in page.nodes],
+                link_chars=[node.link_chars for node in page.nodes],
+                owners=[index for index, _ in page.blocks],
+                blocks="\n".join(text for _, text in page.blocks),
+            )
+            rows.append((_layout(page), page_id, url, *parsed))
+        yield arrays.batch_of(rows, _PARSED)
+
+
 def _prune(
     batches: Iterable[pa.RecordBatch], min_importance: float, markup_weight: float
 ) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.text_slices(batches, 1 << 21):
+    for pages in batched(arrays.rows_of(batches), 256):
         rows = []
-        for page_id, html, url, host, ratings in arrays.rows_of([batch]):
-            importance = {
-                node: content + _PRESENTATION_WEIGHT * presentation * (1 - content)
-                for node, presentation, content in map(dict.values, ratings or ())
-            }
-            page = PageTree(html, host)
-            staying = _staying_nodes(page, importance, min_importance, markup_weight)
-            rows.append((page_id, url, "\n\n".join(t for at, t in page.blocks if at in staying)))
+        for _, page_id, url, *parts, ratings in pages:
+            page = _Parsed(*parts)
+            staying = _staying_nodes(page, dict(ratings or ()), min_importance, markup_weight)
+            blocks = zip(page.owners, page.blocks.split("\n"))
+            rows.append((page_id, url, "\n\n".join(text for at, text in blocks if at in staying)))
         yield arrays.batch_of(rows, _RESULT)
 
 
+def _layout(page: PageTree) -> int:
+    return fingerprint(repr(sorted({node.key for node in page.nodes})))
+
+
 def _marked(page: PageTree) -> list[bool]:
     """Which nodes are, or lie within, something that the markup sets apart from the article."""
     marked = [False]
@@ -127,34 +192,39 @@ def _marked(page: PageTree) -> list[bool]:
 
 
 def _staying_nodes(
-    page: PageTree, importance: Mapping[int, float], min_importance: float, markup_weight: float
+    page: _Parsed, importance: Mapping[int, float], min_importance: float, markup_weight: float
 ) -> set[int]:
-    nodes = page.nodes
-    chars = [0] * len(nodes)
-    for index, text in page.blocks:
+    """The nodes whose text stays. A node that only this page has counts as fully important."""
+    chars = [0] * len(page.keys)
+    for index, text in zip(page.owners, page.blocks.split("\n")):
         chars[index] += len(text)
-    prior = [markup_weight if marked else 1.0 for marked in _marked(page)]
     worth = [
-        importance.get(node.key, 1.0) * max(size - node.link_chars, 0)
-        for node, size in zip(nodes, chars)
+        importance.get(key, 1.0) * max(size - linked, 0)
+        for key, size, linked in zip(page.keys, chars, page.link_chars)
     ]
-    eligible = [at for at, weight in enumerate(prior) if weight >= min_importance]
-    spine = page.lineage(max(eligible, key=lambda at: (worth[at], chars[at]), default=0))
-
-    article = {next((at for at in spine if nodes[at].tag in ("article", "main")), 0)}
-    for index, node in enumerate(nodes):
-        if node.parent in article:
-            article.add(index)
-        worth[index] *= prior[index] if index in article else markup_weight
-    staying = {at for at in spine if worth[at] >= min_importance * chars[at]} | {spine[0]}
-
-    for index in range(len(nodes) - 1, 0, -1):
-        worth[nodes[index].parent] += worth[index]
-        chars[nodes[index].parent] += chars[index] if prior[index] == 1 else 0
-    reached = set(spine)
-    for index, node in enumerate(nodes):
-        important = worth[index] >= min_importance * chars[index] and prior[index] >= min_importance
-        if index not in reached and node.parent in reached and important:
-            reached.add(index)
-            staying.add(index)
+    priors = [markup_weight if marked else 1.0 for marked in page.marked]
+    eligible = [at for at, prior in enumerate(priors) if prior >= min_importance]
+    spine = [max(eligible, key=lambda at: (worth[at], chars[at]), default=0)]
+    while spine[-1]:
+        spine.append(page.parents[spine[-1]])
+
+    article = {next((at for at in spine if page.is_article[at]), 0)}
+    for at, parent in enumerate(page.parents):
+        if parent in article:
+            article.add(at)
+        priors[at] = priors[at] if at in article else markup_weight
+        if priors[at] < min_importance:
+            worth[at] = chars[at] = 0
+
+    def is_important(at: int) -> bool:
+        return priors[at] * (worth[at] / chars[at] if chars[at] else 1) >= min_importance
+
+    staying, reached = {spine[0], *filter(is_important, spine)}, set(spine)
+    for at in range(len(chars) - 1, 0, -1):
+        worth[page.parents[at]] += worth[at]
+        chars[page.parents[at]] += chars[at]
+    for at, parent in enumerate(page.parents):
+        if parent in reached and at not in reached and is_important(at):
+            reached.add(at)
+            staying.add(at)
     return staying

@@ -102,13 +102,6 @@ class PageTree:
                     self.nodes[self._open[-1][1]].link_chars += len(text.strip())
         self._end_block()
 
-    def lineage(self, index: int) -> list[int]:
-        """A node and its ancestors, from the inside out."""
-        chain = [index]
-        while chain[-1]:
-            chain.append(self.nodes[chain[-1]].parent)
-        return chain
-
     def _end_block(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
             self.blocks.append((self._open[-1][1], text))
