@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Hashable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
@@ -247,7 +248,7 @@ class Forest(Candidate):
 
     @property
     def batch(self) -> Hashable:
-        return replace(self, trees=0)
+        return Forest
 
     def fit(self, examples: Examples) -> ForestModel:
         forest = RandomForestRegressor(
@@ -255,8 +256,10 @@ class Forest(Candidate):
             featureSubsetStrategy=str(min(self.max_features, len(examples.features))),
             bootstrap=self.bootstrap,
             maxDepth=self.depth,
-            # Deep levels have many nodes, and a search runs many forests at once.
-            maxMemoryInMB=32,
+            maxMemoryInMB=64,
+            # Rows remember their node, or every pass would ship the whole forest to every task.
+            cacheNodeIds=True,
+            checkpointInterval=tree_setting(examples.spark, CHECKPOINT_INTERVAL),
             seed=SEED,
         )
         return ForestModel.train(forest, training_vectors(examples), examples.features)
@@ -265,9 +268,18 @@ class Forest(Candidate):
     def validate(
         cls, batch: Sequence[Forest], fitted: Examples, held_out: Examples
     ) -> list[Errors]:
-        """Fit only the largest forest; the smaller ones are its first trees."""
-        model = max(batch, key=lambda candidate: candidate.trees).fit(fitted)
-        return _errors_per_size(model, [candidate.trees for candidate in batch], fitted, held_out)
+        """Fit only the largest forest of each kind; the smaller ones are its first trees.
+
+        Deep forests are large, so a fold holds one of them at a time.
+        """
+        kinds, errors = defaultdict(list), {}
+        for candidate in batch:
+            kinds[replace(candidate, trees=0)].append(candidate)
+        for kind, forests in kinds.items():
+            sizes = [forest.trees for forest in forests]
+            model = replace(kind, trees=max(sizes)).fit(fitted)
+            errors.update(zip(forests, _errors_per_size(model, sizes, fitted, held_out)))
+        return [errors[candidate] for candidate in batch]
 
 
 @dataclass(frozen=True)

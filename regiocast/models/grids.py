@@ -26,7 +26,8 @@ FULL_GRID = (
     *(BoostedTrees(trees, gain) for gain, trees in product(SPLIT_GAINS, BOOSTED_SIZES)),
 )
 
-FOREST_GRID = (
-    *(Forest(trees, drawn, bootstrap=True) for trees, drawn in product((3, 10, 30), (2, 4, 6, 8))),
-    *(Forest(trees, drawn, bootstrap=False) for trees, drawn in product((3, 10), (2, 3, 4))),
-)
+
+def forest_grid(depth: int) -> list[Forest]:
+    """Forests of several sizes and numbers of features per split, with and without bootstrap."""
+    settings = [*product((3, 10, 30), (2, 4, 6, 8), [True]), *product((3, 10), (2, 3, 4), [False])]
+    return [Forest(*setting, depth) for setting in settings]

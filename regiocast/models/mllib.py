@@ -25,7 +25,7 @@ from regiocast.runtime import shared_folder
 # partition must be worth a task and fit in memory. A model never depends on the number of cores.
 MIN_PARTITIONS = "spark.regiocast.trees.minPartitions", 2
 ROWS_PER_PARTITION = "spark.regiocast.trees.rowsPerPartition", 100_000
-CHECKPOINT_INTERVAL = "spark.regiocast.trees.checkpointInterval", 10
+CHECKPOINT_INTERVAL = "spark.regiocast.trees.checkpointInterval", 4
 
 
 @dataclass(eq=False)

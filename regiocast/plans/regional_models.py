@@ -11,17 +11,18 @@ from regiocast.functions.numbers import whole_number
 from regiocast.models.candidates import (
     BoostedTrees,
     Candidate,
+    Forest,
     LeastSquares,
     Neighbours,
     reads_rows,
 )
 from regiocast.models.grids import (
     FOREST_FOLDS,
-    FOREST_GRID,
     LASSO_GRID,
     LINEAR_GRID,
     RIDGE_GRID,
     SEARCH_FOLDS,
+    forest_grid,
 )
 from regiocast.models.knn import NEIGHBOUR_LABEL
 from regiocast.models.linear import PREDICTION
@@ -154,10 +155,12 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*PUBLISHED.keys, "is_test", REGIONAL_LABEL, PREDICTION)
 
 
-def random_forest_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_forest_search(
+    spark: SparkSession, data_dir: str, depth: int = Forest.depth
+) -> DataFrame:
     """Tune a random forest by two-fold validation, then refit and test the best."""
     examples = RegionalTable.read(spark, data_dir).examples(reread=True)
-    result = search(examples.in_folds(FOREST_FOLDS), FOREST_GRID)
+    result = search(examples.in_folds(FOREST_FOLDS), forest_grid(depth))
     rows = [
         (
             score.candidate.bootstrap,

@@ -21,10 +21,10 @@ from regiocast.runtime import concurrently, small_table
 from regiocast.sources.store import RunStore, store_or_new
 
 
-def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_importance(spark: SparkSession, data_dir: str, depth: int = Forest.depth) -> DataFrame:
     """Rank the features by their importance in boosted trees and in a random forest."""
     training = RegionalTable.read(spark, data_dir).examples(reread=True).training
-    fits = [partial(candidate.fit, training) for candidate in (BoostedTrees(), Forest())]
+    fits = [partial(trees.fit, training) for trees in (BoostedTrees(), Forest(depth=depth))]
     boosted, forest = concurrently(spark, fits)
     importances = {"boosted": boosted.importances(training), "forest": forest.importances()}
     rows = [

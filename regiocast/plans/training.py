@@ -14,6 +14,7 @@ from regiocast.features.scaling import Standardizer
 from regiocast.models.candidates import (
     BoostedTrees,
     Candidate,
+    Forest,
     Lasso,
     LeastSquares,
     Neighbours,
@@ -23,11 +24,11 @@ from regiocast.models.candidates import (
 from regiocast.models.examples import Examples
 from regiocast.models.grids import (
     FOREST_FOLDS,
-    FOREST_GRID,
     FULL_GRID,
     NEIGHBOUR_COUNTS,
     RIDGE_GRID,
     SEARCH_FOLDS,
+    forest_grid,
 )
 from regiocast.models.linear import PREDICTION
 from regiocast.models.search import FoldFit, fit_per_fold, most_conservative, search
@@ -213,12 +214,12 @@ def knn_regression(
     return candidate.fit(examples.training).predict_for_each(examples.test.rows, sizes)
 
 
-def rank_panel_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_panel_features(spark: SparkSession, data_dir: str, depth: int = Forest.depth) -> DataFrame:
     """Shortlist features from every usable measure and share of the history, by three methods.
 
     The ``score`` is the importance in boosted trees, the absolute weight in a lasso tuned on ten
-    folds, or the importance in a forest tuned on two. ``test_rmse`` is the error of the method's
-    model on held-out rows, which tells how far its ranking can be trusted.
+    folds, or the importance in a forest of that ``depth`` tuned on two. ``test_rmse`` is the error
+    of the method's model on held-out rows, which tells how far its ranking can be trusted.
     """
     prepared = _prepare_from_sources(spark, data_dir, FEATURE_SETS["all"])
     rows, features = labelled_rows(prepared), prepared.preparation.features
@@ -234,7 +235,7 @@ def rank_panel_features(spark: SparkSession, data_dir: str) -> DataFrame:
         return rank_by_weight(tuned.model), tuned.test_rmse
 
     def by_forest() -> tuple[list[RankedFeature], float | None]:
-        tuned = search(examples.in_folds(FOREST_FOLDS), FOREST_GRID)
+        tuned = search(examples.in_folds(FOREST_FOLDS), forest_grid(depth))
         return rank_features(tuned.model.importances()), tuned.test_rmse
 
     methods = {"boosted": by_boosting, "lasso": by_lasso, "forest": by_forest}

@@ -178,8 +178,9 @@ def test_trees_rank_a_strong_feature_first(spark, data_dir, rows):
         assert list(ranking.in_top) == [True] * n_top + [False] * (20 - n_top)
 
 
-def test_most_approximate_neighbours_are_true_ones(spark):
-    data_dir, keys = sample_dir("sf0.1"), ["codering", "jaar"]
+@pytest.mark.parametrize("sample", ["sf0.01", "sf0.1"])
+def test_most_approximate_neighbours_are_true_ones(spark, sample):
+    data_dir, keys = sample_dir(sample), ["codering", "jaar"]
     rows = regional_rows(data_dir)
     found = regional_models.knn_regression_approx(spark, data_dir).toArrow().to_pandas()
     found = found.sort_values([*keys, "place"])
