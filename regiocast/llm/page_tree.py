@@ -38,6 +38,7 @@ _CHROME_WORDS = _names(
     "newsletter subscribe signup login search ad ads advert adverts advertisement adsense sponsor "
     "sponsored promo share sharing social comment comments disqus reply replies"
 )
+_ARTICLE_WORDS = _names("article post entry story")
 # A class that starts so describes the state or topic of an element, not its part in the page.
 _MODIFIER = re.compile(r"(?<!\S)(?:has|no|tag|category)[-_]\S*|\bwith(?:out)?[-_]\S*")
 
@@ -137,10 +138,11 @@ class PageTree:
         parent, words = self.nodes[parent_index], _LETTERS.findall(_MODIFIER.sub("", names))
         label = ".".join([tag, *words[:2]])
         ordinal = parent.children[label] = min(parent.children[label] + 1, _LAST_ORDINAL)
-        site_header = (tag == "header" or words[:1] == ["header"]) and not parent.in_article
+        is_article = tag in ("article", "main") or not _ARTICLE_WORDS.isdisjoint(words)
+        in_article = is_article or parent.in_article
+        site_header = "header" in (tag, *words) and not in_article
         chrome = hidden or site_header or tag in _CHROME_TAGS or not _CHROME_WORDS.isdisjoint(words)
         key = fingerprint(f"{label} {ordinal}", parent.key)
-        in_article = parent.in_article or tag in ("article", "main")
         self.nodes.append(Node(key, parent_index, tag, chrome, in_article))
         return len(self.nodes) - 1
 
