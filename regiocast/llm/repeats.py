@@ -10,12 +10,12 @@ task can index a corpus, so Spark first deals the text into blocks:
 3. Each block of homes is indexed by a Burrows-Wheeler transform, which says exactly which of its
    windows start earlier too.
 4. A crowded anchor is salted over several blocks. Each keeps its own first occurrence of a
-   window, and one aggregation picks the earliest of those.
+   window. A second, much longer anchor shows most of those to be unique, and an aggregation picks
+   the earliest of the rest.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import batched
@@ -50,7 +50,13 @@ _PASSAGE = pa.schema(
     }
 )
 _FINDING = pa.schema(
-    {"doc_id": pa.int64(), "start": pa.int32(), "stop": pa.int32(), "digest": pa.binary()}
+    {
+        "doc_id": pa.int64(),
+        "start": pa.int32(),
+        "stop": pa.int32(),
+        "anchor": pa.int64(),
+        "content": pa.binary(),
+    }
 )
 _SPAN = pa.struct({"start": pa.int32(), "stop": pa.int32()})
 _RESULT = pa.schema(
@@ -100,7 +106,8 @@ def _search(texts: DataFrame, length: int, crowd: int) -> DataFrame:
     routes = stored(_routes(step(texts, _segments, _SEGMENT), crowd), "repeat-routes")
     passages = step(texts.join(routes, "doc_id"), _cut_passages, _PASSAGE)
     blocks = passages.repartition("block").sortWithinPartitions("block")
-    return _removed_spans(stored(step(blocks, _search_blocks, _FINDING), "repeat-findings"))
+    findings = stored(step(blocks, _search_blocks, _FINDING), "repeat-findings")
+    return _removed_spans(findings, length)
 
 
 def _routes(segments: DataFrame, crowd: int) -> DataFrame:
@@ -124,18 +131,26 @@ def _routes(segments: DataFrame, crowd: int) -> DataFrame:
     return routed.groupBy("doc_id").agg(F.sort_array(F.collect_list(route)).alias("routes"))
 
 
-def _removed_spans(findings: DataFrame) -> DataFrame:
+def _removed_spans(findings: DataFrame, length: int) -> DataFrame:
     """Each document's removed byte ranges, once the salted blocks' first windows have met."""
     place = F.struct("doc_id", "start")
-    firsts = findings.where(F.col("digest").isNotNull())
+    runs = findings.where(F.col("anchor").isNotNull())
+    shared = stored(runs.groupBy("anchor").count().where("count > 1"), "repeat-long-anchors")
+    at = F.explode(F.sequence(F.lit(0), F.length("content") - length)).alias("at")
+    firsts = runs.join(shared, "anchor", "left_semi").select("*", at).select(
+        "doc_id",
+        (F.col("start") + F.col("at")).alias("start"),
+        F.substring("content", F.col("at") + 1, length).alias("window"),
+    )
     earliest = (
-        firsts.groupBy("digest")
+        firsts.groupBy("window")
         .agg(F.min(place).alias("earliest"), F.count("*").alias("blocks"))
         .where("blocks > 1")
     )
-    beaten = firsts.join(stored(earliest, "repeat-firsts"), "digest")
-    beaten = beaten.where(place != F.col("earliest")).select(*findings.columns)
-    removed = findings.where(F.col("digest").isNull()).unionByName(beaten)
+    beaten = firsts.join(stored(earliest, "repeat-firsts"), "window")
+    beaten = beaten.where(place != F.col("earliest"))
+    removed = findings.where(F.col("anchor").isNull()).select("doc_id", "start", "stop")
+    removed = removed.union(beaten.select("doc_id", "start", F.col("start") + length))
     spans = F.sort_array(F.collect_list(F.array("start", "stop")))
     return removed.groupBy("doc_id").agg(spans.alias("spans"))
 
@@ -150,7 +165,8 @@ def _segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         if len(data) < length:
             continue
         stretches = range(0, len(data) - length + 1, _STRETCH)
-        found = [_anchor_runs(data[at : at + _STRETCH + length - 1], length) for at in stretches]
+        parts = (data[at : at + _STRETCH + length - 1] for at in stretches)
+        found = [_anchor_runs(part, length, length // 3) for part in parts]
         run_starts = np.concatenate([starts + at for at, (starts, _) in zip(stretches, found)])
         anchors = np.concatenate([anchors for _, anchors in found])
 
@@ -168,9 +184,9 @@ def _segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         yield pa.record_batch(columns, schema=_SEGMENT)
 
 
-def _anchor_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows of ``data`` at which the leftmost least hash moves, and that hash."""
-    n_octets = max(1, length // 24)
+def _anchor_runs(data: np.ndarray, length: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows at which the leftmost least hash of ``width`` bytes moves, and that hash."""
+    n_octets = max(1, width // 8)
     count = len(data) - 8 * n_octets + 1
     octets = arrays.scramble(arrays.octets_at(data).copy())
     hashes = octets[:count]
@@ -217,31 +233,38 @@ def _search_blocks(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[p
 
 
 def _findings(passages: list[_Passage], length: int) -> Iterator[tuple]:
-    """The repeated byte ranges, and with a digest each salted window that is the first one here."""
+    """The repeated byte ranges, and with an anchor the salted windows that are first here."""
     distinct: dict[bytes, _Passage] = {}
     for passage in sorted(passages):
         if distinct.setdefault(passage.content, passage) is not passage:
-            yield passage.doc_id, passage.start, passage.start + len(passage.content), None
+            yield passage.doc_id, passage.start, passage.start + len(passage.content), None, None
 
     indexed = list(distinct.values())
     sizes = np.array([len(content) + 1 for content in distinct])
     offsets = arrays.offsets_of(sizes)
-    symbols = np.frombuffer(b"\0".join([*distinct, b""]), np.uint8) + np.uint16(1)
+    text = b"\0".join([*distinct, b""])
+    symbols = np.frombuffer(text, np.uint8) + np.uint16(1)
     symbols[offsets[1:] - 1] = 0
     repeated = starts_earlier(symbols, length)
-    repeated[arrays.ranges(offsets[1:] - length, np.full_like(sizes, length))] = False
-
-    starts, stops = arrays.true_runs(repeated)
-    owners = np.searchsorted(offsets, starts, "right") - 1
-    for owner, start, stop in zip(owners.tolist(), starts.tolist(), stops.tolist()):
-        shift = indexed[owner].start - int(offsets[owner])
-        yield indexed[owner].doc_id, start + shift, stop + shift + length - 1, None
-    for (doc_id, start, salted, content), offset in zip(indexed, offsets.tolist()):
-        if salted:
-            firsts = ~repeated[offset : offset + len(content) - length + 1]
-            for at in np.flatnonzero(firsts).tolist():
-                digest = hashlib.blake2b(content[at : at + length], digest_size=16).digest()
-                yield doc_id, start + at, start + at + length, digest
+    undecided = np.repeat([passage.salted for passage in indexed], sizes) & ~repeated
+    crossing = arrays.ranges(offsets[1:] - length, np.full_like(sizes, length))
+    repeated[crossing] = undecided[crossing] = False
+
+    def places(starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        owners = np.searchsorted(offsets, starts, "right") - 1
+        for owner, start, stop in zip(owners.tolist(), starts.tolist(), stops.tolist()):
+            shift = indexed[owner].start - int(offsets[owner])
+            yield indexed[owner].doc_id, start + shift, stop + shift + length - 1
+
+    for place in places(*arrays.true_runs(repeated)):
+        yield *place, None, None
+    if undecided.any():
+        moves, anchors = _anchor_runs(np.frombuffer(text, np.uint8), length, length * 9 // 10)
+        edges = np.union1d(moves, arrays.run_starts(undecided))
+        starts, stops = edges[:-1][undecided[edges[:-1]]], edges[1:][undecided[edges[:-1]]]
+        anchors = anchors[np.searchsorted(moves, starts, "right") - 1].view(np.int64).tolist()
+        for place, anchor, start, stop in zip(places(starts, stops), anchors, starts, stops):
+            yield *place, anchor, text[start : stop + length - 1]
 
 
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
