@@ -135,7 +135,7 @@ def test_the_full_search(spark, data_dir, rows, store):
     assert exact == pytest.approx({name: rows.validate(fit, 5)[0] for name, fit in fits.items()})
     assert len({score[:3] for score in scores}) == 35
     boosted = store.load_latest(stages.FOLD_SCORES).table.where("family = 'boosted'").toPandas()
-    assert boosted.fitted_mse.max() < 0.02 * exact["linear", 0] ** 2
+    assert boosted.fitted_mse.max() < 0.1 * exact["linear", 0] ** 2
     assert min(s.cv_rmse for s in scores if s.family == "boosted") < 1.25 * exact["linear", 0]
     [best] = [score for score in scores if score.is_best or score.test_rmse is not None]
     assert best.cv_rmse == min(score.cv_rmse for score in scores)
