@@ -79,7 +79,7 @@ def align_items(documents: DataFrame, items: DataFrame, seeding: Seeding = Seedi
     a verbatim copy gets. Items with fewer words than a seed cannot be told from chance and match
     nothing; items that share an id are each looked for.
     """
-    return _align(document_texts(documents), items, seeding)
+    return _align(document_texts(documents), items, seeding).distinct()
 
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -164,7 +164,7 @@ def _scan(
         bits = (runs.hashes >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
         hits = np.flatnonzero(seed_filter.value[bits >> 3] >> (bits & 7) & 1)
         owners = np.searchsorted(runs.offsets, hits, "right") - 1
-        apart = np.flatnonzero(arrays.changes(owners) | (np.diff(hits, prepend=0) > 2 * reach))
+        apart = _passage_starts(hits, owners, reach)
         ids, passages = batch["doc_id"].to_pylist(), []
         for owner, near in zip(owners[apart], np.split(hits, apart[1:])):
             own = words.hashes[words.offsets[owner] : words.offsets[owner + 1]]
@@ -175,6 +175,17 @@ def _scan(
         yield arrays.batch_of(passages, _PASSAGE)
 
 
+def _passage_starts(hits: np.ndarray, owners: np.ndarray, reach: int) -> np.ndarray:
+    """The hits that open a passage; its other hits follow within ``reach`` words.
+
+    A passage is aligned with every item that it has a seed of. Were its length not bounded, a
+    document that lists a whole benchmark would cost the square of its size.
+    """
+    apart = arrays.changes(owners) | (np.diff(hits, prepend=0) > reach)
+    into_cluster = hits - np.maximum.accumulate(np.where(apart, hits, 0))
+    return np.flatnonzero(apart | arrays.changes(into_cluster // reach))
+
+
 def _score_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pairs in batched(arrays.rows_of(batches), 1024):
         rows = []

@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from regiocast.llm.decontamination import align_items, find_contamination, smith_waterman
+from regiocast.llm.tables import stored
 from tests.llm.made_up import by_id, documents, edited, prose, with_odd_rows
 
 SEQUENCES = st.lists(st.integers(0, 3), min_size=1, max_size=15)
@@ -48,6 +49,21 @@ def test_verbatim_and_edited_copies_are_caught_and_clean_texts_are_not(spark):
     assert [row.last_word for row in alignment.collect()] == [20_039]
 
 
+def test_a_dump_of_the_whole_benchmark_is_aligned_in_short_passages(spark, monkeypatch):
+    texts, longest = [prose(f"item {at}", 20) for at in range(400)], []
+
+    def measured(table, purpose):
+        if "words" in table.columns:
+            longest.extend(table.selectExpr("max(length(words)) DIV 8").first())
+        return stored(table, purpose)
+
+    monkeypatch.setattr("regiocast.llm.decontamination.stored", measured)
+    dump = documents(spark, {1: "\nQuestion: ".join(texts)})
+    found = align_items(dump, items(spark, list(enumerate(texts)))).collect()
+    assert sorted(map(tuple, found)) == [(1, at, 1.0, 21 * at + 19) for at in range(400)]
+    assert max(longest) <= 9 * 20
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, {}), items(spark, [(1, ITEM)])).collect() == []
     verdicts = find_contamination(documents(spark, {1: ITEM}), items(spark, []))
