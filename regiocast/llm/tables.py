@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regiocast.functions.sql import quote_all
+from regiocast.functions.sql import quote, quote_all
 from regiocast.runtime import scratch_folder, session_settings
 from regiocast.sources.files import ScratchFolder
 
 # Once a table is written, nothing needs the shuffle files that led to it.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_UNORDERED_TYPE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
 _intermediates: ContextVar[list[ScratchFolder]] = ContextVar("intermediates")
 
@@ -23,17 +25,25 @@ def or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def identified(table: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One row for each value of ``key``.
+def identified(table: DataFrame, key: str = "doc_id", *subkeys: str) -> DataFrame:
+    """One row for each value of ``key`` and ``subkeys``.
 
     Rows without a key are left out, as no result could name them. Of rows that share a key, the
-    greatest counts, compared column by column from the left. Only the keys are shuffled unless
-    one really is repeated.
+    greatest counts, compared column by column from the left; maps and variants, which have no
+    order, are compared as text. Only the keys are shuffled unless one really is repeated.
     """
     keyed = table.where(F.col(key).isNotNull())
-    if keyed.groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1").isEmpty():
+    groups = keyed.groupBy(key, *subkeys)
+    if groups.agg(F.count("*").alias("rows")).where("rows > 1").isEmpty():
         return keyed
-    return keyed.groupBy(key).agg(F.max(F.struct("*")).alias("row")).select("row.*")
+    order = [
+        F.col(quote(name)).cast("string") if _UNORDERED_TYPE.search(kind) else F.col(quote(name))
+        for name, kind in keyed.dtypes
+    ]
+    # max_by shuffles the order beside the row, so it is used only where max cannot be.
+    unordered = any(_UNORDERED_TYPE.search(kind) for _, kind in keyed.dtypes)
+    greatest = F.max_by(F.struct("*"), F.struct(*order)) if unordered else F.max(F.struct("*"))
+    return groups.agg(greatest.alias("row")).select("row.*")
 
 
 def document_texts(documents: DataFrame, *more: Column) -> DataFrame:
