@@ -16,7 +16,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regiocast.llm.tables import stored, stored_outcome
+from regiocast.functions.sql import quote_all
+from regiocast.llm.tables import identified, stored, stored_outcome
 from regiocast.operators.ordering import number_rows
 from regiocast.runtime import small_table
 
@@ -44,11 +45,13 @@ def pack_best_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     lengths go by ``doc_id`` and ``piece``, so the result does not depend on partitioning.
 
     Other columns are carried along, but for an earlier ``sequence_id`` or ``offset``. Rows with a
-    null key or length are left out, a length outside 1 to ``capacity`` is an error, and an empty
-    table gives an empty result.
+    null key or length are left out, rows that share a key count once with their greatest length, a
+    length outside 1 to ``capacity`` is an error, and an empty table gives an empty result.
     """
-    complete = pieces.drop("sequence_id", "offset").dropna(subset=[*_KEY, "length"])
-    pieces = stored(complete, "packing-pieces")
+    own = [*_KEY, "length"]
+    complete = stored(pieces.drop("sequence_id", "offset").dropna(subset=own), "packing-pieces")
+    length_first = complete.select(*own, *quote_all(complete.drop(*own).columns))
+    pieces = identified(length_first, *_KEY).select(quote_all(complete.columns))
     places = stored_outcome(lambda: _places(pieces, capacity), "packing-places")
     return pieces.join(places, _KEY)
 

@@ -90,6 +90,13 @@ def test_a_piece_takes_the_tightest_gap(spark):
     assert sequence[3] == sequence[7] and len(set(sequence.values())) == 3
 
 
+def test_a_repeated_piece_is_placed_once_with_its_greatest_length(spark):
+    rows = [("z", 1, 0, 3), ("a", 1, 0, 4), ("a", 1, 1, 6), ("a", 1, 1, 6)]
+    pieces = small_table(spark, rows, "note string, doc_id long, piece int, length long")
+    packed = pack_best_fit(pieces, 10).select("piece", "length", "sequence_id", "offset")
+    assert sorted(map(tuple, packed.collect())) == [(0, 4, 0, 6), (1, 6, 0, 0)]
+
+
 def test_no_pieces_give_no_rows_and_a_piece_too_long_is_refused(spark):
     assert pack_best_fit(token_pieces(documents(spark, {}), tokenizer_path())).collect() == []
     with pytest.raises(ValueError, match="outside 1 to 10"):
