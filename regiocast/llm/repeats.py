@@ -133,28 +133,35 @@ def _routes(segments: DataFrame, crowd: int) -> DataFrame:
 
 def _removed_spans(findings: DataFrame, length: int) -> DataFrame:
     """Each document's removed byte ranges, once the salted blocks' first windows have met."""
-    place = F.struct("doc_id", "start")
     runs = findings.where(F.col("anchor").isNotNull())
     shared = stored(runs.groupBy("anchor").count().where("count > 1"), "repeat-long-anchors")
-    at = F.explode(F.sequence(F.lit(0), F.length("content") - length)).alias("at")
-    firsts = runs.join(shared, "anchor", "left_semi").select("*", at).select(
-        "doc_id",
-        (F.col("start") + F.col("at")).alias("start"),
-        F.substring("content", F.col("at") + 1, length).alias("window"),
-    )
-    earliest = (
-        firsts.groupBy("window")
-        .agg(F.min(place).alias("earliest"), F.count("*").alias("blocks"))
-        .where("blocks > 1")
-    )
-    beaten = firsts.join(stored(earliest, "repeat-firsts"), "window")
-    beaten = beaten.where(place != F.col("earliest"))
     removed = findings.where(F.col("anchor").isNull()).select("doc_id", "start", "stop")
-    removed = removed.union(beaten.select("doc_id", "start", F.col("start") + length))
+    removed = removed.union(_beaten(runs.join(shared, "anchor", "left_semi"), length))
     spans = F.sort_array(F.collect_list(F.array("start", "stop")))
     return removed.groupBy("doc_id").agg(spans.alias("spans"))
 
 
+def _beaten(runs: DataFrame, length: int) -> DataFrame:
+    """The byte range of each run's windows that another block has at an earlier place.
+
+    All windows of a run overlap, so those that are beaten cover a single range.
+    """
+    starts = F.sequence("start", F.col("stop") - length)
+    window = F.substring("content", F.col("at") - F.col("start") + 1, length)
+    staying = (
+        runs.select("*", F.explode(starts).alias("at"))
+        .groupBy(window.alias("window"))
+        .agg(F.min(F.struct("doc_id", "start", "at")).alias("earliest"))
+        .select("earliest.*")
+        .groupBy("doc_id", "start")
+        .agg(F.collect_list("at").alias("staying"))
+    )
+    beaten = F.array_except(starts, F.coalesce("staying", F.array()))
+    start, stop = F.array_min(beaten), F.array_max(beaten) + length
+    judged = runs.join(staying, ["doc_id", "start"], "left")
+    return judged.select("doc_id", start.alias("start"), stop.alias("stop")).dropna()
+
+
 def _segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Cut every text's windows into runs that take their anchor from the same place.
 
