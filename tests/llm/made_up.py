@@ -1,5 +1,6 @@
 """Small corpora for the tests. Every text, address and insult in these tests is made up."""
 
+import math
 import random
 
 from regiocast.runtime import small_table
@@ -7,6 +8,7 @@ from regiocast.runtime import small_table
 DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for columns of their own.
 CLASHING = ("score", "kept", "start", "length", "block", "label", "count", "host", "words", "a.b")
+CLASHING += ("size", "rate", "row", "cluster", "planes", "whitened")
 
 
 def words(seed, count, letters="abcdefghijklmnopqrstuvwxyzé"):
@@ -43,6 +45,17 @@ def pages(spark, rows):
     return with_odd_rows(spark, rows, "page_id long, url string, html string")
 
 
+def embeddings(spark, vectors, kind="double"):
+    """An embeddings table, with odd rows and unusable vectors, from a dictionary by id."""
+    rows = [(at, list(vector)) for at, vector in vectors.items()]
+    if rows:
+        rest = rows[0][1][1:]
+        broken = [None] if kind == "long" else [None, math.nan, math.inf, -math.inf]
+        unusable = [None, [], rest, *([entry, *rest] for entry in broken)]
+        rows += [*enumerate(unusable, start=10**6), (rows[0][0], None)]
+    return with_odd_rows(spark, rows, f"vec_id long, embedding array<{kind}>")
+
+
 def by_id(table, key="doc_id"):
     """The rows by their key, which must be unique."""
     rows = table.collect()
