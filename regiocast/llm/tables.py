@@ -78,7 +78,7 @@ def stored_outcome(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
 
 def with_texts(documents: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``documents`` that have a row in ``texts``, with that ``text`` and its ``n_chars``."""
-    rest = _whole_rows(documents).drop("text")
+    rest = whole_rows(documents).drop("text")
     changed = rest.join(texts.select("doc_id", "text"), "doc_id")
     changed = changed.withColumn("n_chars", F.length("text").cast("long"))
     return changed.select(quote_all(documents.columns))
@@ -91,11 +91,11 @@ def without_documents(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     text is shuffled.
     """
     ids = stored(dropped.select("doc_id").hint("rebalance"), "dropped-ids")
-    others = _whole_rows(documents).join(ids, "doc_id", "left_anti")
+    others = whole_rows(documents).join(ids, "doc_id", "left_anti")
     return others.select(quote_all(documents.columns))
 
 
-def _whole_rows(documents: DataFrame) -> DataFrame:
+def whole_rows(documents: DataFrame) -> DataFrame:
     """All columns of the rows that ``document_texts`` reads."""
-    others = quote_all(documents.drop("doc_id", "text").columns)
-    return identified(documents.select("doc_id", "text", *others))
+    leading = [name for name in ("doc_id", "text", "source") if name in documents.columns]
+    return identified(documents.select(*leading, *quote_all(documents.drop(*leading).columns)))
