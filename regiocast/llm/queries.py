@@ -1,7 +1,7 @@
 """Each corpus operator applied to its whole table, with large outputs reduced to digests.
 
-Every function takes the session and the folder that holds ``documents``, ``pages``, ``labels``
-and ``benchmark`` as Parquet.
+Every function takes the session and the folder that holds ``documents``, ``pages``, ``labels``,
+``benchmark`` and ``embeddings`` as Parquet.
 """
 
 from __future__ import annotations
@@ -10,16 +10,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiocast.llm.archives import archive_pages, base32_sha1, restore_pages
+from regiocast.llm.clustering import cluster_vectors
 from regiocast.llm.decontamination import find_contamination
 from regiocast.llm.extraction import extract_main_text
 from regiocast.llm.jaccard import Similarity, jaccard_components
 from regiocast.llm.language import fit_language_model
 from regiocast.llm.licenses import scan_licenses
+from regiocast.llm.mixing import Budget, cyclic_weights, measure_documents, plan_mixture
 from regiocast.llm.packing import pack_best_fit
 from regiocast.llm.quality import apply_quality_rules
 from regiocast.llm.repeats import remove_repeats
 from regiocast.llm.tokens import token_pieces, tokenizer_path
 from regiocast.llm.toxicity import fit_toxicity_model
+from regiocast.llm.vectors import Vectors
+from regiocast.llm.whitening import fit_whitening
 from regiocast.runtime import scratch_folder
 from regiocast.sources.tables import table_path
 
@@ -119,5 +123,54 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding, on a grid of 1/1024, along the eight leading components of all of them.
+
+    ``deviation`` is ``n`` squared times the vector's squared distance from the mean, exactly. It
+    is null where that does not fit 64 bits, as with several million unit vectors.
+    """
+    vectors = Vectors.of(read_corpus(spark, sf_dir, "embeddings")).quantized(1024, offset=100_000)
+    whitening = fit_whitening(vectors, components=8)
+    n = F.lit(whitening.spread.count).cast("long")
+    sums = F.lit(whitening.spread.sums.tolist()).cast("array<bigint>")
+    gaps = F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(
+        gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
+    )
+    rows = whitening.apply(vectors).select("vec_id", deviation.alias("deviation"), "whitened")
+    explained = F.lit(whitening.explained.tolist()).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(explained, "pos").alias("explained"),
+        F.lit(whitening.identity_error(vectors)).alias("identity_error"),
+    )
+
+
+def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words taken from each document by a mix in which sources weigh 1, 2 and 3 in turn."""
+    sizes = measure_documents(read_corpus(spark, sf_dir, "documents"))
+    mixture = plan_mixture(sizes, cyclic_weights(sizes, (1, 2, 3)), Budget(share=1.0, max_rate=3.0))
+    return mixture.report().select("doc_id", "size", "source_size", "target", "taken", "rate")
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster, of eight, of every embedding of 64 components on a grid of 1/1024."""
+    vectors = Vectors.of(read_corpus(spark, sf_dir, "embeddings"), width=64).quantized(1024)
+    members, clusters = cluster_vectors(vectors, k=8, rounds=10, seed=3)
+    written = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    digests = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        clusters.agg(F.sum("inertia")).scalar().alias("inertia"),
+        F.sha2(written, 256).alias("centroid_sha256"),
+    )
+    described = members.join(F.broadcast(digests), "cluster")
+    return described.select(*members.columns, *digests.drop("cluster").columns)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
