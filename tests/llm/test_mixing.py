@@ -50,7 +50,8 @@ def check_mixture(found, texts, sources):
 
 
 def test_targets_are_shared_again_as_small_sources_fill_up(spark, tmp_path):
-    lengths = {"": 1, "B": 0, "a": 40, "b": 2500, "é": 3000, "￿": 50_000, "😀": 900, None: 20}
+    lengths = {"": 1, "B": 0, "a": 40, "b": 2500, "é": 3000}
+    lengths |= {"\uffff": 50_000, "😀": 900, None: 20}
     sources = dict(enumerate([*lengths, "b", "b", "a", "B"]))
     texts = [*(prose(0, length) for length in lengths.values()), None, "", prose(0, 40), " \t\n"]
     texts = dict(enumerate(texts))
