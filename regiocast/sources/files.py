@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from typing import Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Written last into a folder, by Spark's own writers too; without it the folder does not count.
@@ -31,6 +33,12 @@ class Location:
     def parent(self) -> Location:
         return Location(self.spark, self.path.rpartition("/")[0])
 
+    @property
+    def uri(self) -> str:
+        """The full address. A path without a scheme lies on the cluster's default file system."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def unique_child(self, prefix: str = "") -> Location:
         """A path in this folder that no other writer will pick."""
         return self / f"{prefix}{uuid.uuid4().hex}"
@@ -69,6 +77,8 @@ class Location:
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
+        except Py4JJavaError as error:
+            raise OSError(f"Could not read {self.path} to its end") from error
         finally:
             stream.close()
 
@@ -100,7 +110,10 @@ class Location:
 
 
 class ScratchFolder(Location):
-    """A folder that is made here under a new name, and lasts as long as the application at most."""
+    """A folder that is made here under a new name, and lasts as long as the application at most.
+
+    Used in a ``with`` statement, it lasts as long as the block.
+    """
 
     def __init__(self, parent: Location, purpose: str) -> None:
         super().__init__(parent.spark, parent.unique_child(f"{purpose}-").path)
@@ -108,6 +121,12 @@ class ScratchFolder(Location):
         system.mkdirs(path)
         self.expire()
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.discard()
+
     def discard(self) -> None:
         """Remove this folder now."""
         system, path = self._resolve()

@@ -5,6 +5,7 @@ A store is a folder that only grows::
     snapshots/<stage><minute stamp>_<note>/    gzip Parquet
     models/<stage><minute stamp>_<note>/       a fitted stage or a trained model
     run_log/, model_log/                       one JSON row per saved result
+    fits/                                      the scores of the fits that searches have finished
 
 Names sort by time, so the latest result of a stage is the last complete one by name.
 """
@@ -18,7 +19,7 @@ from datetime import datetime, timezone
 from typing import TypeVar
 
 from pyspark.ml.util import MLReadable, MLWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from regiocast.functions.periods import minute_stamp
@@ -35,7 +36,8 @@ RUN_LOG_SCHEMA = (
 MODEL_LOG_SCHEMA = (
     "output_name string, timestamp_run timestamp_ntz, input_name string, model string, "
     "parameters string, y_value string, number_of_features int, n_train bigint, n_test bigint, "
-    "cv_rmse double, test_rmse double, test_r2 double, personal_note string"
+    "cv_rmse double, test_rmse double, test_r2 double, scoring string, cv_score double, "
+    "test_score double, personal_note string"
 )
 
 # Characters that separate paths or act as patterns in them.
@@ -58,8 +60,8 @@ class Snapshot:
     @classmethod
     def unsaved(cls, stage: str, table: DataFrame) -> Snapshot:
         """Compute a stage result for this run only, outside any store."""
-        held = materialize(table)
-        return cls(f"{stage}unsaved", held, held.count())
+        counting, n_rows = _counted(table)
+        return cls(f"{stage}unsaved", materialize(counting), n_rows())
 
 
 @dataclass(frozen=True)
@@ -93,9 +95,10 @@ class RunStore:
             return Snapshot.unsaved(stage, table)
         moment = self.clock()
         target = self._unused("snapshots", stage, moment)
-        table.write.parquet(target.path, compression="gzip")
+        counting, n_rows = _counted(table)
+        counting.write.parquet(target.path, compression="gzip")
         written = self.spark.read.schema(table.schema).parquet(target.path)
-        snapshot = Snapshot(target.name, written, written.count())
+        snapshot = Snapshot(target.name, written, n_rows())
         self._complete(snapshot, moment, settings, inputs)
         return snapshot
 
@@ -221,3 +224,9 @@ class RunStore:
 def store_or_new(spark: SparkSession, store: RunStore | None) -> RunStore:
     """The given store, or else a fresh one in the session's shared folder."""
     return store or RunStore(spark, new_folder(spark, "store"))
+
+
+def _counted(table: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """A table that counts its rows while it is being written, and a way to ask afterwards."""
+    seen = Observation()
+    return table.observe(seen, F.count(F.lit(1)).alias("rows")), lambda: seen.get["rows"]

@@ -1,6 +1,7 @@
 """Access to the sample tables, and comparisons of results."""
 
 import os
+import uuid
 from functools import cache
 from pathlib import Path
 
@@ -70,6 +71,18 @@ def column_values(table, name, *order):
     return [row[name] for row in table.orderBy(*order).collect()]
 
 
+def count_jobs(spark, action):
+    """The number of Spark jobs that ``action`` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def final_plan(table):
     """The physical plan that ``table`` ended up running with."""
     table.collect()

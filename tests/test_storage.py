@@ -16,8 +16,9 @@ from regiocast.operators.reshape import sum_by
 from regiocast.plans.archive import archive_years
 from regiocast.runtime import new_folder, shared_folder, small_table
 from regiocast.sources.incremental import BatchTable, KeyedTable, TotalsTable
+from regiocast.sources.store import Snapshot
 from regiocast.sources.tables import read_table
-from tests.support import assert_same_rows, write_sources
+from tests.support import assert_same_rows, count_jobs, write_sources
 
 FIGURES = "code string, year int, version int, value double"
 
@@ -156,3 +157,12 @@ def test_a_cluster_gets_no_local_scratch_space(master):
     session.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+@pytest.mark.parametrize("count", [0, 1234])
+def test_a_snapshot_is_counted_by_the_job_that_writes_it(spark, store, count):
+    table, made = spark.range(5000).where(f"id % 5000 < {count}"), []
+    assert count_jobs(spark, lambda: made.append(store.save("rows_", table))) == 1
+    assert count_jobs(spark, lambda: made.append(Snapshot.unsaved("rows_", table))) == 1
+    made.append(store.save("grouped_", table.groupBy("id").count().join(table, "id")))
+    assert [snapshot.n_rows for snapshot in made] == [count] * 3
