@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiocast.operators.columns import known_values, rewrite
+from regiocast.operators.geometry import as_matrix
 from regiocast.operators.ordering import first_rows
+from regiocast.operators.pair_sums import N_SUMS, correlations, pair_sums, pooled
 from regiocast.operators.reshape import per_column
+from regiocast.runtime import small_table
 
 # A measure goes strongly with the label if their absolute correlation is above this.
 STRONG_CORRELATION = 0.4
 
+_PAIRS = "column_a string, column_b string, r double, n_pairs bigint"
+
 
 def describe_against(table: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """Per column, its gaps and range, and its correlation ``r`` with ``label`` over ``n_pairs``."""
@@ -37,20 +45,40 @@ def strong_correlations(
 
 
 def pairwise_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per ordered pair of ``columns``; one pass computes a triangle, which is mirrored."""
-    values = ", ".join(known_values(table, columns).values())
-    rows = table.selectExpr(f"CAST(array({values}) AS array<double>) AS cells")
-    firsts = rows.select("cells", F.posexplode("cells").alias("a", "x"))
-    pairs = firsts.withColumn("b", F.explode(F.sequence("a", F.lit(len(columns) - 1))))
-    triangle = pairs.groupBy("a", "b").agg(*_pearson(F.col("x"), F.col("cells")[F.col("b")]))
-
-    names = F.lit(list(columns)).cast("array<string>")
-    a, b = names[F.col("a")], names[F.col("b")]
-    both_ways = F.array(
-        F.struct(a.alias("column_a"), b.alias("column_b")),
-        F.struct(b.alias("column_a"), a.alias("column_b")),
-    )
-    return triangle.select(F.inline(F.array_distinct(both_ways)), "r", "n_pairs")
+    """One row per ordered pair of ``columns``, with ``r`` and ``n_pairs``; none without rows.
+
+    Each task turns its rows into sums per pair by matrix products, so no row is ever multiplied by
+    the number of pairs. The sums of one triangle are shuffled by their first column, and mirrored.
+    """
+    if not columns:
+        return small_table(table.sparkSession, [], _PAIRS)
+    cells = [f"coalesce({value}, double('NaN'))" for value in known_values(table, columns).values()]
+    rows = table.selectExpr(f"array({', '.join(cells)}) AS cells")
+    per_task = rows.mapInArrow(_triangle, "first long, sums array<double>")
+    return per_task.repartition("first").mapInArrow(partial(_mirrored, list(columns)), _PAIRS)
+
+
+def _triangle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per column, with the task's sums for its pairs with itself and the later columns."""
+    parts = (pair_sums(as_matrix(batch["cells"])) for batch in filter(len, batches))
+    if (sums := next(parts, None)) is not None:
+        sums = reduce(pooled, parts, sums)
+        rows = [sums[:, first, first:].ravel() for first in range(sums.shape[1])]
+        yield pa.record_batch({"first": range(len(rows)), "sums": rows})
+
+
+def _mirrored(names: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    by_first: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for first, listed in zip(batch["first"].to_pylist(), batch["sums"]):
+            sums = listed.values.to_numpy().reshape(N_SUMS, -1)
+            by_first[first] = pooled(by_first[first], sums) if first in by_first else sums
+    for first, sums in by_first.items():
+        r, counts = correlations(sums)
+        own, others = pa.repeat(names[first], len(r)), pa.array(names[first:])
+        results = {"r": pa.array(r, mask=np.isnan(r)), "n_pairs": counts}
+        yield pa.record_batch({"column_a": own, "column_b": others, **results})
+        yield pa.record_batch({"column_a": others, "column_b": own, **results}).slice(1)
 
 
 def _pearson(x: Column, y: Column) -> list[Column]:

@@ -15,7 +15,7 @@ from regiocast.runtime import small_table
 from regiocast.sources.tables import table_path
 from regiocast.vocabulary import KEY_FIGURES
 from tests.brute_force import source_rows
-from tests.support import assert_same_rows, column_values, sample_dir, write_sources
+from tests.support import assert_same_rows, column_values, final_plan, sample_dir, write_sources
 
 
 def values(spark, numbers):
@@ -69,6 +69,32 @@ def test_correlations_use_complete_pairs_and_accept_constants(spark):
     assert correlation.pairwise_correlations(table, []).isEmpty()
 
 
+def test_a_wide_panel_is_correlated_without_multiplying_its_rows(spark):
+    random = np.random.default_rng(0)
+    cells = random.normal(size=(300, 470)) + random.normal(size=(300, 1))
+    cells[random.random(cells.shape) < 0.2] = np.nan
+    frame = pd.DataFrame(cells).add_prefix("m.")
+    found = correlation.pairwise_correlations(spark.createDataFrame(frame), list(frame))
+    assert "Generate" not in final_plan(found.where("column_a = 'm.0'"))
+    square = found.toArrow().to_pandas().pivot(index="column_a", columns="column_b")
+    known = frame.notna().astype(int)
+    np.testing.assert_allclose(square.r.loc[list(frame), list(frame)], frame.corr(), atol=1e-12)
+    np.testing.assert_array_equal(square.n_pairs.loc[list(frame), list(frame)], known.T @ known)
+    np.testing.assert_array_equal(square.r, square.r.T)
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_rows_outside_a_pair_cannot_disturb_it(spark, partitions):
+    rows = [(0.1, 1e9 + at % 5, float(at), None) for at in range(40)]
+    rows += [(7.0, -1e15, None, 1.0), (math.pi, 3e14, math.nan, None)]
+    table = small_table(spark, rows, "level double, huge double, x double, once double")
+    found = correlation.pairwise_correlations(table.repartition(partitions), table.columns)
+    r = {(row.column_a, row.column_b): row.r for row in found.collect()}
+    assert r["level", "x"] is r["x", "level"] is r["once", "huge"] is r["once", "x"] is None
+    expected = np.corrcoef(np.arange(40) % 5, np.arange(40))[0, 1]
+    assert r["huge", "x"] == r["x", "huge"] == pytest.approx(expected, rel=1e-6)
+
+
 def test_only_numeric_text_converts(spark):
     table = small_table(spark, [("\t-2.5 ", "1"), (None, " n.v.t.")], "good string, bad string")
     assert_same_rows(casting.text_to_numbers(table, ["good"]), [(-2.5, "1"), (None, " n.v.t.")])
