@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -58,73 +59,130 @@ def closest_pairs(
     return tuple(np.concatenate(parts) for parts in zip(*found))
 
 
+def copies(counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Portions of (row, number of the copy from 0), in which each row comes ``counts`` times."""
+    starts = np.cumsum(counts) - counts
+    firsts = np.flatnonzero(np.diff(starts // _PAIRS_AT_ONCE, prepend=-1))
+    for first, stop in pairwise([*firsts, len(counts)]):
+        row = np.arange(first, stop).repeat(counts[first:stop])
+        yield row, np.arange(len(row)) - (starts[row] - starts[first])
+
+
 @dataclass(frozen=True)
 class CellTree:
-    """Cuts along principal axes, which divide space into ``2 ** depth`` cells.
+    """Cuts along principal axes, which divide the points into ``2 ** depth`` cells.
 
-    Node 1 is the root, and node n has the children 2n (below its cut) and 2n + 1. ``lows`` and
-    ``highs`` hold how far each node extends along the axis that it cuts.
+    Node 1 is the root, node n has the children 2n (up to its cut) and 2n + 1, and the cells are
+    the last level. For each node, the arrays hold the number of its points, the box around them,
+    and the axis and position of its cut.
     """
 
-    depth: int
     centre: np.ndarray
     rotation: np.ndarray
-    axes: np.ndarray
-    cuts: np.ndarray
+    counts: np.ndarray
     lows: np.ndarray
     highs: np.ndarray
+    axes: np.ndarray
+    cuts: np.ndarray
 
     @classmethod
-    def single_cell(cls, centre: np.ndarray, covariance: np.ndarray) -> CellTree:
-        """A tree without cuts, on the principal axes of points with these moments."""
+    def single_cell(cls, count: int, centre: np.ndarray, covariance: np.ndarray) -> CellTree:
+        """A tree that is only its root, on the principal axes of points with these moments."""
         rotation = np.linalg.eigh(covariance).eigenvectors
-        return cls(0, centre, rotation, np.zeros(1, int), *np.zeros((3, 1)))
-
-    def deepened(self, cells: np.ndarray, axes: np.ndarray, cuts: np.ndarray) -> CellTree:
-        """Cut each of ``cells`` along its axis; the cells not named, being empty, anywhere."""
-        first = 1 << self.depth
-        new_axes, new_cuts = np.zeros(first, int), np.zeros(first)
-        new_axes[cells - first], new_cuts[cells - first] = axes, cuts
-        lows, highs = np.full(first, -np.inf), np.full(first, np.inf)
-        node = np.arange(first, 2 * first)
-        for _ in range(self.depth):
-            node, above = np.divmod(node, 2)
-            bounds = self.axes[node] == new_axes
-            np.maximum(lows, self.cuts[node], out=lows, where=bounds & (above == 1))
-            np.minimum(highs, self.cuts[node], out=highs, where=bounds & (above == 0))
-        old = self.axes, self.cuts, self.lows, self.highs
-        new = new_axes, new_cuts.clip(lows, highs), lows, highs
-        joined = map(np.concatenate, zip(old, new))
-        return CellTree(self.depth + 1, self.centre, self.rotation, *joined)
-
-    def turned(self, vectors: np.ndarray) -> np.ndarray:
-        """The vectors' positions along the axes."""
-        return (vectors - self.centre) @ self.rotation
+        endless, widest = np.full((2, len(centre)), np.inf), np.full(2, len(centre) - 1)
+        return cls(centre, rotation, np.array([0, count]), -endless, endless, widest, np.zeros(2))
+
+    @property
+    def depth(self) -> int:
+        return len(self.counts).bit_length() - 2
+
+    @property
+    def n_cells(self) -> int:
+        """The number of cells that have points."""
+        return int(np.count_nonzero(self.counts[1 << self.depth :]))
+
+    @property
+    def n_bytes(self) -> int:
+        return sum(values.nbytes for values in self._per_node)
+
+    def measure_children(self, vectors: np.ndarray) -> dict[str, np.ndarray]:
+        """What :meth:`deepened` needs to know of some points, per ``cell`` to be and ``axis``."""
+        turned = self._turned(vectors)
+        child = self._descend(turned, self.depth + 1)
+        order = np.argsort(child)
+        cells, firsts, counts = np.unique(child[order], return_index=True, return_counts=True)
+        turned, width = turned[order], vectors.shape[1]
+        return {
+            "cell": cells.repeat(width),
+            "axis": np.tile(np.arange(width), len(cells)),
+            "count": counts.repeat(width).astype(float),
+            "total": np.add.reduceat(turned, firsts).ravel(),
+            "squares": np.add.reduceat(np.square(turned), firsts).ravel(),
+            "low": np.minimum.reduceat(turned, firsts).ravel(),
+            "high": np.maximum.reduceat(turned, firsts).ravel(),
+        }
+
+    def deepened(self, cell: np.ndarray, axis: np.ndarray, **measured: np.ndarray) -> CellTree:
+        """Add a level of cells, each to be cut at its mean along the axis of greatest variance."""
+
+        def laid_out(name: str) -> np.ndarray:
+            values = np.zeros(self.lows.shape)
+            values[cell - len(self.counts), axis] = measured[name]
+            return values
+
+        counts = laid_out("count")
+        means, squares = (laid_out(name) / np.maximum(counts, 1) for name in ("total", "squares"))
+        axes = (squares - np.square(means)).argmax(axis=1)
+        cuts = means[np.arange(len(axes)), axes]
+        level = counts[:, 0].astype(np.int64), laid_out("low"), laid_out("high"), axes, cuts
+        joined = map(np.concatenate, zip(self._per_node, level))
+        return CellTree(self.centre, self.rotation, *joined)
 
     def cell_of(self, vectors: np.ndarray) -> np.ndarray:
         """The cell that each vector lies in."""
-        turned = self.turned(vectors)
-        row, node = np.arange(len(vectors)), np.ones(len(vectors), np.int32)
-        for _ in range(self.depth):
-            node = 2 * node + (turned[row, self.axes[node]] > self.cuts[node])
-        return node
+        return self._descend(self._turned(vectors), self.depth)
 
-    def cells_within(
+    def other_cells(
         self, vectors: np.ndarray, radii: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Portions of (vector row, cell, distance to the cell) for all cells within the radii."""
-        turned = self.turned(vectors)
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """The cells besides a vector's own that have points, and their box within its radius.
+
+        Yields portions of vector row, cell, distance to the box, and the number of points in the
+        vector's nearer such cells. A smaller radius changes none of those for the cells it keeps.
+        """
+        turned = self._turned(vectors)
         limits = np.square(radii + _SLACK * (radii + np.abs(turned).sum(axis=1)))
-        step = max(8 * _PAIRS_AT_ONCE >> self.depth, 1)
-        for start in range(0, len(vectors), step):
-            row = np.arange(start, min(start + step, len(vectors)))
-            node, gap = np.ones(len(row), np.int32), np.zeros(len(row))
-            for _ in range(self.depth):
-                at, cut = turned[row, self.axes[node]], self.cuts[node]
-                outside = at - np.clip(at, self.lows[node], self.highs[node])
-                far_gap = gap + np.maximum(np.square(at - cut) - np.square(outside), 0)
-                near, crosses = 2 * node + (at > cut), far_gap <= limits[row]
-                row = np.concatenate([row, row[crosses]])
-                node = np.concatenate([near, near[crosses] ^ 1])
-                gap = np.concatenate([gap, far_gap[crosses]])
-            yield row, node, np.sqrt(gap)
+        own, rows = self._descend(turned, self.depth), np.arange(len(vectors))
+        pending = [(0, rows, np.ones_like(rows), np.zeros(len(rows)))]
+        while pending:
+            level, row, node, gap = pending.pop()
+            if level == self.depth:
+                order = np.lexsort((node, gap, row))
+                order = order[node[order] != own[row[order]]]
+                row, node, gap = row[order], node[order], gap[order]
+                before = np.cumsum(self.counts[node]) - self.counts[node]
+                yield row, node, np.sqrt(gap), before - before[np.searchsorted(row, row)]
+            elif len(row) * vectors.shape[1] > _PAIRS_AT_ONCE and row[0] < row[-1]:
+                early = row <= (row[0] + row[-1]) // 2
+                pending += [(level, row[half], node[half], gap[half]) for half in (early, ~early)]
+            else:
+                row, node = row.repeat(2), np.add.outer(2 * node, [0, 1]).ravel()
+                inside = np.clip(turned[row], self.lows[node], self.highs[node])
+                gap = np.square(turned[row] - inside).sum(axis=1)
+                near = (gap <= limits[row]) & (self.counts[node] > 0)
+                pending.append((level + 1, row[near], node[near], gap[near]))
+
+    @property
+    def _per_node(self) -> tuple[np.ndarray, ...]:
+        return self.counts, self.lows, self.highs, self.axes, self.cuts
+
+    def _turned(self, vectors: np.ndarray) -> np.ndarray:
+        # A matrix product may round differently from batch to batch, and a point on a cut must
+        # fall on the same side in every pass.
+        return sum(map(np.multiply.outer, (vectors - self.centre).T, self.rotation))
+
+    def _descend(self, turned: np.ndarray, levels: int) -> np.ndarray:
+        row, node = np.arange(len(turned)), np.ones(len(turned), np.int64)
+        for _ in range(levels):
+            node = 2 * node + (turned[row, self.axes[node]] > self.cuts[node])
+        return node

@@ -1,38 +1,67 @@
 """A nearest-neighbour join for tables too large to compare every query with every point.
 
-A k-d tree, grown by aggregating the points, cuts the space into cells. Each query first learns from
-its own cell how far its k-th neighbour can be at most, and then visits only the cells within that
-radius. This is exact. Visiting only the cells within a fraction of the radius makes it
-approximate (Arya and Mount, 1993). A crowded cell is split into blocks of points and lanes of
-queries, so every task gets a bounded amount of both.
+A k-d tree, grown by aggregating the points, cuts the space into cells and knows the box around the
+points of each. Queries visit cells in waves: their own, then the few nearest, then all others whose
+box is within their radius. The radius is the distance to the k-th neighbour so far, so each wave
+narrows the next, and no cell is visited twice. This is exact. Visiting only the cells within a
+fraction of the first radius makes it approximate (Arya and Mount, 1993). A crowded cell is split
+into blocks of points and lanes of queries, so every task gets a bounded amount of both.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from regiocast.operators.geometry import CellTree, as_matrix, closest_pairs
+from regiocast.functions.sql import quote, quote_all
+from regiocast.operators.geometry import CellTree, as_matrix, closest_pairs, copies
 from regiocast.runtime import materialize
 
 VECTOR = "vector"
+# If both sides have this integer column, a query passes over the points with its own value in it.
+MASK = "_mask"
+
+# The tree goes to every task. Where more cells would not fit this size, each gets more blocks.
+MAX_TREE_BYTES = 128 << 20
 
 _LEAST_DEPTH = 2
+# The second wave takes a query's nearest cells until they hold so many blocks' worth of points.
+_NEAR_BLOCKS = 2
+
+# A wave takes the cells for which the number of points in nearer ones lies in a range. A query's
+# own cell counts as -1.
+_Wave = tuple[float, float]
+_OWN_CELL, _OTHER_CELLS = (-1, 0), (0, math.inf)
+
+
+class NeighbourJoin(NamedTuple):
+    """The ``pairs`` that a search found, its number of ``cells``, and each wave's ``visits``."""
+
+    pairs: DataFrame
+    cells: int
+    visits: list[int]
+
+
+class _Index(NamedTuple):
+    tree: CellTree
+    points: DataFrame
 
 
 @dataclass(frozen=True)
 class NeighbourSearch:
     """Finds the ``k`` nearest points of each query by Euclidean distance.
 
-    Points and queries each have a ``vector`` of known doubles, and share no other column name.
+    Points and queries each have a ``vector`` of known doubles, and share no other column name but
+    ``MASK``. By that, one index serves queries that must each ignore another part of the points.
 
     Attributes:
         point_keys: identify a point; among equally distant points the smaller key is nearer.
@@ -55,189 +84,222 @@ class NeighbourSearch:
 
     def join(self, queries: DataFrame, points: DataFrame) -> DataFrame:
         """One row per query and neighbour: their other columns, ``distance`` and ``place``."""
+        return self.run(queries, points).pairs
+
+    def run(self, queries: DataFrame, points: DataFrame) -> NeighbourJoin:
+        """:meth:`join`, with an account of the work that it takes."""
+        if MASK not in queries.columns:
+            points = points.drop(MASK)
+        result = StructType([*queries.drop(VECTOR).schema, *points.drop(VECTOR, MASK).schema])
+        result = result.add("distance", "double").add("place", "integer").toNullable()
         points = materialize(self._without_surplus(points))
-        count = points.count()
-        if count == 0:
-            return points.sparkSession.createDataFrame([], _pair_schema(queries, points))
-        depth = max(math.ceil(math.log2(2 * count / self.block_rows)), _LEAST_DEPTH)
-        tree = _grow_tree(points, depth)
-        cells = _Cells(tree, materialize(_route(points, tree)))
-        bounded = materialize(self._with_radius(queries, cells))
-        reach = 1.0 if self.recall == 1 else self._calibrate(bounded, cells)
-        return self._join_cells(bounded, cells, reach).drop("_radius", "_gap")
+        if (tree := _grow_tree(points, self.block_rows)) is None:
+            return NeighbourJoin(points.sparkSession.createDataFrame([], result), 0, [])
+        index = _Index(tree, points)
+
+        nothing_yet = F.array().cast(ArrayType(self._neighbour_type(points)))
+        state = queries.withColumns({"_nearest": nothing_yet, "_limit": F.lit(math.inf)})
+        state, own_visits = self._visit(materialize(state), index, _OWN_CELL)
+        near = _NEAR_BLOCKS * self.block_rows
+        waves = [(0, near), (near, math.inf)] if tree.counts[1] > near else [_OTHER_CELLS]
+        visits = [own_visits]
+        for wave in waves if self.recall == 1 else [_OTHER_CELLS]:
+            state, count = self._visit(self._cut_short(materialize(state), index), index, wave)
+            visits.append(count)
+
+        each = state.select("*", F.posexplode("_nearest").alias("_at", "_neighbour"))
+        pairs = each.select("*", "_neighbour.*", (F.col("_at") + 1).alias("place"))
+        return NeighbourJoin(pairs.select(*quote_all(result.names)), tree.n_cells, visits)
+
+    @property
+    def _radius(self) -> Column:
+        return F.coalesce(F.get("_nearest", self.k - 1)["distance"], F.lit(math.inf))
+
+    def _neighbour_type(self, points: DataFrame) -> StructType:
+        """What a query keeps of a point, in the order that ranks neighbours."""
+        others = points.drop(*self.point_keys, VECTOR, MASK).schema
+        ranked = [*StructType().add("distance", "double"), *points.select(*self.point_keys).schema]
+        return StructType([*ranked, *others]).add("_gap", "double").toNullable()
 
     def _without_surplus(self, points: DataFrame) -> DataFrame:
         # Of many points at one spot only the first k can ever be neighbours. Spark applies this
         # limit inside each task too, so the copies do not pile up in one partition.
-        spot = Window.partitionBy(F.xxhash64(VECTOR), VECTOR).orderBy(*self.point_keys)
+        alike = [name for name in (VECTOR, MASK) if name in points.columns]
+        spot = Window.partitionBy(F.xxhash64(VECTOR), *alike).orderBy(*self.point_keys)
         copy_no = F.row_number().over(spot)
         return points.withColumn("_copy", copy_no).where(F.col("_copy") <= self.k).drop("_copy")
 
-    def _with_radius(self, queries: DataFrame, cells: _Cells) -> DataFrame:
-        """Add ``_radius``: the distance to the k-th nearest point in one block of the own cell."""
-        measure = partial(_add_radius, self.k)
-        schema = StructType(list(queries.schema)).add("_radius", "double")
-        return self._compare(_route(queries, cells.tree), cells, measure, schema, every_block=False)
-
-    def _calibrate(self, bounded: DataFrame, cells: _Cells) -> float:
-        """The fraction of the radius within which the cells of enough true neighbours lie."""
-        trial = bounded.orderBy(F.xxhash64(*self.query_keys)).limit(self.trial_queries)
-        exact = self._join_cells(materialize(trial), cells, 1.0)
-        needed = F.coalesce(F.try_divide("_gap", "_radius"), F.lit(0.0))
-        return min(exact.agg(F.percentile(needed, self.recall)).first()[0] or 0.0, 1.0)
-
-    def _join_cells(self, bounded: DataFrame, cells: _Cells, reach: float) -> DataFrame:
-        visits = _route(bounded, cells.tree, reach)
-        schema = _pair_schema(visits.drop("_cell"), cells.points.drop("_cell"))
-        pair_up = partial(_nearest_rows, self.k, self.point_keys)
-        found = self._compare(visits, cells, pair_up, schema, every_block=True)
-        by_distance = Window.partitionBy(*self.query_keys).orderBy("distance", *self.point_keys)
-        placed = found.withColumn("place", F.row_number().over(by_distance))
-        return placed.where(F.col("place") <= self.k)
-
-    def _compare(
-        self,
-        visits: DataFrame,
-        cells: _Cells,
-        compare: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: StructType,
-        *,
-        every_block: bool,
-    ) -> DataFrame:
-        """Run ``compare`` on each lane of a cell's visitors with all of its blocks, or with one."""
-        visits = materialize(visits)
-        sizes = self._layout(visits, cells.points, every_block)
-
-        def spread(rows: DataFrame, block: Column, lane: Column):
-            parts = rows.join(sizes, "_cell").withColumn("_block", block)
-            return parts.withColumn("_lane", lane).drop("_blocks", "_lanes").groupBy(*task)
-
-        task = ["_cell", "_block", "_lane"]
-        visited = _each("_blocks") if every_block else _one("_blocks", self.query_keys)
-        lanes = spread(visits, visited, _one("_lanes", self.query_keys))
-        blocks = spread(cells.points, _one("_blocks", self.point_keys), _each("_lanes"))
-        return lanes.cogroup(blocks).applyInArrow(
-            lambda lane, block: compare(lane.drop_columns(task), block.drop_columns(task)),
-            schema.toNullable(),
+    def _cut_short(self, state: DataFrame, index: _Index) -> DataFrame:
+        """Limit visits to the fraction of the radius that has the cells of enough neighbours."""
+        if self.recall == 1:
+            return state
+        state = state.withColumn("_limit", self._radius)
+        trial = state.orderBy(F.xxhash64(*self.query_keys)).limit(self.trial_queries)
+        exact, _ = self._visit(materialize(trial), index, _OTHER_CELLS)
+        gaps = exact.select("_limit", F.explode("_nearest._gap").alias("gap"))
+        needed = F.coalesce(F.try_divide("gap", "_limit"), F.lit(0.0))
+        reach = min(gaps.agg(F.percentile(needed, self.recall)).first()[0] or 0.0, 1.0)
+        limit = F.col("_limit")
+        return state.withColumn("_limit", F.when(limit < math.inf, limit * reach).otherwise(limit))
+
+    def _visit(self, state: DataFrame, index: _Index, wave: _Wave) -> tuple[DataFrame, int]:
+        """Add the points of a wave's cells to every query's ``_nearest``; count the visits."""
+        (tree, points), keys = index, quote_all(self.query_keys)
+        masks = [MASK] if MASK in points.columns and MASK not in self.query_keys else []
+        visitors = state.select(*keys, *masks, VECTOR, "_limit", self._radius.alias("_radius"))
+        visits = _visits_per_cell(visitors, tree, wave)
+        if not visits.any():
+            return state, 0
+
+        tasks = _Tasks(tree, *(-(-counts // self.block_rows) for counts in (tree.counts, visits)))
+        lanes = visitors.withColumn("_hash", F.xxhash64(*keys)).mapInArrow(
+            partial(tasks.deal_queries, wave),
+            StructType(list(visitors.schema)).add("_gap", "double").add("_task", "long"),
         )
-
-    def _layout(self, visits: DataFrame, points: DataFrame, every_block: bool) -> DataFrame:
-        """For each visited ``_cell``, how many ``_blocks`` and ``_lanes`` it is split into."""
-
-        def parts(of: Column) -> Column:
-            return F.ceil(F.count_if(of) / self.block_rows)
-
-        rows = visits.select("_cell", F.lit(True).alias("is_visit"))
-        rows = rows.union(points.select("_cell", F.lit(False)))
-        blocks, lanes = F.greatest(parts(~F.col("is_visit")), F.lit(1)), parts(F.col("is_visit"))
-        sizes = rows.groupBy("_cell").agg(
-            blocks.cast("int").alias("_blocks"),
-            (lanes if every_block else F.ceil(lanes / blocks)).cast("int").alias("_lanes"),
+        blocks = points.withColumn("_hash", F.xxhash64(*self.point_keys)).mapInArrow(
+            tasks.deal_points, StructType(list(points.schema)).add("_task", "long")
         )
-        return sizes.where("_lanes > 0")
+        neighbour = self._neighbour_type(points)
+        schema = StructType(list(state.select(*keys).schema)).add("_nearest", ArrayType(neighbour))
+        compare = partial(_compare, self.k, self.query_keys, self.point_keys, neighbour.names)
+        pairing = lanes.groupBy("_task").cogroup(blocks.groupBy("_task"))
+        found = pairing.applyInArrow(compare, schema.toNullable())
+
+        others = [name for name in state.columns if name not in schema.names]
+        merged = state.unionByName(found, allowMissingColumns=True).groupBy(*keys)
+        nearest = F.slice(F.sort_array(F.flatten(F.collect_list("_nearest"))), 1, self.k)
+        kept = [F.first(quote(name), ignorenulls=True).alias(name) for name in others]
+        return merged.agg(nearest.alias("_nearest"), *kept), int(visits.sum())
 
 
 @dataclass(frozen=True)
-class _Cells:
-    """The tree, and the points with their ``_cell``."""
+class _Tasks:
+    """One task for each of a cell's ``blocks`` of points with each of its ``lanes`` of queries."""
 
     tree: CellTree
-    points: DataFrame
-
-
-def _grow_tree(points: DataFrame, depth: int) -> CellTree:
-    """Cut every cell at its mean along its widest axis, in one aggregation per level."""
-
-    def summed(keys: list[str], measure: Callable[[np.ndarray], pa.Table]) -> DataFrame:
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                sums = measure(as_matrix(batch[VECTOR])).group_by(keys, use_threads=False)
-                yield from sums.aggregate([(name, "sum") for name in "nxy"]).to_batches()
-
-        schema = [*(f"{key} long" for key in keys), *(f"{name}_sum double" for name in "nxy")]
-        partial_sums = points.select(VECTOR).mapInArrow(add_up, ", ".join(schema))
-        means = [(F.sum(f"{name}_sum") / F.sum("n_sum")).alias(name) for name in "xy"]
-        return partial_sums.groupBy(*keys).agg(*means)
-
-    moments = summed(["row", "column"], _products).toArrow().sort_by("column").sort_by("row")
-    width = math.isqrt(len(moments))
-    centre, products = moments["x"].to_numpy()[:width], moments["y"].to_numpy().reshape(width, -1)
-    tree = CellTree.single_cell(centre, products - np.outer(centre, centre))
-    for _ in range(depth):
-        widest = F.max(F.struct(F.col("y") - F.col("x") ** 2, "axis", "x")).alias("widest")
-        cuts = summed(["cell", "axis"], partial(_positions, tree)).groupBy("cell").agg(widest)
-        chosen = cuts.select("cell", "widest.axis", "widest.x").toArrow()
-        tree = tree.deepened(*map(np.asarray, chosen))
-    return tree
-
+    blocks: np.ndarray
+    lanes: np.ndarray
 
-def _products(vectors: np.ndarray) -> pa.Table:
-    """Per pair of coordinates: the count ``n``, the second's sum ``x`` and the products' ``y``."""
-    row, column = np.indices([vectors.shape[1]] * 2).reshape(2, -1)
-    counts, products = np.full(len(row), float(len(vectors))), (vectors.T @ vectors).ravel()
-    columns = [row, column, counts, vectors.sum(axis=0)[column], products]
-    return pa.table(columns, names=["row", "column", *"nxy"])
-
-
-def _positions(tree: CellTree, vectors: np.ndarray) -> pa.Table:
-    """Per vector and axis: its cell, a count ``n`` of 1, its position ``x`` and square ``y``."""
-    row, axis = np.indices(vectors.shape).reshape(2, -1)
-    cell, position = tree.cell_of(vectors).astype(np.int64)[row], tree.turned(vectors).ravel()
-    columns = [cell, axis, np.ones(len(row)), position, np.square(position)]
-    return pa.table(columns, names=["cell", "axis", *"nxy"])
-
-
-def _route(rows: DataFrame, tree: CellTree, reach: float | None = None) -> DataFrame:
-    """Add each row's own ``_cell``; with ``reach``, each one near enough and the ``_gap`` to it."""
-
-    def to_own_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal_queries(
+        self, wave: _Wave, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Send each query, in its lane, to all blocks of every cell that it visits."""
         for batch in batches:
-            yield batch.append_column("_cell", tree.cell_of(as_matrix(batch[VECTOR])))
-
-    def to_near_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row, cell, gap in _visits(self.tree, wave, batch):
+                for visit, block in copies(self.blocks[cell]):
+                    lane = batch["_hash"].to_numpy()[row[visit]] % self.lanes[cell[visit]]
+                    sent = batch.drop_columns("_hash").take(row[visit])
+                    sent = sent.append_column("_gap", gap[visit])
+                    yield sent.append_column("_task", self._number(cell[visit], block, lane))
+
+    def deal_points(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send each point, in its block, to all lanes of its cell; nowhere if nobody visits."""
+        for batch in filter(len, batches):
+            cell = self.tree.cell_of(as_matrix(batch[VECTOR]))
+            block = batch["_hash"].to_numpy() % self.blocks[cell]
+            for row, lane in copies(self.lanes[cell]):
+                task = self._number(cell[row], block[row], lane)
+                yield batch.drop_columns("_hash").take(row).append_column("_task", task)
+
+    def _number(self, cell: np.ndarray, block: np.ndarray, lane: np.ndarray) -> np.ndarray:
+        return (block * self.lanes[cell] + lane) * len(self.lanes) + cell
+
+
+def _visits(
+    tree: CellTree, wave: _Wave, batch: pa.RecordBatch
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Portions of (query row, cell, distance to its box) for the cells of a wave."""
+    if len(batch) == 0:
+        return
+    vectors = as_matrix(batch[VECTOR])
+    if wave == _OWN_CELL:
+        cell = tree.cell_of(vectors)
+        row = np.flatnonzero(tree.counts[cell])
+        yield row, cell[row], np.zeros(len(row))
+        return
+    reach = np.minimum(batch["_radius"].to_numpy(), batch["_limit"].to_numpy())
+    for row, cell, gap, nearer in tree.other_cells(vectors, reach):
+        taken = (wave[0] <= nearer) & (nearer < wave[1])
+        yield row[taken], cell[taken], gap[taken]
+
+
+def _visits_per_cell(visitors: DataFrame, tree: CellTree, wave: _Wave) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        visits = np.zeros(len(tree.counts), np.int64)
         for batch in batches:
-            radii = batch["_radius"].to_numpy().copy()
-            radii[np.isfinite(radii)] *= reach
-            for row, cell, gap in tree.cells_within(as_matrix(batch[VECTOR]), radii):
-                yield batch.take(row).append_column("_cell", cell).append_column("_gap", gap)
-
-    schema = StructType(list(rows.schema)).add("_cell", "integer")
-    if reach is None:
-        return rows.mapInArrow(to_own_cell, schema)
-    return rows.mapInArrow(to_near_cells, schema.add("_gap", "double"))
-
-
-def _nearest_rows(
-    k: int, point_keys: Sequence[str], queries: pa.Table, points: pa.Table
+            for _, cell, _ in _visits(tree, wave, batch):
+                np.add.at(visits, cell, 1)
+        yield pa.record_batch({"cell": np.flatnonzero(visits), "visits": visits[visits > 0]})
+
+    reaching = visitors.select(VECTOR, "_radius", "_limit")
+    per_task = reaching.mapInArrow(count, "cell long, visits long")
+    cells, counts = map(np.asarray, per_task.groupBy("cell").sum("visits").toArrow())
+    return np.bincount(cells, counts, len(tree.counts)).astype(np.int64)
+
+
+def _compare(
+    k: int,
+    query_keys: Sequence[str],
+    point_keys: Sequence[str],
+    fields: Sequence[str],
+    lane: pa.Table,
+    block: pa.Table,
 ) -> pa.Table:
-    points = points.sort_by([(key, "ascending") for key in point_keys])
-    radii = queries["_radius"].to_numpy() if "_radius" in queries.column_names else None
-    query, point, distance, place = closest_pairs(
-        as_matrix(queries[VECTOR]), as_matrix(points[VECTOR]), k, radii
-    )
-    left, right = queries.drop_columns(VECTOR), points.drop_columns(VECTOR)
-    return pa.table(
-        [*left.take(query).columns, *right.take(point).columns, distance, place],
-        names=[*left.column_names, *right.column_names, "distance", "place"],
-    )
-
-
-def _add_radius(k: int, queries: pa.Table, points: pa.Table) -> pa.Table:
-    vectors = as_matrix(queries[VECTOR]), as_matrix(points[VECTOR])
-    query, _, distance, place = closest_pairs(*vectors, k)
-    radius = np.full(queries.num_rows, np.inf)
-    radius[query[place == k]] = distance[place == k]
-    return queries.append_column("_radius", pa.array(radius))
-
-
-def _one(count: str, keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(F.lit(count), *keys), count).cast("int")
-
-
-def _each(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-
-def _pair_schema(queries: DataFrame, points: DataFrame) -> StructType:
-    carried = StructType([*queries.drop(VECTOR).schema, *points.drop(VECTOR).schema])
-    return carried.add("distance", "double").add("place", "integer").toNullable()
+    """The keys of each query that has near points in the block, and those as ``_nearest``."""
+    block = block.sort_by([(key, "ascending") for key in point_keys])
+    queries, points = as_matrix(lane[VECTOR]), as_matrix(block[VECTOR])
+    radii, found = lane["_radius"].to_numpy(), []
+    for own, seen in _masked(lane, block):
+        query, point, distance, _ = closest_pairs(queries[own], points[seen], k, radii[own])
+        found.append((own[query], seen[point], distance))
+    query, point, distance = map(np.concatenate, zip(*found))
+
+    pairs = block.drop_columns(VECTOR).take(point).append_column("distance", [distance])
+    pairs = pairs.append_column("_gap", lane["_gap"].take(query))
+    listed = pa.StructArray.from_arrays([pairs[name].combine_chunks() for name in fields], fields)
+    firsts = np.flatnonzero(np.diff(query, prepend=-1))
+    nearest = pa.ListArray.from_arrays(np.append(firsts, len(query)), listed)
+    return lane.select(query_keys).take(query[firsts]).append_column("_nearest", nearest)
+
+
+def _masked(lane: pa.Table, block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of the queries that share a mask, with those of the points that they may see."""
+    if MASK not in block.column_names:
+        yield np.arange(lane.num_rows), np.arange(block.num_rows)
+        return
+    of_queries, of_points = lane[MASK].to_numpy(), block[MASK].to_numpy()
+    for mask in np.unique(of_queries):
+        yield np.flatnonzero(of_queries == mask), np.flatnonzero(of_points != mask)
+
+
+def _grow_tree(points: DataFrame, block_rows: int) -> CellTree | None:
+    """Measure the cells and cut them, in one aggregation per level; None without any point."""
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            # A leading 1 puts the count and the sums into the first row.
+            padded = np.pad(as_matrix(batch[VECTOR]), [(0, 0), (1, 0)], constant_values=1)
+            sums = (padded.T @ padded).ravel()
+            yield pa.record_batch({"entry": np.arange(len(sums)), "total": sums})
+
+    def extents(tree: CellTree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield pa.record_batch(tree.measure_children(as_matrix(batch[VECTOR])))
+
+    vectors = points.select(VECTOR)
+    summed = vectors.mapInArrow(products, "entry long, total double").groupBy("entry").sum("total")
+    moments = summed.toArrow().sort_by("entry")[1].to_numpy()
+    if len(moments) == 0:
+        return None
+    moments = moments.reshape(math.isqrt(len(moments)), -1)
+    count, centre = round(moments[0, 0]), moments[0, 1:] / moments[0, 0]
+    tree = CellTree.single_cell(count, centre, moments[1:, 1:] / count - np.outer(centre, centre))
+
+    wanted = max(math.ceil(math.log2(2 * count / block_rows)), _LEAST_DEPTH)
+    pooled = {"count": F.sum, "total": F.sum, "squares": F.sum, "low": F.min, "high": F.max}
+    schema = ", ".join(["cell long", "axis long", *(f"{name} double" for name in pooled)])
+    while tree.depth < wanted and 2 * tree.n_bytes <= MAX_TREE_BYTES:
+        per_batch = vectors.mapInArrow(partial(extents, tree), schema).groupBy("cell", "axis")
+        measured = per_batch.agg(*(pool(name).alias(name) for name, pool in pooled.items()))
+        tree = tree.deepened(**dict(zip(measured.columns, map(np.asarray, measured.toArrow()))))
+    return tree

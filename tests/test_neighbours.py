@@ -6,8 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from regiocast.operators.geometry import CellTree, closest_pairs
-from regiocast.operators.neighbours import NeighbourSearch
+from regiocast.operators.geometry import CellTree, closest_pairs, copies
+from regiocast.operators.neighbours import MASK, NeighbourSearch
 from regiocast.runtime import small_table
 from tests.brute_force import nearest
 from tests.support import assert_same_rows, final_plan
@@ -16,12 +16,17 @@ coordinates = st.sampled_from([0.0, 0.1, 1.0, -3.0, 1e-7, 1e6, 1e6 + 1e-3])
 clouds = arrays(float, st.tuples(st.integers(1, 40), st.just(3)), elements=coordinates)
 
 
-def join(spark, queries, points, k, **options):
-    def table(vectors, key):
-        return small_table(spark, enumerate(vectors.tolist()), f"{key} int, vector array<double>")
+def table(spark, vectors, key):
+    return small_table(spark, enumerate(vectors.tolist()), f"{key} int, vector array<double>")
+
 
+def run(spark, queries, points, k, **options):
     search = NeighbourSearch(k, ["point"], ["query"], **options)
-    return search.join(table(queries, "query"), table(points, "point"))
+    return search.run(table(spark, queries, "query"), table(spark, points, "point"))
+
+
+def join(spark, queries, points, k, **options):
+    return run(spark, queries, points, k, **options).pairs
 
 
 def all_pairs(queries, points, k):
@@ -38,14 +43,14 @@ def test_a_block_gives_the_nearest_points_and_breaks_ties_by_order(queries, poin
 @settings(deadline=None, database=None)
 @given(clouds, clouds, st.integers(0, 5))
 def test_the_cells_within_the_radius_hold_every_neighbour(queries, points, depth):
-    tree = CellTree.single_cell(points.mean(axis=0), points.T @ points)
-    for level in range(depth):
-        cells, firsts = np.unique(tree.cell_of(points), return_index=True)
-        axes = (cells + level) % 3
-        tree = tree.deepened(cells, axes, tree.turned(points)[firsts, axes])
+    tree = CellTree.single_cell(len(points), points.mean(axis=0), points.T @ points)
+    for _ in range(depth):
+        tree = tree.deepened(**tree.measure_children(points))
     order, distances = nearest(queries, points, 3)
-    portions = tree.cells_within(queries, distances[:, -1])
-    visited = {pair for rows, cells, _ in portions for pair in zip(rows, cells)}
+    portions = tree.other_cells(queries, distances[:, -1])
+    others = [pair for rows, cells, *_ in portions for pair in zip(rows, cells)]
+    visited = {*enumerate(tree.cell_of(queries)), *others}
+    assert len(visited) == len(queries) + len(others)
     homes = tree.cell_of(points)
     assert {(q, homes[order[q, n]]) for q, n in np.ndindex(order.shape)} <= visited
 
@@ -61,6 +66,47 @@ def test_exact_with_a_hot_spot_ties_and_outliers(spark, block_rows):
     assert "NestedLoop" not in final_plan(found) and "Cartesian" not in final_plan(found)
 
 
+def test_copies_come_in_bounded_portions():
+    counts = np.array([0, 300_000, 2, 0, 300_000, 1])
+    portions = list(copies(counts))
+    rows, numbers = map(np.concatenate, zip(*portions))
+    assert len(portions) == 3 and np.array_equal(rows, np.arange(6).repeat(counts))
+    assert np.array_equal(numbers, np.concatenate([np.arange(count) for count in counts]))
+
+
+def test_masked_queries_share_one_index_also_where_points_coincide(spark):
+    points = np.random.default_rng(1).integers(0, 9, (600, 3)) / 4
+    points[:200] = 1.0
+    masks, queries = np.arange(600) // 100 % 3, points[::7]
+    own = table(spark, queries, "query").selectExpr("*", f"explode(array(0, 1, 2)) AS {MASK}")
+    others = table(spark, points, "point").selectExpr("*", f"int(point DIV 100 % 3) AS {MASK}")
+    found = NeighbourSearch(4, ["point"], ["query", MASK], block_rows=32).join(own, others)
+    expected = [
+        (query, mask, np.flatnonzero(masks != mask)[point], distance, place)
+        for mask in range(3)
+        for query, point, distance, place in all_pairs(queries, points[masks != mask], 4)
+    ]
+    assert_same_rows(found, expected)
+
+
+def test_the_share_of_cells_that_a_query_visits_falls_as_the_points_grow(spark):
+    random, shares = np.random.default_rng(2), []
+    for count in (1000, 16_000):
+        points, queries = random.normal(size=(count, 5)), random.normal(size=(200, 5))
+        found = run(spark, queries, points, 5, block_rows=128)
+        assert_same_rows(found.pairs, all_pairs(queries, points, 5))
+        shares.append(sum(found.visits) / len(queries) / found.cells)
+    assert len(found.visits) == 3 and shares[1] < shares[0] / 5
+
+
+def test_a_tree_that_may_not_grow_gives_the_same_neighbours(spark, monkeypatch):
+    monkeypatch.setattr("regiocast.operators.neighbours.MAX_TREE_BYTES", 300)
+    points, queries = np.split(np.random.default_rng(3).normal(size=(330, 2)), [300])
+    found = run(spark, queries, points, 3, block_rows=16)
+    assert found.cells == 2
+    assert_same_rows(found.pairs, all_pairs(queries, points, 3))
+
+
 def test_fewer_points_than_wanted(spark):
     points, queries = np.arange(10.0).reshape(5, 2), np.array([[0.0, 0.5], [9.0, 9.0]])
     options = {"block_rows": 2, "recall": 0.5}
