@@ -98,8 +98,12 @@ def unite(tables: Sequence[DataFrame]) -> DataFrame:
     return pick(united, sorted(types))
 
 
+def repeated_names(names: Iterable[str]) -> list[str]:
+    """The names that occur more than once, in order."""
+    return sorted(name for name, uses in Counter(names).items() if uses > 1)
+
+
 def _with_names(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    clashes = sorted(name for name, uses in Counter(names).items() if uses > 1)
-    if clashes:
+    if clashes := repeated_names(names):
         raise ValueError(f"Several columns would be named: {', '.join(clashes)}")
     return table.toDF(*names)

@@ -16,7 +16,7 @@ from regiocast.operators.filters import newest_per_key, subtable
 from regiocast.panel import Panel
 from regiocast.sources.incremental import KeyedTable
 from regiocast.sources.store import RunStore, store_or_new
-from regiocast.sources.tables import read_table
+from regiocast.sources.tables import Sources, read_table
 from regiocast.vocabulary import (
     ASSEMBLED,
     CARE_LABEL,
@@ -75,7 +75,7 @@ def panel_of(grain: str) -> Panel:
 
 
 def published_care_use(
-    spark: SparkSession, data_dir: str, level: str, care_type: str, grain: str = WHOLE_YEAR
+    spark: SparkSession, data_dir: Sources, level: str, care_type: str, grain: str = WHOLE_YEAR
 ) -> DataFrame:
     """The use of one type of care per region of one level and period, as last published."""
     care_use = read_table(spark, data_dir, "care_use")

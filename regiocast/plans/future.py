@@ -22,7 +22,7 @@ from regiocast.plans.history import save_history
 from regiocast.plans.preparation import Recipe
 from regiocast.runtime import concurrently
 from regiocast.sources.store import RunStore, Snapshot, store_or_new
-from regiocast.sources.tables import read_table
+from regiocast.sources.tables import DataFolder, Sources, read_table
 from regiocast.vocabulary import (
     ASSEMBLED,
     CARE_TARGETS,
@@ -79,7 +79,9 @@ class Extension:
     keep_overlap: bool = False
 
 
-def assemble_forecast_inputs(spark: SparkSession, data_dir: str, years: Sequence[int]) -> DataFrame:
+def assemble_forecast_inputs(
+    spark: SparkSession, data_dir: Sources, years: Sequence[int]
+) -> DataFrame:
     """One row per municipality and year of its household forecast, in units, up to the horizon.
 
     A municipality without a forecast keeps one row, whose year and measures are null.
@@ -109,10 +111,11 @@ def assemble_forecast_inputs(spark: SparkSession, data_dir: str, years: Sequence
     )
 
 
-def save_forecast_inputs(store: RunStore, data_dir: str, years: Sequence[int]) -> Snapshot:
+def save_forecast_inputs(store: RunStore, data_dir: Sources, years: Sequence[int]) -> Snapshot:
     """Assemble the forecast inputs for ``years`` and keep them as a snapshot."""
     inputs = assemble_forecast_inputs(store.spark, data_dir, years)
-    return store.save(stages.FORECAST_INPUTS, inputs, {"data_dir": data_dir, "years": list(years)})
+    settings = DataFolder.of(data_dir).settings | {"years": list(years)}
+    return store.save(stages.FORECAST_INPUTS, inputs, settings)
 
 
 def save_extension(

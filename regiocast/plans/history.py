@@ -23,7 +23,7 @@ from regiocast.plans.care import municipal_care_use, panel_of, published_care_us
 from regiocast.plans.households import HOUSEHOLD_MEASURES, municipal_households
 from regiocast.runtime import concurrently
 from regiocast.sources.store import RunStore, Snapshot, store_or_new
-from regiocast.sources.tables import read_level, read_table, unlisted_measures
+from regiocast.sources.tables import DataFolder, Sources, read_level, read_table, unlisted_measures
 from regiocast.vocabulary import (
     ASSEMBLED,
     CARE_LABEL,
@@ -59,7 +59,7 @@ LEVY_CELLS = tuple(
 )
 
 
-def municipal_population(spark: SparkSession, data_dir: str) -> DataFrame:
+def municipal_population(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Population figures per municipality name and year, without national and regional totals."""
     population = read_table(spark, data_dir, "population", unlisted=True)
     single = population.where(is_single_region(F.col("popregios"), total_marks=["("]))
@@ -73,7 +73,7 @@ def municipal_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.where(F.isnotnull(YEAR)).dropDuplicates(list(NAME_YEAR))
 
 
-def municipal_levies(spark: SparkSession, data_dir: str) -> DataFrame:
+def municipal_levies(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """One wide row per region name and year, with each local levy in both of its units."""
     levies = read_table(spark, data_dir, "levies").withColumns(
         {
@@ -96,7 +96,7 @@ _SOURCES_BY_NAME = {
 
 def assemble_history(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Sources,
     columns: Collection[str] | None = None,
     care_type: str = HOUSEHOLD_HELP,
     level: str = MUNICIPALITY,
@@ -109,6 +109,7 @@ def assemble_history(
     population is kept, listed or not. With ``columns``, the panel has only those besides keys and
     targets, and households or levies that add none of them are not read.
     """
+    data_dir = DataFolder.of(data_dir)
     sources = [
         partial(published_care_use, spark, data_dir, level, care_type, grain),
         partial(read_level, spark, data_dir, level),
@@ -127,11 +128,11 @@ def assemble_history(
     return pick(history, [*keys, *others])
 
 
-def save_history(store: RunStore, data_dir: str, **scope: str) -> Snapshot:
+def save_history(store: RunStore, data_dir: Sources, **scope: str) -> Snapshot:
     """Assemble the whole history of a ``care_type``, ``level`` and ``grain``, and save it."""
     scope = {"care_type": HOUSEHOLD_HELP, "level": MUNICIPALITY, "grain": WHOLE_YEAR} | scope
     history = assemble_history(store.spark, data_dir, **scope)
-    return store.save(stages.HISTORY, history, {"data_dir": data_dir, **scope})
+    return store.save(stages.HISTORY, history, DataFolder.of(data_dir).settings | scope)
 
 
 def build_history(spark: SparkSession, data_dir: str, store: RunStore | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from regiocast.operators.columns import rewrite
 from regiocast.operators.filters import without_values
 from regiocast.operators.joins import attach
 from regiocast.operators.reshape import PivotCell, pivot_sum, sum_by
-from regiocast.sources.tables import read_table
+from regiocast.sources.tables import Sources, read_table
 from regiocast.vocabulary import (
     MUNICIPALITY_NAME,
     NAME_YEAR,
@@ -72,7 +72,7 @@ def postcode_links(key_figures: DataFrame) -> DataFrame:
     )
 
 
-def postcode_household_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def postcode_household_pivot(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """One wide row per postcode and year, with a column for each household position and sex."""
     figures = postcode_figures(read_table(spark, data_dir, "households"))
     figures = figures.withColumn("label", without_marks("label", ",()"))
@@ -80,7 +80,7 @@ def postcode_household_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def municipal_households(
-    spark: SparkSession, data_dir: str, *, per_neighbourhood: bool = False
+    spark: SparkSession, data_dir: Sources, *, per_neighbourhood: bool = False
 ) -> DataFrame:
     """Household figures per municipality name and year.
 
@@ -95,7 +95,7 @@ def municipal_households(
     return sum_by(linked, NAME_YEAR, HOUSEHOLD_MEASURES)
 
 
-def crosswalk_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+def crosswalk_fanout(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Show how far counting a postcode once per neighbourhood would inflate each municipality."""
     links = postcode_links(read_table(spark, data_dir, "key_figures"))
     persons = postcode_household_pivot(spark, data_dir).select(*POSTCODE_YEAR, ALL_PERSONS)

@@ -103,10 +103,12 @@ def read_csv(
     schema: StructType | str,
     separator: str = ",",
     line_end: str | None = "\n",
+    broken_as: str | None = None,
 ) -> DataFrame:
     """Read CSV files with a header, failing on a header or row that does not fit ``schema``.
 
-    With ``line_end`` None it is detected per file, and line breaks inside cells become LF.
+    With ``line_end`` None it is detected per file, and line breaks inside cells become LF. If
+    ``broken_as`` names a text column of the schema, a row that does not fit goes there instead.
     """
     # Spark reads a bare empty cell as the null text. That text must not occur in the data, and
     # must not be empty, or quoted empty cells would turn into nulls as well.
@@ -118,7 +120,8 @@ def read_csv(
         nullValue=uuid.uuid4().hex,
         multiLine=True,
         enforceSchema=False,
-        mode="FAILFAST",
+        mode="PERMISSIVE" if broken_as else "FAILFAST",
+        columnNameOfCorruptRecord=broken_as,
         **_EXACT_TEXT,
     )
 

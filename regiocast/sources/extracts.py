@@ -1,46 +1,170 @@
-"""Tables that are published as one extract per period, with columns that drift between them."""
+"""Tables that are landed as extracts, often one per period, with columns that drift between them.
+
+An extract is a file, or a folder of files, and its ending tells its format: ``.parquet``, ``.csv``
+with a header and semicolons, commas or tabs, or ``.json`` and ``.jsonl`` with a record on each
+line, or a page of them under ``value``. Text may be gzipped. It is parsed into the shared folder
+and checked in that same pass, so later steps get the pruning and pushdown of Parquet.
+"""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping
+import csv
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from regiocast.functions.sql import quote
+from regiocast.functions.text import normalize_name
+from regiocast.operators.columns import nan_to_null, repeated_names, rewrite, unite
+from regiocast.runtime import concurrently, scratch_folder
+from regiocast.sources.delimited import read_csv
+
+_SEPARATORS = ";,\t"
+_BROKEN = "_broken_record"
+# Spark's error conditions that blame the files, rather than the cluster.
+_FILE_FAULTS = {
+    "PATH_NOT_FOUND": "it does not exist",
+    "UNABLE_TO_INFER_SCHEMA": "it has no records",
+    "FAILED_READ_FILE": "a file is damaged, or has another header than the rest",
+    "CANNOT_MERGE_SCHEMAS": "its files disagree on a type",
+    "COLUMN_ALREADY_EXISTS": "two fields have the same name",
+}
+
+
+class Extract(NamedTuple):
+    """Where an extract lies, and the period that all its rows are of, if there is one."""
+
+    path: str
+    period: int | None = None
 
-from regiocast.operators.columns import nan_to_null, normalize_names, unite
 
-logger = logging.getLogger(__name__)
+class UnreadableExtract(ValueError):
+    """An ``extract`` that cannot be taken as a whole, for a ``reason``."""
+
+    def __init__(self, extract: Extract, reason: str) -> None:
+        super().__init__(f"The extract {extract.path} is unreadable: {reason}")
+        self.extract, self.reason = extract, reason
 
 
 def read_extracts(
-    reader: DataFrameReader,
-    paths: Mapping[int, str],
+    spark: SparkSession,
+    extracts: Sequence[Extract],
     period: str,
     renames: Mapping[str, str] | None = None,
-    *,
-    skip_unreadable: bool = False,
+    types: Mapping[str, str] | None = None,
+    on_unreadable: Callable[[UnreadableExtract], None] | None = None,
 ) -> DataFrame:
-    """Read the extract of each period, normalise its column names, tag it and unite them all.
+    """Read each extract, normalise its column names, tag it with its period and unite them all.
 
     Args:
-        reader: reads one extract, such as ``spark.read.format("json")``.
-        paths: each period's extract.
         period: the column that receives the period. A filter on it skips the other extracts.
         renames: new names for raw columns that were renamed or differ only in their number.
-        skip_unreadable: log an extract that is absent or has no schema, instead of failing.
+        types: the known columns. In text, a value that does not fit its type makes the extract
+            unreadable; blanks and ``.`` are missing, and a comma may be the decimal mark. Any
+            other column is a measure if all its values are numbers.
+        on_unreadable: is told of each unreadable extract, which is then left out whole. Without
+            it the first one is an error.
     """
-    extracts = []
-    for value, path in paths.items():
+
+    def read(extract: Extract) -> DataFrame | UnreadableExtract:
         try:
-            extract = reader.load(path)
-        except AnalysisException as error:
-            if not skip_unreadable:
-                raise
-            logger.warning("Skipped the extract of %s at %s: %s", value, path, error.getCondition())
-            continue
-        extracts.append(normalize_names(extract, renames or {}).withColumn(period, F.lit(value)))
-    if not extracts:
-        raise FileNotFoundError(f"None of the extracts could be read: {list(paths.values())}")
-    return nan_to_null(unite(extracts))
+            table = _read_extract(spark, extract, renames or {}, types or {})
+        except UnreadableExtract as unreadable:
+            return unreadable
+        except (PySparkException, Py4JJavaError) as error:
+            for condition, reason in _FILE_FAULTS.items():
+                if f"[{condition}" in str(error):
+                    return UnreadableExtract(extract, reason)
+            raise
+        if extract.period is not None:
+            return table.withColumn(period, F.lit(extract.period))
+        if period in (types or ()) and period not in table.columns:
+            return UnreadableExtract(extract, f"neither its name nor a field gives {period}")
+        return table
+
+    tables = []
+    for outcome in concurrently(spark, [partial(read, extract) for extract in extracts]):
+        if isinstance(outcome, DataFrame):
+            tables.append(outcome)
+        elif on_unreadable:
+            on_unreadable(outcome)
+        else:
+            raise outcome
+    if not tables:
+        raise FileNotFoundError(f"No extract could be read of {[own.path for own in extracts]}")
+    return nan_to_null(unite(tables))
+
+
+def _read_extract(
+    spark: SparkSession, extract: Extract, renames: Mapping[str, str], types: Mapping[str, str]
+) -> DataFrame:
+    ending = extract.path.lower().removesuffix(".gz").rpartition(".")[2]
+    if ending not in _READERS:
+        raise UnreadableExtract(extract, f"its name ends in none of {', '.join(_READERS)}")
+    raw = _READERS[ending](spark, extract)
+    # Normalising drops underscores, which some known names have.
+    known = {normalize_name(name, {}): name for name in (*types, _BROKEN)}
+    names = [known.get(name := normalize_name(own, renames), name) for own in raw.columns]
+    if clashes := repeated_names(names):
+        raise UnreadableExtract(extract, f"several fields would be named {', '.join(clashes)}")
+    return raw.toDF(*names) if ending == "parquet" else _typed(raw.toDF(*names), extract, types)
+
+
+def _parquet(spark: SparkSession, extract: Extract) -> DataFrame:
+    # Merging reads the footer of every file, which a cut-off one lacks.
+    return spark.read.parquet(extract.path, mergeSchema=True)
+
+
+def _delimited(spark: SparkSession, extract: Extract) -> DataFrame:
+    first_line = spark.read.text(extract.path).where("_metadata.file_block_start = 0").first()
+    if not (header := first_line and first_line.value.lstrip("\N{BYTE ORDER MARK}")):
+        raise UnreadableExtract(extract, "it has no header")
+    separator = max(_SEPARATORS, key=header.count)
+    names = [*next(csv.reader([header], delimiter=separator)), _BROKEN]
+    schema = StructType([StructField(name, StringType()) for name in names])
+    return read_csv(spark, extract.path, schema, separator, line_end=None, broken_as=_BROKEN)
+
+
+def _json_lines(spark: SparkSession, extract: Extract) -> DataFrame:
+    raw = spark.read.json(extract.path, primitivesAsString=True, columnNameOfCorruptRecord=_BROKEN)
+    if _BROKEN in raw.columns:
+        raise UnreadableExtract(extract, "a record is not complete JSON")
+    if not raw.columns:
+        raise UnreadableExtract(extract, "it has no records")
+    is_paged = dict(raw.dtypes).get("value", "").startswith("array<struct")
+    records = raw.select(F.inline("value")) if is_paged else raw
+    return records.withColumn(_BROKEN, F.lit(None))
+
+
+_READERS = {"parquet": _parquet, "csv": _delimited, "json": _json_lines, "jsonl": _json_lines}
+
+
+def _typed(texts: DataFrame, extract: Extract, types: Mapping[str, str]) -> DataFrame:
+    """Store columns of text with their types, and count what does not fit while writing."""
+    spark, names = texts.sparkSession, texts.drop(_BROKEN).columns
+    values, faults = {}, {_BROKEN: f"{_BROKEN} IS NOT NULL"}
+    for name in names:
+        text, kind = f"string({quote(name)})", types.get(name, "double")
+        decimal = f"replace({text}, ',', '.')" if kind == "double" else text
+        values[name] = f"try_cast({decimal} AS {kind})"
+        faults[name] = f"{values[name]} IS NULL AND trim({text}) NOT IN ('', '.')"
+
+    found, folder = Observation(), scratch_folder(spark, "extract")
+    counts = [F.expr(f"sum(int({fault})) AS {quote(name)}") for name, fault in faults.items()]
+    declared = {name: value for name, value in values.items() if name in types}
+    typed = rewrite(texts.observe(found, *counts), declared).drop(_BROKEN)
+    typed.write.parquet(folder.path, mode="append")
+
+    misfits = [f"{name} is not {types[name]}" for name in declared if found.get[name]]
+    if found.get[_BROKEN] or misfits:
+        folder.discard()
+        ragged = f"{found.get[_BROKEN]} of its records do not fit the header"
+        raise UnreadableExtract(extract, ragged if found.get[_BROKEN] else "; ".join(misfits))
+    measures = {name: values[name] for name in names if name not in types and not found.get[name]}
+    return rewrite(spark.read.schema(typed.schema).parquet(folder.path), measures)

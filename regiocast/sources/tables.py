@@ -1,14 +1,19 @@
 """The source tables and their schemas.
 
-A table is ``<name>.parquet`` in the data folder, or else a folder ``<name>`` with one extract per
-year, ``<year>.parquet``, under the published column names. There, ``renames.json`` can map raw
-names that normalising alone would get wrong.
+A table is ``<name>.parquet`` in the data folder, or else raw extracts under the published column
+names: one such as ``<name>.csv``, or a folder ``<name>`` of them in any mix of formats. One that is
+named like ``2019.json`` holds that year. In the folder, ``renames.json`` can map raw names that
+normalising alone would get wrong.
 """
 
 from __future__ import annotations
 
 import json
+import logging
+import threading
 from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
@@ -18,7 +23,7 @@ from regiocast.functions.regions import is_level
 from regiocast.functions.sql import quote, quote_all
 from regiocast.functions.text import strip
 from regiocast.operators.columns import columns_of_type, require_columns
-from regiocast.sources.extracts import read_extracts
+from regiocast.sources.extracts import Extract, UnreadableExtract, read_extracts
 from regiocast.sources.files import Location
 
 SCHEMAS: dict[str, dict[str, str]] = {
@@ -97,6 +102,76 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
+SKIPPED_SCHEMA = "source string, jaar int, path string, reason string"
+
+_RENAMES = "renames.json"
+
+logger = logging.getLogger(__name__)
+
+
+class SkippedExtract(NamedTuple):
+    """An extract of a source table that was left out, with its year if it has one."""
+
+    source: str
+    year: int | None
+    path: str
+    reason: str
+
+
+class DataFolder:
+    """The source tables in a folder, each opened and checked once however often it is read.
+
+    An unreadable extract is an error that names it. With ``skip_unreadable`` it is left out whole
+    instead, with a warning, and listed in ``skipped``.
+    """
+
+    def __init__(self, path: str, skip_unreadable: bool = False) -> None:
+        self.path, self.skip_unreadable = path, skip_unreadable
+        self.skipped: list[SkippedExtract] = []
+        self._opened: dict[str, DataFrame] = {}
+        self._opening = {name: threading.Lock() for name in SCHEMAS}
+
+    @classmethod
+    def of(cls, data_dir: Sources) -> DataFolder:
+        return data_dir if isinstance(data_dir, cls) else cls(data_dir)
+
+    @property
+    def settings(self) -> dict[str, object]:
+        """What the run log says of a result that was made from the tables opened so far."""
+        skipped = [extract._asdict() for extract in self.skipped]
+        return {"data_dir": self.path, "skip_unreadable": self.skip_unreadable, "skipped": skipped}
+
+    def open(self, spark: SparkSession, name: str) -> DataFrame:
+        """A source table with all the columns that it is stored with."""
+        with self._opening[name]:
+            if name not in self._opened:
+                self._opened[name] = self._read(spark, name)
+            return self._opened[name]
+
+    def _read(self, spark: SparkSession, name: str) -> DataFrame:
+        root, united = Location(spark, self.path), Location(spark, table_path(self.path, name))
+        if united.exists():
+            return spark.read.parquet(united.path)
+        entries = [own for own in root.children() if own.name.startswith(f"{name}.")]
+        entries += [own for own in (root / name).children() if own.name != _RENAMES]
+        if not entries:
+            return spark.read.parquet(united.path)
+        stems = [(entry.path, entry.name.partition(".")[0]) for entry in entries]
+        extracts = [Extract(path, int(stem) if stem.isdigit() else None) for path, stem in stems]
+        listed = root / name / _RENAMES
+        renames = json.loads(listed.read_text()) if listed.exists() else {}
+        skip = partial(self._skip, name) if self.skip_unreadable else None
+        return read_extracts(spark, extracts, vocabulary.YEAR, renames, SCHEMAS[name], skip)
+
+    def _skip(self, name: str, unreadable: UnreadableExtract) -> None:
+        logger.warning("%s; going on without it", unreadable)
+        path, year = unreadable.extract
+        self.skipped.append(SkippedExtract(name, year, path, unreadable.reason))
+
+
+# Source tables are given by the path of their folder, or by that folder with its settings.
+Sources = str | DataFolder
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a source table lies: a Parquet file, or a folder of them."""
@@ -110,7 +185,7 @@ def table_schema(name: str) -> str:
 
 def read_table(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Sources,
     name: str,
     columns: Sequence[str] | None = None,
     *,
@@ -123,7 +198,7 @@ def read_table(
     ``keep_nan`` is for exact copies, and for steps that treat NaN as missing themselves.
     ``unlisted`` adds every numeric column that the schema does not declare, as a measure.
     """
-    types, stored = SCHEMAS[name], _stored_table(spark, data_dir, name)
+    types, stored = SCHEMAS[name], DataFolder.of(data_dir).open(spark, name)
     if unlisted:
         types = types | dict.fromkeys(unlisted_measures(stored, name), "double")
     require_columns(stored, columns or types, f"Source table {name}")
@@ -150,7 +225,7 @@ def read_panel(
     return read_table(spark, data_dir, "key_figures", wanted, keep_nan=keep_nan)
 
 
-def read_level(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
+def read_level(spark: SparkSession, data_dir: Sources, level: str) -> DataFrame:
     """The key figures of one region level, with stripped code and name and without the targets."""
     code = strip(vocabulary.PUBLISHED_CODE)
     regions = read_table(spark, data_dir, "key_figures", unlisted=True).where(is_level(code, level))
@@ -162,15 +237,3 @@ def read_level(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
         *vocabulary.KEY_FIGURES,
         *quote_all(unlisted_measures(regions, "key_figures")),
     )
-
-
-def _stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    united, folder = Location(spark, table_path(data_dir, name)), Location(spark, data_dir) / name
-    if united.exists() or not folder.exists():
-        return spark.read.parquet(united.path)
-    stems = {extract.name.removesuffix(".parquet"): extract.path for extract in folder.children()}
-    paths = {int(stem): path for stem, path in stems.items() if stem.isdigit()}
-    renames = json.loads((folder / "renames.json").read_text()) if "renames.json" in stems else {}
-    extracts = read_extracts(spark.read.format("parquet"), paths, vocabulary.YEAR, renames)
-    # Normalising drops underscores, which some declared names have.
-    return extracts.withColumnsRenamed({own.replace("_", ""): own for own in SCHEMAS[name]})

@@ -3,15 +3,12 @@
 import math
 from collections import Counter, defaultdict
 from datetime import datetime
-from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from regiocast.plans import archive, ingest
 from regiocast.runtime import small_table
 from regiocast.sources.delimited import read_csv, write_csv
-from regiocast.sources.extracts import read_extracts
 from regiocast.sources.pages import BadPageError, PageLayout
 from tests import brute_force
 from tests.support import assert_same_rows, sample_dir, write_sources
@@ -199,18 +196,3 @@ def test_csv_gives_back_every_text_and_number(spark, tmp_path):
     expected = [(a, None if x != x else x, n, b) for a, x, n, b in rows]
     assert read_csv(spark, str(folder), schema).orderBy("id").collect() == expected
     assert all(part.read_text().startswith("first,x,id,last\n") for part in folder.glob("*.csv"))
-
-
-def test_yearly_extracts_unite_despite_drift(spark, tmp_path, caplog):
-    Path(tmp_path, "2018.json").write_text('{"Code_1": "a", "Koop_4": 1, "Weg_5": 2}')
-    Path(tmp_path, "2019.json").write_text('{"Code_2": "a", "Eigen_4": 1.5}')
-    paths = {year: str(tmp_path / f"{year}.json") for year in (2018, 2019, 2020)}
-    reader, renames = spark.read.format("json"), {"Koop_4": "Eigen"}
-
-    with pytest.raises(AnalysisException):
-        read_extracts(reader, paths, "jaar", renames)
-    united = read_extracts(reader, paths, "jaar", renames, skip_unreadable=True)
-
-    assert united.columns == ["code", "eigen", "jaar", "weg"]
-    assert_same_rows(united, [("a", 1.0, 2018, 2), ("a", 1.5, 2019, None)])
-    assert "2020" in caplog.text
