@@ -11,8 +11,10 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.ml import Estimator, Transformer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from regiocast.features.scaling import Rescale, Standardizer
 from regiocast.features.stage import Stage
@@ -24,6 +26,7 @@ from regiocast.operators.ordering import number_within
 from regiocast.operators.reshape import melt
 from regiocast.runtime import materialize, small_table
 
+FEATURES = "features"
 MISSING = "Missing"
 MAX_BROADCAST_CATEGORIES = 100_000
 
@@ -67,14 +70,20 @@ class CategoryEncoder(Stage, Estimator):
 
 @dataclass(eq=False)
 class FeatureMatrix(Stage, Transformer):
-    """Adds ``features``: an array of each text column's indicators, then the standardised numbers.
+    """Adds ``features``: a sparse vector of each text column's indicators, then the numbers.
 
-    An unknown category gives all zeros.
+    A row carries one entry per column, however many categories there are. An unknown category
+    sets no indicator, and ``n_unknown`` counts the row's columns that have one.
     """
 
     encoding: CategoryNumbers | None
     scaling: Rescale
 
+    @property
+    def indicators(self) -> list[int]:
+        """The number of categories of each text column."""
+        return list(self._sizes().values())
+
     def feature_names(self, spark: SparkSession) -> DataFrame:
         """The ``feature`` at each position ``feature_no`` of ``features``."""
         *firsts, n_indicators = self._starts()
@@ -88,20 +97,29 @@ class FeatureMatrix(Stage, Transformer):
 
     def _transform(self, table: DataFrame) -> DataFrame:
         require_columns(table, [*self._sizes(), *self.scaling.offsets])
-        rows = table.withColumn("features", F.array().cast("array<double>"))
-        for name, size in self._sizes().items():
-            known = _broadcast_if_few(self._known(name).toDF(name, "_set"), size)
+        *firsts, n_indicators = self._starts()
+        rows, positions = table, [f"_set_{at}" for at in range(len(firsts))]
+        for (name, size), first, position in zip(self._sizes().items(), firsts, positions):
+            known = self._known(name).select("category", F.col("category_no") + first)
+            known = _broadcast_if_few(known.toDF(name, position), size)
             rows = attach(rows.withColumn(name, _category(quote(name))), known, [name])
-            indicators = F.expr(f"transform(sequence(0, {size - 1}), _no -> double(_no <=> _set))")
-            rows = rows.withColumn("features", F.concat("features", indicators)).drop("_set")
-        features = F.concat("features", F.array(*quote_all(self.scaling.offsets)))
-        return self.scaling.transform(rows).withColumn("features", features)
+
+        width = n_indicators + len(self.scaling.offsets)
+        set_ones = F.array_compact(F.array(*positions).cast("array<int>"))
+        indices = F.concat(set_ones, F.lit(list(range(n_indicators, width))))
+        numbers = F.array(*quote_all(self.scaling.offsets))
+        values = F.concat(F.array_repeat(F.lit(1.0), F.size(set_ones)), numbers)
+        added = {
+            FEATURES: _sparse_vector(width, indices, values),
+            "n_unknown": len(positions) - F.size(set_ones),
+        }
+        return self.scaling.transform(rows).withColumns(added).drop(*positions)
 
     def _sizes(self) -> dict[str, int]:
         return self.encoding.sizes if self.encoding else {}
 
     def _starts(self) -> list[int]:
-        return list(accumulate(self._sizes().values(), initial=0))
+        return list(accumulate(self.indicators, initial=0))
 
     def _known(self, name: str) -> DataFrame:
         own = self.encoding.categories.where(F.col("column_name") == name)
@@ -110,7 +128,7 @@ class FeatureMatrix(Stage, Transformer):
 
 @dataclass(eq=False)
 class MatrixBuilder(Stage, Estimator):
-    """Learns a dense model matrix from text and numeric columns; the categories stay a table."""
+    """Learns a sparse model matrix from text and numeric columns; the categories stay a table."""
 
     texts: Sequence[str]
     numbers: Sequence[str]
@@ -124,6 +142,13 @@ def _broadcast_if_few(table: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(table) if n_rows <= MAX_BROADCAST_CATEGORIES else table
 
 
+def _sparse_vector(width: int, indices: Column, values: Column) -> Column:
+    """Spark casts nothing to a vector, but its JSON reader makes one without leaving the JVM."""
+    parts = {"type": F.lit(0), "size": F.lit(width), "indices": indices, "values": values}
+    written = F.to_json(F.array(F.struct(*(part.alias(name) for name, part in parts.items()))))
+    return F.from_json(written, ArrayType(VectorUDT()))[0]
+
+
 def _category(text: str) -> Column:
     return F.coalesce(strip(text), F.lit(MISSING))
 

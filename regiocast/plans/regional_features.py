@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiocast.features.encoding import MatrixBuilder
+from regiocast.features.encoding import FEATURES, MatrixBuilder
 from regiocast.features.scaling import Standardizer
 from regiocast.models.examples import Examples
 from regiocast.models.split import Split
@@ -33,7 +34,7 @@ class RegionalTable:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> RegionalTable:
-        rows = _split_rows(spark, data_dir, RATES)
+        rows = split_rows(spark, data_dir, RATES)
         scaling = Standardizer(RATES).fit(rows.where(~F.col("is_test")))
         standardized = scaling.transform(rows.select(*_SPLIT_ROW, REGIONAL_LABEL, *RATES))
         return cls(standardized, Preparation(RATES, RATES, [scaling]))
@@ -45,7 +46,7 @@ class RegionalTable:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each labelled row its side and validation fold, the same however the data is stored."""
-    return _split_rows(spark, data_dir, []).select(*_SPLIT_ROW)
+    return split_rows(spark, data_dir, []).select(*_SPLIT_ROW)
 
 
 def standardize_features(
@@ -61,12 +62,11 @@ def typed_feature_matrix(
     spark: SparkSession, data_dir: str, store: RunStore | None = None
 ) -> DataFrame:
     """Build one model matrix, in long form, from encoded texts and standardised rates."""
-    rows = _split_rows(spark, data_dir, [*MATRIX_TEXTS, *RATES])
+    rows = split_rows(spark, data_dir, [*MATRIX_TEXTS, *RATES])
     matrix = MatrixBuilder(MATRIX_TEXTS, sorted(RATES)).fit(rows.where(~F.col("is_test")))
     store_or_new(spark, store).save_model("feature_matrix_", matrix)
-    cells = matrix.transform(rows).select(
-        *PUBLISHED.keys, F.posexplode_outer("features").alias("feature_no", "feature_value")
-    )
+    spelled_out = F.posexplode_outer(vector_to_array(FEATURES)).alias("feature_no", "feature_value")
+    cells = matrix.transform(rows).select(*PUBLISHED.keys, spelled_out)
     named = cells.join(matrix.feature_names(spark), "feature_no")
     return named.select(*PUBLISHED.keys, "feature_no", "feature", "feature_value")
 
@@ -91,6 +91,7 @@ def principal_components(
     return small_table(spark, rows, f"{schema}, explained_share double")
 
 
-def _split_rows(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+def split_rows(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Some ``columns`` of the labelled key figures, with each row's side and fold."""
     panel = read_panel(spark, data_dir, [REGIONAL_LABEL, *columns], keep_nan=True)
     return Split().assign(complete_rows(panel, [REGIONAL_LABEL]), PUBLISHED.keys)

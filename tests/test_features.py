@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Binarizer
+from pyspark.ml.linalg import SparseVector
 
 from regiocast.features.encoding import CategoryEncoder, CategoryNumbers, MatrixBuilder
 from regiocast.features.imputation import CentreImputer, FillValues, SeriesFiller
@@ -78,7 +79,8 @@ def test_unknown_categories_set_no_indicator(spark, tmp_path, monkeypatch, max_b
     names = column_values(matrix.feature_names(spark), "feature", "feature_no")
     assert names == ["kind=Missing", "kind=Z", "kind=b", "x"]
     vectors = column_values(matrix.transform(later), "features", "id")
-    assert vectors == [[0, 0, 1, 0], [0, 0, 0, 1], [1, 0, 0, 3]]
+    assert [list(own.toArray()) for own in vectors] == [[0, 0, 1, 0], [0, 0, 0, 1], [1, 0, 0, 3]]
+    assert column_values(matrix.transform(later), "n_unknown", "id") == [0, 1, 0]
     with pytest.raises(TypeError, match="CategoryNumbers"):
         Rescale.load(str(tmp_path / "categories"))
 
@@ -103,4 +105,5 @@ def test_stages_mix_with_mllib_in_a_saved_pipeline(spark, tmp_path):
 def test_a_matrix_takes_any_number_of_categories(spark):
     table = spark.range(12_000).selectExpr("id", "lpad(id, 5, '0') AS kind", "double(id) AS x")
     [row] = MatrixBuilder(["kind"], ["x"]).fit(table).transform(table.where("id = 11000")).collect()
-    assert len(row.features) == 12_002 and row.features.index(1.0) == 11_000
+    assert isinstance(row.features, SparseVector) and len(row.features) == 12_002
+    assert row.features.indices.tolist() == [11_000, 12_001] and row.features[11_000] == 1
