@@ -10,7 +10,9 @@ from functools import partial
 from regiocast.functions.periods import HALF_YEAR, WHOLE_YEAR
 from regiocast.functions.regions import DISTRICT, MUNICIPALITY, NEIGHBOURHOOD
 from regiocast.jobs import JOBS
-from regiocast.models.grids import FULL_GRID, LINEAR_GRID, SEARCH_FOLDS
+from regiocast.models.grids import FULL_GRID, LINEAR_GRID, SEARCH_FOLDS, SHORT_GRID
+from regiocast.models.scoring import MSE, RULES
+from regiocast.models.search import UnfinishedSearch
 from regiocast.models.split import Split
 from regiocast.plans.forecasting import PROCESSES, SOURCES, run
 from regiocast.plans.future import FORECAST_YEARS, Extension
@@ -22,10 +24,10 @@ from regiocast.sources.store import RunStore
 from regiocast.sources.tables import read_table
 from regiocast.streaming import feeds
 from regiocast.streaming.inbox import Inbox
-from regiocast.vocabulary import CARE_LABEL, CARE_TARGETS
+from regiocast.vocabulary import CARE_LABEL
 
 _LEVELS = (MUNICIPALITY, DISTRICT, NEIGHBOURHOOD)
-_GRIDS = {"full": FULL_GRID, "linear": LINEAR_GRID}
+_GRIDS = {"full": FULL_GRID, "short": SHORT_GRID, "linear": LINEAR_GRID}
 # Each feed, with the source table whose files it follows.
 _FEEDS = {
     "care_use": (feeds.follow_care_use, "care_use"),
@@ -39,14 +41,17 @@ _FEEDS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out one command. Cluster settings come from ``spark-submit``."""
     options = _parser().parse_args(arguments)
-    options.command(options)
+    try:
+        options.command(options)
+    except UnfinishedSearch as stop:
+        print(f"{stop}; run it again for the other folds")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("regiocast", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    whole = commands.add_parser("run", help="train a model, forecast with one, or both")
+    whole = commands.add_parser("run", help="assemble the history, train, forecast, or all of it")
     whole.set_defaults(command=_run)
     whole.add_argument("--store", required=True, help="the folder for snapshots, models and logs")
     whole.add_argument("--data", help="the folder with the source tables, for new inputs")
@@ -57,12 +62,15 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--model", default=BEST_MODEL, help="part of a saved model's name")
     whole.add_argument("--level", choices=_LEVELS, default=MUNICIPALITY)
     whole.add_argument("--grain", choices=(WHOLE_YEAR, HALF_YEAR), default=WHOLE_YEAR)
-    whole.add_argument("--label", choices=CARE_TARGETS, default=CARE_LABEL)
+    whole.add_argument("--label", default=CARE_LABEL, help="any measure of the panel")
+    whole.add_argument("--scoring", choices=RULES, default=MSE, help="chooses the best model")
     whole.add_argument("--test-share", type=float, default=0.3, help="the share of rows held out")
     whole.add_argument("--seed", type=int, default=42, help="decides the test rows and the folds")
     whole.add_argument("--folds", type=int, default=SEARCH_FOLDS)
     whole.add_argument("--recipe", choices=FEATURE_SETS, default="default", help="the features")
     whole.add_argument("--grid", choices=_GRIDS, default="full", help="the models to search")
+    whole.add_argument("--only-folds", type=int, nargs="+", help="leave the others to a later run")
+    whole.add_argument("--skip-unreadable", action="store_true", help="go on past bad extracts")
     whole.add_argument("--base-year", type=int, help="whose shares are kept; default: the latest")
     whole.add_argument("--whole-horizon-only", action="store_true", help="project no other region")
     whole.add_argument("--keep-overlap", action="store_true", help="keep forecasts of past years")
@@ -88,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(options: argparse.Namespace) -> None:
+    split = Split.of(options.test_share, options.seed, options.folds)
     result = run(
         RunStore(session_builder().getOrCreate(), options.store),
         options.data,
@@ -96,17 +105,22 @@ def _run(options: argparse.Namespace) -> None:
         years=options.years,
         note=options.note or f"{options.process}_{options.source}",
         save=options.save,
+        skip_unreadable=options.skip_unreadable,
         model_name=options.model,
         level=options.level,
         grain=options.grain,
-        goal=Goal(options.label, Split.of(options.test_share, options.seed, options.folds)),
+        goal=Goal(options.label, split, options.scoring),
         recipe=FEATURE_SETS[options.recipe],
         grid=_GRIDS[options.grid],
+        only_folds=options.only_folds,
         extension=Extension(options.base_year, options.whole_horizon_only, options.keep_overlap),
     )
-    print(f"Model: {result.model.family} {result.model.parameters}")
+    if result.model is not None:
+        print(f"Model: {result.model.family} {result.model.parameters}")
     if result.search is not None:
-        print(f"RMSE: {result.search.best.cv_rmse} validated, {result.search.test_rmse} tested")
+        best, tested, rule = result.search.best, result.search.test_scores, options.scoring
+        print(f"RMSE: {best.cv_rmse} validated, {result.search.test_rmse} tested")
+        print(f"{rule}: {best.cv_score(rule)} validated, {tested.get(rule)} tested")
     if result.forecast is not None:
         result.forecast.show()
 

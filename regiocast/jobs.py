@@ -17,6 +17,7 @@ from regiocast.plans import (
     regional_features,
     regional_models,
     regional_selection,
+    searches,
     series,
     training,
 )
@@ -51,6 +52,8 @@ _ALL = (
     future.extend_panel_to_horizon,
     preparation.prepare_features,
     training.train_models,
+    searches.resume_model_search,
+    searches.train_any_label,
     training.compare_feature_sets,
     training.model_leaderboard,
     training.knn_regression,
@@ -112,6 +115,7 @@ _ALL = (
     regional_models.grid_search_linear,
     regional_models.model_report,
     regional_models.score_saved_model,
+    regional_models.train_with_categories,
     regional_models.fit_boosted_trees,
     regional_models.random_forest_search,
     regional_models.knn_regression_approx,

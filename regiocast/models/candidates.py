@@ -2,43 +2,52 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from abc import ABC, abstractmethod
-from collections import defaultdict
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
-from typing import ClassVar, NamedTuple
+from typing import ClassVar
 
 import numpy as np
-from pyspark.ml import Estimator, Transformer
+import pyarrow as pa
+from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml.param import Params
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regiocast.functions.sql import quote
+from regiocast.functions.sql import quote_all
 from regiocast.models.examples import Examples
 from regiocast.models.knn import NeighbourModel
 from regiocast.models.linear import PREDICTION, LinearModel, lasso_weights, ridge_weights
 from regiocast.models.mllib import (
     CHECKPOINT_INTERVAL,
     BoostedModel,
-    ForestModel,
     VectorModel,
     labelled_vectors,
     training_vectors,
     tree_setting,
 )
-from regiocast.runtime import concurrently, materialize
+from regiocast.models.moments import Moments
+from regiocast.models.scoring import squares_suffice
+from regiocast.models.sparse import SparseLinearModel
+from regiocast.models.trees import DEEPEST_MLLIB_TREE, TreeTable
+from regiocast.models.trials import LEFT_OUT, Errors, Fit, Marks, Trial
+from regiocast.runtime import materialize, scratch_folder
+from regiocast.sources.files import Location
 
 SEED = 42
-DEEPEST_MLLIB_TREE = 30
 
+# A forest's depth is tried out with so many trees, first to this depth and then in these steps.
+# The shallowest depth wins whose held-out squared error is within this share of the least.
+_PILOT_TREES = 8
+_PILOT_DEPTH, _PILOT_STEP = 10, 4
+_DEPTH_TOLERANCE = 0.02
+# An error settles long before the weights do, so an iteration that is only validated stops sooner.
+_VALIDATED_TOLERANCE, _FINAL_TOLERANCE = 1e-9, 1e-13
 
-class Errors(NamedTuple):
-    """Mean squared errors of one fit: on its own rows, and on the fold that it left out."""
-
-    fitted: float
-    held_out: float
+logger = logging.getLogger(__name__)
 
 
 class Candidate(ABC):
@@ -47,6 +56,10 @@ class Candidate(ABC):
     family: ClassVar[str]
     # False for a family that needs only the moments of its examples.
     reads_rows: ClassVar[bool] = True
+    # True for a family that learns from the indicators of text columns too.
+    takes_indicators: ClassVar[bool] = False
+    # True for a family that validates on all folds at once for less than on each alone.
+    shares_folds: ClassVar[bool] = False
 
     @abstractmethod
     def fit(self, examples: Examples) -> Transformer:
@@ -57,89 +70,141 @@ class Candidate(ABC):
         """The settings, for logs and reports."""
         return asdict(self)
 
+    @property
+    def identity(self) -> str:
+        """A text that is the same, in any run, only for candidates that fit alike."""
+        return json.dumps([type(self).__qualname__, self.family, self.parameters], sort_keys=True)
+
     @property
     def strength(self) -> float:
         """The one setting that tells the members of a family apart in a score table."""
         return 0.0
 
+    @property
+    def summary(self) -> tuple[str, float, int]:
+        """The family, the strength and the number of trees, by which score tables name it."""
+        return self.family, self.strength, self.parameters.get("trees", 0)
+
     @property
     def batch(self) -> Hashable:
         """Candidates with equal values are validated by one call of :meth:`validate`."""
         return self
 
     @classmethod
-    def validate(
-        cls, batch: Sequence[Candidate], fitted: Examples, held_out: Examples
-    ) -> list[Errors]:
-        """Fit each candidate and measure it. Families override this to share work."""
-        models = [candidate.fit(fitted) for candidate in batch]
-        return [Errors(fitted.mse(model), held_out.mse(model)) for model in models]
+    def validate(cls, trial: Trial) -> dict[Fit, Marks]:
+        """Make each fit of a trial and score it. Families override this to share work."""
+        fitted = {fit: fit[0].fit(trial.examples.without(fit[1])) for fit in trial.fits}
+        return trial.measure_models(fitted)
+
+
+class LinearCandidate(Candidate):
+    """A linear model that follows from the moments of its examples, without any Spark job."""
+
+    reads_rows: ClassVar[bool] = False
+    shares_folds: ClassVar[bool] = True
+
+    @abstractmethod
+    def weights(self, rows: Moments, start: np.ndarray | None) -> np.ndarray:
+        """The features' weights. ``start`` has those of a similar candidate, if that helps."""
+
+    @property
+    def batch(self) -> Hashable:
+        return LinearCandidate
+
+    def fit(self, examples: Examples) -> LinearModel:
+        weights = self.weights(examples.moments, None)
+        return LinearModel.through_mean(examples.features, weights, examples.moments)
+
+    @classmethod
+    def validate(cls, trial: Trial) -> dict[Fit, Marks]:
+        """Walk from the strongest penalty to the weakest, each fit starting from the last.
+
+        Squared errors follow from the moments too. Other rules take one scan for all fits.
+        """
+        models, errors = {}, {}
+        for fold in trial.folds:
+            fitted, held_out, last = trial.examples.without(fold), trial.examples.within(fold), {}
+            for candidate in sorted(trial.candidates, key=lambda linear: -linear.strength):
+                weights = candidate.weights(fitted.moments, last.get(candidate.family))
+                model = LinearModel.through_mean(fitted.features, weights, fitted.moments)
+                last[candidate.family], models[candidate, fold] = weights, model
+                errors[candidate, fold] = Errors(fitted.mse(model), held_out.mse(model))
+        if squares_suffice(trial.rules):
+            return trial.from_squares(errors)
+        predicted = _linear_predictions(trial, models)
+        return trial.measure(predicted, range(len(trial.candidates)), costly=False)
 
 
 @dataclass(frozen=True)
-class LeastSquares(Candidate):
+class LeastSquares(LinearCandidate):
     """Ordinary least squares. Its fit is the same whether features are normalised or not."""
 
     normalize: bool = False
     family: ClassVar[str] = "linear"
-    reads_rows: ClassVar[bool] = False
 
     @property
     def strength(self) -> float:
         return float(self.normalize)
 
-    def fit(self, examples: Examples) -> LinearModel:
-        return _linear_model(examples, ridge_weights(examples.moments, 0.0))
+    def weights(self, rows: Moments, start: np.ndarray | None) -> np.ndarray:
+        return ridge_weights(rows, 0.0)
 
 
 @dataclass(frozen=True)
-class Ridge(Candidate):
+class Ridge(LinearCandidate):
     """Minimises the sum of squared errors plus ``alpha`` times the sum of squared weights."""
 
     alpha: float
     family: ClassVar[str] = "ridge"
-    reads_rows: ClassVar[bool] = False
 
     @property
     def strength(self) -> float:
         return float(self.alpha)
 
-    def fit(self, examples: Examples) -> LinearModel:
-        return _linear_model(examples, ridge_weights(examples.moments, self.alpha))
+    def weights(self, rows: Moments, start: np.ndarray | None) -> np.ndarray:
+        return ridge_weights(rows, self.alpha)
 
 
 @dataclass(frozen=True)
-class Lasso(Candidate):
+class Lasso(LinearCandidate):
     """Minimises half the mean squared error plus ``alpha`` times the sum of absolute weights."""
 
     alpha: float
     family: ClassVar[str] = "lasso"
-    reads_rows: ClassVar[bool] = False
 
     @property
     def strength(self) -> float:
         return float(self.alpha)
 
-    @property
-    def batch(self) -> Hashable:
-        return Lasso
-
-    def fit(self, examples: Examples) -> LinearModel:
-        return _linear_model(examples, lasso_weights(examples.moments, self.alpha))
+    def weights(self, rows: Moments, start: np.ndarray | None) -> np.ndarray:
+        return lasso_weights(rows, self.alpha, start)
 
     def objective(self, model: LinearModel, examples: Examples) -> float:
         """The value that this candidate minimises, for ``model``."""
         return examples.mse(model) / 2 + self.alpha * sum(map(abs, model.weights.values()))
 
+
+@dataclass(frozen=True)
+class SparseRidge(Candidate):
+    """:class:`Ridge` on the numbers and on the indicators of any number of categories."""
+
+    alpha: float
+    family: ClassVar[str] = "ridge"
+    takes_indicators: ClassVar[bool] = True
+
+    @property
+    def strength(self) -> float:
+        return float(self.alpha)
+
+    def fit(self, examples: Examples) -> SparseLinearModel:
+        return SparseLinearModel.ridge(examples, self.alpha, _FINAL_TOLERANCE)
+
     @classmethod
-    def validate(cls, batch: Sequence[Lasso], fitted: Examples, held_out: Examples) -> list[Errors]:
-        """Walk from the strongest penalty to the weakest, each fit starting from the last."""
-        errors, weights = {}, None
-        for candidate in sorted(batch, key=lambda lasso: -lasso.alpha):
-            weights = lasso_weights(fitted.moments, candidate.alpha, weights)
-            model = _linear_model(fitted, weights)
-            errors[candidate] = Errors(fitted.mse(model), held_out.mse(model))
-        return [errors[candidate] for candidate in batch]
+    def validate(cls, trial: Trial) -> dict[Fit, Marks]:
+        [(ridge, fold)] = trial.fits
+        fitted = trial.examples.without(fold)
+        model = SparseLinearModel.ridge(fitted, ridge.alpha, _VALIDATED_TOLERANCE)
+        return trial.measure_models({(ridge, fold): model})
 
 
 @dataclass(frozen=True)
@@ -149,6 +214,7 @@ class Neighbours(Candidate):
     k: int
     recall: float = 1.0
     family: ClassVar[str] = "knn"
+    shares_folds: ClassVar[bool] = True
 
     @property
     def strength(self) -> float:
@@ -162,12 +228,12 @@ class Neighbours(Candidate):
         return NeighbourModel.remember(examples, self.k, self.recall)
 
     @classmethod
-    def validate(
-        cls, batch: Sequence[Neighbours], fitted: Examples, held_out: Examples
-    ) -> list[Errors]:
-        """Search only for the largest k; the smaller ones use its first neighbours."""
-        model = max(batch, key=lambda candidate: candidate.k).fit(fitted)
-        return _errors_per_size(model, [candidate.k for candidate in batch], fitted, held_out)
+    def validate(cls, trial: Trial) -> dict[Fit, Marks]:
+        """One search of one index serves all folds, and its largest k serves the smaller ones."""
+        sizes = [candidate.k for candidate in trial.candidates]
+        model = replace(trial.candidates[0], k=max(sizes)).fit(trial.examples.training)
+        predicted = model.predict_for_each(trial.rows, sizes, trial.carried, trial.folds)
+        return trial.measure(predicted, sizes)
 
 
 @dataclass(frozen=True)
@@ -192,34 +258,9 @@ class BoostedTrees(Candidate):
 
     @property
     def batch(self) -> Hashable:
-        return replace(self, trees=0, min_gain=0.0)
+        return replace(self, trees=0)
 
     def fit(self, examples: Examples) -> BoostedModel:
-        # Each of the hundreds of jobs carries the lineage along, so it is cut before the first.
-        return self._boost(materialize(training_vectors(examples)), examples)
-
-    @classmethod
-    def validate(
-        cls, batch: Sequence[BoostedTrees], fitted: Examples, held_out: Examples
-    ) -> list[Errors]:
-        """All gains share the vectors, and each fits only its longest ensemble.
-
-        The shorter ensembles are its first trees.
-        """
-        vectors = materialize(training_vectors(fitted))
-        by_size = sorted(batch, key=lambda candidate: candidate.trees)
-        longest = {candidate.min_gain: candidate for candidate in by_size}
-
-        def errors_by_tree(candidate: BoostedTrees) -> list[Errors]:
-            model = candidate._boost(vectors, fitted)
-            curves = map(model.error_curve, (vectors, labelled_vectors(held_out)))
-            return list(map(Errors, *curves))
-
-        fits = [partial(errors_by_tree, candidate) for candidate in longest.values()]
-        errors = dict(zip(longest, concurrently(fitted.spark, fits)))
-        return [errors[candidate.min_gain][candidate.trees - 1] for candidate in batch]
-
-    def _boost(self, vectors: DataFrame, examples: Examples) -> BoostedModel:
         # MLlib fits its trees to twice the residuals, so half the step gives the stated rate.
         booster = GBTRegressor(
             maxIter=self.trees,
@@ -229,17 +270,34 @@ class BoostedTrees(Candidate):
             checkpointInterval=tree_setting(examples.spark, CHECKPOINT_INTERVAL),
             seed=SEED,
         )
+        # Each of the hundreds of jobs carries the lineage along, so it is cut before the first.
+        vectors = materialize(training_vectors(examples))
         return BoostedModel.train(booster, vectors, examples.features)
 
+    @classmethod
+    def validate(cls, trial: Trial) -> dict[Fit, Marks]:
+        """Fit only the longest ensemble; the shorter ones are its first trees."""
+        [fold], examples = trial.folds, trial.examples
+        model = max(trial.candidates, key=lambda own: own.trees).fit(examples.without(fold))
+        if squares_suffice(trial.rules):
+            sides = map(labelled_vectors, (examples.without(fold), examples.within(fold)))
+            by_tree = list(map(Errors, *map(model.error_curve, sides)))
+            return trial.from_squares({fit: by_tree[fit[0].trees - 1] for fit in trial.fits})
+        with scratch_folder(examples.spark, "boosted") as folder:
+            return _measure_first_trees(trial, TreeTable.of(model.fitted, examples, folder))
+
 
 @dataclass(frozen=True)
 class Forest(Candidate):
-    """A random forest that draws ``max_features`` features for each split."""
+    """A random forest that draws ``max_features`` features for each split.
+
+    Without a ``depth``, each fit chooses its own by :meth:`useful_depth`.
+    """
 
     trees: int = 30
     max_features: int = 8
     bootstrap: bool = True
-    depth: int = DEEPEST_MLLIB_TREE
+    depth: int | None = None
     family: ClassVar[str] = "forest"
 
     @property
@@ -248,38 +306,52 @@ class Forest(Candidate):
 
     @property
     def batch(self) -> Hashable:
-        return Forest
+        return replace(self, trees=0)
+
+    def fit(self, examples: Examples) -> TreeTable:
+        return self._grow(examples, scratch_folder(examples.spark, "forest"))
 
-    def fit(self, examples: Examples) -> ForestModel:
+    def useful_depth(self, examples: Examples) -> int:
+        """The depth beyond which a few such trees hardly gain on a held-out fifth of the rows.
+
+        Trees grown to one depth tell the error at every smaller one. They are grown again, deeper,
+        only while their last levels still help, so no tree is much larger than is of use.
+        """
+        redrawn = examples.redrawn(5)
+        if len(redrawn.folds) < 2:
+            return DEEPEST_MLLIB_TREE
+        fitted, held_out = redrawn.without(redrawn.folds[0]), redrawn.within(redrawn.folds[0])
+        for grown in range(_PILOT_DEPTH, DEEPEST_MLLIB_TREE + 1, _PILOT_STEP):
+            pilot = replace(self, trees=min(self.trees, _PILOT_TREES), depth=grown)
+            with scratch_folder(examples.spark, "pilot") as folder:
+                errors = pilot._grow(fitted, folder).errors_by_depth(held_out, range(1, grown + 1))
+            enough = min(errors.values()) * (1 + _DEPTH_TOLERANCE)
+            depth = min(depth for depth, error in errors.items() if error <= enough)
+            logger.info("Depth %d suffices in trees of depth %d", depth, grown)
+            if depth < grown - 1:
+                break
+        return depth
+
+    @classmethod
+    def validate(cls, trial: Trial) -> dict[Fit, Marks]:
+        """Fit only the largest forest; the smaller ones are its first trees."""
+        [fold], largest = trial.folds, max(trial.candidates, key=lambda own: own.trees)
+        with scratch_folder(trial.examples.spark, "forest") as folder:
+            return _measure_first_trees(trial, largest._grow(trial.examples.without(fold), folder))
+
+    def _grow(self, examples: Examples, folder: Location) -> TreeTable:
         forest = RandomForestRegressor(
             numTrees=self.trees,
             featureSubsetStrategy=str(min(self.max_features, len(examples.features))),
             bootstrap=self.bootstrap,
-            maxDepth=self.depth,
-            maxMemoryInMB=64,
-            # Rows remember their node, or every pass would ship the whole forest to every task.
+            maxDepth=self.depth or self.useful_depth(examples),
+            maxMemoryInMB=32,
+            # Rows remember their node, or every pass would ship the whole grove to every task.
             cacheNodeIds=True,
             checkpointInterval=tree_setting(examples.spark, CHECKPOINT_INTERVAL),
             seed=SEED,
         )
-        return ForestModel.train(forest, training_vectors(examples), examples.features)
-
-    @classmethod
-    def validate(
-        cls, batch: Sequence[Forest], fitted: Examples, held_out: Examples
-    ) -> list[Errors]:
-        """Fit only the largest forest of each kind; the smaller ones are its first trees.
-
-        Deep forests are large, so a fold holds one of them at a time.
-        """
-        kinds, errors = defaultdict(list), {}
-        for candidate in batch:
-            kinds[replace(candidate, trees=0)].append(candidate)
-        for kind, forests in kinds.items():
-            sizes = [forest.trees for forest in forests]
-            model = replace(kind, trees=max(sizes)).fit(fitted)
-            errors.update(zip(forests, _errors_per_size(model, sizes, fitted, held_out)))
-        return [errors[candidate] for candidate in batch]
+        return TreeTable.grow(forest, examples, folder)
 
 
 @dataclass(frozen=True)
@@ -291,7 +363,7 @@ class MLlibRegressor(Candidate):
 
     @property
     def parameters(self) -> dict[str, object]:
-        return {param.name: str(value) for param, value in self.estimator.extractParamMap().items()}
+        return _settings_of(self.estimator)
 
     def fit(self, examples: Examples) -> VectorModel:
         own_copy = self.estimator.copy()
@@ -303,18 +375,35 @@ def reads_rows(grid: Sequence[Candidate]) -> bool:
     return any(candidate.reads_rows for candidate in grid)
 
 
-def _errors_per_size(
-    model: NeighbourModel | ForestModel, sizes: Sequence[int], fitted: Examples, held_out: Examples
-) -> list[Errors]:
-    """Measure a model at each of its sizes, on both sides, in one job."""
-    rows = fitted.rows.withColumn("held_out", F.lit(False))
-    rows = rows.unionByName(held_out.rows.withColumn("held_out", F.lit(True)))
-    predicted = model.predict_for_each(rows, sizes, ["held_out", fitted.label])
-    error = F.avg((F.col(PREDICTION) - F.col(quote(fitted.label))) ** 2)
-    found = predicted.groupBy("k", "held_out").agg(error).collect()
-    mse = {(k, is_held_out): value for k, is_held_out, value in found}
-    return [Errors(mse[k, False], mse[k, True]) for k in sizes]
+def _measure_first_trees(trial: Trial, trees: TreeTable) -> dict[Fit, Marks]:
+    [fold], sizes = trial.folds, [candidate.trees for candidate in trial.candidates]
+    predicted = trees.predict_for_each(trial.rows, sizes, trial.carried)
+    return trial.measure(predicted.withColumn(LEFT_OUT, F.lit(fold)), sizes)
+
+
+def _linear_predictions(trial: Trial, models: dict[Fit, LinearModel]) -> DataFrame:
+    """Every model's prediction of every row; as expressions they would be too many to compile."""
+    carried, features = trial.carried, list(trial.examples.features)
+    lines = [
+        (trial.candidates.index(candidate), fold, model.intercept, list(model.weights.values()))
+        for (candidate, fold), model in models.items()
+    ]
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.column_stack([batch[name].to_numpy() for name in features])
+            for k, fold, intercept, weights in lines:
+                tags = {"k": np.full(len(rows), k), LEFT_OUT: np.full(len(rows), fold)}
+                own = {name: batch[name] for name in carried} | tags
+                yield pa.record_batch(own | {PREDICTION: intercept + rows @ weights})
+
+    narrow = trial.rows.select(*quote_all([*carried, *features]))
+    kept = narrow.select(*quote_all(carried)).schema.toNullable().toDDL()
+    return narrow.mapInArrow(predict, f"{kept}, k long, {LEFT_OUT} long, {PREDICTION} double")
 
 
-def _linear_model(examples: Examples, weights: np.ndarray) -> LinearModel:
-    return LinearModel.through_mean(examples.features, weights, examples.moments)
+def _settings_of(stage: Params) -> dict[str, object]:
+    if isinstance(stage, Pipeline):
+        return {"stages": list(map(_settings_of, stage.getStages()))}
+    settings = {param.name: str(value) for param, value in stage.extractParamMap().items()}
+    return {"class": type(stage).__name__, **settings}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
@@ -13,14 +15,17 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiocast.features.encoding import FEATURES
 from regiocast.functions.sql import quote, quote_all
 from regiocast.models.components import Rotation
 from regiocast.models.linear import PREDICTION, LinearModel
 from regiocast.models.moments import Moments, moments_by, pool
+from regiocast.models.scoring import MSE, R2, squares_suffice, summarize
 from regiocast.operators.columns import require_columns
 from regiocast.runtime import materialize
 
-_PART = "part"
+# The column with a row's fold, and its value for a test row.
+PART = "_part"
 _TEST_PART = -1
 
 
@@ -30,6 +35,10 @@ class Examples:
 
     Taking a subset, such as ``examples.training.without(3)``, runs no Spark job, and neither does
     asking for its ``count`` or its ``moments``.
+
+    Attributes:
+        indicators: if the table has a sparse feature matrix, the number of categories of each of
+            its text columns. Every training row's categories must be among them.
     """
 
     table: DataFrame
@@ -37,6 +46,7 @@ class Examples:
     features: Sequence[str]
     label: str
     parts: dict[int, Moments]
+    indicators: Sequence[int] | None = None
 
     @classmethod
     def of(
@@ -47,6 +57,7 @@ class Examples:
         label: str,
         *,
         reread: bool = False,
+        indicators: Sequence[int] | None = None,
     ) -> Examples:
         """Take the rows of a table with ``is_test`` and ``fold``, and gather their moments.
 
@@ -54,12 +65,13 @@ class Examples:
         the rows are then computed only once.
         """
         require_columns(table, [*keys, *features, label, "is_test", "fold"])
-        part = f"IF(is_test, {_TEST_PART}, fold) AS {_PART}"
-        narrow = table.selectExpr(*quote_all([*keys, "is_test", label, *features]), part)
+        part = f"IF(is_test, {_TEST_PART}, fold) AS {PART}"
+        inputs = [*features, *([] if indicators is None else [FEATURES])]
+        narrow = table.selectExpr(*quote_all([*keys, "is_test", label, *inputs]), part)
         if reread:
             narrow = materialize(narrow)
-        parts = moments_by(narrow, _PART, [*features, label])
-        return cls(narrow, keys, list(features), label, parts)
+        parts = moments_by(narrow, PART, [*features, label])
+        return cls(narrow, keys, list(features), label, parts, indicators)
 
     @property
     def spark(self) -> SparkSession:
@@ -68,7 +80,17 @@ class Examples:
     @property
     def rows(self) -> DataFrame:
         """The keys, ``is_test``, label and features."""
-        return self.table.where(F.col(_PART).isin(list(self.parts))).drop(_PART)
+        return self.parted_rows.drop(PART)
+
+    @property
+    def parted_rows(self) -> DataFrame:
+        """The rows with ``PART``."""
+        return self.table.where(F.col(PART).isin(list(self.parts)))
+
+    @property
+    def width(self) -> int:
+        """The number of features, indicators included."""
+        return len(self.features) + sum(self.indicators or ())
 
     @property
     def count(self) -> int:
@@ -103,13 +125,34 @@ class Examples:
 
     def in_folds(self, count: int) -> Examples:
         """The same rows in fewer folds: each row's fold modulo ``count``."""
-        part = F.col(_PART)
+        part = F.col(PART)
         return replace(
             self,
-            table=self.table.withColumn(_PART, F.when(part < 0, part).otherwise(part % count)),
+            table=self.table.withColumn(PART, F.when(part < 0, part).otherwise(part % count)),
             parts=pool((no if no < 0 else no % count, own) for no, own in self.parts.items()),
         )
 
+    def redrawn(self, count: int) -> Examples:
+        """The same rows in ``count`` new folds, which have nothing to do with the present ones."""
+        part = F.pmod(F.xxhash64(*quote_all(self.keys)), F.lit(count)).cast("int")
+        table = self.rows.withColumn(PART, part)
+        parts = moments_by(table, PART, [*self.features, self.label])
+        return replace(self, table=table, parts=parts)
+
+    def digest(self) -> str:
+        """A text that differs if any row, its fold, the features or the label do.
+
+        Numbers count to single precision, as a mean that fills gaps may differ in its last bits
+        from one run to the next. The order and the partitioning of the rows do not count.
+        """
+        values = [f"float({name})" for name in quote_all([self.label, *self.features])]
+        cells = [*quote_all([*self.keys, PART]), F.expr(f"array({', '.join(values)})")]
+        if self.indicators is not None:
+            cells.append(F.unwrap_udt(FEATURES)["indices"])
+        checksum = self.parted_rows.agg(F.sum(F.xxhash64(*cells).cast("decimal(28)"))).first()[0]
+        layout = [self.keys, self.features, self.label, self.indicators, self.count, str(checksum)]
+        return hashlib.sha256(json.dumps(layout).encode()).hexdigest()[:32]
+
     def with_features(self, features: Sequence[str]) -> Examples:
         """The same rows with only some of the features."""
         columns = [*map(self.features.index, features), len(self.features)]
@@ -151,11 +194,20 @@ class Examples:
         error = self.mse(model)
         return None if error is None else math.sqrt(error)
 
-    def explained_share(self, rmse: float | None) -> float | None:
-        """R squared for a model with that error on these rows; None if the label is constant."""
-        if rmse is None or self.moments.deviation[-1] == 0:
-            return None
-        return float(1 - (rmse / self.moments.deviation[-1]) ** 2)
+    def scores(self, model: Transformer, rules: Sequence[str]) -> dict[str, float | None]:
+        """A model's scores on these rows by ``mse``, ``r2`` and ``rules``; none without rows."""
+        if not self.parts:
+            return {}
+        if squares_suffice(rules):
+            return self.with_explained({MSE: self.mse(model)})
+        error = F.col(PREDICTION) - F.col(quote(self.label))
+        errors = model.transform(self.rows).select(F.lit(0).alias("group"), error.alias("error"))
+        return self.with_explained(summarize(materialize(errors), rules)[0])
+
+    def with_explained(self, scores: dict[str, float]) -> dict[str, float | None]:
+        """Add ``r2`` to the scores of a model on these rows; None if their label is constant."""
+        variance = float(self.moments.deviation[-1]) ** 2
+        return scores | {R2: 1 - scores[MSE] / variance if variance else None}
 
     def _only(self, parts: Iterable[int]) -> Examples:
         return replace(self, parts={part: self.parts[part] for part in parts if part in self.parts})

@@ -2,7 +2,16 @@
 
 from itertools import product
 
-from regiocast.models.candidates import BoostedTrees, Forest, Lasso, LeastSquares, Neighbours, Ridge
+from regiocast.models.candidates import (
+    BoostedTrees,
+    Forest,
+    Lasso,
+    LeastSquares,
+    Neighbours,
+    Ridge,
+    SparseRidge,
+)
+from regiocast.models.examples import Examples
 
 # The values that the standard searches try for each setting.
 PENALTIES = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0, 1000.0)
@@ -14,6 +23,7 @@ SEARCH_FOLDS = 5
 FOREST_FOLDS = 2
 
 RIDGE_GRID = tuple(map(Ridge, PENALTIES))
+SPARSE_RIDGE_GRID = tuple(map(SparseRidge, PENALTIES))
 LASSO_GRID = tuple(map(Lasso, PENALTIES))
 LINEAR_GRID = (LeastSquares(), *RIDGE_GRID, *LASSO_GRID)
 
@@ -25,9 +35,18 @@ FULL_GRID = (
     *map(Neighbours, NEIGHBOUR_COUNTS),
     *(BoostedTrees(trees, gain) for gain, trees in product(SPLIT_GAINS, BOOSTED_SIZES)),
 )
+# Every family of the full grid, for a tenth of its trees.
+SHORT_GRID = (
+    *(candidate for candidate in FULL_GRID if not isinstance(candidate, BoostedTrees)),
+    *(BoostedTrees(trees, min_gain=1.0) for trees in (50, 100)),
+)
+
 
+def forest_grid(training: Examples, depth: int | None = None) -> list[Forest]:
+    """Forests of several sizes and numbers of features per split, with and without bootstrap.
 
-def forest_grid(depth: int) -> list[Forest]:
-    """Forests of several sizes and numbers of features per split, with and without bootstrap."""
+    Without a ``depth`` they share the one that is of use on the ``training`` rows.
+    """
+    depth = depth or Forest().useful_depth(training)
     settings = [*product((3, 10, 30), (2, 4, 6, 8), [True]), *product((3, 10), (2, 3, 4), [False])]
     return [Forest(*setting, depth) for setting in settings]

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from regiocast.features.stage import Stage
 from regiocast.functions.sql import quote, quote_all
-from regiocast.models.examples import Examples
+from regiocast.models.examples import PART, Examples
 from regiocast.models.linear import PREDICTION
+from regiocast.models.trials import LEFT_OUT
 from regiocast.operators.columns import require_columns
 from regiocast.operators.filters import complete_rows
-from regiocast.operators.neighbours import VECTOR, NeighbourSearch
+from regiocast.operators.neighbours import MASK, VECTOR, NeighbourSearch
 
 NEIGHBOUR_LABEL = "neighbour_label"
 
@@ -32,28 +33,42 @@ class NeighbourModel(Stage, Transformer):
 
     @classmethod
     def remember(cls, examples: Examples, k: int, recall: float = 1.0) -> NeighbourModel:
-        points = examples.rows.select(
+        points = examples.parted_rows.select(
             *[F.col(key).alias(f"neighbour_{key}") for key in examples.keys],
             F.col(quote(examples.label)).alias(NEIGHBOUR_LABEL),
+            F.col(PART).alias(MASK),
             _vector(examples.features),
         )
         return cls(points, examples.keys, examples.features, k, recall)
 
-    def neighbours(self, table: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-        """Each complete row's keys and ``carry``, with each neighbour's keys, label, distance."""
+    def neighbours(
+        self, table: DataFrame, carry: Sequence[str] = (), leave_out: Sequence[int] = ()
+    ) -> DataFrame:
+        """Each complete row's keys and ``carry``, with each neighbour's keys, label, distance.
+
+        With folds to ``leave_out``, a row gets neighbours for each, named in ``LEFT_OUT``, as if
+        the model had been fitted without that fold.
+        """
         require_columns(table, self.keys)
-        queries = complete_rows(table, self.features)
-        queries = queries.select(*quote_all([*self.keys, *carry]), _vector(self.features))
+        queries, keys = complete_rows(table, self.features), list(self.keys)
+        queries = queries.select(*quote_all([*keys, *carry]), _vector(self.features))
+        if leave_out:
+            queries = queries.withColumn(MASK, F.explode(F.lit(list(leave_out))))
+            keys.append(MASK)
         point_keys = [f"neighbour_{key}" for key in self.keys]
-        search = NeighbourSearch(self.k, point_keys, self.keys, self.recall)
-        return search.join(queries, self.points)
+        search = NeighbourSearch(self.k, point_keys, keys, self.recall)
+        return search.join(queries, self.points).withColumnRenamed(MASK, LEFT_OUT)
 
     def predict_for_each(
-        self, table: DataFrame, sizes: Sequence[int], carry: Sequence[str] = ()
+        self,
+        table: DataFrame,
+        sizes: Sequence[int],
+        carry: Sequence[str] = (),
+        leave_out: Sequence[int] = (),
     ) -> DataFrame:
         """Per complete row and ``k`` in ``sizes``, the prediction and ``kth_distance``.
 
-        One search for this model's own k serves all smaller ones.
+        One search for this model's own k serves all smaller ones, and all folds to ``leave_out``.
         """
         if max(sizes) > self.k:
             raise ValueError(f"This model finds only {self.k} neighbours")
@@ -63,9 +78,9 @@ class NeighbourModel(Stage, Transformer):
             prediction = F.avg(F.when(counts, F.col(NEIGHBOUR_LABEL))).alias(PREDICTION)
             farthest = F.max(F.when(counts, F.col("distance"))).alias("kth_distance")
             results.append(F.struct(F.lit(k).alias("k"), prediction, farthest))
-        row = quote_all([*self.keys, *carry])
-        per_row = self.neighbours(table, carry).groupBy(*row).agg(F.array(*results).alias("each"))
-        return per_row.select(*row, F.inline_outer("each"))
+        row = quote_all([*self.keys, *carry, *([LEFT_OUT] if leave_out else [])])
+        found = self.neighbours(table, carry, leave_out).groupBy(*row)
+        return found.agg(F.array(*results).alias("each")).select(*row, F.inline_outer("each"))
 
     def _transform(self, table: DataFrame) -> DataFrame:
         means = self.predict_for_each(table, [self.k]).select(*self.keys, PREDICTION)

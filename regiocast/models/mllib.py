@@ -13,9 +13,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiocast.features.encoding import FEATURES
 from regiocast.features.stage import Stage
-from regiocast.functions.numbers import weighted_sum
-from regiocast.functions.sql import quote, quote_all
+from regiocast.functions.sql import quote
 from regiocast.models.examples import Examples
 from regiocast.models.linear import PREDICTION
 from regiocast.operators.columns import known_values
@@ -25,7 +25,9 @@ from regiocast.runtime import shared_folder
 # partition must be worth a task and fit in memory. A model never depends on the number of cores.
 MIN_PARTITIONS = "spark.regiocast.trees.minPartitions", 2
 ROWS_PER_PARTITION = "spark.regiocast.trees.rowsPerPartition", 100_000
-CHECKPOINT_INTERVAL = "spark.regiocast.trees.checkpointInterval", 4
+CHECKPOINT_INTERVAL = "spark.regiocast.trees.checkpointInterval", 10
+# A forest is grown in groves of as many trees as stay under so many nodes, but one at least.
+NODES_PER_GROVE = "spark.regiocast.trees.nodesPerGrove", 1 << 17
 
 
 @dataclass(eq=False)
@@ -44,8 +46,8 @@ class VectorModel(Stage, Transformer):
     def _transform(self, table: DataFrame) -> DataFrame:
         values = known_values(table, self.features).values()
         complete = F.expr(f"NOT exists(array({', '.join(values)}), value -> value IS NULL)")
-        scored = self.fitted.transform(table.withColumn("features", _vector(table, self.features)))
-        return scored.withColumn(PREDICTION, F.when(complete, F.col(PREDICTION))).drop("features")
+        scored = self.fitted.transform(table.withColumn(FEATURES, _vector(table, self.features)))
+        return scored.withColumn(PREDICTION, F.when(complete, F.col(PREDICTION))).drop(FEATURES)
 
 
 class BoostedModel(VectorModel):
@@ -67,31 +69,6 @@ class BoostedModel(VectorModel):
         return dict(zip(self.features, (shares / (shares.sum() or 1.0)).tolist()))
 
 
-class ForestModel(VectorModel):
-    """A random forest."""
-
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of the squared error that a tree removes, on average."""
-        return dict(zip(self.features, self.fitted.featureImportances.toArray().tolist()))
-
-    def predict_for_each(
-        self, table: DataFrame, sizes: Sequence[int], carry: Sequence[str]
-    ) -> DataFrame:
-        """Per complete row and ``k`` in ``sizes``: ``carry``, and the mean of the first k trees."""
-        trees = self.fitted.trees
-        scored = table.withColumn("features", _vector(table, self.features))
-        largest_part = max((k for k in sizes if k < len(trees)), default=0)
-        votes = [f"_tree_{number}" for number in range(largest_part)]
-        for vote, tree in zip(votes, trees):
-            scored = tree.setPredictionCol(vote).transform(scored)
-        results = []
-        for k in sizes:
-            weights = dict.fromkeys(votes[:k], 1 / k) if k < len(trees) else {PREDICTION: 1.0}
-            results.append(F.struct(F.lit(k).alias("k"), weighted_sum(weights).alias(PREDICTION)))
-        each = F.inline_outer(F.array(*results))
-        return self.fitted.transform(scored).select(*quote_all(carry), each)
-
-
 def tree_setting(spark: SparkSession, setting: tuple[str, int]) -> int:
     """The session's value of one of the settings above."""
     name, default = setting
@@ -116,7 +93,8 @@ def training_vectors(examples: Examples) -> DataFrame:
 
 def _as_vectors(rows: DataFrame, examples: Examples) -> DataFrame:
     label = F.col(quote(examples.label)).cast("double")
-    return rows.select(_vector(rows, examples.features).alias("features"), label.alias("label"))
+    vector = _vector(rows, examples.features) if examples.indicators is None else F.col(FEATURES)
+    return rows.select(vector.alias(FEATURES), label.alias("label"))
 
 
 def _vector(table: DataFrame, features: Sequence[str]) -> Column:

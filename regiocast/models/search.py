@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+import logging
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
@@ -14,27 +15,45 @@ from statistics import fmean
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 
-from regiocast.models.candidates import Candidate, Errors
+from regiocast.models.candidates import Candidate
 from regiocast.models.components import Rotation
 from regiocast.models.examples import Examples
+from regiocast.models.ledger import Ledger
+from regiocast.models.scoring import MSE, loss, require_rules
+from regiocast.models.trials import Fit, Marks, Trial
 from regiocast.runtime import concurrently, small_table
 
-_SCORES = (
-    "family string, param double, trees int, cv_rmse double, is_best boolean, test_rmse double"
+CANDIDATE_COLUMNS = "family string, param double, trees int"
+
+_SCORES = f"{CANDIDATE_COLUMNS}, cv_rmse double, is_best boolean, test_rmse double"
+_FOLD_SCORES = (
+    "family string, parameters string, fold int, fitted_mse double, held_out_mse double, "
+    "scoring string, fitted_score double, held_out_score double"
 )
-_FOLD_SCORES = "family string, parameters string, fold int, fitted_mse double, held_out_mse double"
+
+logger = logging.getLogger(__name__)
+
+
+class UnfinishedSearch(RuntimeError):
+    """A search was told to stop before it had all its fits. Another run can finish it."""
 
 
 @dataclass(frozen=True)
 class Score:
-    """A candidate's errors for each left-out fold."""
+    """A candidate's marks for each left-out fold."""
 
     candidate: Candidate
-    folds: dict[int, Errors]
+    folds: dict[int, Marks]
+
+    def cv_score(self, rule: str) -> float | None:
+        """The plain mean of the held-out scores, over the folds that have one."""
+        scores = [marks[rule].held_out for marks in self.folds.values()]
+        known = [score for score in scores if score is not None]
+        return fmean(known) if known else None
 
     @property
     def cv_mse(self) -> float:
-        return fmean(errors.held_out for errors in self.folds.values())
+        return self.cv_score(MSE)
 
     @property
     def cv_rmse(self) -> float:
@@ -43,26 +62,34 @@ class Score:
 
     @property
     def train_rmse(self) -> float:
-        return math.sqrt(fmean(errors.fitted for errors in self.folds.values()))
+        return math.sqrt(fmean(marks[MSE].fitted for marks in self.folds.values()))
 
 
 @dataclass(frozen=True)
 class SearchResult:
-    """The scores of a grid, with its best candidate refitted on all training rows and tested."""
+    """The scores of a grid, with its best candidate refitted on all training rows and tested.
+
+    Attributes:
+        scoring: the rule by which the best is best.
+        test_scores: the model's scores on the test rows, by rule; empty if there are no such rows.
+    """
 
     examples: Examples
     scores: list[Score]
+    scoring: str
     best: Score
     model: Transformer
-    test_rmse: float | None
+    test_scores: dict[str, float | None]
+
+    @property
+    def test_rmse(self) -> float | None:
+        return math.sqrt(self.test_scores[MSE]) if self.test_scores else None
 
     def as_table(self) -> DataFrame:
         """One row per candidate with its validation error; only the best has a test error."""
         rows = [
             (
-                score.candidate.family,
-                score.candidate.strength,
-                score.candidate.parameters.get("trees", 0),
+                *score.candidate.summary,
                 score.cv_rmse,
                 score is self.best,
                 self.test_rmse if score is self.best else None,
@@ -72,13 +99,14 @@ class SearchResult:
         return small_table(self.examples.spark, rows, _SCORES)
 
     def fold_table(self) -> DataFrame:
-        """One row per candidate and left-out fold, with both mean squared errors."""
+        """One row per candidate and left-out fold: both squared errors, and both scores."""
         rows = [
-            (score.candidate.family, json.dumps(score.candidate.parameters), fold, *errors)
+            (score.candidate.family, json.dumps(score.candidate.parameters), fold)
+            + (*marks[MSE], self.scoring, *marks[self.scoring])
             for score in self.scores
-            for fold, errors in score.folds.items()
+            for fold, marks in score.folds.items()
         ]
-        return small_table(self.examples.spark, rows, _FOLD_SCORES)
+        return small_table(self.examples.spark, rows, _FOLD_SCORES).coalesce(1)
 
 
 @dataclass(frozen=True)
@@ -97,33 +125,62 @@ class FoldFit:
     train_rmse: float
 
 
-def cross_validate(examples: Examples, grid: Sequence[Candidate]) -> list[Score]:
-    """Score every candidate on the same folds. Fits run side by side; test rows play no part."""
-    _require_folds(examples)
-    scores = {candidate: Score(candidate, {}) for candidate in grid}
-    batches = defaultdict(list)
-    for candidate in scores:
-        batches[candidate.batch].append(candidate)
-
-    def validate(batch: list[Candidate], fold: int) -> list[Errors]:
-        return batch[0].validate(batch, examples.without(fold), examples.within(fold))
-
-    trials = list(product(batches.values(), examples.folds))
-    results = concurrently(examples.spark, [partial(validate, *trial) for trial in trials])
-    for (batch, fold), errors in zip(trials, results):
-        for candidate, error in zip(batch, errors, strict=True):
-            scores[candidate].folds[fold] = error
-    return list(scores.values())
+def cross_validate(
+    examples: Examples,
+    grid: Sequence[Candidate],
+    rules: Sequence[str] = (MSE,),
+    ledger: Ledger | None = None,
+    only_folds: Collection[int] | None = None,
+) -> list[Score]:
+    """Score every candidate on the same folds. Fits run side by side; test rows play no part.
 
-
-def search(examples: Examples, grid: Sequence[Candidate]) -> SearchResult:
-    """Refit and test the candidate with the lowest validation error, the first one on ties."""
+    Fits that the ``ledger`` has are not made again, and each new one goes there as it finishes.
+    With ``only_folds``, new fits are made for those folds alone, and :class:`UnfinishedSearch`
+    says if others are still missing after that.
+    """
+    _require_folds(examples)
+    require_rules(rules)
+    if examples.indicators and not all(candidate.takes_indicators for candidate in grid):
+        raise ValueError("These examples have indicators, which some candidates would ignore")
+    grid = list(dict.fromkeys(grid))
+    stored = ledger.finished(grid, rules) if ledger else {}
+    marks = {fit: entry.marks for fit, entry in stored.items()}
+    missing = [fit for fit in product(grid, examples.folds) if fit not in marks]
+    due = [fit for fit in missing if only_folds is None or fit[1] in only_folds]
+    logger.info("Reusing %d fits and making %d", len(marks), len(due))
+
+    def validate(trial: Trial) -> dict[Fit, Marks]:
+        results = trial.candidates[0].validate(trial)
+        if ledger:
+            ledger.record(results)
+        return results
+
+    trials = [Trial(candidates, examples, folds, rules) for candidates, folds in _together(due)]
+    for results in concurrently(examples.spark, [partial(validate, trial) for trial in trials]):
+        marks |= results
+    if len(due) < len(missing):
+        raise UnfinishedSearch(f"The search still lacks {len(missing) - len(due)} fits")
+    return [Score(own, {fold: marks[own, fold] for fold in examples.folds}) for own in grid]
+
+
+def search(
+    examples: Examples,
+    grid: Sequence[Candidate],
+    rules: Sequence[str] = (MSE,),
+    ledger: Ledger | None = None,
+    only_folds: Collection[int] | None = None,
+) -> SearchResult:
+    """Refit and test the candidate that validates best by the first rule; the first one on ties.
+
+    The arguments are those of :func:`cross_validate`.
+    """
     if not grid:
         raise ValueError("A search needs at least one candidate")
-    scores = cross_validate(examples, grid)
-    best = min(scores, key=lambda score: score.cv_rmse)
+    scores, scoring = cross_validate(examples, grid, rules, ledger, only_folds), rules[0]
+    best = min(scores, key=lambda score: loss(scoring, score.cv_score(scoring)))
     model = best.candidate.fit(examples.training)
-    return SearchResult(examples, scores, best, model, examples.test.rmse(model))
+    tested = examples.test.scores(model, [scoring])
+    return SearchResult(examples, scores, scoring, best, model, tested)
 
 
 def fit_per_fold(
@@ -152,6 +209,16 @@ def most_conservative(fits: Sequence[FoldFit]) -> FoldFit:
     return max(fits, key=lambda fit: (fit.train_rmse, -fit.fold))
 
 
+def _together(fits: Iterable[Fit]) -> list[tuple[Sequence[Candidate], list[int]]]:
+    """Group exactly these fits into sets of candidates by folds that can share their work."""
+    batches, groups = defaultdict(list), defaultdict(list)
+    for candidate, fold in fits:
+        batches[candidate.batch, fold].append(candidate)
+    for (_, fold), batch in batches.items():
+        groups[tuple(batch), None if batch[0].shares_folds else fold].append(fold)
+    return [(batch, folds) for (batch, _), folds in groups.items()]
+
+
 def _require_folds(examples: Examples) -> None:
     if len(examples.folds) < 2:
         raise ValueError("Cross-validation needs training rows in at least two folds")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from regiocast.features.stage import Stage, apply_all
 from regiocast.models.candidates import Candidate
 from regiocast.models.components import Rotation
+from regiocast.models.scoring import R2
 from regiocast.models.search import SearchResult
 from regiocast.operators.columns import require_columns
 from regiocast.sources.store import RunStore
@@ -41,16 +42,23 @@ class Preparation(Stage, Transformer):
 
 @dataclass(eq=False)
 class TrainedModel(Stage, Transformer):
-    """Prepares raw rows as the training rows were prepared, and adds ``prediction``."""
+    """Prepares raw rows as the training rows were, and adds the ``prediction`` of ``label``."""
 
     family: str
     parameters: dict[str, object]
     preparation: Preparation
     regressor: Transformer
+    label: str | None = None
 
     @classmethod
-    def of(cls, candidate: Candidate, preparation: Preparation, fit: Transformer) -> TrainedModel:
-        return cls(candidate.family, candidate.parameters, preparation, fit)
+    def of(
+        cls,
+        candidate: Candidate,
+        preparation: Preparation,
+        fit: Transformer,
+        label: str | None = None,
+    ) -> TrainedModel:
+        return cls(candidate.family, candidate.parameters, preparation, fit, label)
 
     def _transform(self, table: DataFrame) -> DataFrame:
         return self.regressor.transform(self.preparation.transform(table))
@@ -68,7 +76,7 @@ def save_winner(
     store: RunStore, stage: str, result: SearchResult, preparation: Preparation, input_name: str
 ) -> Winner:
     """Save the refitted winner of a search with its preparation, and log it."""
-    model = TrainedModel.of(result.best.candidate, preparation, result.model)
+    model = TrainedModel.of(result.best.candidate, preparation, result.model, result.examples.label)
     return Winner(result, model, store.save_model(stage, model, log_entry(result, input_name)))
 
 
@@ -79,11 +87,14 @@ def log_entry(result: SearchResult, input_name: str) -> dict[str, object]:
         "model": winner.family,
         "parameters": json.dumps(winner.parameters),
         "y_value": examples.label,
-        "number_of_features": len(examples.features),
+        "number_of_features": examples.width,
         "n_train": examples.training.count,
         "n_test": examples.test.count,
         "cv_rmse": result.best.cv_rmse,
         "test_rmse": result.test_rmse,
-        "test_r2": examples.test.explained_share(result.test_rmse),
+        "test_r2": result.test_scores.get(R2),
+        "scoring": result.scoring,
+        "cv_score": result.best.cv_score(result.scoring),
+        "test_score": result.test_scores.get(result.scoring),
         "input_name": input_name,
     }

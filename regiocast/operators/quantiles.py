@@ -8,7 +8,8 @@ Published figures, which have few digits, mostly take one pass; no doubles take
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Hashable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,10 +30,30 @@ def medians(
     The result is exact, unless ``rank_error`` allows one that is off by that share of the values,
     which saves passes.
     """
-    found: dict[str, float | None] = dict.fromkeys(columns)
-    spans = dict.fromkeys(columns, (-math.inf, math.inf))
+    return _close_in(columns, partial(numbered_cells, table), rank_error)
+
+
+def medians_by(
+    table: DataFrame, group: str, groups: Sequence[int], value: str
+) -> dict[int, float | None]:
+    """The exact median of ``value`` for each of a few ``groups``, however many rows one has."""
+
+    def cells(own: Sequence[int]) -> DataFrame:
+        slot = (F.array_position(F.lit(list(own)), F.col(group)) - 1).cast("int")
+        return table.select(slot.alias("slot"), F.col(value).alias("value")).where("slot >= 0")
+
+    return _close_in(groups, cells, 0.0)
+
+
+def _close_in(
+    wanted: Sequence[Hashable], cells: Callable[[list], DataFrame], rank_error: float
+) -> dict:
+    """Narrow down the medians; ``cells`` gives the ``slot`` and ``value`` of the open ones."""
+    found = dict.fromkeys(wanted)
+    spans = dict.fromkeys(wanted, (-math.inf, math.inf))
     while spans:
-        names, middles, spans = list(spans), _middle_bins(table, spans).collect(), {}
+        names = list(spans)
+        middles, spans = _middle_bins(cells(names), list(spans.values())).collect(), {}
         for slot, (first, *second) in middles:
             if second:
                 found[names[slot]] = first.high / 2 + second[0].low / 2
@@ -43,10 +64,10 @@ def medians(
     return found
 
 
-def _middle_bins(table: DataFrame, spans: Mapping[str, tuple[float, float]]) -> DataFrame:
-    """Divide each column's span into bins, and find the one or two with the middle values."""
+def _middle_bins(cells: DataFrame, spans: Sequence[tuple[float, float]]) -> DataFrame:
+    """Divide each slot's span into bins, and find the one or two with the middle values."""
     value = F.col("value").cast("double")
-    low, high = (F.lit(list(ends))[F.col("slot")] for ends in zip(*spans.values()))
+    low, high = (F.lit(list(ends))[F.col("slot")] for ends in zip(*spans))
     logarithmic = F.signum(value) * (F.log(F.abs(value)) - _LEAST_LOGARITHM) / _FIRST_BIN_WIDTH
     bin_no = (
         F.when(high == math.inf, logarithmic)
@@ -55,8 +76,7 @@ def _middle_bins(table: DataFrame, spans: Mapping[str, tuple[float, float]]) ->
         .otherwise((value - low) / (high - low) * _EVEN_BINS)
     )
     bins = (
-        numbered_cells(table, list(spans))
-        .where(value.isNotNull())
+        cells.where(value.isNotNull())
         .groupBy("slot", F.rint(bin_no))
         .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("size"))
     )

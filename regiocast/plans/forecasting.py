@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from regiocast.functions.numbers import whole_number
 from regiocast.functions.periods import HALF_YEAR, WHOLE_YEAR
 from regiocast.functions.regions import DISTRICT, MUNICIPALITY
-from regiocast.models.candidates import BoostedTrees, Candidate, LeastSquares
-from regiocast.models.grids import FULL_GRID, RIDGE_GRID
+from regiocast.models.candidates import Candidate, LeastSquares
+from regiocast.models.grids import FULL_GRID, RIDGE_GRID, SHORT_GRID
 from regiocast.models.linear import PREDICTION
 from regiocast.models.search import SearchResult
 from regiocast.models.split import Split
@@ -33,11 +33,19 @@ from regiocast.plans.preparation import (
     with_filled_targets,
 )
 from regiocast.plans.training import FEATURE_SETS, Goal, train
-from regiocast.runtime import concurrently
+from regiocast.runtime import concurrently, small_table
 from regiocast.sources.store import RunStore, Snapshot, store_or_new
-from regiocast.vocabulary import ASSEMBLED, HOUSEHOLD_HELP, INHABITANTS, MUNICIPALITY_NAME, YEAR
+from regiocast.sources.tables import SKIPPED_SCHEMA, DataFolder
+from regiocast.vocabulary import (
+    ASSEMBLED,
+    CARE_TARGETS,
+    HOUSEHOLD_HELP,
+    INHABITANTS,
+    MUNICIPALITY_NAME,
+    YEAR,
+)
 
-PROCESSES = ("train", "predict", "train_and_predict")
+PROCESSES = ("assemble", "train", "predict", "train_and_predict")
 SOURCES = ("new", "saved")
 
 # The small feature set, with the shares of old people, of benefit recipients and of people alone.
@@ -53,10 +61,6 @@ AGEING_RECIPE = replace(
         "popk80jaarofouderrelatieveleeftijdsgroep",
     ),
 )
-DISTRICT_GRID = (
-    *(candidate for candidate in FULL_GRID if not isinstance(candidate, BoostedTrees)),
-    *(BoostedTrees(trees, min_gain=1.0) for trees in (50, 100)),
-)
 
 _NAMED_ROW = (*ASSEMBLED.keys, MUNICIPALITY_NAME)
 
@@ -68,6 +72,7 @@ class RunResult:
     """What a run made: ``search`` if it trained, and the last four tables if it predicted.
 
     Attributes:
+        model: the trained or loaded model; None if the run only assembled.
         model_name: the model's name in the store; None if the run saved nothing.
         inputs: the official forecasts.
         extended: those, completed with the measures that the model reads.
@@ -75,7 +80,7 @@ class RunResult:
     """
 
     search: SearchResult | None
-    model: TrainedModel
+    model: TrainedModel | None
     model_name: str | None
     history: DataFrame
     inputs: DataFrame | None = None
@@ -93,34 +98,42 @@ def run(
     years: Sequence[int] = FORECAST_YEARS,
     note: str | None = None,
     save: bool = True,
+    skip_unreadable: bool = False,
     care_type: str = HOUSEHOLD_HELP,
     level: str = MUNICIPALITY,
     grain: str = WHOLE_YEAR,
     goal: Goal = Goal(),
     recipe: Recipe = DEFAULT_RECIPE,
     grid: Sequence[Candidate] = FULL_GRID,
+    only_folds: Collection[int] | None = None,
     extension: Extension = Extension(),
     model_name: str = stages.BEST_MODEL,
     fill_targets: bool = False,
     refit: bool = False,
 ) -> RunResult:
-    """Train a model of care use, forecast with one, or do both.
+    """Assemble the history, train a model on it, forecast with one, or do all of that.
+
+    A search stores each fit as it finishes. After a stop, the same call under another note, or in
+    a later minute, makes only the missing fits.
 
     Args:
         store: where results go, and where saved inputs and models are looked for.
-        data_dir: the source tables; not needed, and not read, for saved inputs.
-        process: ``train``, ``predict`` (with a saved model) or ``train_and_predict``.
+        data_dir: the source tables, as Parquet or as raw extracts; not read for saved inputs.
+        process: ``assemble``, ``train``, ``predict`` (with a saved model) or ``train_and_predict``.
         source: ``new`` assembles the inputs from the source tables; ``saved`` takes the latest
             snapshots.
         years: the years to forecast.
         note: ends the names of all results; by default the store's own note.
         save: whether to add results and log rows to the store.
+        skip_unreadable: leave out, and record, an extract that cannot be read, instead of failing.
         care_type: the type of care whose use is the label, for new inputs.
         level: the regions of a new history. Only municipalities have official forecasts.
         grain: whether the history has whole years or half-years. Only years can be forecast.
-        goal: the label, and the test share, seed and number of folds.
+        goal: the label, the test share, seed and number of folds, and the scoring rule.
         recipe: the features to train on. A saved model brings its own.
         grid: the candidates to search.
+        only_folds: make the fits of these folds alone, and stop with ``UnfinishedSearch`` if others
+            are missing. This spreads a long search over several runs.
         extension: the base year, and the rules for short and for overlapping forecasts.
         model_name: ``predict`` takes the latest saved model whose name contains this.
         fill_targets: also train on rows whose label is withheld, by filling it in.
@@ -131,16 +144,19 @@ def run(
         raise ValueError(f"Choose a process from {PROCESSES} and a source from {SOURCES}")
     if source == "new" and data_dir is None:
         raise ValueError("New inputs need the folder with the source tables")
-    if process != "train" and (level, grain) != (MUNICIPALITY, WHOLE_YEAR):
+    predicts = process.endswith("predict")
+    if predicts and (level, grain) != (MUNICIPALITY, WHOLE_YEAR):
         raise ValueError("Official forecasts exist only per municipality and year; use 'train'")
     store = replace(store, note=note or store.note, saving=save and store.saving)
     saved_name = store.latest_model_name(model_name) if process == "predict" else None
     history, inputs = _stage_inputs(
         store,
-        data_dir if source == "new" else None,
-        None if process == "train" else years,
+        DataFolder(data_dir, skip_unreadable) if source == "new" else None,
+        years if predicts else None,
         {"care_type": care_type, "level": level, "grain": grain},
     )
+    if process == "assemble":
+        return RunResult(None, None, None, history.table)
     if fill_targets:
         history = replace(history, table=with_filled_targets(history.table, panel_of(grain)))
 
@@ -148,9 +164,10 @@ def run(
         model = store.load_model(saved_name, TrainedModel)
         result = RunResult(None, model, saved_name, history.table)
     else:
-        [prepared] = prepare(history.table, [recipe], panel_of(grain))
-        result = RunResult(*train(store, history, prepared, grid, goal), history.table)
-    if process == "train":
+        [prepared] = prepare(history.table, [recipe], panel_of(grain), goal.label)
+        winner = train(store, history, prepared, grid, goal, only_folds=only_folds)
+        result = RunResult(*winner, history.table)
+    if not predicts:
         return result
 
     preparation = result.model.preparation
@@ -241,7 +258,7 @@ def train_from_settings(
     spark: SparkSession,
     data_dir: str,
     store: RunStore | None = None,
-    grid: Sequence[Candidate] = DISTRICT_GRID,
+    grid: Sequence[Candidate] = SHORT_GRID,
 ) -> DataFrame:
     """Search models of the number of clients per district and half-year, by settings alone."""
     search = run(
@@ -263,7 +280,7 @@ def train_from_settings(
 def _with_forecast(
     store: RunStore, result: RunResult, inputs: Snapshot, extended: Snapshot, years: Sequence[int]
 ) -> RunResult:
-    """Predict the label, as a whole number, per municipality and year.
+    """Predict the label per municipality and year; clients and their rate as whole numbers.
 
     The ``years`` are cut out of the ``extended`` rows only here, since the forecasts up to the
     horizon shape the years before it. The log lists those without any row as ``absent_years``.
@@ -275,8 +292,11 @@ def _with_forecast(
     future = pick(model.preparation.transform(extended.table), [*_NAMED_ROW, *features])
     prepared = store.save(stages.PREPARED_FUTURE, future, {"features": features}, [extended])
     scored = model.regressor.transform(prepared.table.where(F.col(YEAR).isin(*years)))
-    predictions = scored.select(*_NAMED_ROW, whole_number(F.col(PREDICTION)).alias(PREDICTION))
+    predictions = scored.select(*_NAMED_ROW, PREDICTION)
+    if model.label in (None, *CARE_TARGETS):
+        predictions = predictions.withColumn(PREDICTION, whole_number(F.col(PREDICTION)))
     settings = {
+        "label": model.label,
         "years": sorted(reached.intersection(years)),
         "absent_years": absent,
         "model": model.family,
@@ -290,22 +310,27 @@ def _with_forecast(
 
 
 def _stage_inputs(
-    store: RunStore, data_dir: str | None, years: Sequence[int] | None, scope: Mapping[str, str]
+    store: RunStore, data: DataFolder | None, years: Sequence[int] | None, scope: Mapping[str, str]
 ) -> tuple[Snapshot, Snapshot | None]:
     """The history, and for ``years`` the forecast inputs: built from sources, or as last saved."""
-    if data_dir is None:
+    if data is None:
         get_history = partial(store.load_latest, stages.HISTORY)
         get_inputs = partial(store.load_latest, stages.FORECAST_INPUTS)
     else:
-        get_history = partial(save_history, store, data_dir, **scope)
-        get_inputs = partial(save_forecast_inputs, store, data_dir, years)
+        get_history = partial(save_history, store, data, **scope)
+        get_inputs = partial(save_forecast_inputs, store, data, years)
     if years is None:
-        return get_history(), None
-    return tuple(concurrently(store.spark, [get_history, get_inputs]))
+        history, inputs = get_history(), None
+    else:
+        history, inputs = concurrently(store.spark, [get_history, get_inputs])
+    if data and data.skipped:
+        skipped = small_table(store.spark, data.skipped, SKIPPED_SCHEMA).coalesce(1)
+        store.save(stages.SKIPPED_EXTRACTS, skipped, {"data_dir": data.path})
+    return history, inputs
 
 
 def _in_separate_runs(store: RunStore, data_dir: str, recipe: Recipe, **predicting) -> RunResult:
     """Assemble, search ridge models and predict; each run reads what the one before it saved."""
-    _stage_inputs(store, data_dir, FORECAST_YEARS, {})
+    _stage_inputs(store, DataFolder(data_dir), FORECAST_YEARS, {})
     name = run(store, process="train", source="saved", recipe=recipe, grid=RIDGE_GRID).model_name
     return run(store, process="predict", source="saved", model_name=name, **predicting)

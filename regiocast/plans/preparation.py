@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
 from regiocast.features.imputation import CentreImputer
 from regiocast.features.scaling import SHARE_PREFIX, RangeScaler, Shares, Standardizer
 from regiocast.features.selection import SparseColumnFilter
 from regiocast.features.stage import apply_all
 from regiocast.models.trained import Preparation
-from regiocast.operators.columns import MissingColumnsError, pick, require_columns
+from regiocast.operators.columns import MissingColumnsError, columns_of_type, pick, require_columns
 from regiocast.operators.fill import Fill, fill_gaps
 from regiocast.operators.profile import MAX_MISSING_SHARE
 from regiocast.panel import Panel
@@ -21,7 +22,7 @@ from regiocast.plans import stages
 from regiocast.plans.history import assemble_history
 from regiocast.runtime import concurrently, materialize
 from regiocast.sources.store import RunStore, Snapshot, store_or_new
-from regiocast.vocabulary import ASSEMBLED, CARE_TARGETS, INHABITANTS
+from regiocast.vocabulary import ASSEMBLED, CARE_LABEL, CARE_TARGETS, INHABITANTS
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,24 @@ class Recipe:
             raise ValueError("This model was saved without its recipe; train it again")
         return cls(**preparation.recipe | {"fill": Fill(**preparation.recipe["fill"])})
 
+    def without(self, label: str) -> Recipe:
+        """This recipe less every feature that is made from ``label``, as a count or as a base."""
+        shares = {
+            base: tuple(count for count in counts if count != label)
+            for base, counts in self.shares.items()
+            if base != label and set(counts) != {label}
+        }
+        gone = {label, *self.share_names} - set(Recipe(shares).share_names)
+
+        def others(names: Sequence[str] | None) -> tuple[str, ...] | None:
+            return None if names is None else tuple(name for name in names if name not in gone)
+
+        scaled, selected = others(self.scaled), others(self.selected)
+        rest = replace(self, shares=shares, scaled=scaled, selected=selected)
+        if (self.selected and not rest.selected) or rest.wanted == []:
+            raise ValueError(f"The recipe has no feature that is not made from the label {label}")
+        return rest
+
     def moving(self, inputs: Sequence[str]) -> list[str]:
         """Those of ``inputs`` that are scaled or are the count of a share, and are not constant."""
         counts = [count for counts in self.shares.values() for count in counts]
@@ -118,13 +137,18 @@ class PreparedPanel:
 
 
 def prepare(
-    history: DataFrame, recipes: Sequence[Recipe], panel: Panel = ASSEMBLED
+    history: DataFrame, recipes: Sequence[Recipe], panel: Panel = ASSEMBLED, label: str = CARE_LABEL
 ) -> list[PreparedPanel]:
-    """Make the training table of each recipe. The targets pass through and are not filled.
+    """Make the training table of each recipe, for a ``label`` that may be any measure.
 
-    Recipes with the same ``fill`` share one interpolation, of only the columns that are used.
+    The label and the targets pass through unfilled, and no feature is made from them. Recipes
+    with the same ``fill`` share one interpolation, of only the columns that are used.
     """
-    spark, carried = history.sparkSession, [*panel.keys, *CARE_TARGETS]
+    if label in panel.keys or label not in columns_of_type(history, NumericType):
+        raise MissingColumnsError(f"The label {label} is not a measure of the history panel")
+    spark, carried = history.sparkSession, list(dict.fromkeys([*panel.keys, *CARE_TARGETS, label]))
+    if label not in CARE_TARGETS:
+        recipes = [recipe.without(label) for recipe in recipes]
     checks = [partial(_usable_inputs, history, recipe, carried) for recipe in recipes]
     inputs = concurrently(spark, checks)
     used = [name for name in history.columns if any(name in own for own in inputs)]
@@ -163,9 +187,11 @@ def with_filled_targets(history: DataFrame, panel: Panel = ASSEMBLED) -> DataFra
     return CentreImputer(CARE_TARGETS).fit(interpolated).transform(interpolated)
 
 
-def history_for(spark: SparkSession, data_dir: str, recipe: Recipe) -> Snapshot:
-    """Compute, for this run only, the columns of the history that ``recipe`` and forecasts use."""
-    columns = None if recipe.wanted is None else [INHABITANTS, *recipe.wanted]
+def history_for(
+    spark: SparkSession, data_dir: str, recipe: Recipe, label: str = CARE_LABEL
+) -> Snapshot:
+    """Compute, for this run only, the columns of the history that a model and its forecasts use."""
+    columns = None if recipe.wanted is None else [INHABITANTS, label, *recipe.wanted]
     return Snapshot.unsaved(stages.HISTORY, assemble_history(spark, data_dir, columns))
 
 

@@ -7,33 +7,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from regiocast.features.encoding import MatrixBuilder
 from regiocast.functions.numbers import whole_number
 from regiocast.models.candidates import (
     BoostedTrees,
     Candidate,
-    Forest,
     LeastSquares,
     Neighbours,
     reads_rows,
 )
+from regiocast.models.examples import Examples
 from regiocast.models.grids import (
     FOREST_FOLDS,
     LASSO_GRID,
     LINEAR_GRID,
     RIDGE_GRID,
     SEARCH_FOLDS,
+    SPARSE_RIDGE_GRID,
     forest_grid,
 )
 from regiocast.models.knn import NEIGHBOUR_LABEL
+from regiocast.models.ledger import Ledger
 from regiocast.models.linear import PREDICTION
 from regiocast.models.search import SearchResult, fit_per_fold, most_conservative, search
-from regiocast.models.trained import TrainedModel, log_entry, save_winner
+from regiocast.models.trained import Preparation, TrainedModel, log_entry, save_winner
 from regiocast.plans import stages
-from regiocast.plans.regional_features import RegionalTable
+from regiocast.plans.regional_features import RegionalTable, split_rows
 from regiocast.runtime import small_table
 from regiocast.sources.store import RunStore, store_or_new
 from regiocast.sources.tables import read_panel, table_path
-from regiocast.vocabulary import PUBLISHED, REGIONAL_LABEL
+from regiocast.vocabulary import MUNICIPALITY_NAME, PUBLISHED, RATES, REGION_TEXTS, REGIONAL_LABEL
 
 
 def train_regional_model(
@@ -148,6 +151,47 @@ def score_saved_model(
     return scored.select(*PUBLISHED.keys, "raw_prediction", PREDICTION)
 
 
+def train_with_categories(
+    spark: SparkSession,
+    data_dir: str,
+    store: RunStore | None = None,
+    texts: Sequence[str] = (MUNICIPALITY_NAME, *REGION_TEXTS),
+    numbers: Sequence[str] = RATES,
+    grid: Sequence[Candidate] = SPARSE_RIDGE_GRID,
+) -> DataFrame:
+    """Tune and save a model on rates and on texts with very many categories; score every row.
+
+    Each category of the training rows has its own indicator, however rare. The model is saved
+    with its categories, means and deviations, and all rows are scored by the reloaded one.
+    """
+    store = store_or_new(spark, store)
+    inputs, source = [*texts, *numbers], table_path(data_dir, "key_figures")
+    rows = split_rows(spark, data_dir, inputs)
+    matrix = MatrixBuilder(texts, numbers).fit(rows.where(~F.col("is_test")))
+    examples = Examples.of(
+        matrix.transform(rows),
+        PUBLISHED.keys,
+        numbers,
+        REGIONAL_LABEL,
+        reread=True,
+        indicators=matrix.indicators,
+    ).in_folds(SEARCH_FOLDS)
+    result = search(examples, grid, ledger=Ledger.of(store, examples))
+    store.save(stages.FOLD_SCORES, result.fold_table(), {"texts": texts, "numbers": numbers})
+    preparation = Preparation(inputs, numbers, [matrix])
+    winner = save_winner(store, stages.CATEGORY_MODEL, result, preparation, source)
+
+    model = store.load_model(winner.name, TrainedModel) if winner.name else winner.model
+    return model.transform(read_panel(spark, data_dir, inputs)).select(
+        *PUBLISHED.keys,
+        F.lit(examples.width).alias("n_features"),
+        F.lit(result.best.candidate.strength).alias("alpha"),
+        F.lit(result.best.cv_rmse).alias("cv_rmse"),
+        "n_unknown",
+        PREDICTION,
+    )
+
+
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit gradient-boosted trees on the training rows, and score every labelled row."""
     examples = RegionalTable.read(spark, data_dir).examples(reread=True)
@@ -155,12 +199,13 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*PUBLISHED.keys, "is_test", REGIONAL_LABEL, PREDICTION)
 
 
-def random_forest_search(
-    spark: SparkSession, data_dir: str, depth: int = Forest.depth
-) -> DataFrame:
-    """Tune a random forest by two-fold validation, then refit and test the best."""
+def random_forest_search(spark: SparkSession, data_dir: str, depth: int | None = None) -> DataFrame:
+    """Tune a random forest by two-fold validation, then refit and test the best.
+
+    By default the forests' ``depth`` is chosen first, by the error on held-out training rows.
+    """
     examples = RegionalTable.read(spark, data_dir).examples(reread=True)
-    result = search(examples.in_folds(FOREST_FOLDS), forest_grid(depth))
+    result = search(examples.in_folds(FOREST_FOLDS), forest_grid(examples.training, depth))
     rows = [
         (
             score.candidate.bootstrap,

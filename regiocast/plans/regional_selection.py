@@ -21,8 +21,11 @@ from regiocast.runtime import concurrently, small_table
 from regiocast.sources.store import RunStore, store_or_new
 
 
-def tree_importance(spark: SparkSession, data_dir: str, depth: int = Forest.depth) -> DataFrame:
-    """Rank the features by their importance in boosted trees and in a random forest."""
+def tree_importance(spark: SparkSession, data_dir: str, depth: int | None = None) -> DataFrame:
+    """Rank the features by their importance in boosted trees and in a random forest.
+
+    By default the forest's ``depth`` is chosen by the error on held-out training rows.
+    """
     training = RegionalTable.read(spark, data_dir).examples(reread=True).training
     fits = [partial(trees.fit, training) for trees in (BoostedTrees(), Forest(depth=depth))]
     boosted, forest = concurrently(spark, fits)

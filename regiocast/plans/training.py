@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -14,7 +14,6 @@ from regiocast.features.scaling import Standardizer
 from regiocast.models.candidates import (
     BoostedTrees,
     Candidate,
-    Forest,
     Lasso,
     LeastSquares,
     Neighbours,
@@ -30,7 +29,9 @@ from regiocast.models.grids import (
     SEARCH_FOLDS,
     forest_grid,
 )
+from regiocast.models.ledger import Ledger
 from regiocast.models.linear import PREDICTION
+from regiocast.models.scoring import MSE, require_rules
 from regiocast.models.search import FoldFit, fit_per_fold, most_conservative, search
 from regiocast.models.selection import (
     SHORTLIST_SIZES,
@@ -48,7 +49,7 @@ from regiocast.plans.history import assemble_history
 from regiocast.plans.preparation import DEFAULT_RECIPE, PreparedPanel, Recipe, history_for, prepare
 from regiocast.runtime import concurrently, small_table
 from regiocast.sources.store import RunStore, Snapshot, store_or_new
-from regiocast.vocabulary import ASSEMBLED, CARE_LABEL, CARE_TARGETS
+from regiocast.vocabulary import ASSEMBLED, CARE_LABEL
 
 FEATURE_SETS = {
     "no_relative": Recipe(scaled=None),
@@ -75,14 +76,26 @@ CONTENDERS = (LeastSquares(), Ridge(1.0), Lasso(0.001), Neighbours(5), BoostedTr
 
 @dataclass(frozen=True)
 class Goal:
-    """Which of the two targets a model predicts, and how its rows are divided."""
+    """What a model predicts, how its rows are divided and how the best one is chosen.
+
+    Attributes:
+        label: a target, or any other measure of the panel.
+        scoring: the rule that chooses, one of :data:`regiocast.models.scoring.RULES`.
+        also_scored: further rules to store each fit's scores for. A later run can then choose by
+            one of them without fitting again.
+    """
 
     label: str = CARE_LABEL
     split: Split = Split(folds=SEARCH_FOLDS)
+    scoring: str = MSE
+    also_scored: Sequence[str] = ()
 
     def __post_init__(self) -> None:
-        if self.label not in CARE_TARGETS:
-            raise ValueError(f"The label must be one of {CARE_TARGETS}")
+        require_rules(self.rules)
+
+    @property
+    def rules(self) -> list[str]:
+        return list(dict.fromkeys([self.scoring, *self.also_scored]))
 
 
 TEN_FOLDS = Goal(split=Split(folds=10))
@@ -103,15 +116,19 @@ def train(
     grid: Sequence[Candidate],
     goal: Goal = Goal(),
     only_keys: DataFrame | None = None,
+    only_folds: Collection[int] | None = None,
 ) -> Winner:
     """Search ``grid`` on a training table, or on the rows of it that have ``only_keys``.
 
-    The table, every score per fold, the refitted winner and its log row all go to the store.
+    The table goes to the store, and each fit's scores as it finishes; fits that are there already
+    are not made again. Once none is missing, which ``only_folds`` may put off to a later run, the
+    table of all scores follows, with the refitted winner and its log row.
     """
     snapshot = store.save(stages.PREPARED, prepared.table, prepared.recipe, [history])
     table = snapshot.table if only_keys is None else having_keys(snapshot.table, only_keys)
-    result = search(_examples(replace(prepared, table=table), grid, goal), grid)
-    store.save(stages.FOLD_SCORES, result.fold_table().coalesce(1), goal, [snapshot])
+    examples = _examples(replace(prepared, table=table), grid, goal)
+    result = search(examples, grid, goal.rules, Ledger.of(store, examples), only_folds)
+    store.save(stages.FOLD_SCORES, result.fold_table(), goal, [snapshot])
     return save_winner(store, stages.BEST_MODEL, result, prepared.preparation, snapshot.name)
 
 
@@ -214,12 +231,13 @@ def knn_regression(
     return candidate.fit(examples.training).predict_for_each(examples.test.rows, sizes)
 
 
-def rank_panel_features(spark: SparkSession, data_dir: str, depth: int = Forest.depth) -> DataFrame:
+def rank_panel_features(spark: SparkSession, data_dir: str, depth: int | None = None) -> DataFrame:
     """Shortlist features from every usable measure and share of the history, by three methods.
 
     The ``score`` is the importance in boosted trees, the absolute weight in a lasso tuned on ten
-    folds, or the importance in a forest of that ``depth`` tuned on two. ``test_rmse`` is the error
-    of the method's model on held-out rows, which tells how far its ranking can be trusted.
+    folds, or the importance in a forest tuned on two, whose ``depth`` is by default chosen by
+    held-out error. ``test_rmse`` is the error of the method's model on the test rows, which tells
+    how far its ranking can be trusted.
     """
     prepared = _prepare_from_sources(spark, data_dir, FEATURE_SETS["all"])
     rows, features = labelled_rows(prepared), prepared.preparation.features
@@ -235,7 +253,7 @@ def rank_panel_features(spark: SparkSession, data_dir: str, depth: int = Forest.
         return rank_by_weight(tuned.model), tuned.test_rmse
 
     def by_forest() -> tuple[list[RankedFeature], float | None]:
-        tuned = search(examples.in_folds(FOREST_FOLDS), forest_grid(depth))
+        tuned = search(examples.in_folds(FOREST_FOLDS), forest_grid(examples.training, depth))
         return rank_features(tuned.model.importances()), tuned.test_rmse
 
     methods = {"boosted": by_boosting, "lasso": by_lasso, "forest": by_forest}

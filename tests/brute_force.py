@@ -7,6 +7,7 @@ import json
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -63,6 +64,11 @@ class Rows:
     def rmse(self, predict):
         return np.sqrt(self.mse(predict))
 
+    def scores(self, predict):
+        errors = np.abs(predict(self.x) - self.y)
+        found = {"mse": np.mean(errors**2), "mae": errors.mean(), "median_ae": np.median(errors)}
+        return found | {"r2": 1 - found["mse"] / self.y.var()}
+
     def validate(self, fit, folds):
         """The root mean errors on the held-out and on the fitted rows."""
         errors = []
@@ -135,6 +141,15 @@ def knn(x, y, k):
     return lambda queries: y[nearest(queries, x, k)[0]].mean(1)
 
 
+def exact_fits():
+    """The linear and neighbour models of the standard searches, by family and setting."""
+    fits = {("linear", 0): ridge, ("linear", 1): ridge}
+    fits |= {("knn", k): partial(knn, k=k) for k in (3, 5, 11, 19)}
+    for family in (ridge, lasso):
+        fits |= {(family.__name__, alpha): partial(family, alpha=alpha) for alpha in PENALTIES}
+    return fits
+
+
 def source_rows(data_dir, table):
     return pq.read_table(table_path(data_dir, table)).to_pylist()
 

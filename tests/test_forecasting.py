@@ -22,6 +22,7 @@ from regiocast.vocabulary import COUNTS, RATES
 from tests.brute_force import (
     PENALTIES,
     Rows,
+    exact_fits,
     knn,
     lasso,
     municipal_rows,
@@ -124,10 +125,7 @@ def test_without_training_rows_there_are_no_neighbours(spark, tmp_path):
 
 
 def test_the_full_search(spark, data_dir, rows, store):
-    fits = {("linear", 0): ridge, ("linear", 1): ridge}
-    fits |= {("knn", k): partial(knn, k=k) for k in (3, 5, 11, 19)}
-    for family in (ridge, lasso):
-        fits |= {(family.__name__, alpha): partial(family, alpha=alpha) for alpha in PENALTIES}
+    fits = exact_fits()
 
     scores = training.train_models(spark, data_dir, store).collect()
 
