@@ -2,30 +2,33 @@
 
 The trees of a host's pages are merged by the path of each node. What a template puts into a node
 is much the same on every page, and what an author puts there differs, so the entropy of a node's
-texts and of its presentation (the children it has) over the pages is its importance. The merged
-tree is a table with a row per node, built by aggregation: no host is ever held in one task.
+texts and of its presentation (the children it has) over the pages is its importance. Text blocks
+are the leaves. The merged tree is a table with a row per node, built by aggregation: no host is
+ever held in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import batched
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from xxhash import xxh64_intdigest
 
 from regiocast.llm import arrays
-from regiocast.llm.page_tree import PageTree, fingerprint
+from regiocast.llm.article import Page, Pruning, Rating
+from regiocast.llm.page_tree import NAMED, PageTree, fingerprint, inherited, wording
 from regiocast.llm.tables import identified, or_empty, stored, stored_outcome
 
 # How much of what a node's content lacks in importance a varied presentation can make up.
 _PRESENTATION_WEIGHT = 0.25
-_DIGITS = b"0123456789"
+# A block is site-wide if its node has it on this share of its pages, and on so many at least.
+_SITE_WIDE_SHARE, _SITE_WIDE_PAGES = 0.8, 3
+# Pages whose blocks agree in so many first characters are versions of one article.
+_OPENING_CHARS = 24
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 
 _FEATURE = pa.struct({"node": pa.int64(), "feature": pa.int64(), "chars": pa.int32()})
@@ -44,53 +47,62 @@ _PARSED = pa.schema(
         "url": pa.string(),
         "keys": pa.list_(pa.int64()),
         "parents": pa.list_(pa.int32()),
-        "marked": pa.list_(pa.bool_()),
+        "marks": pa.list_(pa.int8()),
         "is_article": pa.list_(pa.bool_()),
         "link_chars": pa.list_(pa.int32()),
         "owners": pa.list_(pa.int32()),
+        "kinds": pa.list_(pa.int8()),
         "blocks": pa.string(),
     }
 )
 _RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 
 
-class _Parsed(NamedTuple):
-    """A page without its markup: five lists by node, each block's node, and a line per block."""
-
-    keys: list[int]
-    parents: list[int]
-    marked: list[bool]
-    is_article: list[bool]
-    link_chars: list[int]
-    owners: list[int]
-    blocks: str
-
-
 def extract_main_text(
     pages: DataFrame, min_importance: float = 0.5, markup_weight: float = 0.1
 ) -> DataFrame:
     """Return ``page_id``, ``url`` and the ``text`` left when unimportant branches are removed.
 
     A branch's importance is that of its nodes, weighted by their text outside links. Branches
-    under ``min_importance`` go, except the one that leads to the page's most important text.
-    Reader comments vary as much as articles do, and a host with one page shows no entropy, so
-    what the markup calls a menu, advert, comment or the like, or puts outside the article, has its
-    importance multiplied by ``markup_weight``; at 1, entropy alone decides.
+    under ``min_importance`` go, except the one that leads to the most important text of the page
+    and its site. So do site-wide sentences among that text; headings stay with what follows them.
+
+    Reader comments vary as much as articles do, and a host with one page shows no entropy. What
+    the markup calls a menu, advert, comment or the like, or puts outside the article, therefore
+    weighs ``markup_weight`` times less in the choice of the main text, and goes unless that text
+    lies within it. At 1, entropy alone decides.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by an empty line. A null html gives an empty text, and pages without a url share no tree.
-    Rows without an id are left out, rows that share one count once with their greatest html, other
-    columns are ignored, and an empty table gives an empty result.
+    joined by an empty line. A page of any length is read whole, in linear time, and of equally
+    important texts the first is the main one. A null html gives an empty text, and pages without a
+    url share no tree. Rows without an id are left out, rows that share one count once with their
+    greatest html, other columns are ignored, and an empty table gives an empty result.
+    """
+    pages = _with_hosts(pages)
+    ratings = stored_outcome(lambda: _ratings_by_layout(pages), "layout-ratings")
+    parsed = pages.mapInArrow(_parse, from_arrow_schema(_PARSED))
+    prune = partial(_prune, Pruning(min_importance, markup_weight))
+    return parsed.join(ratings, "layout", "left").mapInArrow(prune, from_arrow_schema(_RESULT))
+
+
+def site_style_tree(pages: DataFrame) -> DataFrame:
+    """Each ``node`` that several ``pages`` of a host have, as the extraction sees it.
+
+    That is its ``presentation`` and ``content`` entropy from 0 to 1, its mean ``chars``, and as
+    ``template`` the wordings of its site-wide blocks.
     """
+    return _merged(_stored_outlines(_with_hosts(pages)))
+
+
+def _with_hosts(pages: DataFrame) -> DataFrame:
     page_id = F.col("page_id").cast("long")
     pages = identified(pages.select(page_id, or_empty("html").alias("text"), "url"), "page_id")
     host = F.nullif(F.regexp_extract(F.lower(F.trim("url")), _HOST, 1), F.lit(""))
-    pages = pages.withColumn("host", F.coalesce(host, F.concat(F.lit("/"), page_id)))
+    return pages.withColumn("host", F.coalesce(host, F.concat(F.lit("/"), page_id)))
 
-    ratings = stored_outcome(lambda: _ratings_by_layout(pages), "layout-ratings")
-    parsed = pages.mapInArrow(_parse, from_arrow_schema(_PARSED))
-    prune = partial(_prune, min_importance=min_importance, markup_weight=markup_weight)
-    return parsed.join(ratings, "layout", "left").mapInArrow(prune, from_arrow_schema(_RESULT))
+
+def _stored_outlines(pages: DataFrame) -> DataFrame:
+    return stored(pages.mapInArrow(_outlines, from_arrow_schema(_OUTLINE)), "page-outlines")
 
 
 def _ratings_by_layout(pages: DataFrame) -> DataFrame:
@@ -98,36 +110,43 @@ def _ratings_by_layout(pages: DataFrame) -> DataFrame:
 
     A site has far fewer layouts than pages, and a layout's row is no larger than one page.
     """
-    outlines = stored(pages.mapInArrow(_outlines, from_arrow_schema(_OUTLINE)), "page-outlines")
+    outlines = _stored_outlines(pages)
     nodes = outlines.select("layout", F.explode("features.node").alias("node")).distinct()
-    rated = nodes.join(stored(_site_style_tree(outlines), "site-style-tree"), "node")
+    rated = nodes.join(stored(_merged(outlines), "site-style-tree"), "node")
     lacking = _PRESENTATION_WEIGHT * F.col("presentation") * (1 - F.col("content"))
-    rating = F.struct("node", (F.col("content") + lacking).alias("importance"))
-    return rated.groupBy("layout").agg(F.map_from_entries(F.collect_list(rating)).alias("ratings"))
+    rating = F.struct("node", (F.col("content") + lacking).alias("importance"), "chars", "template")
+    return rated.groupBy("layout").agg(F.collect_list(rating).alias("ratings"))
 
 
-def _site_style_tree(outlines: DataFrame) -> DataFrame:
-    """The ``presentation`` and ``content`` entropy, from 0 to 1, of each node on several pages.
-
-    Pages of a host with the same article count once, or a copied one would look like a template.
-    """
+def _merged(outlines: DataFrame) -> DataFrame:
+    """Copies and versions of an article count once, or it would look like a template."""
     firsts = outlines.groupBy("copy").agg(F.min("page_id").alias("page_id"))
     features = outlines.join(firsts, "page_id", "left_semi").select(F.inline("features"))
     counted = features.groupBy("node", "feature").agg(
-        F.count("*").alias("pages"), F.sum("chars").alias("chars")
+        F.count("*").alias("holders"), F.sum("chars").alias("size")
     )
-    presented = F.when(F.col("chars") == 0, F.col("pages"))
+    presented = F.when(F.col("size") == 0, F.col("holders"))
 
     def entropy(weight: Column) -> Column:
-        sameness = F.try_divide(F.sum(weight * F.ln("pages")), F.sum(weight))
+        sameness = F.try_divide(F.sum(weight * F.ln("holders")), F.sum(weight))
         return F.coalesce(1 - F.try_divide(sameness, F.ln(F.sum(presented))), F.lit(1.0))
 
+    counted = stored(counted, "style-features")
     nodes = counted.groupBy("node").agg(
         F.sum(presented).alias("pages"),
         entropy(presented).alias("presentation"),
-        entropy(F.col("chars")).alias("content"),
+        entropy(F.col("size")).alias("content"),
+        (F.sum("size") / F.sum(presented)).alias("chars"),
+    )
+    nodes = nodes.where("pages > 1")
+    site_wide = (
+        counted.where((F.col("size") > 0) & (F.col("holders") >= _SITE_WIDE_PAGES))
+        .join(nodes, "node")
+        .where(F.col("holders") >= _SITE_WIDE_SHARE * F.col("pages"))
+        .groupBy("node")
+        .agg(F.collect_list("feature").alias("template"))
     )
-    return nodes.where("pages > 1")
+    return nodes.join(site_wide, "node", "left")
 
 
 def _outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,12 +156,11 @@ def _outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page_id, html, _, host in arrays.rows_of([batch]):
             page = PageTree(html, host)
             features = {(node.key, fingerprint(repr([*node.children]))): 0 for node in page.nodes}
-            for index, text in page.blocks:
-                wording = xxh64_intdigest(text.encode().translate(None, _DIGITS), 1) >> 1
-                features[page.nodes[index].key, wording] = len(text)
-            marked = _marked(page)
-            article = "\n".join(text for index, text in page.blocks if not marked[index])
-            copy = fingerprint(article, page.nodes[0].key)
+            for index, _, text in page.blocks:
+                features[page.nodes[index].key, wording(text)] = len(text)
+            marks = inherited(*zip(*((node.mark, node.parent) for node in page.nodes)))
+            openings = [text[:_OPENING_CHARS] for at, _, text in page.blocks if marks[at] < NAMED]
+            copy = fingerprint("\n".join(openings), page.nodes[0].key)
             listed = [(*key, chars) for key, chars in features.items()]
             rows.append((page_id, _layout(page), copy, listed))
         yield arrays.batch_of(rows, _OUTLINE)
@@ -153,78 +171,31 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for page_id, html, url, host in arrays.rows_of([batch]):
             page = PageTree(html, host)
-            parsed = _Parsed(
+            parsed = Page(
                 keys=[node.key for node in page.nodes],
                 parents=[node.parent for node in page.nodes],
-                marked=_marked(page),
+                marks=[node.mark for node in page.nodes],
                 is_article=[node.tag in ("article", "main") for node in page.nodes],
                 link_chars=[node.link_chars for node in page.nodes],
-                owners=[index for index, _ in page.blocks],
-                blocks="\n".join(text for _, text in page.blocks),
+                owners=[index for index, _, _ in page.blocks],
+                kinds=[kind for _, kind, _ in page.blocks],
+                blocks="\n".join(text for *_, text in page.blocks),
             )
             rows.append((_layout(page), page_id, url, *parsed))
         yield arrays.batch_of(rows, _PARSED)
 
 
-def _prune(
-    batches: Iterable[pa.RecordBatch], min_importance: float, markup_weight: float
-) -> Iterator[pa.RecordBatch]:
+def _prune(pruning: Pruning, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pages in batched(arrays.rows_of(batches), 256):
         rows = []
         for _, page_id, url, *parts, ratings in pages:
-            page = _Parsed(*parts)
-            staying = _staying_nodes(page, dict(ratings or ()), min_importance, markup_weight)
-            blocks = zip(page.owners, page.blocks.split("\n"))
-            rows.append((page_id, url, "\n\n".join(text for at, text in blocks if at in staying)))
+            tree = {
+                own["node"]: Rating(own["importance"], own["chars"], {*(own["template"] or ())})
+                for own in ratings or ()
+            }
+            rows.append((page_id, url, "\n\n".join(pruning.article(Page(*parts), tree))))
         yield arrays.batch_of(rows, _RESULT)
 
 
 def _layout(page: PageTree) -> int:
     return fingerprint(repr(sorted({node.key for node in page.nodes})))
-
-
-def _marked(page: PageTree) -> list[bool]:
-    """Which nodes are, or lie within, something that the markup sets apart from the article."""
-    marked = [False]
-    for node in page.nodes[1:]:
-        marked.append(node.chrome or marked[node.parent])
-    return marked
-
-
-def _staying_nodes(
-    page: _Parsed, importance: Mapping[int, float], min_importance: float, markup_weight: float
-) -> set[int]:
-    """The nodes whose text stays. A node that only this page has counts as fully important."""
-    chars = [0] * len(page.keys)
-    for index, text in zip(page.owners, page.blocks.split("\n")):
-        chars[index] += len(text)
-    worth = [
-        importance.get(key, 1.0) * max(size - linked, 0)
-        for key, size, linked in zip(page.keys, chars, page.link_chars)
-    ]
-    priors = [markup_weight if marked else 1.0 for marked in page.marked]
-    eligible = [at for at, prior in enumerate(priors) if prior >= min_importance]
-    spine = [max(eligible, key=lambda at: (worth[at], chars[at]), default=0)]
-    while spine[-1]:
-        spine.append(page.parents[spine[-1]])
-
-    article = {next((at for at in spine if page.is_article[at]), 0)}
-    for at, parent in enumerate(page.parents):
-        if parent in article:
-            article.add(at)
-        priors[at] = priors[at] if at in article else markup_weight
-        if priors[at] < min_importance:
-            worth[at] = chars[at] = 0
-
-    def is_important(at: int) -> bool:
-        return priors[at] * (worth[at] / chars[at] if chars[at] else 1) >= min_importance
-
-    staying, reached = {spine[0], *filter(is_important, spine)}, set(spine)
-    for at in range(len(chars) - 1, 0, -1):
-        worth[page.parents[at]] += worth[at]
-        chars[page.parents[at]] += chars[at]
-    for at, parent in enumerate(page.parents):
-        if parent in reached and at not in reached and is_important(at):
-            reached.add(at)
-            staying.add(at)
-    return staying

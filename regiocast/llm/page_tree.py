@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from html import unescape
 
 from xxhash import xxh64_intdigest
 
+# A block is text that stands loose in a container, a paragraph or the like, or a heading.
+LOOSE, PARAGRAPH, HEADING = range(3)
+# How strongly markup says that a node is not the article: a name only has such a word in it, a
+# name says nothing else, or the element's kind or being hidden leaves no doubt.
+HINTED, NAMED, APART = 1, 2, 100
+
 
 def _names(listed: str) -> frozenset[str]:
     return frozenset(listed.split())
@@ -20,6 +27,7 @@ _TEXT_BLOCKS = _names(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption address details "
     "summary table caption thead tbody tfoot tr td th center hgroup legend"
 )
+_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 # The open elements that a start tag ends without an end tag; any block also ends a paragraph.
 _ENDS = {
     "li": ("li",),
@@ -30,7 +38,7 @@ _ENDS = {
     "tr": ("td", "th", "tr"),
 }
 # Tags, and words in a class, id or role, by which markup says that something is not the article.
-_CHROME_TAGS = _names("nav footer aside form menu dialog")
+_CHROME_TAGS = _names("nav footer aside menu dialog")
 _CHROME_WORDS = _names(
     "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar "
     "masthead banner footer contentinfo copyright sidebar complementary widget related "
@@ -38,6 +46,12 @@ _CHROME_WORDS = _names(
     "newsletter subscribe signup login search ad ads advert adverts advertisement adsense sponsor "
     "sponsored promo share sharing social comment comments disqus reply replies"
 )
+# Words that only say where such a part stands or what shape it has.
+_PLACE_WORDS = _names(
+    "site page global main primary secondary top bottom left right inner outer bar box block area "
+    "section panel list item items links posts buttons slot thread form wrap wrapper container "
+    "user reader"
+)
 _ARTICLE_WORDS = _names("article post entry story")
 # A class that starts so describes the state or topic of an element, not its part in the page.
 _MODIFIER = re.compile(r"(?<!\S)(?:has|no|tag|category)[-_]\S*|\bwith(?:out)?[-_]\S*")
@@ -51,11 +65,10 @@ _TOKEN = re.compile(
     r"|[!?][^<>]*+>)",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|(\S*))""")
+_NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|(\S*))""")
 _HIDDEN = re.compile(r"""\shidden(?:=|\s*/?$|\s+[\w-]+=)|display:\s*none|aria-hidden=["']?true""")
 _LETTERS = re.compile("[a-z]+")
-# Siblings with one label are told apart by their number, up to this one.
-_LAST_ORDINAL = 8
+_DIGITS = b"0123456789"
 
 
 @dataclass(slots=True)
@@ -65,18 +78,18 @@ class Node:
     key: int
     parent: int
     tag: str = "body"
-    chrome: bool = False
+    mark: int = 0
     in_article: bool = False
     children: Counter[str] = field(default_factory=Counter)
     link_chars: int = 0
 
 
 class PageTree:
-    """The ``nodes`` of a page, parents first, and its ``blocks`` as (node, text) in page order."""
+    """The ``nodes`` of a page, parents first, and its ``blocks`` as (node, kind, text)."""
 
     def __init__(self, html: str, host: str) -> None:
         self.nodes = [Node(fingerprint(host), parent=-1)]
-        self.blocks: list[tuple[int, str]] = []
+        self.blocks: list[tuple[int, int, str]] = []
         self._open = [("body", 0)]
         self._open_counts: Counter[str] = Counter()
         self._text: list[str] = []
@@ -105,7 +118,9 @@ class PageTree:
 
     def _end_block(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
-            self.blocks.append((self._open[-1][1], text))
+            tag, index = self._open[-1]
+            kind = HEADING if tag in _HEADINGS else PARAGRAPH if tag in _TEXT_BLOCKS else LOOSE
+            self.blocks.append((index, kind, text))
         self._text.clear()
 
     def _pop(self) -> str:
@@ -121,32 +136,61 @@ class PageTree:
         while self._open[-1][0] in ("p", *_ENDS.get(tag, ())):
             self._pop()
         index = self._open[-1][1]
-        names = " ".join(map("".join, _NAMING.findall(attributes))) if attributes else ""
-        hidden = bool(attributes and _HIDDEN.search(attributes))
-        if tag in _CONTAINERS or names or hidden or (index == 0 and tag in ("td", "ul")):
-            index = self._add_node(index, tag, names, hidden)
+        words, mark = _read_names(attributes) if attributes else ([], 0)
+        if tag in _HEADINGS and mark < APART:
+            mark = 0
+        if tag in _CONTAINERS or mark or (index == 0 and tag in ("td", "ul")):
+            index = self._add_node(index, tag, words, mark)
         self._open.append((tag, index))
         self._open_counts[tag] += 1
         if tag == "main" or (tag == "h1" and self.nodes[index].in_article):
             # Whatever surrounds the article's title is no menu or form, whatever it is called.
             while index > self._last_titled:
                 node = self.nodes[index]
-                node.chrome, index = node.tag in ("aside", "footer"), node.parent
+                node.mark, index = APART * (node.tag in ("aside", "footer")), node.parent
             self._last_titled = self._open[-1][1]
 
-    def _add_node(self, parent_index: int, tag: str, names: str, hidden: bool) -> int:
-        parent, words = self.nodes[parent_index], _LETTERS.findall(_MODIFIER.sub("", names))
-        label = ".".join([tag, *words[:2]])
-        ordinal = parent.children[label] = min(parent.children[label] + 1, _LAST_ORDINAL)
+    def _add_node(self, parent_index: int, tag: str, words: list[str], mark: int) -> int:
+        parent, label = self.nodes[parent_index], ".".join([tag, *words[:2]])
+        parent.children[label] += 1
         is_article = tag in ("article", "main") or not _ARTICLE_WORDS.isdisjoint(words)
         in_article = is_article or parent.in_article
         site_header = "header" in (tag, *words) and not in_article
-        chrome = hidden or site_header or tag in _CHROME_TAGS or not _CHROME_WORDS.isdisjoint(words)
-        key = fingerprint(f"{label} {ordinal}", parent.key)
-        self.nodes.append(Node(key, parent_index, tag, chrome, in_article))
+        by_kind = HINTED * (tag == "form"), NAMED * site_header, APART * (tag in _CHROME_TAGS)
+        key = fingerprint(f"{label} {parent.children[label]}", parent.key)
+        self.nodes.append(Node(key, parent_index, tag, max(mark, *by_kind), in_article))
         return len(self.nodes) - 1
 
 
+def _read_names(attributes: str) -> tuple[list[str], int]:
+    """The words of an element's classes, id and role, and the mark that its attributes earn.
+
+    An id is often made from a heading, as ``related-work`` is, so it gives no mere hint.
+    """
+    all_words, mark = [], APART * bool(_HIDDEN.search(attributes))
+    for attribute, *quoted in _NAMING.findall(attributes):
+        for name in _MODIFIER.sub("", "".join(quoted)).split():
+            words = _LETTERS.findall(name)
+            all_words += words
+            if not _CHROME_WORDS.isdisjoint(words):
+                says_more = any(own not in _CHROME_WORDS for own in set(words) - _PLACE_WORDS)
+                mark = max(mark, HINTED * (attribute != "id") if says_more else NAMED)
+    return all_words, mark
+
+
+def inherited(values: Sequence[int], parents: Sequence[int]) -> list[int]:
+    """For each node, the sum of its own value and those of all nodes above it."""
+    sums = [values[0]]
+    for value, parent in zip(values[1:], parents[1:]):
+        sums.append(value + sums[parent])
+    return sums
+
+
+def wording(text: str) -> int:
+    """A hash of a block that is the same whatever dates and counts a template has filled in."""
+    return xxh64_intdigest(text.encode().translate(None, _DIGITS), 1) >> 1
+
+
 def fingerprint(text: str, seed: int = 0) -> int:
     """A hash that is the same in every process and fits a signed 64-bit column."""
     return xxh64_intdigest(text.encode(), seed) >> 1

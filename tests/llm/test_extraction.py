@@ -1,12 +1,19 @@
 """Main text from made-up sites, by entropy alone and with the help of markup."""
 
+import math
+import re
 import time
+from collections import Counter, defaultdict
+from html import unescape
 
+import pandas as pd
 import pytest
 
-from regiocast.llm.extraction import extract_main_text
+from regiocast.llm.extraction import extract_main_text, site_style_tree
 from regiocast.llm.page_tree import PageTree
-from tests.llm.made_up import by_id, pages, prose
+from regiocast.llm.queries import page_main_texts
+from tests.llm.made_up import by_id, edited, pages, prose
+from tests.support import sample_dir
 
 
 def texts_of(spark, rows, **settings):
@@ -24,7 +31,7 @@ def texts_of(spark, rows, **settings):
     ],
 )
 def test_blocks_of_loose_markup(html, blocks):
-    assert [text for _, text in PageTree(html, "host").blocks] == blocks
+    assert [text for *_, text in PageTree(html, "host").blocks] == blocks
 
 
 @pytest.mark.parametrize("piece", ["<div>x", "<a b='", "<", "<!", "</p>", "<script ", "<main>"])
@@ -68,5 +75,88 @@ def test_markup_removes_what_entropy_cannot_see(spark):
     assert texts_of(spark, rows) == {1: article, 2: article, 3: "", 4: "", 5: "", 6: rows[-1][2]}
 
 
+TEMPLATE = "".join(f"<div>{prose(f'template {at}', 5 + 9 * at)}</div>" for at in range(12))
+NOTICES = "<p>We use cookies to serve you.</p>", "<p>Copyright 2020 by the site.</p>"
+# Made-up layouts of a title and two paragraphs, and the heading that stands between these, if any.
+LAYOUTS = {
+    TEMPLATE + "<div>{0}</div><div>{1}</div><div>{2}</div>" + TEMPLATE: None,
+    '<div class="content-sidebar-wrap"><article><h2>{0}</h2><p>{1}<p>{2}</article>'
+    '<div class="sidebar">{other}</div></div>': None,
+    '<form id="aspnetForm"><div id="menu">{other}</div>'
+    '<div id="content"><h2>{0}</h2><p>{1}<p>{2}</div></form>': None,
+    '<article><h1>{0}</h1><p>{1}<section id="related-work"><p>{2}</section></article>': None,
+    '<article><h1>{0}</h1><p>{1}<h2 id="social-history">History</h2><p>{2}</article>': "History",
+    '<article><header><h1 class="entry-title"><a href="/a">{0}</a></h1></header>'
+    '<div class="entry-content"><p>{1}<p>{2}</div></article>': None,
+    '<div><h1>The site</h1></div><div><h1>{0}</h1><p>{1}<h2 id="method">How we did it</h2><p>{2}'
+    '</div><div id="comments"><p>{other}</div>': "How we did it",
+    f"<div><h1>{{0}}</h1>{NOTICES[0]}<p>{{1}}</p><p>{{2}}</p>{NOTICES[1]}</div>": None,
+}
+
+
+def test_the_whole_article_and_nothing_else_comes_out_of_any_layout(spark):
+    rows, expected = [], {}
+    for site, (layout, heading) in enumerate(LAYOUTS.items()):
+        for at in range(10 * site, 10 * site + 10):
+            title, first, second = (prose(f"{at} {size}", size) for size in (4, 40, 12))
+            html = layout.format(title, first, second, other=prose(at, 90))
+            rows.append((at, f"http://{site}.example/{at}", html))
+            expected[at] = "\n\n".join(filter(None, [title, first, heading, second]))
+    assert texts_of(spark, rows) == expected
+
+
+def test_versions_of_one_article_are_no_template_and_ties_go_to_the_first(spark):
+    blocks, rows, expected = [prose(f"block {at}", 30) for at in range(6)], [], {}
+    for at, tag in enumerate(["p"] * 2 + ["div"] * 5):
+        title, *rest = [*blocks[:-1], f"{prose(0, 9)} {edited(blocks[-1], at, 1)}"]
+        body = "".join(f'<{tag} class="text">{text}</{tag}>' for text in rest)
+        rows.append((at, f"http://{tag}.example/{at}", f"<h1>{title}</h1>{body}"))
+        expected[at] = "\n\n".join([title, *rest])
+    rows.append((9, None, "<article>first</article><article>other</article>"))
+    assert texts_of(spark, rows) == expected | {9: "first"}
+
+
+def test_entropies_equal_those_of_a_plain_tree(spark):
+    htmls = [
+        f"<div>{prose(at, 9)}<p>{prose(at % 2, 3)}</div><div>{'<menu></menu>' * (at % 3)}same</div>"
+        for at in range(12)
+    ]
+    styles, texts = defaultdict(Counter), defaultdict(Counter)
+    for page in (PageTree(html, "a.example") for html in htmls):
+        for node in page.nodes:
+            styles[node.key][tuple(node.children)] += 1
+        for index, _, text in page.blocks:
+            texts[page.nodes[index].key][text] += 1
+    rows = [(at, "http://a.example/", html) for at, html in enumerate(htmls)]
+    tree = by_id(site_style_tree(pages(spark, rows)), "node")
+
+    assert set(tree) == set(styles)
+    for key, row in tree.items():
+        count, size = styles[key].total(), sum(len(text) * n for text, n in texts[key].items())
+        presentation = -sum(n / count * math.log(n / count, count) for n in styles[key].values())
+        spread = sum(len(text) * n * math.log(n, count) for text, n in texts[key].items())
+        content = 1 - spread / size if size else 1
+        assert row[1:5] == pytest.approx((count, presentation, content, size / count))
+
+
+def test_the_sample_pages_also_without_any_telling_tag_or_class(spark):
+    table = pd.read_parquet(f"{sample_dir('sf0.1')}/pages.parquet")
+    expected, neutral = {}, []
+    for page_id, url, html in table[["page_id", "url", "html"]].to_numpy():
+        article = re.search("<article>(.*)</article>", html, re.DOTALL)[1].replace("<b>", "")
+        blocks = (" ".join(unescape(part).split()) for part in re.split("<[^>]*>", article))
+        expected[page_id] = "\n\n".join(filter(None, blocks))
+        plain = re.sub('(</?)(?:nav|article|footer|div class="ad")>', r"\1div>", html)
+        neutral.append((page_id, url, plain))
+    found = by_id(page_main_texts(spark, sample_dir("sf0.1")), "page_id")
+    assert {at: row[2:] for at, row in found.items()} == {
+        at: (text, len(text)) for at, text in expected.items()
+    }
+    # An unmarked advert that is new on nearly every page of its host looks like an author's text.
+    by_entropy = texts_of(spark, neutral)
+    assert all(expected[at] in text for at, text in by_entropy.items())
+    assert sum(expected[at] == text for at, text in by_entropy.items()) > 0.99 * len(expected)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert texts_of(spark, []) == {}
