@@ -9,22 +9,25 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from regiocast.llm import arrays
 from regiocast.llm.counters import count_hashes, counter_of
 from regiocast.llm.tables import document_texts, or_empty, stored
-from regiocast.llm.words import ngrams, plain_words
+from regiocast.llm.words import Hashed, ngrams, plain_words
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 # The filter that spares most n-grams the join has 2**26 bits (8 MB), however large the benchmark.
 _FILTER_BITS = 26
+# Each 64 of those bits form a slot, which also knows the length of its longest item.
+_SLOT_BITS = _FILTER_BITS - 6
 
 _HASHES = pa.list_(pa.int64())
-_ITEM = pa.schema({"item_id": pa.int64(), "item_words": pa.binary(), "seeds": _HASHES})
+_RUN = pa.struct({"seed": pa.int64(), "bits": pa.float64(), "is_rare": pa.bool_()})
+_ITEM = pa.schema({"item_id": pa.int64(), "item_words": pa.binary(), "runs": pa.list_(_RUN)})
 _PASSAGE = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int64(), "words": pa.binary(), "seeds": _HASHES}
 )
@@ -40,10 +43,18 @@ class Seeding:
     A run is a seed if the corpus's word frequencies give it less than one chance in
     2**``min_bits``, or if it is in the rarer half of its item. Rarity by words, rather than by a
     count of the run itself, keeps an item findable that has leaked into thousands of documents.
+
+    A run that more than ``holders`` different items share, such as a stock phrase, is not rare
+    among them: it stands only for the shortest so many. Every item also keeps the run that the
+    fewest others have, so a verbatim copy is always found.
+
+    An item with fewer words is looked for whole. If its words are so common that chance alone
+    would put it into the corpus several times, only a text that has no other words matches it.
     """
 
     words: int = 3
     min_bits: float = 27.0
+    holders: int = 4
 
 
 def find_contamination(
@@ -55,13 +66,14 @@ def find_contamination(
     of ``align_items`` or else 0, and for a contaminated document ``item_id``: the best item, or of
     equally good ones the smallest.
 
-    A null or empty text is clean, as is every text if there are no items. Rows without an id are
-    left out, documents that share one count once with their greatest text, other columns are
-    ignored, and an empty table gives an empty result.
+    A null or empty text is clean, as is every text if there are no items. A text of any length is
+    searched whole, in passages a few times as long as the items that they may hold. Rows without
+    an id are left out, documents that share one count once with their greatest text, other columns
+    are ignored, and an empty table gives an empty result.
     """
     texts = document_texts(documents)
     best = F.min(F.struct((-F.col("score")).alias("loss"), "item_id"))
-    found = _align(texts, items, seeding).groupBy("doc_id").agg(best.alias("best"))
+    found = _align(texts, items, min_score, seeding).groupBy("doc_id").agg(best.alias("best"))
     score = F.coalesce(-F.col("best.loss"), F.lit(0.0))
     return texts.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id",
@@ -71,15 +83,17 @@ def find_contamination(
     )
 
 
-def align_items(documents: DataFrame, items: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
-    """Align each item with every passage that holds one of its seeds.
+def align_items(
+    documents: DataFrame, items: DataFrame, min_score: float = 0.0, seeding: Seeding = Seeding()
+) -> DataFrame:
+    """Align each item with every passage that has a seed of it and words enough for ``min_score``.
 
-    Case and punctuation do not count. Returns ``doc_id``, ``item_id``, the number of the
-    document's ``last_word`` in the alignment, and its Smith-Waterman ``score`` as a share of what
-    a verbatim copy gets. Items with fewer words than a seed cannot be told from chance and match
-    nothing; items that share an id are each looked for.
+    Case and punctuation do not count, and in scripts without spaces each character is a word.
+    Returns ``doc_id``, ``item_id``, the number of the document's ``last_word`` in the alignment,
+    and its Smith-Waterman ``score`` as a share of what a verbatim copy gets. Items with the same
+    words count once under their smallest id; items that share an id are each looked for.
     """
-    return _align(document_texts(documents), items, seeding).distinct()
+    return _align(document_texts(documents), items, min_score, seeding).distinct()
 
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -96,83 +110,113 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return int(best.max()), int(best.argmax()) - 1
 
 
-def _align(texts: DataFrame, items: DataFrame, seeding: Seeding) -> DataFrame:
-    items = stored(_seeded_items(texts, items, seeding), "benchmark-items")
-    passages = stored(_passages(texts, items, seeding), "benchmark-passages")
-    items = items.withColumn("version", F.xxhash64("item_words"))
-    item_key, passage_key = ["item_id", "version"], ["doc_id", "start"]
+def _align(texts: DataFrame, items: DataFrame, min_score: float, seeding: Seeding) -> DataFrame:
+    items = stored(_rated_items(texts, items, seeding), "benchmark-items")
+    seeds = stored(_seeds(items, seeding), "benchmark-seeds")
+    passages = stored(_passages(texts, seeds, seeding), "benchmark-passages")
+    passages = passages.withColumn("passage", F.xxhash64("start", "seeds"))
     pairs = (
-        passages.select(*passage_key, F.explode("seeds").alias("seed"))
-        .join(items.select(*item_key, F.explode("seeds").alias("seed")), "seed")
-        .select(*passage_key, *item_key)
+        passages.select("doc_id", "passage", F.explode("seeds").alias("seed"))
+        .join(seeds, "seed")
+        .select("doc_id", "passage", "version")
         .distinct()
-        .join(items, item_key)
-        .join(passages.drop("seeds"), passage_key)
-        .select(*passage_key, "words", "item_id", "item_words")
+        .join(items.drop("runs"), "version")
+        .join(passages.drop("seeds"), ["doc_id", "passage"])
+        .select("doc_id", "start", "words", "item_id", "item_words")
     )
-    return pairs.mapInArrow(_score_pairs, from_arrow_schema(_ALIGNMENT))
+    return pairs.mapInArrow(partial(_score_pairs, min_score), from_arrow_schema(_ALIGNMENT))
+
+
+def _words(texts: pa.Array) -> Hashed:
+    return plain_words(texts, split_unspaced=True)
 
 
-def _seeded_items(texts: DataFrame, items: DataFrame, seeding: Seeding) -> DataFrame:
-    """Each item's words and rare seeds."""
-    counts = count_hashes(texts, lambda batch: plain_words(batch).hashes)
+def _rated_items(texts: DataFrame, items: DataFrame, seeding: Seeding) -> DataFrame:
+    """Each ``version``, a distinct sequence of words, with its runs and how rare those are."""
+    counts = count_hashes(texts, lambda batch: _words(batch).hashes)
     surprise = np.log2((counts.sum() + 1) / (counts + 1)).astype(np.float16)
     shared_surprise = texts.sparkSession.sparkContext.broadcast(surprise)
+    # Chance puts a run with so many bits into the whole corpus fewer than four times.
+    beyond_chance = min(seeding.min_bits, float(np.log2(counts.sum() + 1)) - 2)
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches):
-            words = plain_words(batch["text"])
-            runs = ngrams(words, seeding.words).per_text()
-            rows = []
-            for item_id, own, own_runs in zip(batch["item_id"].to_pylist(), words.per_text(), runs):
-                if len(own) >= seeding.words:
-                    word_bits = shared_surprise.value[counter_of(own)]
-                    bits = np.convolve(word_bits, np.ones(seeding.words), "valid")
-                    seeds = np.unique(own_runs[bits >= min(seeding.min_bits, np.median(bits))])
-                    rows.append((item_id, own.tobytes(), seeds.view(np.int64)))
+            words, rows = _words(batch["text"]), []
+            per_text = zip(words.per_text(), ngrams(words, seeding.words).per_text())
+            for item_id, (own, runs) in zip(batch["item_id"].to_pylist(), per_text):
+                if len(own) == 0:
+                    continue
+                size = min(len(own), seeding.words)
+                bits = np.convolve(shared_surprise.value[counter_of(own)], np.ones(size), "valid")
+                if size < seeding.words and bits[0] >= beyond_chance:
+                    runs = ngrams(Hashed(own, np.array([0, size])), size).hashes
+                is_rare = bits >= min(seeding.min_bits, np.median(bits))
+                rated = zip(runs.view(np.int64).tolist(), bits.tolist(), is_rare.tolist())
+                rows.append((item_id, own.tobytes(), list(set(rated))))
             yield arrays.batch_of(rows, _ITEM)
 
     named = items.select(F.col("item_id").cast("long"), or_empty("text").alias("text"))
-    return named.dropna().distinct().mapInArrow(choose, from_arrow_schema(_ITEM))
+    versions = named.dropna().mapInArrow(rate, from_arrow_schema(_ITEM)).groupBy("item_words")
+    distinct = versions.agg(F.min("item_id").alias("item_id"), F.first("runs").alias("runs"))
+    return distinct.withColumn("version", F.xxhash64("item_words"))
 
 
-def _passages(texts: DataFrame, items: DataFrame, seeding: Seeding) -> DataFrame:
+def _seeds(items: DataFrame, seeding: Seeding) -> DataFrame:
+    """Each ``seed`` with the ``version`` and ``n_words`` of the few items that it stands for."""
+    n_words = F.expr("int(length(item_words) DIV 8) AS n_words")
+    runs = items.select("version", n_words, F.inline("runs"))
+    # Spark applies this limit inside each task too, so a common run does not pile up in one.
+    place = F.row_number().over(Window.partitionBy("seed").orderBy("n_words", "version"))
+    rare = runs.where("is_rare").withColumn("place", place).where(F.col("place") <= seeding.holders)
+    most_own = F.min(F.struct("count", -F.col("bits"), "seed"))["seed"].alias("seed")
+    held = runs.join(runs.groupBy("seed").count(), "seed")
+    own = held.groupBy("version", "n_words").agg(most_own)
+    return own.union(rare.select(own.columns)).distinct()
+
+
+def _passages(texts: DataFrame, seeds: DataFrame, seeding: Seeding) -> DataFrame:
     """The stretches of text around possible seeds, wide enough for any alignment through them."""
     bit = F.shiftrightunsigned("seed", 64 - _FILTER_BITS)
-    filled = (
-        items.select(F.explode("seeds").alias("seed"), F.length("item_words").alias("size"))
-        .select(bit.alias("bit"), "size")
-        .groupBy(F.shiftright("bit", 6))
-        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"), F.max("size"))
+    slots = seeds.withColumn("bit", bit).groupBy(F.shiftright("bit", _FILTER_BITS - _SLOT_BITS))
+    filled = slots.agg(
+        F.expr("bit_or(shiftleft(1L, int(bit % 64)))"),
+        F.max("n_words"),
+        F.expr(f"bit_or(shiftleft(1L, least(n_words, {seeding.words})))"),
     )
-    places, bits, sizes = (column.to_numpy() for column in filled.toArrow())
-    seed_filter = np.zeros(1 << (_FILTER_BITS - 6), "<i8")
-    seed_filter[places] = bits
+    slot, bits, longest, size_bits = (column.to_numpy() for column in filled.toArrow())
+    seed_filter, reaches = np.zeros(1 << _SLOT_BITS, "<i8"), np.zeros(1 << _SLOT_BITS, np.int32)
     # Beyond this many words, the gaps of an alignment cost more than all matches can earn.
-    reach = int(sizes.max(initial=0)) // 8 * (1 + MATCH // -GAP)
-    shared_filter = texts.sparkSession.sparkContext.broadcast(seed_filter.view(np.uint8))
-    scan = partial(_scan, seed_filter=shared_filter, size=seeding.words, reach=reach)
+    seed_filter[slot], reaches[slot] = bits, longest * (1 + MATCH // -GAP)
+    shorter = [size for size in range(1, seeding.words) if (size_bits >> size & 1).any()]
+    shared = texts.sparkSession.sparkContext.broadcast((seed_filter.view(np.uint8), reaches))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.text_slices(batches):
+            found = _scan(batch, [*shorter, seeding.words], *shared.value)
+            yield arrays.batch_of(list(found), _PASSAGE)
+
     return texts.mapInArrow(scan, from_arrow_schema(_PASSAGE))
 
 
 def _scan(
-    batches: Iterable[pa.RecordBatch], seed_filter, size: int, reach: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.text_slices(batches):
-        words = plain_words(batch["text"])
-        runs = ngrams(words, size)
+    batch: pa.RecordBatch, sizes: list[int], seed_filter: np.ndarray, reaches: np.ndarray
+) -> Iterator[tuple]:
+    """The passages of a batch. Seeds share one only if their items are of like length."""
+    words, ids = _words(batch["text"]), batch["doc_id"].to_pylist()
+    for runs in (ngrams(words, size) for size in sizes):
         bits = (runs.hashes >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
-        hits = np.flatnonzero(seed_filter.value[bits >> 3] >> (bits & 7) & 1)
-        owners = np.searchsorted(runs.offsets, hits, "right") - 1
-        apart = _passage_starts(hits, owners, reach)
-        ids, passages = batch["doc_id"].to_pylist(), []
-        for owner, near in zip(owners[apart], np.split(hits, apart[1:])):
-            own = words.hashes[words.offsets[owner] : words.offsets[owner + 1]]
-            first, last = near[[0, -1]] - runs.offsets[owner]
-            start = max(first - reach, 0)
-            seeds = np.unique(runs.hashes[near]).view(np.int64)
-            passages.append((ids[owner], start, own[start : last + reach].tobytes(), seeds))
-        yield arrays.batch_of(passages, _PASSAGE)
+        passed = np.flatnonzero(seed_filter[bits >> 3] >> (bits & 7) & 1)
+        needed = reaches[bits[passed] >> (_FILTER_BITS - _SLOT_BITS)]
+        scales = np.frexp(needed)[1]
+        for scale in np.unique(scales):
+            hits, reach = passed[scales == scale], int(needed[scales == scale].max())
+            owners = np.searchsorted(runs.offsets, hits, "right") - 1
+            apart = _passage_starts(hits, owners, reach)
+            for owner, near in zip(owners[apart], np.split(hits, apart[1:])):
+                own = words.hashes[words.offsets[owner] : words.offsets[owner + 1]]
+                first, last = near[[0, -1]] - runs.offsets[owner]
+                start, seeds = max(first - reach, 0), np.unique(runs.hashes[near]).view(np.int64)
+                yield ids[owner], start, own[start : last + reach].tobytes(), seeds
 
 
 def _passage_starts(hits: np.ndarray, owners: np.ndarray, reach: int) -> np.ndarray:
@@ -186,11 +230,13 @@ def _passage_starts(hits: np.ndarray, owners: np.ndarray, reach: int) -> np.ndar
     return np.flatnonzero(apart | arrays.changes(into_cluster // reach))
 
 
-def _score_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score_pairs(min_score: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pairs in batched(arrays.rows_of(batches), 1024):
         rows = []
         for doc_id, start, words, item_id, item_words in pairs:
-            item = np.frombuffer(item_words, np.uint64)
-            points, last = smith_waterman(item, np.frombuffer(words, np.uint64))
-            rows.append((doc_id, item_id, points / (MATCH * len(item)), start + last))
+            item, passage = np.frombuffer(item_words, np.uint64), np.frombuffer(words, np.uint64)
+            # No alignment scores more than the share of the item's words that the passage has.
+            if np.isin(item, passage, kind="sort").mean() >= min_score:
+                points, last = smith_waterman(item, passage)
+                rows.append((doc_id, item_id, points / (MATCH * len(item)), start + last))
         yield arrays.batch_of(rows, _ALIGNMENT)

@@ -11,6 +11,11 @@ import pyarrow.compute as pc
 
 from regiocast.llm.arrays import ODD_MULTIPLIER, bytes_of, octets_at, offsets_of, ranges, scramble
 
+# Ranges of code points, each as its start and its exclusive end. The scripts are Thai and Lao,
+# Burmese, Khmer, kana with the common ideographs, and the rare ideographs.
+_UNSPACED = (0xE00, 0xF00, 0x1000, 0x10A0, 0x1780, 0x1800, 0x3040, 0xA000, 0x20000, 0x40000)
+_WIDE_PUNCTUATION = (0xFF01, 0xFF10, 0xFF1A, 0xFF21, 0xFF3B, 0xFF41, 0xFF5B, 0xFF66)
+
 
 class Hashed(NamedTuple):
     """Hashes in text order; those of text ``i`` are ``hashes[offsets[i]:offsets[i + 1]]``."""
@@ -28,15 +33,28 @@ def spaced_words(texts: pa.Array) -> Hashed:
     return _hash_runs(data, offsets, (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
 
 
-def plain_words(texts: pa.Array) -> Hashed:
-    """The lower-cased runs of letters and digits, so that case and punctuation do not count."""
+def plain_words(texts: pa.Array, *, split_unspaced: bool = False) -> Hashed:
+    """The lower-cased runs of letters and digits, so that case and punctuation do not count.
+
+    With ``split_unspaced``, each character of a script that is written without spaces is a word.
+    """
     data, offsets = bytes_of(pc.utf8_lower(texts))
     inside = (data >= 0x80) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
     # In UTF-8, Latin-1 signs start with C2, general punctuation with E2 80 and CJK's with E3 80.
     signs = np.flatnonzero(data == 0xC2)
     marks = np.flatnonzero((data[:-1] | 1 == 0xE3) & (data[1:] == 0x80))
     inside[np.concatenate([signs, signs + 1, marks, marks + 1, marks + 2])] = False
-    return _hash_runs(data, offsets, inside)
+    if not split_unspaced:
+        return _hash_runs(data, offsets, inside)
+    starts = np.flatnonzero(data >= 0xE0)
+    first, second, third = (data[starts + at].astype(np.int32) for at in range(3))
+    leading, is_long = (first & 0xF) << 12 | (second & 0x3F) << 6 | third & 0x3F, first >= 0xF0
+    points = np.where(is_long, leading << 6, leading)
+    wide = starts[np.searchsorted(_WIDE_PUNCTUATION, points, "right") % 2 == 1]
+    inside[np.concatenate([wide, wide + 1, wide + 2])] = False
+    alone = np.searchsorted(_UNSPACED, points, "right") % 2 == 1
+    breaks = np.concatenate([starts[alone], starts[alone] + 3 + is_long[alone]])
+    return _hash_runs(data, offsets, inside, breaks)
 
 
 def ngrams(words: Hashed, size: int) -> Hashed:
@@ -53,11 +71,13 @@ def ngrams(words: Hashed, size: int) -> Hashed:
     return Hashed(scramble(hashes), offsets)
 
 
-def _hash_runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Hashed:
-    """Hash each maximal run of ``inside`` bytes within a text, eight bytes at a time."""
+def _hash_runs(
+    data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, *breaks: np.ndarray
+) -> Hashed:
+    """Hash each run of ``inside`` bytes within a text and between ``breaks``, eight at a time."""
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
-    joined[offsets] = False
+    joined[np.concatenate([offsets, *breaks])] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     sizes = np.flatnonzero(inside & ~joined[1:]) + 1 - starts
     octets = octets_at(data)

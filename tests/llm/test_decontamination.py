@@ -1,12 +1,14 @@
 """Alignment against the textbook recurrence, and planted copies of benchmark items."""
 
+import random
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from regiocast.llm.decontamination import align_items, find_contamination, smith_waterman
 from regiocast.llm.tables import stored
-from tests.llm.made_up import by_id, documents, edited, prose, with_odd_rows
+from tests.llm.made_up import by_id, documents, edited, prose, with_odd_rows, words
 
 SEQUENCES = st.lists(st.integers(0, 3), min_size=1, max_size=15)
 ITEM = prose("item", 40)
@@ -39,7 +41,7 @@ def test_verbatim_and_edited_copies_are_caught_and_clean_texts_are_not(spark):
     clean = [None, "", "ok", prose(5, 500), f"{prose(6, 30)} {' '.join(parts[:7])}"]
     clean.append(" ".join(reversed(parts)))
     table = documents(spark, dict(enumerate(leaks + clean)))
-    benchmark = items(spark, [(8, ITEM), (9, ITEM), (1, None), (2, "ok"), (3, prose("other", 20))])
+    benchmark = items(spark, [(8, ITEM), (9, ITEM), (1, None), (2, "no"), (3, prose("other", 20))])
     rows = by_id(find_contamination(table, benchmark))
 
     assert [rows[at].item_id for at in sorted(rows)] == [8] * len(leaks) + [None] * len(clean)
@@ -64,6 +66,59 @@ def test_a_dump_of_the_whole_benchmark_is_aligned_in_short_passages(spark, monke
     assert max(longest) <= 9 * 20
 
 
+def test_short_items_and_those_without_spaces_are_found(spark):
+    question, rare, filler = "下列哪一项是光合作用的主要产物？", prose("rare", 2), "of the " * 40
+    benchmark = items(spark, [(1, question), (2, rare), (3, "of the"), (4, "ok")])
+    planted = {
+        question: 1,
+        f"请回答，{question.replace('主要', '重要')}答案是氧气。": 1,
+        f"{prose(1, 30)} {rare.upper()}! {prose(2, 30)}": 2,
+        "Of the...": 3,
+        "ok": 4,
+        "今天的天气很好，我们一起去公园散步。": None,
+        f"{prose(3, 30)} {filler} {rare.split()[0]}": None,
+    }
+    rows = by_id(find_contamination(documents(spark, dict(enumerate(planted))), benchmark))
+    assert [rows[at].item_id for at in sorted(rows)] == list(planted.values())
+
+
+def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark):
+    stock = "which of the following"
+    texts = {at: f"{prose(at, 20)} {stock} {prose(-at - 1, 20)}" for at in range(200)}
+    listed = [(at, f"{stock} {prose(f'item {at}', 1)}") for at in range(200)]
+    table, benchmark = documents(spark, texts | {-1: listed[77][1]}), items(spark, listed)
+    alignments = align_items(table, benchmark).collect()
+    assert len(alignments) <= 2 * 4 * len(texts) and (-1, 77, 1.0, 4) in alignments
+    assert align_items(table, benchmark, min_score=0.9).collect() == [(-1, 77, 1.0, 4)]
+
+
+def test_recall_against_aligning_every_document_with_every_item(spark):
+    rng, vocabulary = random.Random(0), list(dict.fromkeys(words("vocabulary", 1500)))
+    weights = [1 / rank for rank in range(1, len(vocabulary) + 1)]
+
+    def draw(count):
+        return rng.choices(range(len(vocabulary)), weights, k=count)
+
+    def spelled(sequences):
+        return [(at, " ".join(vocabulary[n] for n in own)) for at, own in enumerate(sequences)]
+
+    def garbled(item, share):
+        edits = ([], draw(1), draw(2))
+        return [n for word in item for n in (rng.choice(edits) if rng.random() < share else [word])]
+
+    listed = [draw(rng.randint(12, 60)) for _ in range(25)]
+    texts = [draw(40) + garbled(listed[at % 25], at % 12 / 16) + draw(40) for at in range(300)]
+    best = [
+        max(smith_waterman(np.array(item), np.array(text))[0] / 2 / len(item) for item in listed)
+        for text in texts
+    ]
+    table = documents(spark, dict(spelled(texts)))
+    found = find_contamination(table, items(spark, spelled(listed)))
+    flagged = {row.doc_id: row.score for row in found.where("contaminated").collect()}
+    assert all(score == best[at] for at, score in flagged.items())
+    assert len(flagged) >= 0.95 * sum(score >= 0.4 for score in best) > 150
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, {}), items(spark, [(1, ITEM)])).collect() == []
     verdicts = find_contamination(documents(spark, {1: ITEM}), items(spark, []))
