@@ -38,7 +38,13 @@ _BLOCK_BYTES = 1 << 17
 _STRETCH = 1 << 15
 
 _SEGMENT = pa.schema(
-    {"anchor": pa.int64(), "doc_id": pa.int64(), "start": pa.int32(), "windows": pa.int32()}
+    {
+        "anchor": pa.int64(),
+        "doc_id": pa.int64(),
+        "start": pa.int32(),
+        "windows": pa.int32(),
+        "uses": pa.int32(),
+    }
 )
 _PASSAGE = pa.schema(
     {
@@ -87,8 +93,9 @@ def remove_repeats(documents: DataFrame, min_length: int = 100, crowd: int = 256
     Returns ``doc_id``, ``n_bytes``, ``spans`` (maximal removed runs as byte ``start`` and
     exclusive ``stop``), ``kept`` (the other bytes) and ``text`` (``kept`` without the remains of
     characters that a span cut through). A null text is empty, and texts under ``min_length`` stay
-    whole. Rows without an id are left out, rows that share one count once with their greatest
-    text, other columns are ignored, and an empty table gives an empty result.
+    whole. A very long text is searched in stretches, and one that only repeats a short pattern
+    costs less than prose. Rows without an id are left out, rows that share one count once with
+    their greatest text, other columns are ignored, and an empty table gives an empty result.
     """
     if min_length < 8:
         raise ValueError("min_length must be at least 8 bytes")
@@ -116,7 +123,7 @@ def _routes(segments: DataFrame, crowd: int) -> DataFrame:
     salts = F.pow(F.lit(2), F.ceil(F.log2(F.ceil(F.col("uses") / crowd)))).cast("long")
     homes = (
         segments.groupBy("anchor")
-        .agg(F.count("*").alias("uses"), F.min(place).alias("home"))
+        .agg(F.sum("uses").alias("uses"), F.min(place).alias("home"))
         .where("uses > 1")
         .select("anchor", "home", salts.alias("salts"))
     )
@@ -163,9 +170,10 @@ def _beaten(runs: DataFrame, length: int) -> DataFrame:
 
 
 def _segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Cut every text's windows into runs that take their anchor from the same place.
+    """Cut every text's windows into runs with the same anchor, and count its ``uses`` there.
 
-    The anchor stands at another offset in each window of a run, so no two of them are equal.
+    An anchor from a single place stands at another offset in each window, so no two of them are
+    equal. In periodic text it comes from very many places, which count by the room they take.
     """
     for batch in arrays.text_slices(batches, 1 << 20):
         data, offsets = arrays.bytes_of(batch["text"])
@@ -182,12 +190,15 @@ def _segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         stops = np.minimum(np.append(starts[1:], len(data)), offsets[rows + 1] - length + 1)
         whole = stops > starts
         starts, stops, rows = starts[whole], stops[whole], rows[whole]
-        columns = [
-            anchors[np.searchsorted(run_starts, starts, "right") - 1].view(np.int64),
-            batch["doc_id"].to_numpy()[rows],
-            (starts - offsets[rows]).astype(np.int32),
-            (stops - starts).astype(np.int32),
-        ]
+        anchors = anchors[np.searchsorted(run_starts, starts, "right") - 1].view(np.int64)
+        windows, starts = stops - starts, starts - offsets[rows]
+
+        keys = (rows, anchors, starts // _STRETCH)
+        firsts = np.flatnonzero(np.any([*map(arrays.changes, keys)], axis=0))
+        windows, places = np.add.reduceat(windows, firsts), np.diff(firsts, append=len(starts))
+        uses = np.minimum(places, 2 + windows // length)
+        numbers = (column.astype(np.int32) for column in (starts[firsts], windows, uses))
+        columns = [anchors[firsts], batch["doc_id"].take(rows[firsts]), *numbers]
         yield pa.record_batch(columns, schema=_SEGMENT)
 
 

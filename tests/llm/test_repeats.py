@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from regiocast.llm.burrows_wheeler import common_prefixes, suffix_array
 from regiocast.llm.repeats import remove_repeats
+from regiocast.llm.tables import stored
 from tests.llm.made_up import by_id, documents, edited, prose
 
 
@@ -33,6 +34,7 @@ def corpus():
     texts += [texts[0], edited(texts[0], 1, 4), long, long[30_000:70_000], f"{shared} {shared}"]
     texts += [f"{prose(at, 9)} {shared} {prose(at + 50, 9)}" for at in range(1, 40)]
     texts += ["é" + "q" * 50 + "r" * 49 + "ü", "è" + "q" * 50 + "r" * 49 + "ö", "\0" * 250]
+    texts += [(prose(size, 30)[:size] * 9000)[:40_000] + "end" for size in (7, 68, 70, 130)]
     return {1000 - 7 * at if at % 2 else at - 5: text for at, text in enumerate(texts)}
 
 
@@ -60,5 +62,21 @@ def test_removes_exactly_what_starts_earlier(spark, length, crowd):
     assert all(set(row.text) <= set(texts[at]) for at, row in rows.items() if row.spans)
 
 
+def test_ten_megabytes_of_one_pattern_travel_in_few_segments(spark, monkeypatch):
+    most_routes = []
+
+    def measured(table, purpose):
+        table = stored(table, purpose)
+        if "routes" in table.columns:
+            most_routes.extend(table.selectExpr("max(size(routes))").first())
+        return table
+
+    monkeypatch.setattr("regiocast.llm.repeats.stored", measured)
+    text = "IF(id = 0, repeat('=', 10000000), repeat('ab', 5000000)) AS text"
+    rows = sorted(remove_repeats(spark.range(2).selectExpr("id AS doc_id", text)).collect())
+    assert [(row.spans, row.text) for row in rows] == [([(1, 10**7)], "="), ([(2, 10**7)], "ab")]
+    assert most_routes[0] < 400
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, {})).collect() == []
