@@ -11,6 +11,9 @@ blocks of that product that can hold a link are computed:
    block's pivot, and pairs below the overlap that their sizes demand are discarded.
 4. Two rows that both reach the pivot are connected already. Products between bands are needed
    only for the other rows, so a large group of close copies costs linear work.
+5. Rare n-grams that no other row has add nothing to any overlap, which bounds the size of a row's
+   partners. Rows are banded by that bound, and bands that cannot hold a link never meet, so many
+   documents that share a template without being similar cost linear work too.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -82,9 +85,9 @@ def jaccard_components(
     at once and does not change the result.
 
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that it reaches. A
-    text that is null or has no word links with nothing. Rows without an id are left out, rows that
-    share one count once with their greatest text, other columns are ignored, and an empty table
-    gives an empty result.
+    text that is null or has no word links with nothing, and a very long one is compared whole, in
+    a band with fewer others. Rows without an id are left out, rows that share one count once with
+    their greatest text, other columns are ignored, and an empty table gives an empty result.
     """
     texts = document_texts(documents)
     return stored_outcome(lambda: _components(texts, similarity, band_rows), "jaccard-components")
@@ -150,9 +153,11 @@ def _block_members(outlines: DataFrame) -> DataFrame:
 
     # The rarest shingle that two linked prefixes share has must_share - 1 others after it.
     decisive = F.greatest(F.size("blocks") - F.col("must_share") + 1, F.lit(0))
-    sizes = outlines.select("doc_id", "n_shingles", "must_share")
+    sizes = outlines.select("doc_id", "n_shingles", "must_share", F.size("prefix").alias("rare"))
     return found.join(sizes, "doc_id").select(
         "doc_id",
+        "n_shingles",
+        (F.col("n_shingles") - F.col("rare") + F.size("blocks")).alias("sharable"),
         F.ceil(F.col("n_shingles") / _NGRAMS_PER_UNIT).alias("weight"),
         (F.size("blocks") / F.col("n_shingles")).alias("typical"),
         F.explode(F.array_distinct(F.slice("blocks", 1, decisive))).alias("block"),
@@ -191,28 +196,45 @@ def _links(
     )
     within = stored(multiply(within), "jaccard-within")
     banded = members.where("bands > 1").join(within, ["block", "doc_id"]).where(~is_pivot)
-    across = multiply(_band_pairs(banded, band_rows))
+    across = multiply(_band_pairs(banded, similarity.percent, band_rows))
     return within.unionByName(across).select("doc_id", "first")
 
 
-def _band_pairs(members: DataFrame, band_rows: int) -> DataFrame:
-    """Band the rows that missed the pivot, and pair each such band with every band of its block."""
+def _band_pairs(members: DataFrame, percent: int, band_rows: int) -> DataFrame:
+    """The rows of each pair of bands that may hold a link with a row that missed the pivot.
 
-    def bands_for(which: Column) -> Column:
-        return F.ceil(F.sum(F.when(which, F.col("weight")).otherwise(0)) / band_rows)
-
-    members = stored(members.select("block", "doc_id", "weight", "settled"), "jaccard-banded")
-    settled, n_open = F.col("settled"), F.col("open_bands")
-    counts = members.groupBy("block").agg(
-        bands_for(~settled).alias("open_bands"), bands_for(settled).alias("settled_bands")
-    )
-    band = F.when(settled, n_open + _band_among("settled_bands")).otherwise(_band_among(n_open))
-    partners = _up_to(F.when(settled, n_open).otherwise(n_open + F.col("settled_bands")))
-    paired = members.join(stored(counts.where(n_open > 0), "jaccard-open"), "block").select(
-        "block", "doc_id", "settled", band.alias("band"), F.explode(partners).alias("partner")
+    Of two rows, take the one whose prefix ends first in the order of rarity. A shingle that is in
+    no other prefix is then not in the other row at all, so only ``sharable`` ones can overlap, and
+    the other row can have ``room`` shingles at most.
+    """
+    room = F.expr(f"sharable * {100 + percent} DIV {percent} - n_shingles AS room")
+    members = members.select("block", "doc_id", "weight", "settled", "n_shingles", room)
+    members = _banded(stored(members, "jaccard-banded"), band_rows)
+    bands = members.groupBy("block", "band", "settled").agg(
+        F.max("room").alias("room"), F.min("n_shingles").alias("smallest")
     )
+    bands = bands.withColumn("least", F.min("smallest").over(Window.partitionBy("block")))
+    roomy = bands.where("room >= least").select("block", "band", "settled", "room")
+    others = bands.selectExpr("block", "band AS partner", "settled AS also", "smallest")
     product = F.shiftleft(F.least("band", "partner"), 32) + F.greatest("band", "partner")
-    return paired.select("block", "doc_id", "settled", product.alias("product"))
+    products = (
+        roomy.join(others, "block")
+        .where("room >= smallest AND NOT (settled AND also)")
+        .select("block", F.explode(F.array("band", "partner")).alias("band"), product)
+        .toDF("block", "band", "product")
+    )
+    paired = members.join(stored(products.distinct(), "jaccard-products"), ["block", "band"])
+    return paired.select("block", "doc_id", "settled", "product")
+
+
+def _banded(members: DataFrame, band_rows: int) -> DataFrame:
+    """Add ``band``, in order of ``room`` and odd for settled rows, without sorting any block."""
+    kind = ["block", "settled", "room"]
+    before = F.sum("total").over(Window.partitionBy(kind[:2]).orderBy("room")) - F.col("total")
+    histogram = members.groupBy(kind).agg(F.sum("weight").alias("total"))
+    placed = members.join(stored(histogram.withColumn("before", before), "jaccard-rooms"), kind)
+    number = F.floor((F.col("before") + _band_among("total")) / band_rows)
+    return placed.withColumn("band", 2 * number + F.col("settled").cast("int"))
 
 
 def _band_among(count: str | Column) -> Column:

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from regiocast.llm import jaccard
 from regiocast.llm.jaccard import Similarity, jaccard_components
 from regiocast.llm.overlaps import overlap_counts, similar_rows
 from tests.llm.made_up import by_id, documents, edited, prose, words
@@ -36,6 +37,8 @@ def corpus():
     texts += [" ".join(words("edge", 102)[:count]) for count in (102, 92)]
     texts += [" ".join(words("under", 102)[:count]) for count in (102, 91)]
     texts += [f"{prose('common', 50)} {prose(seed, 30)}" for seed in range(20)]
+    # Texts on one template, of which only some with few own words are similar.
+    texts += [f"{prose('form', 100)} {prose(f'own {at}', 2 + at % 19)}" for at in range(40)]
     return {(37 * at) % 1009 - 20: text for at, text in enumerate(texts)}
 
 
@@ -56,5 +59,22 @@ def test_components_equal_those_of_all_similar_pairs(spark, size, percent, band_
     assert found == brute_force(texts, size, percent)
 
 
+def test_a_shared_template_costs_linear_work_also_beside_near_copies(spark, monkeypatch):
+    sent, pair_bands = [], jaccard._band_pairs
+
+    def counted(*arguments):
+        operands = pair_bands(*arguments)
+        sent.append(operands.count())
+        return operands
+
+    monkeypatch.setattr(jaccard, "_band_pairs", counted)
+    for count in (300, 1200):
+        texts = {at: f"{prose('template', 200)} {prose(at, 15)}" for at in range(count)}
+        texts[-1] = f"{texts[5]} more"
+        found = jaccard_components(documents(spark, texts), Similarity(3, 90), band_rows=32)
+        assert found.where("doc_id <> component_id").collect() == [(5, 213, -1)]
+    assert sent[1] <= 5 * sent[0] and sent[1] <= 5 * 1200
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard_components(documents(spark, {})).collect() == []
