@@ -21,9 +21,10 @@ def archive_pages(
     """Write one record for each of ``pages`` (page_id, url, html) into ``folder``.
 
     Of pages with equal payloads of ``min_shared_bytes`` or more, the one with the smallest id is a
-    response and the others are revisits that refer to it. A null html is an empty payload, and a
-    page without url gets a URN. Rows without an id are left out, rows that share one count once
-    with their greatest html, other columns are ignored, and an empty table gives an empty folder.
+    response and the others are revisits that refer to it. A null html is an empty payload, a very
+    long one is one record too, and a page without url gets a URN. Rows without an id are left out,
+    rows that share one count once with their greatest html, other columns are ignored, and an
+    empty table gives an empty folder.
     """
     page_id, original = F.col("page_id"), F.col("original")
     payload = or_empty("html").cast("binary").alias("payload")

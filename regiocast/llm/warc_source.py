@@ -2,8 +2,12 @@
 
 A column stands for the header of its name: ``ip_address`` is WARC-IP-Address, so a schema can ask
 for any header. ``http_headers`` and ``payload`` are the two parts of a record's block, and
-``file`` is the archive. Predicates on all other columns are decided from the headers, and the
-block is decoded only for the records that pass and only if the schema has one of its parts.
+``file`` is the archive. A block is decoded only if the schema has one of its parts.
+
+The predicate of :func:`read_warc` is pushed down: it is decided from the headers, and the blocks of
+other records are never decoded. Spark 4.1 keeps one reader per load, with whichever predicates it
+was given last, so a plain ``spark.read`` leaves all filtering to Spark. It also needs a path with
+its scheme on a cluster, which :func:`read_warc` and :func:`write_warc` add by themselves.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 import io
 import operator
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -25,6 +30,7 @@ from pyspark.sql.types import IntegralType, StructType
 
 from regiocast.llm.arrays import batch_of, rows_of
 from regiocast.llm.warc_records import BLANK_LINE, Record, pack_record, read_records
+from regiocast.sources.files import Location
 
 DEFAULT_SCHEMA = (
     "record_id string, record_type string, target_uri string, date string, content_type string, "
@@ -34,6 +40,7 @@ DEFAULT_SCHEMA = (
 
 _BLOCK_COLUMNS = ("http_headers", "payload")
 _BATCH_BYTES = 4 << 20
+_PUSH_DOWN = "fixed_predicates"
 # Headers whose name does not follow from the column's.
 _HEADER_NAMES = {
     "record_type": "WARC-Type",
@@ -67,9 +74,9 @@ def read_warc(
     Files are packed into partitions of about ``partition_bytes``. An absent header is null.
     """
     register(spark)
-    records = spark.read.format(WarcSource.name()).schema(schema).load(path, **options)
-    # Spark 4.1 keeps one reader per load, with whichever predicates it was given last. No later
-    # filter passes this non-deterministic one, so all uses of the result see the same records.
+    reader = spark.read.format(WarcSource.name()).schema(schema).option(_PUSH_DOWN, True)
+    records = reader.load(Location(spark, path).uri, **options)
+    # No later filter passes this non-deterministic one, so the reader's predicates never change.
     return records.where(where).where(F.spark_partition_id() >= 0)
 
 
@@ -79,7 +86,8 @@ def write_warc(records: DataFrame, path: str, **options) -> None:
     A null header is left out, a null payload is empty, and line breaks in a header are escaped.
     """
     register(records.sparkSession)
-    records.write.format(WarcSource.name()).mode("append").save(path, **options)
+    folder = Location(records.sparkSession, path).uri
+    records.write.format(WarcSource.name()).mode("append").save(folder, **options)
 
 
 def register(spark: SparkSession) -> None:
@@ -103,7 +111,7 @@ class WarcSource(datasource.DataSource):
 
     def reader(self, schema: StructType) -> WarcReader:
         partition_bytes = int(self.options.get("partition_bytes", 32 << 20))
-        return WarcReader(self.options["path"], schema, partition_bytes)
+        return WarcReader(self.options["path"], schema, partition_bytes, _PUSH_DOWN in self.options)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -120,13 +128,16 @@ class Archives(datasource.InputPartition, datasource.WriterCommitMessage):
 
 
 class WarcReader(datasource.DataSourceReader):
-    def __init__(self, path: str, schema: StructType, partition_bytes: int) -> None:
+    def __init__(
+        self, path: str, schema: StructType, partition_bytes: int, push_down: bool = True
+    ) -> None:
         self.path, self.schema, self.partition_bytes = path, schema, partition_bytes
+        self.push_down = push_down
         self.predicates: list[Callable[[dict], bool | None]] = []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterator[datasource.Filter]:
         for condition in filters:
-            if predicate := _header_predicate(condition):
+            if self.push_down and (predicate := _header_predicate(condition)):
                 self.predicates.append(predicate)
             else:
                 yield condition
@@ -167,17 +178,18 @@ class WarcReader(datasource.DataSourceReader):
 
 
 class WarcWriter(datasource.DataSourceArrowWriter):
-    """Tasks write under hidden names; only the attempts that Spark accepted get real ones."""
+    """Tasks write into a hidden folder of this write; only the attempts that count leave it."""
 
     def __init__(self, path: str, columns: list[str], file_bytes: int) -> None:
         self.path, self.columns, self.file_bytes = path, columns, file_bytes
+        self.drafts = f".drafts-{uuid.uuid4().hex}"
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Archives:
         system, folder = _resolve(self.path)
-        system.create_dir(folder)
+        system.create_dir(f"{folder}/{self.drafts}")
         members, drafts = self._members(iterator), []
         for first in members:
-            drafts.append(f"{folder}/.{uuid.uuid4().hex}.warc.gz")
+            drafts.append(f"{folder}/{self.drafts}/part-{uuid.uuid4().hex}.warc.gz")
             with system.open_output_stream(drafts[-1], None, buffer_size=1 << 18) as file:
                 for member in chain([first], members):
                     file.write(member)
@@ -189,7 +201,13 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         system, folder = _resolve(self.path)
         system.create_dir(folder)
         for draft in chain.from_iterable(message.paths for message in messages):
-            system.move(draft, f"{folder}/part-{draft.rpartition('/.')[2]}")
+            system.move(draft, f"{folder}/{draft.rpartition('/')[2]}")
+        self.abort(messages)
+
+    def abort(self, messages: list[Archives | None]) -> None:
+        system, folder = _resolve(self.path)
+        if system.get_file_info(f"{folder}/{self.drafts}").type == fs.FileType.Directory:
+            system.delete_dir(f"{folder}/{self.drafts}")
 
     def _members(self, batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
         derived = {*_BLOCK_COLUMNS, "content_length", "file"}
@@ -237,10 +255,11 @@ def _archives_below(path: str) -> list[fs.FileInfo]:
     return [
         file
         for file in system.get_file_info(fs.FileSelector(root, recursive=True))
-        if file.is_file and not file.base_name.startswith((".", "_"))
+        if file.is_file and not re.search("/[._]", file.path.removeprefix(root))
     ]
 
 
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
+    """A task has no session to ask for the default file system, so a bare path is a local one."""
     system, inner = fs.FileSystem.from_uri(path if ":/" in path else os.path.abspath(path))
     return system, inner.rstrip("/")

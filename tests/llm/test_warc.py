@@ -6,13 +6,15 @@ import hashlib
 import io
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import datasource
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
 from regiocast.llm.archives import archive_pages, restore_pages
 from regiocast.llm.warc_records import pack_record, read_records
-from regiocast.llm.warc_source import WarcReader, read_warc
+from regiocast.llm.warc_source import WarcReader, read_warc, register, write_warc
 from tests.llm.made_up import by_id, pages, prose
 
 SCHEMA = (
@@ -70,6 +72,30 @@ def test_one_dataframe_serves_queries_with_different_filters(spark, tmp_path):
     assert records.where(F.col("content_length") < 5).first().payload == b"info"
     assert records.count() == 2
 
+    register(spark)
+    loaded = spark.read.format("warc").load(str(tmp_path))
+    counts = loaded.count(), loaded.where("record_type = 'response'").count(), loaded.count()
+    assert counts == (2, 1, 2)
+
+
+def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
+    folder, rows = tmp_path / "a crawl", spark.range(30_000, numPartitions=1)
+    failing = rows.selectExpr("binary(IF(id < 29999, 'x', raise_error('made up'))) AS payload")
+    with pytest.raises(Exception, match="made up"):
+        write_warc(failing, str(folder))
+    write_warc(rows.limit(1).selectExpr("binary('y') AS payload"), str(folder))
+    assert len(list(folder.iterdir())) == 1
+    assert [row.payload for row in read_warc(spark, str(folder)).collect()] == [b"y"]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.text("abc:é/"), st.binary(max_size=3000) | st.sampled_from(PLAIN))))
+def test_any_records_come_back_packed_or_unpacked(records):
+    packed = b"".join(pack_record({"WARC-Note": note}, block, 3) for note, block in records)
+    for archive in (packed, gzip.decompress(packed)):
+        found = read_records(io.BytesIO(archive))
+        assert [(record.headers["warc-note"], record.block()) for record in found] == records
+
 
 @pytest.mark.parametrize(
     "content",
