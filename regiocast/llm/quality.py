@@ -27,6 +27,9 @@ class QualityLimits:
     ``max_line_documents`` of the host's distinct texts and in more than ``max_line_share`` of
     them. A document is depleted if, without such lines, fewer than ``min_words_left`` words or
     less than ``min_share_left`` of its words remain.
+
+    With ``count_versions_once``, texts that are mostly such lines, and agree in the longest of
+    them, count as one. Near copies then do not turn their own article into boilerplate.
     """
 
     min_words: int = 20
@@ -35,6 +38,7 @@ class QualityLimits:
     max_line_share: float = 0.01
     min_words_left: int = 10
     min_share_left: float = 0.3
+    count_versions_once: bool = False
 
 
 def apply_quality_rules(
@@ -51,9 +55,9 @@ def apply_quality_rules(
     twice in the text), ``base_failed``, ``kept`` (neither failed nor depleted),
     ``n_removed_lines``, ``n_removed_words`` and ``text`` without the removed lines.
 
-    A null text is empty and fails; null hosts form one host. Rows without an id are left out, rows
-    that share one count once with their greatest text, other columns are ignored, and an empty
-    table gives an empty result.
+    A null text is empty and fails, and a very long one is measured whole; null hosts form one host.
+    Rows without an id are left out, rows that share one count once with their greatest text, other
+    columns are ignored, and an empty table gives an empty result.
     """
     host = F.col(host) if isinstance(host, str) else host
     texts = document_texts(documents, F.xxhash64(host).alias("host"))
@@ -89,18 +93,40 @@ def _boilerplate(texts: DataFrame, limits: QualityLimits) -> DataFrame:
     lines = stored(lines, "quality-lines")
 
     host_sizes = lines.groupBy("host").agg(F.count_distinct("copy").alias("host_documents"))
+    host_sizes = stored(host_sizes, "quality-hosts")
+    found = _common_lines(lines, host_sizes, limits)
+    if limits.count_versions_once:
+        found = _common_lines(_as_versions(found, lines), host_sizes, limits)
+    return found.groupBy("doc_id").agg(
+        F.collect_list("number").alias("removed_lines"), F.sum("n").alias("removed_words")
+    )
+
+
+def _common_lines(lines: DataFrame, host_sizes: DataFrame, limits: QualityLimits) -> DataFrame:
+    """The ``lines`` that too many distinct values of ``copy`` have on their host."""
     common = (
         lines.groupBy("host", "line")
         .agg(F.count_distinct("copy").alias("documents"))
         .where(F.col("documents") > limits.max_line_documents)
-        .join(stored(host_sizes, "quality-hosts"), "host")
+        .join(host_sizes, "host")
         .where(F.col("documents") > limits.max_line_share * F.col("host_documents"))
         .select("host", "line")
     )
-    found = lines.join(stored(common, "quality-boilerplate"), ["host", "line"], "left_semi")
-    return found.groupBy("doc_id").agg(
-        F.collect_list("number").alias("removed_lines"), F.sum("n").alias("removed_words")
+    return lines.join(stored(common, "quality-boilerplate"), ["host", "line"], "left_semi")
+
+
+def _as_versions(common: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``common`` lines; a text that is mostly those takes the longest as its ``copy``."""
+    common = stored(common, "quality-common")
+    longest = F.max(F.struct("n", "line"))["line"].alias("version")
+    versions = (
+        common.groupBy("doc_id")
+        .agg(F.sum("n").alias("shared"), longest)
+        .join(lines.groupBy("doc_id").agg(F.sum("n").alias("words")), "doc_id")
+        .where("2 * shared > words")
     )
+    versions = stored(versions.select("doc_id", "version"), "quality-versions")
+    return common.join(versions, "doc_id", "left").withColumn("copy", F.coalesce("version", "copy"))
 
 
 def _measures(text: Column) -> Column:

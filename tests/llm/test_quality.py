@@ -1,7 +1,8 @@
 """Quality rules against plain Python and hand-worked hosts."""
 
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 from regiocast.llm.quality import QualityLimits, apply_quality_rules
 from tests.llm.made_up import by_id, documents, prose
@@ -57,5 +58,28 @@ def test_lines_that_a_host_repeats_go_and_depleted_documents_with_them(spark):
     assert lenient.where("n_removed_lines > 0").isEmpty()
 
 
+def test_the_line_rule_equals_plain_python(spark):
+    rng, pool = random.Random(0), [prose(f"line {at}", 3 + at % 9) for at in range(90)]
+    weights, texts = [1 / (1 + at) for at in range(90)], {}
+    for at in range(150):
+        lines = [f"{line} {rng.randint(0, 99)}" for line in rng.choices(pool, weights, k=4)]
+        texts[at] = "\n".join([*lines, "", prose(at, rng.randint(1, 30))])
+    texts |= dict.fromkeys(range(150, 210, 3), texts[0])
+
+    def normal(line):
+        return tuple(WORD.findall(re.sub("[0-9]+", "0", line.lower())))
+
+    holders = defaultdict(set)
+    for at, text in texts.items():
+        for line in filter(None, map(normal, text.split("\n"))):
+            holders[at % 3, line].add(text)
+    rows = by_id(apply_quality_rules(documents(spark, texts, source=lambda at: str(at % 3))))
+    for at, text in texts.items():
+        rest = "\n".join(own for own in text.split("\n") if len(holders[at % 3, normal(own)]) <= 5)
+        depleted = rest != text and len(normal(rest)) < max(10, 0.3 * len(normal(text)))
+        assert (rows[at].text, rows[at].kept) == (rest, not (depleted or rows[at].base_failed))
+    assert any(not (row.kept or row.base_failed) for row in rows.values())
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert apply_quality_rules(documents(spark, {})).collect() == []
