@@ -33,9 +33,9 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
     it overlaps a neighbour from an earlier rule; of equal intervals the earlier rule's stays.
     Suppressed detections are listed only for base rules.
 
-    A null or empty text has no words and no detections. Rows without an id are left out, rows that
-    share one count once with their greatest text, other columns are ignored, and an empty table
-    gives an empty result.
+    A null or empty text has no words and no detections, and a very long one is scanned whole. Rows
+    without an id are left out, rows that share one count once with their greatest text, other
+    columns are ignored, and an empty table gives an empty result.
     """
     matches = _matches(document_texts(documents), rules).repartition("doc_id")
     document = Window.partitionBy("doc_id")

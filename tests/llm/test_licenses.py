@@ -1,5 +1,6 @@
 """License detection on hand-worked statements, and the soundness of the keyword gates."""
 
+import random
 import re
 import string
 
@@ -69,3 +70,32 @@ def test_no_match_escapes_its_keywords():
 
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_licenses(documents(spark, {})).collect() == []
+
+
+def test_suppression_equals_a_comparison_of_all_matches(spark):
+    patterns = ["a b", "b c a", "c", "a b", "a(?: a)+", "b(?: c)? b", "c a b c"]
+    rules = [Rule(str(at), (own[0],), own, 0.5) for at, own in enumerate(patterns)]
+    rng = random.Random(0)
+    texts = {at: " ".join(rng.choices("abcx", k=25)) for at in range(80)}
+    rows = by_id(scan_licenses(documents(spark, texts), rules))
+
+    def covers(one, other):
+        wider = one[:2] != other[:2]
+        return one[0] <= other[0] and other[1] <= one[1] and (wider or one[2] < other[2])
+
+    def outranks(one, other):
+        return one[0] <= other[1] and other[0] <= one[1] and one[2] < other[2]
+
+    for doc_id, text in texts.items():
+        matches = [
+            (match.start() // 2, match.end() // 2, priority)
+            for priority, pattern in enumerate(patterns)
+            for match in re.finditer(pattern, text)
+        ]
+        outer = sorted(own for own in matches if not any(covers(other, own) for other in matches))
+        expected = [
+            (*own[:2], str(own[2]))
+            for at, own in enumerate(outer)
+            if not any(outranks(other, own) for other in outer[max(at - 1, 0) : at + 2])
+        ]
+        assert [detection[:3] for detection in rows[doc_id].detections] == expected

@@ -1,6 +1,9 @@
 """The stages on planted cases, and the queries on the sample tables."""
 
+import base64
+import hashlib
 import re
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -10,6 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from regiocast.llm import queries
 from regiocast.llm.tokens import ID_TYPE, tokenizer_path
+from tests.llm import test_jaccard, test_quality, test_repeats
 from tests.llm.made_up import by_id, documents, edited, prose
 from tests.support import sample_dir
 
@@ -42,12 +46,64 @@ def test_every_stage_takes_effect(spark, corpus_dir):
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
 def test_a_stage_passes_clean_documents_on_unchanged(spark, corpus_dir, name, stage):
-    table = documents(spark, {1: prose(1, 50), 2: prose(2, 50)}, lang=str, source=str)
+    table = documents(spark, {1: prose(1, 50), 2: prose(2, 60_000)}, lang=str, source=str)
     result = stage(spark, table, corpus_dir)
     assert result.dtypes == table.dtypes
     assert by_id(result) == by_id(table.where("doc_id IS NOT NULL").distinct())
 
 
+def test_an_empty_table_stays_empty_through_all_stages(spark, corpus_dir):
+    documents(spark, {}).write.parquet(f"{corpus_dir}/documents.parquet")
+    assert corpus_pipeline.run(spark, corpus_dir).collect() == []
+
+
+def test_one_of_six_near_copies_survives_but_boilerplate_still_goes(spark, corpus_dir):
+    article, notice = "\n".join(prose(f"line {at}", 30) for at in range(9)), prose("notice", 40)
+    kept = {at: prose(at, 50) for at in range(10)} | {20: f"{article}\nx"}
+    texts = {at: f"{text}\n{notice}" for at, text in kept.items()} | {30: f"{notice}\nfew words"}
+    texts |= {20 + at: f"{article}\n{'x' * (at + 1)}" for at in range(1, 6)}
+    docs = documents(spark, texts)
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        docs = stage(spark, docs, corpus_dir).checkpoint()
+    assert {at: row.text for at, row in by_id(docs).items()} == kept
+
+
+def test_text_queries_on_a_sample_equal_their_plain_versions(spark):
+    data_dir = sample_dir("sf0.001")
+    texts = pd.read_parquet(f"{data_dir}/documents.parquet").set_index("doc_id").text.to_dict()
+    cut = by_id(queries.repeated_substrings(spark, data_dir))
+    for at, (size, spans, kept) in test_repeats.brute_force(texts, 100).items():
+        assert cut[at][1:] == (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+    for at, row in by_id(queries.quality_verdicts(spark, data_dir)).items():
+        assert test_quality.measures(texts[at]).items() <= row.asDict().items()
+    groups = by_id(queries.near_duplicate_groups(spark, data_dir))
+    assert {at: row[1:] for at, row in groups.items()} == test_jaccard.brute_force(texts, 3, 90)
+
+    items = pd.read_parquet(f"{data_dir}/benchmark.parquet").text
+    leaks = {at for at, text in texts.items() if any(item in text for item in items)}
+    flagged = queries.benchmark_contamination(spark, data_dir).where("score = 1")
+    assert leaks and leaks <= set(by_id(flagged))
+
+    tokenizer, pieces = Tokenizer.from_file(tokenizer_path()), []
+    for at, text in texts.items():
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        parts = enumerate(np.split(ids, range(2048, len(ids), 2048)))
+        pieces += [(at, no, 2048 * no, len(part), zlib.crc32(part)) for no, part in parts]
+    packed = queries.packed_sequences(spark, data_dir)
+    found = packed.select("doc_id", "piece", "start", "length", "ids_crc32").collect()
+    assert sorted(found) == sorted(pieces)
+
+
+def test_the_sample_pages_come_back_from_their_archives(spark):
+    rows, firsts = by_id(queries.archived_pages(spark, sample_dir("odd")), "page_id"), {}
+    for page_id, html in sample("pages").sort_values("page_id")[["page_id", "html"]].to_numpy():
+        payload = (html or "").encode()
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        kind = ("revisit", firsts[payload]) if payload in firsts else ("response", None)
+        assert rows[page_id][1:] == (len(payload), digest, *kind)
+        firsts.setdefault(payload, page_id)
+
+
 def test_base_phrases_of_the_sample(spark):
     phrases = {"under the mit license": "mit", "apache license version 2": "apache-2"}
     phrases["cc by nc"] = "cc-by-nc"
