@@ -1,4 +1,4 @@
-"""Ridge regression on sparse vectors, whose cross-products would be too many to gather."""
+"""Ridge regression on sparse vectors, whose cross-products may be too many to gather."""
 
 from __future__ import annotations
 
@@ -20,6 +20,10 @@ from regiocast.models.examples import Examples
 from regiocast.models.linear import PREDICTION
 from regiocast.models.mllib import training_vectors
 from regiocast.operators.columns import require_columns
+from regiocast.runtime import materialize
+
+# Up to so many features, one pass gathers the cross-products. The minimum is the same either way.
+MAX_GATHERED_WIDTH = 1024
 
 _MAX_ITERATIONS = 10_000
 
@@ -35,19 +39,27 @@ class SparseLinearModel(Stage, Transformer):
     def ridge(cls, examples: Examples, alpha: float, tolerance: float) -> SparseLinearModel:
         """Minimise the sum of squared errors plus ``alpha`` times the sum of squared weights.
 
-        MLlib iterates until a step gains less than the share ``tolerance``. A row costs as much
-        as it has entries, and only the weights are ever held in one place.
+        On a wide matrix, MLlib scans the rows until a step gains less than the share ``tolerance``.
+        A row costs as much as it has entries, and only the weights are held in one place.
         """
         if examples.indicators is None:
             raise ValueError("A sparse ridge needs examples with a feature matrix")
         count, deviation = examples.count, examples.moments.deviation[-1]
         if deviation == 0:
             return cls(float(examples.moments.mean[-1]), [0.0] * examples.width)
-        # MLlib averages the errors, and divides the penalty by the label's sample deviation.
-        penalty = alpha * deviation / math.sqrt(count * (count - 1))
-        solver = LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs")
-        solver.setTol(tolerance).setMaxIter(_MAX_ITERATIONS)
-        fitted = solver.fit(training_vectors(examples))
+        # MLlib averages the errors and divides the penalty by the label's deviation, which only
+        # its scanning solver takes to be that of a sample.
+        solver, freedom = "normal", count
+        vectors = training_vectors(examples)
+        if examples.width > MAX_GATHERED_WIDTH:
+            solver, freedom, vectors = "l-bfgs", count - 1, materialize(vectors)
+        fitted = LinearRegression(
+            regParam=alpha * deviation / math.sqrt(count * freedom),
+            standardization=False,
+            solver=solver,
+            tol=tolerance,
+            maxIter=_MAX_ITERATIONS,
+        ).fit(vectors)
 
         # Raising all indicators of a column and lowering the intercept changes only the penalty,
         # too slightly for the iteration to notice. It is least where their weights add up to 0.

@@ -19,8 +19,10 @@ from tests.support import sample_dir
 KEYS = ["codering", "jaar"]
 
 
-def test_every_row_is_scored_as_by_a_dense_fit(spark, store):
-    data_dir, texts = sample_dir("odd"), ["gemeentenaam", *REGION_TEXTS]
+@pytest.mark.parametrize(("sample", "gathered"), [("odd", 1024), ("sf0.001", 0)])
+def test_every_row_is_scored_as_by_a_dense_fit(spark, store, monkeypatch, sample, gathered):
+    monkeypatch.setattr("regiocast.models.sparse.MAX_GATHERED_WIDTH", gathered)
+    data_dir, texts = sample_dir(sample), ["gemeentenaam", *REGION_TEXTS]
     panel = pd.read_parquet(table_path(data_dir, "key_figures")).set_index(KEYS).sort_index()
     training = regional_rows(data_dir).training.frame.set_index(KEYS).drop(columns=list(RATES))
     rates = panel[list(RATES)] - panel.loc[training.index, list(RATES)].mean()
