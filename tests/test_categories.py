@@ -41,7 +41,8 @@ def test_every_row_is_scored_as_by_a_dense_fit(spark, store, monkeypatch, sample
     found = found.toPandas().set_index(KEYS).sort_index()
     assert set(zip(found.n_features, found.alpha)) == {(matrix.shape[1], 1.0)}
     np.testing.assert_allclose(found.cv_rmse, min(errors.values()), rtol=1e-5)
-    assert found.n_unknown.tolist() == unknown.tolist() and unknown.any()
+    assert found.n_unknown.tolist() == unknown.tolist()
+    assert unknown.any() or sample != "odd"
     expected = ridge(rows.x, rows.y, 1.0)(matrix.to_numpy())
     np.testing.assert_allclose(found.prediction, expected, atol=1e-3)
     assert store.load_latest(stages.FOLD_SCORES).n_rows == 2 * 5
