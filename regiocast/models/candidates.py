@@ -31,7 +31,7 @@ from regiocast.models.mllib import (
 )
 from regiocast.models.moments import Moments
 from regiocast.models.scoring import squares_suffice
-from regiocast.models.sparse import SparseLinearModel
+from regiocast.models.sparse import SparseLinearModel, gathered_ridges, predictions, scanned_ridges
 from regiocast.models.trees import DEEPEST_MLLIB_TREE, TreeTable
 from regiocast.models.trials import LEFT_OUT, Errors, Fit, Marks, Trial
 from regiocast.runtime import materialize, scratch_folder
@@ -196,15 +196,28 @@ class SparseRidge(Candidate):
     def strength(self) -> float:
         return float(self.alpha)
 
+    @property
+    def batch(self) -> Hashable:
+        return SparseRidge
+
     def fit(self, examples: Examples) -> SparseLinearModel:
-        return SparseLinearModel.ridge(examples, self.alpha, _FINAL_TOLERANCE)
+        gathered = gathered_ridges(examples, [self.alpha])
+        [model] = gathered or scanned_ridges(examples, [self.alpha], _FINAL_TOLERANCE)
+        return model
 
     @classmethod
     def validate(cls, trial: Trial) -> dict[Fit, Marks]:
-        [(ridge, fold)] = trial.fits
+        """One pass fits all penalties and one scores them, unless the categories are too many."""
+        [fold], alphas = trial.folds, [ridge.alpha for ridge in trial.candidates]
         fitted = trial.examples.without(fold)
-        model = SparseLinearModel.ridge(fitted, ridge.alpha, _VALIDATED_TOLERANCE)
-        return trial.measure_models({(ridge, fold): model})
+        if models := gathered_ridges(fitted, alphas):
+            each = F.posexplode_outer(predictions(models)).alias("k", PREDICTION)
+            predicted = trial.rows.select(*quote_all(trial.carried), each)
+            return trial.measure(predicted.withColumn(LEFT_OUT, F.lit(fold)), range(len(models)))
+        marks = {}
+        for fit, model in zip(trial.fits, scanned_ridges(fitted, alphas, _VALIDATED_TOLERANCE)):
+            marks |= replace(trial, candidates=[fit[0]]).measure_models({fit: model})
+        return marks
 
 
 @dataclass(frozen=True)

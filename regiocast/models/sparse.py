@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,20 +11,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Transformer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiocast.features.encoding import FEATURES
 from regiocast.features.stage import Stage
 from regiocast.models.examples import Examples
+from regiocast.models.indicators import gathered_ridge_path
 from regiocast.models.linear import PREDICTION
 from regiocast.models.mllib import training_vectors
 from regiocast.operators.columns import require_columns
 from regiocast.runtime import materialize
 
-# Up to so many features, one pass gathers the cross-products. The minimum is the same either way.
-MAX_GATHERED_WIDTH = 1024
-
 _MAX_ITERATIONS = 10_000
 
 
@@ -35,28 +33,60 @@ class SparseLinearModel(Stage, Transformer):
     intercept: float
     weights: Sequence[float]
 
-    @classmethod
-    def ridge(cls, examples: Examples, alpha: float, tolerance: float) -> SparseLinearModel:
-        """Minimise the sum of squared errors plus ``alpha`` times the sum of squared weights.
-
-        On a wide matrix, MLlib scans the rows until a step gains less than the share ``tolerance``.
-        A row costs as much as it has entries, and only the weights are held in one place.
-        """
-        if examples.indicators is None:
-            raise ValueError("A sparse ridge needs examples with a feature matrix")
-        count, deviation = examples.count, examples.moments.deviation[-1]
-        if deviation == 0:
-            return cls(float(examples.moments.mean[-1]), [0.0] * examples.width)
-        # MLlib averages the errors and divides the penalty by the label's deviation, which only
-        # its scanning solver takes to be that of a sample.
-        solver, freedom = "normal", count
-        vectors = training_vectors(examples)
-        if examples.width > MAX_GATHERED_WIDTH:
-            solver, freedom, vectors = "l-bfgs", count - 1, materialize(vectors)
+    def _transform(self, table: DataFrame) -> DataFrame:
+        require_columns(table, [FEATURES])
+        return table.withColumn(PREDICTION, predictions([self])[0])
+
+
+def predictions(models: Sequence[SparseLinearModel]) -> Column:
+    """An array of what each of the ``models`` predicts from a row's ``features``."""
+    lines = [(model.intercept, np.array(model.weights)) for model in models]
+
+    def predict(indices: pa.Array, values: pa.Array) -> pa.Array:
+        set_at, entries = indices.flatten().to_numpy(), values.flatten().to_numpy()
+        count = len(indices)
+        rows = np.arange(count).repeat(pc.list_value_length(indices).to_numpy())
+        each = [base + np.bincount(rows, own[set_at] * entries, count) for base, own in lines]
+        return pa.ListArray.from_arrays(np.arange(count + 1) * len(lines), np.ravel(each, "F"))
+
+    vector = F.unwrap_udt(FEATURES)
+    return F.arrow_udf(predict, "array<double>")(vector["indices"], vector["values"])
+
+
+def gathered_ridges(examples: Examples, alphas: Sequence[float]) -> list[SparseLinearModel] | None:
+    """Per alpha, minimise the sum of squared errors plus alpha times the sum of squared weights.
+
+    One pass over the rows serves all alphas. The result is None if there are no categories, or so
+    many that their sums do not fit one task; :func:`scanned_ridges` then finds the same minima.
+    """
+    path = gathered_ridge_path(examples, alphas) if examples.indicators else None
+    if path is None:
+        return None
+    return [SparseLinearModel(intercept, weights) for *weights, intercept in path.tolist()]
+
+
+def scanned_ridges(
+    examples: Examples, alphas: Sequence[float], tolerance: float
+) -> Iterator[SparseLinearModel]:
+    """The models of :func:`gathered_ridges` one after the other, for a matrix of any width.
+
+    MLlib scans the rows until a step gains less than the share ``tolerance``. A row costs as much
+    as it has entries, and only the weights are held in one place.
+    """
+    if examples.indicators is None:
+        raise ValueError("A sparse ridge needs examples with a feature matrix")
+    count, deviation = examples.count, examples.moments.deviation[-1]
+    if deviation == 0:
+        constant = SparseLinearModel(float(examples.moments.mean[-1]), [0.0] * examples.width)
+        yield from [constant] * len(alphas)
+        return
+    vectors = materialize(training_vectors(examples))
+    for alpha in alphas:
+        # MLlib averages the errors and divides the penalty by the label's sample deviation.
         fitted = LinearRegression(
-            regParam=alpha * deviation / math.sqrt(count * freedom),
+            regParam=alpha * deviation / math.sqrt(count * (count - 1)),
             standardization=False,
-            solver=solver,
+            solver="l-bfgs",
             tol=tolerance,
             maxIter=_MAX_ITERATIONS,
         ).fit(vectors)
@@ -68,16 +98,4 @@ class SparseLinearModel(Stage, Transformer):
             if (seen := column != 0).any():
                 intercept += column[seen].mean()
                 column[seen] -= column[seen].mean()
-        return cls(float(intercept), weights.tolist())
-
-    def _transform(self, table: DataFrame) -> DataFrame:
-        require_columns(table, [FEATURES])
-        weights, entries = np.array(self.weights), F.unwrap_udt(FEATURES)
-
-        def weighted(indices: pa.Array, values: pa.Array) -> pa.Array:
-            terms = weights[indices.flatten().to_numpy()] * values.flatten().to_numpy()
-            rows = np.arange(len(indices)).repeat(pc.list_value_length(indices).to_numpy())
-            return pa.array(np.bincount(rows, terms, len(indices)), pa.float64())
-
-        product = F.arrow_udf(weighted, "double")(entries["indices"], entries["values"])
-        return table.withColumn(PREDICTION, self.intercept + product)
+        yield SparseLinearModel(float(intercept), weights.tolist())

@@ -9,7 +9,10 @@ import pytest
 from regiocast.features.encoding import MatrixBuilder
 from regiocast.models.candidates import Ridge, SparseRidge
 from regiocast.models.examples import Examples
+from regiocast.models.grids import PENALTIES
+from regiocast.models.indicators import category_sums
 from regiocast.models.search import search
+from regiocast.models.sparse import gathered_ridges
 from regiocast.plans import regional_models, stages
 from regiocast.sources.tables import table_path
 from regiocast.vocabulary import RATES, REGION_TEXTS
@@ -19,9 +22,9 @@ from tests.support import sample_dir
 KEYS = ["codering", "jaar"]
 
 
-@pytest.mark.parametrize(("sample", "gathered"), [("odd", 1024), ("sf0.001", 0)])
+@pytest.mark.parametrize(("sample", "gathered"), [("odd", 1 << 20), ("sf0.001", 0)])
 def test_every_row_is_scored_as_by_a_dense_fit(spark, store, monkeypatch, sample, gathered):
-    monkeypatch.setattr("regiocast.models.sparse.MAX_GATHERED_WIDTH", gathered)
+    monkeypatch.setattr("regiocast.models.indicators.MAX_GATHERED_NUMBERS", gathered)
     data_dir, texts = sample_dir(sample), ["gemeentenaam", *REGION_TEXTS]
     panel = pd.read_parquet(table_path(data_dir, "key_figures")).set_index(KEYS).sort_index()
     training = regional_rows(data_dir).training.frame.set_index(KEYS).drop(columns=list(RATES))
@@ -71,3 +74,46 @@ def test_a_model_takes_a_hundred_thousand_categories(spark):
     assert len(model.weights) == examples.width == 100_002
     with pytest.raises(ValueError, match="would ignore"):
         search(examples, [Ridge(2.0)])
+
+
+def nested_examples(spark, rows, label="id % 300 % 7 + 3 * sin(id) + cos(7 * id)"):
+    """Made-up streets within towns, with a column that crosses both and one that never varies."""
+    table = spark.range(rows).selectExpr(
+        "id",
+        "false AS is_test",
+        "int(pmod(hash(id), 3)) AS fold",
+        "string(id % 300 DIV 20) AS town",
+        "string(id % 300) AS street",
+        "IF(id % 3 = 0, NULL, string(id % 4)) AS kind",
+        "'same' AS land",
+        "sin(id) AS x",
+        "double(id % 300 DIV 20) AS of_town",
+        "1.0D AS flat",
+        f"double({label}) AS y",
+    )
+    numbers = ["x", "of_town", "flat"]
+    matrix = MatrixBuilder(["town", "street", "kind", "land"], numbers).fit(table)
+    encoded = matrix.transform(table)
+    return Examples.of(encoded, ["id"], numbers, "y", reread=True, indicators=matrix.indicators)
+
+
+def test_nested_categories_get_the_dense_weights_under_every_penalty(spark):
+    examples = nested_examples(spark, 700).without(0)
+    rows = examples.rows.collect()
+    x, y = np.array([row.features.toArray() for row in rows]), np.array([row.y for row in rows])
+    left, sizes, right = np.linalg.svd(x - x.mean(axis=0), full_matrices=False)
+    for alpha, model in zip(PENALTIES, gathered_ridges(examples, PENALTIES), strict=True):
+        weights = sizes / (sizes**2 + alpha) * ((y - y.mean()) @ left) @ right
+        np.testing.assert_allclose(model.weights, weights, atol=1e-6)
+        assert model.intercept == pytest.approx(y.mean() - x.mean(axis=0) @ weights, abs=1e-6)
+
+
+def test_the_sums_follow_the_categories_and_not_the_rows(spark, monkeypatch):
+    examples = nested_examples(spark, 30_000, label="4")
+    # Each category with itself, then the pairs of town, of street and of kind with later columns.
+    assert category_sums(examples).count() == 321 + (300 + 75 + 15) + (300 + 300) + 5
+
+    [model] = gathered_ridges(examples, [0.001])
+    assert (model.intercept, any(model.weights)) == (4, False)
+    monkeypatch.setattr("regiocast.models.indicators.MAX_GATHERED_NUMBERS", 2000)
+    assert gathered_ridges(examples, [0.001]) is None
