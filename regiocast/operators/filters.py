@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from regiocast.functions.periods import HALF_YEAR, WHOLE_YEAR, period_grain
 from regiocast.functions.regions import is_level
-from regiocast.functions.sql import quote_all
+from regiocast.functions.sql import quote, quote_all
 from regiocast.operators.columns import known_values
 from regiocast.vocabulary import PUBLISHED_CODE
 
@@ -48,13 +48,18 @@ def complete_rows(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return table.where(" AND ".join(tests)) if tests else table
 
 
-def newest_per_key(table: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
+def newest_per_key(
+    table: DataFrame, keys: Sequence[str], newest_by: Sequence[str], among: str | None = None
+) -> DataFrame:
     """Keep, for each key, the one row that comes last in the order of ``newest_by``.
 
     This is an aggregate, so each task reduces its own revisions and copies before the shuffle.
+    The boolean column ``among``, if named, becomes a struct with the last of the rows that it
+    marks, without the keys; it is null where none is marked.
     """
-    ordered = [*newest_by, *(name for name in table.columns if name not in (*keys, *newest_by))]
+    others = (name for name in table.columns if name not in (*keys, *newest_by, among))
+    row = F.struct(*quote_all([*newest_by, *others]))
+    marked = [F.max(F.when(F.col(quote(among)), row)).alias(among)] if among else []
     # Spark sorts to group these rows. Codes all start alike, so a hash in front compares faster.
-    groups = table.groupBy(F.xxhash64(*keys), *keys)
-    newest = groups.agg(F.max(F.struct(*quote_all(ordered))).alias("_newest"))
-    return newest.select(*keys, "_newest.*").select(*quote_all(table.columns))
+    newest = table.groupBy(F.xxhash64(*keys), *keys).agg(F.max(row).alias("_newest"), *marked)
+    return newest.select("*", "_newest.*").select(*quote_all(table.columns))

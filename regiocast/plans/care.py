@@ -14,7 +14,7 @@ from regiocast.functions.regions import MUNICIPALITY, region_level
 from regiocast.functions.text import strip
 from regiocast.operators.filters import newest_per_key, subtable
 from regiocast.panel import Panel
-from regiocast.sources.incremental import KeyedTable
+from regiocast.sources.incremental import EARLIER, KeyedTable
 from regiocast.sources.store import RunStore, store_or_new
 from regiocast.sources.tables import Sources, read_table
 from regiocast.vocabulary import (
@@ -55,18 +55,14 @@ def current_figures(store: RunStore) -> KeyedTable:
 
 def merge_delivery(stored: KeyedTable, delivery: DataFrame) -> DataFrame:
     """Upsert a delivery of care figures; return every cell with the ``outcome`` for it."""
-    measures = F.struct(*CARE_TARGETS)
-    before = stored.read().select(*CELL, measures.alias("earlier"))
-    touched = F.col(YEAR).isin(stored.upsert(coded_figures(delivery)))
-    after = stored.read().select(*CELL, "id", *CARE_TARGETS)
+    earlier = F.struct(*(F.col(EARLIER)[name].alias(name) for name in CARE_TARGETS))
     outcome = (
-        F.when(F.isnull("earlier"), "inserted")
-        .when(F.col("earlier") == measures, "unchanged")
+        F.when(F.isnull(EARLIER), "inserted")
+        .when(earlier == F.struct(*CARE_TARGETS), "unchanged")
         .otherwise("updated")
     )
-    compared = after.where(touched).join(before.where(touched), list(CELL), "left")
-    other_years = after.where(~touched).withColumn("outcome", F.lit("unchanged"))
-    return compared.withColumn("outcome", outcome).drop("earlier").unionByName(other_years)
+    revised = stored.revise(coded_figures(delivery))
+    return revised.select(*CELL, "id", *CARE_TARGETS, outcome.alias("outcome"))
 
 
 def panel_of(grain: str) -> Panel:

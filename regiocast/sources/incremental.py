@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from regiocast.functions.sql import quote_all
 from regiocast.operators.filters import newest_per_key
 from regiocast.sources.files import Location
 
+EARLIER = "earlier"
+
 # Folders are named after a copy of the period, so the files keep all columns in their order.
 _FOLDER_KEY = "stored_period"
 # Later layers outgrow one when together they are this many times its size.
@@ -127,6 +130,26 @@ class KeyedTable(_MergedTable):
         """Merge rows in and return their periods. Neither order nor repetition matters."""
         return self._merge(delivery, self._n_commits())
 
+    def revise(self, delivery: DataFrame) -> DataFrame:
+        """Upsert, and return the new table with each key's ``earlier`` row, null for a new key.
+
+        Nothing is joined: one aggregate over the old and the new layers gives both rows, and a
+        period that lies unchanged in one layer is not shuffled at all.
+        """
+        before = self._layers()
+        self.upsert(delivery)
+        settled, old, new = [], [], []
+        for period, stack in self._layers().items():
+            known = [name for name, _ in before.get(period, [])]
+            added = [name for name, _ in stack if name not in known]
+            (old if added or len(known) > 1 else settled).extend(known)
+            new += added
+        was_stored = self._scan(old).withColumn(EARLIER, F.lit(True))
+        rows = was_stored.unionByName(self._scan(new), allowMissingColumns=True)
+        revised = newest_per_key(rows, self.keys, self.newest_by, among=EARLIER)
+        itself = F.struct(*quote_all(revised.schema[EARLIER].dataType.names))
+        return revised.unionByName(self._scan(settled).withColumn(EARLIER, itself))
+
     def _combine(self, rows: DataFrame) -> DataFrame:
         return newest_per_key(rows, self.keys, self.newest_by)
 

@@ -18,7 +18,7 @@ from regiocast.runtime import new_folder, shared_folder, small_table
 from regiocast.sources.incremental import BatchTable, KeyedTable, TotalsTable
 from regiocast.sources.store import Snapshot
 from regiocast.sources.tables import read_table
-from tests.support import assert_same_rows, count_jobs, write_sources
+from tests.support import assert_same_rows, count_jobs, final_plan, write_sources
 
 FIGURES = "code string, year int, version int, value double"
 
@@ -108,6 +108,30 @@ def test_a_small_upsert_rewrites_nothing_and_survives_a_failure(spark, store):
     assert_same_rows(before, first)
 
 
+def test_a_revision_shows_the_earlier_rows_without_a_join(spark, store):
+    stored = KeyedTable(store.folder("figures"), FIGURES, "year", ["code", "year"], ["version"])
+    many = [(f"c{number}", 2019, 1, number / 7) for number in range(3000)]
+    deliveries = [
+        [("a", 2018, 1, 1.0), ("a", 2019, 2, 2.0)],
+        [("a", 2019, 1, 9.0), ("b", 2019, 1, None), ("b", 2019, 1, None)],
+        [],
+        # Large enough to be folded together with the layers before it.
+        [("a", 2019, 3, None), *many],
+    ]
+    columns = ["* EXCEPT (earlier)", "earlier.version AS was", "earlier.value AS had"]
+    current = {}
+    for delivery in deliveries:
+        earlier = dict(current)
+        for code, year, *figure in delivery:
+            if (code, year) not in current or figure[0] > current[code, year][0]:
+                current[code, year] = tuple(figure)
+        revised = stored.revise(small_table(spark, delivery, FIGURES))
+        expected = [(*key, *current[key], *earlier.get(key, (None, None))) for key in current]
+        assert_same_rows(revised.selectExpr(*columns), expected)
+        assert "Join" not in final_plan(revised)
+    assert len({Path(name).parent for name in stored.read().inputFiles()}) == 2
+
+
 def test_many_deliveries_fold_into_few_layers(spark, store):
     stored = KeyedTable(store.folder("figures"), FIGURES, "year", ["code", "year"], ["version"])
     add_up = partial(sum_by, keys=["year"], measures=["value"])
