@@ -31,12 +31,15 @@ class Vectors:
         # Where there is no NaN to find, array_contains gives null if any entry is null.
         complete = ~F.array_contains(entries, math.nan)
         bounded = (F.array_min(entries) > -math.inf) & (F.array_max(entries) < math.inf)
-        rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
-        usable = rows.where(F.isnotnull("vec_id") & complete & bounded)
+        rows = embeddings.select(F.col("vec_id").cast("long"), "embedding").dropna(subset="vec_id")
+        usable = rows.where(complete & bounded)
         if width is None:
             lengths = usable.groupBy(length.alias("length")).count()
             width = lengths.agg(F.max(F.struct("count", "length"))["length"]).first()[0] or 0
-        return cls(identified(usable.where(length == width), "vec_id"), width)
+        kept = usable.where(length == width)
+        # Ids that are unique in the whole table prove it without any vector being read.
+        unique = rows.groupBy("vec_id").count().where("count > 1").isEmpty()
+        return cls(kept if unique else identified(kept, "vec_id"), width)
 
     def quantized(self, scale: float, offset: int = 0) -> Vectors:
         """Each entry c as the whole number floor(``scale`` * c) + ``offset``."""
