@@ -92,7 +92,7 @@ def cluster_vectors(vectors: Vectors, k: int = 8, rounds: int = 10, seed: int =
     packed = vectors.table.mapInArrow(partial(_pack, grid), from_arrow_schema(_PACKED))
     packed = stored(packed, "bit-planes")
 
-    centroids = _seeds(vectors, k, seed)
+    centroids = _seeds(packed, grid, k, seed)
     sums, sizes, inertias = _tally(packed, grid, centroids)
     for _ in range(rounds):
         moved = np.where(sizes[:, None] > 0, sums // np.maximum(sizes, 1)[:, None], centroids)
@@ -106,10 +106,12 @@ def cluster_vectors(vectors: Vectors, k: int = 8, rounds: int = 10, seed: int =
     return Clustering(members, small_table(packed.sparkSession, clusters, _CLUSTER))
 
 
-def _seeds(vectors: Vectors, k: int, seed: int) -> np.ndarray:
+def _seeds(packed: DataFrame, grid: _Grid, k: int, seed: int) -> np.ndarray:
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), "vec_id"), 256)
-    drawn = vectors.table.select(draw.alias("draw"), "embedding").orderBy("draw").take(k)
-    return np.array([row.embedding for row in drawn], np.int64).reshape(len(drawn), vectors.width)
+    drawn = packed.select(draw.alias("draw"), "planes").orderBy("draw").take(k)
+    planes = (np.frombuffer(row.planes, "<u8").reshape(1, grid.n_planes, -1) for row in drawn)
+    unpacked = [bit_planes.component_sums(own, grid.width) + grid.least for own in planes]
+    return np.array(unpacked, np.int64).reshape(len(drawn), grid.width)
 
 
 def _tally(
