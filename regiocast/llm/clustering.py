@@ -61,10 +61,13 @@ class _Grid:
     @classmethod
     def around(cls, vectors: Vectors) -> _Grid:
         ends = F.min(F.array_min("embedding")), F.max(F.array_max("embedding"))
-        least, greatest = (end or 0 for end in vectors.table.agg(*ends).first())
-        if vectors.width * (greatest - least) ** 2 >= 1 << 63:
+        return cls.between(vectors.width, *(end or 0 for end in vectors.table.agg(*ends).first()))
+
+    @classmethod
+    def between(cls, width: int, least: int, greatest: int) -> _Grid:
+        if width * (greatest - least) ** 2 >= 1 << 63:
             raise OverflowError("Squared distances do not fit 64 bits; quantise more coarsely")
-        return cls(vectors.width, least, max((greatest - least).bit_length(), 1))
+        return cls(width, least, max((greatest - least).bit_length(), 1))
 
     def pack(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The planes and the squared norms."""
@@ -86,8 +89,7 @@ def cluster_vectors(vectors: Vectors, k: int = 8, rounds: int = 10, seed: int =
     """
     if k < 1 or rounds < 0:
         raise ValueError("Clustering needs at least one cluster, and no fewer than 0 rounds")
-    if not isinstance(vectors.table.schema["embedding"].dataType.elementType, IntegralType):
-        raise TypeError("Bit planes hold whole numbers; quantise the vectors first")
+    _require_whole_numbers(vectors)
     grid = _Grid.around(vectors)
     packed = vectors.table.mapInArrow(partial(_pack, grid), from_arrow_schema(_PACKED))
     packed = stored(packed, "bit-planes")
@@ -106,6 +108,36 @@ def cluster_vectors(vectors: Vectors, k: int = 8, rounds: int = 10, seed: int =
     return Clustering(members, small_table(packed.sparkSession, clusters, _CLUSTER))
 
 
+def assign_vectors(vectors: Vectors, clusters: DataFrame) -> DataFrame:
+    """Give any vectors, such as a later crawl's, the nearest of some stored ``clusters``.
+
+    Takes and returns tables like those of a :class:`Clustering`, in one scan without a shuffle.
+    The vectors may lie outside the range of those that were clustered. Ties go to the lowest
+    number, an empty table gives an empty result, and having no cluster at all is an error.
+    """
+    _require_whole_numbers(vectors)
+    width = vectors.width
+    known = clusters.select("cluster", "centroid").toArrow().sort_by("cluster")
+    numbers, centroids = known["cluster"].to_numpy(), as_matrix(known["centroid"])
+    if len(centroids) == 0 or width not in (0, centroids.shape[1]):
+        raise ValueError(f"These vectors need centroids of {width} components")
+
+    def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            both = np.vstack([as_matrix(batch["embedding"]), centroids])
+            grid = _Grid.between(width, int(both.min()), int(both.max()))
+            for _, _, nearest, distances in _assign(grid, centroids, _pack(grid, [batch])):
+                columns = [batch["vec_id"], numbers[nearest], distances]
+                yield pa.record_batch(columns, schema=_MEMBER)
+
+    return vectors.table.mapInArrow(assign, from_arrow_schema(_MEMBER))
+
+
+def _require_whole_numbers(vectors: Vectors) -> None:
+    if not isinstance(vectors.table.schema["embedding"].dataType.elementType, IntegralType):
+        raise TypeError("Bit planes hold whole numbers; quantise the vectors first")
+
+
 def _seeds(packed: DataFrame, grid: _Grid, k: int, seed: int) -> np.ndarray:
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), "vec_id"), 256)
     drawn = packed.select(draw.alias("draw"), "planes").orderBy("draw").take(k)

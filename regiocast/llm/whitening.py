@@ -7,14 +7,15 @@ matrices of width by width are shuffled, collected or sent to tasks.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, IntegralType, StructType
@@ -22,6 +23,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegralType, StructType
 from regiocast.llm.feast import leading_eigenpairs
 from regiocast.llm.vectors import Vectors
 from regiocast.operators.geometry import as_matrix
+from regiocast.sources.files import Location
 
 # The tasks' sums are pooled in so many lanes before they are collected.
 _LANES = 8
@@ -70,6 +72,18 @@ class Whitening:
     variances: np.ndarray
     axes: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """Read back what :meth:`save` wrote, to the last bit."""
+        saved = json.loads(Location(spark, path).read_text())
+        own = saved["spread"]
+        spread = Spread(own["count"], np.array(own["sums"]), np.array(own["scatter"]))
+        return cls(spread, np.array(saved["variances"]), np.array(saved["axes"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file, so that later vectors can be put on the same axes."""
+        Location(spark, path).write_text(json.dumps(asdict(self), default=np.ndarray.tolist))
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the variance of all dimensions."""

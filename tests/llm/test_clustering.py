@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from regiocast.llm import bit_planes
-from regiocast.llm.clustering import cluster_vectors
+from regiocast.llm.clustering import assign_vectors, cluster_vectors
 from regiocast.llm.queries import embedding_clusters
 from regiocast.llm.vectors import Vectors
 from tests.llm.made_up import by_id, embeddings
@@ -71,6 +71,28 @@ def test_clusters_equal_plain_python_with_a_third_of_copies(spark, count, width,
     assert list(map(tuple, clusters.collect())) == summary
 
 
+def test_later_vectors_go_to_the_nearest_stored_centroid(spark, tmp_path):
+    random = np.random.default_rng(4)
+    fitted = dict(enumerate(random.integers(0, 3, (40, 2)).tolist()))
+    vectors = Vectors.of(embeddings(spark, fitted, "long"))
+    members, clusters = cluster_vectors(vectors, k=6, rounds=2)
+    clusters.write.parquet(str(tmp_path / "clusters"))
+    clusters = spark.read.parquet(str(tmp_path / "clusters"))
+    assert by_id(assign_vectors(vectors, clusters), "vec_id") == by_id(members, "vec_id")
+
+    later = fitted | dict(enumerate(random.integers(-5000, 5000, (30, 2)).tolist(), 100))
+    some = clusters.where("cluster <> 0").orderBy("cluster", ascending=False)
+    found = by_id(assign_vectors(Vectors.of(embeddings(spark, later, "long")), some), "vec_id")
+    centroids = {row.cluster: np.array(row.centroid) for row in some.collect()}
+    assert {at: (row.distance, row.cluster) for at, row in found.items()} == {
+        at: min((np.square(centre - vector).sum(), number) for number, centre in centroids.items())
+        for at, vector in later.items()
+    }
+    assert assign_vectors(Vectors.of(embeddings(spark, {}, "long")), some).isEmpty()
+    with pytest.raises(ValueError, match="centroids of 2"):
+        assign_vectors(vectors, clusters.limit(0))
+
+
 def test_numbers_that_cannot_be_exact_are_refused(spark):
     with pytest.raises(TypeError, match="quantise"):
         cluster_vectors(Vectors.of(embeddings(spark, {1: [0.5, 0.5]})))

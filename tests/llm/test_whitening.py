@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from regiocast.llm import feast
 from regiocast.llm.queries import whitened_embeddings
 from regiocast.llm.vectors import Vectors
-from regiocast.llm.whitening import fit_whitening
+from regiocast.llm.whitening import Whitening, fit_whitening
 from tests.llm.made_up import by_id, embeddings
 from tests.support import sample_dir
 
@@ -128,3 +128,20 @@ def test_the_sample_table(spark):
     np.testing.assert_allclose(found.whitened, whitened.ravel(), atol=1e-10)
     np.testing.assert_allclose(found.explained, np.tile(explained, len(x)), rtol=1e-12)
     assert set(found.n) == {len(x)} and found.identity_error.max() < 1e-12
+
+
+def test_a_saved_whitening_puts_later_vectors_on_the_same_axes(spark, tmp_path):
+    x = np.random.default_rng(2).integers(-900, 900, (50, 6)) * np.arange(1, 7)
+    fitted = fit_whitening(Vectors.of(embeddings(spark, dict(enumerate(x.tolist())), "long")), 3)
+    path = str(tmp_path / "whitening.json")
+    fitted.save(spark, path)
+    with pytest.raises(FileExistsError):
+        fitted.save(spark, path)
+
+    loaded = Whitening.load(spark, path)
+    assert loaded.spread.sums.tolist() == x.sum(axis=0).tolist()
+    assert loaded.explained.tolist() == fitted.explained.tolist()
+    mirrored = Vectors.of(embeddings(spark, dict(enumerate((2 * x.mean(axis=0) - x[:9]).tolist()))))
+    rows = by_id(loaded.apply(mirrored), "vec_id")
+    expected = -whitened_directly(x, 3)[0][:9]
+    np.testing.assert_allclose([rows[at].whitened for at in range(9)], expected, atol=1e-9)
