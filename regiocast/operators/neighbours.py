@@ -66,8 +66,8 @@ class NeighbourSearch:
     Attributes:
         point_keys: identify a point; among equally distant points the smaller key is nearer.
         query_keys: identify a query.
-        recall: the share of true neighbours to find. Below 1, the search is cut short as far as
-            an exact trial on ``trial_queries`` of the queries shows that it can be.
+        recall: the least share of true neighbours to find. Below 1, the search is cut short as far
+            as an exact trial on ``trial_queries`` of the queries shows that it can be.
         block_rows: the number of points, and of queries, that a task compares at once.
     """
 
@@ -138,7 +138,10 @@ class NeighbourSearch:
         exact, _ = self._visit(materialize(trial), index, _OTHER_CELLS)
         gaps = exact.select("_limit", F.explode("_nearest._gap").alias("gap"))
         needed = F.coalesce(F.try_divide("gap", "_limit"), F.lit(0.0))
-        reach = min(gaps.agg(F.percentile(needed, self.recall)).first()[0] or 0.0, 1.0)
+        # The trial is a sample, so it aims two standard errors above what all queries must reach.
+        margin = 2 * math.sqrt(self.recall * (1 - self.recall) / self.trial_queries)
+        aim = min(self.recall + margin, 1.0)
+        reach = min(gaps.agg(F.percentile(needed, aim)).first()[0] or 0.0, 1.0)
         limit = F.col("_limit")
         return state.withColumn("_limit", F.when(limit < math.inf, limit * reach).otherwise(limit))
 

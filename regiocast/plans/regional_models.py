@@ -231,7 +231,7 @@ def knn_regression_approx(
 ) -> DataFrame:
     """Give each held-out row ``k`` near training rows and their mean label.
 
-    About the share ``recall`` of them are among its truly nearest, for a fraction of the work.
+    Over all rows, the share ``recall`` or more are truly nearest, for a fraction of the work.
     """
     examples = RegionalTable.read(spark, data_dir).examples(reread=True)
     pairs = Neighbours(k, recall).fit(examples.training).neighbours(examples.test.rows)

@@ -131,4 +131,4 @@ def test_an_approximate_search_reaches_its_recall(spark, dimensions):
     fifth = nearest(queries, points, 5)[1][found["query"], -1]
     assert (found.groupby("query").point.nunique() == 5).sum() == len(queries)
     np.testing.assert_allclose(found.distance, true_distance)
-    assert 0.86 < np.mean(found.distance <= fifth) < 0.95
+    assert 0.9 <= np.mean(found.distance <= fifth) < 0.95

@@ -179,7 +179,7 @@ def test_trees_rank_a_strong_feature_first(spark, data_dir, rows):
 
 
 @pytest.mark.parametrize("sample", ["sf0.01", "sf0.1"])
-def test_most_approximate_neighbours_are_true_ones(spark, sample):
+def test_most_approximate_neighbours_are_true_ones(spark, record_property, sample):
     data_dir, keys = sample_dir(sample), ["codering", "jaar"]
     rows = regional_rows(data_dir)
     found = regional_models.knn_regression_approx(spark, data_dir).toArrow().to_pandas()
@@ -192,4 +192,6 @@ def test_most_approximate_neighbours_are_true_ones(spark, sample):
     np.testing.assert_allclose(found.distance, np.sort(distances).ravel(), atol=1e-9)
     np.testing.assert_allclose(found.prediction, rows.training.y[chosen].mean(1).repeat(5))
     fifth = nearest(rows.test.x[::17], rows.training.x, 5)[1][:, -1:]
-    assert np.mean(distances[::17] <= fifth + 1e-9) > 0.85
+    recall = np.mean(distances[::17] <= fifth + 1e-9)
+    record_property("recall", recall)
+    assert recall >= 0.9
