@@ -53,7 +53,7 @@ def category_sums(examples: Examples) -> DataFrame:
 
 
 def gathered_ridge_path(examples: Examples, alphas: Sequence[float]) -> np.ndarray | None:
-    """Per penalty the weights and, last, the intercept; None if the sums are too many for a task."""
+    """Per penalty the weights and then the intercept; None if the sums do not fit one task."""
     own_sums = sum(examples.indicators) * (len(examples.features) + 1 + len(alphas))
     if own_sums > MAX_GATHERED_NUMBERS:
         return None
