@@ -28,6 +28,8 @@ ROWS_PER_PARTITION = "spark.regiocast.trees.rowsPerPartition", 100_000
 CHECKPOINT_INTERVAL = "spark.regiocast.trees.checkpointInterval", 10
 # A forest is grown in groves of as many trees as stay under so many nodes, but one at least.
 NODES_PER_GROVE = "spark.regiocast.trees.nodesPerGrove", 1 << 17
+# An ensemble of up to so many nodes, 36 bytes each, is broadcast to the rows that it scores.
+BROADCAST_NODES = "spark.regiocast.trees.broadcastNodes", 1 << 19
 
 
 @dataclass(eq=False)
@@ -44,8 +46,7 @@ class VectorModel(Stage, Transformer):
         return cls(features, estimator.fit(vectors))
 
     def _transform(self, table: DataFrame) -> DataFrame:
-        values = known_values(table, self.features).values()
-        complete = F.expr(f"NOT exists(array({', '.join(values)}), value -> value IS NULL)")
+        complete = is_complete(table, self.features)
         scored = self.fitted.transform(table.withColumn(FEATURES, _vector(table, self.features)))
         return scored.withColumn(PREDICTION, F.when(complete, F.col(PREDICTION))).drop(FEATURES)
 
@@ -75,6 +76,18 @@ def tree_setting(spark: SparkSession, setting: tuple[str, int]) -> int:
     return int(spark.conf.get(name, str(default)))
 
 
+def is_complete(table: DataFrame, features: Sequence[str]) -> Column:
+    """Whether a row has all ``features``."""
+    values = known_values(table, features).values()
+    return F.expr(f"NOT exists(array({', '.join(values)}), value -> value IS NULL)")
+
+
+def feature_array(table: DataFrame, features: Sequence[str]) -> Column:
+    """A row's ``features`` as doubles, with 0 for a missing one."""
+    values = [f"coalesce({value}, 0.0D)" for value in known_values(table, features).values()]
+    return F.expr(f"array({', '.join(values)})")
+
+
 def labelled_vectors(examples: Examples) -> DataFrame:
     """The rows as ``features`` and ``label``, where they lie."""
     return _as_vectors(examples.rows, examples)
@@ -98,5 +111,4 @@ def _as_vectors(rows: DataFrame, examples: Examples) -> DataFrame:
 
 
 def _vector(table: DataFrame, features: Sequence[str]) -> Column:
-    values = [f"coalesce({value}, 0.0D)" for value in known_values(table, features).values()]
-    return array_to_vector(F.expr(f"array({', '.join(values)})"))
+    return array_to_vector(feature_array(table, features))

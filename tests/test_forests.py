@@ -7,10 +7,10 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 
 from regiocast.models.candidates import Forest
 from regiocast.models.examples import Examples
-from regiocast.models.mllib import NODES_PER_GROVE, ROWS_PER_PARTITION
+from regiocast.models.mllib import BROADCAST_NODES, NODES_PER_GROVE, ROWS_PER_PARTITION
 from regiocast.models.trees import TreeTable
-from regiocast.runtime import scratch_folder
-from tests.support import assert_same_rows
+from regiocast.runtime import scratch_folder, small_table
+from tests.support import assert_same_rows, final_plan
 
 FEATURES = ["x", "noise", "constant"]
 
@@ -29,9 +29,10 @@ def examples_of(spark, count, label, features=FEATURES):
     return Examples.of(labelled, ["id"], features, "y", reread=True)
 
 
-@pytest.fixture
-def small_groves_and_lanes(spark):
+@pytest.fixture(params=[10_000, 20], ids=["broadcast", "by grove"])
+def small_groves_and_lanes(spark, request):
     settings = {NODES_PER_GROVE[0]: 70, ROWS_PER_PARTITION[0]: 100}
+    settings[BROADCAST_NODES[0]] = request.param
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
@@ -50,11 +51,10 @@ def test_groves_stay_small_and_together_predict_as_mllib_does(spark, small_grove
     assert max(grove.totalNumNodes for grove in groves) <= 70
     assert len({tree.toDebugString.partition("\n")[2] for tree in trees}) == 5
 
-    expected = []
-    for row in examples.rows.where("id < 25").collect():
+    expected, with_a_copy = [], examples.rows.union(examples.rows.where("id = 0"))
+    for row in with_a_copy.where("id < 25").collect():
         votes = [tree.predict(Vectors.dense([row[name] for name in FEATURES])) for tree in trees]
         expected += [(row.id, k, np.mean(votes[:k])) for k in (1, 3, 5)]
-    with_a_copy = examples.rows.union(examples.rows.where("id = 0"))
     assert_same_rows(forest.predict_for_each(with_a_copy, [1, 3, 5]).where("id < 25"), expected)
     assert forest.transform(examples.rows.where("id < 0")).isEmpty()
 
@@ -62,6 +62,29 @@ def test_groves_stay_small_and_together_predict_as_mllib_does(spark, small_grove
     assert forest.importances() == pytest.approx(dict(zip(FEATURES, shares)))
 
 
+def test_odd_rows_are_scored_alike_by_small_and_large_forests(spark, small_groves_and_lanes):
+    forest = Forest(8, 3, False, 3).fit(examples_of(spark, 100, "IF(x < 10, 1, 5)"))
+    rows = [(1, 2.0), (1, 2.0), (None, 15.0), (2, None), (3, float("nan"))]
+    table = small_table(spark, rows, "id long, x double")
+    scored = forest.transform(table.selectExpr("*", "0 AS noise", "0.5F AS constant", "'own' AS k"))
+    expected = [(1, 1.0), (1, 1.0), (None, 5.0), (2, None), (3, None)]
+    assert scored.columns == ["id", *FEATURES, "k", "prediction"]
+    assert_same_rows(scored.select("id", "prediction"), expected)
+
+
+def test_a_small_forest_scores_a_table_without_a_shuffle_and_a_stream_too(spark, tmp_path):
+    examples, folder = examples_of(spark, 100, "IF(x < 10, 1, 5)"), str(tmp_path / "rows")
+    forest = Forest(2, 3, False, 2).fit(examples)
+    assert "Exchange" not in final_plan(forest.transform(examples.rows))
+    assert "Exchange" not in final_plan(forest.predict_for_each(examples.rows, [1, 2]))
+
+    examples.rows.write.parquet(folder)
+    arriving = spark.readStream.schema(examples.rows.schema).parquet(folder)
+    writer = forest.transform(arriving).writeStream.trigger(availableNow=True)
+    writer.start(f"{folder}-scored", checkpointLocation=f"{folder}-state").awaitTermination()
+    assert spark.read.parquet(f"{folder}-scored").where("prediction = y").count() == 100
+
+
 def test_a_tree_cut_at_a_depth_errs_as_one_grown_to_it(spark):
     examples = examples_of(spark, 300, "x + 3 * noise")
     shallow, deep = (Forest(1, 3, False, depth).fit(examples) for depth in (2, 5))
