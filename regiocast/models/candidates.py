@@ -7,6 +7,7 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import cache, partial
 from typing import ClassVar
 
 import numpy as np
@@ -90,6 +91,15 @@ class Candidate(ABC):
         """Candidates with equal values are validated by one call of :meth:`validate`."""
         return self
 
+    @property
+    def kin(self) -> Hashable:
+        """Batches with equal values may turn out to give the same models.
+
+        They first go to :meth:`validate` together, which may then leave out whole candidates that
+        it has no shortcut for. Those come again, batch by batch.
+        """
+        return self.batch
+
     @classmethod
     def validate(cls, trial: Trial) -> dict[Fit, Marks]:
         """Make each fit of a trial and score it. Families override this to share work."""
@@ -273,13 +283,17 @@ class BoostedTrees(Candidate):
     def batch(self) -> Hashable:
         return replace(self, trees=0)
 
+    @property
+    def kin(self) -> Hashable:
+        return replace(self, trees=0, min_gain=0.0)
+
     def fit(self, examples: Examples) -> BoostedModel:
         # MLlib fits its trees to twice the residuals, so half the step gives the stated rate.
         booster = GBTRegressor(
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.rate / 2,
-            minInfoGain=self.min_gain / max(examples.count, 1),
+            minInfoGain=self._gain_per_row(examples),
             checkpointInterval=tree_setting(examples.spark, CHECKPOINT_INTERVAL),
             seed=SEED,
         )
@@ -289,15 +303,29 @@ class BoostedTrees(Candidate):
 
     @classmethod
     def validate(cls, trial: Trial) -> dict[Fit, Marks]:
-        """Fit only the longest ensemble; the shorter ones are its first trees."""
+        """Fit only the longest ensemble of the least gain; shorter ones are its first trees.
+
+        A greater least gain changes nothing until a split falls short of it, so such a candidate
+        is scored too if none in its trees does. The more rows, the rarer that is.
+        """
         [fold], examples = trial.folds, trial.examples
-        model = max(trial.candidates, key=lambda own: own.trees).fit(examples.without(fold))
-        if squares_suffice(trial.rules):
-            sides = map(labelled_vectors, (examples.without(fold), examples.within(fold)))
-            by_tree = list(map(Errors, *map(model.error_curve, sides)))
-            return trial.from_squares({fit: by_tree[fit[0].trees - 1] for fit in trial.fits})
+        grown = min(trial.candidates, key=lambda own: (own.min_gain, -own.trees))
+        fitted = examples.without(fold)
+        model = grown.fit(fitted)
         with scratch_folder(examples.spark, "boosted") as folder:
-            return _measure_first_trees(trial, TreeTable.of(model.fitted, examples, folder))
+            table = cache(partial(TreeTable.of, model.fitted, examples, folder))
+            if any(own.min_gain > grown.min_gain for own in trial.candidates):
+                gains = [own._gain_per_row(fitted) for own in trial.candidates]
+                shared = zip(trial.candidates, table().trees_gaining(gains))
+                trial = replace(trial, candidates=[own for own, n in shared if own.trees <= n])
+            if not squares_suffice(trial.rules):
+                return _measure_first_trees(trial, table())
+        sides = map(labelled_vectors, (fitted, examples.within(fold)))
+        by_tree = list(map(Errors, *map(model.error_curve, sides)))
+        return trial.from_squares({fit: by_tree[fit[0].trees - 1] for fit in trial.fits})
+
+    def _gain_per_row(self, examples: Examples) -> float:
+        return self.min_gain / max(examples.count, 1)
 
 
 @dataclass(frozen=True)

@@ -6,10 +6,11 @@ import json
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Hashable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
+from operator import attrgetter
 from statistics import fmean
 
 from pyspark.ml import Transformer
@@ -155,9 +156,11 @@ def cross_validate(
             ledger.record(results)
         return results
 
-    trials = [Trial(candidates, examples, folds, rules) for candidates, folds in _together(due)]
-    for results in concurrently(examples.spark, [partial(validate, trial) for trial in trials]):
-        marks |= results
+    for alike in map(attrgetter, ("kin", "batch")):
+        groups = _together((fit for fit in due if fit not in marks), alike)
+        trials = [Trial(candidates, examples, folds, rules) for candidates, folds in groups]
+        for results in concurrently(examples.spark, [partial(validate, own) for own in trials]):
+            marks |= results
     if len(due) < len(missing):
         raise UnfinishedSearch(f"The search still lacks {len(missing) - len(due)} fits")
     return [Score(own, {fold: marks[own, fold] for fold in examples.folds}) for own in grid]
@@ -209,11 +212,13 @@ def most_conservative(fits: Sequence[FoldFit]) -> FoldFit:
     return max(fits, key=lambda fit: (fit.train_rmse, -fit.fold))
 
 
-def _together(fits: Iterable[Fit]) -> list[tuple[Sequence[Candidate], list[int]]]:
+def _together(
+    fits: Iterable[Fit], alike: Callable[[Candidate], Hashable]
+) -> list[tuple[Sequence[Candidate], list[int]]]:
     """Group exactly these fits into sets of candidates by folds that can share their work."""
     batches, groups = defaultdict(list), defaultdict(list)
     for candidate, fold in fits:
-        batches[candidate.batch, fold].append(candidate)
+        batches[alike(candidate), fold].append(candidate)
     for (_, fold), batch in batches.items():
         groups[tuple(batch), None if batch[0].shares_folds else fold].append(fold)
     return [(batch, folds) for (batch, _), folds in groups.items()]

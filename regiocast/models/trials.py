@@ -61,8 +61,9 @@ class Trial:
     ) -> dict[Fit, Marks]:
         """Score all fits from one table with a ``prediction`` per row and fit.
 
-        ``LEFT_OUT`` holds the fit's fold, and ``k`` its candidate's entry in ``tags``. A median
-        takes several passes, so ``costly`` predictions are then computed once and kept.
+        ``LEFT_OUT`` holds the fit's fold, and ``k`` its candidate's entry in ``tags``, which
+        candidates that predict alike may share. A median takes several passes, so ``costly``
+        predictions are then computed once and kept.
         """
         member = F.array_position(F.lit(list(tags)), F.col("k")) - 1
         turn = F.array_position(F.lit(list(self.folds)), F.col(LEFT_OUT)) - 1
@@ -74,9 +75,11 @@ class Trial:
         if costly and MEDIAN_AE in self.rules:
             errors = materialize(errors)
         scores = summarize(errors, self.rules)
+        turns = range(len(self.folds))
+        places = [tags.index(tag) * len(turns) + at for tag, at in product(tags, turns)]
         return {
             fit: self._marks(fit[1], scores[2 * at], scores[2 * at + 1])
-            for at, fit in enumerate(self.fits)
+            for at, fit in zip(places, self.fits)
         }
 
     def measure_models(self, models: Mapping[Fit, Transformer]) -> dict[Fit, Marks]:
