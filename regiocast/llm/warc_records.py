@@ -6,12 +6,13 @@ import gzip
 import io
 import struct
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
 BLANK_LINE = b"\r\n\r\n"
 
+_GZIP_MAGIC = b"\x1f\x8b"
 # A gzip header with the standard's "sl" extra field: the member's packed and unpacked lengths.
 _MEMBER_START = b"\x1f\x8b\x08\x04\0\0\0\0\0\xff\x0c\0sl\x08\0"
 _TWO_NUMBERS = "<II"
@@ -25,6 +26,13 @@ class Record(NamedTuple):
     block: Callable[[], bytes]
 
 
+class Cut(NamedTuple):
+    """A position in an archive from which it can be read, and the number of records before it."""
+
+    offset: int
+    records: int
+
+
 def pack_record(headers: Mapping[str, object], block: bytes, level: int) -> bytes:
     """One record as a gzip member that states its own length, so that readers can jump over it."""
     lines = [f"{name}: {value}" for name, value in headers.items()]
@@ -41,12 +49,55 @@ def read_records(file: io.BufferedReader) -> Iterator[Record]:
     while start := file.read(_MEMBER_HEADER):
         if not start.startswith(_MEMBER_START):
             file.seek(-len(start), io.SEEK_CUR)
-            yield from _streamed(gzip.GzipFile(fileobj=file) if start[:2] == b"\x1f\x8b" else file)
+            yield from _streamed(gzip.GzipFile(fileobj=file) if start[:2] == _GZIP_MAGIC else file)
             return
         packed_size, _ = struct.unpack_from(_TWO_NUMBERS, start, len(_MEMBER_START))
         yield _member(start + _exactly(file, packed_size - len(start)))
 
 
+def find_cuts(file: io.BufferedReader, spacing: int) -> list[Cut]:
+    """Read a whole archive, and find cuts that lie at least ``spacing`` bytes apart.
+
+    Only lengths are followed, so a payload that looks like an archive is never cut. Gzip can be
+    cut only where a member and a record end together, and thus not at all if it is one member.
+    """
+    gzipped = file.read(2) == _GZIP_MAGIC
+    file.seek(0)
+    if not gzipped:
+        return [Cut(*end) for end in _spaced(_block_ends(file), spacing)]
+    offsets = {unpacked: offset for offset, unpacked in _spaced(_member_starts(file), spacing)}
+    file.seek(0)
+    ends = ((end + len(BLANK_LINE), n) for end, n in _block_ends(gzip.GzipFile(fileobj=file)))
+    return [Cut(offsets[end], records) for end, records in ends if end in offsets]
+
+
+def _spaced(places: Iterable[tuple[int, int]], spacing: int) -> Iterator[tuple[int, int]]:
+    last = 0
+    for offset, detail in places:
+        if offset - last >= spacing:
+            last = offset
+            yield offset, detail
+
+
+def _block_ends(stream: io.BufferedIOBase) -> Iterator[tuple[int, int]]:
+    """Where each record's block ends, with the number of records so far."""
+    for records, record in enumerate(_streamed(stream), start=1):
+        yield stream.tell() + int(record.headers["content-length"]), records
+
+
+def _member_starts(file: io.BufferedReader) -> Iterator[tuple[int, int]]:
+    """Where each gzip member starts, in the file and in its unpacked content."""
+    inflater, unpacked, pending = None, 0, b""
+    while pending := pending or file.read(1 << 14):
+        # Zeros may pad the space between two members.
+        if not inflater and (pending := pending.lstrip(b"\0")):
+            inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+            yield file.tell() - len(pending), unpacked
+        if inflater:
+            unpacked += len(inflater.decompress(pending))
+            inflater, pending = None if inflater.eof else inflater, inflater.unused_data
+
+
 def _member(packed: bytes) -> Record:
     """Inflate no more than the headers until the block is asked for."""
     inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)

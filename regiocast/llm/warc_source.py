@@ -8,18 +8,23 @@ The predicate of :func:`read_warc` is pushed down: it is decided from the header
 other records are never decoded. Spark 4.1 keeps one reader per load, with whichever predicates it
 was given last, so a plain ``spark.read`` leaves all filtering to Spark. It also needs a path with
 its scheme on a cluster, which :func:`read_warc` and :func:`write_warc` add by themselves.
+
+A large archive is read by several tasks if the hidden file ``_<name>.cuts`` beside it says where
+records start. The writer leaves such files, and :func:`index_warc` adds them to other archives.
 """
 
 from __future__ import annotations
 
 import io
+import json
+import math
 import operator
 import os
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -29,7 +34,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
 
 from regiocast.llm.arrays import batch_of, rows_of
-from regiocast.llm.warc_records import BLANK_LINE, Record, pack_record, read_records
+from regiocast.llm.warc_records import BLANK_LINE, Cut, Record, find_cuts, pack_record, read_records
+from regiocast.runtime import small_table
 from regiocast.sources.files import Location
 
 DEFAULT_SCHEMA = (
@@ -40,6 +46,7 @@ DEFAULT_SCHEMA = (
 
 _BLOCK_COLUMNS = ("http_headers", "payload")
 _BATCH_BYTES = 4 << 20
+_CUT_BYTES = 8 << 20
 _PUSH_DOWN = "fixed_predicates"
 # Headers whose name does not follow from the column's.
 _HEADER_NAMES = {
@@ -71,7 +78,8 @@ def read_warc(
 ) -> DataFrame:
     """The records ``where`` holds, of one archive or all below a folder; an empty one has none.
 
-    Files are packed into partitions of about ``partition_bytes``. An absent header is null.
+    Files are packed, or cut, into partitions of about ``partition_bytes``. An absent header is
+    null.
     """
     register(spark)
     reader = spark.read.format(WarcSource.name()).schema(schema).option(_PUSH_DOWN, True)
@@ -90,6 +98,27 @@ def write_warc(records: DataFrame, path: str, **options) -> None:
     records.write.format(WarcSource.name()).mode("append").save(folder, **options)
 
 
+def index_warc(spark: SparkSession, path: str, cut_bytes: int = _CUT_BYTES) -> int:
+    """Let the archives below ``path`` be cut about every ``cut_bytes``; return how many were read.
+
+    Each is read once, by one task. Smaller archives and those that have their cuts are left alone,
+    so a run that was stopped goes on where it was. Cuts are ignored once an archive's size changes.
+    """
+    uri = Location(spark, path).uri
+    due = [[file.path] for file, cut in _archives_below(uri) if not cut and file.size > cut_bytes]
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = _resolve(uri)
+        for batch in batches:
+            for archive in batch["file"].to_pylist():
+                with _opened(system, archive) as file:
+                    _write_cuts(system, archive, find_cuts(file, cut_bytes))
+            yield batch
+
+    archives = small_table(spark, due, "file string").repartition(max(len(due), 1))
+    return archives.mapInArrow(index, archives.schema).count()
+
+
 def register(spark: SparkSession) -> None:
     """Make the format known to the session, and let Spark hand it predicates."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
@@ -117,14 +146,20 @@ class WarcSource(datasource.DataSource):
         if overwrite:
             raise ValueError("Archives are only ever added to a folder; use mode('append')")
         file_bytes = int(self.options.get("file_bytes", 128 << 20))
-        return WarcWriter(self.options["path"], schema.names, file_bytes)
+        cut_bytes = int(self.options.get("cut_bytes", _CUT_BYTES))
+        return WarcWriter(self.options["path"], schema.names, file_bytes, cut_bytes)
 
 
 @dataclass
 class Archives(datasource.InputPartition, datasource.WriterCommitMessage):
-    """The files that one task reads, or has written."""
+    """The files that one task has written, or reads.
+
+    It reads from the first cut at or after ``start`` up to the first at or after ``end``.
+    """
 
     paths: list[str]
+    start: int = 0
+    end: float = math.inf
 
 
 class WarcReader(datasource.DataSourceReader):
@@ -143,18 +178,23 @@ class WarcReader(datasource.DataSourceReader):
                 yield condition
 
     def partitions(self) -> list[Archives]:
-        planned, room = [Archives([])], self.partition_bytes
-        for file in sorted(_archives_below(self.path), key=lambda file: (-file.size, file.path)):
-            if file.size > room and planned[-1].paths:
-                planned.append(Archives([]))
-                room = self.partition_bytes
-            planned[-1].paths.append(file.path)
+        step = self.partition_bytes
+        stretches, packed, room = [], [Archives([])], step
+        for file, has_cuts in _archives_below(self.path):
+            if has_cuts and file.size > step:
+                starts = range(0, file.size, step)
+                stretches += [Archives([file.path], start, start + step) for start in starts]
+                continue
+            if file.size > room and packed[-1].paths:
+                packed.append(Archives([]))
+                room = step
+            packed[-1].paths.append(file.path)
             room -= file.size
-        return planned
+        return [part for part in packed + stretches if part.paths] or packed
 
     def read(self, partition: Archives) -> Iterator[pa.RecordBatch]:
         schema, rows, size = to_arrow_schema(self.schema), [], 0
-        for values in self._records(partition.paths):
+        for values in self._records(partition):
             rows.append([values[name] for name in schema.names])
             size += 512 + len(values.get("payload", b""))
             if size >= _BATCH_BYTES:
@@ -163,14 +203,15 @@ class WarcReader(datasource.DataSourceReader):
         if rows:
             yield batch_of(rows, schema)
 
-    def _records(self, paths: Iterable[str]) -> Iterator[dict]:
+    def _records(self, partition: Archives) -> Iterator[dict]:
         system, _ = _resolve(self.path)
         numeric = {field.name for field in self.schema if isinstance(field.dataType, IntegralType)}
         headers = {name: header_name(name).lower() for name in self.schema.names}
         needs_block = any(name in headers for name in _BLOCK_COLUMNS)
-        for path in paths:
-            with io.BufferedReader(system.open_input_file(path), 1 << 18) as file:
-                for record in read_records(file):
+        for path in partition.paths:
+            cuts = [] if partition.end == math.inf else _read_cuts(system, path)
+            with _opened(system, path) as file:
+                for record in _between(file, cuts, partition.start, partition.end):
                     values = {name: record.headers.get(header) for name, header in headers.items()}
                     values |= {name: _number(values[name]) for name in numeric} | {"file": path}
                     if all(predicate(values) for predicate in self.predicates):
@@ -180,8 +221,9 @@ class WarcReader(datasource.DataSourceReader):
 class WarcWriter(datasource.DataSourceArrowWriter):
     """Tasks write into a hidden folder of this write; only the attempts that count leave it."""
 
-    def __init__(self, path: str, columns: list[str], file_bytes: int) -> None:
-        self.path, self.columns, self.file_bytes = path, columns, file_bytes
+    def __init__(self, path: str, columns: list[str], file_bytes: int, cut_bytes: int) -> None:
+        self.path, self.columns = path, columns
+        self.file_bytes, self.cut_bytes = file_bytes, cut_bytes
         self.drafts = f".drafts-{uuid.uuid4().hex}"
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Archives:
@@ -189,12 +231,17 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         system.create_dir(f"{folder}/{self.drafts}")
         members, drafts = self._members(iterator), []
         for first in members:
-            drafts.append(f"{folder}/{self.drafts}/part-{uuid.uuid4().hex}.warc.gz")
-            with system.open_output_stream(drafts[-1], None, buffer_size=1 << 18) as file:
-                for member in chain([first], members):
+            draft, cuts = f"{folder}/{self.drafts}/part-{uuid.uuid4().hex}.warc.gz", [Cut(0, 0)]
+            with system.open_output_stream(draft, None, buffer_size=1 << 18) as file:
+                for records, member in enumerate(chain([first], members)):
+                    if file.tell() - cuts[-1].offset >= self.cut_bytes:
+                        cuts.append(Cut(file.tell(), records))
                     file.write(member)
                     if file.tell() >= self.file_bytes:
                         break
+            drafts.append(draft)
+            if cuts[1:]:
+                drafts.append(_write_cuts(system, draft, cuts[1:]))
         return Archives(drafts)
 
     def commit(self, messages: list[Archives]) -> None:
@@ -248,17 +295,54 @@ def _number(value: str | None) -> int | None:
     return int(value) if value and value.removeprefix("-").isdecimal() else None
 
 
-def _archives_below(path: str) -> list[fs.FileInfo]:
+def _archives_below(path: str) -> list[tuple[fs.FileInfo, bool]]:
+    """The archives from the largest down, each with whether it has cuts. No file is opened."""
     system, root = _resolve(path)
     if (single := system.get_file_info(root)).is_file:
-        return [single]
+        return [(single, system.get_file_info(_cuts_path(root)).is_file)]
+    listed = system.get_file_info(fs.FileSelector(root, recursive=True))
+    paths = {file.path for file in listed}
     return [
-        file
-        for file in system.get_file_info(fs.FileSelector(root, recursive=True))
+        (file, _cuts_path(file.path) in paths)
+        for file in sorted(listed, key=lambda file: (-(file.size or 0), file.path))
         if file.is_file and not re.search("/[._]", file.path.removeprefix(root))
     ]
 
 
+def _between(file: io.BufferedReader, cuts: list[Cut], start: int, end: float) -> Iterator[Record]:
+    first = next((cut for cut in [Cut(0, 0), *cuts] if cut.offset >= start), None)
+    last = next((cut for cut in cuts if cut.offset >= end), None)
+    if first:
+        file.seek(first.offset)
+        yield from islice(read_records(file), last.records - first.records if last else None)
+
+
+def _cuts_path(archive: str) -> str:
+    folder, _, name = archive.rpartition("/")
+    return f"{folder}/_{name}.cuts"
+
+
+def _read_cuts(system: fs.FileSystem, archive: str) -> list[Cut]:
+    with _opened(system, _cuts_path(archive)) as file:
+        saved = json.load(file)
+    is_current = saved["size"] == system.get_file_info(archive).size
+    return [Cut(*cut) for cut in saved["cuts"]] if is_current else []
+
+
+def _write_cuts(system: fs.FileSystem, archive: str, cuts: list[Cut]) -> str:
+    """Write under another name first, so that a lost task leaves no half of a list to be read."""
+    path = _cuts_path(archive)
+    draft = f"{path}-{uuid.uuid4().hex}"
+    with system.open_output_stream(draft, None) as file:
+        file.write(json.dumps({"size": system.get_file_info(archive).size, "cuts": cuts}).encode())
+    system.move(draft, path)
+    return path
+
+
+def _opened(system: fs.FileSystem, path: str) -> io.BufferedReader:
+    return io.BufferedReader(system.open_input_file(path), 1 << 18)
+
+
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
     """A task has no session to ask for the default file system, so a bare path is a local one."""
     system, inner = fs.FileSystem.from_uri(path if ":/" in path else os.path.abspath(path))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
 from regiocast.llm.archives import archive_pages, restore_pages
-from regiocast.llm.warc_records import pack_record, read_records
-from regiocast.llm.warc_source import WarcReader, read_warc, register, write_warc
+from regiocast.llm.warc_records import find_cuts, pack_record, read_records
+from regiocast.llm.warc_source import WarcReader, index_warc, read_warc, register, write_warc
 from tests.llm.made_up import by_id, pages, prose
 
 SCHEMA = (
@@ -130,6 +130,65 @@ def test_files_are_packed_into_partitions_and_drafts_are_ignored(tmp_path):
     assert [[path[-1] for path in part.paths] for part in planned] == [["d"], ["a"], ["b", "c"]]
 
 
+def archives_of(blocks):
+    """The same records as this library and as other writers would store them."""
+    own = [pack_record({"WARC-Type": "resource"}, block, 0) for block in blocks]
+    plain = list(map(gzip.decompress, own))
+    whole = b"".join(plain)
+    pieces = (whole[at : at + 100] for at in range(0, len(whole), 100))
+    return {
+        "own": b"".join(own),
+        "plain": whole,
+        "by record": b"".join(gzip.compress(record, 0) for record in plain),
+        "padded": b"".join(gzip.compress(record, 0) + bytes(9) for record in plain),
+        "by piece": b"".join(map(gzip.compress, pieces)),
+        "whole": gzip.compress(whole, 0),
+    }
+
+
+# Payloads that are archives themselves; stored uncompressed, they look like the next record.
+NESTED = [*PLAIN, gzip.compress(PLAIN[0]), pack_record({}, b"inner", 0) * 3]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.binary(max_size=300) | st.sampled_from(NESTED)), st.integers(1, 500))
+def test_reading_from_any_cut_gives_exactly_the_remaining_records(blocks, spacing):
+    for archive in archives_of(blocks).values():
+        for offset, records in find_cuts(io.BytesIO(archive), spacing):
+            rest = read_records(io.BytesIO(archive[offset:]))
+            assert [record.block() for record in rest] == blocks[records:]
+
+
+def test_indexed_archives_are_read_by_several_tasks_with_every_record_once(spark, tmp_path):
+    blocks = [*NESTED, b"", bytes(40_000), *(prose(at, 200).encode() for at in range(30)), *NESTED]
+    for name, content in archives_of(blocks).items():
+        (tmp_path / name).write_bytes(content)
+    assert [index_warc(spark, str(tmp_path), cut_bytes=2000) for _ in range(2)] == [6, 0]
+
+    records = read_warc(spark, str(tmp_path), "file string, payload binary", partition_bytes=16_000)
+    found = records.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    by_name = found.groupby(found.file.str.rpartition("/")[2])
+    assert [list(own.payload) for _, own in by_name] == [blocks] * 6
+    tasks = by_name.task.nunique()
+    assert tasks["whole"] == 1 and tasks[["own", "plain", "by record", "padded"]].min() >= 3
+
+
+def test_written_archives_have_cuts_that_count_until_the_file_changes(spark, tmp_path):
+    rows = spark.range(200, numPartitions=1).selectExpr("binary(string(id)) AS payload")
+    write_warc(rows, str(tmp_path), cut_bytes=500)
+    [archive] = tmp_path.glob("part-*")
+
+    def by_task():
+        reader = WarcReader(str(archive), SCHEMA, 2000)
+        batches = (batch for part in reader.partitions() for batch in reader.read(part))
+        return [batch["payload"].to_pylist() for batch in batches]
+
+    payloads = [str(number).encode() for number in range(200)]
+    assert sum(by_task(), []) == payloads and max(map(len, by_task())) < 50
+    archive.write_bytes(pack_record({}, b"new", 3) + archive.read_bytes())
+    assert by_task() == [[b"new", *payloads]]
+
+
 @pytest.mark.parametrize("content", [PLAIN[1][:-10], PLAIN[1][:30], b"<html>\r\n\r\n"])
 def test_cut_off_and_foreign_files_are_errors(content):
     with pytest.raises(ValueError, match="record"):
