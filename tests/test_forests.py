@@ -7,10 +7,15 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 
 from regiocast.models.candidates import Forest
 from regiocast.models.examples import Examples
-from regiocast.models.mllib import BROADCAST_NODES, NODES_PER_GROVE, ROWS_PER_PARTITION
+from regiocast.models.mllib import (
+    BROADCAST_NODES,
+    BYTES_PER_BLOCK,
+    NODES_PER_GROVE,
+    ROWS_PER_PARTITION,
+)
 from regiocast.models.trees import TreeTable
 from regiocast.runtime import scratch_folder, small_table
-from tests.support import assert_same_rows, final_plan
+from tests.support import assert_same_rows, count_jobs, final_plan
 
 FEATURES = ["x", "noise", "constant"]
 
@@ -29,7 +34,7 @@ def examples_of(spark, count, label, features=FEATURES):
     return Examples.of(labelled, ["id"], features, "y", reread=True)
 
 
-@pytest.fixture(params=[10_000, 20], ids=["broadcast", "by grove"])
+@pytest.fixture(params=[10_000, 20, 2], ids=["broadcast", "by grove", "never broadcast"])
 def small_groves_and_lanes(spark, request):
     settings = {NODES_PER_GROVE[0]: 70, ROWS_PER_PARTITION[0]: 100}
     settings[BROADCAST_NODES[0]] = request.param
@@ -105,3 +110,31 @@ def test_a_forest_on_a_single_row_has_no_important_feature(spark):
     examples = examples_of(spark, 1, "7")
     forest = Forest(2, bootstrap=False).fit(examples)
     assert examples.mse(forest) == 0 and set(forest.importances().values()) == {0}
+
+
+def test_more_and_deeper_trees_take_no_more_jobs(spark):
+    examples = examples_of(spark, 3000, "x + 3 * noise + hash(id, 1) / 1e9")
+
+    def jobs(forest):
+        return count_jobs(spark, lambda: forest.fit(examples))
+
+    assert jobs(Forest(30, 2, depth=16)) == jobs(Forest(2, 2, depth=2))
+
+
+def test_a_forest_is_the_same_however_small_the_blocks_are(spark):
+    examples, forest = examples_of(spark, 600, "x + 3 * noise"), Forest(3, 2, depth=7)
+    expected = forest.fit(examples).transform(examples.rows).toArrow()
+    spark.conf.set(BYTES_PER_BLOCK[0], 2500)
+    try:
+        assert_same_rows(forest.fit(examples).transform(examples.rows), expected)
+    finally:
+        spark.conf.unset(BYTES_PER_BLOCK[0])
+
+
+def test_a_tree_on_all_features_splits_as_mllib_does(spark):
+    examples = examples_of(spark, 400, "sin(x) + bit3 * x + noise", ["x", "bit3", "bit5"])
+    settings = RandomForestRegressor(numTrees=1, maxDepth=5, bootstrap=False)
+    expected = TreeTable.grow(settings, examples, scratch_folder(spark, "forest"))
+    found = Forest(1, 3, False, 5).fit(examples)
+    assert_same_rows(found.transform(examples.rows), expected.transform(examples.rows).toArrow())
+    assert found.importances() == pytest.approx(expected.importances())
