@@ -5,7 +5,9 @@ import pytest
 from regiocast.models.candidates import BoostedTrees
 from regiocast.models.examples import Examples
 from regiocast.models.ledger import Ledger
+from regiocast.models.mllib import BYTES_PER_BLOCK, CHECKPOINT_INTERVAL
 from regiocast.models.search import cross_validate
+from tests.support import count_jobs
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +56,27 @@ def test_shared_fits_go_to_the_ledger_under_every_candidate(examples, grown, sto
     scores = cross_validate(examples, grid, ledger=Ledger.of(store, examples))
     assert cross_validate(examples, grid[1:], ledger=Ledger.of(store, examples)) == scores[1:]
     assert grown == [grid[0], grid[0]]
+
+
+def test_rows_that_make_one_block_take_no_job_per_tree(spark, examples):
+    def jobs(trees):
+        return count_jobs(spark, lambda: BoostedTrees(trees).fit(examples))
+
+    assert jobs(50) == jobs(1)
+
+
+def test_many_blocks_give_the_very_trees_of_one(spark):
+    table = spark.range(500).selectExpr(
+        "id", "false AS is_test", "0 AS fold", "sin(id) AS a", "cos(3 * id) AS b", "a * b + a AS y"
+    )
+    rows, candidate = Examples.of(table, ["id"], ["a", "b"], "y"), BoostedTrees(4, 0.5, depth=3)
+    expected = candidate.fit(rows).fitted.trees
+    settings = {BYTES_PER_BLOCK[0]: 4000, CHECKPOINT_INTERVAL[0]: 2}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        assert candidate.fit(rows).fitted.trees == expected
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert min(gain for tree in expected for gain in tree.removed if gain) >= 0.5
