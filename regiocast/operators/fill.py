@@ -17,6 +17,8 @@ METHODS = ("linear", "axis", "nearest", "carry")
 DIRECTIONS = ("forward", "backward", "both")
 AREAS = (None, "inside", "outside")
 
+_SO_FAR = "ROWS UNBOUNDED PRECEDING"
+
 
 @dataclass(frozen=True)
 class Fill:
@@ -65,15 +67,16 @@ def fill_gaps(
     """Fill each column of ``fills`` by its own rule; known values never change.
 
     Null and NaN are both gaps, and no value crosses entities. With ``descending`` the series is
-    read from the last period to the first. All columns share one shuffle and at most two sorts.
+    read from the last period to the first. All columns share one shuffle and one sort.
     """
     require_columns(table, panel.keys)
-    onward = _running_frame(panel, "DESC" if descending else "ASC")
-    backward = _running_frame(panel, "ASC" if descending else "DESC")
-    placed = table.selectExpr("*", f"row_number() OVER ({onward}) AS _row")
+    series = _series(panel, "DESC" if descending else "ASC")
+    placed = table.selectExpr("*", f"row_number() OVER ({series}) AS _row")
     if any(fill.method == "axis" for fill in fills.values()):
         placed = placed.selectExpr("*", f"{_axis(table, panel)} AS _axis")
 
+    # Looking ahead is an offset and not a frame, because Spark evaluates a frame that ends at
+    # UNBOUNDED FOLLOWING in quadratic time. Only gaps use an anchor, so a row need not see itself.
     lookups = []
     result = {name: quote(name) for name in table.columns}
     for number, (name, value) in enumerate(known_values(table, list(fills)).items()):
@@ -86,20 +89,18 @@ def fill_gaps(
         result[name] = f"coalesce({value}, {filler}) AS {quote(name)}"
         sources = (value, *(f"IF({value} IS NULL, NULL, {at})" for at in ("_row", "_axis")))
         lookups += [
-            f"last({source}, true) OVER ({frame}) AS {alias}"
-            for anchor, frame in ((before, onward), (after, backward))
+            f"{look}({source}) IGNORE NULLS OVER ({series} {frame}) AS {alias}"
+            for anchor, look, frame in ((before, "last", _SO_FAR), (after, "lead", ""))
             for alias, source in zip(anchor, sources)
             if alias in filler
         ]
     return placed.selectExpr("*", *lookups).selectExpr(*result.values())
 
 
-def _running_frame(panel: Panel, order: str) -> str:
-    # Looking ahead is a running frame in reverse order, because Spark evaluates a frame that ends
-    # at UNBOUNDED FOLLOWING in quadratic time.
+def _series(panel: Panel, order: str) -> str:
     entity = ", ".join(quote_all(panel.entity))
     time = ", ".join(f"{quote(name)} {order}" for name in (panel.period, *panel.within))
-    return f"PARTITION BY {entity} ORDER BY {time} ROWS UNBOUNDED PRECEDING"
+    return f"PARTITION BY {entity} ORDER BY {time}"
 
 
 def _axis(table: DataFrame, panel: Panel) -> str:

@@ -51,3 +51,8 @@ def test_filters_reach_the_scan(plan_of):
 def test_a_narrow_history_reads_only_what_it_needs(plan_of):
     plan = plan_of(history.assemble_history, ["ongehuwd", "popwerkloosheid"])
     assert not re.search("levies|households|gescheiden|popgemeenten|Broadcast", plan)
+
+
+@pytest.mark.parametrize("job", [series.extend_by_spine, series.interpolate_linear])
+def test_looking_both_ways_takes_one_sort(plan_of, job):
+    assert plan_of(job).count("Sort [") == 1
