@@ -6,6 +6,10 @@ box is within their radius. The radius is the distance to the k-th neighbour so
 narrows the next, and no cell is visited twice. This is exact. Visiting only the cells within a
 fraction of the first radius makes it approximate (Arya and Mount, 1993). A crowded cell is split
 into blocks of points and lanes of queries, so every task gets a bounded amount of both.
+
+Cells are large, so that a query is sent to few of them, and a task prunes further inside its own
+block. Each wave's neighbours are written once and merged at the end; between the waves a query
+carries only their distances.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from regiocast.functions.sql import quote, quote_all
-from regiocast.operators.geometry import CellTree, as_matrix, closest_pairs, copies
-from regiocast.runtime import materialize
+from regiocast.operators.geometry import CellTree, as_matrix, closest_by_leaf, copies
+from regiocast.runtime import materialize, scratch_folder, written
 
 VECTOR = "vector"
 # If both sides have this integer column, a query passes over the points with its own value in it.
@@ -75,7 +79,7 @@ class NeighbourSearch:
     point_keys: Sequence[str]
     query_keys: Sequence[str]
     recall: float = 1.0
-    block_rows: int = 4096
+    block_rows: int = 1 << 16
     trial_queries: int = 400
 
     def __post_init__(self) -> None:
@@ -97,23 +101,51 @@ class NeighbourSearch:
             return NeighbourJoin(points.sparkSession.createDataFrame([], result), 0, [])
         index = _Index(tree, points)
 
-        nothing_yet = F.array().cast(ArrayType(self._neighbour_type(points)))
-        state = queries.withColumns({"_nearest": nothing_yet, "_limit": F.lit(math.inf)})
-        state, own_visits = self._visit(materialize(state), index, _OWN_CELL)
+        nothing_yet = {"_distances": F.array().cast("array<double>"), "_limit": F.lit(math.inf)}
+        queries, spark = materialize(queries), points.sparkSession
+        masks = [MASK] if MASK in points.columns and MASK not in self.query_keys else []
+        state = queries.select(*quote_all(self.query_keys), *masks, VECTOR).withColumns(nothing_yet)
         near = _NEAR_BLOCKS * self.block_rows
-        waves = [(0, near), (near, math.inf)] if tree.counts[1] > near else [_OTHER_CELLS]
-        visits = [own_visits]
-        for wave in waves if self.recall == 1 else [_OTHER_CELLS]:
-            state, count = self._visit(self._cut_short(materialize(state), index), index, wave)
+        in_two = self.recall == 1 and tree.counts[1] > near
+        waves = [_OWN_CELL, *([(0, near), (near, math.inf)] if in_two else [_OTHER_CELLS])]
+        found, visits, kept = [], [], scratch_folder(spark, "neighbours")
+        for wave in waves:
+            if visits and visits[-1]:
+                state = materialize(self._narrowed(state, found[-1], visits[0]))
+            limited = state if wave == _OWN_CELL else self._cut_short(state, index)
+            nearest, count = self._visit(limited, index, wave)
             visits.append(count)
+            if count:
+                found.append(written(nearest, kept))
 
-        each = state.select("*", F.posexplode("_nearest").alias("_at", "_neighbour"))
+        alone = queries.withColumn("_nearest", F.array().cast(self._list_type(points)))
+        merged = self._merged(alone, found, "_nearest", visits[0])
+        each = merged.select("*", F.posexplode("_nearest").alias("_at", "_neighbour"))
         pairs = each.select("*", "_neighbour.*", (F.col("_at") + 1).alias("place"))
         return NeighbourJoin(pairs.select(*quote_all(result.names)), tree.n_cells, visits)
 
     @property
     def _radius(self) -> Column:
-        return F.coalesce(F.get("_nearest", self.k - 1)["distance"], F.lit(math.inf))
+        return F.coalesce(F.get("_distances", self.k - 1), F.lit(math.inf))
+
+    def _merged(
+        self, state: DataFrame, found: Sequence[DataFrame], column: str, n_queries: int
+    ) -> DataFrame:
+        """Keep the ``k`` least of every query's entries of a list ``column`` in all the tables."""
+        keys, cores = quote_all(self.query_keys), state.sparkSession.sparkContext.defaultParallelism
+        others = [name for name in state.columns if name not in (*self.query_keys, column)]
+        united = reduce(lambda one, other: one.unionByName(other, True), found, state)
+        least = F.slice(F.sort_array(F.flatten(F.collect_list(column))), 1, self.k)
+        kept = [F.first(quote(name), ignorenulls=True).alias(name) for name in others]
+        spread = united.repartition(max(n_queries // self.block_rows, cores), *keys)
+        return spread.groupBy(*keys).agg(least.alias(column), *kept)
+
+    def _narrowed(self, state: DataFrame, found: DataFrame, n_queries: int) -> DataFrame:
+        keys, distances = quote_all(self.query_keys), F.col("_nearest.distance").alias("_distances")
+        return self._merged(state, [found.select(*keys, distances)], "_distances", n_queries)
+
+    def _list_type(self, points: DataFrame) -> ArrayType:
+        return ArrayType(self._neighbour_type(points))
 
     def _neighbour_type(self, points: DataFrame) -> StructType:
         """What a query keeps of a point, in the order that ranks neighbours."""
@@ -134,8 +166,13 @@ class NeighbourSearch:
         if self.recall == 1:
             return state
         state = state.withColumn("_limit", self._radius)
-        trial = state.orderBy(F.xxhash64(*self.query_keys)).limit(self.trial_queries)
-        exact, _ = self._visit(materialize(trial), index, _OTHER_CELLS)
+        trial = materialize(state.orderBy(F.xxhash64(*self.query_keys)).limit(self.trial_queries))
+        further, count = self._visit(trial, index, _OTHER_CELLS)
+        own = "transform(_distances, distance -> named_struct('distance', distance, '_gap', 0.0D))"
+        other = "transform(_nearest, n -> named_struct('distance', n.distance, '_gap', n._gap))"
+        found = [further.withColumn("_nearest", F.expr(other))] if count else []
+        trial = trial.withColumn("_nearest", F.expr(own))
+        exact = self._merged(trial, found, "_nearest", self.trial_queries)
         gaps = exact.select("_limit", F.explode("_nearest._gap").alias("gap"))
         needed = F.coalesce(F.try_divide("gap", "_limit"), F.lit(0.0))
         # The trial is a sample, so it aims two standard errors above what all queries must reach.
@@ -145,14 +182,13 @@ class NeighbourSearch:
         limit = F.col("_limit")
         return state.withColumn("_limit", F.when(limit < math.inf, limit * reach).otherwise(limit))
 
-    def _visit(self, state: DataFrame, index: _Index, wave: _Wave) -> tuple[DataFrame, int]:
-        """Add the points of a wave's cells to every query's ``_nearest``; count the visits."""
+    def _visit(self, state: DataFrame, index: _Index, wave: _Wave) -> tuple[DataFrame | None, int]:
+        """Each query's ``_nearest`` in each block of a wave's cells, and the number of visits."""
         (tree, points), keys = index, quote_all(self.query_keys)
-        masks = [MASK] if MASK in points.columns and MASK not in self.query_keys else []
-        visitors = state.select(*keys, *masks, VECTOR, "_limit", self._radius.alias("_radius"))
+        visitors = state.withColumn("_radius", self._radius).drop("_distances")
         visits = _visits_per_cell(visitors, tree, wave)
         if not visits.any():
-            return state, 0
+            return None, 0
 
         tasks = _Tasks(tree, *(-(-counts // self.block_rows) for counts in (tree.counts, visits)))
         lanes = visitors.withColumn("_hash", F.xxhash64(*keys)).mapInArrow(
@@ -165,14 +201,11 @@ class NeighbourSearch:
         neighbour = self._neighbour_type(points)
         schema = StructType(list(state.select(*keys).schema)).add("_nearest", ArrayType(neighbour))
         compare = partial(_compare, self.k, self.query_keys, self.point_keys, neighbour.names)
+        # A task's work is far more than its bytes suggest, so Spark must not merge partitions.
+        count = int(tasks.blocks @ tasks.lanes)
+        lanes, blocks = lanes.repartition(count, "_task"), blocks.repartition(count, "_task")
         pairing = lanes.groupBy("_task").cogroup(blocks.groupBy("_task"))
-        found = pairing.applyInArrow(compare, schema.toNullable())
-
-        others = [name for name in state.columns if name not in schema.names]
-        merged = state.unionByName(found, allowMissingColumns=True).groupBy(*keys)
-        nearest = F.slice(F.sort_array(F.flatten(F.collect_list("_nearest"))), 1, self.k)
-        kept = [F.first(quote(name), ignorenulls=True).alias(name) for name in others]
-        return merged.agg(nearest.alias("_nearest"), *kept), int(visits.sum())
+        return pairing.applyInArrow(compare, schema.toNullable()), int(visits.sum())
 
 
 @dataclass(frozen=True)
@@ -251,14 +284,15 @@ def _compare(
     """The keys of each query that has near points in the block, and those as ``_nearest``."""
     block = block.sort_by([(key, "ascending") for key in point_keys])
     queries, points = as_matrix(lane[VECTOR]), as_matrix(block[VECTOR])
-    radii, found = lane["_radius"].to_numpy(), []
+    radii, limits, found = lane["_radius"].to_numpy(), lane["_limit"].to_numpy(), []
     for own, seen in _masked(lane, block):
-        query, point, distance, _ = closest_pairs(queries[own], points[seen], k, radii[own])
-        found.append((own[query], seen[point], distance))
-    query, point, distance = map(np.concatenate, zip(*found))
+        reach = radii[own], limits[own]
+        query, point, distance, gap = closest_by_leaf(queries[own], points[seen], k, *reach)
+        found.append((own[query], seen[point], distance, gap))
+    query, point, distance, gap = map(np.concatenate, zip(*found))
 
     pairs = block.drop_columns(VECTOR).take(point).append_column("distance", [distance])
-    pairs = pairs.append_column("_gap", lane["_gap"].take(query))
+    pairs = pairs.append_column("_gap", [np.maximum(gap, lane["_gap"].to_numpy()[query])])
     listed = pa.StructArray.from_arrays([pairs[name].combine_chunks() for name in fields], fields)
     firsts = np.flatnonzero(np.diff(query, prepend=-1))
     nearest = pa.ListArray.from_arrays(np.append(firsts, len(query)), listed)

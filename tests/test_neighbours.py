@@ -132,3 +132,11 @@ def test_an_approximate_search_reaches_its_recall(spark, dimensions):
     assert (found.groupby("query").point.nunique() == 5).sum() == len(queries)
     np.testing.assert_allclose(found.distance, true_distance)
     assert 0.9 <= np.mean(found.distance <= fifth) < 0.95
+
+
+def test_a_query_is_sent_to_few_cells_and_large_blocks_stay_exact(spark):
+    random = np.random.default_rng(4)
+    points, queries = random.integers(0, 4, (30_000, 12)) / 2, random.integers(0, 4, (60, 12)) / 2
+    found = run(spark, queries, points, 7)
+    assert_same_rows(found.pairs, all_pairs(queries, points, 7))
+    assert sum(found.visits) <= 4 * len(queries)
