@@ -190,3 +190,15 @@ def test_a_snapshot_is_counted_by_the_job_that_writes_it(spark, store, count):
     assert count_jobs(spark, lambda: made.append(Snapshot.unsaved("rows_", table))) == 1
     made.append(store.save("grouped_", table.groupBy("id").count().join(table, "id")))
     assert [snapshot.n_rows for snapshot in made] == [count] * 3
+
+
+def test_periods_are_written_without_holding_rows_for_a_sort(spark, store):
+    table = spark.range(30).selectExpr("id", "int(2000 + id % 3) AS jaar")
+    executions = spark._jsparkSession.sharedState().statusStore()
+    saved = store.save_per_period("df_", table, "jaar", lambda year: datetime(year, 1, 1))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+
+    latest = executions.executionsList().takeRight(2)
+    plans = [latest.apply(at).physicalPlanDescription() for at in range(latest.size())]
+    [write] = [plan for plan in plans if "WriteFiles" in plan]
+    assert "Sort" not in write and [own.table.count() for own in saved] == [10] * 3
