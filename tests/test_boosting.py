@@ -79,4 +79,4 @@ def test_many_blocks_give_the_very_trees_of_one(spark):
     finally:
         for name in settings:
             spark.conf.unset(name)
-    assert min(gain for tree in expected for gain in tree.removed if gain) >= 0.5
+    assert min(tree.least_gain for tree in expected) >= 0.5
