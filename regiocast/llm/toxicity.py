@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from regiocast.llm.arrays import offsets_of, text_slices
+from regiocast.llm.arrays import bytes_of, text_slices
 from regiocast.llm.convnet import ConvNet, Windows
-from regiocast.llm.sampling import SampleBound, training_sample
-from regiocast.llm.tables import document_texts
+from regiocast.llm.tables import document_texts, stored
 from regiocast.llm.words import Hashed, plain_words
 
 DEFAULT_THRESHOLD = 0.5
@@ -26,6 +27,12 @@ _EMBEDDING_DEPTH = 8
 _DOCUMENTS_PER_STEP = 32
 _CALIBRATION_EVERY = 8
 _LEAST_TO_CALIBRATE = 5
+# A task learns from about so many words at a time.
+_SHARD_WORDS = 1 << 21
+# Thresholds are chosen from counts of the scores in so many equal steps.
+_SCORE_LEVELS = 1 << 14
+_DENSE = ("kernel", "bias", "readout", "intercept")
+_CHANGES = [f"change_{at}" for at in range(_EMBEDDING_DEPTH)]
 _SCORE = pa.schema({"doc_id": pa.int64(), "score": pa.float64(), "threshold": pa.float64()})
 
 
@@ -61,76 +68,164 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    documents: DataFrame,
-    labels: DataFrame,
-    bound: SampleBound = SampleBound(),
-    epochs: int = 3,
-    seed: int = 0,
+    documents: DataFrame, labels: DataFrame, *, epochs: int = 3, seed: int = 0
 ) -> ToxicityModel:
-    """Learn ``labels`` (doc_id, toxic) from a sample of ``documents`` within ``bound``.
+    """Learn ``labels`` (doc_id, toxic) from all ``documents`` that have one.
 
-    An eighth of the sample is kept from the network and sets the thresholds. Null labels teach
-    nothing, a document labelled both ways is toxic, and without labels no text is flagged.
+    An eighth of the texts is kept from the network and sets the thresholds. The others are dealt
+    into shards; in each epoch tasks go on from the same weights with a shard each, and Spark
+    averages their changes. Copies of a text count once. Null labels teach nothing, a document
+    labelled both ways is toxic, and without labels no text is flagged.
     """
-    toxic = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("label"))
-    sample = training_sample(_with_language(documents), toxic, bound)
-    classes = np.array(sample["label"].to_pylist(), np.int64)
-    texts = [
-        text
-        for batch in text_slices(sample.to_batches())
-        for text in _bucketed(batch["text"]).per_text()
-    ]
-    random = np.random.default_rng(seed)
-    order = random.permutation(len(classes))
-    calibrating, fitting = np.split(order, [len(order) // _CALIBRATION_EVERY])
-
-    buckets, evidence = _word_evidence([texts[at] for at in fitting], classes[fitting])
-    network = _starting_network(evidence, random)
-    if not texts:
-        return ToxicityModel(buckets, network, {})
-    words = Hashed(np.concatenate(texts), offsets_of([len(text) for text in texts]))
-    windows = _windows(words, _embedding_rows(buckets))
-    rounds = np.concatenate([random.permutation(fitting) for _ in range(epochs)])
-    steps = np.array_split(rounds, -(-len(rounds) // _DOCUMENTS_PER_STEP))
-    rates = np.linspace(0.01, 0.001, len(steps))
-    network.train(((windows.take(step), classes[step]) for step in steps), rates)
-
-    thresholds, languages = {}, np.array(sample["lang"].to_pylist(), object)
-    for language in set(languages[calibrating]):
-        own = calibrating[languages[calibrating] == language]
-        scores = network.probabilities(windows.take(own))[:, 1]
-        thresholds[language] = best_threshold(scores, classes[own] == 1)
+    examples = stored(_examples(documents, labels, seed), "toxicity-examples")
+    calibrates = F.pmod("draw", F.lit(_CALIBRATION_EVERY)) == 0
+    classes = examples.where(calibrates).groupBy("label").count()
+    can_calibrate = classes.where(F.col("count") >= _LEAST_TO_CALIBRATE).count() == 2
+    # Texts too few to move any threshold are of more use to the network.
+    fitting = examples.where(~calibrates) if can_calibrate else examples
+    n_words = fitting.agg(F.sum(F.col("size") + _WINDOW_WORDS)).first()[0] or 0
+    shards = math.ceil(n_words / _SHARD_WORDS)
+
+    buckets, evidence = _word_evidence(fitting)
+    network = _starting_network(evidence, np.random.default_rng(seed))
+    for epoch, rates in enumerate(pairwise(np.linspace(0.01, 0.001, epochs + 1)) if shards else ()):
+        dealt = fitting.select("words", "label", F.xxhash64("draw", F.lit(epoch)).alias("turn"))
+        dealt = dealt.withColumn("shard", F.pmod("turn", F.lit(shards)))
+        _train_epoch(network, buckets, dealt.repartition(shards, "shard"), rates)
+    thresholds = _thresholds(network, buckets, examples.where(calibrates))
     return ToxicityModel(buckets, network, thresholds)
 
 
-def best_threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
-    """The cut with the least sum of both error rates; of several, the one nearest the default."""
-    bad, clean = np.sort(scores[toxic]), np.sort(scores[~toxic])
-    if min(len(bad), len(clean)) < _LEAST_TO_CALIBRATE:
+def best_threshold(scores: np.ndarray, toxic: np.ndarray, counts: np.ndarray | int = 1) -> float:
+    """The cut with the least sum of both error rates; of several, the one nearest the default.
+
+    Each score stands for ``counts`` documents.
+    """
+    levels, level = np.unique(scores.astype(np.float64), return_inverse=True)
+    per_level = (np.bincount(level, side * counts) for side in (toxic, ~toxic))
+    bad, clean = (np.append(0, side.cumsum()) for side in per_level)
+    if min(bad[-1], clean[-1]) < _LEAST_TO_CALIBRATE:
         return DEFAULT_THRESHOLD
-    levels = np.unique(scores).astype(np.float64)
     cuts = np.append((levels[1:] + levels[:-1]) / 2, DEFAULT_THRESHOLD)
-    missed, spared = np.searchsorted(bad, cuts), np.searchsorted(clean, cuts)
-    errors = missed * len(clean) - spared * len(bad)
+    below = np.searchsorted(levels, cuts)
+    errors = bad[below] * clean[-1] - clean[below] * bad[-1]
     return float(cuts[np.lexsort([np.abs(cuts - DEFAULT_THRESHOLD), errors])[0]])
 
 
-def _word_evidence(texts: list[np.ndarray], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _examples(documents: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
+    """Every labelled text as ``size`` packed ``words``, with ``label``, ``lang`` and a ``draw``."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = [text.tobytes() for text in _bucketed(batch["text"]).per_text()]
+            yield batch.drop_columns("text").append_column("words", pa.array(words, pa.binary()))
+
+    toxic = F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("label")
+    texts = _with_language(documents).withColumn("draw", F.xxhash64("text", F.lit(seed)))
+    chosen = (
+        texts.drop("text")
+        .join(labels.groupBy("doc_id").agg(toxic).dropna(), "doc_id")
+        .groupBy("draw", "label")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    packed = texts.mapInArrow(pack, "doc_id long, lang string, draw long, words binary")
+    return packed.join(chosen.drop("draw"), "doc_id").selectExpr("*", "length(words) DIV 4 AS size")
+
+
+def _word_evidence(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The buckets seen in two texts or more, each with the chance that it marks toxic texts.
 
     One word in 2,000 is taken to be a marker, which multiplies the odds of toxicity by 50.
     """
-    distinct = [np.unique(text) for text in texts]
-    seen = np.concatenate([np.zeros(0, np.int32), *distinct])
-    buckets, in_all = np.unique(seen, return_counts=True)
-    buckets, in_all = buckets[in_all > 1], in_all[in_all > 1]
-    marked = np.sort(seen[classes.repeat([len(text) for text in distinct]) == 1])
-    in_toxic = np.searchsorted(marked, buckets, "right") - np.searchsorted(marked, buckets)
-    rate = (len(marked) + 1) / (len(seen) + 2)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        clean, toxic = by_label = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
+        for batch in batches:
+            for text, label in zip(_unpacked(batch["words"]).per_text(), batch["label"].to_numpy()):
+                # An index that repeats is added to only once.
+                by_label[label][text] += 1
+        seen = np.flatnonzero(np.logical_or(clean, toxic)).astype(np.int32)
+        yield pa.record_batch({"bucket": seen, "clean": clean[seen], "toxic": toxic[seen]})
+
+    labelled = examples.select("words", "label")
+    counted = labelled.mapInArrow(count, "bucket int, clean int, toxic int")
+    sums = F.expr("sum(clean + toxic) AS in_all"), F.expr("sum(toxic) AS in_toxic")
+    words = stored(counted.groupBy("bucket").agg(*sums), "toxicity-words")
+    seen, marked = (total or 0 for total in words.agg(F.sum("in_all"), F.sum("in_toxic")).first())
+    repeated = words.where("in_all > 1").toArrow().sort_by("bucket")
+    buckets, in_all, in_toxic = (column.to_numpy() for column in repeated)
+    rate = (marked + 1) / (seen + 2)
     log_odds = in_toxic * np.log(50) - in_all * np.log1p(49 * rate) - np.log(2000)
     return buckets, 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
+def _train_epoch(
+    network: ConvNet, buckets: np.ndarray, dealt: DataFrame, rates: tuple[float, float]
+) -> None:
+    """Move each row of weights by its mean change in the shards that changed it.
+
+    The weights outside the embedding travel as further rows of it.
+    """
+    # Plain arrays can be read by executors that lack this package.
+    shared = dealt.sparkSession.sparkContext.broadcast((vars(network), buckets))
+    n_rows = len(network.embedding)
+
+    def learn(shard: pa.Table) -> pa.Table:
+        (start, known), shard = shared.value, shard.combine_chunks()
+        words, classes = _unpacked(shard["words"].chunk(0)), shard["label"].to_numpy()
+        windows = _windows(words, _embedding_rows(known))
+        is_used = np.arange(n_rows) == 0
+        is_used[windows.tokens] = True
+        windows = windows._replace(tokens=(is_used.cumsum(dtype=np.int32) - 1)[windows.tokens])
+        dense = {name: start[name].copy() for name in _DENSE}
+        own = ConvNet(start["embedding"][is_used], reach=start["reach"], **dense)
+        before, order = _as_rows(own), np.lexsort([classes, shard["turn"].to_numpy()])
+        steps = np.array_split(order, -(-len(order) // _DOCUMENTS_PER_STEP))
+        batches = ((windows.take(step), classes[step]) for step in steps)
+        own.train(batches, np.linspace(*rates, len(steps)))
+        changes = _as_rows(own) - before
+        rows = np.append(np.flatnonzero(is_used), n_rows + np.arange(len(changes) - is_used.sum()))
+        moved = changes.any(axis=1)
+        return pa.table([rows[moved], *changes[moved].T], ["row", *_CHANGES])
+
+    schema = ", ".join(["row long", *(f"{name} float" for name in _CHANGES)])
+    means = dealt.groupBy("shard").applyInArrow(learn, schema).groupBy("row")
+    means = stored(means.agg(*(F.avg(own).cast("float").alias(own) for own in _CHANGES)), "epoch")
+    rows, *columns = (column.to_numpy() for column in means.toArrow())
+    shared.unpersist()
+    weights = _as_rows(network)
+    weights[rows] += np.column_stack(columns)
+    network.embedding, rest = weights[:n_rows], weights[n_rows:].ravel()
+    for part in (getattr(network, name) for name in _DENSE):
+        part[:], rest = rest[: part.size].reshape(part.shape), rest[part.size :]
+
+
+def _as_rows(network: ConvNet) -> np.ndarray:
+    flat = np.concatenate([getattr(network, name).ravel() for name in ("embedding", *_DENSE)])
+    return np.pad(flat, (0, -len(flat) % _EMBEDDING_DEPTH)).reshape(-1, _EMBEDDING_DEPTH)
+
+
+def _thresholds(network: ConvNet, buckets: np.ndarray, texts: DataFrame) -> dict[str | None, float]:
+    """The best threshold of each language, for examples that the network has not seen."""
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = _embedding_rows(buckets)
+        for batch in text_slices(batches):
+            scores = network.probabilities(_windows(_unpacked(batch["text"]), rows))[:, 1]
+            levels = np.minimum(scores * _SCORE_LEVELS, _SCORE_LEVELS - 1).astype(np.int32)
+            yield batch.drop_columns("text").append_column("level", pa.array(levels))
+
+    def choose(own: pa.Table) -> pa.Table:
+        level, label, count = (own[name].to_numpy() for name in ("level", "label", "count"))
+        threshold = best_threshold((level + 0.5) / _SCORE_LEVELS, label == 1, count)
+        return pa.table({"lang": own["lang"][:1], "threshold": [threshold]})
+
+    narrow = texts.selectExpr("lang", "label", "words AS text")
+    levels = narrow.mapInArrow(rate, "lang string, label int, level int")
+    by_language = levels.groupBy(levels.columns).count().groupBy("lang")
+    return dict(by_language.applyInArrow(choose, "lang string, threshold double").collect())
+
+
 def _starting_network(evidence: np.ndarray, random: np.random.Generator) -> ConvNet:
     """Start one channel and one filter from the word evidence, as in Li et al. (2017).
 
@@ -154,6 +249,11 @@ def _bucketed(texts: pa.Array) -> Hashed:
     return Hashed((hashes >> np.uint64(64 - _BUCKET_BITS)).astype(np.int32), offsets)
 
 
+def _unpacked(words: pa.Array) -> Hashed:
+    data, offsets = bytes_of(words)
+    return Hashed(data.view(np.int32), offsets // 4)
+
+
 def _embedding_rows(buckets: np.ndarray) -> np.ndarray:
     """Every bucket's row of the embedding; those never learned share the padding's."""
     rows = np.zeros(1 << _BUCKET_BITS, np.int32)

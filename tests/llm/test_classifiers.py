@@ -117,3 +117,19 @@ def test_models_without_examples_claim_nothing(spark):
     labels = with_odd_rows(spark, [], "doc_id long, toxic int")
     assert fit_language_model(table).predict(table).first().lang_pred == "und"
     assert not fit_toxicity_model(table, labels).score(table).first().flagged
+
+
+def test_toxicity_is_learned_from_every_labelled_text(spark, monkeypatch):
+    monkeypatch.setattr("regiocast.llm.toxicity._SHARD_WORDS", 1 << 20, raising=False)
+    # Made-up texts: each of 10,000 invented words is in six of them, and every other word insults.
+    table = spark.range(60_000).selectExpr(
+        "id AS doc_id",
+        "concat('word', id % 10000, ' own', id) AS text",
+        "'aa' AS lang",
+        "int(id % 2) AS toxic",
+    )
+    model = fit_toxicity_model(table, table)
+    assert len(model.buckets) > 9900
+
+    unseen = table.where("doc_id < 10000").selectExpr("doc_id", "lang", "'word' || doc_id AS text")
+    assert model.score(unseen).where("flagged = (doc_id % 2 = 1)").count() > 9500
