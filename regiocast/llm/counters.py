@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,19 +26,21 @@ def count_hashes(texts: DataFrame, items: Callable[[pa.Array], np.ndarray]) -> n
 
     A counter is an upper bound on the count of each item in it. Every task counts its own rows,
     the tasks' counters are added stripe by stripe, and 16 MB come back whatever the table's size.
+    Stripes travel compressed and are unpacked one at a time: they are mostly zeros, so a partition
+    that is small in the shuffle would otherwise be many times as large in the task that reads it.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNTER_BITS, np.uint32)
         for batch in text_slices(batches):
             np.add.at(counts, counter_of(items(batch["text"])), np.uint32(1))
-        stripes = enumerate(counts.reshape(_STRIPES, -1))
-        yield batch_of([(at, part.tobytes()) for at, part in stripes if part.any()], _STRIPE)
+        yield _packed(counts)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for stripe, counts in rows_of(batches):
-            totals[stripe] = totals.get(stripe, np.int64(0)) + np.frombuffer(counts, np.uint32)
+            unpacked = np.frombuffer(zlib.decompress(counts), np.uint32)
+            totals[stripe] = totals.get(stripe, np.int64(0)) + unpacked
         rounded = [(stripe, total.astype(np.float32).tobytes()) for stripe, total in totals.items()]
         yield batch_of(rounded, _STRIPE)
 
@@ -47,3 +50,8 @@ def count_hashes(texts: DataFrame, items: Callable[[pa.Array], np.ndarray]) -> n
     for stripe, counts in partial.repartition("stripe").mapInArrow(add, schema).collect():
         totals[stripe] = np.frombuffer(counts, np.float32)
     return totals.ravel()
+
+
+def _packed(counts: np.ndarray) -> pa.RecordBatch:
+    stripes = enumerate(counts.reshape(_STRIPES, -1))
+    return batch_of([(at, zlib.compress(part, 1)) for at, part in stripes if part.any()], _STRIPE)
