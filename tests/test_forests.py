@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 
+from regiocast.models.binning import Binning
 from regiocast.models.candidates import Forest
 from regiocast.models.examples import Examples
 from regiocast.models.mllib import (
@@ -13,6 +14,7 @@ from regiocast.models.mllib import (
     NODES_PER_GROVE,
     ROWS_PER_PARTITION,
 )
+from regiocast.models.search import cross_validate
 from regiocast.models.trees import TreeTable
 from regiocast.runtime import scratch_folder, small_table
 from tests.support import assert_same_rows, count_jobs, final_plan
@@ -138,3 +140,13 @@ def test_a_tree_on_all_features_splits_as_mllib_does(spark):
     found = Forest(1, 3, False, 5).fit(examples)
     assert_same_rows(found.transform(examples.rows), expected.transform(examples.rows).toArrow())
     assert found.importances() == pytest.approx(expected.importances())
+
+
+def test_the_forests_of_a_search_bin_each_fold_once(spark, monkeypatch):
+    examples, learn, learned = examples_of(spark, 200, "x + noise").redrawn(2), Binning.learn, []
+    monkeypatch.setattr(Binning, "learn", lambda rows: learned.append(rows.count) or learn(rows))
+    grid = [Forest(2, 1, depth=3), Forest(2, 2, False, 3)]
+    scores = cross_validate(examples, grid)
+    assert len(learned) == 2 and sum(learned) == 200
+    alone = grid[1].fit(examples.without(0))
+    assert scores[1].folds[0]["mse"].held_out == pytest.approx(examples.within(0).mse(alone))
