@@ -8,6 +8,7 @@ from dataclasses import fields
 from functools import reduce
 from importlib import import_module
 
+import numpy as np
 from pyspark.ml import Transformer
 from pyspark.ml.param import Params
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
@@ -23,7 +24,7 @@ class Stage(Params, MLReadable, MLWritable):
     """A Spark ML stage whose settings and learned state are dataclass fields.
 
     It can be saved alone or inside a ``Pipeline``. A field may hold JSON values, a DataFrame
-    (saved as Parquet), another stage, or a list of stages.
+    (saved as Parquet), an array (saved as a list), another stage, or a list of stages.
     """
 
     def __post_init__(self) -> None:
@@ -82,7 +83,7 @@ def _save_value(value: object, place: Location) -> dict:
         return {"stage": _class_name(value)}
     if isinstance(value, (list, tuple)) and any(isinstance(item, MLWritable) for item in value):
         return {"items": [_save_value(item, place / str(no)) for no, item in enumerate(value)]}
-    return {"value": value}
+    return {"value": value.tolist() if isinstance(value, np.ndarray) else value}
 
 
 def _load_value(entry: dict, place: Location) -> object:

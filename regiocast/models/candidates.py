@@ -28,7 +28,13 @@ from regiocast.models.linear import PREDICTION, LinearModel, lasso_weights, ridg
 from regiocast.models.mllib import VectorModel, training_vectors
 from regiocast.models.moments import Moments
 from regiocast.models.scoring import squares_suffice
-from regiocast.models.sparse import SparseLinearModel, gathered_ridges, predictions, scanned_ridges
+from regiocast.models.sparse import (
+    SparseLinearModel,
+    condensed_ridges,
+    gathered_ridges,
+    predictions,
+    scanned_ridges,
+)
 from regiocast.models.trees import DEEPEST_MLLIB_TREE, TreeTable
 from regiocast.models.trials import LEFT_OUT, Errors, Fit, Marks, Trial
 from regiocast.runtime import concurrently, scratch_folder
@@ -197,6 +203,7 @@ class SparseRidge(Candidate):
     alpha: float
     family: ClassVar[str] = "ridge"
     takes_indicators: ClassVar[bool] = True
+    shares_folds: ClassVar[bool] = True
 
     @property
     def strength(self) -> float:
@@ -207,22 +214,39 @@ class SparseRidge(Candidate):
         return SparseRidge
 
     def fit(self, examples: Examples) -> SparseLinearModel:
-        gathered = gathered_ridges(examples, [self.alpha])
-        [model] = gathered or scanned_ridges(examples, [self.alpha], _FINAL_TOLERANCE)
+        [model] = (
+            gathered_ridges(examples, [self.alpha])
+            or next(condensed_ridges(examples, [self.alpha]) or iter(()), None)
+            or scanned_ridges(examples, [self.alpha], _FINAL_TOLERANCE)
+        )
         return model
 
     @classmethod
     def validate(cls, trial: Trial) -> dict[Fit, Marks]:
-        """One pass fits all penalties and one scores them, unless the categories are too many."""
-        [fold], alphas = trial.folds, [ridge.alpha for ridge in trial.candidates]
-        fitted = trial.examples.without(fold)
-        if models := gathered_ridges(fitted, alphas):
+        """Fit and score all penalties together, in the cheapest way that the categories allow."""
+        examples, alphas = trial.examples, [ridge.alpha for ridge in trial.candidates]
+
+        def measure(fold: int, models: Sequence[SparseLinearModel]) -> dict[Fit, Marks]:
             each = F.posexplode_outer(predictions(models)).alias("k", PREDICTION)
-            predicted = trial.rows.select(*quote_all(trial.carried), each)
-            return trial.measure(predicted.withColumn(LEFT_OUT, F.lit(fold)), range(len(models)))
-        marks = {}
-        for fit, model in zip(trial.fits, scanned_ridges(fitted, alphas, _VALIDATED_TOLERANCE)):
-            marks |= replace(trial, candidates=[fit[0]]).measure_models({fit: model})
+            rows = trial.rows.select(*quote_all(trial.carried), each, F.lit(fold).alias(LEFT_OUT))
+            return replace(trial, folds=[fold]).measure(rows, range(len(models)))
+
+        def gathered(fold: int) -> dict[Fit, Marks]:
+            models = gathered_ridges(examples.without(fold), alphas)
+            return measure(fold, models) if models else {}
+
+        def scanned(fold: int) -> dict[Fit, Marks]:
+            found, models = {}, scanned_ridges(examples.without(fold), alphas, _VALIDATED_TOLERANCE)
+            for ridge, model in zip(trial.candidates, models):
+                alone = replace(trial, candidates=[ridge], folds=[fold])
+                found |= alone.measure_models({(ridge, fold): model})
+            return found
+
+        marks = _side_by_side(trial, gathered, trial.folds)
+        if left := [fold for fold in trial.folds if (trial.candidates[0], fold) not in marks]:
+            if (condensed := condensed_ridges(examples.training, alphas, left)) is None:
+                return marks | _side_by_side(trial, scanned, left)
+            return reduce(or_, map(measure, left, condensed), marks)
         return marks
 
 

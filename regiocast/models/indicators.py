@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiocast.features.encoding import FEATURES
@@ -32,20 +32,25 @@ _TOLERANCE = 1e-11
 _MAX_STEPS = 100_000
 
 
+def centred_row(examples: Examples) -> list[Column]:
+    """The indicators that a row has ``set``, and its ``own`` centred numbers and label."""
+    names, indices = [*examples.features, examples.label], F.unwrap_udt(FEATURES)["indices"]
+    means = examples.moments.mean.tolist()
+    return [
+        F.slice(indices, 1, F.size(indices) - len(examples.features)).alias("set"),
+        F.array(*(F.col(name) - mean for name, mean in zip(quote_all(names), means))).alias("own"),
+    ]
+
+
 def category_sums(examples: Examples) -> DataFrame:
     """The ``count`` of rows that set both indicator ``first`` and ``second``, no smaller than it.
 
     An indicator paired with itself also has the ``sums`` of its rows' centred numbers and label.
     Tasks add up their own rows before the shuffle, so a category may hold any share of them.
     """
-    names, indices = [*examples.features, examples.label], F.unwrap_udt(FEATURES)["indices"]
-    means = examples.moments.mean.tolist()
-    rows = examples.rows.select(
-        F.slice(indices, 1, F.size(indices) - len(examples.features)).alias("set"),
-        F.array(*(F.col(name) - mean for name, mean in zip(quote_all(names), means))).alias("own"),
-    )
-    single = rows.select("*", F.explode("set").alias("first"))
-    sums = F.expr(f"array({', '.join(f'sum(own[{at}])' for at in range(len(names)))})")
+    single = examples.rows.select(*centred_row(examples)).withColumn("first", F.explode("set"))
+    places = range(len(examples.features) + 1)
+    sums = F.expr(f"array({', '.join(f'sum(own[{at}])' for at in places)})")
     alone = single.groupBy("first").agg(F.count("*").alias("count"), sums.alias("sums"))
     pairs = single.select("first", F.explode("set").alias("second")).where("first < second")
     together = pairs.groupBy("first", "second").count()

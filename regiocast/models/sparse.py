@@ -20,6 +20,7 @@ from regiocast.models.examples import Examples
 from regiocast.models.indicators import gathered_ridge_path
 from regiocast.models.linear import PREDICTION
 from regiocast.models.mllib import training_vectors
+from regiocast.models.nested import condensed_ridge_paths
 from regiocast.operators.columns import require_columns
 from regiocast.runtime import materialize
 
@@ -31,7 +32,7 @@ class SparseLinearModel(Stage, Transformer):
     """Adds ``prediction``: the intercept plus the weighted entries of the sparse ``features``."""
 
     intercept: float
-    weights: Sequence[float]
+    weights: Sequence[float] | np.ndarray
 
     def _transform(self, table: DataFrame) -> DataFrame:
         require_columns(table, [FEATURES])
@@ -40,7 +41,7 @@ class SparseLinearModel(Stage, Transformer):
 
 def predictions(models: Sequence[SparseLinearModel]) -> Column:
     """An array of what each of the ``models`` predicts from a row's ``features``."""
-    lines = [(model.intercept, np.array(model.weights)) for model in models]
+    lines = [(model.intercept, np.asarray(model.weights)) for model in models]
 
     def predict(indices: pa.Array, values: pa.Array) -> pa.Array:
         set_at, entries = indices.flatten().to_numpy(), values.flatten().to_numpy()
@@ -57,12 +58,22 @@ def gathered_ridges(examples: Examples, alphas: Sequence[float]) -> list[SparseL
     """Per alpha, minimise the sum of squared errors plus alpha times the sum of squared weights.
 
     One pass over the rows serves all alphas. The result is None if there are no categories, or so
-    many that their sums do not fit one task; :func:`scanned_ridges` then finds the same minima.
+    many that their sums do not fit one task; :func:`condensed_ridges` then finds the same minima.
     """
     path = gathered_ridge_path(examples, alphas) if examples.indicators else None
-    if path is None:
-        return None
-    return [SparseLinearModel(intercept, weights) for *weights, intercept in path.tolist()]
+    return None if path is None else _models(path)
+
+
+def condensed_ridges(
+    examples: Examples, alphas: Sequence[float], left_out: Sequence[int | None] = (None,)
+) -> Iterator[list[SparseLinearModel]] | None:
+    """The models of :func:`gathered_ridges` without each fold ``left_out``, by default none.
+
+    Any number of categories may be nested in those of one column. The result is None if there are
+    no categories, or too many that are not nested; :func:`scanned_ridges` takes those.
+    """
+    paths = condensed_ridge_paths(examples, alphas, left_out) if examples.indicators else None
+    return None if paths is None else map(_models, paths)
 
 
 def scanned_ridges(
@@ -99,3 +110,7 @@ def scanned_ridges(
                 intercept += column[seen].mean()
                 column[seen] -= column[seen].mean()
         yield SparseLinearModel(float(intercept), weights.tolist())
+
+
+def _models(path: np.ndarray) -> list[SparseLinearModel]:
+    return [SparseLinearModel(float(solution[-1]), solution[:-1]) for solution in path]

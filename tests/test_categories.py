@@ -12,7 +12,7 @@ from regiocast.models.examples import Examples
 from regiocast.models.grids import PENALTIES
 from regiocast.models.indicators import category_sums
 from regiocast.models.search import search
-from regiocast.models.sparse import gathered_ridges
+from regiocast.models.sparse import condensed_ridges, gathered_ridges
 from regiocast.plans import regional_models, stages
 from regiocast.sources.tables import table_path
 from regiocast.vocabulary import RATES, REGION_TEXTS
@@ -117,3 +117,37 @@ def test_the_sums_follow_the_categories_and_not_the_rows(spark, monkeypatch):
     assert (model.intercept, any(model.weights)) == (4, False)
     monkeypatch.setattr("regiocast.models.indicators.MAX_GATHERED_NUMBERS", 2000)
     assert gathered_ridges(examples, [0.001]) is None
+
+
+@pytest.mark.parametrize(("rows", "categories"), [(100, 512), (50, 512), (100, 25), (1000, 512)])
+def test_condensing_gives_the_dense_weights_whichever_groups_are_too_large(
+    spark, monkeypatch, rows, categories
+):
+    monkeypatch.setattr("regiocast.models.nested._GROUP_ROWS", rows)
+    monkeypatch.setattr("regiocast.models.nested._GROUP_CATEGORIES", categories)
+    monkeypatch.setattr("regiocast.models.nested._ENTRIES_AT_ONCE", 100)
+    examples = nested_examples(spark, 700)
+    found = condensed_ridges(examples, PENALTIES, [1, None])
+    for own, models in zip([examples.without(1), examples], found, strict=True):
+        own = own.rows.collect()
+        x, y = np.array([row.features.toArray() for row in own]), np.array([row.y for row in own])
+        left, sizes, right = np.linalg.svd(x - x.mean(axis=0), full_matrices=False)
+        for alpha, model in zip(PENALTIES, models, strict=True):
+            weights = sizes / (sizes**2 + alpha) * ((y - y.mean()) @ left) @ right
+            np.testing.assert_allclose(model.weights, weights, atol=1e-6)
+            assert model.intercept == pytest.approx(y.mean() - x.mean(axis=0) @ weights, abs=1e-6)
+
+
+def test_rows_are_scanned_only_if_too_many_categories_are_not_nested(spark, store, monkeypatch):
+    examples, grid = nested_examples(spark, 700).in_folds(2), [SparseRidge(100.0)]
+    monkeypatch.setattr("regiocast.models.indicators.MAX_GATHERED_NUMBERS", 0)
+    with monkeypatch.context() as patched:
+        patched.delattr("regiocast.models.candidates.scanned_ridges")
+        condensed = search(examples, grid)
+    saved = store.load_model(store.save_model("ridge_", condensed.model), type(condensed.model))
+    assert saved.weights == list(condensed.model.weights)
+
+    monkeypatch.setattr("regiocast.models.nested.MAX_SHARED_ENTRIES", 0)
+    scanned = search(examples, grid)
+    assert scanned.best.cv_rmse == pytest.approx(condensed.best.cv_rmse, rel=1e-5)
+    np.testing.assert_allclose(scanned.model.weights, saved.weights, atol=1e-4)
