@@ -5,9 +5,10 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 
-from regiocast.models.binning import Binning
-from regiocast.models.candidates import Forest
+from regiocast.models.binning import Binning, binned
+from regiocast.models.candidates import SEED, Forest
 from regiocast.models.examples import Examples
+from regiocast.models.forests import try_forest
 from regiocast.models.mllib import (
     BROADCAST_NODES,
     BYTES_PER_BLOCK,
@@ -150,3 +151,22 @@ def test_the_forests_of_a_search_bin_each_fold_once(spark, monkeypatch):
     assert len(learned) == 2 and sum(learned) == 200
     alone = grid[1].fit(examples.without(0))
     assert scores[1].folds[0]["mse"].held_out == pytest.approx(examples.within(0).mse(alone))
+
+
+@pytest.mark.parametrize("block_bytes", [2500, 1 << 24])
+def test_a_forest_that_is_tried_out_errs_as_the_saved_one(spark, block_bytes):
+    examples, forest = examples_of(spark, 900, "x + 3 * noise").redrawn(3), Forest(3, 2, depth=8)
+    fitted, held_out = examples.without(0), examples.within(0)
+    expected = forest.fit(fitted).errors_by_depth(held_out, range(1, 9))
+    spark.conf.set(BYTES_PER_BLOCK[0], block_bytes)
+    try:
+        with binned(fitted) as rows:
+            errors_at = try_forest(rows, held_out, **forest.parameters, seed=SEED)
+            assert errors_at(range(1, 4)) | errors_at(range(4, 9)) == pytest.approx(expected)
+    finally:
+        spark.conf.unset(BYTES_PER_BLOCK[0])
+
+
+def test_choosing_a_depth_sends_no_nodes_to_the_rows(spark, monkeypatch):
+    monkeypatch.delattr(TreeTable, "_predict")
+    assert Forest(2, max_features=3).useful_depth(examples_of(spark, 400, "x < 10")) == 1
