@@ -8,15 +8,15 @@ fraction of the first radius makes it approximate (Arya and Mount, 1993). A crow
 into blocks of points and lanes of queries, so every task gets a bounded amount of both.
 
 Cells are large, so that a query is sent to few of them, and a task prunes further inside its own
-block. Each wave's neighbours are written once and merged at the end; between the waves a query
-carries only their distances.
+block. More points first make the cells larger, and only then more numerous. Each wave's neighbours
+are written once and merged at the end; between the waves a query carries only their distances.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -38,6 +38,11 @@ MASK = "_mask"
 MAX_TREE_BYTES = 128 << 20
 
 _LEAST_DEPTH = 2
+# A block takes this share of the points, but so many points at least and so many numbers at most.
+_BLOCK_SHARE, _LEAST_BLOCK_ROWS, _MOST_BLOCK_NUMBERS = 1 / 8, 1 << 16, 1 << 24
+# The queries of a lane look for so many neighbours together at most.
+_MOST_LANE_NEIGHBOURS = 1 << 21
+_QUERIES_PER_BATCH = 8192
 # The second wave takes a query's nearest cells until they hold so many blocks' worth of points.
 _NEAR_BLOCKS = 2
 
@@ -72,14 +77,15 @@ class NeighbourSearch:
         query_keys: identify a query.
         recall: the least share of true neighbours to find. Below 1, the search is cut short as far
             as an exact trial on ``trial_queries`` of the queries shows that it can be.
-        block_rows: the number of points, and of queries, that a task compares at once.
+        block_rows: the number of points, and of queries, that a task compares at once. By default
+            it follows the number of points, as far as a task's memory allows.
     """
 
     k: int
     point_keys: Sequence[str]
     query_keys: Sequence[str]
     recall: float = 1.0
-    block_rows: int = 1 << 16
+    block_rows: int | None = None
     trial_queries: int = 400
 
     def __post_init__(self) -> None:
@@ -97,10 +103,14 @@ class NeighbourSearch:
         result = StructType([*queries.drop(VECTOR).schema, *points.drop(VECTOR, MASK).schema])
         result = result.add("distance", "double").add("place", "integer").toNullable()
         points = materialize(self._without_surplus(points))
-        if (tree := _grow_tree(points, self.block_rows)) is None:
+        if (root := _single_cell(points)) is None:
             return NeighbourJoin(points.sparkSession.createDataFrame([], result), 0, [])
-        index = _Index(tree, points)
+        block_rows = self.block_rows or _block_rows(root, len(points.columns))
+        index = _Index(_grow_tree(points, root, block_rows), points)
+        return replace(self, block_rows=block_rows)._search(queries, index, result.names)
 
+    def _search(self, queries: DataFrame, index: _Index, columns: Sequence[str]) -> NeighbourJoin:
+        tree, points = index
         nothing_yet = {"_distances": F.array().cast("array<double>"), "_limit": F.lit(math.inf)}
         queries, spark = materialize(queries), points.sparkSession
         masks = [MASK] if MASK in points.columns and MASK not in self.query_keys else []
@@ -122,7 +132,7 @@ class NeighbourSearch:
         merged = self._merged(alone, found, "_nearest", visits[0])
         each = merged.select("*", F.posexplode("_nearest").alias("_at", "_neighbour"))
         pairs = each.select("*", "_neighbour.*", (F.col("_at") + 1).alias("place"))
-        return NeighbourJoin(pairs.select(*quote_all(result.names)), tree.n_cells, visits)
+        return NeighbourJoin(pairs.select(*quote_all(columns)), tree.n_cells, visits)
 
     @property
     def _radius(self) -> Column:
@@ -190,20 +200,21 @@ class NeighbourSearch:
         if not visits.any():
             return None, 0
 
-        tasks = _Tasks(tree, *(-(-counts // self.block_rows) for counts in (tree.counts, visits)))
+        lane_rows = min(self.block_rows, math.ceil(_MOST_LANE_NEIGHBOURS / self.k))
+        tasks = _Tasks(tree, -(-tree.counts // self.block_rows), -(-visits // lane_rows))
         lanes = visitors.withColumn("_hash", F.xxhash64(*keys)).mapInArrow(
             partial(tasks.deal_queries, wave),
-            StructType(list(visitors.schema)).add("_gap", "double").add("_task", "long"),
+            StructType(list(visitors.schema)).add("_gap", "double").add("_task", "integer"),
         )
         blocks = points.withColumn("_hash", F.xxhash64(*self.point_keys)).mapInArrow(
-            tasks.deal_points, StructType(list(points.schema)).add("_task", "long")
+            tasks.deal_points, StructType(list(points.schema)).add("_task", "integer")
         )
         neighbour = self._neighbour_type(points)
         schema = StructType(list(state.select(*keys).schema)).add("_nearest", ArrayType(neighbour))
         compare = partial(_compare, self.k, self.query_keys, self.point_keys, neighbour.names)
         # A task's work is far more than its bytes suggest, so Spark must not merge partitions.
         count = int(tasks.blocks @ tasks.lanes)
-        lanes, blocks = lanes.repartition(count, "_task"), blocks.repartition(count, "_task")
+        lanes, blocks = (side.repartitionById(count, "_task") for side in (lanes, blocks))
         pairing = lanes.groupBy("_task").cogroup(blocks.groupBy("_task"))
         return pairing.applyInArrow(compare, schema.toNullable()), int(visits.sum())
 
@@ -238,7 +249,8 @@ class _Tasks:
                 yield batch.drop_columns("_hash").take(row).append_column("_task", task)
 
     def _number(self, cell: np.ndarray, block: np.ndarray, lane: np.ndarray) -> np.ndarray:
-        return (block * self.lanes[cell] + lane) * len(self.lanes) + cell
+        sizes = self.blocks * self.lanes
+        return ((sizes.cumsum() - sizes)[cell] + block * self.lanes[cell] + lane).astype(np.int32)
 
 
 def _visits(
@@ -296,7 +308,8 @@ def _compare(
     listed = pa.StructArray.from_arrays([pairs[name].combine_chunks() for name in fields], fields)
     firsts = np.flatnonzero(np.diff(query, prepend=-1))
     nearest = pa.ListArray.from_arrays(np.append(firsts, len(query)), listed)
-    return lane.select(query_keys).take(query[firsts]).append_column("_nearest", nearest)
+    answers = lane.select(query_keys).take(query[firsts]).append_column("_nearest", nearest)
+    return pa.Table.from_batches(answers.to_batches(_QUERIES_PER_BATCH), answers.schema)
 
 
 def _masked(lane: pa.Table, block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -309,8 +322,8 @@ def _masked(lane: pa.Table, block: pa.Table) -> Iterator[tuple[np.ndarray, np.nd
         yield np.flatnonzero(of_queries == mask), np.flatnonzero(of_points != mask)
 
 
-def _grow_tree(points: DataFrame, block_rows: int) -> CellTree | None:
-    """Measure the cells and cut them, in one aggregation per level; None without any point."""
+def _single_cell(points: DataFrame) -> CellTree | None:
+    """The root of the tree over some points; None without any."""
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -319,10 +332,6 @@ def _grow_tree(points: DataFrame, block_rows: int) -> CellTree | None:
             sums = (padded.T @ padded).ravel()
             yield pa.record_batch({"entry": np.arange(len(sums)), "total": sums})
 
-    def extents(tree: CellTree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield pa.record_batch(tree.measure_children(as_matrix(batch[VECTOR])))
-
     vectors = points.select(VECTOR)
     summed = vectors.mapInArrow(products, "entry long, total double").groupBy("entry").sum("total")
     moments = summed.toArrow().sort_by("entry")[1].to_numpy()
@@ -330,9 +339,24 @@ def _grow_tree(points: DataFrame, block_rows: int) -> CellTree | None:
         return None
     moments = moments.reshape(math.isqrt(len(moments)), -1)
     count, centre = round(moments[0, 0]), moments[0, 1:] / moments[0, 0]
-    tree = CellTree.single_cell(count, centre, moments[1:, 1:] / count - np.outer(centre, centre))
+    return CellTree.single_cell(count, centre, moments[1:, 1:] / count - np.outer(centre, centre))
+
+
+def _block_rows(root: CellTree, n_columns: int) -> int:
+    """Every cell that a query visits costs a copy of it, so blocks grow before cells multiply."""
+    fitting = _MOST_BLOCK_NUMBERS // (len(root.centre) + 2 * n_columns)
+    return max(min(math.ceil(root.counts[1] * _BLOCK_SHARE), fitting), _LEAST_BLOCK_ROWS)
+
 
-    wanted = max(math.ceil(math.log2(2 * count / block_rows)), _LEAST_DEPTH)
+def _grow_tree(points: DataFrame, tree: CellTree, block_rows: int) -> CellTree:
+    """Measure the cells and cut them, in one aggregation per level."""
+
+    def extents(tree: CellTree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield pa.record_batch(tree.measure_children(as_matrix(batch[VECTOR])))
+
+    vectors = points.select(VECTOR)
+    wanted = max(math.ceil(math.log2(2 * tree.counts[1] / block_rows)), _LEAST_DEPTH)
     pooled = {"count": F.sum, "total": F.sum, "squares": F.sum, "low": F.min, "high": F.max}
     schema = ", ".join(["cell long", "axis long", *(f"{name} double" for name in pooled)])
     while tree.depth < wanted and 2 * tree.n_bytes <= MAX_TREE_BYTES:

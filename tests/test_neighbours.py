@@ -140,3 +140,13 @@ def test_a_query_is_sent_to_few_cells_and_large_blocks_stay_exact(spark):
     found = run(spark, queries, points, 7)
     assert_same_rows(found.pairs, all_pairs(queries, points, 7))
     assert sum(found.visits) <= 4 * len(queries)
+
+
+def test_more_points_do_not_send_a_query_to_more_cells_until_blocks_are_full(spark, monkeypatch):
+    monkeypatch.setattr("regiocast.operators.neighbours._LEAST_BLOCK_ROWS", 128)
+    points, queries = np.split(np.random.default_rng(5).normal(size=(10_100, 8)), [10_000])
+    few, many = (run(spark, queries, own, 5) for own in (points[:1000], points))
+    assert few.cells == many.cells == 16 and sum(many.visits) <= sum(few.visits)
+    assert_same_rows(many.pairs, all_pairs(queries, points, 5))
+    monkeypatch.setattr("regiocast.operators.neighbours._MOST_BLOCK_NUMBERS", 8000)
+    assert run(spark, queries[:0], points, 5).cells == 32
