@@ -1,9 +1,12 @@
 """Boosted ensembles that a search grows once for several least gains, against growing each."""
 
+import numpy as np
 import pytest
+from pyspark import RDD
 
 from regiocast.models.candidates import BoostedTrees
 from regiocast.models.examples import Examples
+from regiocast.models.histograms import BINS, bin_sums, feature_sums
 from regiocast.models.ledger import Ledger
 from regiocast.models.mllib import BYTES_PER_BLOCK, CHECKPOINT_INTERVAL
 from regiocast.models.search import cross_validate
@@ -80,3 +83,24 @@ def test_many_blocks_give_the_very_trees_of_one(spark):
         for name in settings:
             spark.conf.unset(name)
     assert min(tree.least_gain for tree in expected) >= 0.5
+
+
+@pytest.mark.parametrize("width", [1, 4, 5])
+@pytest.mark.parametrize("every", [1, 3, 500])
+def test_features_that_are_added_up_in_pairs_get_their_own_sums(width, every):
+    random, rows = np.random.default_rng(0), np.arange(0, 30_000, every)
+    bins = random.integers(BINS, size=(width, 30_000), dtype=np.uint8)
+    targets, places = random.integers(-99, 99, 30_000) / 8, random.integers(3, size=len(rows))
+    alone = [bin_sums(places * BINS + own[rows], None, targets[rows], 3) for own in bins]
+    assert np.array_equal(feature_sums(bins, targets, rows, places, 3), np.stack(alone, axis=1))
+
+
+def test_blocks_are_not_unpacked_again_for_every_level(spark, examples, monkeypatch):
+    kept, persist = [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda own, how: kept.append(how) or persist(own, how))
+    spark.conf.set(BYTES_PER_BLOCK[0], 800)
+    try:
+        BoostedTrees(2, depth=1).fit(examples)
+    finally:
+        spark.conf.unset(BYTES_PER_BLOCK[0])
+    assert [how.deserialized for how in kept] == [True, True]
