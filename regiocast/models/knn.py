@@ -52,11 +52,8 @@ class NeighbourModel(Stage, Transformer):
         require_columns(table, self.keys)
         queries, keys = complete_rows(table, self.features), list(self.keys)
         queries = queries.select(*quote_all([*keys, *carry]), _vector(self.features))
-        if leave_out:
-            queries = queries.withColumn(MASK, F.explode(F.lit(list(leave_out))))
-            keys.append(MASK)
         point_keys = [f"neighbour_{key}" for key in self.keys]
-        search = NeighbourSearch(self.k, point_keys, keys, self.recall)
+        search = NeighbourSearch(self.k, point_keys, keys, self.recall, leave_out=leave_out)
         return search.join(queries, self.points).withColumnRenamed(MASK, LEFT_OUT)
 
     def predict_for_each(

@@ -15,7 +15,7 @@ are written once and merged at the end; between the waves a query carries only t
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
@@ -27,7 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from regiocast.functions.sql import quote, quote_all
-from regiocast.operators.geometry import CellTree, as_matrix, closest_by_leaf, copies
+from regiocast.operators.geometry import (
+    CellTree,
+    as_matrix,
+    closest_by_leaf,
+    closest_without_each,
+    copies,
+)
 from regiocast.runtime import materialize, scratch_folder, written
 
 VECTOR = "vector"
@@ -79,6 +85,8 @@ class NeighbourSearch:
             as an exact trial on ``trial_queries`` of the queries shows that it can be.
         block_rows: the number of points, and of queries, that a task compares at once. By default
             it follows the number of points, as far as a task's memory allows.
+        leave_out: values of the points' ``MASK``. Queries, which then have none, are answered as if
+            they had each in turn. In an exact search they still travel only once.
     """
 
     k: int
@@ -87,6 +95,7 @@ class NeighbourSearch:
     recall: float = 1.0
     block_rows: int | None = None
     trial_queries: int = 400
+    leave_out: Sequence[int] = ()
 
     def __post_init__(self) -> None:
         if self.k < 1 or not 0 < self.recall <= 1:
@@ -98,9 +107,13 @@ class NeighbourSearch:
 
     def run(self, queries: DataFrame, points: DataFrame) -> NeighbourJoin:
         """:meth:`join`, with an account of the work that it takes."""
-        if MASK not in queries.columns:
+        asked = self._for_each_mask(queries)
+        if self.leave_out and self.recall < 1:
+            apart = replace(self, query_keys=[*self.query_keys, MASK], leave_out=())
+            return apart.run(asked, points)
+        if MASK not in asked.columns:
             points = points.drop(MASK)
-        result = StructType([*queries.drop(VECTOR).schema, *points.drop(VECTOR, MASK).schema])
+        result = StructType([*asked.drop(VECTOR).schema, *points.drop(VECTOR, MASK).schema])
         result = result.add("distance", "double").add("place", "integer").toNullable()
         points = materialize(self._without_surplus(points))
         if (root := _single_cell(points)) is None:
@@ -113,7 +126,7 @@ class NeighbourSearch:
         tree, points = index
         nothing_yet = {"_distances": F.array().cast("array<double>"), "_limit": F.lit(math.inf)}
         queries, spark = materialize(queries), points.sparkSession
-        masks = [MASK] if MASK in points.columns and MASK not in self.query_keys else []
+        masks = {MASK}.intersection(points.columns, queries.columns).difference(self.query_keys)
         state = queries.select(*quote_all(self.query_keys), *masks, VECTOR).withColumns(nothing_yet)
         near = _NEAR_BLOCKS * self.block_rows
         in_two = self.recall == 1 and tree.counts[1] > near
@@ -129,7 +142,10 @@ class NeighbourSearch:
                 found.append(written(nearest, kept))
 
         alone = queries.withColumn("_nearest", F.array().cast(self._list_type(points)))
-        merged = self._merged(alone, found, "_nearest", visits[0])
+        merged = self._merged(alone, found, "_nearest", visits[0], whole=bool(self.leave_out))
+        if self.leave_out:
+            seen = F.filter("_nearest", lambda neighbour: neighbour["_own_mask"] != F.col(MASK))
+            merged = self._for_each_mask(merged).withColumn("_nearest", F.slice(seen, 1, self.k))
         each = merged.select("*", F.posexplode("_nearest").alias("_at", "_neighbour"))
         pairs = each.select("*", "_neighbour.*", (F.col("_at") + 1).alias("place"))
         return NeighbourJoin(pairs.select(*quote_all(columns)), tree.n_cells, visits)
@@ -138,21 +154,39 @@ class NeighbourSearch:
     def _radius(self) -> Column:
         return F.coalesce(F.get("_distances", self.k - 1), F.lit(math.inf))
 
+    def _for_each_mask(self, queries: DataFrame) -> DataFrame:
+        if not self.leave_out:
+            return queries
+        return queries.withColumn(MASK, F.explode(F.lit(list(self.leave_out))))
+
     def _merged(
-        self, state: DataFrame, found: Sequence[DataFrame], column: str, n_queries: int
+        self,
+        state: DataFrame,
+        found: Sequence[DataFrame],
+        column: str,
+        n_queries: int,
+        *,
+        whole: bool = False,
     ) -> DataFrame:
-        """Keep the ``k`` least of every query's entries of a list ``column`` in all the tables."""
+        """Sort a query's entries of a list ``column`` in all tables; keep ``k`` or the whole."""
         keys, cores = quote_all(self.query_keys), state.sparkSession.sparkContext.defaultParallelism
         others = [name for name in state.columns if name not in (*self.query_keys, column)]
         united = reduce(lambda one, other: one.unionByName(other, True), found, state)
-        least = F.slice(F.sort_array(F.flatten(F.collect_list(column))), 1, self.k)
+        ordered = F.sort_array(F.flatten(F.collect_list(column)))
+        least = ordered if whole else F.slice(ordered, 1, self.k)
         kept = [F.first(quote(name), ignorenulls=True).alias(name) for name in others]
         spread = united.repartition(max(n_queries // self.block_rows, cores), *keys)
         return spread.groupBy(*keys).agg(least.alias(column), *kept)
 
     def _narrowed(self, state: DataFrame, found: DataFrame, n_queries: int) -> DataFrame:
-        keys, distances = quote_all(self.query_keys), F.col("_nearest.distance").alias("_distances")
-        return self._merged(state, [found.select(*keys, distances)], "_distances", n_queries)
+        distances = F.col("_nearest.distance")
+        if self.leave_out:
+            # Only a neighbour that brings every mask closer to its k may narrow the radius.
+            distances = F.zip_with(
+                distances, "_nearest._sure", lambda own, sure: F.when(sure, own).otherwise(math.inf)
+            )
+        found = found.select(*quote_all(self.query_keys), distances.alias("_distances"))
+        return self._merged(state, [found], "_distances", n_queries)
 
     def _list_type(self, points: DataFrame) -> ArrayType:
         return ArrayType(self._neighbour_type(points))
@@ -161,7 +195,10 @@ class NeighbourSearch:
         """What a query keeps of a point, in the order that ranks neighbours."""
         others = points.drop(*self.point_keys, VECTOR, MASK).schema
         ranked = [*StructType().add("distance", "double"), *points.select(*self.point_keys).schema]
-        return StructType([*ranked, *others]).add("_gap", "double").toNullable()
+        kept = StructType([*ranked, *others])
+        if self.leave_out:
+            return kept.add("_own_mask", "long").add("_sure", "boolean").toNullable()
+        return kept.add("_gap", "double").toNullable()
 
     def _without_surplus(self, points: DataFrame) -> DataFrame:
         # Of many points at one spot only the first k can ever be neighbours. Spark applies this
@@ -211,7 +248,9 @@ class NeighbourSearch:
         )
         neighbour = self._neighbour_type(points)
         schema = StructType(list(state.select(*keys).schema)).add("_nearest", ArrayType(neighbour))
-        compare = partial(_compare, self.k, self.query_keys, self.point_keys, neighbour.names)
+        pair = partial(_shared_pairs, list(self.leave_out)) if self.leave_out else _own_pairs
+        names = self.query_keys, self.point_keys, neighbour.names
+        compare = partial(_compare, partial(pair, self.k), *names)
         # A task's work is far more than its bytes suggest, so Spark must not merge partitions.
         count = int(tasks.blocks @ tasks.lanes)
         lanes, blocks = (side.repartitionById(count, "_task") for side in (lanes, blocks))
@@ -286,7 +325,7 @@ def _visits_per_cell(visitors: DataFrame, tree: CellTree, wave: _Wave) -> np.nda
 
 
 def _compare(
-    k: int,
+    pair: Callable[[pa.Table, pa.Table], tuple[np.ndarray, pa.Table]],
     query_keys: Sequence[str],
     point_keys: Sequence[str],
     fields: Sequence[str],
@@ -294,7 +333,16 @@ def _compare(
     block: pa.Table,
 ) -> pa.Table:
     """The keys of each query that has near points in the block, and those as ``_nearest``."""
-    block = block.sort_by([(key, "ascending") for key in point_keys])
+    query, pairs = pair(lane, block.sort_by([(key, "ascending") for key in point_keys]))
+    listed = pa.StructArray.from_arrays([pairs[name].combine_chunks() for name in fields], fields)
+    firsts = np.flatnonzero(np.diff(query, prepend=-1))
+    nearest = pa.ListArray.from_arrays(np.append(firsts, len(query)), listed)
+    answers = lane.select(query_keys).take(query[firsts]).append_column("_nearest", nearest)
+    return pa.Table.from_batches(answers.to_batches(_QUERIES_PER_BATCH), answers.schema)
+
+
+def _own_pairs(k: int, lane: pa.Table, block: pa.Table) -> tuple[np.ndarray, pa.Table]:
+    """Rows of queries, and beside each one of its ``k`` nearest points."""
     queries, points = as_matrix(lane[VECTOR]), as_matrix(block[VECTOR])
     radii, limits, found = lane["_radius"].to_numpy(), lane["_limit"].to_numpy(), []
     for own, seen in _masked(lane, block):
@@ -302,14 +350,20 @@ def _compare(
         query, point, distance, gap = closest_by_leaf(queries[own], points[seen], k, *reach)
         found.append((own[query], seen[point], distance, gap))
     query, point, distance, gap = map(np.concatenate, zip(*found))
+    pairs = block.drop_columns(VECTOR).take(point).append_column("distance", [distance])
+    return query, pairs.append_column("_gap", [np.maximum(gap, lane["_gap"].to_numpy()[query])])
+
 
+def _shared_pairs(
+    leave_out: Sequence[int], k: int, lane: pa.Table, block: pa.Table
+) -> tuple[np.ndarray, pa.Table]:
+    """Rows of queries, and beside each a point that is among its ``k`` nearest for some mask."""
+    queries, points = as_matrix(lane[VECTOR]), as_matrix(block[VECTOR])
+    radii, masks = lane["_radius"].to_numpy(), block[MASK].to_numpy().astype(np.int64)
+    visible = np.not_equal.outer(leave_out, masks)
+    query, point, distance, sure = closest_without_each(queries, points, k, radii, visible)
     pairs = block.drop_columns(VECTOR).take(point).append_column("distance", [distance])
-    pairs = pairs.append_column("_gap", [np.maximum(gap, lane["_gap"].to_numpy()[query])])
-    listed = pa.StructArray.from_arrays([pairs[name].combine_chunks() for name in fields], fields)
-    firsts = np.flatnonzero(np.diff(query, prepend=-1))
-    nearest = pa.ListArray.from_arrays(np.append(firsts, len(query)), listed)
-    answers = lane.select(query_keys).take(query[firsts]).append_column("_nearest", nearest)
-    return pa.Table.from_batches(answers.to_batches(_QUERIES_PER_BATCH), answers.schema)
+    return query, pairs.append_column("_own_mask", [masks[point]]).append_column("_sure", [sure])
 
 
 def _masked(lane: pa.Table, block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -150,3 +150,22 @@ def test_more_points_do_not_send_a_query_to_more_cells_until_blocks_are_full(spa
     assert_same_rows(many.pairs, all_pairs(queries, points, 5))
     monkeypatch.setattr("regiocast.operators.neighbours._MOST_BLOCK_NUMBERS", 8000)
     assert run(spark, queries[:0], points, 5).cells == 32
+
+
+@pytest.mark.parametrize(("count", "block_rows"), [(600, 100), (20_000, None)])
+def test_a_query_travels_once_for_all_masks_that_are_left_out(spark, count, block_rows):
+    random = np.random.default_rng(6)
+    points, masks = random.integers(0, 40, (count, 3)) / 4, random.integers(0, 4, count)
+    # A spot with many copies, and a side on which nearly all neighbours have the same mask.
+    points[:100], masks[points[:, 0] > 7] = 1.0, 2
+    queries, rows = points[:: count // 50], zip(range(count), points.tolist(), masks.tolist())
+    others = small_table(spark, rows, f"point int, vector array<double>, {MASK} int")
+    search = NeighbourSearch(6, ["point"], ["query"], block_rows=block_rows, leave_out=[0, 2, 3])
+    found = search.run(table(spark, queries, "query"), others)
+    expected = [
+        (query, mask, np.flatnonzero(masks != mask)[point], distance, place)
+        for mask in search.leave_out
+        for query, point, distance, place in all_pairs(queries, points[masks != mask], 6)
+    ]
+    assert_same_rows(found.pairs, expected)
+    assert found.visits[0] == len(queries)
