@@ -169,3 +169,16 @@ def test_a_query_travels_once_for_all_masks_that_are_left_out(spark, count, bloc
     ]
     assert_same_rows(found.pairs, expected)
     assert found.visits[0] == len(queries)
+
+
+def test_a_first_radius_is_found_without_ranking_all_points(monkeypatch):
+    points, queries = np.split(np.random.default_rng(7).normal(size=(1051, 9)), [1001])
+    expected, ranked, partition = all_pairs(queries, points, 5), [], np.partition
+
+    def watched(scores, *args, **options):
+        ranked.append(scores.shape[1])
+        return partition(scores, *args, **options)
+
+    monkeypatch.setattr(np, "partition", watched)
+    assert list(zip(*closest_pairs(queries, points, 5))) == expected
+    assert max(ranked) < len(points) / 10
