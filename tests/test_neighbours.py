@@ -6,6 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from regiocast.models.candidates import Neighbours
+from regiocast.models.examples import Examples
+from regiocast.models.search import cross_validate
 from regiocast.operators.geometry import CellTree, closest_pairs, copies
 from regiocast.operators.neighbours import MASK, NeighbourSearch
 from regiocast.runtime import small_table
@@ -182,3 +185,19 @@ def test_a_first_radius_is_found_without_ranking_all_points(monkeypatch):
     monkeypatch.setattr(np, "partition", watched)
     assert list(zip(*closest_pairs(queries, points, 5))) == expected
     assert max(ranked) < len(points) / 10
+
+
+def test_validating_on_folds_of_whole_regions_searches_once_per_row(spark, monkeypatch):
+    rows = spark.range(200).selectExpr(
+        "id", "false AS is_test", "int(id DIV 10 % 5) AS fold", "sqrt(id) AS x", "sin(id) AS y"
+    )
+    joins, search = [], NeighbourSearch.run
+    monkeypatch.setattr(NeighbourSearch, "run", lambda *on: joins.append(search(*on)) or joins[-1])
+    [score] = cross_validate(Examples.of(rows, ["id"], ["x"], "y"), [Neighbours(3)])
+    assert [own.visits[0] for own in joins] == [200]
+
+    x, y, folds = np.sqrt(np.arange(200))[:, None], np.sin(np.arange(200)), np.arange(200) // 10 % 5
+    for fold, marks in score.folds.items():
+        order, _ = nearest(x[folds == fold], x[folds != fold], 3)
+        errors = y[folds != fold][order].mean(axis=1) - y[folds == fold]
+        assert marks["mse"].held_out == pytest.approx(np.mean(errors**2))
