@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,6 +18,9 @@ METHODS = ("linear", "axis", "nearest", "carry")
 DIRECTIONS = ("forward", "backward", "both")
 AREAS = (None, "inside", "outside")
 
+# A task sorts the series of about so many cells, of eight bytes each.
+CELLS_PER_TASK = 1 << 22
+
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 
 
@@ -61,6 +65,19 @@ class _Anchor(NamedTuple):
     axis: str
 
 
+def spread_series(table: DataFrame, panel: Panel) -> DataFrame:
+    """Count the rows, and deal whole series to as many tasks as it takes to keep each one small.
+
+    This takes the place of the shuffle of :func:`fill_gaps`, whose tasks are otherwise as many as
+    the session says, however long and wide the table is.
+    """
+    tasks = math.ceil(table.count() * len(table.columns) / CELLS_PER_TASK)
+    if tasks <= 1:
+        return table
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(math.ceil(tasks / cores) * cores, *quote_all(panel.entity))
+
+
 def fill_gaps(
     table: DataFrame, panel: Panel, fills: Mapping[str, Fill], *, descending: bool = False
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from regiocast.features.selection import SparseColumnFilter
 from regiocast.features.stage import apply_all
 from regiocast.models.trained import Preparation
 from regiocast.operators.columns import MissingColumnsError, columns_of_type, pick, require_columns
-from regiocast.operators.fill import Fill, fill_gaps
+from regiocast.operators.fill import Fill, fill_gaps, spread_series
 from regiocast.operators.profile import MAX_MISSING_SHARE
 from regiocast.panel import Panel
 from regiocast.plans import stages
@@ -152,7 +152,7 @@ def prepare(
     checks = [partial(_usable_inputs, history, recipe, carried) for recipe in recipes]
     inputs = concurrently(spark, checks)
     used = [name for name in history.columns if any(name in own for own in inputs)]
-    narrow = pick(history, [*carried, *used])
+    narrow = spread_series(pick(history, [*carried, *used]), panel)
     filled = {
         fill: materialize(fill_gaps(narrow, panel, dict.fromkeys(used, fill)))
         for fill in {recipe.fill for recipe in recipes}

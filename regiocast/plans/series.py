@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiocast.operators.fill import Fill, fill_gaps
+from regiocast.operators.fill import Fill, fill_gaps, spread_series
 from regiocast.operators.projection import (
     add_future_rows,
     project_shares,
@@ -70,14 +70,14 @@ def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def interpolate_limited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the inhabitants side by side under five limits on length, direction and area."""
     copies = [F.col(INHABITANTS).alias(name) for name in LIMITED_FILLS]
-    panel = read_panel(spark, data_dir, [INHABITANTS]).select(*PUBLISHED.keys, *copies)
+    panel = _series(spark, data_dir, [INHABITANTS]).select(*PUBLISHED.keys, *copies)
     return fill_gaps(panel, PUBLISHED, LIMITED_FILLS)
 
 
 def extend_by_spine(spark: SparkSession, data_dir: str, years_ahead: int = 3) -> DataFrame:
     """Extend the panel without official forecasts: add empty future rows, then fill all gaps."""
     measures = [*COUNTS, *RATES, *REGIONAL_TARGETS]
-    spine = add_future_rows(read_panel(spark, data_dir, measures), PUBLISHED, years_ahead)
+    spine = add_future_rows(_series(spark, data_dir, measures), PUBLISHED, years_ahead)
     spine = spine.select(*PUBLISHED.keys, "is_future", *measures)
     return fill_gaps(spine, PUBLISHED, dict.fromkeys(measures, Fill("linear")))
 
@@ -104,4 +104,8 @@ def backtest_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _filled(spark: SparkSession, data_dir: str, columns: Sequence[str], fill: Fill) -> DataFrame:
-    return fill_gaps(read_panel(spark, data_dir, columns), PUBLISHED, dict.fromkeys(columns, fill))
+    return fill_gaps(_series(spark, data_dir, columns), PUBLISHED, dict.fromkeys(columns, fill))
+
+
+def _series(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    return spread_series(read_panel(spark, data_dir, columns), PUBLISHED)

@@ -6,7 +6,7 @@ import pytest
 
 from regiocast.plans import care, districts, exploration, history, households, ingest, series
 from regiocast.runtime import session_settings
-from tests.support import final_plan, sample_dir
+from tests.support import assert_same_rows, final_plan, sample_dir, write_sources
 
 
 @pytest.fixture
@@ -56,3 +56,19 @@ def test_a_narrow_history_reads_only_what_it_needs(plan_of):
 @pytest.mark.parametrize("job", [series.extend_by_spine, series.interpolate_linear])
 def test_looking_both_ways_takes_one_sort(plan_of, job):
     assert plan_of(job).count("Sort [") == 1
+
+
+def test_a_longer_panel_is_filled_by_more_tasks(spark, tmp_path, monkeypatch):
+    rows = [
+        {"codering": f"GM{region}", "jaar": year, "mannen": None if year == 1 else float(year)}
+        for region in range(1000)
+        for year in range(3)
+    ]
+    data_dir = write_sources(tmp_path, key_figures=rows)
+    monkeypatch.setattr("regiocast.operators.fill.CELLS_PER_TASK", 48 * 100)
+    filled = series.interpolate_linear(spark, data_dir)
+    sizes = filled.selectExpr("spark_partition_id() AS task", "mannen").groupBy("task")
+    assert max(count for _, count in sizes.agg({"mannen": "count"}).collect()) < 200
+    expected = [(row["codering"], row["jaar"], float(row["jaar"])) for row in rows]
+    assert_same_rows(filled.select("codering", "jaar", "mannen"), expected)
+    assert final_plan(filled.select("mannen")).count("Exchange") == 1
