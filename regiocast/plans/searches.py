@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from regiocast.models.search import CANDIDATE_COLUMNS, UnfinishedSearch
 from regiocast.plans.forecasting import run
 from regiocast.plans.preparation import DEFAULT_RECIPE, Recipe, history_for, prepare
 from regiocast.plans.training import Goal, train
-from regiocast.runtime import small_table
+from regiocast.runtime import concurrently, small_table
 from regiocast.sources.store import RunStore, store_or_new
 
 
@@ -69,18 +70,18 @@ def train_any_label(
 ) -> DataFrame:
     """Train on any measure of the panel, and choose and save a model by each scoring rule.
 
-    The first search scores its fits by all the rules, so the others only refit their winner.
+    The first search scores its fits by all the rules, so the others only refit their winner,
+    which they do side by side.
     """
     store = store_or_new(spark, store)
     goals = [Goal(label, scoring=rule, also_scored=tuple(rules)) for rule in rules]
     history = history_for(spark, data_dir, recipe, label)
     [prepared] = prepare(history.table, [recipe], label=label)
 
-    rows = []
-    for goal in goals:
+    def choose(goal: Goal) -> list[tuple]:
         own_store = store.with_note(f"{store.note}_{goal.scoring}")
         search = train(own_store, history, prepared, grid, goal).search
-        rows += [
+        return [
             (
                 goal.scoring,
                 *score.candidate.summary,
@@ -92,5 +93,10 @@ def train_any_label(
             )
             for score in search.scores
         ]
+
+    rows = []
+    for together in (goals[:1], goals[1:]):
+        for own in concurrently(spark, [partial(choose, goal) for goal in together]):
+            rows += own
     schema = "n_train bigint, n_test bigint, cv_score double, is_best boolean, test_score double"
     return small_table(spark, rows, f"scoring string, {CANDIDATE_COLUMNS}, {schema}")
