@@ -16,7 +16,7 @@ from regiocast.models.linear import PREDICTION
 from regiocast.models.trials import LEFT_OUT
 from regiocast.operators.columns import require_columns
 from regiocast.operators.filters import complete_rows
-from regiocast.operators.neighbours import MASK, VECTOR, NeighbourSearch
+from regiocast.operators.neighbours import MASK, NEAREST, VECTOR, NeighbourJoin, NeighbourSearch
 
 NEIGHBOUR_LABEL = "neighbour_label"
 
@@ -49,12 +49,7 @@ class NeighbourModel(Stage, Transformer):
         With folds to ``leave_out``, a row gets neighbours for each, named in ``LEFT_OUT``, as if
         the model had been fitted without that fold.
         """
-        require_columns(table, self.keys)
-        queries, keys = complete_rows(table, self.features), list(self.keys)
-        queries = queries.select(*quote_all([*keys, *carry]), _vector(self.features))
-        point_keys = [f"neighbour_{key}" for key in self.keys]
-        search = NeighbourSearch(self.k, point_keys, keys, self.recall, leave_out=leave_out)
-        return search.join(queries, self.points).withColumnRenamed(MASK, LEFT_OUT)
+        return self._search(table, carry, leave_out).pairs.withColumnRenamed(MASK, LEFT_OUT)
 
     def predict_for_each(
         self,
@@ -71,18 +66,38 @@ class NeighbourModel(Stage, Transformer):
             raise ValueError(f"This model finds only {self.k} neighbours")
         results = []
         for k in sizes:
-            counts = F.col("place") <= k
-            prediction = F.avg(F.when(counts, F.col(NEIGHBOUR_LABEL))).alias(PREDICTION)
-            farthest = F.max(F.when(counts, F.col("distance"))).alias("kth_distance")
+            labels = F.slice("_labels", 1, k)
+            prediction = F.coalesce(_mean(labels), _mean(F.array_compact(labels))).alias(PREDICTION)
+            farthest = F.array_max(F.slice("_distances", 1, k)).alias("kth_distance")
             results.append(F.struct(F.lit(k).alias("k"), prediction, farthest))
         row = quote_all([*self.keys, *carry, *([LEFT_OUT] if leave_out else [])])
-        found = self.neighbours(table, carry, leave_out).groupBy(*row)
-        return found.agg(F.array(*results).alias("each")).select(*row, F.inline_outer("each"))
+        lists = self._search(table, carry, leave_out).lists.withColumnRenamed(MASK, LEFT_OUT)
+        nearest = F.col(NEAREST)
+        found = lists.select(
+            *row, nearest[NEIGHBOUR_LABEL].alias("_labels"), nearest["distance"].alias("_distances")
+        )
+        return found.select(*row, F.inline(F.when(F.size("_labels") > 0, F.array(*results))))
+
+    def _search(
+        self, table: DataFrame, carry: Sequence[str], leave_out: Sequence[int]
+    ) -> NeighbourJoin:
+        require_columns(table, self.keys)
+        queries, keys = complete_rows(table, self.features), list(self.keys)
+        queries = queries.select(*quote_all([*keys, *carry]), _vector(self.features))
+        point_keys = [f"neighbour_{key}" for key in self.keys]
+        search = NeighbourSearch(self.k, point_keys, keys, self.recall, leave_out=leave_out)
+        return search.run(queries, self.points)
 
     def _transform(self, table: DataFrame) -> DataFrame:
         means = self.predict_for_each(table, [self.k]).select(*self.keys, PREDICTION)
         return table.join(means, list(self.keys), "left")
 
 
+def _mean(values: Column) -> Column:
+    """The mean of an array; null if it is empty or holds a null."""
+    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+    return F.try_divide(total, F.size(values))
+
+
 def _vector(features: Sequence[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(quote_all(features))}) AS array<double>) AS {VECTOR}")

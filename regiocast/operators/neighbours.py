@@ -1,15 +1,17 @@
 """A nearest-neighbour join for tables too large to compare every query with every point.
 
 A k-d tree, grown by aggregating the points, cuts the space into cells and knows the box around the
-points of each. Queries visit cells in waves: their own, then the few nearest, then all others whose
-box is within their radius. The radius is the distance to the k-th neighbour so far, so each wave
-narrows the next, and no cell is visited twice. This is exact. Visiting only the cells within a
-fraction of the first radius makes it approximate (Arya and Mount, 1993). A crowded cell is split
-into blocks of points and lanes of queries, so every task gets a bounded amount of both.
+points of each. A crowded cell is split into blocks of points and lanes of queries, so every task
+gets a bounded amount of both. A query starts at home, in one block of its own cell, and then visits
+all other blocks whose cell is within its radius, the distance to the k-th neighbour so far. Where
+those are many, the nearest come in a wave of their own, which narrows the radius for the rest. This
+is exact. Visiting only the cells within a fraction of the own cell's radius makes it approximate
+(Arya and Mount, 1993).
 
 Cells are large, so that a query is sent to few of them, and a task prunes further inside its own
-block. More points first make the cells larger, and only then more numerous. Each wave's neighbours
-are written once and merged at the end; between the waves a query carries only their distances.
+block. More points first make the cells larger, and only then more numerous. Most neighbours lie at
+home, and those are never written or shuffled: a query leaves with only their distances, and finds
+them again when it returns with the neighbours from elsewhere.
 """
 
 from __future__ import annotations
@@ -39,6 +41,7 @@ from regiocast.runtime import materialize, scratch_folder, written
 VECTOR = "vector"
 # If both sides have this integer column, a query passes over the points with its own value in it.
 MASK = "_mask"
+NEAREST = "_nearest"
 
 # The tree goes to every task. Where more cells would not fit this size, each gets more blocks.
 MAX_TREE_BYTES = 128 << 20
@@ -51,23 +54,32 @@ _MOST_LANE_NEIGHBOURS = 1 << 21
 _QUERIES_PER_BATCH = 8192
 # The second wave takes a query's nearest cells until they hold so many blocks' worth of points.
 _NEAR_BLOCKS = 2
+# A third wave sends all points again. Up to so many visits per query join the second instead.
+_FEW_FAR_VISITS = 0.5
 
 # A wave takes the cells for which the number of points in nearer ones lies in a range. A query's
-# own cell counts as -1.
+# home counts as -2, and the other blocks of its own cell as -1.
 _Wave = tuple[float, float]
+_HOME, _AWAY = (-2, -1), (-1, math.inf)
 _OWN_CELL, _OTHER_CELLS = (-1, 0), (0, math.inf)
 
 
 class NeighbourJoin(NamedTuple):
-    """The ``pairs`` that a search found, its number of ``cells``, and each wave's ``visits``."""
+    """The ``pairs`` that a search found, its number of ``cells``, and each wave's ``visits``.
+
+    ``lists`` has the same neighbours in one row per query, nearest first in the array ``NEAREST``.
+    The first wave's visits, those at home, are made once more at the end.
+    """
 
     pairs: DataFrame
     cells: int
     visits: list[int]
+    lists: DataFrame
 
 
 class _Index(NamedTuple):
     tree: CellTree
+    blocks: np.ndarray
     points: DataFrame
 
 
@@ -80,7 +92,7 @@ class NeighbourSearch:
 
     Attributes:
         point_keys: identify a point; among equally distant points the smaller key is nearer.
-        query_keys: identify a query.
+        query_keys: identify a query; rows that share them get one answer together.
         recall: the least share of true neighbours to find. Below 1, the search is cut short as far
             as an exact trial on ``trial_queries`` of the queries shows that it can be.
         block_rows: the number of points, and of queries, that a task compares at once. By default
@@ -113,47 +125,102 @@ class NeighbourSearch:
             return apart.run(asked, points)
         if MASK not in asked.columns:
             points = points.drop(MASK)
-        result = StructType([*asked.drop(VECTOR).schema, *points.drop(VECTOR, MASK).schema])
-        result = result.add("distance", "double").add("place", "integer").toNullable()
+        row = asked.drop(VECTOR).schema
+        listed = StructType(list(row)).add(NEAREST, ArrayType(self._neighbour_type(points)))
+        lists, cells, visits = points.sparkSession.createDataFrame([], listed.toNullable()), 0, []
         points = materialize(self._without_surplus(points))
-        if (root := _single_cell(points)) is None:
-            return NeighbourJoin(points.sparkSession.createDataFrame([], result), 0, [])
-        block_rows = self.block_rows or _block_rows(root, len(points.columns))
-        index = _Index(_grow_tree(points, root, block_rows), points)
-        return replace(self, block_rows=block_rows)._search(queries, index, result.names)
-
-    def _search(self, queries: DataFrame, index: _Index, columns: Sequence[str]) -> NeighbourJoin:
-        tree, points = index
-        nothing_yet = {"_distances": F.array().cast("array<double>"), "_limit": F.lit(math.inf)}
-        queries, spark = materialize(queries), points.sparkSession
-        masks = {MASK}.intersection(points.columns, queries.columns).difference(self.query_keys)
-        state = queries.select(*quote_all(self.query_keys), *masks, VECTOR).withColumns(nothing_yet)
-        near = _NEAR_BLOCKS * self.block_rows
-        in_two = self.recall == 1 and tree.counts[1] > near
-        waves = [_OWN_CELL, *([(0, near), (near, math.inf)] if in_two else [_OTHER_CELLS])]
-        found, visits, kept = [], [], scratch_folder(spark, "neighbours")
-        for wave in waves:
-            if visits and visits[-1]:
-                state = materialize(self._narrowed(state, found[-1], visits[0]))
-            limited = state if wave == _OWN_CELL else self._cut_short(state, index)
-            nearest, count = self._visit(limited, index, wave)
-            visits.append(count)
-            if count:
-                found.append(written(nearest, kept))
-
-        alone = queries.withColumn("_nearest", F.array().cast(self._list_type(points)))
-        merged = self._merged(alone, found, "_nearest", visits[0], whole=bool(self.leave_out))
-        if self.leave_out:
-            seen = F.filter("_nearest", lambda neighbour: neighbour["_own_mask"] != F.col(MASK))
-            merged = self._for_each_mask(merged).withColumn("_nearest", F.slice(seen, 1, self.k))
-        each = merged.select("*", F.posexplode("_nearest").alias("_at", "_neighbour"))
+        if (root := _single_cell(points)) is not None:
+            block_rows = self.block_rows or _block_rows(root, len(points.columns))
+            tree = _grow_tree(points, root, block_rows)
+            index = _Index(tree, np.maximum(-(-tree.counts // block_rows), 1), points)
+            lists, visits = replace(self, block_rows=block_rows)._search(queries, index)
+            cells = tree.n_cells
+        each = lists.select("*", F.posexplode(NEAREST).alias("_at", "_neighbour"))
         pairs = each.select("*", "_neighbour.*", (F.col("_at") + 1).alias("place"))
-        return NeighbourJoin(pairs.select(*quote_all(columns)), tree.n_cells, visits)
+        columns = [*row.names, *points.drop(VECTOR, MASK).columns, "distance", "place"]
+        return NeighbourJoin(pairs.select(*quote_all(columns)), cells, visits, lists)
+
+    def _search(self, queries: DataFrame, index: _Index) -> tuple[DataFrame, list[int]]:
+        tree, blocks, points = index
+        numbered = queries.select(
+            F.monotonically_increasing_id().alias("_query"),
+            F.struct(*quote_all(queries.drop(VECTOR).columns)).alias("_row"),
+            *{MASK}.intersection(points.columns, queries.columns),
+            VECTOR,
+        )
+        endless = dict.fromkeys(["_radius", "_limit"], F.lit(math.inf))
+        queries = materialize(numbered).withColumns(endless)
+        per_key = queries.groupBy(F.xxhash64(*self._keys)).count()
+        keys_repeat = not per_key.where("count > 1").isEmpty()
+        residents = _visits_per_cell(queries, tree, blocks, _HOME).sum(axis=0)
+        homes = _Tasks(tree, blocks, -(-residents // (blocks * self._lane_rows)))
+        n_queries, neighbour = int(residents.sum()), self._neighbour_type(points)
+
+        bare = StructType([field for field in neighbour if field.name in ("distance", "_sure")])
+        carried = [*numbered.columns, "_limit", "_task"]
+        first = self._compared(homes.lanes_of(queries, _HOME), homes, points, carried, bare)
+        state = housed = materialize(first.select(*carried, self._distances))
+        if keys_repeat:
+            keyed = housed.withColumn("_key", F.struct(*self._keys))
+            state = materialize(self._merged([keyed], ["_key"], "_distances", n_queries))
+        found, visits = self._travel(state, index, n_queries)
+
+        returning = _united([self._with_radius(housed).withColumn("_gap", F.lit(0.0)), *found])
+        lists = self._compared(returning, homes, points, ["_row"], neighbour)
+        lists = lists.select("_row.*", F.sort_array(NEAREST).alias(NEAREST))
+        if keys_repeat:
+            lists = self._merged([lists], self.query_keys, NEAREST, n_queries, whole=True)
+        seen = F.col(NEAREST)
+        if self.leave_out:
+            seen = F.filter(seen, lambda neighbour: neighbour["_own_mask"] != F.col(MASK))
+        lists = self._for_each_mask(lists).withColumn(NEAREST, F.slice(seen, 1, self.k))
+        return lists, [n_queries, *visits]
+
+    def _travel(
+        self, state: DataFrame, index: _Index, n_queries: int
+    ) -> tuple[list[DataFrame], list[int]]:
+        """The neighbours that queries find away from home, and each wave's number of visits."""
+        (tree, blocks, _), near = index, _NEAR_BLOCKS * self.block_rows
+        found, visits, kept = [], [], scratch_folder(state.sparkSession, "neighbours")
+        waves = [_AWAY] if self.recall == 1 else [_OWN_CELL, _OTHER_CELLS]
+        while waves:
+            wave = waves.pop(0)
+            limited = self._cut_short(state, index) if wave == _OTHER_CELLS else state
+            visitors = self._with_radius(limited)
+            per_cell, far = _visits_per_cell(visitors, tree, blocks, wave, near)
+            if wave == _AWAY and far.sum() > _FEW_FAR_VISITS * n_queries:
+                wave, waves = (wave[0], near), [(near, math.inf)]
+            else:
+                per_cell += far
+            visits.append(int(per_cell.sum()))
+            if visits[-1]:
+                found.append(written(self._visit(visitors, index, wave, per_cell), kept))
+            if visits[-1] and waves:
+                known = [state, found[-1].select("_query", self._distances)]
+                state = materialize(self._merged(known, ["_query"], "_distances", n_queries))
+        return found, visits
+
+    @property
+    def _keys(self) -> list[Column]:
+        return [F.col("_row")[key].alias(key) for key in self.query_keys]
+
+    @property
+    def _lane_rows(self) -> int:
+        return min(self.block_rows, math.ceil(_MOST_LANE_NEIGHBOURS / self.k))
+
+    @property
+    def _distances(self) -> Column:
+        # Only a neighbour that brings every mask closer to its k may narrow the radius.
+        sure = F.filter(NEAREST, lambda own: own["_sure"]) if self.leave_out else F.col(NEAREST)
+        return sure["distance"].alias("_distances")
 
     @property
     def _radius(self) -> Column:
         return F.coalesce(F.get("_distances", self.k - 1), F.lit(math.inf))
 
+    def _with_radius(self, state: DataFrame) -> DataFrame:
+        return state.withColumn("_radius", self._radius).drop("_distances")
+
     def _for_each_mask(self, queries: DataFrame) -> DataFrame:
         if not self.leave_out:
             return queries
@@ -161,35 +228,21 @@ class NeighbourSearch:
 
     def _merged(
         self,
-        state: DataFrame,
-        found: Sequence[DataFrame],
+        tables: Sequence[DataFrame],
+        keys: Sequence[str],
         column: str,
         n_queries: int,
         *,
         whole: bool = False,
     ) -> DataFrame:
         """Sort a query's entries of a list ``column`` in all tables; keep ``k`` or the whole."""
-        keys, cores = quote_all(self.query_keys), state.sparkSession.sparkContext.defaultParallelism
-        others = [name for name in state.columns if name not in (*self.query_keys, column)]
-        united = reduce(lambda one, other: one.unionByName(other, True), found, state)
+        united, cores = _united(tables), tables[0].sparkSession.sparkContext.defaultParallelism
+        others = [name for name in united.columns if name not in (*keys, column)]
         ordered = F.sort_array(F.flatten(F.collect_list(column)))
         least = ordered if whole else F.slice(ordered, 1, self.k)
         kept = [F.first(quote(name), ignorenulls=True).alias(name) for name in others]
-        spread = united.repartition(max(n_queries // self.block_rows, cores), *keys)
-        return spread.groupBy(*keys).agg(least.alias(column), *kept)
-
-    def _narrowed(self, state: DataFrame, found: DataFrame, n_queries: int) -> DataFrame:
-        distances = F.col("_nearest.distance")
-        if self.leave_out:
-            # Only a neighbour that brings every mask closer to its k may narrow the radius.
-            distances = F.zip_with(
-                distances, "_nearest._sure", lambda own, sure: F.when(sure, own).otherwise(math.inf)
-            )
-        found = found.select(*quote_all(self.query_keys), distances.alias("_distances"))
-        return self._merged(state, [found], "_distances", n_queries)
-
-    def _list_type(self, points: DataFrame) -> ArrayType:
-        return ArrayType(self._neighbour_type(points))
+        spread = united.repartition(max(n_queries // self._lane_rows, cores), *quote_all(keys))
+        return spread.groupBy(*quote_all(keys)).agg(least.alias(column), *kept)
 
     def _neighbour_type(self, points: DataFrame) -> StructType:
         """What a query keeps of a point, in the order that ranks neighbours."""
@@ -210,16 +263,17 @@ class NeighbourSearch:
 
     def _cut_short(self, state: DataFrame, index: _Index) -> DataFrame:
         """Limit visits to the fraction of the radius that has the cells of enough neighbours."""
-        if self.recall == 1:
-            return state
         state = state.withColumn("_limit", self._radius)
-        trial = materialize(state.orderBy(F.xxhash64(*self.query_keys)).limit(self.trial_queries))
-        further, count = self._visit(trial, index, _OTHER_CELLS)
+        trial = materialize(state.orderBy(F.xxhash64(*self._keys)).limit(self.trial_queries))
+        visitors, found = self._with_radius(trial), []
+        visits = _visits_per_cell(visitors, index.tree, index.blocks, _OTHER_CELLS).sum(axis=0)
         own = "transform(_distances, distance -> named_struct('distance', distance, '_gap', 0.0D))"
         other = "transform(_nearest, n -> named_struct('distance', n.distance, '_gap', n._gap))"
-        found = [further.withColumn("_nearest", F.expr(other))] if count else []
-        trial = trial.withColumn("_nearest", F.expr(own))
-        exact = self._merged(trial, found, "_nearest", self.trial_queries)
+        if visits.any():
+            further = self._visit(visitors, index, _OTHER_CELLS, visits)
+            found.append(further.withColumn(NEAREST, F.expr(other)))
+        trial = trial.withColumn(NEAREST, F.expr(own))
+        exact = self._merged([trial, *found], ["_query"], NEAREST, self.trial_queries)
         gaps = exact.select("_limit", F.explode("_nearest._gap").alias("gap"))
         needed = F.coalesce(F.try_divide("gap", "_limit"), F.lit(0.0))
         # The trial is a sample, so it aims two standard errors above what all queries must reach.
@@ -229,33 +283,38 @@ class NeighbourSearch:
         limit = F.col("_limit")
         return state.withColumn("_limit", F.when(limit < math.inf, limit * reach).otherwise(limit))
 
-    def _visit(self, state: DataFrame, index: _Index, wave: _Wave) -> tuple[DataFrame | None, int]:
-        """Each query's ``_nearest`` in each block of a wave's cells, and the number of visits."""
-        (tree, points), keys = index, quote_all(self.query_keys)
-        visitors = state.withColumn("_radius", self._radius).drop("_distances")
-        visits = _visits_per_cell(visitors, tree, wave)
-        if not visits.any():
-            return None, 0
-
-        lane_rows = min(self.block_rows, math.ceil(_MOST_LANE_NEIGHBOURS / self.k))
-        tasks = _Tasks(tree, -(-tree.counts // self.block_rows), -(-visits // lane_rows))
-        lanes = visitors.withColumn("_hash", F.xxhash64(*keys)).mapInArrow(
-            partial(tasks.deal_queries, wave),
-            StructType(list(visitors.schema)).add("_gap", "double").add("_task", "integer"),
-        )
-        blocks = points.withColumn("_hash", F.xxhash64(*self.point_keys)).mapInArrow(
-            tasks.deal_points, StructType(list(points.schema)).add("_task", "integer")
-        )
-        neighbour = self._neighbour_type(points)
-        schema = StructType(list(state.select(*keys).schema)).add("_nearest", ArrayType(neighbour))
+    def _visit(
+        self, visitors: DataFrame, index: _Index, wave: _Wave, visits: np.ndarray
+    ) -> DataFrame:
+        """Each query's ``NEAREST`` in each block of a wave, addressed to its task at home."""
+        tasks = _Tasks(index.tree, index.blocks, -(-visits // self._lane_rows))
+        light = visitors.drop("_row", "_key").withColumnRenamed("_task", "_home")
+        lanes, neighbour = tasks.lanes_of(light, wave), self._neighbour_type(index.points)
+        found = self._compared(lanes, tasks, index.points, ["_query", "_home"], neighbour)
+        return found.where(F.size(NEAREST) > 0).withColumnRenamed("_home", "_task")
+
+    def _compared(
+        self,
+        lanes: DataFrame,
+        tasks: _Tasks,
+        points: DataFrame,
+        carried: Sequence[str],
+        neighbour: StructType,
+    ) -> DataFrame:
+        """The ``carried`` columns of each query in a lane, and its ``NEAREST`` in that task."""
+        unused = set(points.columns).difference([VECTOR, MASK, *neighbour.names])
+        hashed = points.withColumn("_hash", F.xxhash64(*self.point_keys)).drop(*unused)
+        dealt = StructType(list(hashed.drop("_hash").schema)).add("_task", "integer")
+        blocks = hashed.mapInArrow(tasks.deal_points, dealt)
+        schema = StructType(list(lanes.select(*carried).schema)).add(NEAREST, ArrayType(neighbour))
         pair = partial(_shared_pairs, list(self.leave_out)) if self.leave_out else _own_pairs
-        names = self.query_keys, self.point_keys, neighbour.names
+        names = carried, [key for key in self.point_keys if key not in unused], neighbour.names
         compare = partial(_compare, partial(pair, self.k), *names)
         # A task's work is far more than its bytes suggest, so Spark must not merge partitions.
-        count = int(tasks.blocks @ tasks.lanes)
+        count = max(int(tasks.blocks @ tasks.lanes), 1)
         lanes, blocks = (side.repartitionById(count, "_task") for side in (lanes, blocks))
         pairing = lanes.groupBy("_task").cogroup(blocks.groupBy("_task"))
-        return pairing.applyInArrow(compare, schema.toNullable()), int(visits.sum())
+        return pairing.applyInArrow(compare, schema.toNullable())
 
 
 @dataclass(frozen=True)
@@ -266,17 +325,27 @@ class _Tasks:
     blocks: np.ndarray
     lanes: np.ndarray
 
+    def lanes_of(self, visitors: DataFrame, wave: _Wave) -> DataFrame:
+        """A copy of each query for every ``_task`` that it visits in a wave."""
+        schema = StructType(list(visitors.schema)).add("_gap", "double").add("_task", "integer")
+        hashed = visitors.withColumn("_hash", F.xxhash64("_query"))
+        return hashed.mapInArrow(partial(self.deal_queries, wave), schema.toNullable())
+
     def deal_queries(
         self, wave: _Wave, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        """Send each query, in its lane, to all blocks of every cell that it visits."""
-        for batch in batches:
-            for row, cell, gap in _visits(self.tree, wave, batch):
-                for visit, block in copies(self.blocks[cell]):
-                    lane = batch["_hash"].to_numpy()[row[visit]] % self.lanes[cell[visit]]
-                    sent = batch.drop_columns("_hash").take(row[visit])
-                    sent = sent.append_column("_gap", gap[visit])
-                    yield sent.append_column("_task", self._number(cell[visit], block, lane))
+        """Send each query, in its lane, home or to all other blocks of the cells that it visits."""
+        for batch in filter(len, batches):
+            own = self.tree.cell_of(as_matrix(batch[VECTOR]))
+            draw, home = np.divmod(batch["_hash"].to_numpy(), self.blocks[own])
+            for rows, cells, gaps, _ in _visits(self.tree, self.blocks, wave, batch):
+                for visit, block in copies(self.blocks[cells]):
+                    is_home = (cells[visit] == own[rows[visit]]) & (block == home[rows[visit]])
+                    taken = is_home if wave == _HOME else ~is_home
+                    row, cell, gap = (values[visit[taken]] for values in (rows, cells, gaps))
+                    task = self._number(cell, block[taken], draw[row] % self.lanes[cell])
+                    sent = batch.drop_columns("_hash").take(row)
+                    yield sent.append_column("_gap", gap).append_column("_task", task)
 
     def deal_points(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each point, in its block, to all lanes of its cell; nowhere if nobody visits."""
@@ -292,52 +361,71 @@ class _Tasks:
         return ((sizes.cumsum() - sizes)[cell] + block * self.lanes[cell] + lane).astype(np.int32)
 
 
+def _united(tables: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda one, other: one.unionByName(other, True), tables)
+
+
 def _visits(
-    tree: CellTree, wave: _Wave, batch: pa.RecordBatch
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Portions of (query row, cell, distance to its box) for the cells of a wave."""
-    if len(batch) == 0:
-        return
+    tree: CellTree, blocks: np.ndarray, wave: _Wave, batch: pa.RecordBatch
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Portions of (query row, cell, distance to its box, points in nearer cells) for a wave."""
     vectors = as_matrix(batch[VECTOR])
-    if wave == _OWN_CELL:
+    if wave[0] < 0:
         cell = tree.cell_of(vectors)
-        row = np.flatnonzero(tree.counts[cell])
-        yield row, cell[row], np.zeros(len(row))
-        return
-    reach = np.minimum(batch["_radius"].to_numpy(), batch["_limit"].to_numpy())
-    for row, cell, gap, nearer in tree.other_cells(vectors, reach):
-        taken = (wave[0] <= nearer) & (nearer < wave[1])
-        yield row[taken], cell[taken], gap[taken]
+        row = np.arange(len(cell)) if wave == _HOME else np.flatnonzero(blocks[cell] > 1)
+        yield row, cell[row], np.zeros(len(row)), np.full(len(row), wave[0])
+    if wave[1] > 0:
+        reach = np.minimum(batch["_radius"].to_numpy(), batch["_limit"].to_numpy())
+        for row, cell, gap, nearer in tree.other_cells(vectors, reach):
+            taken = (wave[0] <= nearer) & (nearer < wave[1])
+            yield row[taken], cell[taken], gap[taken], nearer[taken]
+
 
+def _visits_per_cell(
+    visitors: DataFrame, tree: CellTree, blocks: np.ndarray, wave: _Wave, near: float = math.inf
+) -> np.ndarray:
+    """Two rows of counts: the visits with fewer than ``near`` points before them, and the rest."""
 
-def _visits_per_cell(visitors: DataFrame, tree: CellTree, wave: _Wave) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        visits = np.zeros(len(tree.counts), np.int64)
-        for batch in batches:
-            for _, cell, _ in _visits(tree, wave, batch):
-                np.add.at(visits, cell, 1)
-        yield pa.record_batch({"cell": np.flatnonzero(visits), "visits": visits[visits > 0]})
+        visits = np.zeros(2 * len(blocks), np.int64)
+        for batch in filter(len, batches):
+            for _, cell, _, nearer in _visits(tree, blocks, wave, batch):
+                np.add.at(visits, cell + len(blocks) * (nearer >= near), 1)
+        yield pa.record_batch({"entry": np.flatnonzero(visits), "visits": visits[visits > 0]})
 
     reaching = visitors.select(VECTOR, "_radius", "_limit")
-    per_task = reaching.mapInArrow(count, "cell long, visits long")
-    cells, counts = map(np.asarray, per_task.groupBy("cell").sum("visits").toArrow())
-    return np.bincount(cells, counts, len(tree.counts)).astype(np.int64)
+    per_task = reaching.mapInArrow(count, "entry long, visits long")
+    entries, counts = map(np.asarray, per_task.groupBy("entry").sum("visits").toArrow())
+    return np.bincount(entries, counts, 2 * len(blocks)).astype(np.int64).reshape(2, -1)
 
 
 def _compare(
     pair: Callable[[pa.Table, pa.Table], tuple[np.ndarray, pa.Table]],
-    query_keys: Sequence[str],
+    carried: Sequence[str],
     point_keys: Sequence[str],
     fields: Sequence[str],
     lane: pa.Table,
     block: pa.Table,
 ) -> pa.Table:
-    """The keys of each query that has near points in the block, and those as ``_nearest``."""
-    query, pairs = pair(lane, block.sort_by([(key, "ascending") for key in point_keys]))
+    """The ``carried`` columns of each query, and its near points in the block as ``NEAREST``.
+
+    Rows without a vector bring a query's neighbours from elsewhere, which go after those.
+    """
+    brought = lane.filter(lane[VECTOR].is_null())
+    lane = lane.filter(lane[VECTOR].is_valid()).sort_by("_query")
+    if point_keys:
+        block = block.sort_by([(key, "ascending") for key in point_keys])
+    query, pairs = pair(lane, block)
     listed = pa.StructArray.from_arrays([pairs[name].combine_chunks() for name in fields], fields)
-    firsts = np.flatnonzero(np.diff(query, prepend=-1))
-    nearest = pa.ListArray.from_arrays(np.append(firsts, len(query)), listed)
-    answers = lane.select(query_keys).take(query[firsts]).append_column("_nearest", nearest)
+    if len(brought):
+        lists = brought[NEAREST].combine_chunks()
+        owners = np.searchsorted(lane["_query"].to_numpy(), brought["_query"].to_numpy())
+        query = np.append(query, owners.repeat(lists.value_lengths().to_numpy()))
+        listed = pa.concat_arrays([listed.cast(lists.type.value_type), lists.flatten()])
+    order = np.argsort(query, kind="stable")
+    firsts = np.searchsorted(query[order], np.arange(len(lane) + 1))
+    nearest = pa.ListArray.from_arrays(firsts, listed.take(order))
+    answers = lane.select(carried).append_column(NEAREST, nearest)
     return pa.Table.from_batches(answers.to_batches(_QUERIES_PER_BATCH), answers.schema)
 
 

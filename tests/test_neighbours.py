@@ -11,7 +11,7 @@ from regiocast.models.examples import Examples
 from regiocast.models.search import cross_validate
 from regiocast.operators.geometry import CellTree, closest_pairs, copies
 from regiocast.operators.neighbours import MASK, NeighbourSearch
-from regiocast.runtime import small_table
+from regiocast.runtime import small_table, written
 from tests.brute_force import nearest
 from tests.support import assert_same_rows, final_plan
 
@@ -201,3 +201,42 @@ def test_validating_on_folds_of_whole_regions_searches_once_per_row(spark, monke
         order, _ = nearest(x[folds == fold], x[folds != fold], 3)
         errors = y[folds != fold][order].mean(axis=1) - y[folds == fold]
         assert marks["mse"].held_out == pytest.approx(np.mean(errors**2))
+
+
+def test_neighbours_in_a_rows_own_block_are_neither_written_nor_regrouped(spark, monkeypatch):
+    rows = spark.range(2000).selectExpr(
+        "id", "false AS is_test", "int(id % 5) AS fold", "sqrt(id) AS x", "sin(id) AS y"
+    )
+    stored = []
+    monkeypatch.setattr(
+        "regiocast.operators.neighbours.written",
+        lambda *what: stored.append(written(*what)) or stored[-1],
+    )
+    model = Neighbours(19).fit(Examples.of(rows, ["id"], ["x"], "y"))
+    predicted = model.predict_for_each(rows, [3, 19], leave_out=[0, 4])
+    n_stored = sum(own.selectExpr("explode(_nearest)").count() for own in stored)
+    assert 0 < n_stored < 2000
+    assert "hashpartitioning(id" not in final_plan(predicted)
+
+    x, y, expected = np.sqrt(np.arange(2000))[:, None], np.sin(np.arange(2000)), []
+    for fold, k in [(0, 3), (0, 19), (4, 3), (4, 19)]:
+        seen = np.arange(2000) % 5 != fold
+        order, distances = nearest(x, x[seen], k)
+        means = y[seen][order].mean(axis=1)
+        expected += [(row, fold, k, means[row], distances[row, -1]) for row in range(2000)]
+    assert_same_rows(predicted, expected)
+
+
+def test_a_few_far_visits_do_not_send_the_points_in_another_wave(spark):
+    points, queries = np.split(np.random.default_rng(8).uniform(size=(4300, 3)), [4000])
+    found = run(spark, queries, points, 9, block_rows=500)
+    assert_same_rows(found.pairs, all_pairs(queries, points, 9))
+    assert found.cells == 16 and len(found.visits) == 2
+
+
+def test_a_repeated_or_null_key_gets_one_answer_with_its_other_columns(spark):
+    rows = [(1, 0.5, [3.25]), (1, 0.5, [3.25]), (None, None, [36.75])]
+    queries = small_table(spark, rows, "query int, `per 1.000` double, vector array<double>")
+    points = table(spark, np.arange(40.0)[:, None], "point")
+    found = NeighbourSearch(1, ["point"], ["query"]).join(queries, points)
+    assert_same_rows(found, [(1, 0.5, 3, 0.25, 1), (None, None, 37, 0.25, 1)])
